@@ -1,0 +1,42 @@
+"""An exact median per group that never holds a group's values in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_BUCKET_BITS = 12
+
+
+def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group, the ``median`` of the non-null values of a 32-bit integer column.
+
+    A histogram over the values' upper bits finds the buckets that hold the middle positions, and
+    only those are then read value by value. Either step sees a bounded number of rows per group.
+    """
+    counts = (
+        rows.where(f"{value} IS NOT NULL")
+        .groupBy(group, value)
+        .agg(F.expr("count(*) AS copies"))
+        .withColumn("bucket", F.shiftright(value, _BUCKET_BITS))
+    )
+    middle_buckets = (
+        counts.groupBy(group, "bucket")
+        .agg(F.expr("sum(copies) AS size"))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER (PARTITION BY {group} ORDER BY bucket) - size AS below",
+            f"sum(size) OVER (PARTITION BY {group}) AS total",
+        )
+        .selectExpr(
+            "*", "(total + 1) div 2 - below AS low_place", "total div 2 + 1 - below AS high_place"
+        )
+        .where("low_place <= size AND high_place >= 1")
+    )
+    return (
+        counts.join(middle_buckets, [group, "bucket"])
+        .selectExpr("*", f"sum(copies) OVER (PARTITION BY {group}, bucket ORDER BY {value}) AS upto")
+        .where("low_place <= upto AND high_place > upto - copies")
+        .groupBy(group)
+        .agg(F.avg(value).alias("median"))
+    )
