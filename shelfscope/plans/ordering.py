@@ -45,3 +45,27 @@ def number_rows(
 def highest(rows: DataFrame, name: str) -> int:
     """The largest value of an id column, or 0 for an empty table."""
     return rows.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]
+
+
+def nearby_pairs(
+    rows: DataFrame, group: str, order: Sequence[str], value: str, reach: int, block_rows: int = 4096
+) -> DataFrame:
+    """Each row's ``value`` with the ``other`` values of the next ``reach`` rows of its group.
+
+    The work is linear in the rows, and the window runs over blocks that overlap by ``reach``
+    rows, so a group may be of any size.
+    """
+    numbered = number_rows(rows, [group, *order], "position")
+    blocks = f"array_distinct(array(position div {block_rows}, (position - {reach}) div {block_rows}))"
+    in_block = "OVER (PARTITION BY block ORDER BY position)"
+    following = ", ".join(
+        f"IF(lead({group}, {step}) {in_block} = {group}, lead({value}, {step}) {in_block}, NULL)"
+        for step in range(1, reach + 1)
+    )
+    return (
+        numbered.selectExpr(group, value, "position", f"explode({blocks}) AS block")
+        .selectExpr("*", f"array({following}) AS others")
+        .where(f"block = position div {block_rows}")
+        .selectExpr(value, "explode_outer(others) AS other")
+        .where("other IS NOT NULL")
+    )

@@ -60,12 +60,14 @@ holdings AS (
 """
 
 
-HOLDINGS_AFTER_FIRST_LOAD = f"{_load(False)} SELECT * EXCLUDE (is_new) FROM holdings"
+FIRST_LOAD = _load(False)
+
+HOLDINGS_AFTER_FIRST_LOAD = f"{FIRST_LOAD} SELECT * EXCLUDE (is_new) FROM holdings"
 
 HOLDINGS_AFTER_LATER_LOAD = f"{_load(True)} SELECT * FROM holdings"
 
 LOADED_REVIEWS = f"""
-{_load(False)}
+{FIRST_LOAD}
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS review_id,
        asin, customer_id, review_date, review_time, rating, votes, helpful
 FROM placed_reviews
@@ -117,7 +119,7 @@ FROM ({stored})
 )
 
 REPORTS_AFTER_FIRST_LOAD = f"""
-{_load(False)}
+{FIRST_LOAD}
 SELECT * FROM (
     WITH products AS (FROM final_products),
          reviews AS (FROM final_reviews),

@@ -6,6 +6,7 @@ and then publishes one small file that lists the folders of every table::
     <root>/<table>/<folder>/*.parquet       rows, never rewritten
     <root>/_versions/<n>.json               the folders that make up version n
     <root>/_progress/<n>-<change>/*.json    the writes that a named change has finished
+    <root>/_streams/<stream>/               the checkpoints of streams that write here
 
 Readers follow the highest version, so a job that stops half-way leaves the old tables intact.
 A store has one writer at a time; a second writer fails when it publishes.
@@ -76,6 +77,10 @@ class Store:
         """Begin a change. One that has a name can be resumed and is remembered once applied."""
         return Change(self, name, batch)
 
+    def stream_checkpoint(self, name: str) -> str:
+        """Where a stream into this store keeps its progress; a recreated store starts afresh."""
+        return self.root.path(f"_streams/{self.listing()['created']}-{name}")
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and abandoned attempts, to remove when nothing reads them."""
         used = {path for table in self.listing()["tables"].values() for path in table["folders"]}
@@ -131,6 +136,7 @@ class Change:
 
     def __init__(self, store: Store, name: str | None, batch: int):
         self.store = store
+        self.batch = batch
         self._base = store.listing()
         self._next = deepcopy(self._base)
         self._next["version"] += 1
@@ -146,6 +152,11 @@ class Change:
             self._progress = f"_progress/{self._next['version']}-{digest}"
             self._finished = self._read_progress()
 
+    @property
+    def is_resumed(self) -> bool:
+        """Whether an earlier attempt has finished some of this change's writes."""
+        return bool(self._finished)
+
     def append(self, table: str, rows: Rows) -> DataFrame:
         """Add rows to a table, creating a side table if need be. Returns the written rows."""
         return self._add(table, rows, keep_existing=True)
@@ -232,4 +243,4 @@ def _version_file(version: int) -> str:
 
 def _empty_listing(version: int) -> dict:
     tables = {table.name: {"schema": table.ddl, "folders": []} for table in STORE_TABLES}
-    return {"version": version, "tables": tables, "applied": {}}
+    return {"version": version, "created": version, "tables": tables, "applied": {}}
