@@ -40,4 +40,4 @@ def or_default(text: Column | str, default: str) -> Column:
 
 def single_line(text: Column | str) -> Column:
     """The text with a space in place of every CR and LF."""
-    return F.translate(text, "\r\n", "  ")
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))

@@ -32,7 +32,7 @@ from shelfscope.operators.parsing import RECORD_KEY
 from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import scratch_scope
-from shelfscope.sources.dump_files import read_dump_files
+from shelfscope.sources.dump_files import DumpLines, read_dump_files
 from shelfscope.sources.store import Change, Rows, Store
 
 log = logging.getLogger(__name__)
@@ -85,11 +85,11 @@ def load_dumps(
 
 def write_load(
     change: Change,
-    lines: DataFrame,
+    lines: DumpLines,
     options: LoadOptions = LoadOptions(),
     on_progress: Callable[[str], None] = log.info,
 ) -> None:
-    """Write everything that blocked dump ``lines`` add to a store; the caller commits."""
+    """Write everything that the dump ``lines`` add to a store; the caller commits."""
     with scratch_scope(change.store.spark):
         load = _Load(change, lines, options)
         on_progress(VALIDATED)
@@ -103,7 +103,7 @@ def write_load(
 class _Load:
     """One attempt at a load. Creating it parses and validates the input."""
 
-    def __init__(self, change: Change, lines: DataFrame, options: LoadOptions):
+    def __init__(self, change: Change, lines: DumpLines, options: LoadOptions):
         self.change = change
         self.options = options
         parsed = change.stage("parsed_lines", lambda: self._parse(lines))
@@ -112,7 +112,7 @@ class _Load:
         self.records = lookup(self.all_records, left_out, left_out.columns, "left_anti")
         self.lines = lookup(parsed, left_out, left_out.columns, "left_anti")
 
-    def _parse(self, lines: DataFrame) -> DataFrame:
+    def _parse(self, lines: DumpLines) -> DataFrame:
         parsed = parsing.with_review_fields(parsing.locate_lines(lines))
         if self.options.quarantine_records:
             return parsing.in_records(parsed)

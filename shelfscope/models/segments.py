@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.affinity import by_named_customers
-from shelfscope.plans.scratch import materialize_counting
+from shelfscope.plans.scratch import materialize
 
 _COORDINATES = ("ln(review_count)", "avg_rating", "log1p(greatest(avg_helpful, 0))")
 
@@ -19,7 +19,7 @@ def segment_customers(reviews: DataFrame, segments: int = 8, seed: int = 0) -> D
     Coordinates are scaled to mean 0 and variance 1. Many customers share a point, so k-means
     iterates over the distinct points, weighted by their customers.
     """
-    customers, customer_count = materialize_counting(
+    customers = materialize(
         by_named_customers(reviews)
         .groupBy("customer_id")
         .agg(
@@ -29,12 +29,14 @@ def segment_customers(reviews: DataFrame, segments: int = 8, seed: int = 0) -> D
         ),
         "customers",
     )
-    if not customer_count:
+    moments = customers.selectExpr(
+        *(f"(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), 0))" for x in _COORDINATES)
+    ).first()
+    if not any(deviation for _, deviation in moments):
         return customers.withColumn("segment", F.lit(0))
-    moments = customers.selectExpr(*(f"(avg({axis}), stddev_pop({axis}))" for axis in _COORDINATES))
     scaled = [
         (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(_COORDINATES, moments.first())
+        for axis, (mean, deviation) in zip(_COORDINATES, moments)
     ]
     point = array_to_vector(F.array(*scaled))
     distinct_points = customers.groupBy("review_count", "avg_rating", "avg_helpful").count()

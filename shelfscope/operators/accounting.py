@@ -106,6 +106,12 @@ def product_holdings(tables: Tables) -> DataFrame:
     return holdings
 
 
+def mark_new(after: DataFrame, before: DataFrame) -> DataFrame:
+    """The distinct rows of a table that has only grown, with ``is_new`` if it lacked them before."""
+    both = after.withColumn("is_new", F.lit(True)).union(before.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*after.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
 def describe_tables(tables: Tables) -> DataFrame:
     """One row per column of the six store tables: its place and type, and how full it is."""
 

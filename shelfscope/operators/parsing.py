@@ -14,12 +14,13 @@ from shelfscope.functions.text import strip, to_integer
 from shelfscope.plans.concatenation import join_lines
 from shelfscope.plans.joins import lookup
 from shelfscope.schema import REVIEW_TIME
+from shelfscope.sources.dump_files import DumpLines
 
 RECORD_KEY = ("file_name", "record_no")
 
 
-def locate_lines(lines: DataFrame) -> DataFrame:
-    """Place blocked lines (see ``sources.dump_files``) in their records, and drop the empty ones.
+def locate_lines(lines: DumpLines) -> DataFrame:
+    """Place the lines in their records, and drop the empty ones.
 
     Returns ``file_name``; ``line_no`` and ``record_no``, from 1 in each file, with record 0 for
     the preamble; the stripped ``text`` and its ``label``; and ``asin``, the value of the nearest
@@ -28,21 +29,20 @@ def locate_lines(lines: DataFrame) -> DataFrame:
     This is a prefix scan in two levels: a window inside each block, and one over a single summary
     row per block, which tells the block what comes before it in its file.
     """
-    marked = (
-        lines.select("file_name", "block", "line_no", strip("line_text").alias("text"))
-        .withColumn("label", grammar.line_label("text"))
-        .withColumns({"opens": F.col("label").eqNullSafe(grammar.ID), "mark": _asin_mark()})
-    )
-    so_far = "OVER (PARTITION BY file_name, block ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+    so_far = "OVER (PARTITION BY block, source ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
     return (
-        marked.selectExpr(
-            "*",
+        _marked(lines.rows, strip("line_text"))
+        .selectExpr(
+            "block",
+            "source",
+            "label",
+            "text",
             f"row_number() {so_far} AS lines_so_far",
             f"count_if(opens) {so_far} AS records_so_far",
             f"last(mark, true) {so_far} AS last_mark",
         )
         .where("text <> ''")
-        .join(_before_blocks(marked), ["file_name", "block"])
+        .join(_before_blocks(lines), ["block", "source"])
         .selectExpr(
             "file_name",
             "lines_before + lines_so_far AS line_no",
@@ -54,30 +54,40 @@ def locate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _asin_mark() -> Column:
-    """``(line_no, asin)`` where the ASIN changes: an ASIN line sets it and an Id line clears it."""
+def _marked(rows: DataFrame, text: Column) -> DataFrame:
+    """Label the lines, and ``mark`` where the ASIN changes: an Id line clears it for its record."""
     label = F.col("label")
     asin = F.when(label == grammar.ASIN, grammar.field_value("text", "label"))
-    return F.when(label.isin(grammar.ID, grammar.ASIN), F.struct("line_no", asin.alias("asin")))
+    mark = F.when(label.isin(grammar.ID, grammar.ASIN), F.struct("line_no", asin.alias("asin")))
+    return (
+        rows.withColumn("text", text)
+        .withColumn("label", grammar.line_label("text"))
+        .withColumns({"opens": label.eqNullSafe(grammar.ID), "mark": mark})
+    )
 
 
-def _before_blocks(marked: DataFrame) -> DataFrame:
-    """Per block: how many lines and records precede it in its file, and the last mark of those."""
+def _before_blocks(lines: DumpLines) -> DataFrame:
+    """Per block: its file, how many lines and records precede it there, and their last mark."""
+    may_mark = F.expr(f"contains(line_text, '{grammar.ID}') OR contains(line_text, '{grammar.ASIN}')")
     earlier = (
-        "OVER (PARTITION BY file_name ORDER BY block "
+        "OVER (PARTITION BY file_name ORDER BY place "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     return (
-        marked.groupBy("file_name", "block")
+        _marked(lines.rows, F.when(may_mark, strip("line_text")))
+        .groupBy("block", "source")
         .agg(
+            F.first(lines.origin).alias("origin"),
             F.expr("count(*) AS lines"),
             F.expr("count_if(opens) AS records"),
             # A block bounds this list, and max() of a struct would sort all lines first.
             F.expr("array_max(collect_list(mark)) AS mark"),
         )
+        .select("*", "origin.*")
         .selectExpr(
-            "file_name",
             "block",
+            "source",
+            "file_name",
             f"coalesce(sum(lines) {earlier}, 0) AS lines_before",
             f"coalesce(sum(records) {earlier}, 0) AS records_before",
             f"last(mark, true) {earlier} AS mark_before",
@@ -163,14 +173,19 @@ def with_review_fields(located: DataFrame) -> DataFrame:
     parts = F.when(F.col("label").isNull(), grammar.review_parts("text"))
     # Behind a generator, the pattern is not copied into each filter that is pushed down later.
     matched = located.select("*", F.explode_outer(F.array(parts)).alias("parts"))
-    return matched.selectExpr(
-        "* EXCEPT (parts)",
-        "nullif(parts[0], '') AS date_text",
-        "nullif(parts[1], '') AS customer_id",
-        "try_cast(parts[2] AS bigint) AS rating",
-        "try_cast(parts[3] AS bigint) AS votes",
-        "try_cast(parts[4] AS bigint) AS helpful",
-    ).withColumn("review_date", grammar.possible_date(F.col("date_text")))
+    # A cast that fails costs an exception, so lines without a review never get to one.
+    return (
+        matched.withColumn("parts", F.expr("IF(parts[0] = '', NULL, parts)"))
+        .selectExpr(
+            "* EXCEPT (parts)",
+            "parts[0] AS date_text",
+            "parts[1] AS customer_id",
+            "try_cast(parts[2] AS bigint) AS rating",
+            "try_cast(parts[3] AS bigint) AS votes",
+            "try_cast(parts[4] AS bigint) AS helpful",
+        )
+        .withColumn("review_date", grammar.possible_date(F.col("date_text")))
+    )
 
 
 def extract_reviews(parsed: DataFrame) -> DataFrame:

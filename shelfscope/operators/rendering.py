@@ -7,69 +7,62 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import single_line
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.concatenation import joined_in_order
+from shelfscope.plans.concatenation import PIECE_ROWS, joined_in_order
 from shelfscope.plans.joins import lookup
 from shelfscope.sources.tables import Tables
 
-_HEADER, _LINKS, _TAGS, _REVIEWS = range(4)
-_ORDER = ("section", "name", "number")
+PIECE_ORDER = ("section", "piece")
 
 
-def record_pieces(tables: Tables) -> DataFrame:
-    """Every product's record as ``(asin, piece, text)``; its texts in ``piece`` order make it up.
+def record_pieces(tables: Tables, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Every product's record as pieces of whole lines: ``asin``, ``section``, ``piece``, ``text``.
 
-    All fragments are cut into even ranges, so nearly every record is one piece while that of a
-    much-reviewed product is assembled by several tasks.
+    A piece holds at most ``piece_rows`` reviews, so many tasks render a much-reviewed product.
     """
-    fragments = union_all([_headers(tables), _links(tables), _tags(tables), _reviews(tables)])
-    return (
-        fragments.repartitionByRange("asin", *_ORDER)
-        .withColumn("piece", F.spark_partition_id())
-        .groupBy("asin", "piece")
-        .agg(joined_in_order("text", _ORDER, "").alias("text"))
-    )
+    sections = (_headers(tables), _tags(tables), _reviews(tables["reviews"], piece_rows))
+    return union_all(rows.withColumn("section", F.lit(place)) for place, rows in enumerate(sections))
 
 
 def whole_records(pieces: DataFrame) -> DataFrame:
     """``(asin, record_text)`` from :func:`record_pieces`."""
-    return pieces.groupBy("asin").agg(joined_in_order("text", ["piece"], "").alias("record_text"))
-
-
-def _fragment(rows: DataFrame, section: int, lead: str, text: str, *order: str) -> DataFrame:
-    """Rows of record text; ``lead`` separates each from what precedes it."""
-    fragment = F.concat(F.lit(lead), single_line(F.expr(text))).alias("text")
-    return rows.select("asin", F.lit(section).alias("section"), *map(F.expr, order), fragment)
+    record = joined_in_order("text", PIECE_ORDER, "\n")
+    return pieces.groupBy("asin").agg(record.alias("record_text"))
 
 
 def _headers(tables: Tables) -> DataFrame:
-    link_counts = tables["similar_products"].groupBy("asin").count()
+    link_lists = (
+        _pieces(tables["similar_products"], "ascii(similar_asin)", "similar_asin", "similar_asin", " ")
+        .groupBy("asin")
+        .agg(F.sum("rows").alias("links"), joined_in_order("text", ["piece"], " ").alias("listed"))
+    )
     lines = [
         "'Id: ' || product_id",
         "'ASIN: ' || asin",
         "'title: ' || title",
         "'group: ' || product_group",
         "'salesrank: ' || salesrank",
-        "'similar: ' || coalesce(count, 0)",
+        "'similar: ' || coalesce(links || ' ' || listed, '0')",
     ]
     header = F.concat_ws("\n", *(single_line(F.expr(line)) for line in lines))
-    return (
-        tables["products"]
-        .join(link_counts, "asin", "left")
-        .select("asin", F.lit(_HEADER).alias("section"), header.alias("text"))
-    )
-
-
-def _links(tables: Tables) -> DataFrame:
-    return _fragment(tables["similar_products"], _LINKS, " ", "similar_asin", "similar_asin AS name")
+    return tables["products"].join(link_lists, "asin", "left").select("asin", header.alias("text"))
 
 
 def _tags(tables: Tables) -> DataFrame:
     tags = lookup(tables["product_categories"], tables["categories"], "category_id")
-    return _fragment(tags, _TAGS, "\n|", "category_name", "category_name AS name")
+    return _pieces(tags, "ascii(category_name)", "category_name", "'|' || category_name")
 
 
-def _reviews(tables: Tables) -> DataFrame:
+def _reviews(reviews: DataFrame, piece_rows: int) -> DataFrame:
     line = """concat(lpad(string(year(review_date)), 4, '0'), '-', month(review_date), '-',
                      day(review_date), ' customer: ', customer_id, ' rating: ', rating,
                      ' votes: ', votes, ' helpful: ', helpful)"""
-    return _fragment(tables["reviews"], _REVIEWS, "\n", line, "review_id AS number")
+    return _pieces(reviews, f"review_id div {piece_rows}", "review_id", line)
+
+
+def _pieces(rows: DataFrame, piece: str, order: str, text: str, separator: str = "\n") -> DataFrame:
+    """Join each product's ``text`` by ``order``, per value of ``piece``, which rises with it."""
+    return (
+        rows.withColumn("text", single_line(F.expr(text)))
+        .groupBy("asin", F.expr(piece).alias("piece"))
+        .agg(F.count("*").alias("rows"), joined_in_order("text", [order], separator).alias("text"))
+    )

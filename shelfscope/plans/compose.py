@@ -24,10 +24,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
     Returns their results in order. A failure is raised only after all of them have ended.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
+        # Each thread gets its own copy of the caller's job group, scheduler pool and scratch scope.
         futures = [
-            pool.submit(contextvars.copy_context().run, in_callers_job_group(action))
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
     return [future.result() for future in futures]

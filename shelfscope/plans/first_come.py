@@ -6,12 +6,13 @@ gets this wrong, and such chains can be of any length.
 
 Each pass sorts the contested rows into ranges of arrival and settles all ranges in parallel. A
 row stays open only if its fate hangs on a row of an earlier range. The first range always
-settles completely, so a chain needs at most one pass per range rather than one per link, and
-input without conflicts never leaves the JVM.
+settles completely, so a chain needs one pass per ``range_rows`` rows rather than one per link,
+and input without conflicts never leaves the JVM.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -22,20 +23,26 @@ from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize_counting
 
+RANGE_ROWS = 1_000_000
 
-def first_come_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def first_come_winners(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], range_rows: int = RANGE_ROWS
+) -> DataFrame:
     """The rows that inserting one by one in ``order`` would keep, with each of ``keys`` unique.
 
     ``order`` identifies a row, and no key is null.
     """
     arrivals = rows.withColumn("_arrival", F.struct(*order))
     pending = arrivals.select("_arrival", *keys)
-    winners = []
+    winners, ranges = [], None
     while True:
-        verdicts, still_open = materialize_counting(_judge(pending, keys), "claims", "won IS NULL")
+        judged = _judge(pending, keys, ranges)
+        verdicts, still_open = materialize_counting(judged, "claims", "won IS NULL")
         winners.append(verdicts.where("won"))
         if not still_open:
             break
+        ranges = math.ceil(still_open / range_rows)
         pending = verdicts.where("won IS NULL").drop("won")
         for key in keys:
             pending = lookup(pending, winners[-1].select(key), key, "left_anti")
@@ -43,8 +50,8 @@ def first_come_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return arrivals.join(won, "_arrival", "left_semi").drop("_arrival")
 
 
-def _judge(pending: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One pass: add ``won``, which is null where the verdict needs another pass."""
+def _judge(pending: DataFrame, keys: Sequence[str], ranges: int | None) -> DataFrame:
+    """One pass: add ``won``, null where it needs another. Spark sizes the first pass's ranges."""
     marked = pending.withColumn("won", F.lit(True))
     for key in keys:
         # Only a key's first row gets the count. Joining on the arrival keeps hot keys spread.
@@ -53,8 +60,12 @@ def _judge(pending: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         marked = marked.join(firsts.drop(key), "_arrival", "left")
     unrivalled = " AND ".join(f"{key}_claims <=> 1" for key in keys)
-    contested = marked.where(f"NOT ({unrivalled})").orderBy("_arrival")
-    settled = contested.mapInArrow(_range_settler(list(keys)), marked.schema.toNullable())
+    settled = (
+        marked.where(f"NOT ({unrivalled})")
+        .repartitionByRange(*([ranges] if ranges else []), "_arrival")
+        .sortWithinPartitions("_arrival")
+        .mapInArrow(_range_settler(list(keys)), marked.schema.toNullable())
+    )
     return marked.where(unrivalled).unionByName(settled).select("_arrival", *keys, "won")
 
 

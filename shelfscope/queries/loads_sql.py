@@ -35,12 +35,16 @@ placed_reviews AS (
     SELECT * REPLACE (rating::INT AS rating, votes::INT AS votes, helpful::INT AS helpful)
     FROM sound_reviews WHERE asin IN (FROM known)
 ),
-final_tags AS (
+stored_tags AS (
     SELECT asin, category_name FROM product_categories JOIN categories USING (category_id) {kept}
-    UNION SELECT asin, category_name FROM placed_tags
+),
+stored_links AS (FROM similar_products {kept}),
+final_tags AS (
+    FROM stored_tags UNION ALL (SELECT asin, category_name FROM placed_tags EXCEPT FROM stored_tags)
 ),
 final_links AS (
-    SELECT * FROM similar_products {kept} UNION SELECT asin, similar_asin FROM placed_links
+    FROM stored_links
+    UNION ALL (SELECT asin, similar_asin FROM placed_links EXCEPT FROM stored_links)
 ),
 final_reviews AS (
     SELECT asin, customer_id, review_date, rating, votes, helpful FROM reviews {kept}

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs import maintenance, staging
 from shelfscope.operators import history, normalize
-from shelfscope.plans.joins import lookup
-from shelfscope.queries.workspace import mark_new, saved, store_copy
+from shelfscope.operators.accounting import mark_new
+from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.queries.workspace import saved, store_copy
 from shelfscope.schema import REVIEW_FIELDS
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import read_table, read_tables
@@ -39,9 +40,10 @@ def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the staged products' tags to the bridge; returns all pairs, by category name."""
     tables = _merged(spark, data_dir, "products", "categories", "product_categories").tables()
-    named = lookup(tables["product_categories"], tables["categories"], "category_id")
-    pairs = mark_new(named, read_table(spark, data_dir, "product_categories"))
-    return pairs.select("asin", "category_name", "is_new")
+    bridge = tables["product_categories"]
+    pairs = mark_new(bridge, read_table(spark, data_dir, "product_categories"))
+    named = lookup(pairs, tables["categories"], "category_id", hot=hot_keys(bridge, "category_id"))
+    return named.select("asin", "category_name", "is_new")
 
 
 def build_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:

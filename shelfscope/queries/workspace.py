@@ -32,9 +32,3 @@ def dump_folder(spark: SparkSession, data_dir: str, compression: str = "none") -
 def saved(rows: DataFrame, name: str) -> DataFrame:
     """Write a result as a table of its own and return that table."""
     return write_table(rows, new_path(rows.sparkSession, name))
-
-
-def mark_new(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Add ``is_new``, which is false for the rows whose key is among ``stored_keys``."""
-    stored = stored_keys.selectExpr("*", "false AS is_new")
-    return rows.join(stored, stored_keys.columns, "left").fillna(True, ["is_new"])

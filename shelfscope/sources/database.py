@@ -38,8 +38,8 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database at ``spark.shelfscope.jdbc.url``, or else a new :meth:`embedded` one.
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at ``url`` or ``spark.shelfscope.jdbc.url``, else a new :meth:`embedded` one.
 
         Further settings with that prefix, such as ``user``, become connection properties.
         """
@@ -48,7 +48,8 @@ class Database:
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        url = settings.pop("url", None)
+        configured_url = settings.pop("url", None)
+        url = url or configured_url
         return cls(spark, url, settings) if url else cls.embedded(spark)
 
     @classmethod

@@ -1,10 +1,5 @@
 """Product dumps as lines of text, from files or from a table of lines.
 
-Both sources give *blocked lines*: ``file_name``, ``block``, ``line_no`` and ``line_text``. A
-block is a run of at most ``block_lines`` consecutive lines of one file, and sorting by
-``(block, line_no)`` restores that file. Parsing works block by block, so neither a huge file
-nor a huge record has to fit in one task.
-
 On disk a dump is a plain or gzip-compressed UTF-8 file, or a folder ``dump=<name>`` whose
 numbered part files follow one another. Only a line feed ends a line.
 """
@@ -12,8 +7,9 @@ numbered part files follow one another. Only a line feed ends a line.
 from __future__ import annotations
 
 import posixpath
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.sources.files import Folder
@@ -24,39 +20,50 @@ _PART_FOLDER = "dump"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
-def read_dump_files(spark: SparkSession, path: str, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """The blocked lines of one dump file, of all dumps in a folder, or of those matching a glob.
+@dataclass(frozen=True)
+class DumpLines:
+    """Lines of dumps in *blocks*: bounded runs of consecutive lines of one file.
+
+    Parsing works block by block, so neither a huge file nor a huge record has to fit in one task.
+    """
+
+    rows: DataFrame
+    """``source`` and ``block`` identify a block, and ``line_no`` orders its ``line_text``."""
+
+    origin: Column
+    """A block's ``file_name`` and ``place`` in that file, computed from any one of its rows."""
+
+
+def read_dump_files(spark: SparkSession, path: str, block_lines: int = BLOCK_LINES) -> DumpLines:
+    """The lines of one dump file, of all dumps in a folder, or of those that match a glob.
 
     Many tasks share a large plain file. A gzip file is inflated by one task, as that format
     demands, and then parsed by many.
     """
-    base = path.rstrip("/")
-    while not Folder(spark, base).is_folder():
-        base = posixpath.dirname(base) or "."
-    text = spark.read.options(**_READ_OPTIONS).text(path)
-    return block_file_lines(_with_origin(text, base), block_lines)
+    lines = _with_split(spark.read.options(**_READ_OPTIONS).text(path))
+    folder = path.rstrip("/")
+    while not Folder(spark, folder).is_folder():
+        folder = posixpath.dirname(folder) or "."
+    return block_file_lines(lines, folder, block_lines)
 
 
 def stream_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of dumps as they arrive in a folder; pass each batch to :func:`block_file_lines`."""
-    return _with_origin(spark.readStream.options(**_READ_OPTIONS).text(folder), folder)
+    return _with_split(spark.readStream.options(**_READ_OPTIONS).text(folder))
 
 
-def block_file_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Cut freshly scanned lines into blocks. Within a split they are still in file order."""
-    return lines.withColumn("line_no", F.monotonically_increasing_id()).selectExpr(
-        "file_name",
-        f"struct(part, split_start, line_no div {block_lines} AS run) AS block",
-        "line_no",
-        "line_text",
+def block_file_lines(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DumpLines:
+    """Cut lines into blocks straight after the scan, while each split is still in file order."""
+    rows = lines.withColumn("line_no", F.monotonically_increasing_id()).selectExpr(
+        "*", "xxhash64(uri, split_start) AS source", f"line_no div {block_lines} AS block"
     )
+    return DumpLines(rows, _file_origin(Folder(lines.sparkSession, folder)))
 
 
-def block_table_lines(dump_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """The blocked lines of a ``dump_lines`` table."""
-    return dump_lines.selectExpr(
-        "file_name", f"line_no div {block_lines} AS block", "line_no", "line_text"
-    )
+def block_table_lines(dump_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DumpLines:
+    """The lines of a ``dump_lines`` table."""
+    rows = dump_lines.selectExpr("*", "file_name AS source", f"line_no div {block_lines} AS block")
+    return DumpLines(rows, F.expr("struct(file_name, block AS place)"))
 
 
 def write_dump_files(dump_lines: DataFrame, folder: str, compression: str = "none") -> None:
@@ -74,29 +81,26 @@ def write_dump_files(dump_lines: DataFrame, folder: str, compression: str = "non
     )
 
 
-def _with_origin(text: DataFrame, base: str) -> DataFrame:
-    """Name each line's dump by its path below ``base``, less a ``.gz`` suffix."""
-    skipped = len(Folder(text.sparkSession, base).uri()) + 1
-    is_part = f"startswith(path, '{_PART_FOLDER}=')"
-    part_folder = f"substr(substring_index(path, '/', 1), {len(_PART_FOLDER) + 2})"
-    part_number = "try_cast(substring_index(substring_index(path, '/part-', -1), '-', 1) AS int)"
-    return (
-        text.selectExpr(
-            f"substr(_metadata.file_path, {skipped + 1}) AS path",
-            "_metadata.file_block_start AS split_start",
-            "value AS line_text",
-        )
-        .withColumn("path", F.expr(_percent_decoded("path")))
-        .selectExpr(
-            f"""CASE WHEN {is_part} THEN {_percent_decoded(part_folder)}
-                     WHEN endswith(path, '.gz') THEN left(path, length(path) - 3)
-                     ELSE path END AS file_name""",
-            f"IF({is_part}, {part_number}, 0) AS part",
-            "split_start",
-            "line_text",
-        )
+def _with_split(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
+    )
+
+
+def _file_origin(folder: Folder) -> Column:
+    """A dump is named by its path below ``folder``, less a ``.gz`` suffix."""
+    path = _percent_decoded(F.expr(f"substr(uri, {len(folder.uri()) + 2})"))
+    in_parts = rf"^{_PART_FOLDER}=([^/]+)/part-(\d+)"
+    is_part = path.rlike(in_parts)
+    name = F.when(is_part, _percent_decoded(F.regexp_extract(path, in_parts, 1)))
+    part = F.when(is_part, F.regexp_extract(path, in_parts, 2).cast("bigint"))
+    return F.struct(
+        name.otherwise(F.regexp_replace(path, r"\.gz$", "")).alias("file_name"),
+        F.struct(part.alias("part"), "uri", "split_start", "block").alias("place"),
     )
 
 
-def _percent_decoded(text: str) -> str:
-    return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

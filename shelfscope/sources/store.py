@@ -44,6 +44,14 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Store:
+        """The store at ``root``, which must exist, so that a mistyped path is not taken as empty."""
+        store = cls(spark, root)
+        if not store.listing()["version"]:
+            raise FileNotFoundError(f"no store at {root}")
+        return store
+
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Store:
         """Drop whatever tables ``root`` holds and start again from six empty, typed ones."""

@@ -24,7 +24,7 @@ def load_arriving_dumps(store: Store, inbox: str, every: str | None = None) -> S
     """
 
     def load(change: Change, lines: DataFrame) -> None:
-        write_load(change, block_file_lines(lines), LoadOptions(retry_orphans=True))
+        write_load(change, block_file_lines(lines, inbox), LoadOptions(retry_orphans=True))
 
     return write_to_store(stream_dump_files(store.spark, inbox), store, "dumps", load, every)
 

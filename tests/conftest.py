@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from shelfscope.session import build_session
-from tests.support import changed_settings
+from tests.support import AS_IF_LARGE, changed_settings
 
 settings.register_profile(
     "spark",
@@ -25,6 +25,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run many tiny jobs, on which the optimizing JIT compiler never pays off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,11 +38,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-
-
 @pytest.fixture(scope="session")
 def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
@@ -47,11 +46,5 @@ def data_dir():
 @pytest.fixture
 def as_if_large(spark):
     """Plan as on a big cluster: nothing is small enough to broadcast or to fit in one task."""
-    with changed_settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with changed_settings(spark, AS_IF_LARGE):
         yield

@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 from shelfscope.schema import TABLES
 from shelfscope.sources.tables import LazyTables, table_path
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SQL_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -86,11 +91,6 @@ def assert_same_rows(actual, expected, ordered=False):
         )
 
 
-def cases(*pairs):
-    """Parametrize a test over ``(query, sql)`` pairs, named after the queries."""
-    return pytest.mark.parametrize("query, sql", pairs, ids=[query.__name__ for query, _ in pairs])
-
-
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
