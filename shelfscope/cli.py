@@ -111,7 +111,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recreate and fill the six tables in a relational database."""
-    tables, database = Store.open(spark, args.store).tables(), Database.from_settings(spark, args.url)
+    tables = Store.open(spark, args.store).tables()
+    database = Database.from_settings(spark, args.url)
     exchange.publish(tables, database, batch_size=args.batch_size)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.graph.edges import Edges, both_directions, name_groups, product_edges
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize, materialize_counting
 
 _STEPS_PER_WRITE = 6
@@ -44,12 +44,13 @@ def _voting_edges(undirected: DataFrame) -> DataFrame:
     its ends. A best seller that everything links to thus cannot flood the graph with its label.
     """
     undirected, edge_count = materialize_counting(undirected, "edges")
-    edges = both_directions(undirected)
-    degrees, hubs = edges.groupBy("source").count(), hot_keys(edges, "source")
+    edges = with_degrees = both_directions(undirected)
+    degrees = edges.groupBy("source").count()
     for end in ("source", "target"):
-        edges = lookup(edges, degrees.toDF(end, f"{end}_degree"), end, hot=hubs)
+        of_end = degrees.toDF(end, f"{end}_degree")
+        with_degrees = lookup(with_degrees, of_end, end, keys_from=edges)
     by_chance = f"least(source_degree / {max(2 * edge_count, 1)} * target_degree, 1)"
-    weighted = edges.selectExpr(
+    weighted = with_degrees.selectExpr(
         "source", "target", f"int(round({_FULL_VOTE} * (1 - {by_chance}))) AS votes"
     )
     own = weighted.groupBy("source").agg(F.col("source").alias("target"), F.max("votes"))

@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lowest(offers: DataFrame) -> DataFrame:
-        return offers.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
+        label = F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")
+        return offers.groupBy("node").agg(label)
 
     to_both_ends = "stack(2, source, target) AS node"
     neighbours = both_directions(edges)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize
 
 
@@ -18,13 +18,11 @@ class Edges:
 
     def __init__(self, edges: DataFrame):
         self.rows = materialize(edges, "edges")
-        self._hubs = hot_keys(self.rows, "source")
 
     def deliver(self, states: DataFrame) -> DataFrame:
-        """For each edge, its columns and the state of its source, addressed to its target ``node``."""
+        """Each edge with the state of its source, addressed to its target ``node``."""
         senders = states.withColumnRenamed("node", "source")
-        sent = lookup(self.rows, senders, "source", hot=self._hubs)
-        return sent.withColumnRenamed("target", "node")
+        return lookup(self.rows, senders, "source").withColumnRenamed("target", "node")
 
 
 def both_directions(edges: DataFrame, *kept: str) -> DataFrame:
@@ -36,7 +34,7 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = edges
     for end in ("source", "target"):
         of_end = labels.selectExpr(f"node AS {end}", f"label AS {end}_label")
-        labelled = lookup(labelled, of_end, end, hot=hot_keys(edges, end))
+        labelled = lookup(labelled, of_end, end, keys_from=edges)
     return (
         labelled.where("source_label <> target_label")
         .selectExpr(

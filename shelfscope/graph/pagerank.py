@@ -6,67 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.graph.edges import Edges
-from shelfscope.operators.normalize import links_between
-from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize
 
 _STEPS_PER_WRITE = 7
 
-# An extra node that holds the part of the next scores which is the same for all products. It is
-# too long to be an ASIN.
-_POOL = "'(all products)'"
-
 
 def pagerank(
     links: DataFrame, products: DataFrame, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """Each product's ``score``; the scores sum to 1.
 
-    Products without outgoing links share their score among all. Summing that share would take a
-    second look at the scores in every iteration. It is computed one iteration ahead instead, as
-    the score of an extra node, so that an iteration is a single join and a single sum.
+    Dead ends, the products without outgoing links, share their score among all. Summing that share
+    would take a second look at the scores in every iteration. Instead one extra node, the *pool*,
+    holds what each product gets in the next iteration regardless of links, so that an iteration
+    is a single join and a single sum.
     """
-    valid = links_between(links, products)
-    out_links = valid.groupBy("asin").agg(F.expr("count(*) AS out_links"))
-    nodes = materialize(products.select("asin").join(out_links, "asin", "left"), "nodes")
-    total, dead_ends = nodes.selectExpr("greatest(count(*), 1)", "count_if(out_links IS NULL)").first()
-    restart = (1 - damping) / total
-
-    edges = Edges(_transitions(links, nodes, damping, total))
-    first_pool = restart + damping * dead_ends / total**2
-    scores = edges.rows.where(f"source = {_POOL}").selectExpr(
-        "target AS node", f"IF(target = {_POOL}, {first_pool!r}D, {1 / total!r}D) AS score"
-    )
+    out_links = links.groupBy("asin").agg(F.expr("count(*) AS out_links"))
+    nodes = products.selectExpr("asin", "product_id AS node").join(out_links, "asin", "left")
+    nodes = materialize(nodes, "nodes")
+    total, dead_ends, pool = nodes.selectExpr(
+        "greatest(count(*), 1)", "count_if(out_links IS NULL)", "coalesce(min(node), 0) - 1"
+    ).first()
+    restart, is_pool = (1 - damping) / total, F.col("node") == pool
+
+    edges = Edges(_transitions(links, nodes, pool, damping, total))
+    first_score = F.when(is_pool, restart + damping * dead_ends / total**2).otherwise(1 / total)
+    next_score = F.expr("sum(score * weight)") + F.when(is_pool, restart).otherwise(0)
+    scores = edges.rows.where(F.col("source") == pool).selectExpr("target AS node")
+    scores = scores.withColumn("score", first_score)
     for step in range(iterations):
         if step and step % _STEPS_PER_WRITE == 0:
             scores = materialize(scores, "scores")
-        score = F.expr(f"sum(score * weight) + IF(node = {_POOL}, {restart!r}D, 0) AS score")
-        scores = edges.deliver(scores).groupBy("node").agg(score)
-    return scores.where(f"node <> {_POOL}").withColumnRenamed("node", "asin")
+        scores = edges.deliver(scores).groupBy("node").agg(next_score.alias("score"))
+    return scores.join(nodes, "node").select("asin", "score")
 
 
-def _transitions(links: DataFrame, nodes: DataFrame, damping: float, total: int) -> DataFrame:
+def _transitions(
+    links: DataFrame, nodes: DataFrame, pool: int, damping: float, total: int
+) -> DataFrame:
     """The ``weight`` with which each node's score enters the next score of another."""
-    sources = nodes.withColumnRenamed("out_links", "source_links")
-    targets = nodes.toDF("similar_asin", "target_links")
-    followed = lookup(
-        lookup(links, sources, "asin"), targets, "similar_asin", hot=hot_keys(links, "similar_asin")
-    ).selectExpr(
-        "asin AS source",
-        "similar_asin AS target",
-        f"{damping!r}D / source_links AS weight",
-        "target_links",
-    )
-    from_pool = nodes.selectExpr(
-        f"{_POOL} AS source", "asin AS target", "1D AS weight", "out_links AS target_links"
+    with_source = lookup(links, nodes.toDF("asin", "source", "source_links"), "asin")
+    targets = nodes.toDF("similar_asin", "target", "target_links")
+    followed = lookup(with_source, targets, "similar_asin", keys_from=links).select(
+        "source", "target", (damping / F.col("source_links")).alias("weight"), "target_links"
     )
-    into_products = followed.unionByName(from_pool)
+    into_products = followed.union(nodes.select(F.lit(pool), "node", F.lit(1.0), "out_links"))
     # Whatever reaches a dead end now is shared out in the iteration after.
-    shared_out = f"sum(IF(target_links IS NULL, weight, 0)) * {damping / total!r}D AS weight"
+    shared_out = F.expr("sum(IF(target_links IS NULL, weight, 0))") * damping / total
     into_pool = (
-        into_products.where(f"target_links IS NULL OR source = {_POOL}")
+        into_products.where(F.col("target_links").isNull() | (F.col("source") == pool))
         .groupBy("source")
-        .agg(F.expr(f"{_POOL} AS target"), F.expr(shared_out))
+        .agg(F.lit(pool), shared_out)
     )
-    return union_all([into_products.drop("target_links"), into_pool])
+    return into_products.drop("target_links").union(into_pool)

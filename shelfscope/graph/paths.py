@@ -11,9 +11,9 @@ from shelfscope.graph.edges import Edges
 from shelfscope.operators.normalize import links_between
 from shelfscope.operators.rankings import improving_links
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.ranking import top_per_group
-from shelfscope.plans.scratch import materialize, materialize_counting
+from shelfscope.plans.scratch import materialize_counting
 
 _STEPS_PER_WRITE = 7
 # A search that is still going after this many writes is taken to be crawling along chains.
@@ -59,7 +59,7 @@ def _distances(edges: Edges, starts: DataFrame) -> DataFrame:
                 .groupBy("node")
                 .agg(
                     F.expr("min(hops + length) AS hops"),
-                    F.expr("NOT min(hops + length) <=> min(IF(length = 0, hops, NULL)) AS is_fresh"),
+                    F.expr("NOT min(hops + length) <=> min(IF(length = 0, hops, NULL)) is_fresh"),
                 )
             )
         reached, fresh = materialize_counting(reached, "reached", "is_fresh")
@@ -131,7 +131,7 @@ def best_selling_alternatives(links: DataFrame, products: DataFrame) -> DataFram
 
 
 def category_ancestors(paths: DataFrame) -> DataFrame:
-    """Every ``ancestor`` of every category, at its least ``distance``, from rows of ``tags`` arrays.
+    """Every ``ancestor`` of every category, at its least ``distance``, from paths of ``tags``.
 
     A shortest path of up to ``2 * reach`` steps is one of exactly ``reach`` steps followed by a
     known one, so every pass doubles the depth covered without deriving a pair many times over.

@@ -21,6 +21,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,16 +144,19 @@ class _Load:
 
     def write_parents(self) -> None:
         stored = self.change.before
+
+        def products() -> DataFrame:
+            inserted = normalize.new_products(stored["products"], self.records, RECORD_KEY)
+            return inserted.drop(*RECORD_KEY)
+
+        def categories() -> DataFrame:
+            tags = parsing.explode_paths(parsing.extract_paths(self.lines))
+            last_id = self.change.last_id("categories")
+            return normalize.new_categories(stored["categories"], tags, last_id)
+
+        rejects = parsing.review_rejects(self.lines)
         self.change.write_together(
-            append={
-                "products": lambda: normalize.new_products(
-                    stored["products"], self.records, RECORD_KEY
-                ).drop(*RECORD_KEY),
-                "categories": lambda: normalize.new_categories(
-                    stored["categories"], parsing.explode_paths(parsing.extract_paths(self.lines))
-                ),
-                "review_rejects": lambda: parsing.review_rejects(self.lines),
-            }
+            append={"products": products, "categories": categories, "review_rejects": rejects}
         )
 
     def write_children(self) -> None:
@@ -162,32 +166,28 @@ class _Load:
         reviews = self._offered("orphan_reviews", parsing.extract_reviews(self.lines))
         links = self._offered("orphan_links", parsing.extract_links(self.lines).drop(*RECORD_KEY))
 
-        # Few ASINs lack a product, so testing against them saves shuffling the reviews by ASIN.
+        # Few ASINs lack a product, so testing against them saves shuffling the rows by ASIN.
         unknown = self.change.stage("unknown_asins", lambda: self._unknown_asins(products))
-        placed_reviews = lookup(reviews, unknown, "asin", "left_anti")
+        placed = partial(lookup, table=unknown, on="asin", how="left_anti")
+        orphaned = partial(lookup, table=unknown, on="asin", how="left_semi")
         children: dict[str, Rows] = {
             "reviews": lambda: normalize.new_reviews(
-                stored["reviews"], placed_reviews, ["file_name", "line_no"]
+                placed(reviews), ["file_name", "line_no"], self.change.last_id("reviews")
             ),
             "product_categories": lambda: normalize.new_product_categories(
-                stored["product_categories"], tags, products, parents["categories"]
+                stored["product_categories"], placed(tags), parents["categories"]
             ),
-            "customers": lambda: normalize.new_customers(stored["customers"], placed_reviews),
+            "customers": lambda: normalize.new_customers(stored["customers"], placed(reviews)),
             "similar_products": lambda: normalize.new_links(
                 stored["similar_products"], links, products
             ),
         }
         orphans: dict[str, Rows] = {
-            "orphan_tags": lambda: lookup(tags, unknown, "asin", "left_semi"),
-            "orphan_reviews": lambda: lookup(reviews, unknown, "asin", "left_semi"),
+            "orphan_tags": lambda: orphaned(tags),
+            "orphan_reviews": lambda: orphaned(reviews),
         }
         if self.options.retry_orphans:
-            orphans["orphan_links"] = lambda: (
-                normalize.flag_links(links, products)
-                .where("asin IS NOT NULL AND NOT is_whole")
-                .drop("is_whole")
-                .distinct()
-            )
+            orphans["orphan_links"] = lambda: normalize.loose_links(links, products)
             self.change.write_together(append=children, replace=orphans)
         else:
             self.change.write_together(append=children | orphans)

@@ -55,7 +55,7 @@ def cascade_delete(store: Store, requests: DataFrame) -> DataFrame:
         .selectExpr(f"'{table.name}' AS table_name", "count(*) AS rows_before")
         .withColumn("rows_after", after[table.name].selectExpr("count(*)").scalar())
         for table in STORE_TABLES
-    ).selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
+    ).selectExpr("* EXCEPT (rows_after)", "rows_before - rows_after AS rows_deleted", "rows_after")
 
 
 def remove_repeated_reviews(store: Store) -> DataFrame:

@@ -23,9 +23,10 @@ class Findings:
 
 
 def check_staged(tables: Tables, check: str, output: str) -> Findings:
-    """Run one of the ``STAGED_CHECKS`` and write its findings to the new folder ``<output>/<check>``."""
+    """Run one of the ``STAGED_CHECKS``; its findings go to the new folder ``<output>/<check>``."""
     violations = write_table(STAGED_CHECKS[check](tables), f"{output}/{check}/violations")
-    return Findings(violations, write_table(violation_counts(violations), f"{output}/{check}/counts"))
+    counts = write_table(violation_counts(violations), f"{output}/{check}/counts")
+    return Findings(violations, counts)
 
 
 def audit_store(tables: Tables, output: str) -> DataFrame:

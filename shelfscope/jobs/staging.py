@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from shelfscope.operators import normalize, upserts
 from shelfscope.operators.normalize import accepted, rejected, staged_links, staged_tags
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import scratch_scope
 from shelfscope.sources.store import Change, Rows, Store
 
@@ -34,42 +35,38 @@ def merge_products(
     screened = normalize.screen_products(staged)
     usable = accepted(screened)
 
-    def append_chosen(rows: dict[str, Rows]) -> None:
-        chosen = {*tables, *(f"quarantined_{table}" for table in tables)}
-        change.write_together(append={name: rows[name] for name in rows if name in chosen})
+    def products() -> DataFrame:
+        inserted = normalize.new_products(stored["products"], usable, ["seq"])
+        return inserted.withColumnRenamed("seq", "source_seq")
 
-    with scratch_scope(store.spark):
-        append_chosen(
-            {
-                "products": lambda: normalize.new_products(
-                    stored["products"], usable, ["seq"]
-                ).withColumnRenamed("seq", "source_seq"),
-                "quarantined_products": rejected(screened),
-                "categories": lambda: normalize.new_categories(
-                    stored["categories"], staged_tags(staged)
-                ),
-            }
-        )
+    def categories() -> DataFrame:
+        last_id = change.last_id("categories")
+        return normalize.new_categories(stored["categories"], staged_tags(staged), last_id)
+
+    def product_categories() -> DataFrame:
         parents = change.after()
-        append_chosen(
-            {
-                "product_categories": lambda: normalize.new_product_categories(
-                    stored["product_categories"],
-                    staged_tags(usable),
-                    parents["products"],
-                    parents["categories"],
-                ),
-                "similar_products": lambda: normalize.new_links(
-                    stored["similar_products"], staged_links(usable), parents["products"]
-                ),
-            }
+        tags = lookup(staged_tags(usable), parents["products"].select("asin"), "asin", "left_semi")
+        return normalize.new_product_categories(
+            stored["product_categories"], tags, parents["categories"]
         )
+
+    def links() -> DataFrame:
+        known = change.after()["products"]
+        return normalize.new_links(stored["similar_products"], staged_links(usable), known)
+
+    def chosen(**writes: Rows) -> dict[str, Rows]:
+        return {name: rows for name, rows in writes.items() if name in tables}
+
+    set_aside = {"quarantined_products": rejected(screened)} if "products" in tables else {}
+    with scratch_scope(store.spark):
+        change.write_together(chosen(products=products, categories=categories) | set_aside)
+        change.write_together(chosen(product_categories=product_categories, similar_products=links))
     change.commit()
     return change.row_counts
 
 
 def upsert_products(store: Store, staged: DataFrame) -> DataFrame:
-    """Give every product its latest title, group and rank; returns all, each with its ``action``."""
+    """Give every product its latest title, group and rank; returns all with their ``action``."""
     change = store.change()
     stored = change.before["products"]
     screened = normalize.screen_products(staged)
@@ -105,8 +102,8 @@ def write_appended_reviews(change: Change, staged: DataFrame) -> None:
     screened = normalize.screen_reviews(staged, stored["products"])
 
     def numbered() -> DataFrame:
-        valid = accepted(screened)
-        return normalize.new_reviews(stored["reviews"], valid, ["seq"], "seq AS source_seq")
+        last_id = change.last_id("reviews")
+        return normalize.new_reviews(accepted(screened), ["seq"], last_id, "seq AS source_seq")
 
     with scratch_scope(change.store.spark):
         change.write_together(append={"reviews": numbered, **_review_extras(change, screened)})
@@ -117,13 +114,13 @@ def upsert_reviews(store: Store, staged: DataFrame) -> DataFrame:
     change = store.change()
     stored = change.before
     screened = normalize.screen_reviews(staged, stored["products"])
+
+    def merged() -> DataFrame:
+        last_id = change.last_id("reviews")
+        return upserts.upsert_reviews(stored["reviews"], accepted(screened), last_id)
+
     with scratch_scope(store.spark):
-        change.write_together(
-            append=_review_extras(change, screened),
-            replace={
-                "reviews": lambda: upserts.upsert_reviews(stored["reviews"], accepted(screened))
-            },
-        )
+        change.write_together(append=_review_extras(change, screened), replace={"reviews": merged})
     change.commit()
     return store.read_with("reviews", "action string")
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize
 from shelfscope.schema import RATING_RANGE
 
@@ -61,7 +61,8 @@ def fit_ratings(reviews: DataFrame) -> EffectsModel:
 
 def fit_helpfulness(reviews: DataFrame) -> EffectsModel:
     """A model of the :func:`helpful_share` from the review's rating, author and product."""
-    return fit_effects(reviews, helpful_share(), {"rating": 1, "customer_id": 4, "asin": 40}, (0, 1))
+    shrinkage = {"rating": 1, "customer_id": 4, "asin": 40}
+    return fit_effects(reviews, helpful_share(), shrinkage, bounds=(0, 1))
 
 
 def helpful_share() -> Column:
@@ -73,7 +74,7 @@ def _estimate(rows: DataFrame, mean: float, offsets: Mapping[str, DataFrame]) ->
     estimated = rows.withColumn("_estimate", F.lit(mean))
     for factor, table in offsets.items():
         estimated = (
-            lookup(estimated, table, factor, "left", hot_keys(rows, factor))
+            lookup(estimated, table, factor, "left", keys_from=rows)
             .withColumn("_estimate", F.expr("_estimate + coalesce(_offset, 0)"))
             .drop("_offset")
         )

@@ -6,6 +6,17 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfscope.schema import MISSING_GROUP
+
+
+def classify_groups(products: DataFrame, known: DataFrame) -> DataFrame:
+    """``products`` with a ``predicted_group``, learned from the titles and groups of ``known``."""
+    if known.isEmpty():
+        return products.withColumn("predicted_group", F.lit(MISSING_GROUP))
+    classified = fit_group_classifier(known).transform(products)
+    return classified.select(*products.columns, "predicted_group")
 
 
 def fit_group_classifier(products: DataFrame, word_slots: int = 2**17) -> PipelineModel:

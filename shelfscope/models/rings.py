@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.graph.components import connected_components
 from shelfscope.operators.affinity import by_named_customers
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.overlap import overlapping_sets
 from shelfscope.plans.scratch import materialize
 
@@ -40,7 +40,9 @@ class RingRules:
     """Linked pushes share ``min_accounts`` and this part of the smaller one's accounts."""
 
 
-def review_rings(reviews: DataFrame, products: DataFrame, rules: RingRules = RingRules()) -> DataFrame:
+def review_rings(
+    reviews: DataFrame, products: DataFrame, rules: RingRules = RingRules()
+) -> DataFrame:
     """One row per ring, account in it and product that the account pushed.
 
     ``ring_id`` names the ring after its first push. ``direction`` is ``up`` or ``down``.
@@ -68,8 +70,9 @@ def review_rings(reviews: DataFrame, products: DataFrame, rules: RingRules = Rin
         .where(f"is_proven OR ring_products >= {rules.min_products}")
     )
     reported = lookup(members, rings, "ring_id")
-    targets = _rating_shifts(reported, reviews).join(products.select("asin", "product_group"), "asin")
-    return lookup(reported, targets, "asin", hot=hot_keys(members, "asin")).select(
+    groups = products.select("asin", "product_group")
+    targets = _rating_shifts(reported, reviews).join(groups, "asin")
+    return lookup(reported, targets, "asin", keys_from=members).select(
         "ring_id",
         "ring_accounts",
         "ring_products",
@@ -87,7 +90,9 @@ def _push_days(opinions: DataFrame, rules: RingRules) -> DataFrame:
     """The days that belong to a push, with its name and whether it is blatant."""
     span, around = rules.window_days - 1, rules.baseline_days
     crowd = f"sum(accounts) OVER ({_BY_DAY} RANGE BETWEEN CURRENT ROW AND {span} FOLLOWING)"
-    season = f"sum(accounts) OVER ({_BY_DAY} RANGE BETWEEN {around} PRECEDING AND {around} FOLLOWING)"
+    nearby = f"RANGE BETWEEN {around} PRECEDING AND {around} FOLLOWING"
+    season = f"sum(accounts) OVER ({_BY_DAY} {nearby})"
+    log_likelihood_ratio = "crowd * ln(crowd / usual) - crowd + usual"
     is_crowded = f"crowd >= {rules.min_accounts} AND crowd > usual"
     starts_push = f"coalesce(day - lag(day) OVER ({_BY_DAY}) > {span}, true)"
     return (
@@ -95,7 +100,7 @@ def _push_days(opinions: DataFrame, rules: RingRules) -> DataFrame:
         .agg(F.expr("count(DISTINCT customer_id) AS accounts"))
         .selectExpr("*", f"{crowd} AS crowd", f"{season} AS season")
         .withColumn("usual", F.expr(f"(season - crowd + 1) * {rules.window_days} / {2 * around}"))
-        .withColumn("own", F.expr(f"IF({is_crowded}, crowd * ln(crowd / usual) - crowd + usual, 0)"))
+        .withColumn("own", F.expr(f"IF({is_crowded}, {log_likelihood_ratio}, 0)"))
         .withColumn("surprise", F.expr(f"max(own) OVER ({_BY_DAY} RANGE {span} PRECEDING)"))
         .where(F.col("surprise") >= rules.min_surprise)
         .withColumn("start", F.expr(f"IF({starts_push}, day, NULL)"))
@@ -104,7 +109,8 @@ def _push_days(opinions: DataFrame, rules: RingRules) -> DataFrame:
             "direction",
             "day",
             f"surprise >= {rules.blatant_surprise} AS is_blatant",
-            f"concat_ws(' ', date_from_unix_date(max(start) OVER ({_BY_DAY})), asin, direction) AS push",
+            f"""concat_ws(' ', date_from_unix_date(max(start) OVER ({_BY_DAY})), asin, direction)
+                AS push""",
         )
     )
 
@@ -118,7 +124,8 @@ def _with_ring(pushed: DataFrame, rules: RingRules) -> DataFrame:
     labels = connected_components(linked.selectExpr("set_a AS source", "set_b AS target"))
     firsts = labels.groupBy("label").agg(F.min("node").alias("ring_id"))
     rings = lookup(labels, firsts, "label").selectExpr("node AS push", "ring_id")
-    return lookup(pushed, rings, "push", "left").withColumn("ring_id", F.coalesce("ring_id", "push"))
+    in_rings = lookup(pushed, rings, "push", "left")
+    return in_rings.withColumn("ring_id", F.coalesce("ring_id", "push"))
 
 
 def _ring_members(pushed: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def recommend_products(reviews: DataFrame, limit: int = 10) -> DataFrame:
     popularity = _ranked(history.groupBy("asin").count())
     neighbours = _neighbours(_reviewed_together(history), popularity)
     owned = history.selectExpr("customer_id AS owner", "asin")
-    scores = lookup(owned, neighbours, "asin").selectExpr("owner", "other AS asin", "share AS score")
+    near = lookup(owned, neighbours, "asin")
+    scores = near.selectExpr("owner", "other AS asin", "share AS score")
     suggested = _best_new(scores, owned, popularity, limit)
     return suggested.selectExpr("owner AS customer_id", "place", "asin", "score")
 
@@ -112,7 +113,8 @@ def _best_new(scores: DataFrame, taken: DataFrame, popularity: DataFrame, limit:
         .agg((F.count("*") + limit).alias("last"))
         .selectExpr("*", f"explode(sequence(1, last, {_RANKS_PER_TASK})) AS first")
         .repartition(shuffle_partitions(scores.sparkSession), "owner", "first")
-        .selectExpr("owner", f"explode(sequence(first, least(first + {_RANKS_PER_TASK - 1}, last))) AS rank")
+        .withColumn("last", F.least("last", F.col("first") + _RANKS_PER_TASK - 1))
+        .selectExpr("owner", "explode(sequence(first, last)) AS rank")
     )
     fillers = lookup(ranks, popularity, "rank").selectExpr(
         "owner", "asin", f"{_POPULARITY_SCORE}D / rank AS score"

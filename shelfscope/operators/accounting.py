@@ -33,7 +33,7 @@ def load_summary(
         "products": records.select(always),
         "categories": tags.select("category_name").distinct().select(always),
         "product_categories": lookup(tags.drop("depth"), known, "asin", "left").distinct(),
-        "customers": reviews.groupBy("customer_id").agg(F.max("is_submitted").alias("is_submitted")),
+        "customers": reviews.groupBy("customer_id").agg(F.expr("any(is_submitted) is_submitted")),
         "reviews": reviews,
         "similar_products": flag_links(parsing.extract_links(lines), after["products"]).selectExpr(
             "is_whole AS is_submitted"
@@ -57,7 +57,7 @@ def record_outcomes(
     products_before: DataFrame,
     products_after: DataFrame,
 ) -> DataFrame:
-    """Per record of a load: ``inserted``, ``skipped`` or ``quarantined``, and its stored reviews."""
+    """Per record: ``inserted``, ``skipped`` or ``quarantined``, and how many reviews it stored."""
     keys, record_key = list(PRODUCT_KEYS), list(RECORD_KEY)
     # Of the records that spell a new product's id and ASIN, the first one inserted it.
     inserted = (
@@ -100,14 +100,14 @@ def product_holdings(tables: Tables) -> DataFrame:
             F.expr("sum(helpful) AS helpful_sum"),
         )
     )
-    holdings = tables["products"].select("asin", "product_id", "title", "product_group", "salesrank")
+    holdings = tables["products"].selectExpr("asin", "* EXCEPT (asin)")
     for counts in (tags, links, reviews):
         holdings = holdings.join(counts, "asin", "left").fillna(0, counts.columns[1:])
     return holdings
 
 
 def mark_new(after: DataFrame, before: DataFrame) -> DataFrame:
-    """The distinct rows of a table that has only grown, with ``is_new`` if it lacked them before."""
+    """The distinct rows of a table that has only grown; ``is_new`` marks those that it gained."""
     both = after.withColumn("is_new", F.lit(True)).union(before.withColumn("is_new", F.lit(False)))
     return both.groupBy(*after.columns).agg(F.bool_and("is_new").alias("is_new"))
 

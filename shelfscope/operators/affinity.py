@@ -51,7 +51,7 @@ def match_editions(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
 def shared_audiences(
     reviews: DataFrame, min_similarity: float = 0.5, min_audience: int = 5
 ) -> DataFrame:
-    """Pairs of products whose sets of customers have a Jaccard ``similarity`` of at least the minimum.
+    """Pairs of products whose sets of customers reach a Jaccard ``similarity``.
 
     The result is exact. Sampling the sets with MinHash would put every small product that the
     guest account reviewed into the same few buckets.
@@ -63,6 +63,8 @@ def shared_audiences(
         overlapping_sets(members, min_shared, min_similarity)
         .where(f"least(size_a, size_b) >= {min_audience}")
         .selectExpr(
-            "set_a AS asin_a", "set_b AS asin_b", "shared / (size_a + size_b - shared) AS similarity"
+            "set_a AS asin_a",
+            "set_b AS asin_b",
+            "shared / (size_a + size_b - shared) AS similarity",
         )
     )

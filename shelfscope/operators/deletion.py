@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.schema import Table
 from shelfscope.sources.tables import Tables
 
@@ -16,7 +16,9 @@ def doomed_keys(requests: DataFrame, categories: DataFrame) -> DataFrame:
     A request is an ``entity`` (product, customer or category) and an ``entity_key``; categories
     go by name. Anything else names nothing.
     """
-    named = categories.selectExpr("'category' AS entity", "category_name AS entity_key", "category_id")
+    named = categories.selectExpr(
+        "'category' AS entity", "category_name AS entity_key", "category_id"
+    )
     return (
         requests.distinct()
         .join(named, ["entity", "entity_key"], "left")
@@ -35,5 +37,5 @@ def surviving_rows(tables: Tables, table: Table, doomed: DataFrame) -> DataFrame
     rows = survivors = tables[table.name]
     for column, doomed_column in pointers or [(table.key[0], table.key[0])]:
         keys = doomed.select(F.col(doomed_column).alias(column)).dropna()
-        survivors = lookup(survivors, keys, column, "left_anti", hot_keys(rows, column))
+        survivors = lookup(survivors, keys, column, "left_anti", keys_from=rows)
     return survivors.select(*table.columns)

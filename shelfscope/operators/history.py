@@ -55,7 +55,7 @@ def _runs_in_slices(slices: DataFrame) -> DataFrame:
 
 
 def _slice_context(runs: DataFrame) -> DataFrame:
-    """Per ASIN and slice: what lies before and after it; ``continues`` is 1 if its first run does."""
+    """Per ASIN and slice: what lies around it, and whether its first run ``continues`` (1 or 0)."""
     return (
         runs.groupBy("asin", "slice")
         .agg(
@@ -77,7 +77,8 @@ def _slice_context(runs: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             """CASE WHEN continues = 0 THEN struct(first_seq AS seq, rows_before + 1 AS row_no)
-                    WHEN runs > 1 THEN struct(second_seq AS seq, rows_before + second_row_no AS row_no)
+                    WHEN runs > 1
+                    THEN struct(second_seq AS seq, rows_before + second_row_no AS row_no)
                END AS first_version""",
         )
         .selectExpr(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions import validity
 from shelfscope.operators.normalize import staged_links
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.schema import CHILD_TABLES, STAGED_PRODUCTS, STAGED_REVIEWS, STORE_TABLES, Table
 from shelfscope.sources.tables import Tables
 
@@ -72,7 +72,7 @@ def check_unique(tables: Tables) -> DataFrame:
             rule,
         )
         for table_name, rule, stored_rows, staged_rows, first, second in keys
-        for rows, origin in ((stored_rows, "true AS is_stored"), (staged_rows, "false AS is_stored"))
+        for rows, origin in zip((stored_rows, staged_rows), ("true is_stored", "false is_stored"))
     )
     return (
         occurrences.dropna()
@@ -146,7 +146,9 @@ def offending_rows(tables: Tables, table: Table) -> DataFrame:
 
 def audit(offenders: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and rule, how many of the :func:`offending_rows` break it; 0 if none does."""
-    counts = ", ".join(f"'{rule}', count_if(array_contains(broken_rules, '{rule}'))" for rule in RULES)
+    counts = ", ".join(
+        f"'{rule}', count_if(array_contains(broken_rules, '{rule}'))" for rule in RULES
+    )
     return union_all(
         offenders[table.name]
         .selectExpr(f"map({counts}) AS counts")
@@ -185,7 +187,7 @@ def _flag_dangling(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
             f"{key.parent_column} AS {key.column}", "true AS found"
         )
         dangles = F.expr(f"is_dangling OR {key.column} IS NOT NULL AND found IS NULL")
-        joined = lookup(flagged, parents.distinct(), key.column, "left", hot_keys(rows, key.column))
+        joined = lookup(flagged, parents.distinct(), key.column, "left", keys_from=rows)
         flagged = joined.withColumn("is_dangling", dangles).drop("found")
     return flagged
 
@@ -194,7 +196,7 @@ def _flag_repeated_keys(flagged: DataFrame, rows: DataFrame, table: Table) -> Da
     flagged = flagged.withColumn("is_repeated", F.lit(False))
     for key in table.unique_keys:
         repeated = rows.groupBy(*key).count().where("count > 1")
-        joined = lookup(flagged, repeated, key, "left", hot_keys(rows, key))
+        joined = lookup(flagged, repeated, key, "left", keys_from=rows)
         flagged = joined.withColumn("is_repeated", F.expr("is_repeated OR count IS NOT NULL"))
         flagged = flagged.drop("count")
     return flagged
@@ -212,7 +214,9 @@ def _failing_cells(
     def of_table(table: Table) -> DataFrame:
         failures = {name: fails(name) for name in columns(table)}
         cells = [
-            F.when(failed, F.struct(F.lit(name).alias("column_name"), measure(name).alias("measured")))
+            F.when(
+                failed, F.struct(F.lit(name).alias("column_name"), measure(name).alias("measured"))
+            )
             for name, failed in failures.items()
         ]
         failing = tables[table.name].where(validity.any_of(failures.values()))

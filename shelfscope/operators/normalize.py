@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import or_default
 from shelfscope.functions.validity import product_problem, review_problem
 from shelfscope.plans.first_come import first_come_winners
-from shelfscope.plans.joins import hot_keys, lookup
-from shelfscope.plans.ordering import highest, number_rows
-from shelfscope.schema import MISSING_GROUP, MISSING_TITLE, PRODUCTS, REVIEW_TIME, REVIEWS, Table
+from shelfscope.plans.joins import is_small, lookup
+from shelfscope.plans.ordering import number_rows
+from shelfscope.plans.scratch import materialize
+from shelfscope.schema import (
+    CATEGORIES,
+    MISSING_GROUP,
+    MISSING_TITLE,
+    PRODUCTS,
+    REVIEW_FIELDS,
+    REVIEW_TIME,
+    REVIEWS,
+    Table,
+)
 
 PRODUCT_KEYS = ("product_id", "asin")
 
@@ -72,27 +82,20 @@ def new_products(stored: DataFrame, records: DataFrame, order: Sequence[str]) ->
     """The records that, taken in ``order``, find both their id and their ASIN free."""
     free = records
     for key in PRODUCT_KEYS:
-        free = lookup(free, stored.select(key), key, "left_anti", hot_keys(records, key))
+        free = lookup(free, stored.select(key), key, "left_anti", keys_from=records)
     return fill_defaults(conform(first_come_winners(free, PRODUCT_KEYS, order), PRODUCTS, *order))
 
 
-def new_categories(stored: DataFrame, tags: DataFrame) -> DataFrame:
-    """The tags that are no category yet, numbered by name from above the highest stored id."""
-    names = tags.select("category_name").distinct().join(stored, "category_name", "left_anti")
-    numbered = number_rows(names, ["category_name"], "category_id", highest(stored, "category_id"))
-    return numbered.select("category_id", "category_name")
+def new_categories(stored: DataFrame, tags: DataFrame, last_id: int) -> DataFrame:
+    """The tags that are no category yet, numbered by name from above ``last_id``."""
+    names = absent(tags.select("category_name"), stored.select("category_name"))
+    return conform(number_rows(names, ["category_name"], "category_id", last_id), CATEGORIES)
 
 
-def new_product_categories(
-    stored: DataFrame, tags: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """The absent pairs of product and category that ``(asin, category_name)`` rows ask for."""
-    of_products = lookup(
-        tags.select("asin", "category_name"), products.select("asin"), "asin", "left_semi"
-    )
-    hot = hot_keys(tags, "category_name")
-    pairs = lookup(of_products, categories, "category_name", hot=hot).select("asin", "category_id")
-    return absent(pairs, stored)
+def new_product_categories(stored: DataFrame, tags: DataFrame, categories: DataFrame) -> DataFrame:
+    """The absent pairs that ``(asin, category_name)`` rows of existing products ask for."""
+    pairs = lookup(tags.select("asin", "category_name"), categories, "category_name")
+    return absent(pairs.select("asin", "category_id"), stored)
 
 
 def new_customers(stored: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def flag_links(links: DataFrame, products: DataFrame) -> DataFrame:
     flagged = links.select("asin", "similar_asin")
     for end in ("asin", "similar_asin"):
         known = products.selectExpr(f"asin AS {end}", f"true AS has_{end}")
-        flagged = lookup(flagged, known, end, "left", hot_keys(links, end))
+        flagged = lookup(flagged, known, end, "left", keys_from=links)
     return flagged.selectExpr(
         "asin", "similar_asin", "has_asin IS NOT NULL AND has_similar_asin IS NOT NULL AS is_whole"
     )
@@ -116,22 +119,29 @@ def links_between(links: DataFrame, products: DataFrame) -> DataFrame:
     return flag_links(links, products).where("is_whole").drop("is_whole")
 
 
+def loose_links(links: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct links that lack an end now but could gain it."""
+    loose = flag_links(links, products).where("asin IS NOT NULL AND NOT is_whole")
+    return loose.drop("is_whole").distinct()
+
+
 def new_links(stored: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
     """The absent links whose two ends are products."""
     return absent(links_between(links, products), stored)
 
 
 def new_reviews(
-    stored: DataFrame, reviews: DataFrame, order: Sequence[str], *provenance: str
+    reviews: DataFrame, order: Sequence[str], last_id: int, *provenance: str
 ) -> DataFrame:
-    """``reviews`` as rows of the reviews table, numbered in ``order`` after the highest stored id."""
-    numbered = number_rows(reviews, order, "review_id", highest(stored, "review_id"))
+    """``reviews`` as rows of the reviews table, numbered in ``order`` from above ``last_id``."""
+    numbered = number_rows(reviews.select(*order, *REVIEW_FIELDS), order, "review_id", last_id)
     return conform(numbered.withColumn("review_time", F.lit(REVIEW_TIME)), REVIEWS, *provenance)
 
 
 def absent(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``stored``, a table with the same columns, does not hold."""
-    # Spark would move an anti-join below the deduplication, where all copies of a frequent row
-    # meet in one task. It leaves an outer join in place.
-    marked = rows.distinct().join(stored.withColumn("is_stored", F.lit(True)), rows.columns, "left")
-    return marked.where("is_stored IS NULL").drop("is_stored")
+    if is_small(stored):
+        return rows.distinct().join(stored, rows.columns, "left_anti")
+    # Once written, the rows have a known size, and Spark cannot move the join below their
+    # deduplication, where all copies of a frequent row would meet in one task.
+    return lookup(materialize(rows.distinct(), "offered"), stored, rows.columns, "left_anti")

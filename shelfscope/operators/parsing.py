@@ -68,7 +68,8 @@ def _marked(rows: DataFrame, text: Column) -> DataFrame:
 
 def _before_blocks(lines: DumpLines) -> DataFrame:
     """Per block: its file, how many lines and records precede it there, and their last mark."""
-    may_mark = F.expr(f"contains(line_text, '{grammar.ID}') OR contains(line_text, '{grammar.ASIN}')")
+    raw = F.col("line_text")
+    may_mark = raw.contains(grammar.ID) | raw.contains(grammar.ASIN)
     earlier = (
         "OVER (PARTITION BY file_name ORDER BY place "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -1,6 +1,6 @@
 """One wide row per product, customer or category.
 
-Each side is aggregated to one row per key before it is joined, so no join fans out or is skewed.
+Each part of a row is aggregated to one row per key before the parts are joined.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.reports import with_product_group
 from shelfscope.operators.totals import review_totals
-from shelfscope.plans.joins import lookup
+from shelfscope.plans.joins import has_hot_key, lookup, salted
 from shelfscope.plans.median import exact_median
 from shelfscope.schema import RATING_RANGE
 from shelfscope.sources.tables import Tables
@@ -86,16 +86,11 @@ def category_scorecard(tables: Tables) -> DataFrame:
             F.expr("sum(helpful_sum) / sum(review_count) AS avg_helpful"),
         )
     )
-    audiences = (
-        lookup(reviews.select("asin", "customer_id"), bridge, "asin")
-        .groupBy("category_id")
-        .agg(F.expr("count(DISTINCT customer_id) AS reviewer_count"))
-    )
     ranks = lookup(bridge, tables["products"].select("asin", "salesrank"), "asin")
     return (
         tables["categories"]
         .join(totals, "category_id", "left")
-        .join(audiences, "category_id", "left")
+        .join(_category_audiences(reviews, bridge), "category_id", "left")
         .join(exact_median(ranks, "category_id", "salesrank"), "category_id", "left")
         .fillna(0, ["product_count", "review_count", "reviewer_count"])
         .selectExpr(
@@ -108,3 +103,25 @@ def category_scorecard(tables: Tables) -> DataFrame:
             "avg_helpful",
         )
     )
+
+
+def _category_audiences(reviews: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """The exact number of distinct customers per category.
+
+    A review fans out to all categories of its product. That happens only after the shuffle by
+    customer, so the multiplied rows are deduplicated and counted in place. Only the few customers
+    who are too active for one task are spread out and have to be told apart once more.
+    """
+    tags = product_categories.groupBy("asin").agg(F.collect_list("category_id").alias("tags"))
+    tagged = lookup(reviews.select("asin", "customer_id"), tags, "asin").drop("asin")
+    is_hot = has_hot_key(reviews, "customer_id")
+    return (
+        salted(tagged, is_hot)
+        .repartition("customer_id", "_salt")
+        .selectExpr("customer_id", "_salt", "explode(tags) AS category_id")
+        .distinct()
+        .groupBy("category_id", F.when(is_hot, F.col("customer_id")).alias("hot_customer"))
+        .count()
+        .groupBy("category_id")
+        .agg(F.expr("sum(IF(hot_customer IS NULL, count, 1)) AS reviewer_count"))
+    )

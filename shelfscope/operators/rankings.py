@@ -13,7 +13,7 @@ from shelfscope.operators.reports import (
     review_counts_by_group,
 )
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.ranking import top_per_group
 
 
@@ -38,13 +38,9 @@ def positive_and_negative_reviews(reviews: DataFrame, limit: int = 5) -> DataFra
 def improving_links(links: DataFrame, products: DataFrame) -> DataFrame:
     """The links whose target outsells their source, with the ``similar_salesrank``."""
     ranks = products.where("salesrank IS NOT NULL").select("asin", "salesrank")
+    with_target = lookup(links, ranks.toDF("similar_asin", "similar_salesrank"), "similar_asin")
     return (
-        lookup(
-            lookup(links, ranks.toDF("similar_asin", "similar_salesrank"), "similar_asin"),
-            ranks,
-            "asin",
-            hot=hot_keys(links, "asin"),
-        )
+        lookup(with_target, ranks, "asin", keys_from=links)
         .where("similar_salesrank < salesrank")
         .select("asin", "similar_asin", "similar_salesrank")
     )
@@ -56,7 +52,7 @@ def better_similar_per_product(links: DataFrame, products: DataFrame, limit: int
         improving_links(links, products), ["asin"], ["similar_salesrank", "similar_asin"], limit
     )
     titles = products.selectExpr("asin AS similar_asin", "title AS similar_title")
-    return lookup(chosen, titles, "similar_asin", hot=hot_keys(links, "similar_asin")).select(
+    return lookup(chosen, titles, "similar_asin", keys_from=links).select(
         "asin", "place", "similar_asin", "similar_title", "similar_salesrank"
     )
 
@@ -113,9 +109,8 @@ def top_sellers_per_category(
 ) -> DataFrame:
     """The best-ranked products of every category. Only the winners are given their titles."""
     ranks = products.where("salesrank IS NOT NULL").select("asin", "salesrank")
-    hot = hot_keys(product_categories, "asin")
-    winners = best_ranked(lookup(product_categories, ranks, "asin", hot=hot), "category_id", limit)
-    named = winners.join(categories, "category_id")
-    return lookup(named, products.select("asin", "title"), "asin", hot=hot).select(
+    winners = best_ranked(lookup(product_categories, ranks, "asin"), "category_id", limit)
+    named, titles = winners.join(categories, "category_id"), products.select("asin", "title")
+    return lookup(named, titles, "asin", keys_from=product_categories).select(
         "category_name", "place", "asin", "title", "salesrank"
     )

@@ -20,7 +20,7 @@ def record_pieces(tables: Tables, piece_rows: int = PIECE_ROWS) -> DataFrame:
     A piece holds at most ``piece_rows`` reviews, so many tasks render a much-reviewed product.
     """
     sections = (_headers(tables), _tags(tables), _reviews(tables["reviews"], piece_rows))
-    return union_all(rows.withColumn("section", F.lit(place)) for place, rows in enumerate(sections))
+    return union_all(rows.withColumn("section", F.lit(no)) for no, rows in enumerate(sections))
 
 
 def whole_records(pieces: DataFrame) -> DataFrame:
@@ -30,11 +30,8 @@ def whole_records(pieces: DataFrame) -> DataFrame:
 
 
 def _headers(tables: Tables) -> DataFrame:
-    link_lists = (
-        _pieces(tables["similar_products"], "ascii(similar_asin)", "similar_asin", "similar_asin", " ")
-        .groupBy("asin")
-        .agg(F.sum("rows").alias("links"), joined_in_order("text", ["piece"], " ").alias("listed"))
-    )
+    listed = joined_in_order("similar_asin", [], " ").alias("listed")
+    link_lists = tables["similar_products"].groupBy("asin").agg(F.count("*").alias("links"), listed)
     lines = [
         "'Id: ' || product_id",
         "'ASIN: ' || asin",
@@ -49,20 +46,16 @@ def _headers(tables: Tables) -> DataFrame:
 
 def _tags(tables: Tables) -> DataFrame:
     tags = lookup(tables["product_categories"], tables["categories"], "category_id")
-    return _pieces(tags, "ascii(category_name)", "category_name", "'|' || category_name")
+    lines = tags.withColumn("text", single_line(F.expr("'|' || category_name")))
+    return lines.groupBy("asin").agg(joined_in_order("text", ["category_name"], "\n").alias("text"))
 
 
 def _reviews(reviews: DataFrame, piece_rows: int) -> DataFrame:
     line = """concat(lpad(string(year(review_date)), 4, '0'), '-', month(review_date), '-',
                      day(review_date), ' customer: ', customer_id, ' rating: ', rating,
                      ' votes: ', votes, ' helpful: ', helpful)"""
-    return _pieces(reviews, f"review_id div {piece_rows}", "review_id", line)
-
-
-def _pieces(rows: DataFrame, piece: str, order: str, text: str, separator: str = "\n") -> DataFrame:
-    """Join each product's ``text`` by ``order``, per value of ``piece``, which rises with it."""
     return (
-        rows.withColumn("text", single_line(F.expr(text)))
-        .groupBy("asin", F.expr(piece).alias("piece"))
-        .agg(F.count("*").alias("rows"), joined_in_order("text", [order], separator).alias("text"))
+        reviews.withColumn("text", single_line(F.expr(line)))
+        .groupBy("asin", F.expr(f"review_id div {piece_rows} AS piece"))
+        .agg(joined_in_order("text", ["review_id"], "\n").alias("text"))
     )

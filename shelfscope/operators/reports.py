@@ -109,7 +109,7 @@ def best_ranked(products: DataFrame, group: str, limit: int) -> DataFrame:
 
 
 def most_helpful_products(reviews: DataFrame, products: DataFrame, limit: int) -> DataFrame:
-    """The products with the highest mean helpful votes over ``reviews``, and the number of those."""
+    """The products with the highest mean helpful votes over ``reviews``, and their review count."""
     return (
         reviews.groupBy("asin")
         .agg(F.count("*").alias("review_count"), F.avg("helpful").alias("avg_helpful"))

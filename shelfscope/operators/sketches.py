@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries, which are merged where the exact answer would shuffle rows."""
+"""Estimates from fixed-size summaries, merged where an exact answer would shuffle all rows."""
 
 from __future__ import annotations
 

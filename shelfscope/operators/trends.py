@@ -51,7 +51,8 @@ def review_bursts(
             f"sum(rating_sum) {prior} AS prior_sum",
         )
         .where(f"review_count >= {min_reviews} AND review_count * {days} >= prior_count * {factor}")
-        .selectExpr("* EXCEPT (prior_sum)", "try_divide(prior_sum, prior_count) AS prior_avg_rating")
+        .withColumn("prior_avg_rating", F.try_divide("prior_sum", "prior_count"))
+        .drop("prior_sum")
     )
 
 

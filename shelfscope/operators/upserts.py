@@ -51,7 +51,7 @@ def upsert_products(stored: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def upsert_reviews(stored: DataFrame, staged: DataFrame) -> DataFrame:
+def upsert_reviews(stored: DataFrame, staged: DataFrame, last_id: int) -> DataFrame:
     """All reviews with their ``action``, once the last sighting of each valid one is applied.
 
     A known review, and every stored repeat of it, takes the new votes. Others are inserted once.
@@ -68,7 +68,7 @@ def upsert_reviews(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
     matched = join_selection(stored.select(*identity), latest.select("seq", *identity), identity)
     unseen = latest.join(matched.select("seq").distinct(), "seq", "left_anti")
-    inserted = new_reviews(stored, unseen, ["seq"]).withColumn("action", F.lit("inserted"))
+    inserted = new_reviews(unseen, ["seq"], last_id).withColumn("action", F.lit("inserted"))
     return union_all([conform(refreshed, REVIEWS, "action"), inserted])
 
 

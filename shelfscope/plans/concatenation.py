@@ -17,7 +17,7 @@ def joined_in_order(text: str, order: Sequence[str], separator: str) -> Column:
 
 
 def join_lines(lines: DataFrame, groups: Sequence[str], piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """Per group, its ``line_count`` and its ``text`` values joined by line feeds in ``line_no`` order.
+    """Per group, its ``line_count`` and its ``text`` lines joined in ``line_no`` order.
 
     Bounded pieces are assembled in parallel first; a group's last task only glues them together.
     """

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.session import shuffle_partitions
@@ -14,24 +15,18 @@ SAMPLE_FRACTION = 0.02
 HOT_SHARE_RANGE = (0.001, 0.05)
 MAX_BROADCAST_ROWS = 500_000
 
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size: from file sizes for a scan, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> list[int]:
-    """Hashes of the keys that would overload a task; at most 1000, from a sample, no shuffle.
 
-    A missed or a wrongly suspected key costs time but never changes the result of a join.
-    """
-    if is_small(rows):
-        return []
-    lowest, highest = HOT_SHARE_RANGE
-    share = min(max(0.5 / shuffle_partitions(rows.sparkSession), lowest), highest)
-    sample = rows.select(F.xxhash64(*_names(on)).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    return sorted(sample.freqItems(["key"], share).first()[0])
+def is_small(rows: DataFrame) -> bool:
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
 
 
 def lookup(
@@ -39,27 +34,30 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` that has few rows per key.
 
-    A small table is left for Spark to broadcast. Otherwise the rows of each hot key are salted
-    with the partition they come from, and that key's table rows are repeated for every salt.
-    Adaptive skew handling cannot do this when a side is an aggregate, as it often is here.
+    - A small table is left for Spark to broadcast.
+    - If only ``rows`` is small, its keys filter the table in the scan, so that a small batch
+      never shuffles a large store.
+    - Otherwise each hot key's rows are salted, and its table rows repeated for every salt.
+      Adaptive skew handling cannot do that when a side is an aggregate, as it often is here.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``hot``, from
-    :func:`hot_keys`, when ``rows`` is costly to sample or is joined again and again.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to
+    compute, pass as ``keys_from`` a table that has all its keys, about as often.
     """
     keys = _names(on)
-    if hot is None:
-        hot = [] if is_small(table) else hot_keys(rows, keys)
-    if not hot:
-        return rows.join(table, keys, how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})"
-    salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    source = rows if keys_from is None else keys_from
+    if is_small(source):
+        if how != "inner" and not is_small(table):
+            table = table.join(source.select(*keys), keys, "left_semi")
+    elif not is_small(table):
+        is_hot, salts = has_hot_key(source, keys), shuffle_partitions(rows.sparkSession)
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        repeated = table.withColumn("_salt", F.explode(every_salt))
+        return salted(rows, is_hot).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return rows.join(table, keys, how)
 
 
 def join_selection(
@@ -77,5 +75,27 @@ def join_selection(
     return lookup(table, selection, on, how)
 
 
+def has_hot_key(rows: DataFrame, on: str | Sequence[str]) -> Column:
+    """A test for the keys that would overload a task: at most 1000, from a sample of ``rows``.
+
+    A DataFrame is sampled once, without a shuffle. A missed or a wrongly suspected key costs time
+    but never changes a result.
+    """
+    keys, known = tuple(_names(on)), _sampled.setdefault(rows, {})
+    if keys not in known:
+        lowest, highest = HOT_SHARE_RANGE
+        share = min(max(0.5 / shuffle_partitions(rows.sparkSession), lowest), highest)
+        sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
+        known[keys] = sorted(sample.freqItems(["hash"], share).first()[0])
+    hashes = ", ".join(f"{key}L" for key in known[keys])
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})" if hashes else "false")
+
+
+def salted(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Add ``_salt``: 0, or for a hot row the partition it is in, which a retry reproduces."""
+    salt = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -35,7 +35,7 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
     return (
         counts.join(middle_buckets, [group, "bucket"])
-        .selectExpr("*", f"sum(copies) OVER (PARTITION BY {group}, bucket ORDER BY {value}) AS upto")
+        .selectExpr("*", f"sum(copies) OVER (PARTITION BY {group}, bucket ORDER BY {value}) upto")
         .where("low_place <= upto AND high_place > upto - copies")
         .groupBy(group)
         .agg(F.avg(value).alias("median"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.plans.scratch import materialize
@@ -28,9 +28,7 @@ def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(placed, "slices")
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... by ``order``, without gaps.
 
     Only the size of each slice is collected: one number per shuffle partition.
@@ -48,7 +46,12 @@ def highest(rows: DataFrame, name: str) -> int:
 
 
 def nearby_pairs(
-    rows: DataFrame, group: str, order: Sequence[str], value: str, reach: int, block_rows: int = 4096
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    value: str,
+    reach: int,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """Each row's ``value`` with the ``other`` values of the next ``reach`` rows of its group.
 
@@ -56,7 +59,8 @@ def nearby_pairs(
     rows, so a group may be of any size.
     """
     numbered = number_rows(rows, [group, *order], "position")
-    blocks = f"array_distinct(array(position div {block_rows}, (position - {reach}) div {block_rows}))"
+    own_block, earlier_block = (f"(position - {back}) div {block_rows}" for back in (0, reach))
+    blocks = f"array_distinct(array({own_block}, {earlier_block}))"
     in_block = "OVER (PARTITION BY block ORDER BY position)"
     following = ", ".join(
         f"IF(lead({group}, {step}) {in_block} = {group}, lead({value}, {step}) {in_block}, NULL)"
@@ -65,7 +69,7 @@ def nearby_pairs(
     return (
         numbered.selectExpr(group, value, "position", f"explode({blocks}) AS block")
         .selectExpr("*", f"array({following}) AS others")
-        .where(f"block = position div {block_rows}")
+        .where(f"block = {own_block}")
         .selectExpr(value, "explode_outer(others) AS other")
         .where("other IS NOT NULL")
     )

@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import materialize, materialize_counting
 from shelfscope.session import shuffle_partitions
 
 RARE_LIMIT = 64
 
+_PAIR = ("set_id", "other_id", "size", "other_size", "held_back")
+
 
 def overlapping_sets(
     members: DataFrame, min_shared: int, min_jaccard: float = 0.0, rare_limit: int = RARE_LIMIT
 ) -> DataFrame:
-    """All pairs of sets with ``min_shared`` common items that make up ``min_jaccard`` of their union.
+    """All pairs of sets that share ``min_shared`` items, and ``min_jaccard`` of their union.
 
     Returns ``set_a < set_b``, ``shared``, ``size_a`` and ``size_b``.
     """
@@ -46,16 +48,18 @@ def closest_sets(
 
     Returns ``set_id``, ``other_id``, ``shared`` and ``place``. Sets with the very same popular
     items are *twins*, and all pairs of them may qualify. As only ``limit`` partners are wanted,
-    the first ``limit + 1`` twins stand for the rest, which pair through their rare items alone
+    the first few twins can stand for the rest, which pair through their rare items alone
     and take over the partners that their first twin found through the popular ones.
     """
     weighed = _with_popularity(members, rare_limit)
     profiles = materialize(_profiles(weighed, min_shared, 0.0), "sets")
-    spare, spare_count = materialize_counting(_spare_twins(profiles, min_shared, limit + 1), "twins")
+    spare = _spare_twins(profiles, min_shared, kept=max(limit + 1, rare_limit))
+    spare, spare_count = materialize_counting(spare, "twins")
     if not spare_count:
         found = _both_ways(_pairs(weighed, profiles, min_shared, 0.0))
         return _best(found.drop("shared_popular"), limit)
-    holding_all_back = profiles.join(spare.select("set_id", "leader"), "set_id", "left").withColumns(
+    with_leaders = profiles.join(spare.select("set_id", "leader"), "set_id", "left")
+    holding_all_back = with_leaders.withColumns(
         {
             "cutoff": F.expr("IF(leader IS NULL, cutoff, 1)"),
             "held_back": F.expr("IF(leader IS NULL, held_back, popular_items)"),
@@ -68,10 +72,10 @@ def closest_sets(
 
 
 def _with_popularity(members: DataFrame, rare_limit: int) -> DataFrame:
-    """The distinct members with the number of their item's ``sets``; ``popularity`` is 0 if rare."""
+    """The distinct members with their item's number of ``sets``; ``popularity`` is 0 if rare."""
     distinct = members.distinct()
     counts = distinct.groupBy("item").agg(F.expr("count(*) AS sets"))
-    weighed = materialize(lookup(distinct, counts, "item", hot=hot_keys(members, "item")), "members")
+    weighed = materialize(lookup(distinct, counts, "item", keys_from=members), "members")
     return weighed.withColumn("popularity", F.expr(f"IF(sets > {rare_limit}, sets, 0)"))
 
 
@@ -106,7 +110,9 @@ def _profiles(weighed: DataFrame, min_shared: int, min_jaccard: float) -> DataFr
     )
 
 
-def _pairs(weighed: DataFrame, profiles: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
+def _pairs(
+    weighed: DataFrame, profiles: DataFrame, min_shared: int, min_jaccard: float
+) -> DataFrame:
     """Each qualifying pair once, with ``shared`` items of which ``shared_popular`` are popular."""
 
     def suffices(shared: str) -> str:
@@ -114,16 +120,15 @@ def _pairs(weighed: DataFrame, profiles: DataFrame, min_shared: int, min_jaccard
         return f"{shared} >= {min_shared} AND {shared} >= {min_jaccard} * ({union})"
 
     sharable = weighed.where("sets > 1")
-    hot = hot_keys(sharable, "set_id")
-    tagged = lookup(sharable, profiles.select("set_id", "size", "cutoff", "held_back"), "set_id", hot=hot)
+    tagged = lookup(sharable, profiles.select("set_id", "size", "cutoff", "held_back"), "set_id")
     met = _meet(tagged.where("popularity < cutoff"), suffices("least(size, other_size)"))
     # The first set of a pair has the lower cutoff, so it holds back all uncounted common items.
     held_back = tagged.where("popularity >= cutoff").select("set_id", "item")
     in_other = sharable.where("popularity > 0").selectExpr("set_id AS other_id", "item", "1 AS hit")
     return (
-        lookup(met.where(suffices("met + held_back")), held_back, "set_id", "left", hot)
+        lookup(met.where(suffices("met + held_back")), held_back, "set_id", "left", sharable)
         .join(in_other, ["other_id", "item"], "left")
-        .groupBy("set_id", "other_id", "size", "other_size")
+        .groupBy(*_PAIR)
         .agg(
             F.expr("max(met) + count(hit) AS shared"),
             F.expr("max(met_popular) + count(hit) AS shared_popular"),
@@ -149,7 +154,7 @@ def _meet(offered: DataFrame, sizes_fit: str) -> DataFrame:
         .join(right, ["item", "salt"])
         .where("cutoff < other_cutoff OR cutoff = other_cutoff AND set_id < other_id")
         .where(sizes_fit)
-        .groupBy("set_id", "other_id", "size", "other_size", "held_back")
+        .groupBy(*_PAIR)
         .agg(F.expr("count(*) AS met"), F.expr("count_if(popularity > 0) AS met_popular"))
     )
 

@@ -42,7 +42,7 @@ def check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health of the staged rows at a glance: violations of all five checks, by table and rule."""
+    """The staged rows' health at a glance: violations of all five checks, by table and rule."""
     tables = read_tables(spark, data_dir)
     return violation_counts(
         union_all(check(tables).select("table_name", "rule") for check in STAGED_CHECKS.values())

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.jobs import maintenance, staging
 from shelfscope.operators import history, normalize
 from shelfscope.operators.accounting import mark_new
-from shelfscope.plans.joins import hot_keys, lookup
+from shelfscope.plans.joins import lookup
+from shelfscope.plans.ordering import highest, number_rows
 from shelfscope.queries.workspace import saved, store_copy
 from shelfscope.schema import REVIEW_FIELDS
 from shelfscope.sources.store import Store
@@ -42,7 +43,7 @@ def build_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _merged(spark, data_dir, "products", "categories", "product_categories").tables()
     bridge = tables["product_categories"]
     pairs = mark_new(bridge, read_table(spark, data_dir, "product_categories"))
-    named = lookup(pairs, tables["categories"], "category_id", hot=hot_keys(bridge, "category_id"))
+    named = lookup(pairs, tables["categories"], "category_id", keys_from=bridge)
     return named.select("asin", "category_name", "is_new")
 
 
@@ -63,8 +64,8 @@ def assign_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each valid staged review would get: in arrival order, after the stored ones."""
     tables = read_tables(spark, data_dir)
     screened = normalize.screen_reviews(tables["staged_reviews"], tables["products"])
-    numbered = normalize.new_reviews(tables["reviews"], normalize.accepted(screened), ["seq"], "seq")
-    return numbered.select("seq", "review_id")
+    valid, last_id = normalize.accepted(screened), highest(tables["reviews"], "review_id")
+    return number_rows(valid.select("seq"), ["seq"], "review_id", last_id)
 
 
 def append_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.models import effects, suggestions
-from shelfscope.models.groups import fit_group_classifier
+from shelfscope.models.groups import classify_groups
 from shelfscope.models.rings import review_rings
 from shelfscope.models.salesrank import estimate_salesranks
 from shelfscope.models.segments import segment_customers
@@ -24,7 +24,9 @@ CUTOFF = date(2024, 1, 1)
 _IS_HELD_OUT = "product_id % 5 = 0"
 
 
-def _past_and_future(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def _past_and_future(
+    spark: SparkSession, data_dir: str, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
     reviews, is_past = read_table(spark, data_dir, "reviews"), F.col("review_date") < cutoff
     return reviews.where(is_past), reviews.where(~is_past)
 
@@ -54,7 +56,7 @@ def classify_product_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """A group, told from the title, for every product that lacks one or is held out."""
     products = read_table(spark, data_dir, "products")
     is_asked = F.expr(_IS_HELD_OUT) | (F.col("product_group") == MISSING_GROUP)
-    classified = fit_group_classifier(products.where(~is_asked)).transform(products.where(is_asked))
+    classified = classify_groups(products.where(is_asked), known=products.where(~is_asked))
     return classified.select("asin", "product_group", "predicted_group")
 
 

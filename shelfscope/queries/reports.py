@@ -72,7 +72,8 @@ def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reports(spark: SparkSession, data_dir: str, asin: str | None = DEFAULT_ASIN) -> DataFrame:
     """Export all reports as CSV; returns the exported rows, labelled by ``report``."""
     tables = read_tables(spark, data_dir)
-    return reporting.stack_reports(reporting.export_reports(tables, new_path(spark, "reports"), asin))
+    exports = reporting.export_reports(tables, new_path(spark, "reports"), asin)
+    return reporting.stack_reports(exports)
 
 
 def rating_breakdown(

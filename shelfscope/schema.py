@@ -137,6 +137,9 @@ CHILD_TABLES = tuple(table for table in STORE_TABLES if table.foreign_keys)
 INPUT_TABLES = (DUMP_LINES, STAGED_PRODUCTS, STAGED_REVIEWS, DELETE_REQUESTS)
 TABLES = {table.name: table for table in STORE_TABLES + INPUT_TABLES}
 
+# The ids that the store hands out itself.
+SERIAL_IDS = {"categories": "category_id", "reviews": "review_id"}
+
 # What a review says, as opposed to when and under which id it was stored.
 REVIEW_FIELDS = ("asin", "customer_id", "review_date", "rating", "votes", "helpful")
 

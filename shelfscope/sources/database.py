@@ -39,7 +39,7 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
-        """The database at ``url`` or ``spark.shelfscope.jdbc.url``, else a new :meth:`embedded` one.
+        """The database at ``url`` or ``spark.shelfscope.jdbc.url``, else an :meth:`embedded` one.
 
         Further settings with that prefix, such as ``user``, become connection properties.
         """
@@ -66,10 +66,11 @@ class Database:
         }
         for name, value in defaults.items():
             spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        # Derby's writers contend for the same pages, so more than a few only slow it down.
+        return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
     def recreate(self, tables: Sequence[Table]) -> None:
-        """Drop the tables, given parents first, and create them empty with all their constraints."""
+        """Drop the tables, given parents first, and create them empty with their constraints."""
         with self._statement() as statement:
             for table in reversed(tables):
                 if _has_table(statement, table):
@@ -159,22 +160,23 @@ class Database:
 
     def _key_ranges(self, table: Table) -> list[str]:
         """Predicates that share out the rows evenly, each row once under any collation."""
-        column = table.key[0]
+        column, bounds = table.key[0], []
         with self._statement() as statement:
-            rows = int(_first_value(statement, f"SELECT count(*) FROM {table.name}"))
-            offsets = {rows * index // self.connections for index in range(self.connections)} - {0}
-            bounds = [
-                _first_value(
+            step = int(_first_value(statement, f"SELECT count(*) FROM {table.name}"))
+            step //= self.connections
+            while len(bounds) < self.connections - 1:
+                beyond = f"WHERE {column} > {bounds[-1]}" if bounds else ""
+                bound = _first_value(
                     statement,
-                    f"SELECT {column} FROM {table.name} ORDER BY {column} "
-                    f"OFFSET {offset} ROWS FETCH FIRST ROW ONLY",
+                    f"SELECT {column} FROM {table.name} {beyond} ORDER BY {column} "
+                    f"OFFSET {step} ROWS FETCH FIRST ROW ONLY",
                 )
-                for offset in sorted(offsets)
-            ]
+                if bound is None:
+                    break
+                is_text = table.columns[column] == "string"
+                bounds.append("'{}'".format(bound.replace("'", "''")) if is_text else bound)
         if not bounds:
             return ["1 = 1"]
-        if table.columns[column] == "string":
-            bounds = ["'{}'".format(bound.replace("'", "''")) for bound in bounds]
         inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
         return [f"{column} < {bounds[0]}", *inner, f"{column} >= {bounds[-1]}"]
 
@@ -190,10 +192,9 @@ class Database:
             connection.close()
 
 
-def _first_value(statement, query: str) -> str:
+def _first_value(statement, query: str) -> str | None:
     result = statement.executeQuery(query)
-    result.next()
-    return result.getString(1)
+    return result.getString(1) if result.next() else None
 
 
 def _has_table(statement, table: Table) -> bool:

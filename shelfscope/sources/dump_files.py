@@ -6,15 +6,17 @@ numbered part files follow one another. Only a line feed ends a line.
 
 from __future__ import annotations
 
+import math
 import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.plans.joins import estimated_bytes
 from shelfscope.sources.files import Folder
 
-BLOCK_LINES = 32_768
+BLOCK_LINES_RANGE = (2**10, 2**18)
 
 _PART_FOLDER = "dump"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -34,7 +36,7 @@ class DumpLines:
     """A block's ``file_name`` and ``place`` in that file, computed from any one of its rows."""
 
 
-def read_dump_files(spark: SparkSession, path: str, block_lines: int = BLOCK_LINES) -> DumpLines:
+def read_dump_files(spark: SparkSession, path: str, block_lines: int | None = None) -> DumpLines:
     """The lines of one dump file, of all dumps in a folder, or of those that match a glob.
 
     Many tasks share a large plain file. A gzip file is inflated by one task, as that format
@@ -48,20 +50,22 @@ def read_dump_files(spark: SparkSession, path: str, block_lines: int = BLOCK_LIN
 
 
 def stream_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of dumps as they arrive in a folder; pass each batch to :func:`block_file_lines`."""
+    """The lines of dumps that arrive in a folder; pass each batch to :func:`block_file_lines`."""
     return _with_split(spark.readStream.options(**_READ_OPTIONS).text(folder))
 
 
-def block_file_lines(lines: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DumpLines:
+def block_file_lines(lines: DataFrame, folder: str, block_lines: int | None = None) -> DumpLines:
     """Cut lines into blocks straight after the scan, while each split is still in file order."""
+    block_lines = block_lines or _block_lines(lines)
     rows = lines.withColumn("line_no", F.monotonically_increasing_id()).selectExpr(
         "*", "xxhash64(uri, split_start) AS source", f"line_no div {block_lines} AS block"
     )
     return DumpLines(rows, _file_origin(Folder(lines.sparkSession, folder)))
 
 
-def block_table_lines(dump_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DumpLines:
+def block_table_lines(dump_lines: DataFrame, block_lines: int | None = None) -> DumpLines:
     """The lines of a ``dump_lines`` table."""
+    block_lines = block_lines or _block_lines(dump_lines)
     rows = dump_lines.selectExpr("*", "file_name AS source", f"line_no div {block_lines} AS block")
     return DumpLines(rows, F.expr("struct(file_name, block AS place)"))
 
@@ -81,6 +85,12 @@ def write_dump_files(dump_lines: DataFrame, folder: str, compression: str = "non
     )
 
 
+def _block_lines(lines: DataFrame) -> int:
+    """Blocks grow with the root of the input's size, so that they are both small and few."""
+    fewest, most = BLOCK_LINES_RANGE
+    return min(max(math.isqrt(estimated_bytes(lines)), fewest), most)
+
+
 def _with_split(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS uri",

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans.compose import run_together
+from shelfscope.plans.ordering import highest
 from shelfscope.plans.scratch import shared_folder
-from shelfscope.schema import STORE_TABLES
+from shelfscope.schema import SERIAL_IDS, STORE_TABLES
 from shelfscope.sources.files import Folder, OwnFolder, unique_name
 from shelfscope.sources.tables import LazyTables, Tables, ddl_of, empty_table, table_path
 
@@ -46,7 +47,7 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Store:
-        """The store at ``root``, which must exist, so that a mistyped path is not taken as empty."""
+        """The store at ``root``, which must exist: a mistyped path is not an empty store."""
         store = cls(spark, root)
         if not store.listing()["version"]:
             raise FileNotFoundError(f"no store at {root}")
@@ -134,6 +135,7 @@ class Written:
     folder: str
     schema: str
     row_count: int
+    last_id: int | None
 
 
 class Change:
@@ -192,6 +194,16 @@ class Change:
         """``rows`` together with what a side table of that shape held before, if it exists."""
         return self.before[table].unionByName(rows) if self.has_table(table) else rows
 
+    def last_id(self, table: str) -> int:
+        """The highest stored id of ``reviews`` or ``categories``, or 0 if there is none.
+
+        Each write notes its highest id, so only folders copied from elsewhere are ever scanned.
+        """
+        known = self._base["last_ids"]
+        if table not in known and self.folder_count(table):
+            known[table] = highest(self.before[table], SERIAL_IDS[table])
+        return known.get(table, 0)
+
     def has_table(self, table: str) -> bool:
         return table in self._base["tables"]
 
@@ -216,6 +228,11 @@ class Change:
         added = [written.folder] if written.row_count else []
         self._next["tables"][table] = {"schema": old["schema"], "folders": kept + added}
         self.row_counts[table] = written.row_count
+        last_ids = [written.last_id] if added else []
+        last_ids += [self._base["last_ids"].get(table)] if kept else []
+        self._next["last_ids"].pop(table, None)
+        if last_ids and None not in last_ids:
+            self._next["last_ids"][table] = max(last_ids)
         return self._read(written)
 
     def _write_once(self, table: str, rows: Rows, folder: str, sort: bool) -> Written:
@@ -225,10 +242,13 @@ class Change:
         if sort and "asin" in rows.columns:
             # No shuffle, yet a report on one product can skip nearly all pages of every file.
             rows = rows.sortWithinPartitions("asin")
-        counter = Observation()
-        counted = rows.observe(counter, F.expr("count(*) AS rows"))
-        counted.write.parquet(self.store.root.path(folder))
-        written = Written(table, folder, ddl_of(rows), counter.get["rows"])
+        figures = Observation()
+        rows.observe(
+            figures,
+            F.expr("count(*) AS row_count"),
+            F.expr(f"max({SERIAL_IDS.get(table, 'bigint(NULL)')}) AS last_id"),
+        ).write.parquet(self.store.root.path(folder))
+        written = Written(table, folder, ddl_of(rows), **figures.get)
         if self._progress:
             note = f"{self._progress}/{unique_name(table)}.json"
             self.store.root.publish_json(note, asdict(written))
@@ -251,4 +271,4 @@ def _version_file(version: int) -> str:
 
 def _empty_listing(version: int) -> dict:
     tables = {table.name: {"schema": table.ddl, "folders": []} for table in STORE_TABLES}
-    return {"version": version, "created": version, "tables": tables, "applied": {}}
+    return {"version": version, "created": version, "tables": tables, "last_ids": {}, "applied": {}}

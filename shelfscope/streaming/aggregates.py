@@ -18,8 +18,10 @@ CATEGORY_HELPFULNESS = "category_helpfulness"
 _PRODUCT_DAY = ("asin", "review_date")
 
 
-def track_daily_ratings(store: Store, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each product's review count and rating sum per day; a batch writes the days it changes."""
+def track_daily_ratings(
+    store: Store, reviews: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep each product's review count and rating sum per day; a batch writes what it changes."""
 
     def update(change: Change, days: DataFrame) -> None:
         record_updates(change, DAILY_RATINGS, _PRODUCT_DAY, days)
@@ -53,7 +55,8 @@ def track_category_helpfulness(
         )
         change.replace(CATEGORY_HELPFULNESS, totals)
 
-    return write_to_store(reviews.select("asin", "helpful"), store, CATEGORY_HELPFULNESS, add, every)
+    votes = reviews.select("asin", "helpful")
+    return write_to_store(votes, store, CATEGORY_HELPFULNESS, add, every)
 
 
 def category_helpfulness(store: Store) -> DataFrame:

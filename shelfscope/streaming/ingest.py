@@ -29,7 +29,9 @@ def load_arriving_dumps(store: Store, inbox: str, every: str | None = None) -> S
     return write_to_store(stream_dump_files(store.spark, inbox), store, "dumps", load, every)
 
 
-def append_arriving_reviews(store: Store, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+def append_arriving_reviews(
+    store: Store, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append valid reviews and their authors to the store, and the others to its quarantine."""
 
     def append(change: Change, batch: DataFrame) -> None:
@@ -42,10 +44,13 @@ def review_outcomes(store: Store) -> DataFrame:
     """Every staged review that the store was given, as ``accepted`` or with its problem."""
     stored = store.read_with("reviews", SOURCE_SEQ).where("source_seq IS NOT NULL")
     accepted = stored.selectExpr("source_seq AS seq", "'accepted' AS outcome", *REVIEW_FIELDS)
-    return accepted.union(store.tables()["quarantined_reviews"].select("seq", "problem", *REVIEW_FIELDS))
+    quarantined = store.tables()["quarantined_reviews"]
+    return accepted.union(quarantined.select("seq", "problem", *REVIEW_FIELDS))
 
 
-def pass_on_distinct_reviews(store: Store, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+def pass_on_distinct_reviews(
+    store: Store, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append each complete review that is not stored to the ``distinct_reviews`` table, once.
 
     A copy may come any time later, so there is no watermark: the state keeps every review seen.

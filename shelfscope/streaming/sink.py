@@ -62,7 +62,9 @@ def write_to_store(
         return writer.start()
 
 
-def record_updates(change: Change, table: str, keys: Sequence[str], updates: DataFrame) -> DataFrame:
+def record_updates(
+    change: Change, table: str, keys: Sequence[str], updates: DataFrame
+) -> DataFrame:
     """Upsert into a side table that :func:`current_rows` reads; returns the written updates.
 
     Updates are appended, so a batch costs what it changes. Once the table has

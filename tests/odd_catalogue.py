@@ -13,7 +13,7 @@ ASINS = ["ZX00000001", "0000000007", "7", "a", "A", *(f"P{n}" for n in range(25)
 NEW_ASINS = [f"N{n}" for n in range(14)]
 CUSTOMERS = [GUEST_CUSTOMER, "c", "C", "it's", "é" * 70, *(f"C{n}" for n in range(12))]
 GROUPS = ["Book", "book", "Vidéo", "Sem Grupo", "g" * 50]
-TITLES = ["Plain", 'a, "b"', " padded ", "back\\slash", "two\r\nlines", "a b", "x title: y"]
+TITLES = ["Plain", 'a, "b"', " padded ", "back\\slash", "two\r\nlines", "a\u2028b", "x title: y"]
 TAGS = ["Root[1]", "General[2]", "General[3]", "general[2]", "A & B[4]", "海[5]"]
 NEW_TAGS = [f"New[{n}]" for n in range(5)]
 RANKS = [None, -(2**31), 0, 1, 1, 2, 3, 5, 8, 13, 2**31 - 1]
@@ -111,7 +111,7 @@ def _dump(chance):
         lambda: "title: " + pick(["", *TITLES]).replace("\n", ""),
         lambda: "group: " + pick(["", *GROUPS]),
         lambda: f"salesrank: {pick([*RANKS, '+4', '1.5', ''])}",
-        lambda: pick(["similar: 2 ", "similar:3 "]) + " ".join(chance.choices(ASINS + NEW_ASINS, k=3)),
+        lambda: " ".join([pick(["similar: 2", "similar:3"]), *chance.sample(ASINS + NEW_ASINS, 3)]),
         lambda: "|" + " | ".join(chance.choices(["", *TAGS, *NEW_TAGS], k=chance.randint(0, 3))),
         lambda: pick(["", "noise Id: 3", "categories: 1", "reviews: total: 3 downloaded: 2"]),
         review,
@@ -125,4 +125,4 @@ def _dump(chance):
         lines += [pick(forms)() for _ in range(chance.randint(0, 12))]
     if chance.random() < 0.35:
         lines.insert(chance.randint(0, len(lines)), pick(faults))
-    return [pick(["", "  ", "\t", " "]) + line + pick(["", "\r"]) for line in lines]
+    return [pick(["", "  ", "\t", "\u00a0"]) + line + pick(["", "\r"]) for line in lines]

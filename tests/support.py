@@ -87,7 +87,7 @@ def assert_same_rows(actual, expected, ordered=False):
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
         assert found == wanted or found == tuple(
-            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in wanted
         )
 
 
@@ -109,6 +109,6 @@ def changed_settings(spark, values):
 
 def _in_any_order(rows):
     def key(row):
-        return [(value is None, round(value, 9) if isinstance(value, float) else value) for value in row]
+        return [(cell is None, round(cell, 9) if isinstance(cell, float) else cell) for cell in row]
 
     return sorted(rows, key=key)

@@ -18,7 +18,8 @@ def test_load_query_delete_publish_and_report(spark, tmp_path, capsys):
     store, requests, url = tmp_path / "store", tmp_path / "gone.csv", Database.embedded(spark).url
     requests.write_text("entity,entity_key\nproduct,X2\n")
     run("create", store)
-    assert "reviews: 10 rows added" in run("load", write_dumps(tmp_path / "in", a=SAMPLE_DUMP), store)
+    dumps = write_dumps(tmp_path / "in", sample=SAMPLE_DUMP)
+    assert "reviews: 10 rows added" in run("load", dumps, store)
     statement = "SELECT title FROM products WHERE asin = :asin"
     assert "Maps sub" in run("sql", store, statement, "--param", "asin=X2")
     run("delete", store, requests)

@@ -91,7 +91,8 @@ def test_predicted_ratings(measure):
 def test_predicted_helpfulness(measure):
     error_ratio, unanswered = measure(
         predictions.predict_helpfulness,
-        f"""WITH usual AS (SELECT avg(least(helpful / votes, 1)) FROM reviews WHERE {PAST} AND votes > 0)
+        f"""WITH usual AS (
+                SELECT avg(least(helpful / votes, 1)) FROM reviews WHERE {PAST} AND votes > 0)
             SELECT sqrt(avg((helpful_share - predicted_share) ** 2)
                         / avg((helpful_share - (FROM usual)) ** 2)),
                    (SELECT count(*) FROM reviews WHERE NOT {PAST})
@@ -203,7 +204,11 @@ def test_recommendations_run_out_only_with_the_catalogue(spark):
     owned = {"all": "ABCD", "most": "ABC", "one": "D", GUEST_CUSTOMER: "Z"}
     rows = [review(0, asin, customer) for customer, asins in owned.items() for asin in asins]
     recommended = suggestions.recommend_products(catalogue(spark, reviews=rows)["reviews"], limit=2)
-    assert rows_of(recommended.drop("score")) == [("most", 1, "D"), ("one", 1, "A"), ("one", 2, "B")]
+    assert rows_of(recommended, "customer_id", "place", "asin") == [
+        ("most", 1, "D"),
+        ("one", 1, "A"),
+        ("one", 2, "B"),
+    ]
 
 
 def test_planted_rings_are_found_among_honest_reviews(spark):
@@ -225,6 +230,9 @@ def test_planted_rings_are_found_among_honest_reviews(spark):
         ],
     )
     found = review_rings(tables["reviews"], tables["products"]).collect()
-    rings = {(r.customer_id.split()[0], r.ring_accounts, r.ring_products, r.direction) for r in found}
+    rings = {
+        (row.customer_id.split()[0], row.ring_accounts, row.ring_products, row.direction)
+        for row in found
+    }
     assert rings == {("team", 5, 4, "up"), ("mob", 25, 1, "down")}
     assert all((row.rating_shift > 0) == (row.direction == "up") for row in found)

@@ -99,12 +99,14 @@ def test_a_batch_enters_the_totals_once(spark, store):
     deliveries = ["2025-01", "2025-03", "2025-01"]
     applied = [totals.refresh_totals(store, name, batches[name]) for name in deliveries]
     assert applied == [True, True, False]
-    assert rows_of(store.tables()[totals.TOTALS_TABLE], "asin", "review_count") == [("A", 4), ("B", 1)]
+    refreshed = store.tables()[totals.TOTALS_TABLE]
+    assert rows_of(refreshed, "asin", "review_count") == [("A", 4), ("B", 1)]
 
 
 def test_deleting_cascades_and_can_be_repeated(spark, store):
     requests = frame(spark, DELETE_REQUESTS.ddl, [("product", "A"), ("customer", "c")])
-    assert dict(rows_of(maintenance.cascade_delete(store, requests), "table_name", "rows_after")) == {
+    counts = maintenance.cascade_delete(store, requests)
+    assert dict(rows_of(counts, "table_name", "rows_after")) == {
         "products": 1,
         "categories": 1,
         "product_categories": 1,
@@ -135,7 +137,8 @@ def test_rank_history_joins_runs_across_slices(spark, as_if_large):
         start = 0
         for version, (rank, run) in enumerate(groupby(values), start=1):
             end = start + len(list(run))
-            expected.append((asin, version, rank, start, end if values[end:] else None, end - start))
+            to_seq = end if values[end:] else None
+            expected.append((asin, version, rank, start, to_seq, end - start))
             start = end
     rows = [(asin, *sighting) for asin, values in ranks.items() for sighting in enumerate(values)]
     sightings = frame(spark, "asin string, seq bigint, salesrank bigint", [*rows, (None, 0, 1)])

@@ -39,7 +39,7 @@ def test_block_size_does_not_matter(spark, sample_lines, block_lines):
     [
         ("dump", SAMPLE_DUMP.encode()),
         ("dump", SAMPLE_DUMP.replace("\n", "\r\n").encode()),
-        ("dump", SAMPLE_DUMP.replace("\n ", "\n\t ").rstrip().encode()),
+        ("dump", SAMPLE_DUMP.replace("\n ", "\n\t\u00a0").rstrip().encode()),
         ("dump.gz", gzip.compress(SAMPLE_DUMP.encode())),
     ],
     ids=["plain", "crlf", "odd indents and no final newline", "gzip"],
@@ -78,9 +78,9 @@ def test_dumps_written_in_parts_read_back(spark, as_if_large, tmp_path, compress
 
 
 def test_only_a_leading_id_label_opens_a_record(spark):
-    lines = located(spark, "intro", "Id: 1", "", "see Id: 2 Id: 3", "id: 4", "\tId: 1 \r")
+    lines = located(spark, "intro", "Id: 1", "", "see Id: 2\u2028Id: 3", "id: 4", "\tId: 1 \r")
     assert rows_of(parsing.record_texts(lines)) == [
-        ("dump", 1, 3, "Id: 1\nsee Id: 2 Id: 3\nid: 4"),
+        ("dump", 1, 3, "Id: 1\nsee Id: 2\u2028Id: 3\nid: 4"),
         ("dump", 2, 1, "Id: 1"),
     ]
 
@@ -90,7 +90,7 @@ def test_product_fields(spark):
         spark,
         *("Id:+7", "ASIN: 007", "title: first", "title: Maps subtitle: x", "salesrank: -0"),
         *("Id: 9223372036854775808", "group: Book", "group:", "salesrank: 5", "salesrank: 1.0"),
-        *("Id: ٣", "Title: no", "title: a \t b　", "salesrank: 99999999999"),
+        *("Id: ٣", "Title: no", "title: a \t b\u3000", "salesrank: 99999999999"),
     )
     assert rows_of(parsing.extract_products(lines).drop("file_name")) == [
         (1, 7, "007", "Maps sub", None, 0),
@@ -103,9 +103,10 @@ def test_links_take_the_asin_above_and_tags_the_last_one(spark):
     lines = located(
         spark,
         *("similar: 1 P", "|P", "Id: 1", "ASIN: Z", "Id: 2", "similar: 1 A", "| a [1] ||\tb|"),
-        *("ASIN: X", "similar:2 A B", "similar:", "|", "ASIN: Y"),
+        *("ASIN: X", "similar:2 A\u00a0B", "similar:", "|", "ASIN: Y"),
     )
-    assert rows_of(parsing.extract_links(lines), "asin", "similar_asin") == [("X", "B"), (None, "A")]
+    links = parsing.extract_links(lines)
+    assert rows_of(links, "asin", "similar_asin") == [("X", "B"), (None, "A")]
     tags = parsing.extract_tags(lines, parsing.extract_products(lines))
     assert rows_of(tags, "asin", "category_name", "depth") == [("Y", "a [1]", 1), ("Y", "b", 2)]
 
@@ -117,11 +118,11 @@ def test_review_lines(spark):
         "Id: 1",
         review_line("early"),
         "ASIN: X",
-        "* 12020-02-29 CUSTOMER:$1\\é RATING:09 votes:99999999999999999999 helpful:3x",
+        "* 12020-02-29\u00a0CUSTOMER:$1\\é RATING:09 votes:99999999999999999999 helpful:3x",
         review_line("first", "0001-1-1") + " " + review_line("second"),
         "title: " + review_line("labelled"),
         review_line("negative", votes=-1),
-        *(review_line("undated", day) for day in ("2021-2-29", "0000-1-1", "2020-13-1", "2020-1-0")),
+        *(review_line(day=day) for day in ("2021-2-29", "0000-1-1", "2020-13-1", "2020-1-0")),
     )
     columns = ("customer_id", "asin", "review_date", "rating", "votes", "helpful")
     assert rows_of(parsing.extract_reviews(lines), *columns) == [
@@ -180,7 +181,7 @@ def test_the_last_declared_count_is_compared_with_what_is_found(spark):
 
 
 def test_changes_compare_the_last_record_with_the_stored_product(spark):
-    lines = located(spark, "Id: 5", "ASIN: A", "Id: 1", "ASIN: A", "group: Book", "Id: 2", "ASIN: B")
+    lines = located(spark, "Id: 5\nASIN: A", "Id: 1\nASIN: A\ngroup: Book", "Id: 2\nASIN: B")
     stored = catalogue(spark, products=[product(1, "A", salesrank=3, title="Old")])["products"]
     assert rows_of(dump_checks.catalog_changes(parsing.extract_products(lines), stored)) == [
         ("A", "salesrank", "3", None),

@@ -17,8 +17,9 @@ from shelfscope.sources.database import Database
 from shelfscope.sources.store import Store
 from tests.support import catalogue, frame, product, review, rows_of, write_catalogue
 
-AWKWARD_TEXTS = ["", " ", " a ", "007", 'a,"b"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "\0"]
-AWKWARD_TEXTS += [" ", "﻿", "😀\t", "null", "it's", "x" * 40_000]
+AWKWARD_TEXTS = ["", " ", " a ", "007", 'a,"b"', '""', "\\", '\\"', "#", "\0"]
+AWKWARD_TEXTS += ["a\nb", "a\r\nb", "\r"]
+AWKWARD_TEXTS += ["\u2028", "\ufeff", "😀\t", "null", "it's", "x" * 40_000]
 
 
 def customers(spark, *ids):
@@ -103,7 +104,7 @@ def test_csv_is_readable_by_other_tools(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def awkward_tables(spark):
-    asins = ["😀" * 10, "it's", "a", "A", *(f"{number:010d}" for number in range(len(AWKWARD_TEXTS)))]
+    asins = ["😀" * 10, "it's", "a", "A", *(f"{n:010d}" for n in range(len(AWKWARD_TEXTS)))]
     return catalogue(
         spark,
         products=[
