@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs import exchange, maintenance, quality, reporting
-from shelfscope.jobs.load import LoadOptions, load_dumps
+from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps
 from shelfscope.operators import dump_checks, parsing
 from shelfscope.plans.scratch import materialize_counting, scratch_scope
 from shelfscope.schema import DELETE_REQUESTS
@@ -34,9 +34,13 @@ _OPTIONS = {
     "--output": {"help": "also export the result as CSV to this folder"},
     "--asin": {"help": "also run the three reports on this product"},
     "--load-id": {"help": "a name under which a stopped load can be restarted"},
-    "--quarantine": {"action": "store_true", "help": "leave out faulty records, not whole files"},
+    "--on-fault": {
+        "choices": [policy.value for policy in OnFault],
+        "default": OnFault.REFUSE_FILE.value,
+    },
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per insert"},
+    "--keep": {"action": "store_true", "help": "keep the tables and add only absent rows"},
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
 }
 
@@ -59,7 +63,7 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load dumps into a store."""
-    options = LoadOptions(quarantine_records=args.quarantine)
+    options = LoadOptions(OnFault(args.on_fault))
     written = load_dumps(spark, args.input, args.store, args.load_id, options)
     for table, rows in sorted(written.items()):
         print(f"{table}: {rows} rows added")
@@ -110,16 +114,16 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Recreate and fill the six tables in a relational database."""
+    """Copy the six tables to a relational database, replacing those that are there."""
     tables = Store.open(spark, args.store).tables()
     database = Database.from_settings(spark, args.url)
-    exchange.publish(tables, database, batch_size=args.batch_size)
+    exchange.publish(tables, database, batch_size=args.batch_size, keep_existing=args.keep)
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int | None], Sequence[str]] = {
     create: ["store"],
     validate: ["input", "--output"],
-    load: ["input", "store", "--load-id", "--quarantine"],
+    load: ["input", "store", "--load-id", "--on-fault"],
     watch: ["input", "store", "--every"],
     report: ["source", "output", "--asin"],
     sql: ["source", "statement", "--param", "--output"],
@@ -127,7 +131,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int | None], Sequen
     delete: ["store", "requests"],
     compact: ["store"],
     export: ["source", "output"],
-    publish: ["store", "url", "--batch-size"],
+    publish: ["store", "url", "--batch-size", "--keep"],
 }
 
 

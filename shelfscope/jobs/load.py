@@ -21,6 +21,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,23 @@ PARENTS_WRITTEN = "products and categories written"
 ALL_WRITTEN = "all tables written"
 
 
+class OnFault(Enum):
+    """What a load does about a faulty record."""
+
+    FAIL = "fail"
+    REFUSE_FILE = "refuse-file"
+    QUARANTINE_RECORD = "quarantine-record"
+
+
+class FaultyDumpError(ValueError):
+    """A load that was to be complete or nothing met a fault, and has written nothing."""
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load treats faulty and incomplete input, and what it records about itself."""
 
-    quarantine_records: bool = False
-    """Leave out only the faulty records, instead of every file that has one."""
+    on_fault: OnFault = OnFault.REFUSE_FILE
 
     retry_orphans: bool = False
     """Also store the tags, links and reviews of earlier loads whose product has now arrived."""
@@ -107,15 +119,18 @@ class _Load:
     def __init__(self, change: Change, lines: DumpLines, options: LoadOptions):
         self.change = change
         self.options = options
+        self.quarantines = options.on_fault is OnFault.QUARANTINE_RECORD
         parsed = change.stage("parsed_lines", lambda: self._parse(lines))
         self.all_records = change.stage("records", lambda: checked_records(parsed))
-        left_out = self._quarantine(parsed) if options.quarantine_records else self._refuse()
+        if options.on_fault is OnFault.FAIL and (faults := dump_faults(self.all_records).take(5)):
+            raise FaultyDumpError(f"the dumps have faults, such as {faults}")
+        left_out = self._quarantine(parsed) if self.quarantines else self._refuse()
         self.records = lookup(self.all_records, left_out, left_out.columns, "left_anti")
         self.lines = lookup(parsed, left_out, left_out.columns, "left_anti")
 
     def _parse(self, lines: DumpLines) -> DataFrame:
         parsed = parsing.with_review_fields(parsing.locate_lines(lines))
-        if self.options.quarantine_records:
+        if self.quarantines:
             return parsing.in_records(parsed)
         # Review lines are most of a dump, and only a quarantine needs their text again.
         return parsed.withColumn("text", F.expr("IF(review_date IS NULL, text, NULL)"))

@@ -57,7 +57,7 @@ def merge_products(
     def chosen(**writes: Rows) -> dict[str, Rows]:
         return {name: rows for name, rows in writes.items() if name in tables}
 
-    set_aside = {"quarantined_products": rejected(screened)} if "products" in tables else {}
+    set_aside = _quarantine(change, "products", screened) if "products" in tables else {}
     with scratch_scope(store.spark):
         change.write_together(chosen(products=products, categories=categories) | set_aside)
         change.write_together(chosen(product_categories=product_categories, similar_products=links))
@@ -73,7 +73,7 @@ def upsert_products(store: Store, staged: DataFrame) -> DataFrame:
     with scratch_scope(store.spark):
         latest = upserts.latest_products(stored, accepted(screened))
         change.write_together(
-            append={"quarantined_products": rejected(screened).unionByName(rejected(latest))},
+            append=_quarantine(change, "products", screened.unionByName(latest)),
             replace={"products": upserts.upsert_products(stored, accepted(latest))},
         )
     change.commit()
@@ -83,8 +83,9 @@ def upsert_products(store: Store, staged: DataFrame) -> DataFrame:
 def add_customers(store: Store, staged: DataFrame) -> None:
     """Add the authors of the valid staged reviews, but not the reviews."""
     change = store.change()
-    valid = accepted(normalize.screen_reviews(staged, change.before["products"]))
-    change.append("customers", normalize.new_customers(change.before["customers"], valid))
+    screened = normalize.screen_reviews(staged, change.before["products"])
+    with scratch_scope(store.spark):
+        change.write_together(append=_authors(change, screened))
     change.commit()
 
 
@@ -106,7 +107,10 @@ def write_appended_reviews(change: Change, staged: DataFrame) -> None:
         return normalize.new_reviews(accepted(screened), ["seq"], last_id, "seq AS source_seq")
 
     with scratch_scope(change.store.spark):
-        change.write_together(append={"reviews": numbered, **_review_extras(change, screened)})
+        change.write_together(
+            append={"reviews": numbered, "quarantined_reviews": rejected(screened)}
+            | _authors(change, screened)
+        )
 
 
 def upsert_reviews(store: Store, staged: DataFrame) -> DataFrame:
@@ -120,14 +124,21 @@ def upsert_reviews(store: Store, staged: DataFrame) -> DataFrame:
         return upserts.upsert_reviews(stored["reviews"], accepted(screened), last_id)
 
     with scratch_scope(store.spark):
-        change.write_together(append=_review_extras(change, screened), replace={"reviews": merged})
+        change.write_together(
+            append=_authors(change, screened) | _quarantine(change, "reviews", screened),
+            replace={"reviews": merged},
+        )
     change.commit()
     return store.read_with("reviews", "action string")
 
 
-def _review_extras(change: Change, screened: DataFrame) -> dict[str, Rows]:
-    """What goes with new reviews: their authors, and the rows that were turned away."""
-    return {
-        "customers": normalize.new_customers(change.before["customers"], accepted(screened)),
-        "quarantined_reviews": rejected(screened),
-    }
+def _authors(change: Change, screened: DataFrame) -> dict[str, Rows]:
+    """The write that adds the authors of the accepted reviews."""
+    stored = change.before["customers"]
+    return {"customers": lambda: normalize.new_customers(stored, accepted(screened))}
+
+
+def _quarantine(change: Change, table: str, screened: DataFrame) -> dict[str, Rows]:
+    """The write that sets the rejected rows aside, unless an earlier merge of them did."""
+    name, rows = f"quarantined_{table}", rejected(screened)
+    return {name: rows.subtract(change.before[name]) if change.has_table(name) else rows}

@@ -1,9 +1,10 @@
 """Groups of accounts that act together to push ratings up or down.
 
-A *push* is a run of days on which a product gets improbably many reviews in one direction. Pushes
-that share several accounts belong to one ring. A ring is reported if one of its pushes is blatant,
-or if the same accounts turn up in smaller pushes on several products. It is pushes that are
-compared, never accounts, so a ring of any size costs no more than its reviews.
+A *push* is a run of days on which a product gets improbably many reviews in one direction, and
+not merely more reviews of every kind, as at its launch. Pushes that share several accounts belong
+to one ring. A ring is reported if one of its pushes is blatant, or if the same accounts turn up in
+smaller pushes on several products. It is pushes that are compared, never accounts, so a ring of
+any size costs no more than its reviews.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ class RingRules:
     min_surprise: float = 5.0
     blatant_surprise: float = 20.0
     min_products: int = 3
+    honest_odds: float = 9.0
+    """An honest surge may have this many reviews per dissenting one, or twice the usual ratio."""
+
     min_overlap: float = 0.25
     """Linked pushes share ``min_accounts`` and this part of the smaller one's accounts."""
 
@@ -49,12 +53,12 @@ def review_rings(
     ``rating_shift`` is how far all reported reviews move that product's mean rating, null if it
     has no others. ``ring_accounts`` and ``ring_products`` give the size of the whole ring.
     """
-    opinions = by_named_customers(reviews.where("rating <> 3")).selectExpr(
+    opinions = by_named_customers(reviews).selectExpr(
         "asin",
         "customer_id",
         "rating",
         "unix_date(review_date) AS day",
-        "IF(rating > 3, 'up', 'down') AS direction",
+        "CASE WHEN rating > 3 THEN 'up' WHEN rating < 3 THEN 'down' END AS direction",
     )
     pushed = materialize(
         lookup(opinions, _push_days(opinions, rules), ["asin", "direction", "day"]), "pushes"
@@ -86,31 +90,62 @@ def review_rings(
     )
 
 
+def _daily_accounts(opinions: DataFrame) -> DataFrame:
+    """Per product, day and direction: the ``accounts`` that went that way, and the ``others``."""
+    return (
+        opinions.drop("rating")
+        .distinct()
+        .groupBy("asin", "day")
+        .agg(
+            F.expr("count(*) AS total"),
+            F.expr("count_if(direction = 'up') AS up"),
+            F.expr("count_if(direction = 'down') AS down"),
+        )
+        .selectExpr("*", "stack(2, 'up', up, 'down', down) AS (direction, accounts)")
+        .selectExpr("asin", "direction", "day", "accounts", "total - accounts AS others")
+    )
+
+
+def _surprises(days: DataFrame, rules: RingRules) -> DataFrame:
+    """Add the ``surprise`` of the window that starts on each day."""
+    around = rules.baseline_days
+    window = f"OVER ({_BY_DAY} RANGE BETWEEN CURRENT ROW AND {rules.window_days - 1} FOLLOWING)"
+    season = f"OVER ({_BY_DAY} RANGE BETWEEN {around} PRECEDING AND {around} FOLLOWING)"
+    per_window = f"{rules.window_days} / {2 * around}"
+    # Dissent beyond its usual noise shows a general surge, which also explains much agreement.
+    odds = f"greatest({rules.honest_odds}, 2 * usual_crowd / (usual_dissent + {per_window}))"
+    surge = f"(dissent - usual_dissent - 2 * sqrt(usual_dissent) - 1) * {odds}"
+    is_crowded = f"crowd >= {rules.min_accounts} AND crowd > expected"
+    log_likelihood_ratio = "crowd * ln(crowd / expected) - crowd + expected"
+    return (
+        days.selectExpr(
+            "*",
+            f"sum(accounts) {window} AS crowd",
+            f"sum(others) {window} AS dissent",
+            f"(sum(accounts) {season} - sum(accounts) {window} + 1) * {per_window} AS usual_crowd",
+            f"(sum(others) {season} - sum(others) {window}) * {per_window} AS usual_dissent",
+        )
+        .selectExpr("*", f"greatest(usual_crowd, {surge}) AS expected")
+        .selectExpr("*", f"IF({is_crowded}, {log_likelihood_ratio}, 0) AS surprise")
+    )
+
+
 def _push_days(opinions: DataFrame, rules: RingRules) -> DataFrame:
-    """The days that belong to a push, with its name and whether it is blatant."""
-    span, around = rules.window_days - 1, rules.baseline_days
-    crowd = f"sum(accounts) OVER ({_BY_DAY} RANGE BETWEEN CURRENT ROW AND {span} FOLLOWING)"
-    nearby = f"RANGE BETWEEN {around} PRECEDING AND {around} FOLLOWING"
-    season = f"sum(accounts) OVER ({_BY_DAY} {nearby})"
-    log_likelihood_ratio = "crowd * ln(crowd / usual) - crowd + usual"
-    is_crowded = f"crowd >= {rules.min_accounts} AND crowd > usual"
+    """The days that lie in a surprising window, with their push's name and if it is blatant."""
+    span = rules.window_days - 1
     starts_push = f"coalesce(day - lag(day) OVER ({_BY_DAY}) > {span}, true)"
+    first_date = f"date_from_unix_date(max(start) OVER ({_BY_DAY}))"
     return (
-        opinions.groupBy("asin", "direction", "day")
-        .agg(F.expr("count(DISTINCT customer_id) AS accounts"))
-        .selectExpr("*", f"{crowd} AS crowd", f"{season} AS season")
-        .withColumn("usual", F.expr(f"(season - crowd + 1) * {rules.window_days} / {2 * around}"))
-        .withColumn("own", F.expr(f"IF({is_crowded}, {log_likelihood_ratio}, 0)"))
-        .withColumn("surprise", F.expr(f"max(own) OVER ({_BY_DAY} RANGE {span} PRECEDING)"))
-        .where(F.col("surprise") >= rules.min_surprise)
+        _surprises(_daily_accounts(opinions), rules)
+        .withColumn("surprise", F.expr(f"max(surprise) OVER ({_BY_DAY} RANGE {span} PRECEDING)"))
+        .where(f"accounts > 0 AND surprise >= {rules.min_surprise}")
         .withColumn("start", F.expr(f"IF({starts_push}, day, NULL)"))
         .selectExpr(
             "asin",
             "direction",
             "day",
             f"surprise >= {rules.blatant_surprise} AS is_blatant",
-            f"""concat_ws(' ', date_from_unix_date(max(start) OVER ({_BY_DAY})), asin, direction)
-                AS push""",
+            f"concat_ws(' ', {first_date}, asin, direction) AS push",
         )
     )
 

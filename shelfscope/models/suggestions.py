@@ -37,7 +37,7 @@ def recommend_products(reviews: DataFrame, limit: int = 10) -> DataFrame:
     """For each named customer, the products closest to those they reviewed, but new to them."""
     history = _history(reviews)
     popularity = _ranked(history.groupBy("asin").count())
-    neighbours = _neighbours(_reviewed_together(history), popularity)
+    neighbours = _neighbours(_reviewed_together(history), popularity, mentions=history)
     owned = history.selectExpr("customer_id AS owner", "asin")
     near = lookup(owned, neighbours, "asin")
     scores = near.selectExpr("owner", "other AS asin", "share AS score")
@@ -56,14 +56,15 @@ def suggest_links(
     listed = links.where("asin <> similar_asin").selectExpr("asin AS owner", "similar_asin AS asin")
     taken = listed.union(products.selectExpr("asin AS owner", "asin"))
     popularity = _ranked(taken.groupBy("asin").count())
+    history = _history(reviews)
     evidence = [
         listed.selectExpr("asin", "owner AS other", f"{LINK_WEIGHT}D AS weight"),
         nearby_pairs(listed, "owner", ["asin"], "asin", REACH).withColumn(
             "weight", F.lit(LISTED_TOGETHER_WEIGHT)
         ),
-        _reviewed_together(_history(reviews)),
+        _reviewed_together(history),
     ]
-    neighbours = _neighbours(union_all(evidence), popularity)
+    neighbours = _neighbours(union_all(evidence), popularity, mentions=union_all([history, listed]))
     one_step = neighbours.selectExpr("asin AS owner", "other AS asin", "share AS score")
     two_steps = lookup(one_step, neighbours, "asin").selectExpr(
         "owner", "other AS asin", "score * share AS score"
@@ -88,15 +89,19 @@ def _ranked(counts: DataFrame) -> DataFrame:
     return number_rows(descending, ["rarity", "asin"], "rank").drop("rarity")
 
 
-def _neighbours(pairs: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Per ``asin``, the ``other`` products with the most weight, and their ``share`` of it."""
+def _neighbours(pairs: DataFrame, popularity: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per ``asin``, the ``other`` products with the most weight, and their ``share`` of it.
+
+    ``mentions`` are the rows that the pairs were made from; they show which products are hot.
+    """
     weights = (
         pairs.where("asin <> other")
         .selectExpr("stack(2, asin, other, other, asin) AS (asin, other)", "weight")
         .groupBy("asin", "other")
         .agg(F.sum("weight").alias("weight"))
     )
-    ranked = lookup(weights, popularity.withColumnRenamed("asin", "other"), "other")
+    ranks = popularity.withColumnRenamed("asin", "other")
+    ranked = lookup(weights, ranks, "other", keys_from=mentions.selectExpr("asin AS other"))
     strongest = top_per_group(ranked, ["asin"], [F.desc("weight"), "rank"], NEIGHBOURS)
     share = f"weight / ({_DOUBT} + sum(weight) OVER (PARTITION BY asin)) AS share"
     return materialize(strongest.selectExpr("asin", "other", share), "neighbours")

@@ -65,17 +65,18 @@ def record_outcomes(
         .join(products_after, keys, "left_semi")
         .join(products_before, keys, "left_anti")
     )
+    placed = lookup(sound_records, products_after.select("asin"), "asin", "left_semi")
     stored_reviews = (
         parsing.extract_reviews(sound_lines)
-        .groupBy(*record_key, "asin")
+        .groupBy(*record_key)
         .agg(F.count("*").alias("reviews"))
-        .join(products_after.select("asin"), "asin")
+        .join(placed.select(*record_key), record_key)
     )
     facts = [
         all_records.select(*record_key),
         sound_records.selectExpr(*record_key, "true AS is_sound"),
         inserted.selectExpr(*record_key, "true AS is_inserted"),
-        stored_reviews.drop("asin"),
+        stored_reviews,
     ]
     outcome = """CASE WHEN any(is_inserted) THEN 'inserted' WHEN any(is_sound) THEN 'skipped'
                       ELSE 'quarantined' END AS outcome"""

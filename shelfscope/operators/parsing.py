@@ -30,8 +30,9 @@ def locate_lines(lines: DumpLines) -> DataFrame:
     row per block, which tells the block what comes before it in its file.
     """
     so_far = "OVER (PARTITION BY block, source ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
+    # Shuffling first leaves the task that reads an unsplittable file nothing else to do.
     return (
-        _marked(lines.rows, strip("line_text"))
+        _marked(lines.rows.repartition("block", "source"), strip("line_text"))
         .selectExpr(
             "block",
             "source",

@@ -51,7 +51,7 @@ def lookup(
     source = rows if keys_from is None else keys_from
     if is_small(source):
         if how != "inner" and not is_small(table):
-            table = table.join(source.select(*keys), keys, "left_semi")
+            table = table.join(source.select(*keys).distinct(), keys, "left_semi")
     elif not is_small(table):
         is_hot, salts = has_hot_key(source, keys), shuffle_partitions(rows.sparkSession)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

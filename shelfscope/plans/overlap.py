@@ -125,6 +125,7 @@ def _pairs(
     # The first set of a pair has the lower cutoff, so it holds back all uncounted common items.
     held_back = tagged.where("popularity >= cutoff").select("set_id", "item")
     in_other = sharable.where("popularity > 0").selectExpr("set_id AS other_id", "item", "1 AS hit")
+    # Both sides of the second join are plain shuffles, so adaptive execution splits a hot set.
     return (
         lookup(met.where(suffices("met + held_back")), held_back, "set_id", "left", sharable)
         .join(in_other, ["other_id", "item"], "left")

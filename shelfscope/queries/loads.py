@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.jobs.load import LoadOptions, load_dumps
+from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps
 from shelfscope.jobs.reporting import dumps_to_reports, stack_reports
 from shelfscope.operators.accounting import product_holdings
 from shelfscope.plans.scratch import new_path
@@ -40,7 +40,7 @@ def load_dump_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every sound record and quarantine the others; returns what became of each."""
-    options = LoadOptions(quarantine_records=True, outcomes=True)
+    options = LoadOptions(OnFault.QUARANTINE_RECORD, outcomes=True)
     return _load(empty_store(spark), data_dir, options)["record_outcomes"]
 
 

@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A field may hold line breaks, so a reader cannot split a file; none may be large.
+_FILE_ROWS = 1_000_000
+
 # RFC 4180 quoting. Spark's defaults would trim values and escape quotes with a backslash.
 _FORMAT = {
     "header": True,
@@ -26,7 +29,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     Null becomes an empty field and empty text ``""``. Sorted rows keep their order, within each
     file and from one file name to the next. An empty result gives a file with only the header.
     """
-    rows.write.mode("overwrite").options(**_FORMAT).csv(folder)
+    rows.write.mode("overwrite").options(**_FORMAT, maxRecordsPerFile=_FILE_ROWS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

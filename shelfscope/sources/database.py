@@ -69,14 +69,19 @@ class Database:
         # Derby's writers contend for the same pages, so more than a few only slow it down.
         return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
-    def recreate(self, tables: Sequence[Table]) -> None:
-        """Drop the tables, given parents first, and create them empty with their constraints."""
+    def drop(self, tables: Sequence[Table]) -> None:
+        """Drop those of the tables, given parents first, that exist."""
         with self._statement() as statement:
             for table in reversed(tables):
                 if _has_table(statement, table):
                     statement.executeUpdate(f"DROP TABLE {table.name}")
+
+    def create(self, tables: Sequence[Table]) -> None:
+        """Create those of the tables, given parents first, that are missing."""
+        with self._statement() as statement:
             for table in tables:
-                statement.executeUpdate(self.create_statement(table, tables))
+                if not _has_table(statement, table):
+                    statement.executeUpdate(self.create_statement(table, tables))
 
     def create_statement(self, table: Table, present: Sequence[Table]) -> str:
         """The DDL of a table, with foreign keys to those of its parents that are ``present``."""
@@ -115,9 +120,8 @@ class Database:
 
     def absent_rows(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the database lacks, fixed now so that writing cannot change them."""
-        key = list(table.key)
-        stored_keys = self.read(table).select(*key)
-        return materialize(rows.join(stored_keys, key, "left_anti"), "absent")
+        stored_keys = self.read(table).select(*table.key)
+        return materialize(rows.join(stored_keys, list(table.key), "left_anti"), "absent")
 
     def read(self, table: Table) -> DataFrame:
         """A table, read in disjoint ranges of its key; filters and columns are pushed down."""

@@ -1,4 +1,7 @@
-"""Streams that keep means current. A review corrects its mean however late it arrives."""
+"""Streams that keep means current. A review corrects its mean however late it arrives.
+
+Each writes to a ``results`` store. Streams that run at the same time need one each.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +22,7 @@ _PRODUCT_DAY = ("asin", "review_date")
 
 
 def track_daily_ratings(
-    store: Store, reviews: DataFrame, every: str | None = None
+    results: Store, reviews: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each product's review count and rating sum per day; a batch writes what it changes."""
 
@@ -27,18 +30,18 @@ def track_daily_ratings(
         record_updates(change, DAILY_RATINGS, _PRODUCT_DAY, days)
 
     totals = daily_totals(reviews.dropna(subset=_PRODUCT_DAY).where(~bad_rating()))
-    return write_to_store(totals, store, DAILY_RATINGS, update, every)
+    return write_to_store(totals, results, DAILY_RATINGS, update, every)
 
 
-def daily_ratings(store: Store) -> DataFrame:
+def daily_ratings(results: Store) -> DataFrame:
     """The current result of :func:`track_daily_ratings`."""
-    return current_rows(store.tables()[DAILY_RATINGS], _PRODUCT_DAY).selectExpr(
+    return current_rows(results.tables()[DAILY_RATINGS], _PRODUCT_DAY).selectExpr(
         *_PRODUCT_DAY, "review_count", "rating_sum / review_count AS avg_rating"
     )
 
 
 def track_category_helpfulness(
-    store: Store, reviews: DataFrame, every: str | None = None
+    results: Store, reviews: DataFrame, product_categories: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each category's review count and sum of helpful votes.
 
@@ -47,7 +50,7 @@ def track_category_helpfulness(
     """
 
     def add(change: Change, batch: DataFrame) -> None:
-        added = category_helpful_totals(batch, change.before["product_categories"])
+        added = category_helpful_totals(batch, product_categories)
         totals = (
             change.with_stored(CATEGORY_HELPFULNESS, added)
             .groupBy("category_id")
@@ -56,14 +59,13 @@ def track_category_helpfulness(
         change.replace(CATEGORY_HELPFULNESS, totals)
 
     votes = reviews.select("asin", "helpful")
-    return write_to_store(votes, store, CATEGORY_HELPFULNESS, add, every)
+    return write_to_store(votes, results, CATEGORY_HELPFULNESS, add, every)
 
 
-def category_helpfulness(store: Store) -> DataFrame:
+def category_helpfulness(results: Store, categories: DataFrame) -> DataFrame:
     """The current result of :func:`track_category_helpfulness`."""
-    tables = store.tables()
     return (
-        tables[CATEGORY_HELPFULNESS]
-        .join(tables["categories"], "category_id")
+        results.tables()[CATEGORY_HELPFULNESS]
+        .join(categories, "category_id")
         .selectExpr("category_name", "review_count", "helpful_sum / review_count AS avg_helpful")
     )

@@ -49,9 +49,9 @@ def review_outcomes(store: Store) -> DataFrame:
 
 
 def pass_on_distinct_reviews(
-    store: Store, staged: DataFrame, every: str | None = None
+    results: Store, staged: DataFrame, reviews: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append each complete review that is not stored to the ``distinct_reviews`` table, once.
+    """Append each complete review that ``reviews`` lacks to ``distinct_reviews``, once.
 
     A copy may come any time later, so there is no watermark: the state keeps every review seen.
     """
@@ -59,9 +59,9 @@ def pass_on_distinct_reviews(
     def append_unstored(change: Change, batch: DataFrame) -> None:
         fresh = change.stage("arrivals", batch)
         # The batch is small next to the stored reviews, which are thus scanned but not shuffled.
-        reviews = change.before["reviews"].select(*REVIEW_FIELDS).to(fresh.schema)
-        stored = join_selection(reviews, fresh, REVIEW_FIELDS, "left_semi").distinct()
+        contents = reviews.select(*REVIEW_FIELDS).to(fresh.schema)
+        stored = join_selection(contents, fresh, REVIEW_FIELDS, "left_semi").distinct()
         change.append(DISTINCT_REVIEWS, fresh.join(stored, list(REVIEW_FIELDS), "left_anti"))
 
     first_sightings = staged.select(*REVIEW_FIELDS).dropna().dropDuplicates()
-    return write_to_store(first_sightings, store, DISTINCT_REVIEWS, append_unstored, every)
+    return write_to_store(first_sightings, results, DISTINCT_REVIEWS, append_unstored, every)

@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -221,6 +221,10 @@ def test_planted_rings_are_found_among_honest_reviews(spark):
     # Made-up misconduct: a quiet team that praises four products, and a one-off mob.
     team = [(asins[n], f"team {m}", 200 * n + m % 2, 5) for n in range(4) for m in range(5)]
     mob = [(asins[9], f"mob {m}", 900, 1) for m in range(25)]
+    honest += [(asins[20], f"launch day {m}", 0, 1 + m % 5) for m in range(100)]
+    honest += [
+        (asins[21], f"fan {m}", max(m - 1000, 0) % 90, 5 if m % 31 else 2) for m in range(2000)
+    ]
     tables = catalogue(
         spark,
         products=[product(*numbered) for numbered in enumerate(asins)],

@@ -6,7 +6,7 @@ import pytest
 
 from shelfscope.jobs import load, maintenance
 from shelfscope.jobs.exchange import export_dump
-from shelfscope.jobs.load import LoadOptions, load_dumps
+from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps
 from shelfscope.jobs.reporting import build_reports, export_reports, run_sql
 from shelfscope.schema import STORE_TABLES
 from shelfscope.sources.store import Store
@@ -159,9 +159,16 @@ def test_faulty_files_are_refused_and_orphans_set_aside(spark, tmp_path):
         assert tables[name].isEmpty()
 
 
+def test_a_strict_load_writes_nothing_if_any_file_is_faulty(spark, tmp_path):
+    dumps = write_dumps(tmp_path / "in", a=SAMPLE_DUMP, b=FAULTY)
+    with pytest.raises(load.FaultyDumpError, match="bad_review"):
+        load_dumps(spark, dumps, f"{tmp_path}/store", options=LoadOptions(OnFault.FAIL))
+    assert not (tmp_path / "store").exists()
+
+
 def test_a_quarantined_record_blocks_nothing(spark, tmp_path):
     dumps = write_dumps(tmp_path / "in", a=CLASHING, b=f"title: stray\n{FAULTY}")
-    options = LoadOptions(quarantine_records=True, outcomes=True)
+    options = LoadOptions(OnFault.QUARANTINE_RECORD, outcomes=True)
     load_dumps(spark, dumps, f"{tmp_path}/store", options=options)
     tables = Store(spark, f"{tmp_path}/store").tables()
     assert rows_of(tables["record_outcomes"]) == [

@@ -53,8 +53,7 @@ def test_merging_products_twice_adds_them_once(spark, store):
     assert rows_of(tables["product_categories"].where("category_id = 41")) == [("A", 41), ("C", 41)]
     assert rows_of(tables["similar_products"].where("asin = 'C'")) == [("C", "D")]
     assert rows_of(tables["quarantined_products"], "seq", "problem") == [(5, "missing_value")]
-    written = staging.merge_products(store, staged)
-    assert [written[table] for table in staging.PRODUCT_TABLES] == [0, 0, 0, 0]
+    assert list(staging.merge_products(store, staged).values()) == [0] * 5
 
 
 def test_upserting_products_twice_changes_them_once(spark, store):

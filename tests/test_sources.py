@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from shelfscope.jobs.exchange import publish
 from shelfscope.jobs.maintenance import restore_tables
 from shelfscope.operators.accounting import describe_tables, key_counts
-from shelfscope.schema import CUSTOMERS, REVIEWS, STORE_TABLES
+from shelfscope.schema import CUSTOMERS, PRODUCTS, REVIEWS, STORE_TABLES
 from shelfscope.sources.csv_files import export_csv
 from shelfscope.sources.database import Database
 from shelfscope.sources.store import Store
@@ -143,7 +143,23 @@ def test_the_database_enforces_the_rules(spark, database, row):
 
 def test_an_insert_goes_on_after_rows_that_are_already_there(spark):
     database = Database.embedded(spark)
-    database.recreate([CUSTOMERS])
+    database.create([CUSTOMERS])
     database.insert(CUSTOMERS, customers(spark, "b"))
     database.insert(CUSTOMERS, customers(spark, "a", "b", "c"))
     assert rows_of(database.read(CUSTOMERS)) == [("a",), ("b",), ("c",)]
+
+
+def test_publishing_again_can_add_only_what_is_absent(spark):
+    database = Database.embedded(spark)
+    for products in ([product(1, "A", title="Old")], [product(1, "A"), product(2, "B")]):
+        publish(catalogue(spark, products=products), database, [PRODUCTS], keep_existing=True)
+    assert rows_of(database.read(PRODUCTS), "asin", "title") == [("A", "Old"), ("B", "A title")]
+
+
+def test_tables_for_postgresql_have_exact_widths(spark):
+    statement = Database(spark, "jdbc:postgresql:made_up").create_statement(PRODUCTS, STORE_TABLES)
+    assert statement == (
+        "CREATE TABLE products (product_id BIGINT NOT NULL, asin VARCHAR(10) NOT NULL, "
+        "title TEXT NOT NULL, product_group VARCHAR(50) NOT NULL, salesrank INT, "
+        "PRIMARY KEY (asin), UNIQUE (product_id))"
+    )

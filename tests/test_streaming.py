@@ -76,9 +76,11 @@ def test_a_crash_loses_and_repeats_nothing(
 
 
 def test_a_vacancy_among_the_top_sellers_is_refilled(store, deliver):
+    job = partial(leaderboards.track_top_sellers, products=store.tables()["products"], limit=2)
+
     def after(*changes):
         rows = [(seq, 0, asin, "", group, rank, None, None) for seq, asin, group, rank in changes]
-        deliver(partial(leaderboards.track_top_sellers, limit=2), STAGED_PRODUCTS, rows)
+        deliver(job, STAGED_PRODUCTS, rows)
         return rows_of(store.tables()[leaderboards.TOP_SELLERS], "product_group", "place", "asin")
 
     assert after((5, "N", "Book", 9)) == [("Book", 1, "A"), ("Book", 2, "B")]
