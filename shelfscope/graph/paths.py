@@ -59,8 +59,9 @@ def _distances(edges: Edges, starts: DataFrame) -> DataFrame:
                 .groupBy("node")
                 .agg(
                     F.expr("min(hops + length) AS hops"),
-                    F.expr("NOT min(hops + length) <=> min(IF(length = 0, hops, NULL)) is_fresh"),
+                    F.expr("min(IF(length = 0, hops, NULL)) AS hops_before"),
                 )
+                .selectExpr("node", "hops", "hops IS DISTINCT FROM hops_before AS is_fresh")
             )
         reached, fresh = materialize_counting(reached, "reached", "is_fresh")
         if not fresh:

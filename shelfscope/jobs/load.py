@@ -6,7 +6,7 @@ catalogue tables, a load keeps these side tables in the store:
 
 ========================  ==============================================================
 ``refused_files``         files left out whole, with their faults
-``quarantined_records``   records left out, with their text and faults
+``quarantined_records``   the lines of records left out, each with its record's faults
 ``review_rejects``        review lines whose date does not exist
 ``orphan_tags``           tags of records whose ASIN belongs to no product
 ``orphan_reviews``        reviews of such records
@@ -32,7 +32,7 @@ from shelfscope.operators.accounting import load_summary, record_outcomes
 from shelfscope.operators.dump_checks import checked_records, dump_faults
 from shelfscope.operators.parsing import RECORD_KEY
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import lookup
+from shelfscope.plans.joins import is_small, lookup
 from shelfscope.plans.scratch import scratch_scope
 from shelfscope.sources.dump_files import DumpLines, read_dump_files
 from shelfscope.sources.store import Change, Rows, Store
@@ -67,7 +67,10 @@ class LoadOptions:
     """Also store the tags, links and reviews of earlier loads whose product has now arrived."""
 
     summary: bool = False
+    """Write the ``load_summary`` table."""
+
     outcomes: bool = False
+    """Write the ``record_outcomes`` table."""
 
 
 def load_dumps(
@@ -125,8 +128,8 @@ class _Load:
         if options.on_fault is OnFault.FAIL and (faults := dump_faults(self.all_records).take(5)):
             raise FaultyDumpError(f"the dumps have faults, such as {faults}")
         left_out = self._quarantine(parsed) if self.quarantines else self._refuse()
-        self.records = lookup(self.all_records, left_out, left_out.columns, "left_anti")
-        self.lines = lookup(parsed, left_out, left_out.columns, "left_anti")
+        self.records = self._without(left_out, self.all_records, "sound_records")
+        self.lines = self._without(left_out, parsed, "sound_lines")
 
     def _parse(self, lines: DumpLines) -> DataFrame:
         parsed = parsing.with_review_fields(parsing.locate_lines(lines))
@@ -153,11 +156,17 @@ class _Load:
             "faulty_records",
             self.all_records.where("size(faults) > 0").select(*RECORD_KEY, "faults"),
         )
-        texts = parsing.record_texts(lookup(parsed, faulty, RECORD_KEY, "left_semi"))
-        self.change.append("quarantined_records", texts.join(faulty, list(RECORD_KEY)))
+        lines = parsed.select(*RECORD_KEY, "line_no", "text")
+        self.change.append("quarantined_records", lambda: lookup(lines, faulty, RECORD_KEY))
         return faulty.select(*RECORD_KEY)
 
+    def _without(self, left_out: DataFrame, rows: DataFrame, step: str) -> DataFrame:
+        """The rows to load. If finding them takes a shuffle, it is done once for all tables."""
+        kept = partial(lookup, rows, left_out, left_out.columns, "left_anti")
+        return kept() if is_small(left_out) else self.change.stage(step, kept)
+
     def write_parents(self) -> None:
+        """Write the new products and categories, which all other rows point to."""
         stored = self.change.before
 
         def products() -> DataFrame:
@@ -175,9 +184,10 @@ class _Load:
         )
 
     def write_children(self) -> None:
+        """Write the tags, links, reviews and customers, and set aside what has no product."""
         stored, parents = self.change.before, self.change.after()
         products = parents["products"]
-        tags = self._offered("orphan_tags", parsing.extract_tags(self.lines, self.records))
+        tags = self._offered("orphan_tags", parsing.extract_sound_tags(self.lines, self.records))
         reviews = self._offered("orphan_reviews", parsing.extract_reviews(self.lines))
         links = self._offered("orphan_links", parsing.extract_links(self.lines).drop(*RECORD_KEY))
 
@@ -221,6 +231,7 @@ class _Load:
         self.change.write_together(replace=accounts)
 
     def _offered(self, orphan_table: str, rows: DataFrame) -> DataFrame:
+        """This load's rows, and those of earlier loads that get another chance."""
         return self.change.with_stored(orphan_table, rows) if self.options.retry_orphans else rows
 
     def _unknown_asins(self, products: DataFrame) -> DataFrame:

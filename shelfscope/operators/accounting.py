@@ -26,14 +26,15 @@ def load_summary(
     products it points to exist; it is inserted only if the table did not hold it yet.
     """
     known = after["products"].selectExpr("asin", "true AS is_submitted")
-    tags = parsing.extract_tags(lines, records)
+    tags = parsing.extract_sound_tags(lines, records)
     reviews = lookup(parsing.extract_reviews(lines), known, "asin", "left")
+    authors = reviews.groupBy("customer_id").agg(F.expr("any(is_submitted) AS is_submitted"))
     always = F.lit(True).alias("is_submitted")
     parsed = {
         "products": records.select(always),
         "categories": tags.select("category_name").distinct().select(always),
         "product_categories": lookup(tags.drop("depth"), known, "asin", "left").distinct(),
-        "customers": reviews.groupBy("customer_id").agg(F.expr("any(is_submitted) is_submitted")),
+        "customers": authors,
         "reviews": reviews,
         "similar_products": flag_links(parsing.extract_links(lines), after["products"]).selectExpr(
             "is_whole AS is_submitted"

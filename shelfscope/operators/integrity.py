@@ -51,29 +51,15 @@ def check_unique(tables: Tables) -> DataFrame:
     """The key values that stored and staged rows together hold more than once."""
     products, staged = tables["products"], tables["staged_products"]
     stored_tags = lookup(tables["product_categories"], tables["categories"], "category_id")
-    all_staged_tags = staged.selectExpr("asin", "explode(category_tags) AS category_name")
-    keys = [
-        ("products", "product_id", products, staged, "string(product_id)", "''"),
-        ("products", "asin", products, staged, "asin", "''"),
-        ("product_categories", "tag", stored_tags, all_staged_tags, "asin", "category_name"),
-        (
-            "similar_products",
-            "link",
-            tables["similar_products"],
-            staged_links(staged),
-            "asin",
-            "similar_asin",
-        ),
-    ]
-    occurrences = union_all(
-        _labelled(
-            rows.selectExpr(f"{first} AS first_value", f"{second} AS second_value", origin),
-            table_name,
-            rule,
-        )
-        for table_name, rule, stored_rows, staged_rows, first, second in keys
-        for rows, origin in zip((stored_rows, staged_rows), ("true is_stored", "false is_stored"))
-    )
+    new_tags = staged.selectExpr("asin", "explode(category_tags) AS category_name")
+    stored_links, pair = tables["similar_products"], ("asin", "similar_asin")
+    values = {
+        ("products", "product_id"): _key_values(products, staged, "string(product_id)"),
+        ("products", "asin"): _key_values(products, staged, "asin"),
+        ("product_categories", "tag"): _key_values(stored_tags, new_tags, "asin", "category_name"),
+        ("similar_products", "link"): _key_values(stored_links, staged_links(staged), *pair),
+    }
+    occurrences = union_all(_labelled(rows, *label) for label, rows in values.items())
     return (
         occurrences.dropna()
         .groupBy("table_name", "rule", "first_value", "second_value")
@@ -85,6 +71,12 @@ def check_unique(tables: Tables) -> DataFrame:
     )
 
 
+def _key_values(stored: DataFrame, staged: DataFrame, first: str, second: str = "''") -> DataFrame:
+    columns = (f"{first} AS first_value", f"{second} AS second_value")
+    from_store = stored.selectExpr(*columns, "true AS is_stored")
+    return from_store.union(staged.selectExpr(*columns, "false AS is_stored"))
+
+
 def check_foreign_keys(tables: Tables) -> DataFrame:
     """The products, customers and categories that staged rows point to but that do not exist.
 

@@ -146,11 +146,11 @@ def extract_links(located: DataFrame) -> DataFrame:
 
 
 def extract_paths(located: DataFrame) -> DataFrame:
-    """One row per category path, with its ``tags`` from the root down."""
+    """One row per category path, with the ASIN above it and its ``tags`` from the root down."""
     return (
         in_records(located)
         .where(F.col("label") == grammar.PATH)
-        .select(*RECORD_KEY, grammar.path_tags("text").alias("tags"))
+        .select(*RECORD_KEY, "asin", grammar.path_tags("text").alias("tags"))
     )
 
 
@@ -164,7 +164,13 @@ def explode_paths(paths: DataFrame) -> DataFrame:
 def extract_tags(located: DataFrame, records: DataFrame) -> DataFrame:
     """Every level of every path under the ASIN of its record, which may stand below the path."""
     asins = records.select(*RECORD_KEY, "asin")
-    return explode_paths(lookup(extract_paths(located), asins, RECORD_KEY))
+    return explode_paths(lookup(extract_paths(located).drop("asin"), asins, RECORD_KEY))
+
+
+def extract_sound_tags(located: DataFrame, records: DataFrame) -> DataFrame:
+    """:func:`extract_tags` for records with a single ASIN: only paths above it need the join."""
+    below = explode_paths(extract_paths(located.where("asin IS NOT NULL")))
+    return below.unionByName(extract_tags(located.where("asin IS NULL"), records))
 
 
 def with_review_fields(located: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.reports import with_product_group
 from shelfscope.operators.totals import review_totals
 from shelfscope.plans.joins import has_hot_key, lookup, salted
-from shelfscope.plans.median import exact_median
+from shelfscope.plans.quantiles import exact_median
 from shelfscope.schema import RATING_RANGE
 from shelfscope.sources.tables import Tables
 

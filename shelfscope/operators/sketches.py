@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries, merged where an exact answer would shuffle all rows."""
+"""Statistics from small summaries, which are merged instead of shuffling the reviews."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.reports import with_product_group
 from shelfscope.plans.joins import lookup
+from shelfscope.plans.quantiles import values_at
+from shelfscope.session import shuffle_partitions
 
 
 def category_audiences(
@@ -40,20 +42,15 @@ def category_audiences(
     )
 
 
-def helpful_quantiles(reviews: DataFrame, products: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def helpful_quantiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per product group and rating: the median, 90th and 99th percentile of helpful votes.
 
-    Each is a value that occurs, within ``1 / accuracy`` of the rank asked for.
+    Votes take few distinct values, so their histogram is smaller than a quantile sketch, and exact.
     """
-    return (
-        with_product_group(reviews.select("asin", "rating", "helpful"), products)
-        .groupBy("product_group", "rating")
-        .agg(
-            F.expr("count(*) AS review_count"),
-            F.expr(f"percentile_approx(helpful, array(0.5, 0.9, 0.99), {accuracy}) AS cuts"),
-        )
-        .selectExpr("* EXCEPT (cuts)", "cuts[0] AS p50", "cuts[1] AS p90", "cuts[2] AS p99")
-    )
+    rows = with_product_group(reviews.select("asin", "rating", "helpful"), products)
+    places = {f"p{percent}": f"(total * {percent} + 99) div 100" for percent in (50, 90, 99)}
+    quantiles = values_at(rows, ["product_group", "rating"], "helpful", places)
+    return quantiles.withColumnRenamed("total", "review_count")
 
 
 def heavy_reviewers(reviews: DataFrame, products: DataFrame, share: float = 0.001) -> DataFrame:
@@ -61,16 +58,24 @@ def heavy_reviewers(reviews: DataFrame, products: DataFrame, share: float = 0.00
 
     A frequent-items sketch with ``k`` counters overcounts by at most ``3.5 / k`` of the group. It
     is sized to keep that within a quarter of ``share``: nobody who qualifies is missed, and nobody
-    below half of ``share`` is reported.
+    below half of ``share`` is reported. Sketches are merged in two levels, so that one task does
+    not receive a large group's sketch from every input split.
     """
     counters, most_reported = math.ceil(3.5 * 4 / share), math.ceil(2 / share)
     return (
         with_product_group(reviews.select("asin", "customer_id"), products)
+        .withColumn("salt", F.spark_partition_id() % shuffle_partitions(reviews.sparkSession))
+        .groupBy("product_group", "salt")
+        .agg(
+            F.expr("count(*) AS reviews"),
+            F.expr(f"approx_top_k_accumulate(customer_id, {counters}) AS sketch"),
+        )
         .groupBy("product_group")
         .agg(
-            F.expr("count(*) AS group_reviews"),
-            F.expr(f"approx_top_k(customer_id, {most_reported}, {counters}) AS frequent"),
+            F.expr("sum(reviews) AS group_reviews"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         )
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {most_reported})"))
         .selectExpr(
             "product_group", "inline(frequent) AS (customer_id, count_estimate)", "group_reviews"
         )

@@ -52,7 +52,7 @@ def lookup(
     if is_small(source):
         if how != "inner" and not is_small(table):
             table = table.join(source.select(*keys).distinct(), keys, "left_semi")
-    elif not is_small(table):
+    elif not is_small(table) and _hot_hashes(source, keys):
         is_hot, salts = has_hot_key(source, keys), shuffle_partitions(rows.sparkSession)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         repeated = table.withColumn("_salt", F.explode(every_salt))
@@ -76,18 +76,9 @@ def join_selection(
 
 
 def has_hot_key(rows: DataFrame, on: str | Sequence[str]) -> Column:
-    """A test for the keys that would overload a task: at most 1000, from a sample of ``rows``.
-
-    A DataFrame is sampled once, without a shuffle. A missed or a wrongly suspected key costs time
-    but never changes a result.
-    """
-    keys, known = tuple(_names(on)), _sampled.setdefault(rows, {})
-    if keys not in known:
-        lowest, highest = HOT_SHARE_RANGE
-        share = min(max(0.5 / shuffle_partitions(rows.sparkSession), lowest), highest)
-        sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
-        known[keys] = sorted(sample.freqItems(["hash"], share).first()[0])
-    hashes = ", ".join(f"{key}L" for key in known[keys])
+    """A test for the keys that are so frequent in ``rows`` that they would overload a task."""
+    keys = _names(on)
+    hashes = ", ".join(f"{key}L" for key in _hot_hashes(rows, keys))
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})" if hashes else "false")
 
 
@@ -97,5 +88,23 @@ def salted(rows: DataFrame, is_hot: Column) -> DataFrame:
     return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
 
 
+def _hot_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+    """The hashes of the hot keys: at most 1000, counted in a sample.
+
+    A DataFrame is sampled once. A missed or a wrongly suspected key costs time but never changes
+    a result.
+    """
+    known = _sampled.setdefault(rows, {})
+    if tuple(keys) not in known:
+        lowest, highest = HOT_SHARE_RANGE
+        share = min(max(0.5 / shuffle_partitions(rows.sparkSession), lowest), highest)
+        sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
+        counts = sample.rollup("hash").count().orderBy(F.desc("count")).limit(int(1 / share) + 1)
+        frequent = dict(counts.collect())
+        least = share * frequent.pop(None, 0)
+        known[tuple(keys)] = sorted(key for key, count in frequent.items() if count >= least)
+    return known[tuple(keys)]
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -111,7 +111,7 @@ def category_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def helpful_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and the upper tail of helpful votes, by product group and rating."""
+    """The median and the upper tail of helpful votes, by product group and rating."""
     tables = read_tables(spark, data_dir)
     return sketches.helpful_quantiles(tables["reviews"], tables["products"])
 

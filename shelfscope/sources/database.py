@@ -76,29 +76,24 @@ class Database:
                 if _has_table(statement, table):
                     statement.executeUpdate(f"DROP TABLE {table.name}")
 
-    def create(self, tables: Sequence[Table]) -> None:
+    def create(self, tables: Sequence[Table], constraints: bool = True) -> None:
         """Create those of the tables, given parents first, that are missing."""
         with self._statement() as statement:
             for table in tables:
                 if not _has_table(statement, table):
-                    statement.executeUpdate(self.create_statement(table, tables))
+                    for ddl in self.create_statements(table, constraints):
+                        statement.executeUpdate(ddl)
 
-    def create_statement(self, table: Table, present: Sequence[Table]) -> str:
-        """The DDL of a table, with foreign keys to those of its parents that are ``present``."""
+    def create_statements(self, table: Table, constraints: bool = True) -> list[str]:
+        """The DDL of a table. Without constraints it keeps the index that parallel reads need."""
         parts = [
             f"{name} {self._column_type(name, data_type)}{' NOT NULL' * (name in table.required)}"
             for name, data_type in table.columns.items()
         ]
-        parts.append(f"PRIMARY KEY ({', '.join(table.key)})")
-        parts += [f"UNIQUE ({name})" for name in table.unique]
-        parts += [
-            f"FOREIGN KEY ({key.column}) REFERENCES {key.parent.name} ON DELETE CASCADE"
-            for key in table.foreign_keys
-            if key.parent in present
-        ]
-        if "rating" in table.columns:
-            parts.append("CHECK (rating BETWEEN {} AND {})".format(*RATING_RANGE))
-        return f"CREATE TABLE {table.name} ({', '.join(parts)})"
+        parts += _constraints(table) if constraints else []
+        index = f"CREATE INDEX {table.name}_key ON {table.name} ({table.key[0]})"
+        create = f"CREATE TABLE {table.name} ({', '.join(parts)})"
+        return [create] if constraints else [create, index]
 
     def insert(
         self, table: Table, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, attempts: int = 3
@@ -196,6 +191,18 @@ class Database:
             connection.close()
 
 
+def _constraints(table: Table) -> list[str]:
+    rules = [f"PRIMARY KEY ({', '.join(table.key)})"]
+    rules += [f"UNIQUE ({name})" for name in table.unique]
+    rules += [
+        f"FOREIGN KEY ({key.column}) REFERENCES {key.parent.name} ON DELETE CASCADE"
+        for key in table.foreign_keys
+    ]
+    if "rating" in table.columns:
+        rules.append("CHECK (rating BETWEEN {} AND {})".format(*RATING_RANGE))
+    return rules
+
+
 def _first_value(statement, query: str) -> str | None:
     result = statement.executeQuery(query)
     return result.getString(1) if result.next() else None

@@ -5,7 +5,7 @@ and then publishes one small file that lists the folders of every table::
 
     <root>/<table>/<folder>/*.parquet       rows, never rewritten
     <root>/_versions/<n>.json               the folders that make up version n
-    <root>/_progress/<n>-<change>/*.json    the writes that a named change has finished
+    <root>/_progress/<attempt>/*.json       the writes that an uncommitted change has finished
     <root>/_streams/<stream>/               the checkpoints of streams that write here
 
 Readers follow the highest version, so a job that stops half-way leaves the old tables intact.
@@ -152,15 +152,16 @@ class Change:
         self._next["version"] += 1
         self.before = store.tables_of(self._base)
         self.row_counts: dict[str, int] = {}
-        self._staged: list[OwnFolder] = []
-        self._progress = None
+        self._own_folders: list[OwnFolder] = []
+        self._progress: OwnFolder | None = None
         self._finished: dict[str, Written] = {}
         if name is not None:
             self._next["applied"][name] = batch
-            # The version is part of the name: after another change, earlier attempts are void.
-            digest = sha256(f"{name}/{batch}".encode()).hexdigest()[:16]
-            self._progress = f"_progress/{self._next['version']}-{digest}"
-            self._finished = self._read_progress()
+            # The version is part of the label: after another change, earlier attempts are void.
+            label = f"{self._next['version']}-{sha256(f'{name}/{batch}'.encode()).hexdigest()[:16]}"
+            self._finished = _finished_writes(store.root, label)
+            self._progress = OwnFolder(store.spark, store.root.path("_progress"), label)
+            self._own_folders.append(self._progress)
 
     @property
     def is_resumed(self) -> bool:
@@ -187,7 +188,7 @@ class Change:
         """Keep a costly intermediate result in the shared folder until the change is committed."""
         spark = self.store.spark
         folder = OwnFolder(spark, shared_folder(spark), step)
-        self._staged.append(folder)
+        self._own_folders.append(folder)
         return self._read(self._write_once(step, rows, folder.path(), sort=False))
 
     def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
@@ -217,7 +218,7 @@ class Change:
 
     def commit(self) -> None:
         self.store.publish(self._next)
-        for folder in self._staged:
+        for folder in self._own_folders:
             folder.remove()
 
     def _add(self, table: str, rows: Rows, keep_existing: bool) -> DataFrame:
@@ -228,13 +229,17 @@ class Change:
         added = [written.folder] if written.row_count else []
         self._next["tables"][table] = {"schema": old["schema"], "folders": kept + added}
         self.row_counts[table] = written.row_count
-        last_ids = [written.last_id] if added else []
-        last_ids += [self._base["last_ids"].get(table)] if kept else []
-        self._next["last_ids"].pop(table, None)
-        if last_ids and None not in last_ids:
-            self._next["last_ids"][table] = max(last_ids)
+        self._note_last_id(written, has_old_rows=bool(kept))
         return self._read(written)
 
+    def _note_last_id(self, written: Written, has_old_rows: bool) -> None:
+        """Keep a table's highest id if it is known for both its old and its new rows."""
+        parts = [written.last_id] if written.row_count else []
+        parts += [self._base["last_ids"].get(written.table)] if has_old_rows else []
+        self._next["last_ids"].pop(written.table, None)
+        if parts and None not in parts:
+            self._next["last_ids"][written.table] = max(parts)
+
     def _write_once(self, table: str, rows: Rows, folder: str, sort: bool) -> Written:
         if table in self._finished:
             return self._finished[table]
@@ -250,19 +255,20 @@ class Change:
         ).write.parquet(self.store.root.path(folder))
         written = Written(table, folder, ddl_of(rows), **figures.get)
         if self._progress:
-            note = f"{self._progress}/{unique_name(table)}.json"
-            self.store.root.publish_json(note, asdict(written))
+            self._progress.publish_json(f"{table}.json", asdict(written))
         return written
 
     def _read(self, written: Written) -> DataFrame:
         folders = [written.folder] if written.row_count else []
         return self.store.read_folders(written.schema, folders)
 
-    def _read_progress(self) -> dict[str, Written]:
-        root = self.store.root
-        notes = [name for name in root.entries(self._progress) if name.endswith(".json")]
-        writes = [Written(**root.read_json(f"{self._progress}/{name}")) for name in notes]
-        return {write.table: write for write in writes if root.exists(write.folder)}
+
+def _finished_writes(root: Folder, label: str) -> dict[str, Written]:
+    """What earlier attempts at a change have written, as far as it still exists."""
+    attempts = [f"_progress/{name}" for name in root.entries("_progress") if name.startswith(label)]
+    notes = [f"{attempt}/{name}" for attempt in attempts for name in root.entries(attempt)]
+    writes = [Written(**root.read_json(note)) for note in notes if note.endswith(".json")]
+    return {write.table: write for write in writes if root.exists(write.folder)}
 
 
 def _version_file(version: int) -> str:

@@ -177,8 +177,10 @@ def test_a_quarantined_record_blocks_nothing(spark, tmp_path):
         ("b", 1, "quarantined", 0),
         ("b", 2, "inserted", 1),
     ]
-    assert rows_of(tables["quarantined_records"], "record_text", "faults") == [
-        (f"Id: 80\nASIN: F\n{review_line(rating=0)}", ["bad_review"])
+    assert rows_of(tables["quarantined_records"], "line_no", "text", "faults") == [
+        (2, "Id: 80", ["bad_review"]),
+        (3, "ASIN: F", ["bad_review"]),
+        (4, review_line(rating=0), ["bad_review"]),
     ]
 
 

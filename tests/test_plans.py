@@ -16,9 +16,9 @@ from shelfscope.plans import joins
 from shelfscope.plans.compose import run_together
 from shelfscope.plans.concatenation import join_lines
 from shelfscope.plans.first_come import first_come_winners
-from shelfscope.plans.median import exact_median
 from shelfscope.plans.ordering import nearby_pairs, number_rows
 from shelfscope.plans.overlap import closest_sets, overlapping_sets
+from shelfscope.plans.quantiles import exact_median
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import materialize, scratch_scope
 from tests.support import changed_settings, frame, physical_plan, rows_of
@@ -38,6 +38,19 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert rows_of(salted) == rows_of(rows.join(table, "key", how))
 
 
+def test_salted_rows_are_recomputed_alike_when_shuffle_files_are_lost(spark, as_if_large):
+    joined = joins.lookup(skewed_rows(spark), spark.range(700).toDF("key"), "key")
+    first = rows_of(joined)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(joined) == first
+
+
+def test_even_keys_are_not_salted(spark, as_if_large):
+    joined = joins.lookup(skewed_rows(spark), spark.range(700), "id")
+    assert "_salt" not in physical_plan(joined)
+
+
 def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
     joined = joins.lookup(skewed_rows(spark), spark.range(700).toDF("key"), "key")
     hot_rows = joined.select("key", F.spark_partition_id().alias("task")).collect()
@@ -45,6 +58,16 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
     assert max(per_task.values()) < sum(per_task.values()) / 2
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_small_batch_filters_a_large_table_before_it_is_shuffled(spark, how):
+    batch, table = spark.range(-5, 5).toDF("key"), spark.range(100_000).toDF("key")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = joins.lookup(batch, table, "key", how)
+        above_the_scan = physical_plan(joined).split("Range (0, 100000")[0].split("Exchange")[-1]
+        assert "BroadcastHashJoin" in above_the_scan
+        assert rows_of(joined) == rows_of(batch.join(table, "key", how))
+
+
 def test_a_selection_is_broadcast_only_within_the_row_limit(spark, as_if_large, monkeypatch):
     table, selection = skewed_rows(spark), spark.range(10).toDF("key")
     few = joins.join_selection(table, selection, "key")

@@ -14,7 +14,7 @@ from shelfscope.operators.accounting import describe_tables, key_counts
 from shelfscope.schema import CUSTOMERS, PRODUCTS, REVIEWS, STORE_TABLES
 from shelfscope.sources.csv_files import export_csv
 from shelfscope.sources.database import Database
-from shelfscope.sources.store import Store
+from shelfscope.sources.store import Change, Store
 from tests.support import catalogue, frame, product, review, rows_of, write_catalogue
 
 AWKWARD_TEXTS = ["", " ", " a ", "007", 'a,"b"', '""', "\\", '\\"', "#", "\0"]
@@ -71,6 +71,19 @@ def test_the_second_of_two_writers_fails_and_then_starts_over(spark, tmp_path):
     assert rows_of(store.tables()["customers"]) == [("a",), ("b",)]
 
 
+def test_the_highest_id_follows_appends_and_replacements(spark, tmp_path):
+    store, highest_ids = Store.create(spark, str(tmp_path)), []
+    writes = [(Change.append, ids) for ids in ([5], [], [3])]
+    writes += [(Change.replace, ids) for ids in ([2], [])]
+    for batch, (write, ids) in enumerate(writes):
+        change = store.change("numbering", batch)
+        write(change, "reviews", frame(spark, REVIEWS.ddl, [review(n, "A", "c") for n in ids]))
+        change.commit()
+        highest_ids.append(store.change().last_id("reviews"))
+    assert highest_ids == [5, 5, 5, 2, 0]
+    assert not list(tmp_path.glob("_progress/*"))
+
+
 def test_changing_a_copy_leaves_the_original_files_alone(spark, tmp_path):
     data_dir = write_catalogue(tmp_path / "data", customers=[("a",)])
     original = {file: file.read_bytes() for file in (tmp_path / "data").iterdir()}
@@ -157,7 +170,7 @@ def test_publishing_again_can_add_only_what_is_absent(spark):
 
 
 def test_tables_for_postgresql_have_exact_widths(spark):
-    statement = Database(spark, "jdbc:postgresql:made_up").create_statement(PRODUCTS, STORE_TABLES)
+    [statement] = Database(spark, "jdbc:postgresql:made_up").create_statements(PRODUCTS)
     assert statement == (
         "CREATE TABLE products (product_id BIGINT NOT NULL, asin VARCHAR(10) NOT NULL, "
         "title TEXT NOT NULL, product_group VARCHAR(50) NOT NULL, salesrank INT, "
