@@ -7,9 +7,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfscope.sources.files import Folder
+
 # A field may hold line breaks, so a reader cannot split a file; none may be large.
 _FILE_ROWS = 1_000_000
 
+_EXPORT_FILES = "{part-*.csv,.*.crc,_SUCCESS,_temporary}"
+
 # RFC 4180 quoting. Spark's defaults would trim values and escape quotes with a backslash.
 _FORMAT = {
     "header": True,
@@ -28,7 +32,11 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Null becomes an empty field and empty text ``""``. Sorted rows keep their order, within each
     file and from one file name to the next. An empty result gives a file with only the header.
+    A folder that holds anything but an export is refused, not overwritten.
     """
+    target = Folder(rows.sparkSession, folder)
+    if target.count("*") > target.count(_EXPORT_FILES):
+        raise FileExistsError(f"{folder} holds files that are not part of a CSV export")
     rows.write.mode("overwrite").options(**_FORMAT, maxRecordsPerFile=_FILE_ROWS).csv(folder)
 
 

@@ -13,7 +13,8 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it, or absolute paths."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         given = self._path_class(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -40,6 +41,11 @@ class Folder:
         statuses = self._fs.listStatus(self._child(name)) if self.exists(name) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def count(self, glob: str) -> int:
+        """How many of the folder's entries match a pattern, without fetching their names."""
+        matching = self._hadoop.GlobFilter(glob)
+        return len(self._fs.listStatus(self._path, matching)) if self.exists() else 0
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
         try:

@@ -1,6 +1,7 @@
 """The graph algorithms on shapes that are hard for them: long chains, cycles and hubs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -12,7 +13,7 @@ from shelfscope.graph.components import product_components
 from shelfscope.graph.pagerank import pagerank
 from shelfscope.schema import SIMILAR_PRODUCTS
 from shelfscope.sources.tables import read_tables
-from tests.support import catalogue, frame, product, rows_of
+from tests.support import catalogue, frame, physical_plan, product, rows_of
 
 CHAIN = [f"P{number:04d}" for number in random.Random(0).sample(range(2000), 2000)]
 
@@ -63,6 +64,13 @@ def test_pagerank_is_even_on_a_symmetric_graph(spark, links):
     assert dict(rows_of(scores)) == pytest.approx(dict.fromkeys("ABC", 1 / 3))
 
 
+def test_chained_steps_shuffle_the_edges_once_even_if_a_hub_is_salted(spark, as_if_large):
+    scores = pagerank(*graph(spark, CHAIN, pairwise(CHAIN)), iterations=4)
+    assert sum(row.score for row in scores.collect()) == pytest.approx(1)
+    final_plan = physical_plan(scores).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[source.*_salt", final_plan)) >= 2
+
+
 def modularity(links, community_of):
     edges = {frozenset(link) for link in links if link[0] != link[1]}
     inside = sum(community_of[a] == community_of[b] for a, b in edges)

@@ -105,6 +105,14 @@ def test_csv_reads_back_exactly(spark, tmp_path, texts):
     assert rows_of(export_csv(table, f"{tmp_path}/out")) == rows_of(table)
 
 
+def test_an_export_never_overwrites_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            export_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_csv_is_readable_by_other_tools(spark, tmp_path):
     rows = list(enumerate([None, *AWKWARD_TEXTS]))
     export_csv(frame(spark, "n int, text string", rows).repartition(3), f"{tmp_path}/out")
