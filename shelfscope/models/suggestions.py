@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.affinity import by_named_customers
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import lookup
+from shelfscope.plans.joins import heat, lookup, partition_by_key
 from shelfscope.plans.ordering import nearby_pairs, number_rows
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import materialize
@@ -124,9 +124,11 @@ def _best_new(scores: DataFrame, taken: DataFrame, popularity: DataFrame, limit:
     fillers = lookup(ranks, popularity, "rank").selectExpr(
         "owner", "asin", f"{_POPULARITY_SCORE}D / rank AS score"
     )
+    offers = union_all([scores, fillers, taken.withColumn("is_taken", F.lit(True))])
+    # With an owner's offers in one task, only the winners are shuffled a second time.
     candidates = (
-        union_all([scores, fillers, taken.withColumn("is_taken", F.lit(True))])
-        .groupBy("owner", "asin")
+        partition_by_key(offers, "owner", heat(taken, "owner") > 0, spread_by="asin")
+        .groupBy("_part", "owner", "asin")
         # Rounding keeps the order of summation from settling ties.
         .agg(F.expr("round(sum(score), 12) AS score"), F.expr("count(is_taken) AS times_taken"))
         .where("times_taken = 0")

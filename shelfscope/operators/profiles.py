@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.reports import with_product_group
 from shelfscope.operators.totals import review_totals
-from shelfscope.plans.joins import has_hot_key, lookup, salted
+from shelfscope.plans.joins import heat, lookup, partition_by_key
 from shelfscope.plans.quantiles import exact_median
 from shelfscope.schema import RATING_RANGE
 from shelfscope.sources.tables import Tables
@@ -113,12 +113,11 @@ def _category_audiences(reviews: DataFrame, product_categories: DataFrame) -> Da
     who are too active for one task are spread out and have to be told apart once more.
     """
     tags = product_categories.groupBy("asin").agg(F.collect_list("category_id").alias("tags"))
-    tagged = lookup(reviews.select("asin", "customer_id"), tags, "asin").drop("asin")
-    is_hot = has_hot_key(reviews, "customer_id")
+    tagged = lookup(reviews.select("review_id", "asin", "customer_id"), tags, "asin").drop("asin")
+    is_hot = heat(reviews, "customer_id") > 0
     return (
-        salted(tagged, is_hot)
-        .repartition("customer_id", "_salt")
-        .selectExpr("customer_id", "_salt", "explode(tags) AS category_id")
+        partition_by_key(tagged, "customer_id", is_hot, spread_by="review_id")
+        .selectExpr("_part", "customer_id", "explode(tags) AS category_id")
         .distinct()
         .groupBy("category_id", F.when(is_hot, F.col("customer_id")).alias("hot_customer"))
         .count()

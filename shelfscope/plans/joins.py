@@ -53,10 +53,7 @@ def lookup(
         if how != "inner" and not is_small(table):
             table = table.join(source.select(*keys).distinct(), keys, "left_semi")
     elif not is_small(table) and _hot_hashes(source, keys):
-        is_hot, salts = has_hot_key(source, keys), shuffle_partitions(rows.sparkSession)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        repeated = table.withColumn("_salt", F.explode(every_salt))
-        return salted(rows, is_hot).join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return _salted_join(rows, table, keys, how, heat(source, keys) > 0)
     return rows.join(table, keys, how)
 
 
@@ -75,21 +72,38 @@ def join_selection(
     return lookup(table, selection, on, how)
 
 
-def has_hot_key(rows: DataFrame, on: str | Sequence[str]) -> Column:
-    """A test for the keys that are so frequent in ``rows`` that they would overload a task."""
+def heat(rows: DataFrame, on: str | Sequence[str]) -> Column:
+    """0, or for a key of ``rows`` that would overload a task a number that rises with its share."""
     keys = _names(on)
-    hashes = ", ".join(f"{key}L" for key in _hot_hashes(rows, keys))
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})" if hashes else "false")
+    hashes = "" if is_small(rows) else ", ".join(f"{key}L" for key in _hot_hashes(rows, keys))
+    if not hashes:
+        return F.lit(0)
+    hashed = f"xxhash64({', '.join(keys)})"
+    return F.expr(f"IF({hashed} IN ({hashes}), array_position(array({hashes}), {hashed}), 0)")
 
 
-def salted(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Add ``_salt``: 0, or for a hot row the partition it is in, which a retry reproduces."""
-    salt = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+def partition_by_key(rows: DataFrame, key: str, is_hot: Column, spread_by: str) -> DataFrame:
+    """Bring each key's rows together, but spread those of a hot key by a second column.
+
+    Adds ``_part``. No grouping or window that includes it needs a further shuffle.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    return rows.withColumn("_part", F.xxhash64(key, F.when(is_hot, salt))).repartition("_part")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column
+) -> DataFrame:
+    """A hot row's salt is the partition that it is in, which a retried task reproduces."""
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(every_salt))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    """The hashes of the hot keys: at most 1000, counted in a sample.
+    """The hashes of the hot keys: at most 1000, counted in a sample, the hottest last.
 
     A DataFrame is sampled once. A missed or a wrongly suspected key costs time but never changes
     a result.
@@ -102,7 +116,7 @@ def _hot_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
         counts = sample.rollup("hash").count().orderBy(F.desc("count")).limit(int(1 / share) + 1)
         frequent = dict(counts.collect())
         least = share * frequent.pop(None, 0)
-        known[tuple(keys)] = sorted(key for key, count in frequent.items() if count >= least)
+        known[tuple(keys)] = [key for key, count in reversed(frequent.items()) if count >= least]
     return known[tuple(keys)]
 
 

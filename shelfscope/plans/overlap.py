@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import lookup
+from shelfscope.plans.joins import heat, lookup, partition_by_key
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import materialize, materialize_counting
 from shelfscope.session import shuffle_partitions
 
 RARE_LIMIT = 64
 
+_ABOVE_ANY_COUNT = 2**60
 _PAIR = ("set_id", "other_id", "size", "other_size", "held_back")
 
 
@@ -72,10 +73,20 @@ def closest_sets(
 
 
 def _with_popularity(members: DataFrame, rare_limit: int) -> DataFrame:
-    """The distinct members with their item's number of ``sets``; ``popularity`` is 0 if rare."""
-    distinct = members.distinct()
-    counts = distinct.groupBy("item").agg(F.expr("count(*) AS sets"))
-    weighed = materialize(lookup(distinct, counts, "item", keys_from=members), "members")
+    """The distinct members with their item's number of ``sets``; ``popularity`` is 0 if rare.
+
+    Prefix filtering only needs all sets to agree on one order of the items. Hot items are spread
+    over tasks and are therefore not counted, but simply placed above all others.
+    """
+    item_heat = heat(members, "item")
+    counted = F.expr("count(*) OVER (PARTITION BY _part, item)")
+    weighed = materialize(
+        partition_by_key(members, "item", item_heat > 0, spread_by="set_id")
+        .distinct()
+        .withColumn("sets", F.when(item_heat > 0, item_heat + _ABOVE_ANY_COUNT).otherwise(counted))
+        .drop("_part"),
+        "members",
+    )
     return weighed.withColumn("popularity", F.expr(f"IF(sets > {rare_limit}, sets, 0)"))
 
 

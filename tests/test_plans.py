@@ -78,6 +78,15 @@ def test_a_selection_is_broadcast_only_within_the_row_limit(spark, as_if_large,
     assert rows_of(few) == rows_of(many)
 
 
+@pytest.mark.parametrize("key", ["key", "id"], ids=["skewed", "even"])
+def test_rows_partitioned_by_key_are_balanced_and_grouped_in_place(spark, as_if_large, key):
+    rows = skewed_rows(spark)
+    grouped = joins.partition_by_key(rows, key, joins.heat(rows, key) > 0, "id").distinct()
+    assert physical_plan(grouped).count("Exchange") == 1
+    per_task = Counter(rows_of(grouped.select(F.spark_partition_id())))
+    assert max(per_task.values()) < 12_000 / 3
+
+
 def test_groups_are_cut_before_the_shuffle(spark):
     best = top_per_group(skewed_rows(spark), ["key"], [F.desc("id")], 3)
     assert "Partial" in physical_plan(best).split("Exchange")[1]
@@ -183,7 +192,7 @@ def test_closest_sets_equal_brute_force(spark, seed, rare_limit):
     assert rows_of(closest_sets(members_of(spark, sets), 2, 3, rare_limit)) == sorted(expected)
 
 
-def test_items_that_all_sets_share_are_not_paired_up(spark):
+def test_items_that_all_sets_share_are_not_paired_up(spark, as_if_large):
     """Pairing would take five billion rows."""
     members = spark.range(100_000).selectExpr("id AS set_id", "explode(array(1, 2, 3)) AS item")
     closest = closest_sets(members, min_shared=2, limit=2)
