@@ -6,8 +6,10 @@ column pruning and a true size, which is what decides whether a join may broadca
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from shelfscope.session import runs_in_one_process
 from shelfscope.sources.files import OwnFolder, unique_name
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -28,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscope-"))
+    folder = tempfile.mkdtemp(prefix="shelfscope-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -37,6 +43,11 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder that lasts until the enclosing scope, if any, ends."""
+    return f"{_scope.get() or shared_folder(spark)}/{unique_name(label)}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, every table that :func:`materialize` wrote inside the block.
@@ -54,14 +65,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and continue from the written table."""
-    parent = _scope.get() or shared_folder(rows.sparkSession)
-    return write_table(rows, f"{parent}/{unique_name(label)}")
+    return write_table(rows, scratch_path(rows.sparkSession, label))
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, then remove the tables that it wrote on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return write_table(build(), path)
 
 
 def materialize_counting(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
@@ -69,3 +87,19 @@ def materialize_counting(rows: DataFrame, label: str, where: str = "true") -> tu
     observation = Observation()
     table = materialize(rows.observe(observation, F.expr(f"count_if({where}) AS rows")), label)
     return table, observation.get["rows"]
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection.
+
+    Nothing reads them again, so a job of many steps needs only the disk of its largest one.
+    """
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE_SHUFFLES)
