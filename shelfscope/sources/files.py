@@ -33,6 +33,9 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._child(name))
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
