@@ -1,8 +1,8 @@
 """A linear-chain conditional random field that tags each word as toxic or not.
 
 With two tags, a tagging scores the sum of its toxic words' feature weights plus one ``coupling``
-weight for each two toxic words in a row. Features are hashed: the word, its first three, four and
-five bytes and its last three, so that a known stem carries over to unseen inflections.
+weight for each two toxic words in a row. Features are hashed: the word, its first four, five and
+seven bytes and its last three, so that a known stem carries over to unseen inflections.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 from shelfscope.llm.words import Words, scramble
 
 FEATURE_BITS = 22
-_PREFIXES, _SUFFIX = (3, 4, 5), 3
+_PREFIXES, _SUFFIX = (4, 5, 7), 3
 _MAX_LOG_ODDS = 30.0
 
 
@@ -106,7 +106,7 @@ def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.05, steps: int
         slope = np.append(np.bincount(slots.ravel(), by_kind), [errors.sum(), excess_pairs])
         return value + penalty / 2 * weights @ weights, (slope + penalty * weights) * scale
 
-    best = _minimise(loss, np.zeros(len(features) + 2), steps) * scale
+    best = minimise(loss, np.zeros(len(features) + 2), steps) * scale
     return Tagger(features.astype(np.int32), best[:-2].astype(np.float32), *best[-2:].tolist())
 
 
@@ -133,7 +133,7 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return values
 
 
-def _minimise(
+def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
 ) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""

@@ -12,17 +12,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfscope.llm.batches import cuts, offsets_of, ranges
 from shelfscope.llm.bm25 import MAX_QUERY_TERMS, Index
-from shelfscope.llm.documents import WORD
+from shelfscope.llm.documents import WORD, once_per_row
 from shelfscope.llm.words import BARE, Words, ngram_hashes
 
 STRIDE = MAX_QUERY_TERMS // 2
@@ -80,13 +79,11 @@ def find_leaks(
     items = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").distinct()
     size = F.expr("sum(octet_length(concat_ws(' ', question, answer)) + 16)")
     indexes = math.ceil((items.agg(size).first()[0] or 0) / index_bytes)
-    kind = from_arrow_type(_LEAKS)
-    found = [F.array().cast(kind)]
+    found = [F.array().cast(from_arrow_type(_LEAKS))]
     for number in range(indexes):
         share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number).toArrow()
         share = share.sort_by([(name, "ascending") for name in items.columns])
-        search = partial(_search, _Benchmark(share, rule))
-        found.append(F.arrow_udf(search, kind).asNondeterministic()("text"))
+        found.append(_search(_Benchmark(share, rule)))
     return docs.withColumn("leaks", F.sort_array(F.concat(*found)))
 
 
@@ -96,8 +93,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return searched.where("size(leaks) = 0").select("document.*")
 
 
-def _search(benchmark: _Benchmark, texts: pa.Array) -> pa.Array:
-    return pa.array([leaks for cut in cuts(texts) for leaks in benchmark.leaks(texts[cut])], _LEAKS)
+def _search(benchmark: _Benchmark) -> Column:
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([row for cut in cuts(texts) for row in benchmark.leaks(texts[cut])], _LEAKS)
+
+    return once_per_row(search, from_arrow_type(_LEAKS))("text")
 
 
 class _Benchmark:

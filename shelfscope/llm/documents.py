@@ -7,8 +7,11 @@ column is replaced by it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shelfscope.sources.tables import table_path
 
@@ -35,5 +38,10 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(_key(), F.struct("*").alias("row"))
 
 
+def once_per_row(function: Callable, result: DataType | str) -> Callable[..., Column]:
+    """An Arrow function that the optimizer will not copy into every filter that uses its result."""
+    return F.arrow_udf(function, result).asNondeterministic()
+
+
 def _key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key")

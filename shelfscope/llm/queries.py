@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import decontamination, jaccard, mixing, substrings, toxicity
+from shelfscope.llm import decontamination, jaccard, katz, mixing, neighbours, substrings, toxicity
 from shelfscope.llm.documents import read_corpus_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -35,11 +35,25 @@ def standard_mix(sizes: DataFrame) -> DataFrame:
     return mixing.plan_mix(sizes, weights, [MIX_BUDGET], MAX_PASSES)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a Katz bigram model of nine tenths of them."""
+    model, scores = katz.fit_and_score(_texts(spark, data_dir), learn=_fold(10) != 0, order=2)
+    return scores.selectExpr(
+        "doc_id",
+        "NOT learned AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.statistics.tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and toxic spans, learned with a third of the labels held out."""
     docs, held_out = _texts(spark, data_dir), _fold(3) == 1
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    return toxicity.score_toxicity(docs, toxicity.train_tagger(docs, labels)).select(
+    return toxicity.score_toxicity(docs, toxicity.train_model(docs, labels)).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("toxicity").alias("score"),
@@ -55,6 +69,12 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty of all others with the largest inner products."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds test items, how many, and the one that it holds most of."""
     items = decontamination.completion_items(read_corpus_table(spark, data_dir, "benchmark"))

@@ -3,12 +3,14 @@
 The field is fitted on a bounded sample and then applied to every whole text in the scan, without
 a shuffle. It learns from tagged words. Where only whole documents are labelled, the tags are
 derived first: a word of a toxic document is toxic if it, or its stem, is significantly
-concentrated in toxic documents.
+concentrated in toxic documents. A document's score is a logistic function of how many toxic words
+the marginals expect in it, in all and per hundred words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import cuts, lists, numbers, offsets_of, run_heads
-from shelfscope.llm.crf import FEATURE_BITS, Tagger, fit_tagger, word_features
-from shelfscope.llm.documents import keyed_texts
+from shelfscope.llm.crf import Tagger, fit_tagger, minimise, word_features
+from shelfscope.llm.documents import keyed_texts, once_per_row
 from shelfscope.llm.words import BARE, Words, ngram_hashes
 from shelfscope.plans.compose import union_all
 from shelfscope.plans.scratch import materialize, scratch_scope
@@ -29,9 +31,17 @@ MIN_CUE_DOCUMENTS, MIN_CUE_RATIO = 3, 20
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
 
 
-def train_tagger(
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The field, and the weights that turn its marginals into a document's score."""
+
+    tagger: Tagger
+    calibration: np.ndarray
+
+
+def train_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 3000, max_bytes: int = 8 * 2**20
-) -> Tagger:
+) -> ToxicityModel:
     """Fit the field to ``labels``: ``(doc_id, toxic)`` with 1 for toxic and 0 for clean.
 
     The sample holds at most ``max_documents`` whole texts and ``max_bytes`` of each class, chosen
@@ -40,25 +50,39 @@ def train_tagger(
     """
     texts, toxic = _without_near_copies(*_sample(docs, labels, max_documents, max_bytes))
     words = Words(texts, BARE)
-    return fit_tagger(words, derive_tags(words, toxic))
+    return fit_model(words, derive_tags(words, toxic), toxic)
+
+
+def fit_model(words: Words, tags: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    """Fit the field to a tag for each word, and the score to a label for each text."""
+    tagger = fit_tagger(words, tags)
+    if not tags.any():
+        return ToxicityModel(tagger, np.array([0, 0, tagger.bias]))
+    evidence, signs = _evidence(words, tagger.reader()(words)), np.where(toxic, 1, -1)
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = signs * (evidence @ weights)
+        slope = -(signs * _logistic(-margins)) @ evidence
+        return np.logaddexp(0, -margins).sum() + weights @ weights / 40, slope + weights / 20
+
+    return ToxicityModel(tagger, minimise(loss, np.zeros(3), steps=100))
 
 
-def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row with its ``toxicity`` from 0 to 1 and its ``toxic_spans``.
 
     A span is a longest run of words with marginals above one half, as ``(start, end)`` in
-    characters from 0, without the end. The score is the chance that any word is toxic, with the
-    marginals squared so that the faint doubts of a very long text do not add up. Null and empty
-    texts score 0. Only ``text`` is read, so repeated rows score alike.
+    characters from 0, without the end. A text of any length is read whole. Null and empty texts
+    score like a text without any toxic word. Only ``text`` is read, so repeated rows score alike.
     """
 
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        marginals = tagger.reader()
+        marginals = model.tagger.reader()
         for texts in columns:
             slices = (Words(texts[cut], BARE) for cut in cuts(texts))
-            yield pa.concat_arrays([_verdicts(words, marginals(words)) for words in slices])
+            yield pa.concat_arrays([_verdicts(w, marginals(w), model.calibration) for w in slices])
 
-    verdict = F.arrow_udf(judge, _VERDICT).asNondeterministic()("text")
+    verdict = once_per_row(judge, _VERDICT)("text")
     return (
         docs.drop("toxicity", "toxic_spans")
         .select(F.struct("*").alias("row"), verdict.alias("verdict"))
@@ -66,37 +90,48 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     )
 
 
-def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    scored = score_toxicity(docs.select("text", F.struct("*").alias("document")), tagger)
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("document")), model)
     return scored.where(F.col("toxicity") < threshold).select("document.*")
 
 
 def derive_tags(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Tag the words of toxic texts that have a cue: a feature too lopsided to be chance."""
+    """Tag the words of toxic texts that have a cue: a feature too lopsided to be chance.
+
+    The toxic texts that common cues leave unexplained are searched again by themselves, where
+    rarer cues stand out.
+    """
     owners = words.owners()
-    in_toxic = toxic[owners]
-    tags = np.zeros(len(words), bool)
-    if in_toxic.all() or not in_toxic.any():
-        return tags
-    chance = in_toxic.mean()
     _, examples, kinds = np.unique(words.hashes, return_index=True, return_inverse=True)
-    for of_kind in word_features(words, examples):
-        present, slots = np.unique(of_kind, return_inverse=True)
-        held, repeats = np.unique(owners << FEATURE_BITS | slots[kinds], return_counts=True)
-        slot, is_toxic = held & 2**FEATURE_BITS - 1, toxic[held >> FEATURE_BITS]
-        # Repeats within a text count, but far less than further texts do.
-        weight = np.minimum(1 + np.log(repeats), 2)
-        pro, contra = np.bincount(slot, weight * is_toxic), np.bincount(slot, weight * ~is_toxic)
-        purity = np.clip(pro / (pro + contra), 1e-9, 1 - 1e-9)
-        evidence = pro * np.log(purity / chance) + contra * np.log((1 - purity) / (1 - chance))
-        cues = (
-            (np.bincount(slot, is_toxic) >= MIN_CUE_DOCUMENTS)
-            & (pro / chance >= MIN_CUE_RATIO * contra / (1 - chance))
-            & (evidence >= np.log(len(present)))
-        )
-        tags |= cues[slots][kinds]
-    return tags & in_toxic
+    features = word_features(words, examples)
+    tags, unexplained = np.zeros(len(words), bool), toxic.copy()
+    for _ in range(2):
+        searched = (unexplained | ~toxic)[owners]
+        if words.counts[unexplained].any() and words.counts[~toxic].any():
+            for of_kind in features:
+                cues = _cues(of_kind[kinds[searched]], owners[searched], toxic)
+                tags |= np.isin(of_kind, cues)[kinds] & toxic[owners]
+        unexplained[owners[tags]] = False
+    return tags
+
+
+def _cues(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The features whose log likelihood ratio outweighs the number of features that were tried."""
+    chance = toxic[owners].mean()
+    held, repeats = np.unique(features * len(toxic) + owners, return_counts=True)
+    feature, is_toxic = held // len(toxic), toxic[held % len(toxic)]
+    heads = run_heads(feature)
+    # Repeats within a text count, but far less than further texts do.
+    weight = np.minimum(1 + np.log(repeats), 2)
+    pro, contra = (np.add.reduceat(weight * side, heads) for side in (is_toxic, ~is_toxic))
+    purity = np.clip(pro / (pro + contra), 1e-9, 1 - 1e-9)
+    evidence = pro * np.log(purity / chance) + contra * np.log((1 - purity) / (1 - chance))
+    return feature[heads][
+        (np.add.reduceat(is_toxic, heads, dtype=np.int64) >= MIN_CUE_DOCUMENTS)
+        & (pro / chance >= MIN_CUE_RATIO * contra / (1 - chance))
+        & (evidence >= np.log(len(heads)))
+    ]
 
 
 def _sample(
@@ -139,10 +174,20 @@ def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array,
     return texts.filter(kept), toxic[kept]
 
 
-def _verdicts(words: Words, marginals: np.ndarray) -> pa.StructArray:
+def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """Marginals are squared, so that the faint doubts of a very long text do not add up."""
+    expected = np.bincount(words.owners(), marginals**2, len(words.counts))
+    density = 100 * expected / np.maximum(words.counts, 100)
+    return np.column_stack([np.log1p(expected), np.log1p(density), np.ones(len(expected))])
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
+def _verdicts(words: Words, marginals: np.ndarray, calibration: np.ndarray) -> pa.StructArray:
     owners, texts = words.owners(), len(words.counts)
-    doubt = np.log1p(-np.minimum(marginals**2, 1 - 1e-16))
-    scores = np.abs(np.expm1(np.bincount(owners, doubt, texts), dtype=np.float64))
+    scores = _logistic((_evidence(words, marginals) * calibration).sum(axis=1))
 
     toxic = np.flatnonzero(marginals > 0.5)
     heads = run_heads(toxic - np.arange(len(toxic)) + owners[toxic])
