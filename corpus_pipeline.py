@@ -20,8 +20,8 @@ from shelfscope.plans.scratch import distil
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a tagger fitted to ``labels`` finds toxic. Null and empty texts stay."""
-    tagger = toxicity.train_tagger(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, tagger)
+    model = toxicity.train_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
