@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs import exchange, maintenance, quality, reporting
-from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps
+from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps, repair_dumps
 from shelfscope.operators import dump_checks, parsing
-from shelfscope.plans.scratch import materialize_counting, scratch_scope
+from shelfscope.operators.reconciliation import store_differences
+from shelfscope.plans.scratch import materialize_counting, scratch_scope, write_table
 from shelfscope.schema import DELETE_REQUESTS
 from shelfscope.session import build_session
 from shelfscope.sources.csv_files import read_csv, write_csv
@@ -27,6 +28,7 @@ _OPTIONS = {
     "input": {"help": "a dump file, a folder of dumps or a glob; plain or gzip"},
     "store": {"help": "the store's root folder"},
     "source": {"help": "a store's root folder, or a JDBC URL"},
+    "other": {"help": "a second store's root folder or JDBC URL"},
     "output": {"help": "the folder to write to"},
     "url": {"help": "a JDBC URL; credentials come from spark.shelfscope.jdbc.* settings"},
     "statement": {"help": "SQL over the store tables, with :name markers"},
@@ -40,6 +42,7 @@ _OPTIONS = {
     },
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per insert"},
+    "--max-rows": {"type": int, "default": maintenance.FILE_ROWS, "help": "rows per file"},
     "--keep": {"action": "store_true", "help": "keep the tables and add only absent rows"},
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
 }
@@ -64,9 +67,18 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> int:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load dumps into a store."""
     options = LoadOptions(OnFault(args.on_fault))
-    written = load_dumps(spark, args.input, args.store, args.load_id, options)
-    for table, rows in sorted(written.items()):
-        print(f"{table}: {rows} rows added")
+    _report_rows(load_dumps(spark, args.input, args.store, args.load_id, options))
+
+
+def insert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load dumps into a filled database; what is refused or set aside is kept in the store."""
+    database = Database.from_settings(spark, args.url)
+    _report_rows(exchange.load_into_database(args.input, database, args.store, args.batch_size))
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy dumps without their faulty records."""
+    repair_dumps(spark, args.input, args.output)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,7 +88,8 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the standard reports as CSV."""
-    exports = reporting.export_reports(_tables(spark, args.source), args.output, args.asin)
+    tables = _tables(spark, args.source, fetch_once=True)
+    exports = reporting.export_reports(tables, args.output, args.asin)
     for name, rows in exports.items():
         _preview(name, rows)
 
@@ -95,6 +108,14 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(not broken.isEmpty())
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the keys at which two copies of the catalogue differ; exits with 1 if there are any."""
+    differences = store_differences(_tables(spark, args.source), _tables(spark, args.other))
+    differences = write_table(differences, args.output)
+    _preview("differences", differences)
+    return int(not differences.isEmpty())
+
+
 def delete(spark: SparkSession, args: argparse.Namespace) -> None:
     """Delete products, customers and categories with all rows that point to them."""
     requests = read_csv(spark, args.requests, DELETE_REQUESTS.ddl)
@@ -104,7 +125,7 @@ def delete(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite scattered tables, and list the folders that are no longer in use."""
     store = Store.open(spark, args.store)
-    maintenance.compact(store)
+    maintenance.compact(store, max_rows=args.max_rows)
     print(*store.unused_folders(), sep="\n")
 
 
@@ -124,12 +145,15 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int | None], Sequen
     create: ["store"],
     validate: ["input", "--output"],
     load: ["input", "store", "--load-id", "--on-fault"],
+    insert: ["input", "url", "store", "--batch-size"],
+    repair: ["input", "output"],
     watch: ["input", "store", "--every"],
     report: ["source", "output", "--asin"],
     sql: ["source", "statement", "--param", "--output"],
     audit: ["source", "output"],
+    reconcile: ["source", "other", "output"],
     delete: ["store", "requests"],
-    compact: ["store"],
+    compact: ["store", "--max-rows"],
     export: ["source", "output"],
     publish: ["store", "url", "--batch-size", "--keep"],
 }
@@ -152,12 +176,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return args.command(spark, args) or 0
 
 
-def _tables(spark: SparkSession, source: str) -> Tables:
+def _tables(spark: SparkSession, source: str, fetch_once: bool = False) -> Tables:
     if source.startswith("jdbc:"):
-        return Database.from_settings(spark, source).tables()
+        database = Database.from_settings(spark, source)
+        return database.snapshot() if fetch_once else database.tables()
     return Store.open(spark, source).tables()
 
 
+def _report_rows(written: dict[str, int]) -> None:
+    for table, rows in sorted(written.items()):
+        print(f"{table}: {rows} rows added")
+
+
 def _preview(title: str, rows: DataFrame) -> None:
     print(title)
     rows.show(PREVIEW_ROWS, truncate=60)

@@ -33,8 +33,13 @@ from shelfscope.operators.dump_checks import checked_records, dump_faults
 from shelfscope.operators.parsing import RECORD_KEY
 from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import is_small, lookup
-from shelfscope.plans.scratch import scratch_scope
-from shelfscope.sources.dump_files import DumpLines, read_dump_files
+from shelfscope.plans.scratch import materialize, scratch_scope
+from shelfscope.sources.dump_files import (
+    DumpLines,
+    fingerprint_files,
+    read_dump_files,
+    write_dump_files,
+)
 from shelfscope.sources.store import Change, Rows, Store
 
 log = logging.getLogger(__name__)
@@ -56,6 +61,10 @@ class OnFault(Enum):
 class FaultyDumpError(ValueError):
     """A load that was to be complete or nothing met a fault, and has written nothing."""
 
+    def __init__(self, faults: DataFrame):
+        super().__init__(f"the dumps have faults, such as {faults.take(5)}")
+        self.faults = faults
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -84,15 +93,16 @@ def load_dumps(
     """Load the dumps at ``input_path`` and return the number of rows written to each table.
 
     A load with a ``load_id`` can be restarted under that id: it skips the writes that it has
-    finished, and does nothing once it is committed. The same files under a new id are a new
-    load, which appends their reviews again.
+    finished, unless its files or options have changed since, and does nothing once it is
+    committed. The same files under a new id are a new load, which appends their reviews again.
     """
     store = Store(spark, store_root)
     name = None if load_id is None else f"load {load_id}"
     if name and store.has_applied(name):
         log.info("%s is already finished", name)
         return {}
-    change = store.change(name)
+    inputs = f"{fingerprint_files(spark, input_path)} {options}" if name else ""
+    change = store.change(name, inputs=inputs)
     write_load(change, read_dump_files(spark, input_path), options, on_progress)
     change.commit()
     log.info("rows written: %s", change.row_counts)
@@ -104,8 +114,11 @@ def write_load(
     lines: DumpLines,
     options: LoadOptions = LoadOptions(),
     on_progress: Callable[[str], None] = log.info,
-) -> None:
-    """Write everything that the dump ``lines`` add to a store; the caller commits."""
+) -> DataFrame:
+    """Write everything that the dump ``lines`` add to a store; the caller commits.
+
+    Returns the parsed lines, which can be read until then.
+    """
     with scratch_scope(change.store.spark):
         load = _Load(change, lines, options)
         on_progress(VALIDATED)
@@ -114,6 +127,17 @@ def write_load(
         load.write_children()
         load.write_accounts()
         on_progress(ALL_WRITTEN)
+    return load.parsed
+
+
+def repair_dumps(spark: SparkSession, input_path: str, folder: str) -> None:
+    """Copy dumps to a folder without their faulty records and preambles, and change no other."""
+    with scratch_scope(spark):
+        lines = materialize(parsing.place_lines(read_dump_files(spark, input_path)), "lines")
+        records = checked_records(parsing.with_review_fields(lines))
+        faults = materialize(dump_faults(records), "faults")
+        sound = lookup(lines, faults, RECORD_KEY, "left_anti", salt=False)
+        write_dump_files(sound.select("file_name", "line_no", "line_text"), folder)
 
 
 class _Load:
@@ -123,10 +147,10 @@ class _Load:
         self.change = change
         self.options = options
         self.quarantines = options.on_fault is OnFault.QUARANTINE_RECORD
-        parsed = change.stage("parsed_lines", lambda: self._parse(lines))
+        self.parsed = parsed = change.stage("parsed_lines", lambda: self._parse(lines))
         self.all_records = change.stage("records", lambda: checked_records(parsed))
-        if options.on_fault is OnFault.FAIL and (faults := dump_faults(self.all_records).take(5)):
-            raise FaultyDumpError(f"the dumps have faults, such as {faults}")
+        if options.on_fault is OnFault.FAIL and not dump_faults(self.all_records).isEmpty():
+            raise FaultyDumpError(dump_faults(self.all_records))
         left_out = self._quarantine(parsed) if self.quarantines else self._refuse()
         self.records = self._without(left_out, self.all_records, "sound_records")
         self.lines = self._without(left_out, parsed, "sound_lines")
@@ -162,7 +186,7 @@ class _Load:
 
     def _without(self, left_out: DataFrame, rows: DataFrame, step: str) -> DataFrame:
         """The rows to load. If finding them takes a shuffle, it is done once for all tables."""
-        kept = partial(lookup, rows, left_out, left_out.columns, "left_anti")
+        kept = partial(lookup, rows, left_out, left_out.columns, "left_anti", salt=False)
         return kept() if is_small(left_out) else self.change.stage(step, kept)
 
     def write_parents(self) -> None:
@@ -193,16 +217,19 @@ class _Load:
 
         # Few ASINs lack a product, so testing against them saves shuffling the rows by ASIN.
         unknown = self.change.stage("unknown_asins", lambda: self._unknown_asins(products))
-        placed = partial(lookup, table=unknown, on="asin", how="left_anti")
-        orphaned = partial(lookup, table=unknown, on="asin", how="left_semi")
+        placed, orphaned = (
+            partial(lookup, table=unknown, on="asin", how=how, keys_from=self.lines)
+            for how in ("left_anti", "left_semi")
+        )
+        stored_reviews = placed(reviews)
         children: dict[str, Rows] = {
-            "reviews": lambda: normalize.new_reviews(
-                placed(reviews), ["file_name", "line_no"], self.change.last_id("reviews")
+            "reviews": lambda: normalize.new_dump_reviews(
+                stored_reviews, self.change.last_id("reviews")
             ),
             "product_categories": lambda: normalize.new_product_categories(
                 stored["product_categories"], placed(tags), parents["categories"]
             ),
-            "customers": lambda: normalize.new_customers(stored["customers"], placed(reviews)),
+            "customers": lambda: normalize.new_customers(stored["customers"], stored_reviews),
             "similar_products": lambda: normalize.new_links(
                 stored["similar_products"], links, products
             ),

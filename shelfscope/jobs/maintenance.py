@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.operators.deletion import doomed_keys, surviving_rows
 from shelfscope.operators.integrity import dangling_keys
 from shelfscope.operators.normalize import conform
 from shelfscope.operators.upserts import without_repeats
-from shelfscope.plans.compose import union_all
-from shelfscope.schema import CHILD_TABLES, PARENT_TABLES, STORE_TABLES, Table
+from shelfscope.plans.compose import run_together, union_all
+from shelfscope.plans.joins import lookup
+from shelfscope.plans.ordering import number_rows
+from shelfscope.schema import CHILD_TABLES, PARENT_TABLES, REVIEWS, STORE_TABLES, Table
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import Tables
 
+FILE_ROWS = 10_000_000
+
 
 class DanglingKeyError(RuntimeError):
     """A change was not committed because rows would point to a parent that does not exist."""
@@ -39,7 +46,7 @@ def cascade_delete(store: Store, requests: DataFrame) -> DataFrame:
     earlier version stay until they are removed; see ``Store.unused_folders``.
     """
     change = store.change()
-    before = change.before
+    before = change.before_in_full
     doomed = change.stage("doomed_keys", doomed_keys(requests, before["categories"]))
     change.write_together(
         replace={
@@ -61,23 +68,37 @@ def cascade_delete(store: Store, requests: DataFrame) -> DataFrame:
 def remove_repeated_reviews(store: Store) -> DataFrame:
     """Keep each review once; returns the repaired table with the former number of ``copies``."""
     change = store.change()
-    repaired = change.replace("reviews", without_repeats(change.before["reviews"]))
+    repaired = change.replace("reviews", without_repeats(change.before_in_full["reviews"]))
     change.commit()
-    return repaired
+    return repaired.select(*REVIEWS.columns, "copies")
 
 
-def compact(store: Store) -> None:
-    """Rewrite the catalogue tables that many small loads have scattered, in ranges of their ASIN.
+def compact(store: Store, tables: Sequence[Table] | None = None, max_rows: int = FILE_ROWS) -> None:
+    """Rewrite tables in ranges of their ASIN; by default those that several writes have scattered.
 
-    A report on one product then opens only the few files that hold it. The table's key completes
-    the range, so even the most reviewed product is shared among tasks.
+    No file holds more than ``max_rows`` rows, and there are fewer than twice as many files as that
+    demands. A report on one product then opens only the few that hold it. The table's key completes
+    the range, so even the most reviewed product is shared among tasks. Every column is kept.
     """
     change = store.change()
 
-    def in_ranges(table: Table) -> DataFrame:
+    def rewrite(table: Table) -> None:
+        rows = change.before_in_full[table.name]
         leading = ["asin"] if "asin" in table.columns and "asin" not in table.key else []
-        return change.before[table.name].repartitionByRange(*leading, *table.key)
+        ranges = max(math.ceil(rows.count() / max_rows), 1)
+        change.replace(table.name, rows.repartitionByRange(ranges, *leading, *table.key), max_rows)
 
-    scattered = [table for table in STORE_TABLES if change.folder_count(table.name) > 1]
-    change.write_together(replace={table.name: in_ranges(table) for table in scattered})
+    if tables is None:
+        tables = [table for table in STORE_TABLES if change.folder_count(table.name) > 1]
+    run_together(store.spark, [partial(rewrite, table) for table in tables])
     change.commit()
+
+
+def rows_by_file(store: Store, table: Table) -> DataFrame:
+    """A table's full rows with the ``file_no`` that holds each, files numbered by their ASINs."""
+    rows = store.full_tables_of(store.listing())[table.name]
+    rows = rows.withColumn("file", F.col("_metadata.file_path") if rows.inputFiles() else F.lit(""))
+    spans = rows.groupBy("file").agg(F.min("asin").alias("first"), F.max("asin").alias("last"))
+    numbered = number_rows(spans, ["first", "last", "file"], "file_no")
+    files = numbered.selectExpr("file", "int(file_no) AS file_no")
+    return lookup(rows, files, "file", salt=False).drop("file")

@@ -68,7 +68,7 @@ def merge_products(
 def upsert_products(store: Store, staged: DataFrame) -> DataFrame:
     """Give every product its latest title, group and rank; returns all with their ``action``."""
     change = store.change()
-    stored = change.before["products"]
+    stored = change.before_in_full["products"]
     screened = normalize.screen_products(staged)
     with scratch_scope(store.spark):
         latest = upserts.latest_products(stored, accepted(screened))
@@ -120,8 +120,8 @@ def upsert_reviews(store: Store, staged: DataFrame) -> DataFrame:
     screened = normalize.screen_reviews(staged, stored["products"])
 
     def merged() -> DataFrame:
-        last_id = change.last_id("reviews")
-        return upserts.upsert_reviews(stored["reviews"], accepted(screened), last_id)
+        reviews, last_id = change.before_in_full["reviews"], change.last_id("reviews")
+        return upserts.upsert_reviews(reviews, accepted(screened), last_id)
 
     with scratch_scope(store.spark):
         change.write_together(

@@ -108,6 +108,18 @@ def product_holdings(tables: Tables) -> DataFrame:
     return holdings
 
 
+def tag_lists(tables: Tables) -> DataFrame:
+    """Per product that has any, its category names in order as ``tags``."""
+    named = lookup(tables["product_categories"], tables["categories"], "category_id")
+    return named.groupBy("asin").agg(F.expr("sort_array(collect_list(category_name)) AS tags"))
+
+
+def mark_new_products(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """Rows about products, with ``is_new`` for the ASINs that ``before`` does not have."""
+    stored = before.selectExpr("asin", "false AS is_new")
+    return rows.join(stored, "asin", "left").fillna(True, ["is_new"])
+
+
 def mark_new(after: DataFrame, before: DataFrame) -> DataFrame:
     """The distinct rows of a table that has only grown; ``is_new`` marks those that it gained."""
     both = after.withColumn("is_new", F.lit(True)).union(before.withColumn("is_new", F.lit(False)))

@@ -38,4 +38,4 @@ def surviving_rows(tables: Tables, table: Table, doomed: DataFrame) -> DataFrame
     for column, doomed_column in pointers or [(table.key[0], table.key[0])]:
         keys = doomed.select(F.col(doomed_column).alias(column)).dropna()
         survivors = lookup(survivors, keys, column, "left_anti", keys_from=rows)
-    return survivors.select(*table.columns)
+    return survivors.select(*rows.columns)

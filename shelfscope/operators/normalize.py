@@ -15,7 +15,7 @@ from shelfscope.functions.text import or_default
 from shelfscope.functions.validity import product_problem, review_problem
 from shelfscope.plans.first_come import first_come_winners
 from shelfscope.plans.joins import is_small, lookup
-from shelfscope.plans.ordering import number_rows
+from shelfscope.plans.ordering import number_lines, number_rows
 from shelfscope.plans.scratch import materialize
 from shelfscope.schema import (
     CATEGORIES,
@@ -82,7 +82,7 @@ def new_products(stored: DataFrame, records: DataFrame, order: Sequence[str]) ->
     """The records that, taken in ``order``, find both their id and their ASIN free."""
     free = records
     for key in PRODUCT_KEYS:
-        free = lookup(free, stored.select(key), key, "left_anti", keys_from=records)
+        free = lookup(free, stored.select(key), key, "left_anti", keys_from=records, salt=False)
     return fill_defaults(conform(first_come_winners(free, PRODUCT_KEYS, order), PRODUCTS, *order))
 
 
@@ -108,7 +108,7 @@ def flag_links(links: DataFrame, products: DataFrame) -> DataFrame:
     flagged = links.select("asin", "similar_asin")
     for end in ("asin", "similar_asin"):
         known = products.selectExpr(f"asin AS {end}", f"true AS has_{end}")
-        flagged = lookup(flagged, known, end, "left", keys_from=links)
+        flagged = lookup(flagged, known, end, "left", keys_from=links, salt=False)
     return flagged.selectExpr(
         "asin", "similar_asin", "has_asin IS NOT NULL AND has_similar_asin IS NOT NULL AS is_whole"
     )
@@ -138,10 +138,17 @@ def new_reviews(
     return conform(numbered.withColumn("review_time", F.lit(REVIEW_TIME)), REVIEWS, *provenance)
 
 
+def new_dump_reviews(reviews: DataFrame, last_id: int) -> DataFrame:
+    """Reviews from dumps as rows of the reviews table, numbered in file order."""
+    lines = reviews.select("file_name", "line_no", "review_time", *REVIEW_FIELDS)
+    return conform(number_lines(lines, "review_id", last_id), REVIEWS)
+
+
 def absent(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``stored``, a table with the same columns, does not hold."""
     if is_small(stored):
         return rows.distinct().join(stored, rows.columns, "left_anti")
     # Once written, the rows have a known size, and Spark cannot move the join below their
     # deduplication, where all copies of a frequent row would meet in one task.
-    return lookup(materialize(rows.distinct(), "offered"), stored, rows.columns, "left_anti")
+    offered = materialize(rows.distinct(), "offered")
+    return lookup(offered, stored, rows.columns, "left_anti", salt=False)

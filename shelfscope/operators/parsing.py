@@ -25,25 +25,32 @@ def locate_lines(lines: DumpLines) -> DataFrame:
     Returns ``file_name``; ``line_no`` and ``record_no``, from 1 in each file, with record 0 for
     the preamble; the stripped ``text`` and its ``label``; and ``asin``, the value of the nearest
     ASIN line above in the same record.
+    """
+    return place_lines(lines).where("text <> ''").drop("line_text")
+
+
+def place_lines(lines: DumpLines) -> DataFrame:
+    """Like :func:`locate_lines`, but with the empty lines and each line's ``line_text`` as it is.
 
     This is a prefix scan in two levels: a window inside each block, and one over a single summary
-    row per block, which tells the block what comes before it in its file.
+    row per block, which tells the block what comes before it in its file. Both read the same
+    shuffle, so the text is scanned once, and a task that inflates a file has nothing else to do.
     """
+    blocks = lines.rows.repartition("block")
     so_far = "OVER (PARTITION BY block, source ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    # Shuffling first leaves the task that reads an unsplittable file nothing else to do.
     return (
-        _marked(lines.rows.repartition("block", "source"), strip("line_text"))
+        _marked(blocks.withColumn("source", F.xxhash64(*lines.source)), strip("line_text"))
         .selectExpr(
             "block",
             "source",
             "label",
             "text",
+            "line_text",
             f"row_number() {so_far} AS lines_so_far",
             f"count_if(opens) {so_far} AS records_so_far",
             f"last(mark, true) {so_far} AS last_mark",
         )
-        .where("text <> ''")
-        .join(_before_blocks(lines), ["block", "source"])
+        .join(_before_blocks(blocks, lines), ["block", "source"])
         .selectExpr(
             "file_name",
             "lines_before + lines_so_far AS line_no",
@@ -51,6 +58,7 @@ def locate_lines(lines: DumpLines) -> DataFrame:
             "label",
             "text",
             "coalesce(last_mark, mark_before).asin AS asin",
+            "line_text",
         )
     )
 
@@ -67,7 +75,7 @@ def _marked(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _before_blocks(lines: DumpLines) -> DataFrame:
+def _before_blocks(blocks: DataFrame, lines: DumpLines) -> DataFrame:
     """Per block: its file, how many lines and records precede it there, and their last mark."""
     raw = F.col("line_text")
     may_mark = raw.contains(grammar.ID) | raw.contains(grammar.ASIN)
@@ -76,16 +84,17 @@ def _before_blocks(lines: DumpLines) -> DataFrame:
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     return (
-        _marked(lines.rows, F.when(may_mark, strip("line_text")))
-        .groupBy("block", "source")
+        _marked(blocks, F.when(may_mark, strip("line_text")))
+        .groupBy("block", *lines.source)
         .agg(
-            F.first(lines.origin).alias("origin"),
+            F.expr("min(line_no) AS line_no"),
             F.expr("count(*) AS lines"),
             F.expr("count_if(opens) AS records"),
             # A block bounds this list, and max() of a struct would sort all lines first.
             F.expr("array_max(collect_list(mark)) AS mark"),
         )
-        .select("*", "origin.*")
+        .withColumns({"origin": lines.origin, "source": F.xxhash64(*lines.source)})
+        .select("block", "source", "lines", "records", "mark", "origin.*")
         .selectExpr(
             "block",
             "source",
@@ -164,7 +173,7 @@ def explode_paths(paths: DataFrame) -> DataFrame:
 def extract_tags(located: DataFrame, records: DataFrame) -> DataFrame:
     """Every level of every path under the ASIN of its record, which may stand below the path."""
     asins = records.select(*RECORD_KEY, "asin")
-    return explode_paths(lookup(extract_paths(located).drop("asin"), asins, RECORD_KEY))
+    return explode_paths(lookup(extract_paths(located).drop("asin"), asins, RECORD_KEY, salt=False))
 
 
 def extract_sound_tags(located: DataFrame, records: DataFrame) -> DataFrame:

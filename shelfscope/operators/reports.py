@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.plans.joins import join_selection, lookup
+from shelfscope.plans.joins import is_small, join_selection, lookup
 from shelfscope.plans.ranking import top_per_group
 
 REVIEW_COLUMNS = ("review_date", "customer_id", "rating", "votes", "helpful")
@@ -110,14 +110,15 @@ def best_ranked(products: DataFrame, group: str, limit: int) -> DataFrame:
 
 def most_helpful_products(reviews: DataFrame, products: DataFrame, limit: int) -> DataFrame:
     """The products with the highest mean helpful votes over ``reviews``, and their review count."""
-    return (
-        reviews.groupBy("asin")
-        .agg(F.count("*").alias("review_count"), F.avg("helpful").alias("avg_helpful"))
-        .join(products, "asin")
-        .select("asin", "title", "review_count", "avg_helpful")
-        .orderBy(F.desc("avg_helpful"), "asin")
-        .limit(limit)
+    order = F.desc("avg_helpful"), "asin"
+    means = reviews.groupBy("asin").agg(
+        F.count("*").alias("review_count"), F.avg("helpful").alias("avg_helpful")
     )
+    if not is_small(products):
+        # Only the winners, at most ``limit``, fetch their titles, so no title is shuffled.
+        means = F.broadcast(means.join(products, "asin", "left_semi").orderBy(*order).limit(limit))
+    titled = means.join(products, "asin").select("asin", "title", "review_count", "avg_helpful")
+    return titled.orderBy(*order).limit(limit)
 
 
 def category_helpful_totals(reviews: DataFrame, product_categories: DataFrame) -> DataFrame:

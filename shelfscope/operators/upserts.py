@@ -46,7 +46,7 @@ def upsert_products(stored: DataFrame, latest: DataFrame) -> DataFrame:
     incoming = conform(latest, PRODUCTS)
     return _refreshed(
         stored.alias("old").join(incoming.alias("new"), "asin", "full"),
-        ["coalesce(old.product_id, new.product_id) AS product_id", "asin"],
+        ["coalesce(old.product_id, new.product_id) AS product_id", "asin", *_provenance(stored)],
         ["title", "product_group", "salesrank"],
     )
 
@@ -63,13 +63,19 @@ def upsert_reviews(stored: DataFrame, staged: DataFrame, last_id: int) -> DataFr
     counts = latest.selectExpr(*identity, "struct(int(votes) votes, int(helpful) helpful) AS new")
     refreshed = _refreshed(
         lookup(stored, counts, identity, "left").withColumn("old", F.struct("votes", "helpful")),
-        ["review_id", "review_time", *identity],
+        ["review_id", "review_time", *identity, *_provenance(stored)],
         ["votes", "helpful"],
     )
     matched = join_selection(stored.select(*identity), latest.select("seq", *identity), identity)
     unseen = latest.join(matched.select("seq").distinct(), "seq", "left_anti")
     inserted = new_reviews(unseen, ["seq"], last_id).withColumn("action", F.lit("inserted"))
-    return union_all([conform(refreshed, REVIEWS, "action"), inserted])
+    return union_all([conform(refreshed, REVIEWS, "action", *_provenance(stored)), inserted])
+
+
+def _provenance(stored: DataFrame) -> list[str]:
+    """The columns beyond the declared ones, except those that each rewrite states anew."""
+    known = {*PRODUCTS.columns, *REVIEWS.columns, "action", "copies"}
+    return [name for name in stored.columns if name not in known]
 
 
 def _refreshed(pairs: DataFrame, kept: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -86,12 +92,13 @@ def _refreshed(pairs: DataFrame, kept: Sequence[str], values: Sequence[str]) ->
 
 def without_repeats(reviews: DataFrame) -> DataFrame:
     """Each review once, under its lowest id, with the number of its ``copies``."""
+    carried = ["review_time", *_provenance(reviews)]
     return (
         reviews.groupBy(*REVIEW_FIELDS)
         .agg(
             F.expr("min(review_id) AS review_id"),
-            F.expr("min_by(review_time, review_id) AS review_time"),
+            *(F.min_by(name, "review_id").alias(name) for name in carried),
             F.expr("count(*) AS copies"),
         )
-        .select(*REVIEWS.columns, "copies")
+        .select(*REVIEWS.columns, "copies", *_provenance(reviews))
     )

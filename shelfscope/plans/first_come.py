@@ -4,10 +4,10 @@ A row wins unless an earlier *winner* holds one of its keys. Losers block nothin
 ``(1, A), (1, B), (2, B)`` the first and the third win. Deduplicating by one key after the other
 gets this wrong, and such chains can be of any length.
 
-Each pass sorts the contested rows into ranges of arrival and settles all ranges in parallel. A
-row stays open only if its fate hangs on a row of an earlier range. The first range always
-settles completely, so a chain needs one pass per ``range_rows`` rows rather than one per link,
-and input without conflicts never leaves the JVM.
+Ordinary conflicts are settled by aggregates: only the first row with the same keys can win, it
+does if it is first on each key, and its rivals then lose. What remains are real chains. Those are
+sorted into ranges of arrival, which are walked in parallel. A row stays open only if its fate hangs
+on an earlier range, so a chain needs one pass per ``range_rows`` rows rather than one per link.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize_counting
 
 RANGE_ROWS = 1_000_000
@@ -34,39 +33,42 @@ def first_come_winners(
     ``order`` identifies a row, and no key is null.
     """
     arrivals = rows.withColumn("_arrival", F.struct(*order))
-    pending = arrivals.select("_arrival", *keys)
-    winners, ranges = [], None
+    claims = arrivals.groupBy(*keys).agg(F.min("_arrival").alias("_arrival"))
+    leads = " AND ".join(f"first_{key}" for key in keys)
+    judged = _with_firsts(claims, keys).selectExpr("_arrival", *keys, f"{leads} AS won")
+    winners = []
     while True:
-        judged = _judge(pending, keys, ranges)
         verdicts, still_open = materialize_counting(judged, "claims", "won IS NULL")
         winners.append(verdicts.where("won"))
         if not still_open:
             break
-        ranges = math.ceil(still_open / range_rows)
         pending = verdicts.where("won IS NULL").drop("won")
         for key in keys:
-            pending = lookup(pending, winners[-1].select(key), key, "left_anti")
+            pending = pending.join(winners[-1].select(key), key, "left_anti")
+        judged = _walk(pending, keys, ranges=math.ceil(still_open / range_rows))
     won = union_all(winners).select("_arrival")
     return arrivals.join(won, "_arrival", "left_semi").drop("_arrival")
 
 
-def _judge(pending: DataFrame, keys: Sequence[str], ranges: int | None) -> DataFrame:
-    """One pass: add ``won``, null where it needs another. Spark sizes the first pass's ranges."""
-    marked = pending.withColumn("won", F.lit(True))
+def _with_firsts(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``first_<key>``: true or null. Joining on the arrival keeps hot keys spread."""
+    marked = claims
     for key in keys:
-        # Only a key's first row gets the count. Joining on the arrival keeps hot keys spread.
-        firsts = pending.groupBy(key).agg(
-            F.min("_arrival").alias("_arrival"), F.count("*").alias(f"{key}_claims")
-        )
-        marked = marked.join(firsts.drop(key), "_arrival", "left")
-    unrivalled = " AND ".join(f"{key}_claims <=> 1" for key in keys)
-    settled = (
-        marked.where(f"NOT ({unrivalled})")
-        .repartitionByRange(*([ranges] if ranges else []), "_arrival")
-        .sortWithinPartitions("_arrival")
-        .mapInArrow(_range_settler(list(keys)), marked.schema.toNullable())
-    )
-    return marked.where(unrivalled).unionByName(settled).select("_arrival", *keys, "won")
+        firsts = claims.groupBy(key).agg(F.min("_arrival").alias("_arrival"))
+        flags = firsts.selectExpr("_arrival", f"true AS first_{key}")
+        marked = marked.join(flags, "_arrival", "left")
+    return marked
+
+
+def _walk(pending: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
+    """One pass along the chains: add ``won``, null where it needs another."""
+    if ranges == 1:
+        marked = pending.withColumns({f"first_{key}": F.lit(True) for key in keys}).repartition(1)
+    else:
+        marked = _with_firsts(pending, keys).repartitionByRange(ranges, "_arrival")
+    marked = marked.withColumn("won", F.lit(True)).sortWithinPartitions("_arrival")
+    walked = marked.mapInArrow(_range_settler(list(keys)), marked.schema.toNullable())
+    return walked.select("_arrival", *keys, "won")
 
 
 def _range_settler(keys: list[str]) -> Callable[[Iterator], Iterator]:
@@ -78,7 +80,7 @@ def _range_settler(keys: list[str]) -> Callable[[Iterator], Iterator]:
 
         def verdict(row: dict) -> bool | None:
             worst = max(
-                states.setdefault((key, row[key]), free if row[f"{key}_claims"] else unsure)
+                states.setdefault((key, row[key]), free if row[f"first_{key}"] else unsure)
                 for key in keys
             )
             if worst == taken:

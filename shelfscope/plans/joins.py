@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from shelfscope.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.02
-# A key counts as hot from half a shuffle partition's fair share, kept within these shares.
-HOT_SHARE_RANGE = (0.001, 0.05)
-MAX_BROADCAST_ROWS = 500_000
+# A key counts as hot from half a shuffle partition's fair share, and in any case from this one.
+ALWAYS_HOT_SHARE = 0.05
 
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
@@ -25,8 +24,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def lookup(
@@ -35,6 +33,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    salt: bool = True,
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` that has few rows per key.
 
@@ -45,14 +44,15 @@ def lookup(
       Adaptive skew handling cannot do that when a side is an aggregate, as it often is here.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to
-    compute, pass as ``keys_from`` a table that has all its keys, about as often.
+    compute, pass as ``keys_from`` a table that has all its keys, about as often. Finding hot keys
+    takes a pass over it; ``salt=False`` saves that where keys are unique or both sides are plain.
     """
     keys = _names(on)
     source = rows if keys_from is None else keys_from
     if is_small(source):
         if how != "inner" and not is_small(table):
             table = table.join(source.select(*keys).distinct(), keys, "left_semi")
-    elif not is_small(table) and _hot_hashes(source, keys):
+    elif salt and not is_small(table) and _hot_hashes(source, keys):
         return _salted_join(rows, table, keys, how, heat(source, keys) > 0)
     return rows.join(table, keys, how)
 
@@ -63,11 +63,12 @@ def join_selection(
     """Join a large table to narrow rows that are usually, but not provably, few.
 
     Spark cannot tell how selective a filter is and would shuffle the whole table. The selection
-    is therefore counted, and broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows.
+    is therefore measured, and broadcast if its bytes are within the session's threshold.
     """
     if is_small(table) or is_small(selection):
         return table.join(selection, _names(on), how)
-    if selection.count() <= MAX_BROADCAST_ROWS:
+    row_bytes = F.octet_length(F.to_csv(F.struct("*"))) + 8 * (len(selection.columns) + 1)
+    if (selection.select(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_threshold(selection):
         return table.join(F.broadcast(selection), _names(on), how)
     return lookup(table, selection, on, how)
 
@@ -91,6 +92,10 @@ def partition_by_key(rows: DataFrame, key: str, is_hot: Column, spread_by: str)
     return rows.withColumn("_part", F.xxhash64(key, F.when(is_hot, salt))).repartition("_part")
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column
 ) -> DataFrame:
@@ -103,15 +108,14 @@ def _salted_join(
 
 
 def _hot_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    """The hashes of the hot keys: at most 1000, counted in a sample, the hottest last.
+    """The hashes of the hot keys: at most two per partition, found in a sample, the hottest last.
 
     A DataFrame is sampled once. A missed or a wrongly suspected key costs time but never changes
     a result.
     """
     known = _sampled.setdefault(rows, {})
     if tuple(keys) not in known:
-        lowest, highest = HOT_SHARE_RANGE
-        share = min(max(0.5 / shuffle_partitions(rows.sparkSession), lowest), highest)
+        share = min(0.5 / shuffle_partitions(rows.sparkSession), ALWAYS_HOT_SHARE)
         sample = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
         counts = sample.rollup("hash").count().orderBy(F.desc("count")).limit(int(1 / share) + 1)
         frequent = dict(counts.collect())

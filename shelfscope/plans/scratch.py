@@ -12,6 +12,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,16 +64,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and continue from the written table."""
-    return write_table(rows, scratch_path(rows.sparkSession, label), partition_by)
+    return write_table(rows, scratch_path(rows.sparkSession, label), partition_by, compression)
 
 
 def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -84,9 +89,14 @@ def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> D
 
 def materialize_counting(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows that meet ``where`` as they are written."""
+    return materialize_measuring(rows, label, f"count_if({where})")
+
+
+def materialize_measuring(rows: DataFrame, label: str, aggregate: str) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, and compute an SQL aggregate of the rows as they are written."""
     observation = Observation()
-    table = materialize(rows.observe(observation, F.expr(f"count_if({where}) AS rows")), label)
-    return table, observation.get["rows"]
+    table = materialize(rows.observe(observation, F.expr(aggregate).alias("figure")), label)
+    return table, observation.get["figure"]
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps
 from shelfscope.jobs.reporting import dumps_to_reports, stack_reports
-from shelfscope.operators.accounting import product_holdings
+from shelfscope.operators.accounting import mark_new_products, product_holdings
 from shelfscope.plans.scratch import new_path
 from shelfscope.queries.workspace import DEFAULT_ASIN, dump_folder, empty_store, store_copy
 from shelfscope.sources.store import Store
@@ -34,8 +34,7 @@ def load_dump_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dump_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dumps into a copy of the filled store; ``is_new`` marks the inserted products."""
     holdings = product_holdings(_load(store_copy(spark, data_dir), data_dir))
-    stored = read_table(spark, data_dir, "products").selectExpr("asin", "false AS is_new")
-    return holdings.join(stored, "asin", "left").fillna(True, ["is_new"])
+    return mark_new_products(holdings, read_table(spark, data_dir, "products"))
 
 
 def load_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

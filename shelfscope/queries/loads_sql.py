@@ -66,10 +66,22 @@ holdings AS (
 
 FIRST_LOAD = _load(False)
 
+LATER_LOAD_OF_SOUND_RECORDS = _load(True, "file_name, record_no")
+
 HOLDINGS_AFTER_FIRST_LOAD = f"{FIRST_LOAD} SELECT * EXCLUDE (is_new) FROM holdings"
 
 HOLDINGS_AFTER_LATER_LOAD = f"{_load(True)} SELECT * FROM holdings"
 
+DATABASE_AFTER_LATER_LOAD = f"""
+{_load(True)}
+SELECT asin, product_id, title, product_group, salesrank, is_new,
+       (SELECT coalesce(list(DISTINCT category_name ORDER BY category_name), [])
+        FROM final_tags t WHERE t.asin = h.asin) AS tags,
+       (SELECT count(DISTINCT similar_asin) FROM final_links l WHERE l.asin = h.asin) AS link_count,
+       review_count, reviewer_count
+FROM holdings h
+"""
+
 LOADED_REVIEWS = f"""
 {FIRST_LOAD}
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS review_id,

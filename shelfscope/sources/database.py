@@ -5,15 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfscope.plans.compose import run_together
 from shelfscope.plans.scratch import materialize, new_path
-from shelfscope.schema import RATING_RANGE, TABLES, TEXT_LIMITS, Table
+from shelfscope.schema import RATING_RANGE, STORE_TABLES, TABLES, TEXT_LIMITS, Table
 from shelfscope.session import runs_in_one_process
+from shelfscope.sources.files import unique_name
 from shelfscope.sources.tables import LazyTables, Tables
 
 log = logging.getLogger(__name__)
@@ -22,6 +26,7 @@ SETTINGS_PREFIX = "spark.shelfscope.jdbc."
 DEFAULT_BATCH_SIZE = 50_000
 
 _DERBY_LONGEST_VARCHAR = 32_672
+_TEXT_KEYS = ("asin", "similar_asin", "customer_id", "category_name")
 
 
 @dataclass(frozen=True)
@@ -29,19 +34,21 @@ class Database:
     """A JDBC database: PostgreSQL, or Derby as it comes with Spark.
 
     ``properties`` go to the connection (``user``, ``password``, ...). ``connections`` bounds how
-    many tasks read or write one table at a time.
+    many tasks read or write one table at a time. Tables lie in ``schema``, or in the default one.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    schema: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
         """The database at ``url`` or ``spark.shelfscope.jdbc.url``, else an :meth:`embedded` one.
 
-        Further settings with that prefix, such as ``user``, become connection properties.
+        ``connections`` and ``schema`` can be set under the same prefix. Further settings with it,
+        such as ``user``, become connection properties.
         """
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -50,7 +57,10 @@ class Database:
         }
         configured_url = settings.pop("url", None)
         url = url or configured_url
-        return cls(spark, url, settings) if url else cls.embedded(spark)
+        connections, schema = settings.pop("connections", None), settings.pop("schema", None)
+        database = cls(spark, url, settings) if url else cls.embedded(spark)
+        connections = int(connections or database.connections)
+        return replace(database, connections=connections, schema=schema)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -69,18 +79,29 @@ class Database:
         # Derby's writers contend for the same pages, so more than a few only slow it down.
         return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
+    def in_new_schema(self) -> Database:
+        """The same database, seen through a new and empty schema."""
+        schema = unique_name("shelfscope").replace("-", "_")
+        with self._statement() as statement:
+            statement.executeUpdate(f"CREATE SCHEMA {schema}")
+        return replace(self, schema=schema)
+
     def drop(self, tables: Sequence[Table]) -> None:
-        """Drop those of the tables, given parents first, that exist."""
+        """Drop those of the tables that exist; refuse if one that stays refers to any of them."""
         with self._statement() as statement:
-            for table in reversed(tables):
-                if _has_table(statement, table):
-                    statement.executeUpdate(f"DROP TABLE {table.name}")
+            present = [table for table in STORE_TABLES if self._has_table(statement, table)]
+            doomed = [table for table in present if table in tables]
+            for table in present:
+                if table not in doomed and any(key.parent in doomed for key in table.foreign_keys):
+                    raise ValueError(f"{table.name} refers to a table that would be dropped")
+            for table in reversed(doomed):
+                statement.executeUpdate(f"DROP TABLE {self._name(table)}")
 
     def create(self, tables: Sequence[Table], constraints: bool = True) -> None:
         """Create those of the tables, given parents first, that are missing."""
         with self._statement() as statement:
             for table in tables:
-                if not _has_table(statement, table):
+                if not self._has_table(statement, table):
                     for ddl in self.create_statements(table, constraints):
                         statement.executeUpdate(ddl)
 
@@ -90,9 +111,9 @@ class Database:
             f"{name} {self._column_type(name, data_type)}{' NOT NULL' * (name in table.required)}"
             for name, data_type in table.columns.items()
         ]
-        parts += _constraints(table) if constraints else []
-        index = f"CREATE INDEX {table.name}_key ON {table.name} ({table.key[0]})"
-        create = f"CREATE TABLE {table.name} ({', '.join(parts)})"
+        parts += self._constraints(table) if constraints else []
+        index = f"CREATE INDEX {table.name}_key ON {self._name(table)} ({table.key[0]})"
+        create = f"CREATE TABLE {self._name(table)} ({', '.join(parts)})"
         return [create] if constraints else [create, index]
 
     def insert(
@@ -114,20 +135,44 @@ class Database:
                 pending = self.absent_rows(table, rows)
 
     def absent_rows(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the database lacks, fixed now so that writing cannot change them."""
-        stored_keys = self.read(table).select(*table.key)
-        return materialize(rows.join(stored_keys, list(table.key), "left_anti"), "absent")
+        """The rows that clash with no stored one on any key, fixed before any is written."""
+        keys = [list(key) for key in table.unique_keys]
+        stored = materialize(self.read(table).select(*sum(keys, [])), "stored_keys")
+        for key in keys:
+            rows = rows.join(stored.select(*key), key, "left_anti")
+        return materialize(rows, "absent")
 
     def read(self, table: Table) -> DataFrame:
         """A table, read in disjoint ranges of its key; filters and columns are pushed down."""
+        ranges = self._key_ranges(table)
         rows = self.spark.read.jdbc(
-            self.url, table.name, predicates=self._key_ranges(table), properties=self._options()
+            self.url, self._name(table), predicates=ranges, properties=self._options()
         )
-        return rows.select(*table.columns).toDF(*table.columns)
+        return self._respell(rows.select(*table.columns).toDF(*table.columns), r"~\z", "")
 
     def tables(self) -> Tables:
+        """The tables, read from the database anew by every job that uses them."""
         return LazyTables(lambda name: self.read(TABLES[name]))
 
+    def snapshot(self, tables: Sequence[Table] = STORE_TABLES) -> dict[str, DataFrame]:
+        """Tables fetched once into the shared folder, for work that reads them several times."""
+        fetches = [partial(materialize, self.read(table), table.name) for table in tables]
+        return dict(zip((table.name for table in tables), run_together(self.spark, fetches)))
+
+    def highest_key(self, table: Table) -> int:
+        """The largest value of a table's numeric key, or 0 if it has no rows."""
+        with self._statement() as statement:
+            query = f"SELECT max({table.key[0]}) FROM {self._name(table)}"
+            return int(_first_value(statement, query) or 0)
+
+    def _name(self, table: Table) -> str:
+        return f"{self.schema}.{table.name}" if self.schema else table.name
+
+    def _respell(self, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+        """Derby ignores trailing blanks, so there a key that ends in a blank or ~ gains a ~."""
+        keys = [name for name in rows.columns if name in _TEXT_KEYS and self._is_derby]
+        return rows.withColumns({key: F.regexp_replace(key, pattern, replacement) for key in keys})
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
@@ -146,7 +191,7 @@ class Database:
         return "CLOB" if name == "title" else f"VARCHAR({_DERBY_LONGEST_VARCHAR})"
 
     def _write(self, table: Table, rows: DataFrame, batch_size: int) -> None:
-        parts = [rows.select(*table.columns)]
+        parts = [self._respell(rows.select(*table.columns), r"[ ~]\z", "$0~")]
         if self._is_derby and "review_time" in table.columns:
             # Spark binds a null text as a CLOB, which Derby refuses; omitting it stores null too.
             untimed = parts[0].where("review_time IS NULL").drop("review_time")
@@ -155,29 +200,61 @@ class Database:
             # Each connection fills its own stretch of the key's index, in order.
             ranges = part.repartitionByRange(self.connections, *table.key)
             writer = ranges.sortWithinPartitions(*table.key).write.option("batchsize", batch_size)
-            writer.jdbc(self.url, table.name, "append", self._options())
+            writer.jdbc(self.url, self._name(table), "append", self._options())
 
     def _key_ranges(self, table: Table) -> list[str]:
-        """Predicates that share out the rows evenly, each row once under any collation."""
-        column, bounds = table.key[0], []
+        """Predicates that share out the rows, each row once under any collation."""
+        column = table.key[0]
+        is_text = table.columns[column] == "string"
+        bounds = self._text_bounds(table) if is_text else self._number_bounds(table)
+        if not bounds:
+            return ["1 = 1"]
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
+        return [f"{column} < {bounds[0]}", *inner, f"{column} >= {bounds[-1]}"]
+
+    def _number_bounds(self, table: Table) -> list[int]:
+        """Serial ids are spread evenly, so one look at the end of the index is enough."""
+        highest = self.highest_key(table)
+        return sorted({highest * part // self.connections for part in range(1, self.connections)})
+
+    def _text_bounds(self, table: Table) -> list[str]:
+        """Equally spaced keys as literals, from one walk along the index."""
+        column, name, bounds = table.key[0], self._name(table), []
         with self._statement() as statement:
-            step = int(_first_value(statement, f"SELECT count(*) FROM {table.name}"))
-            step //= self.connections
+            step = int(_first_value(statement, f"SELECT count(*) FROM {name}")) // self.connections
             while len(bounds) < self.connections - 1:
                 beyond = f"WHERE {column} > {bounds[-1]}" if bounds else ""
                 bound = _first_value(
                     statement,
-                    f"SELECT {column} FROM {table.name} {beyond} ORDER BY {column} "
+                    f"SELECT {column} FROM {name} {beyond} ORDER BY {column} "
                     f"OFFSET {step} ROWS FETCH FIRST ROW ONLY",
                 )
                 if bound is None:
                     break
-                is_text = table.columns[column] == "string"
-                bounds.append("'{}'".format(bound.replace("'", "''")) if is_text else bound)
-        if not bounds:
-            return ["1 = 1"]
-        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
-        return [f"{column} < {bounds[0]}", *inner, f"{column} >= {bounds[-1]}"]
+                bounds.append("'{}'".format(bound.replace("'", "''")))
+        return bounds
+
+    def _constraints(self, table: Table) -> list[str]:
+        rules = [f"PRIMARY KEY ({', '.join(table.key)})"]
+        rules += [f"UNIQUE ({name})" for name in table.unique]
+        rules += [
+            f"FOREIGN KEY ({key.column}) REFERENCES {self._name(key.parent)} ON DELETE CASCADE"
+            for key in table.foreign_keys
+        ]
+        if "rating" in table.columns:
+            rules.append("CHECK (rating BETWEEN {} AND {})".format(*RATING_RANGE))
+        return rules
+
+    def _has_table(self, statement, table: Table) -> bool:
+        connection = statement.getConnection()
+        catalog = connection.getMetaData()
+        spell = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+        schema = spell(self.schema) if self.schema else connection.getSchema()
+        found = catalog.getTables(None, schema, spell(table.name), None)
+        try:
+            return found.next()
+        finally:
+            found.close()
 
     @contextmanager
     def _statement(self) -> Iterator:
@@ -191,29 +268,6 @@ class Database:
             connection.close()
 
 
-def _constraints(table: Table) -> list[str]:
-    rules = [f"PRIMARY KEY ({', '.join(table.key)})"]
-    rules += [f"UNIQUE ({name})" for name in table.unique]
-    rules += [
-        f"FOREIGN KEY ({key.column}) REFERENCES {key.parent.name} ON DELETE CASCADE"
-        for key in table.foreign_keys
-    ]
-    if "rating" in table.columns:
-        rules.append("CHECK (rating BETWEEN {} AND {})".format(*RATING_RANGE))
-    return rules
-
-
 def _first_value(statement, query: str) -> str | None:
     result = statement.executeQuery(query)
     return result.getString(1) if result.next() else None
-
-
-def _has_table(statement, table: Table) -> bool:
-    connection = statement.getConnection()
-    catalog = connection.getMetaData()
-    name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-    found = catalog.getTables(None, connection.getSchema(), name, None)
-    try:
-        return found.next()
-    finally:
-        found.close()

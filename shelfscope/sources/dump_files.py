@@ -1,7 +1,8 @@
 """Product dumps as lines of text, from files or from a table of lines.
 
-On disk a dump is a plain or gzip-compressed UTF-8 file, or a folder ``dump=<name>`` whose
-numbered part files follow one another. Only a line feed ends a line.
+On disk a dump is a plain or gzip-compressed UTF-8 file, or a folder ``dump=<name>.d`` whose
+numbered parts follow one another. Only a line feed ends a line, and a byte order mark at the start
+of a file is no part of its text.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans.joins import estimated_bytes
-from shelfscope.sources.files import Folder
+from shelfscope.sources.files import Folder, OwnFolder
 
 BLOCK_LINES_RANGE = (2**10, 2**18)
+PART_LINES = 2**22
 
-_PART_FOLDER = "dump"
+_PART_PATH = r"^dump=([^/]*)\.d/part=(\d+)/"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
@@ -30,10 +32,13 @@ class DumpLines:
     """
 
     rows: DataFrame
-    """``source`` and ``block`` identify a block, and ``line_no`` orders its ``line_text``."""
+    """``block`` and the ``source`` identify a block, and ``line_no`` orders its ``line_text``."""
+
+    source: tuple[str, ...]
+    """The columns that say where a line was read."""
 
     origin: Column
-    """A block's ``file_name`` and ``place`` in that file, computed from any one of its rows."""
+    """A block's ``file_name`` and ``place`` in that file, from its source and first ``line_no``."""
 
 
 def read_dump_files(spark: SparkSession, path: str, block_lines: int | None = None) -> DumpLines:
@@ -49,6 +54,12 @@ def read_dump_files(spark: SparkSession, path: str, block_lines: int | None = No
     return block_file_lines(lines, folder, block_lines)
 
 
+def fingerprint_files(spark: SparkSession, path: str) -> str:
+    """A text that changes when a dump is added, removed or rewritten. No dump is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def stream_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of dumps that arrive in a folder; pass each batch to :func:`block_file_lines`."""
     return _with_split(spark.readStream.options(**_READ_OPTIONS).text(folder))
@@ -58,33 +69,50 @@ def block_file_lines(lines: DataFrame, folder: str, block_lines: int | None = No
     """Cut lines into blocks straight after the scan, while each split is still in file order."""
     block_lines = block_lines or _block_lines(lines)
     rows = lines.withColumn("line_no", F.monotonically_increasing_id()).selectExpr(
-        "*", "xxhash64(uri, split_start) AS source", f"line_no div {block_lines} AS block"
+        "*", f"xxhash64(line_no div {block_lines}) AS block"
     )
-    return DumpLines(rows, _file_origin(Folder(lines.sparkSession, folder)))
+    return DumpLines(rows, ("uri", "split_start"), _file_origin(Folder(lines.sparkSession, folder)))
 
 
 def block_table_lines(dump_lines: DataFrame, block_lines: int | None = None) -> DumpLines:
     """The lines of a ``dump_lines`` table."""
-    block_lines = block_lines or _block_lines(dump_lines)
-    rows = dump_lines.selectExpr("*", "file_name AS source", f"line_no div {block_lines} AS block")
-    return DumpLines(rows, F.expr("struct(file_name, block AS place)"))
+    block = f"xxhash64(file_name, line_no div {block_lines or _block_lines(dump_lines)}) AS block"
+    origin = F.expr("struct(file_name, line_no AS place)")
+    return DumpLines(dump_lines.selectExpr("*", block), ("file_name",), origin)
 
 
-def write_dump_files(dump_lines: DataFrame, folder: str, compression: str = "none") -> None:
-    """Add the dumps kept in a ``dump_lines`` table to a folder, as text files.
+def write_dump_files(
+    dump_lines: DataFrame, folder: str, compression: str = "none", part_lines: int = PART_LINES
+) -> None:
+    """Add the dumps kept in a ``dump_lines`` table to a folder, each as one text file.
 
-    The lines are shared evenly among the writing tasks, so a large dump becomes several parts.
+    Only a dump of more than ``part_lines`` lines is cut into parts, for several tasks to write.
     """
+    opens_file = "row_number() OVER (PARTITION BY dump, part ORDER BY line_no) = 1"
+    # A reader takes a first U+FEFF for a byte order mark, so such a text gets a real one before it.
+    mark = f"IF({opens_file} AND startswith(line_text, '\ufeff'), '\ufeff', '')"
     (
-        dump_lines.withColumnRenamed("file_name", _PART_FOLDER)
-        .orderBy(_PART_FOLDER, "line_no")
-        .select(_PART_FOLDER, "line_text")
+        dump_lines.selectExpr("*", "file_name || '.d' AS dump")
+        .selectExpr("*", f"greatest(line_no, 0) div {part_lines} AS part")
+        .selectExpr("dump", "part", f"{mark} || line_text")
         .write.mode("append")
-        .partitionBy(_PART_FOLDER)
+        .partitionBy("dump", "part")
         .text(folder, compression=compression, lineSep="\n")
     )
 
 
+def deliver_dump_files(dump_lines: DataFrame, inbox: str, part_lines: int = PART_LINES) -> None:
+    """Like :func:`write_dump_files` for a watched folder: each dump appears whole or not at all."""
+    watched = Folder(dump_lines.sparkSession, inbox)
+    draft = OwnFolder(dump_lines.sparkSession, watched.path(".."), "_delivery")
+    write_dump_files(dump_lines, draft.path(), part_lines=part_lines)
+    watched.create()
+    for dump in draft.entries():
+        if dump.startswith("dump="):
+            draft.move(dump, watched)
+    draft.remove()
+
+
 def _block_lines(lines: DataFrame) -> int:
     """Blocks grow with the root of the input's size, so that they are both small and few."""
     fewest, most = BLOCK_LINES_RANGE
@@ -102,13 +130,12 @@ def _with_split(text: DataFrame) -> DataFrame:
 def _file_origin(folder: Folder) -> Column:
     """A dump is named by its path below ``folder``, less a ``.gz`` suffix."""
     path = _percent_decoded(F.expr(f"substr(uri, {len(folder.uri()) + 2})"))
-    in_parts = rf"^{_PART_FOLDER}=([^/]+)/part-(\d+)"
-    is_part = path.rlike(in_parts)
-    name = F.when(is_part, _percent_decoded(F.regexp_extract(path, in_parts, 1)))
-    part = F.when(is_part, F.regexp_extract(path, in_parts, 2).cast("bigint"))
+    is_part = path.rlike(_PART_PATH)
+    name = F.when(is_part, _percent_decoded(F.regexp_extract(path, _PART_PATH, 1)))
+    part = F.when(is_part, F.regexp_extract(path, _PART_PATH, 2).cast("bigint"))
     return F.struct(
         name.otherwise(F.regexp_replace(path, r"\.gz$", "")).alias("file_name"),
-        F.struct(part.alias("part"), "uri", "split_start", "block").alias("place"),
+        F.struct(part.alias("part"), "uri", "split_start", "line_no").alias("place"),
     )
 
 

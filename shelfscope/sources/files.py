@@ -74,6 +74,11 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{unique_name(label)}")
 
+    def move(self, name: str, target: Folder) -> None:
+        """Hand an entry over to another folder in one step; never replace one."""
+        if target.exists(name) or not self._fs.rename(self._child(name), target._child(name)):
+            raise FileExistsError(target.path(name))
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

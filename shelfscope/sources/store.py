@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfscope.plans.compose import run_together
 from shelfscope.plans.ordering import highest
 from shelfscope.plans.scratch import shared_folder
-from shelfscope.schema import SERIAL_IDS, STORE_TABLES
+from shelfscope.schema import SERIAL_IDS, STORE_TABLES, TABLES
 from shelfscope.sources.files import Folder, OwnFolder, unique_name
 from shelfscope.sources.tables import LazyTables, Tables, ddl_of, empty_table, table_path
 
@@ -82,9 +82,12 @@ class Store:
         """Whether the change called ``name``, or that batch of it, has been committed."""
         return self.listing()["applied"].get(name, -1) >= batch
 
-    def change(self, name: str | None = None, batch: int = 0) -> Change:
-        """Begin a change. One that has a name can be resumed and is remembered once applied."""
-        return Change(self, name, batch)
+    def change(self, name: str | None = None, batch: int = 0, inputs: str = "") -> Change:
+        """Begin a change. One that has a name is remembered once applied, and can be resumed.
+
+        ``inputs`` describes what it is computed from; an attempt with other inputs starts afresh.
+        """
+        return Change(self, name, batch, inputs)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream into this store keeps its progress; a recreated store starts afresh."""
@@ -116,6 +119,16 @@ class Store:
     def tables_of(self, listing: dict) -> Tables:
         return LazyTables(lambda name: self.read_folders(**listing["tables"][name]))
 
+    def full_tables_of(self, listing: dict) -> Tables:
+        """The tables with all columns that were ever written beyond their declared ones."""
+
+        def read(name: str) -> DataFrame:
+            table, extra = listing["tables"][name], listing.get("provenance", {}).get(name, {})
+            schema = ", ".join([table["schema"], *extra.values()])
+            return self.read_folders(schema, table["folders"])
+
+        return LazyTables(read)
+
     def read_folders(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
@@ -141,24 +154,28 @@ class Written:
 class Change:
     """Writes to several tables, each at most once, that become visible together on commit.
 
-    Columns beyond a table's declared ones stay in the files as provenance.
+    Columns beyond a table's declared ones stay in the files as provenance. A job that rewrites a
+    table keeps them by reading it from ``before_in_full`` instead of ``before``.
     """
 
-    def __init__(self, store: Store, name: str | None, batch: int):
+    def __init__(self, store: Store, name: str | None, batch: int, inputs: str):
         self.store = store
         self.batch = batch
         self._base = store.listing()
         self._next = deepcopy(self._base)
         self._next["version"] += 1
         self.before = store.tables_of(self._base)
+        self.before_in_full = store.full_tables_of(self._base)
         self.row_counts: dict[str, int] = {}
+        self.written: dict[str, DataFrame] = {}
         self._own_folders: list[OwnFolder] = []
         self._progress: OwnFolder | None = None
         self._finished: dict[str, Written] = {}
         if name is not None:
             self._next["applied"][name] = batch
             # The version is part of the label: after another change, earlier attempts are void.
-            label = f"{self._next['version']}-{sha256(f'{name}/{batch}'.encode()).hexdigest()[:16]}"
+            identity = sha256(f"{name}/{batch}/{inputs}".encode()).hexdigest()[:16]
+            label = f"{self._next['version']}-{identity}"
             self._finished = _finished_writes(store.root, label)
             self._progress = OwnFolder(store.spark, store.root.path("_progress"), label)
             self._own_folders.append(self._progress)
@@ -172,9 +189,9 @@ class Change:
         """Add rows to a table, creating a side table if need be. Returns the written rows."""
         return self._add(table, rows, keep_existing=True)
 
-    def replace(self, table: str, rows: Rows) -> DataFrame:
-        """Give a table new contents, which may be computed from its old ones."""
-        return self._add(table, rows, keep_existing=False)
+    def replace(self, table: str, rows: Rows, file_rows: int = 0) -> DataFrame:
+        """Give a table new contents, perhaps from its old ones; ``file_rows`` bounds each file."""
+        return self._add(table, rows, keep_existing=False, file_rows=file_rows)
 
     def write_together(
         self, append: Mapping[str, Rows] | None = None, replace: Mapping[str, Rows] | None = None
@@ -221,16 +238,27 @@ class Change:
         for folder in self._own_folders:
             folder.remove()
 
-    def _add(self, table: str, rows: Rows, keep_existing: bool) -> DataFrame:
+    def _add(self, table: str, rows: Rows, keep_existing: bool, file_rows: int = 0) -> DataFrame:
         folder = f"{table}/{unique_name(str(self._next['version']))}"
-        written = self._write_once(table, rows, folder, sort=True)
+        written = self._write_once(table, rows, folder, sort=True, file_rows=file_rows)
         old = self._base["tables"].get(table, {"schema": written.schema, "folders": []})
         kept = old["folders"] if keep_existing else []
         added = [written.folder] if written.row_count else []
         self._next["tables"][table] = {"schema": old["schema"], "folders": kept + added}
         self.row_counts[table] = written.row_count
         self._note_last_id(written, has_old_rows=bool(kept))
-        return self._read(written)
+        self.written[table] = self._read(written)
+        self._note_provenance(table, has_old_rows=bool(kept))
+        return self.written[table]
+
+    def _note_provenance(self, table: str, has_old_rows: bool) -> None:
+        if table in TABLES:
+            known = self._next.setdefault("provenance", {})
+            known[table] = (known.get(table, {}) if has_old_rows else {}) | {
+                name: f"`{name}` {data_type}"
+                for name, data_type in self.written[table].dtypes
+                if name not in TABLES[table].columns
+            }
 
     def _note_last_id(self, written: Written, has_old_rows: bool) -> None:
         """Keep a table's highest id if it is known for both its old and its new rows."""
@@ -240,19 +268,21 @@ class Change:
         if parts and None not in parts:
             self._next["last_ids"][written.table] = max(parts)
 
-    def _write_once(self, table: str, rows: Rows, folder: str, sort: bool) -> Written:
+    def _write_once(
+        self, table: str, rows: Rows, folder: str, sort: bool, file_rows: int = 0
+    ) -> Written:
         if table in self._finished:
             return self._finished[table]
         rows = rows if isinstance(rows, DataFrame) else rows()
         if sort and "asin" in rows.columns:
             # No shuffle, yet a report on one product can skip nearly all pages of every file.
             rows = rows.sortWithinPartitions("asin")
-        figures = Observation()
+        figures, limits = Observation(), {"maxRecordsPerFile": file_rows} if file_rows else {}
         rows.observe(
             figures,
             F.expr("count(*) AS row_count"),
             F.expr(f"max({SERIAL_IDS.get(table, 'bigint(NULL)')}) AS last_id"),
-        ).write.parquet(self.store.root.path(folder))
+        ).write.options(**limits).parquet(self.store.root.path(folder))
         written = Written(table, folder, ddl_of(rows), **figures.get)
         if self._progress:
             self._progress.publish_json(f"{table}.json", asdict(written))

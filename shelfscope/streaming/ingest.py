@@ -14,17 +14,23 @@ from shelfscope.sources.store import Change, Store
 from shelfscope.streaming.sink import write_to_store
 
 DISTINCT_REVIEWS = "distinct_reviews"
+TAKEN_DUMPS = "taken_dumps"
 
 
 def load_arriving_dumps(store: Store, inbox: str, every: str | None = None) -> StreamingQuery:
     """Load each dump that is moved into ``inbox``, refusing those with a fault.
 
     Tags, links and reviews whose product is missing wait for a later dump to bring it. The store
-    therefore ends up as after one load of all files, however they are batched.
+    therefore ends up as after one load of all files, however they are batched. A dump must arrive
+    whole: the stream fails, and stores nothing more, if a further part of one it has taken appears.
     """
 
     def load(change: Change, lines: DataFrame) -> None:
-        write_load(change, block_file_lines(lines, inbox), LoadOptions(retry_orphans=True))
+        parsed = write_load(change, block_file_lines(lines, inbox), LoadOptions(retry_orphans=True))
+        arrived = change.append(TAKEN_DUMPS, parsed.select("file_name").distinct())
+        if change.has_table(TAKEN_DUMPS):
+            if again := arrived.intersect(change.before[TAKEN_DUMPS]).take(5):
+                raise ValueError(f"more lines have arrived of dumps that were taken: {again}")
 
     return write_to_store(stream_dump_files(store.spark, inbox), store, "dumps", load, every)
 

@@ -6,6 +6,7 @@ a crash, and a repeated batch is then either resumed or recognised as done.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfscope.plans.ranking import latest_per_key
 from shelfscope.sources.store import Change, Store
 
+log = logging.getLogger(__name__)
+
 MAX_UPDATE_FOLDERS = 32
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
@@ -62,6 +65,23 @@ def write_to_store(
         return writer.start()
 
 
+def watch(stream: StreamingQuery) -> int:
+    """Wait for a stream to end, warning of every batch in which its watermark drops late rows.
+
+    Returns their number. Spark counts them after partial aggregation, per group and window.
+    """
+    dropped: dict[int, int] = {}
+    has_ended = False
+    while not has_ended:
+        has_ended = stream.awaitTermination(10)
+        for progress in stream.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if late and progress.batchId not in dropped:
+                log.warning("batch %d dropped %d rows that came too late", progress.batchId, late)
+                dropped[progress.batchId] = late
+    return sum(dropped.values())
+
+
 def record_updates(
     change: Change, table: str, keys: Sequence[str], updates: DataFrame
 ) -> DataFrame:

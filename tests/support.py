@@ -26,6 +26,7 @@ _SQL_TYPES = {
     "BOOLEAN": "boolean",
     "DATE": "date",
     "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
 }
 
 

@@ -8,10 +8,11 @@ from shelfscope.jobs import load, maintenance
 from shelfscope.jobs.exchange import export_dump
 from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps
 from shelfscope.jobs.reporting import build_reports, export_reports, run_sql
+from shelfscope.plans import joins
 from shelfscope.schema import STORE_TABLES
 from shelfscope.sources.store import Store
 from tests.sample_dump import SAMPLE_DUMP, review_line, write_dumps
-from tests.support import rows_of
+from tests.support import catalogue, review, rows_of
 
 # The second record loses its id, so nothing holds its ASIN.
 CLASHING = f"Id: 70\nASIN: A\nId: 70\nASIN: B\n|Lost[9]\nsimilar: 1 A\n{review_line('U70')}"
@@ -122,6 +123,42 @@ def test_sql_parameters_are_only_ever_data(loaded, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ["n\n2\n"]
 
 
+def test_sql_sees_all_tables_of_its_own_store_and_leaves_the_views_alone(spark, loaded):
+    spark.range(3).createTempView("customers")
+    other = catalogue(spark, reviews=[review(1, "A", "c")])
+    statement = "SELECT count(*) FROM IDENTIFIER(:name)"
+    results = [run_sql(tables, statement, {"name": "reviews"}) for tables in (other, loaded)]
+    assert list(map(rows_of, results)) == [[(1,)], [(10,)]]
+    assert not spark.catalog.tableExists("reviews")
+    assert spark.table("customers").count() == 3 and spark.catalog.dropTempView("customers")
+
+
+@pytest.mark.parametrize("change", ["repair a file", "add a file", "quarantine instead"])
+def test_a_restart_notices_changed_input(spark, tmp_path, change):
+    dumps, options = write_dumps(tmp_path / "in", b=FAULTY), LoadOptions()
+    with pytest.raises(Stopped):
+        load_dumps(spark, dumps, f"{tmp_path}/store", "day1", on_progress=stop_at(load.VALIDATED))
+    if change == "repair a file":
+        write_dumps(tmp_path / "in", b=FAULTY.replace("rating: 0", "rating: 1"))
+    elif change == "add a file":
+        write_dumps(tmp_path / "in", a=CLASHING)
+    else:
+        options = LoadOptions(OnFault.QUARANTINE_RECORD)
+    load_dumps(spark, dumps, f"{tmp_path}/store", "day1", options)
+    load_dumps(spark, dumps, f"{tmp_path}/unbroken", options=options)
+    restarted = contents(Store(spark, f"{tmp_path}/store").tables())
+    assert restarted["products"]
+    assert restarted == contents(Store(spark, f"{tmp_path}/unbroken").tables())
+
+
+def test_a_load_samples_no_key_twice(spark, dumps, loaded, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "_sampled", {})
+    load_dumps(spark, dumps, str(tmp_path))
+    sampled = [keys for of_table in joins._sampled.values() for keys in of_table]
+    assert sorted(sampled) == [("asin",), ("category_name",)]
+    assert contents(Store(spark, str(tmp_path)).tables()) == contents(loaded)
+
+
 def test_a_restart_finishes_the_load_and_a_new_load_repeats_only_reviews(
     spark, dumps, loaded, tmp_path
 ):

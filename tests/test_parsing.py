@@ -12,7 +12,7 @@ from shelfscope.operators import dump_checks, parsing
 from shelfscope.schema import DUMP_LINES
 from shelfscope.sources.dump_files import block_table_lines, read_dump_files, write_dump_files
 from tests.sample_dump import SAMPLE_DUMP, dump_lines, review_line
-from tests.support import catalogue, changed_settings, frame, product, rows_of
+from tests.support import catalogue, changed_settings, frame, physical_plan, product, rows_of
 
 
 def located(spark, *lines, block_lines=2):
@@ -67,14 +67,20 @@ def test_dumps_are_named_by_their_path_below_the_input(spark, tmp_path):
     assert names(root / "a" / "x.txt") == ["x.txt"]
 
 
-@pytest.mark.parametrize("compression", ["none", "gzip"])
-def test_dumps_written_in_parts_read_back(spark, as_if_large, tmp_path, compression):
-    names = ["007", "_hidden", "a b+c%20=é/x.gz"]
-    table = frame(spark, DUMP_LINES.ddl, dump_lines(**dict.fromkeys(names, SAMPLE_DUMP))[::-1])
-    write_dump_files(table.repartition(5), str(tmp_path), compression)
-    assert len(list(tmp_path.glob("*/part-*"))) > len(names)
+@pytest.mark.parametrize("compression, part_lines, files", [("none", 20, 3), ("gzip", 1000, 1)])
+def test_written_dumps_read_back_in_one_scan(
+    spark, as_if_large, tmp_path, compression, part_lines, files
+):
+    names = ["007", "_hidden", "a b+c%20=é/x.gz", "", "x._COPYING_", "__HIVE_DEFAULT_PARTITION__"]
+    texts = dict.fromkeys(names, SAMPLE_DUMP) | {"marked": "\ufeffId: 1\n" * 50}
+    table = frame(spark, DUMP_LINES.ddl, dump_lines(**texts)[::-1])
+    write_dump_files(table.repartition(5), str(tmp_path), compression, part_lines)
+    assert len(list(tmp_path.glob("*/*/part-*"))) == files * len(texts)
     from_files = parsing.locate_lines(read_dump_files(spark, str(tmp_path)))
     assert rows_of(from_files) == rows_of(parsing.locate_lines(block_table_lines(table)))
+    for result in (from_files, parsing.extract_products(from_files)):
+        result.collect()
+        assert physical_plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1
 
 
 def test_only_a_leading_id_label_opens_a_record(spark):

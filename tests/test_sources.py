@@ -11,11 +11,28 @@ from py4j.protocol import Py4JJavaError
 from shelfscope.jobs.exchange import publish
 from shelfscope.jobs.maintenance import restore_tables
 from shelfscope.operators.accounting import describe_tables, key_counts
-from shelfscope.schema import CUSTOMERS, PRODUCTS, REVIEWS, STORE_TABLES
+from shelfscope.queries import storage
+from shelfscope.schema import (
+    CATEGORIES,
+    CUSTOMERS,
+    PRODUCT_CATEGORIES,
+    PRODUCTS,
+    REVIEWS,
+    STORE_TABLES,
+)
 from shelfscope.sources.csv_files import export_csv
 from shelfscope.sources.database import Database
 from shelfscope.sources.store import Change, Store
-from tests.support import catalogue, frame, product, review, rows_of, write_catalogue
+from tests.support import (
+    catalogue,
+    changed_settings,
+    frame,
+    physical_plan,
+    product,
+    review,
+    rows_of,
+    write_catalogue,
+)
 
 AWKWARD_TEXTS = ["", " ", " a ", "007", 'a,"b"', '""', "\\", '\\"', "#", "\0"]
 AWKWARD_TEXTS += ["a\nb", "a\r\nb", "\r"]
@@ -134,8 +151,8 @@ def awkward_tables(spark):
         ],
         categories=[(3, "Música[1]")],
         product_categories=[("a", 3), ("it's", 3)],
-        customers=[("c",), ("C",)],
-        reviews=[review(1, "a", "c"), (2, "A", "C", date(1999, 12, 31), None, 1, 0, 7)],
+        customers=[("c",), ("C",), ("c ",), ("c ~",), ("c~",)],
+        reviews=[review(1, "a", "c "), (2, "A", "C", date(1999, 12, 31), None, 1, 0, 7)],
         similar_products=[("a", "a"), ("a", "A")],
     )
 
@@ -177,6 +194,34 @@ def test_publishing_again_can_add_only_what_is_absent(spark):
     assert rows_of(database.read(PRODUCTS), "asin", "title") == [("A", "Old"), ("B", "A title")]
 
 
+def test_rows_that_clash_on_any_unique_key_are_skipped(spark):
+    database, chosen = Database.embedded(spark), [PRODUCTS, CATEGORIES, PRODUCT_CATEGORIES]
+    first = catalogue(spark, products=[product(1, "A")], categories=[(1, "Maps")])
+    publish(first, database, chosen)
+    later = catalogue(
+        spark,
+        products=[product(1, "B"), product(2, "C")],
+        categories=[(7, "Maps")],
+        product_categories=[("B", 7), ("C", 7)],
+    )
+    publish(later, database, chosen, keep_existing=True)
+    assert rows_of(database.read(PRODUCTS), "product_id", "asin") == [(1, "A"), (2, "C")]
+    assert rows_of(database.read(PRODUCT_CATEGORIES)) == [("C", 1)]
+
+
+def test_tables_that_were_not_asked_for_survive(spark, awkward_tables, database, tmp_path):
+    with pytest.raises(ValueError, match="refers to"):
+        publish(awkward_tables, database, [PRODUCTS])
+    publish(awkward_tables, database, [PRODUCT_CATEGORIES])
+    folder = write_catalogue(tmp_path, products=[product(1, "other")])
+    with changed_settings(spark, {"spark.shelfscope.jdbc.url": database.url}):
+        assert storage.publish_products(spark, folder).count() == 1
+        assert storage.links_from_database(spark, folder).count() == 0
+        assert "JDBC" not in physical_plan(storage.reports_from_database(spark, folder))
+    for table in STORE_TABLES:
+        assert rows_of(database.read(table)) == rows_of(awkward_tables[table.name])
+
+
 def test_tables_for_postgresql_have_exact_widths(spark):
     [statement] = Database(spark, "jdbc:postgresql:made_up").create_statements(PRODUCTS)
     assert statement == (

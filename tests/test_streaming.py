@@ -1,19 +1,28 @@
 """Streams give the same result however they are batched, stopped and resumed."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfscope.queries import streams, streams_sql
-from shelfscope.schema import STAGED_PRODUCTS, STAGED_REVIEWS
+from shelfscope.schema import DUMP_LINES, STAGED_PRODUCTS, STAGED_REVIEWS
+from shelfscope.sources.dump_files import deliver_dump_files, write_dump_files
 from shelfscope.sources.store import Change, Store
 from shelfscope.streaming import aggregates, ingest, leaderboards, sink
 from shelfscope.streaming.replay import split_in_order, stream_table
 from tests.odd_catalogue import odd_rows
-from tests.sample_dump import review_line, write_dumps
-from tests.support import assert_matches_sql, frame, product, rows_of, write_catalogue
+from tests.sample_dump import dump_lines, review_line, write_dumps
+from tests.support import (
+    assert_matches_sql,
+    catalogue,
+    frame,
+    product,
+    review,
+    rows_of,
+    write_catalogue,
+)
 
 
 @pytest.fixture
@@ -108,6 +117,41 @@ def test_orphans_wait_for_the_dump_that_brings_their_product(spark, tmp_path):
     assert rows_of(tables["refused_files"], "file_name") == [("third",)]
 
 
+def test_a_further_part_of_a_taken_dump_stops_the_stream(spark, tmp_path):
+    store, inbox = Store.create(spark, f"{tmp_path}/store"), f"{tmp_path}/inbox"
+    lines = frame(spark, DUMP_LINES.ddl, dump_lines(big="Id: 1\nASIN: A\nId: 2\nASIN: B"))
+    deliver_dump_files(lines.where("line_no < 3"), inbox, part_lines=3)
+    ingest.load_arriving_dumps(store, inbox).awaitTermination()
+    with pytest.raises(FileExistsError):
+        deliver_dump_files(lines.where("line_no >= 3"), inbox, part_lines=3)
+    write_dump_files(lines.where("line_no >= 3"), inbox, part_lines=3)
+    with pytest.raises(StreamingQueryException, match="dumps that were taken"):
+        ingest.load_arriving_dumps(store, inbox).awaitTermination()
+    assert rows_of(store.tables()["products"], "asin") == [("A",)]
+
+
+def test_a_review_is_passed_on_once_unless_it_is_stored(spark, store, deliver):
+    stored = catalogue(spark, reviews=[review(1, "A", "c", rating=1)])["reviews"]
+    job = partial(ingest.pass_on_distinct_reviews, reviews=stored)
+    deliver(job, STAGED_REVIEWS, [arrival(1, 1), arrival(2, 2), arrival(3, 2), arrival(4, None)])
+    deliver(job, STAGED_REVIEWS, [arrival(5, 2), arrival(6, 3)])
+    assert rows_of(store.tables()[ingest.DISTINCT_REVIEWS], "rating") == [(2,), (3,)]
+
+
+def test_a_week_has_seven_days_and_what_comes_too_late_is_reported(spark, store, tmp_path):
+    def late_rows(*days):
+        rows = [(*arrival(day, 4)[:-1], datetime(2025, 1, 1) + timedelta(day)) for day in days]
+        frame(spark, STAGED_REVIEWS.ddl, rows).write.mode("append").parquet(f"{tmp_path}/inbox")
+        arrivals = stream_table(spark, f"{tmp_path}/inbox", STAGED_REVIEWS)
+        return sink.watch(leaderboards.track_trending_products(store, arrivals))
+
+    assert [late_rows(0, 6, 7, 50), late_rows(60), late_rows(1)] == [0, 0, 7]
+    counts = dict(
+        rows_of(store.tables()[leaderboards.TRENDING_PRODUCTS], "window_start", "review_count")
+    )
+    assert [counts.get(date(2025, 1, day)) for day in (1, 2, 7, 8, 9)] == [2, 2, 2, 1, None]
+
+
 def test_many_batches_with_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sink, "MAX_UPDATE_FOLDERS", 2)
     folder = write_catalogue(tmp_path, **odd_rows(seed=2))
