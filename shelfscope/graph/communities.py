@@ -9,32 +9,54 @@ from shelfscope.graph.edges import Edges, both_directions, name_groups, product_
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize, materialize_counting
 
-_STEPS_PER_WRITE = 6
+_STEPS_PER_WRITE = 4
 _FULL_VOTE = 4
 
 
-def product_communities(links: DataFrame, products: DataFrame, steps: int = 6) -> DataFrame:
+def product_communities(links: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the first ASIN and the size of its community.
 
     In every step each product takes the label with the most votes among itself and its neighbours.
     Votes are whole numbers and ties go by a hash, so the same input gives the same split. Labels
-    only travel along edges, so no community spans two components.
+    only travel along edges, so no community spans two components. Steps go on for as long as
+    the modularity, measured whenever the labels are written, still rises.
     """
     edges = Edges(_voting_edges(product_edges(links, products)))
     labels = edges.rows.where("source = target").selectExpr(
         "source AS node", "xxhash64(source) AS label"
     )
-    for step in range(steps):
-        if step and step % _STEPS_PER_WRITE == 0:
-            labels = materialize(labels, "labels")
-        labels = (
-            edges.deliver(labels)
-            .groupBy("node", "label")
-            .agg(F.expr("sum(votes) AS votes"))
-            .groupBy("node")
-            .agg(F.expr("max((votes, label)).label AS label"))
-        )
-    return name_groups(products, labels, "community")
+    modularity = -1.0
+    while True:
+        moved = labels
+        for _ in range(_STEPS_PER_WRITE):
+            moved = (
+                edges.deliver(moved)
+                .groupBy("node", "label")
+                .agg(F.expr("sum(votes) AS votes"))
+                .groupBy("node")
+                .agg(F.expr("max((votes, label)).label AS label"))
+            )
+        moved = materialize(moved, "labels")
+        risen = _modularity(edges, moved)
+        if risen <= modularity:
+            return name_groups(products, labels, "community")
+        labels, modularity = moved, risen
+
+
+def _modularity(edges: Edges, labels: DataFrame) -> float:
+    """From whole-number sums, so that the order of adding cannot decide when to stop."""
+    inside, ends, squares = (
+        edges.deliver(labels)
+        .where("source <> node")
+        .groupBy("node", "label")
+        .count()
+        .join(labels.toDF("node", "own"), "node")
+        .groupBy("own")
+        .agg(F.expr("sum(IF(label = own, count, 0)) AS inside"), F.expr("sum(count) AS ends"))
+        .selectExpr("sum(inside)", "sum(ends)", "sum(CAST(ends AS decimal(18)) * ends)")
+        .first()
+    )
+    return inside / ends - int(squares) / ends**2 if ends else -1.0
 
 
 def _voting_edges(undirected: DataFrame) -> DataFrame:

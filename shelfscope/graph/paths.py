@@ -11,13 +11,14 @@ from shelfscope.graph.edges import Edges
 from shelfscope.operators.normalize import links_between
 from shelfscope.operators.rankings import improving_links
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import lookup
+from shelfscope.plans.joins import is_small, lookup
 from shelfscope.plans.ranking import top_per_group
-from shelfscope.plans.scratch import materialize_counting
+from shelfscope.plans.scratch import materialize, materialize_counting
 
-_STEPS_PER_WRITE = 7
-# A search that is still going after this many writes is taken to be crawling along chains.
-_WRITES_BEFORE_SHORTCUTS = 6
+# The tables of so many levels are merged into one.
+_LEVELS_PER_MERGE = 8
+# A search that is still going after this many levels is taken to be crawling along chains.
+_LEVELS_BEFORE_SHORTCUTS = 16
 
 
 def reachable_products(links: DataFrame, products: DataFrame, asin: str) -> DataFrame:
@@ -28,12 +29,10 @@ def reachable_products(links: DataFrame, products: DataFrame, asin: str) -> Data
     steps = links_between(links, products).selectExpr(
         "asin AS source", "similar_asin AS target", "1L AS length"
     )
-    stays = products.selectExpr("asin AS source", "asin AS target", "0L AS length")
-    edges = Edges(steps.where("source <> target").union(stays))
+    edges = Edges(steps.where("source <> target"))
     reached = _distances(edges, products.where(F.col("asin") == asin).selectExpr("asin AS node"))
     nearest_sources = (
         edges.deliver(reached)
-        .where("length = 1")
         .groupBy("node")
         .agg(F.expr("min((hops, source)).source AS via"))
     )
@@ -46,29 +45,34 @@ def reachable_products(links: DataFrame, products: DataFrame, asin: str) -> Data
 
 
 def _distances(edges: Edges, starts: DataFrame) -> DataFrame:
-    """``(node, hops)`` for all that can be reached. Every node needs an edge of length 0 to itself.
+    """``(node, hops)`` for all that can be reached.
 
-    A node is *fresh* while its distance has just fallen and is not yet passed on.
+    Only the *frontier*, the nodes whose distance has just fallen, is passed on. While it is small,
+    it filters the edges and the earlier levels in their scans, and neither is shuffled.
     """
-    reached = starts.selectExpr("node", "0L AS hops", "true AS is_fresh")
-    for writes in count(1):
-        for _ in range(_STEPS_PER_WRITE):
-            reached = (
-                edges.deliver(reached)
-                .where("is_fresh OR length = 0")
-                .groupBy("node")
-                .agg(
-                    F.expr("min(hops + length) AS hops"),
-                    F.expr("min(IF(length = 0, hops, NULL)) AS hops_before"),
-                )
-                .selectExpr("node", "hops", "hops IS DISTINCT FROM hops_before AS is_fresh")
-            )
-        reached, fresh = materialize_counting(reached, "reached", "is_fresh")
-        if not fresh:
-            return reached.drop("is_fresh")
-        if writes == _WRITES_BEFORE_SHORTCUTS:
-            ahead = lookup(edges.rows, reached.selectExpr("node AS target"), "target", "left_anti")
-            edges = Edges(union_all([edges.rows, *_shortcuts(ahead.where("length = 1"))]))
+
+    def nearest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(F.min("hops").alias("hops"))
+
+    frontier, size = materialize_counting(starts.selectExpr("node", "0L AS hops"), "frontier")
+    levels = [frontier]
+    for level in count(1):
+        if not size:
+            return materialize(nearest(union_all(levels)), "reached")
+        if level % _LEVELS_PER_MERGE == 0:
+            levels = [materialize(nearest(union_all(levels)), "reached")]
+        if level == _LEVELS_BEFORE_SHORTCUTS:
+            behind = union_all(levels).selectExpr("node AS target")
+            ahead = lookup(edges.rows, behind, "target", "left_anti")
+            edges = Edges(union_all([edges.rows, *_shortcuts(ahead)]))
+        offers = nearest(edges.deliver(frontier).selectExpr("node", "hops + length AS hops"))
+        known = union_all(levels).toDF("known", "known_hops")
+        if not is_small(known):
+            offers = materialize(offers, "offers")
+            known = known.join(offers, F.expr("known = node"), "left_semi")
+        nearer = offers.join(known, F.expr("node = known AND hops >= known_hops"), "left_anti")
+        frontier, size = materialize_counting(nearer, "frontier")
+        levels.append(frontier)
 
 
 def _shortcuts(edges: DataFrame) -> list[DataFrame]:

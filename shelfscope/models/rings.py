@@ -52,6 +52,8 @@ def review_rings(
     ``ring_id`` names the ring after its first push. ``direction`` is ``up`` or ``down``.
     ``rating_shift`` is how far all reported reviews move that product's mean rating, null if it
     has no others. ``ring_accounts`` and ``ring_products`` give the size of the whole ring.
+    ``ring_kind`` tells a ``repeating`` group from a ``one_off`` campaign on a single product, whose
+    accounts need not know each other.
     """
     opinions = by_named_customers(reviews).selectExpr(
         "asin",
@@ -78,6 +80,7 @@ def review_rings(
     targets = _rating_shifts(reported, reviews).join(groups, "asin")
     return lookup(reported, targets, "asin", keys_from=members).select(
         "ring_id",
+        F.expr("IF(ring_products > 1, 'repeating', 'one_off') AS ring_kind"),
         "ring_accounts",
         "ring_products",
         "customer_id",

@@ -1,8 +1,9 @@
 """Recommending products to customers, and similar-product links to the catalogue.
 
-Both rest on a list of neighbours per product. Products are neighbours if customers review them
-one soon after the other. Looking a fixed number of reviews ahead uses every review of every
-customer, yet keeps the work linear where all pairs would be quadratic.
+Both cluster the products together with their *holders*: the customers who reviewed them and, for
+links, the product pages that show them. A product scores by its share in all that the owner's
+cluster holds, plus its share in the whole catalogue. Every review and link counts, the work is
+linear in them, and each list is the exact top of that score.
 """
 
 from __future__ import annotations
@@ -10,127 +11,104 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.graph.coclusters import co_clusters
 from shelfscope.operators.affinity import by_named_customers
 from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import heat, lookup, partition_by_key
-from shelfscope.plans.ordering import nearby_pairs, number_rows
+from shelfscope.plans.ordering import number_rows
 from shelfscope.plans.ranking import top_per_group
-from shelfscope.plans.scratch import materialize
+from shelfscope.plans.scratch import materialize, materialize_measuring
 from shelfscope.session import shuffle_partitions
 
-REACH = 4
-NEIGHBOURS = 10
+# Standing on the same page says as much about two products as so many common reviewers.
+PAGE_WEIGHT = 8
 
-# How much one observation of each kind says that two products are similar.
-LINK_WEIGHT = 3.0
-LISTED_TOGETHER_WEIGHT = 2.0
-REVIEWED_TOGETHER_WEIGHT = 1.0
-
-# Added to a product's total weight, so that little evidence gives little confidence.
+# Added to a cluster's total weight, so that little evidence gives little confidence.
 _DOUBT = 10
-# The score of the most popular product when nothing else speaks for it.
-_POPULARITY_SCORE = 0.001
+# The label of the list of all products, from which every owner may draw.
+_CATALOGUE = 0
 _RANKS_PER_TASK = 65_536
 
 
 def recommend_products(reviews: DataFrame, limit: int = 10) -> DataFrame:
-    """For each named customer, the products closest to those they reviewed, but new to them."""
-    history = _history(reviews)
-    popularity = _ranked(history.groupBy("asin").count())
-    neighbours = _neighbours(_reviewed_together(history), popularity, mentions=history)
-    owned = history.selectExpr("customer_id AS owner", "asin")
-    near = lookup(owned, neighbours, "asin")
-    scores = near.selectExpr("owner", "other AS asin", "share AS score")
-    suggested = _best_new(scores, owned, popularity, limit)
+    """For each named customer, the favourites of customers like them that are new to them."""
+    reviewed = materialize(_reviewed(reviews), "history")
+    clusters = _Clusters(reviewed)
+    owned = reviewed.selectExpr("holder AS owner", "asin")
+    suggested = clusters.best_new(clusters.holders.toDF("owner", "label"), owned, limit)
     return suggested.selectExpr("owner AS customer_id", "place", "asin", "score")
 
 
 def suggest_links(
     links: DataFrame, products: DataFrame, reviews: DataFrame, limit: int = 5
 ) -> DataFrame:
-    """For each product, those it does not list yet that a short random walk most likely reaches.
-
-    The walk takes one or two steps between products that are linked in either direction, are
-    listed together by a third, or are reviewed by the same customers.
-    """
-    listed = links.where("asin <> similar_asin").selectExpr("asin AS owner", "similar_asin AS asin")
-    taken = listed.union(products.selectExpr("asin AS owner", "asin"))
-    popularity = _ranked(taken.groupBy("asin").count())
-    history = _history(reviews)
-    evidence = [
-        listed.selectExpr("asin", "owner AS other", f"{LINK_WEIGHT}D AS weight"),
-        nearby_pairs(listed, "owner", ["asin"], "asin", REACH).withColumn(
-            "weight", F.lit(LISTED_TOGETHER_WEIGHT)
-        ),
-        _reviewed_together(history),
-    ]
-    neighbours = _neighbours(union_all(evidence), popularity, mentions=union_all([history, listed]))
-    one_step = neighbours.selectExpr("asin AS owner", "other AS asin", "share AS score")
-    two_steps = lookup(one_step, neighbours, "asin").selectExpr(
-        "owner", "other AS asin", "score * share AS score"
-    )
-    suggested = _best_new(one_step.union(two_steps), taken, popularity, limit)
+    """For each product, the favourites of its cluster that it does not list yet."""
+    listed = links.selectExpr("asin AS owner", "similar_asin AS asin")
+    shown = materialize(listed.union(products.select("asin", "asin")).distinct(), "pages")
+    pages = shown.selectExpr("'page ' || owner AS holder", "asin", f"{PAGE_WEIGHT}L AS weight")
+    reviewed = _reviewed(reviews).withColumn("holder", F.expr("'customer ' || holder"))
+    clusters = _Clusters(pages.union(reviewed))
+    suggested = clusters.best_new(clusters.products.toDF("owner", "label"), shown, limit)
     return suggested.selectExpr("owner AS asin", "place", "asin AS suggested_asin", "score")
 
 
-def _history(reviews: DataFrame) -> DataFrame:
-    first_reviews = by_named_customers(reviews).groupBy("customer_id", "asin")
-    return materialize(first_reviews.agg(F.min("review_date").alias("review_date")), "history")
-
-
-def _reviewed_together(history: DataFrame) -> DataFrame:
-    pairs = nearby_pairs(history, "customer_id", ["review_date", "asin"], "asin", REACH)
-    return pairs.withColumn("weight", F.lit(REVIEWED_TOGETHER_WEIGHT))
-
-
-def _ranked(counts: DataFrame) -> DataFrame:
-    """``(asin, rank)``, with rank 1 for the highest ``count``."""
-    descending = counts.selectExpr("asin", "-count AS rarity")
-    return number_rows(descending, ["rarity", "asin"], "rank").drop("rarity")
-
-
-def _neighbours(pairs: DataFrame, popularity: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Per ``asin``, the ``other`` products with the most weight, and their ``share`` of it.
-
-    ``mentions`` are the rows that the pairs were made from; they show which products are hot.
-    """
-    weights = (
-        pairs.where("asin <> other")
-        .selectExpr("stack(2, asin, other, other, asin) AS (asin, other)", "weight")
-        .groupBy("asin", "other")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    ranks = popularity.withColumnRenamed("asin", "other")
-    ranked = lookup(weights, ranks, "other", keys_from=mentions.selectExpr("asin AS other"))
-    strongest = top_per_group(ranked, ["asin"], [F.desc("weight"), "rank"], NEIGHBOURS)
-    share = f"weight / ({_DOUBT} + sum(weight) OVER (PARTITION BY asin)) AS share"
-    return materialize(strongest.selectExpr("asin", "other", share), "neighbours")
-
-
-def _best_new(scores: DataFrame, taken: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
-    """Per ``owner`` in ``taken``, the ``limit`` untaken products with the highest summed score.
-
-    An owner of ``n`` products is also offered the ``n + limit`` most popular ones at a token
-    score. That fills every list for which the catalogue has enough products.
-    """
-    ranks = (
-        taken.groupBy("owner")
-        .agg((F.count("*") + limit).alias("last"))
-        .selectExpr("*", f"explode(sequence(1, last, {_RANKS_PER_TASK})) AS first")
-        .repartition(shuffle_partitions(scores.sparkSession), "owner", "first")
-        .withColumn("last", F.least("last", F.col("first") + _RANKS_PER_TASK - 1))
-        .selectExpr("owner", "explode(sequence(first, last)) AS rank")
-    )
-    fillers = lookup(ranks, popularity, "rank").selectExpr(
-        "owner", "asin", f"{_POPULARITY_SCORE}D / rank AS score"
-    )
-    offers = union_all([scores, fillers, taken.withColumn("is_taken", F.lit(True))])
-    # With an owner's offers in one task, only the winners are shuffled a second time.
-    candidates = (
-        partition_by_key(offers, "owner", heat(taken, "owner") > 0, spread_by="asin")
-        .groupBy("_part", "owner", "asin")
-        # Rounding keeps the order of summation from settling ties.
-        .agg(F.expr("round(sum(score), 12) AS score"), F.expr("count(is_taken) AS times_taken"))
-        .where("times_taken = 0")
-    )
-    return top_per_group(candidates, ["owner"], [F.desc("score"), "asin"], limit)
+def _reviewed(reviews: DataFrame) -> DataFrame:
+    named = by_named_customers(reviews)
+    return named.selectExpr("customer_id AS holder", "asin", "1L AS weight").distinct()
+
+
+class _Clusters:
+    """The clusters of ``(holder, asin, weight)`` rows, each with its products in order of score."""
+
+    def __init__(self, holdings: DataFrame):
+        holdings, total = materialize_measuring(holdings, "holdings", "coalesce(sum(weight), 1)")
+        weights = holdings.groupBy("asin").agg(F.sum("weight").alias("weight"))
+        popularity = _ranked(weights, "weight")
+        self.holders, self.products = co_clusters(holdings, popularity)
+
+        overall = popularity.selectExpr("asin", f"weight / {total} AS score")
+        held = lookup(holdings, self.holders, "holder").groupBy("label", "asin")
+        held = materialize(held.agg(F.sum("weight").alias("weight")), "held")
+        volumes = held.groupBy("label").agg(F.sum("weight").alias("volume"))
+        inside = lookup(lookup(held, volumes, "label"), overall, "asin", keys_from=held).selectExpr(
+            "label", "asin", f"score + weight / (volume + {_DOUBT}) AS score"
+        )
+        catalogue = overall.withColumn("label", F.lit(_CATALOGUE))
+        self._lists = _ranked(union_all([inside, catalogue]), "score", "label")
+
+    def best_new(self, owners: DataFrame, taken: DataFrame, limit: int) -> DataFrame:
+        """Per ``(owner, label)``, the ``limit`` best products that the owner has not ``taken``.
+
+        For an owner of ``n`` products they are among the first ``n + limit`` of its cluster's list
+        and of the catalogue's.
+        """
+        spans = self._lists.groupBy("label").agg(
+            F.min("rank").alias("first"), F.max("rank").alias("last")
+        )
+        wanted = owners.join(taken.groupBy("owner").count(), "owner").selectExpr(
+            "owner", "count", f"explode(array(label, {_CATALOGUE})) AS label"
+        )
+        ranks = (
+            lookup(materialize(wanted, "wanted"), spans, "label")
+            .withColumn("last", F.expr(f"least(last, first + count + {limit - 1})"))
+            .withColumn("first", F.expr(f"explode(sequence(first, last, {_RANKS_PER_TASK}))"))
+            .repartition(shuffle_partitions(owners.sparkSession), "owner", "first")
+            .withColumn("last", F.least("last", F.col("first") + _RANKS_PER_TASK - 1))
+            .selectExpr("owner", "explode(sequence(first, last)) AS rank")
+        )
+        scores = lookup(ranks, self._lists, "rank").select("owner", "asin", "score")
+        offers = union_all([scores, taken.withColumn("is_taken", F.lit(True))])
+        # With an owner's offers in one task, only the winners are shuffled a second time.
+        candidates = (
+            partition_by_key(offers, "owner", heat(taken, "owner") > 0, spread_by="asin")
+            .groupBy("_part", "owner", "asin")
+            .agg(F.expr("max(score) AS score"), F.expr("count(is_taken) AS times_taken"))
+            .where("times_taken = 0")
+        )
+        return top_per_group(candidates, ["owner"], [F.desc("score"), "asin"], limit)
+
+
+def _ranked(rows: DataFrame, merit: str, *groups: str) -> DataFrame:
+    """Add a ``rank`` that runs through all groups, in each from the highest ``merit`` down."""
+    descending = rows.withColumn("demerit", -F.col(merit))
+    return number_rows(descending, [*groups, "demerit", "asin"], "rank").drop("demerit")

@@ -40,36 +40,26 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return slices.withColumn(name, number + after).drop("slice", "slice_row")
 
 
-def highest(rows: DataFrame, name: str) -> int:
-    """The largest value of an id column, or 0 for an empty table."""
-    return rows.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]
-
-
-def nearby_pairs(
-    rows: DataFrame,
-    group: str,
-    order: Sequence[str],
-    value: str,
-    reach: int,
-    block_rows: int = 4096,
+def number_lines(
+    rows: DataFrame, name: str, after: int = 0, block_lines: int = 2**18
 ) -> DataFrame:
-    """Each row's ``value`` with the ``other`` values of the next ``reach`` rows of its group.
+    """Like :func:`number_rows` for rows in the order of their ``file_name`` and ``line_no``.
 
-    The work is linear in the rows, and the window runs over blocks that overlap by ``reach``
-    rows, so a group may be of any size.
+    Line numbers already cut a file into bounded blocks, so nothing is sampled, sorted globally or
+    written: rows are numbered inside their block, and a window over one row per block adds offsets.
     """
-    numbered = number_rows(rows, [group, *order], "position")
-    own_block, earlier_block = (f"(position - {back}) div {block_rows}" for back in (0, reach))
-    blocks = f"array_distinct(array({own_block}, {earlier_block}))"
-    in_block = "OVER (PARTITION BY block ORDER BY position)"
-    following = ", ".join(
-        f"IF(lead({group}, {step}) {in_block} = {group}, lead({value}, {step}) {in_block}, NULL)"
-        for step in range(1, reach + 1)
-    )
+    placed = rows.withColumn("_block", F.expr(f"line_no div {block_lines}"))
+    before = "sum(count) OVER (ORDER BY file_name, _block) - count AS _before"
+    block = ["file_name", "_block"]
+    offsets = placed.groupBy(*block).count().selectExpr(*block, before)
+    inside = F.expr("row_number() OVER (PARTITION BY file_name, _block ORDER BY line_no)")
     return (
-        numbered.selectExpr(group, value, "position", f"explode({blocks}) AS block")
-        .selectExpr("*", f"array({following}) AS others")
-        .where(f"block = {own_block}")
-        .selectExpr(value, "explode_outer(others) AS other")
-        .where("other IS NOT NULL")
+        placed.join(offsets, block)
+        .withColumn(name, F.col("_before") + inside + after)
+        .drop("_block", "_before")
     )
+
+
+def highest(rows: DataFrame, name: str) -> int:
+    """The largest value of an id column, or 0 for an empty table."""
+    return rows.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]

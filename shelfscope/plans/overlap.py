@@ -19,9 +19,13 @@ from shelfscope.plans.scratch import materialize, materialize_counting
 from shelfscope.session import shuffle_partitions
 
 RARE_LIMIT = 64
+# A set lists the subsets of its popular items if that is so many times cheaper than pairing.
+LISTING_GAIN = 4
+MAX_LISTED_ITEMS = 16
 
 _ABOVE_ANY_COUNT = 2**60
 _PAIR = ("set_id", "other_id", "size", "other_size", "held_back")
+_PAIR_REVERSED = ("other_id", "set_id", "other_size", "size", "other_held_back")
 
 
 def overlapping_sets(
@@ -47,29 +51,35 @@ def closest_sets(
 ) -> DataFrame:
     """For each set, the ``limit`` others that share the most items with it, ties by their id.
 
-    Returns ``set_id``, ``other_id``, ``shared`` and ``place``. Sets with the very same popular
-    items are *twins*, and all pairs of them may qualify. As only ``limit`` partners are wanted,
-    the first few twins can stand for the rest, which pair through their rare items alone
-    and take over the partners that their first twin found through the popular ones.
+    Returns ``set_id``, ``other_id``, ``shared`` and ``place``. As only ``limit`` partners are
+    wanted, two exact shortcuts spare most pairs that meet on popular items alone.
+
+    - Sets with the very same popular items are *twins*. The first few stand for the rest, which
+      pair through their rare items and take over what their first twin found through the others.
+    - Sets with a few very popular items are *listed* under every subset of those. Of the sets
+      under one subset, only the first few can be anybody's best partners.
     """
     weighed = _with_popularity(members, rare_limit)
     profiles = materialize(_profiles(weighed, min_shared, 0.0), "sets")
-    spare = _spare_twins(profiles, min_shared, kept=max(limit + 1, rare_limit))
+    spare = _spare_twins(profiles, min_shared, kept=limit + 1)
     spare, spare_count = materialize_counting(spare, "twins")
-    if not spare_count:
+    listed, listed_count = materialize_counting(
+        _listed_sets(weighed, profiles.join(spare, "set_id", "left_anti"), rare_limit), "listed"
+    )
+    if not spare_count and not listed_count:
         found = _both_ways(_pairs(weighed, profiles, min_shared, 0.0))
         return _best(found.drop("shared_popular"), limit)
-    with_leaders = profiles.join(spare.select("set_id", "leader"), "set_id", "left")
-    holding_all_back = with_leaders.withColumns(
-        {
-            "cutoff": F.expr("IF(leader IS NULL, cutoff, 1)"),
-            "held_back": F.expr("IF(leader IS NULL, held_back, popular_items)"),
-        }
+    roles = (
+        profiles.drop("listed")
+        .join(spare.select("set_id", "leader"), "set_id", "left")
+        .join(listed, "set_id", "left")
+        .withColumn("cutoff", F.expr("IF(leader IS NULL, cutoff, 1)"))
+        .withColumn("held_back", F.expr("IF(leader IS NULL, held_back, popular_items)"))
     )
-    pairs = _pairs(weighed, materialize(holding_all_back, "sets"), min_shared, 0.0)
-    found = _both_ways(materialize(pairs, "pairs"))
+    paired = _both_ways(_pairs(weighed, materialize(roles, "sets"), min_shared, 0.0))
+    found = materialize(paired.union(_by_subsets(listed, min_shared, limit + 1)), "pairs")
     partners = union_all([found, _inherited(spare, found, min_shared, limit + 1)])
-    return _best(partners.groupBy("set_id", "other_id").agg(F.max("shared").alias("shared")), limit)
+    return _best(_once(partners), limit)
 
 
 def _with_popularity(members: DataFrame, rare_limit: int) -> DataFrame:
@@ -113,6 +123,8 @@ def _profiles(weighed: DataFrame, min_shared: int, min_jaccard: float) -> DataFr
             F.expr(f"min(IF(is_held_back, popularity, {2**63 - 1})) AS cutoff"),
             F.expr("sum(IF(is_held_back, items, 0)) AS held_back"),
             F.expr("sum(IF(popularity > 0, items, 0)) AS popular_items"),
+            F.expr("sum(double(popularity) * items) AS meetings"),
+            F.expr("CAST(NULL AS array<bigint>) AS listed"),
             # A 128-bit fingerprint of the set's popular items.
             F.expr("bit_xor(IF(popularity > 0, high, 0)) AS high"),
             F.expr("bit_xor(IF(popularity > 0, low, 0)) AS low"),
@@ -131,44 +143,95 @@ def _pairs(
         return f"{shared} >= {min_shared} AND {shared} >= {min_jaccard} * ({union})"
 
     sharable = weighed.where("sets > 1")
-    tagged = lookup(sharable, profiles.select("set_id", "size", "cutoff", "held_back"), "set_id")
+    roles = profiles.select("set_id", "size", "cutoff", "held_back", "listed")
+    tagged = lookup(sharable, roles, "set_id")
     met = _meet(tagged.where("popularity < cutoff"), suffices("least(size, other_size)"))
     # The first set of a pair has the lower cutoff, so it holds back all uncounted common items.
     held_back = tagged.where("popularity >= cutoff").select("set_id", "item")
     in_other = sharable.where("popularity > 0").selectExpr("set_id AS other_id", "item", "1 AS hit")
+    promising = met.where(suffices("met + coalesce(both_list, held_back)"))
     # Both sides of the second join are plain shuffles, so adaptive execution splits a hot set.
     return (
-        lookup(met.where(suffices("met + held_back")), held_back, "set_id", "left", sharable)
+        lookup(promising, held_back, "set_id", "left", sharable)
         .join(in_other, ["other_id", "item"], "left")
         .groupBy(*_PAIR)
         .agg(
-            F.expr("max(met) + count(hit) AS shared"),
-            F.expr("max(met_popular) + count(hit) AS shared_popular"),
+            F.expr("max(met) + coalesce(max(both_list), count(hit)) AS shared"),
+            F.expr("max(met_popular) + coalesce(max(both_list), count(hit)) AS shared_popular"),
         )
         .where(suffices("shared"))
     )
 
 
 def _meet(offered: DataFrame, sizes_fit: str) -> DataFrame:
-    """Pair the sets on the items they offer. The pairs of a popular item are shared among tasks."""
+    """Pair the sets on the items they offer. The pairs of a popular item are shared among tasks.
+
+    Two listed sets meet only on rare items; ``both_list`` counts their common popular ones.
+    """
+    is_silent = "listed IS NOT NULL AND popularity > 0"
     partitions = shuffle_partitions(offered.sparkSession)
     salts = f"least(popularity div {RARE_LIMIT} + 1, {partitions})"
-    left = offered.selectExpr("*", f"pmod(xxhash64(set_id), {salts}) AS salt")
+    left = offered.where(f"NOT ({is_silent})")
+    left = left.selectExpr("*", f"pmod(xxhash64(set_id), {salts}) AS salt")
     right = offered.selectExpr(
         "item",
         "set_id AS other_id",
         "size AS other_size",
         "cutoff AS other_cutoff",
+        "held_back AS other_held_back",
+        "listed AS other_listed",
+        f"{is_silent} AS is_silent",
         f"explode(sequence(0, {salts} - 1)) AS salt",
     )
+    leads = "cutoff < other_cutoff OR cutoff = other_cutoff AND set_id < other_id"
     return (
         left.repartition(partitions, "item", "salt")
         .join(right, ["item", "salt"])
-        .where("cutoff < other_cutoff OR cutoff = other_cutoff AND set_id < other_id")
+        .withColumn("leads", F.expr(leads))
+        .where("leads OR is_silent")
         .where(sizes_fit)
-        .groupBy(*_PAIR)
-        .agg(F.expr("count(*) AS met"), F.expr("count_if(popularity > 0) AS met_popular"))
+        .groupBy(*(F.expr(f"IF(leads, {a}, {b}) AS {a}") for a, b in zip(_PAIR, _PAIR_REVERSED)))
+        .agg(
+            F.expr("count(*) AS met"),
+            F.expr("count_if(popularity > 0) AS met_popular"),
+            F.expr("max(array_size(array_intersect(listed, other_listed))) AS both_list"),
+        )
+    )
+
+
+def _listed_sets(weighed: DataFrame, profiles: DataFrame, rare_limit: int) -> DataFrame:
+    """The sets for which listing is worth it, with the hashes of their popular items."""
+    cost = f"{LISTING_GAIN} * (pow(2, popular_items) + {rare_limit} * popular_items)"
+    chosen = profiles.where(f"popular_items <= {MAX_LISTED_ITEMS} AND meetings > {cost}")
+    return (
+        weighed.where("popularity > 0")
+        .join(chosen, "set_id", "left_semi")
+        .groupBy("set_id")
+        .agg(F.expr("sort_array(collect_list(xxhash64(item))) AS listed"))
+    )
+
+
+def _by_subsets(listed: DataFrame, min_shared: int, kept: int) -> DataFrame:
+    """Each listed set's best listed partners by popular items.
+
+    A true partner is among the first sets under the very subset that the two share, so its count
+    is exact. Others may be undercounted, which cannot make them win.
+    """
+    subsets = (
+        listed.repartition(shuffle_partitions(listed.sparkSession), "set_id")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(listed)) - 1)) AS mask")
+        .where(f"bit_count(mask) >= {min_shared}")
+        .selectExpr(
+            "set_id",
+            "xxhash64(filter(listed, (item, place) -> getbit(mask, place) = 1)) AS subset",
+            "bigint(bit_count(mask)) AS shared",
+        )
     )
+    subsets = materialize(subsets, "subsets")
+    firsts = top_per_group(subsets, ["subset"], ["set_id"], kept + 1).groupBy("subset")
+    partners = lookup(subsets, firsts.agg(F.collect_list("set_id").alias("firsts")), "subset")
+    partners = partners.withColumn("other_id", F.explode("firsts")).where("set_id <> other_id")
+    return _best(_once(partners), kept).select("set_id", "other_id", "shared", "shared")
 
 
 def _spare_twins(profiles: DataFrame, min_shared: int, kept: int) -> DataFrame:
@@ -188,8 +251,10 @@ def _spare_twins(profiles: DataFrame, min_shared: int, kept: int) -> DataFrame:
 
 def _inherited(spare: DataFrame, found: DataFrame, min_shared: int, kept: int) -> DataFrame:
     """For each spare twin: its leader, and the leader's best partners by popular items alone."""
-    by_popular = found.selectExpr("set_id", "other_id", "shared_popular AS shared")
-    of_leaders = _best(by_popular.where(f"shared >= {min_shared}"), kept)
+    leaders = spare.selectExpr("leader AS set_id").distinct()
+    by_popular = found.join(leaders, "set_id", "left_semi")
+    by_popular = by_popular.selectExpr("set_id", "other_id", "shared_popular AS shared")
+    of_leaders = _best(_once(by_popular.where(f"shared >= {min_shared}")), kept)
     taken_over = lookup(spare, of_leaders.withColumnRenamed("set_id", "leader"), "leader")
     return (
         taken_over.where("set_id <> other_id")
@@ -203,5 +268,9 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(ends, "shared", "shared_popular")
 
 
+def _once(partners: DataFrame) -> DataFrame:
+    return partners.groupBy("set_id", "other_id").agg(F.max("shared").alias("shared"))
+
+
 def _best(partners: DataFrame, limit: int) -> DataFrame:
     return top_per_group(partners, ["set_id"], [F.desc("shared"), "other_id"], limit)

@@ -8,9 +8,10 @@ import pytest
 from shelfscope.models import effects, suggestions
 from shelfscope.models.rings import review_rings
 from shelfscope.models.segments import segment_customers
+from shelfscope.operators.sketches import heavy_reviewers
 from shelfscope.queries import analytics, predictions
 from shelfscope.schema import GUEST_CUSTOMER
-from tests.support import catalogue, duckdb_over, product, review, rows_of
+from tests.support import catalogue, duckdb_over, product, review, rows_of, write_catalogue
 
 PAST = "review_date < DATE '2024-01-01'"
 
@@ -75,6 +76,29 @@ def test_heavy_accounts(measure):
     ) == (0, 0, 0)
 
 
+def test_heavy_accounts_survive_a_sketch_that_overflows(spark):
+    """Some 45,000 customers meet 1,400 counters."""
+    reviews = spark.range(0, 50_000, numPartitions=4).selectExpr(
+        "'A' AS asin",
+        """CASE WHEN id % 10 = 0 THEN 'tenth' WHEN id % 100 = 1 THEN 'hundredth'
+                WHEN id % 250 = 2 THEN 'light' ELSE string(id) END AS customer_id""",
+    )
+    products = catalogue(spark, products=[product(1, "A")])["products"]
+    heavy = rows_of(heavy_reviewers(reviews, products, 0.01), "customer_id", "count_estimate")
+    assert dict(heavy) == pytest.approx({"tenth": 5000, "hundredth": 500}, abs=125)
+
+
+def test_predictions_do_not_depend_on_what_is_held_out(spark, tmp_path):
+    def predicted(future_value):
+        rows = [review(n, "AB"[n % 2], "xyz"[n % 3], rating=1 + n % 5, votes=5) for n in range(20)]
+        rows += [review(99, "A", "x", date(2024, 1, 1), future_value, 5, helpful=future_value)]
+        folder = write_catalogue(tmp_path / str(future_value), reviews=rows)
+        ratings = rows_of(predictions.predict_ratings(spark, folder), "predicted_rating")
+        return ratings + rows_of(predictions.predict_helpfulness(spark, folder), "predicted_share")
+
+    assert predicted(1) == predicted(5) != []
+
+
 def test_predicted_ratings(measure):
     error_ratio, unanswered = measure(
         predictions.predict_ratings,
@@ -240,3 +264,13 @@ def test_planted_rings_are_found_among_honest_reviews(spark):
     }
     assert rings == {("team", 5, 4, "up"), ("mob", 25, 1, "down")}
     assert all((row.rating_shift > 0) == (row.direction == "up") for row in found)
+
+
+def test_a_campaign_on_one_product_is_not_called_a_repeating_ring(measure):
+    found, mislabelled = measure(
+        predictions.detect_review_rings,
+        """SELECT count(*), count(*) FILTER ((ring_kind = 'repeating') <> (products > 1))
+           FROM (SELECT ring_id, ring_kind, count(DISTINCT asin) AS products
+                 FROM result GROUP BY ALL)""",
+    )
+    assert found > 0 and mislabelled == 0

@@ -12,11 +12,11 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfscope.plans import joins
+from shelfscope.plans import first_come, joins
 from shelfscope.plans.compose import run_together
 from shelfscope.plans.concatenation import join_lines
 from shelfscope.plans.first_come import first_come_winners
-from shelfscope.plans.ordering import nearby_pairs, number_rows
+from shelfscope.plans.ordering import number_lines, number_rows
 from shelfscope.plans.overlap import closest_sets, overlapping_sets
 from shelfscope.plans.quantiles import exact_median
 from shelfscope.plans.ranking import top_per_group
@@ -68,14 +68,16 @@ def test_a_small_batch_filters_a_large_table_before_it_is_shuffled(spark, how):
         assert rows_of(joined) == rows_of(batch.join(table, "key", how))
 
 
-def test_a_selection_is_broadcast_only_within_the_row_limit(spark, as_if_large, monkeypatch):
-    table, selection = skewed_rows(spark), spark.range(10).toDF("key")
-    few = joins.join_selection(table, selection, "key")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 9)
-    many = joins.join_selection(table, selection, "key")
-    assert "Broadcast" in physical_plan(few)
-    assert "Broadcast" not in physical_plan(many)
-    assert rows_of(few) == rows_of(many)
+@pytest.mark.parametrize(
+    "threshold, width, fits", [(2000, 10, True), (2000, 900, False), (-1, 0, False)]
+)
+def test_a_selection_is_broadcast_only_if_its_bytes_fit(spark, threshold, width, fits):
+    selection = spark.range(10_000).where("id < 10")
+    selection = selection.selectExpr("id AS key", f"repeat('x', {width}) AS text")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        joined = joins.join_selection(skewed_rows(spark), selection, "key")
+        assert ("Broadcast" in physical_plan(joined)) == fits
+    assert rows_of(joined) == rows_of(skewed_rows(spark).join(selection, "key"))
 
 
 @pytest.mark.parametrize("key", ["key", "id"], ids=["skewed", "even"])
@@ -102,11 +104,12 @@ def test_numbers_follow_the_order_without_gaps(spark, as_if_large, size):
     assert rows_of(numbered, "number", "seq") == list(enumerate(sorted(values), start=2**40 + 1))
 
 
-def test_nearby_pairs_cross_block_borders_but_not_groups(spark):
-    rows = [(group, value) for group, size in enumerate([1, 23, 2, 9]) for value in range(size)]
-    pairs = nearby_pairs(frame(spark, "owner int, n int", rows), "owner", ["n"], "n", 3, 4)
-    expected = [(a, b) for (g, a), (h, b) in combinations(rows, 2) if g == h and b - a <= 3]
-    assert rows_of(pairs) == sorted(expected)
+def test_lines_are_numbered_across_blocks_without_a_range_shuffle(spark):
+    rows = [(name, line) for name in ("B", "a", "é") for line in range(1, 40, 3)]
+    table = frame(spark, "file_name string, line_no bigint", rows[::-1])
+    numbered = number_lines(table, "id", after=7, block_lines=8)
+    assert rows_of(numbered) == [(*row, number) for number, row in enumerate(rows, 8)]
+    assert "rangepartitioning" not in physical_plan(numbered)
 
 
 def test_lines_are_joined_in_order_across_pieces(spark):
@@ -137,6 +140,26 @@ def test_first_come_equals_inserting_one_by_one(spark, as_if_large, claims):
     assert rows_of(first_come_winners(rows, ["a", "b"], ["seq"])) == insert_one_by_one(claims)
 
 
+def test_a_chain_that_spans_several_ranges_is_settled(spark):
+    claims = [(step // 2, (step + 1) // 2) for step in range(100)]
+    rows = frame(spark, "seq int, a int, b int", [(seq, *keys) for seq, keys in enumerate(claims)])
+    assert rows_of(first_come_winners(rows, ["a", "b"], ["seq"], 40)) == insert_one_by_one(claims)
+
+
+def test_repeated_crawls_and_plain_clashes_send_no_row_to_python(spark, monkeypatch):
+    walked, walk = [], first_come._walk
+
+    def counting(pending, keys, ranges):
+        walked.append(pending.count())
+        return walk(pending, keys, ranges)
+
+    monkeypatch.setattr(first_come, "_walk", counting)
+    claims = [(n, n) for n in range(50)] * 3 + [(1, 99), (98, 2), (3, 4)]
+    rows = frame(spark, "seq int, a int, b int", [(seq, *keys) for seq, keys in enumerate(claims)])
+    assert rows_of(first_come_winners(rows, ["a", "b"], ["seq"])) == insert_one_by_one(claims)
+    assert sum(walked) == 0
+
+
 INT32 = st.integers(-(2**31), 2**31 - 1) | st.integers(-3, 3) | st.integers(4094, 4098)
 
 
@@ -177,9 +200,17 @@ def test_overlapping_sets_equal_brute_force(spark, min_shared, min_jaccard):
     assert rows_of(found) == expected
 
 
-@pytest.mark.parametrize("seed, rare_limit", [(1, 5), (2, 25), (3, 0), (4, 100)])
+def crowded_sets():
+    """Seven items in half of all sets each, a set with all popular items, and some rare ones."""
+    chance = random.Random(5)
+    shares = [0.5] * 7 + [0.03] * 12 + [0.006] * 100
+    sets = [{i for i, share in enumerate(shares) if chance.random() < share} for _ in range(500)]
+    return dict(enumerate([*sets[:9], set(range(19)), *sets[9:]]))
+
+
+@pytest.mark.parametrize("seed, rare_limit", [(1, 5), (2, 25), (3, 0), (4, 100), (None, 8)])
 def test_closest_sets_equal_brute_force(spark, seed, rare_limit):
-    sets = random_sets(seed)
+    sets = random_sets(seed) if seed else crowded_sets()
     partners = defaultdict(list)
     for (i, a), (j, b) in permutations(sets.items(), 2):
         if len(a & b) >= 2:
