@@ -58,7 +58,8 @@ class CentroidGraph:
             for some in _strips(len(rows), points.shape[1]):
                 gaps = points[rows[some]] - self.centres[centres[some]]
                 found[rows[some], centres[some]] = np.einsum("ij,ij->i", gaps, gaps) + _TINY
-            limits = np.maximum(found.min(axis=1) * squared_ratio, np.partition(found, beam)[:, beam])
+            last_of_beam = np.partition(found, beam)[:, beam]
+            limits = np.maximum(found.min(axis=1) * squared_ratio, last_of_beam)
             rows, centres = np.nonzero((found <= limits[:, None]) & ~followed)
             followed[rows, centres] = True
             reached[rows[:, None], self._links[centres]] = True
@@ -85,7 +86,8 @@ def _settle(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         homes = np.concatenate([_squared_distances(points[s], centres).argmin(1) for s in strips])
         sums = centres.copy()
         np.add.at(sums, homes, points)
-        centres = sums / (np.bincount(homes, minlength=len(centres)) + 1).astype(np.float32)[:, None]
+        counts = np.bincount(homes, minlength=len(centres)) + 1
+        centres = sums / counts.astype(np.float32)[:, None]
     return centres
 
 

@@ -133,13 +133,13 @@ def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     through their digests in order.
     """
     turns = turns.selectExpr(
-        "bigint(conv_id) AS conv_id", "turn", "role", "text", "struct(conv_id) AS conversation"
+        "bigint(conv_id) AS conv_id", "turn", "role", "text", "struct(conv_id) AS conv_key"
     )
-    parts = turns.select("conversation", _part(turns_per_part)).distinct()
-    split = materialize(parts.groupBy("conversation").count().where("count > 1"), "split")
+    parts = turns.select("conv_key", _part(turns_per_part)).distinct()
+    split = materialize(parts.groupBy("conv_key").count().where("count > 1"), "split")
     whole, in_parts = (
-        format_conversations(lookup(turns, split, "conversation", how), TAGGED_TURNS, turns_per_part)
-        for how in ("left_anti", "left_semi")
+        format_conversations(some, TAGGED_TURNS, turns_per_part)
+        for some in (lookup(turns, split, "conv_key", how) for how in ("left_anti", "left_semi"))
     )
     in_parts = in_parts.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("part")

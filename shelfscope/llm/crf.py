@@ -74,7 +74,8 @@ def word_features(words: Words, chosen: np.ndarray | slice = slice(None)) -> np.
     pieces = [heads & np.uint64(256**length - 1) for length in _PREFIXES]
     pieces.append(words.bytes_at(ends - tail, tail))
     hashes = [scramble(piece + np.uint64(kind << 56)) for kind, piece in enumerate(pieces)]
-    return (np.stack([words.hashes[chosen], *hashes]) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    features = np.stack([words.hashes[chosen], *hashes]) >> np.uint64(64 - FEATURE_BITS)
+    return features.view(np.int64)
 
 
 def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.05, steps: int = 60) -> Tagger:
@@ -127,7 +128,8 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     (a1, b1, c1), (a2, b2, c2) = (a[:-1:2], b[:-1:2], c[:-1:2]), (a[1::2], b[1::2], c[1::2])
     norm = 1 / (c2 * b1 + 1)
     values = np.empty(len(a))
-    values[1::2] = _iterate((a2 * a1 + b2 * c1) * norm, (a2 * b1 + b2) * norm, (c2 * a1 + c1) * norm)
+    composed = a2 * a1 + b2 * c1, a2 * b1 + b2, c2 * a1 + c1
+    values[1::2] = _iterate(*(part * norm for part in composed))
     before = np.append(1.0, values[1:-1:2])
     values[::2] = (a[::2] * before + b[::2]) / (c[::2] * before + 1)
     return values

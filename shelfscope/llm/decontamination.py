@@ -101,7 +101,7 @@ def _search(benchmark: _Benchmark) -> Column:
 
 
 class _Benchmark:
-    """Test items with their index. Part ``2 i`` is item ``i``'s question, ``2 i + 1`` its answer."""
+    """Indexed test items. Part ``2 i`` is item ``i``'s question, ``2 i + 1`` its answer."""
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule = rule

@@ -119,7 +119,7 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> VectorIndex |
 def calibrate(
     index: VectorIndex, queries: DataFrame, k: int, recall: float, trials: int = 256
 ) -> float:
-    """The distance ratio at which up to ``trials`` queries find ``recall`` of their true neighbours.
+    """The ratio at which up to ``trials`` queries find ``recall`` of their true neighbours.
 
     These are found by brute force, in one scan of all vectors.
     """
@@ -142,7 +142,8 @@ def calibrate(
 
 def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> DataFrame:
     """Search the lists whose centres are within ``ratio`` of each query's nearest centre."""
-    spark, space, graph, home_sizes = queries.sparkSession, index.space, index.graph, index.home_sizes
+    spark = queries.sparkSession
+    space, graph, home_sizes = index.space, index.graph, index.home_sizes
 
     def enough(point: np.ndarray, centres: np.ndarray) -> np.ndarray:
         if home_sizes[centres].sum() > k:
@@ -243,7 +244,9 @@ def _scan_cells(batches: Batches, dimension: int, k: int) -> Batches:
             yield _best(cell[posted:], cell[:posted], dimension, k)
 
 
-def _best(queries: pa.RecordBatch, vectors: pa.RecordBatch, dimension: int, k: int) -> pa.RecordBatch:
+def _best(
+    queries: pa.RecordBatch, vectors: pa.RecordBatch, dimension: int, k: int
+) -> pa.RecordBatch:
     """Each query's best ``k`` of the vectors.
 
     A matrix product picks them, but may round equal vectors differently. The scores are therefore

@@ -51,7 +51,7 @@ def keys_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
 def requests(
     block: int, n: int, keys: np.ndarray, values: np.ndarray, shard_bits: int
 ) -> pa.RecordBatch:
-    """A block's messages for its sorted, distinct keys, with one row of ``values`` to add to each."""
+    """A block's messages for its sorted, distinct keys, each with its ``values`` to add."""
     shards = (keys >> np.uint64(min(48, 64 - shard_bits))).view(np.int64)
     heads = run_heads(shards)
     sizes = np.diff(np.append(heads, len(keys)))

@@ -269,7 +269,8 @@ def _functions(escape: Callable[[str], str]) -> dict[str, Callable[..., Any]]:
         return plain(left) + plain(right)
 
     def add(left: Any, right: Any) -> Any:
-        return join(left, right) if isinstance(left, str) or isinstance(right, str) else left + right
+        is_text = isinstance(left, str) or isinstance(right, str)
+        return join(left, right) if is_text else left + right
 
     def item(holder: Any, key: Any) -> Any:
         if isinstance(holder, list | str) and isinstance(key, int):

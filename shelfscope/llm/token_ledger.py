@@ -92,8 +92,8 @@ class TokenLedger:
         return self._folder.read_json(f"log/{commits[-1]}")
 
     def _publish(self, state: dict, **changed: list[str]) -> None:
-        version = state["version"] + 1
-        self._folder.publish_json(f"log/{version:012d}.json", state | changed | {"version": version})
+        state = state | changed | {"version": state["version"] + 1}
+        self._folder.publish_json(f"log/{state['version']:012d}.json", state)
 
     def _journal(self, state: dict) -> DataFrame:
         return self._read(state["journal"], f"{_COUNTS}, sign bigint")

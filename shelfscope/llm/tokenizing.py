@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # How the byte-level vocabularies in rank files split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Longer runs, of white space or without it, overflow that pattern's stack and are counted in pieces.
+# A longer word or stretch of white space can overflow that pattern's stack; it counts in pieces.
 MAX_RUN = 100_000
 _RUN = re.compile(r"\s+|\S+")
 

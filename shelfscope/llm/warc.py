@@ -94,7 +94,7 @@ def put_file(folder_uri: str, name: str, pieces: Iterable[bytes]) -> None:
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, content)`` for each archive below a folder, named relative to it; under 2 GB each."""
+    """``(file, content)`` for each archive, of under 2 GB, by its path below a folder."""
     prefix = len(Folder(spark, folder).path()) + 1
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
@@ -107,7 +107,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Batches) -> Batches:
         rows = (
-            describe(name, record) | {"type": record.fields.get("warc-type"), "payload": record.payload}
+            describe(name, record)
+            | {"type": record.fields.get("warc-type"), "payload": record.payload}
             for name, content in each_file(batches)
             for record in records(content)
         )

@@ -10,7 +10,7 @@ CLASHING = ("key", "row", "size", "label", "spans", "origin", "a.b")
 DOCUMENTS = "doc_id long, text string, lang string, source string, " + ", ".join(
     f"`{name}` string" for name in CLASHING
 )
-ODD_TEXTS = [None, "", " \t\r\n", "one", "é\u00a0ü\u2028ß \x00 😀", "x" * 300 + " " + "x" * 299 + "y"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "é\u00a0ü\u2028ß \x00 😀", f"{'x' * 300} {'x' * 299}y"]
 
 
 def words_of(text):

@@ -55,8 +55,8 @@ def test_constants_fold_into_one_text():
 
 
 def test_only_data_is_escaped_and_generation_blocks_are_marked():
-    template = Template("{{ 'a' + x }}{% generation %}{{ x }}a{% endgeneration %}", escape=str.upper)
-    rendering = template.render(x="a😀")
+    source = "{{ 'a' + x }}{% generation %}{{ x }}a{% endgeneration %}"
+    rendering = Template(source, escape=str.upper).render(x="a😀")
     assert (rendering.text(), rendering.generated) == ("aA😀A😀a", [(3, 6)])
 
 

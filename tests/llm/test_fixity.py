@@ -12,9 +12,10 @@ from tests.support import frame, rows_of
 
 PAGES = "page_id long, url string, html string, file string"
 CRAWLED = datetime(2025, 1, 1, tzinfo=timezone.utc)
+INNER_RECORD = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
 ODD_PAGES = [
     (None, None, None),
-    (-1, "http://example.org/a b\r\nX: y", "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"),
+    (-1, "http://example.org/a b\r\nX: y", INNER_RECORD),
     (-2, "http://example.org/long", "long " * 500_000),
     (-3, "http://example.org/twice", ""),
     (-3, "http://example.org/twice", ""),
@@ -24,7 +25,8 @@ ODD_PAGES = [
 @pytest.fixture(scope="module")
 def primary(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("first copy")
-    rows = [(n, f"http://example.org/{n}", Random(n).randbytes(3000).hex(), "x") for n in range(900)]
+    texts = [Random(n).randbytes(3000).hex() for n in range(900)]
+    rows = [(n, f"http://example.org/{n}", text, "x") for n, text in enumerate(texts)]
     warc.write_archives(frame(spark, PAGES, rows).coalesce(1), str(folder), CRAWLED, 600_000)
     return folder, fixity.merkle_tree(spark, str(folder))
 
@@ -86,7 +88,7 @@ def test_every_kind_of_damage_is_located_and_sound_ranges_are_skipped(spark, pri
         ("stray.warc.gz", "unexpected", True),
     ]
     [rot] = [row for row in findings if row.file == rotten]
-    assert (rot.url, rot.replica_offset, rot.primary_intact) == ("http://example.org/50", offset, True)
+    assert (rot.url, rot.replica_offset) == ("http://example.org/50", offset) and rot.primary_intact
     assert fixity.suspect_records(tree, replica).count() < 2 * 900 / 5
 
 

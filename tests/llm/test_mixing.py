@@ -10,7 +10,7 @@ from tests.support import frame, physical_plan, rows_of
 
 def test_targets_are_capped_and_the_excess_is_shared_again(spark):
     sizes = {"a": 10, "B": 100, "é": 40, None: 250, "z": 0}
-    rows = [(n, "w " * size or None, "en", source) for n, (source, size) in enumerate(sizes.items())]
+    rows = [(n, "w " * size or None, "en", name) for n, (name, size) in enumerate(sizes.items())]
     docs = documents(spark, [*rows, (None, "", "en", "z"), rows[4]])
     measured = mixing.measure(docs)
     plan = mixing.plan_mix(measured, mixing.repeating_weights(measured, (3, 1, 2)), [1.5, 9], 2)

@@ -73,5 +73,6 @@ def test_each_stage_of_the_pipeline_takes_its_own_cases(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        read_corpus_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        empty = read_corpus_table(spark, data_dir, name).limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -40,7 +40,8 @@ def test_three_words_make_every_kind_of_overlap(spark, as_if_large):
 def test_odd_rows_long_texts_and_a_passage_that_most_share(spark):
     passage, long = prose(1, 70), prose(2, 30_000)
     rows = [(-5, " ".join(long)), (-4, "\n".join(long[:20_000] + ["edit"] + long[20_001:]))]
-    rows += [(n, " ".join(prose(n, n % 9) + passage[n % 25 :] + prose(-n, 5))) for n in range(9, 90)]
+    for n in range(9, 90):
+        rows.append((n, " ".join(prose(n, n % 9) + passage[n % 25 :] + prose(-n, 5))))
     rows += [(100 + n, text) for n, text in enumerate(ODD_TEXTS)]
     rows += [rows[5], (rows[6][0], " ".join(long[:60])), (None, " ".join(passage))]
     cut = assert_exact(spark, rows, 50, 20)

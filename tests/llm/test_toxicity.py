@@ -44,7 +44,8 @@ def test_forward_backward_equals_a_sum_over_all_taggings():
 def test_held_out_documents_are_told_apart_in_one_pass_without_a_shuffle(spark, model):
     cleansed = " ".join(word for word in text_of(0).split() if word not in INSULTS)
     clean = [(n, text_of(n)) for n in range(5000, 5200) if n % 4]
-    clean += [*enumerate([*ODD_TEXTS, cleansed, " ".join(prose(1, 200_000))]), (None, "w1"), clean[0]]
+    clean += enumerate([*ODD_TEXTS, cleansed, " ".join(prose(1, 200_000))])
+    clean += [(None, "w1"), clean[0]]
     docs = documents(spark, clean + [(n, text_of(n)) for n in range(5000, 5200, 4)])
     kept = toxicity.drop_toxic(docs, model)
     assert physical_plan(kept).count("ArrowEvalPython") == 1

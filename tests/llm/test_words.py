@@ -44,9 +44,11 @@ def test_integers_survive_their_encoding(cells):
 
 def test_slices_hold_whole_texts():
     texts = pa.array(["aaa", None, "b" * 50, "c", "d"])
-    assert [texts[cut].to_pylist() for cut in cuts(texts, 10)][:2] == [["aaa", None], ["b" * 50, "c"]]
+    slices = [texts[cut].to_pylist() for cut in cuts(texts, 10)]
+    assert slices[:2] == [["aaa", None], ["b" * 50, "c"]]
 
 
 def test_a_run_may_span_batches():
     batches = [pa.record_batch({"k": keys}) for keys in ([1, 2], [2], [2, 3])]
-    assert [(key, sum(map(len, rows))) for key, rows in runs(batches, "k")] == [(1, 1), (2, 3), (3, 1)]
+    sizes = [(key, sum(map(len, rows))) for key, rows in runs(batches, "k")]
+    assert sizes == [(1, 1), (2, 3), (3, 1)]
