@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import Batches, cuts, flatten, numbers, ranges, run_heads, text_slices
-from shelfscope.llm.documents import keyed_rows, keyed_texts
+from shelfscope.llm.documents import keyed_rows, keyed_texts, once_per_row
 from shelfscope.llm.words import Words, ngram_hashes
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import distil, materialize
@@ -46,19 +46,21 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20)
     stay as they are, and a text of any length is searched whole. Rows with the same id do not
     cut each other, and a row without an id neither cuts nor is cut.
     """
-    spans = (
-        find_repeats(docs, min_words, anchor_words)
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
-    cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
-    return (
-        keyed_rows(docs.drop("n_words", "n_removed"))
-        .join(spans, "key", "left")
-        .select("row", cut("row.text", "spans").alias("cut"))
-        .withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))
-        .select("row.*", "cut.n_words", "cut.n_removed")
-    )
+    cut = _with_cuts(docs.drop("n_words", "n_removed"), min_words, anchor_words)
+    return cut.select("row.*", "cut.n_words", "cut.n_removed")
+
+
+def without_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -> DataFrame:
+    """:func:`remove_repeats` for a table that keeps its columns; ``n_chars`` follows a cut.
+
+    A document that loses all its words goes; one that had none stays.
+    """
+    cut = _with_cuts(docs, min_words, anchor_words)
+    if "n_chars" in docs.columns:
+        n_chars = F.length("cut.text").cast(docs.schema["n_chars"].dataType)
+        row = F.col("row").withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
+        cut = cut.withColumn("row", row)
+    return cut.where("cut.n_removed = 0 OR cut.n_removed < cut.n_words").select("row.*")
 
 
 def find_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -> DataFrame:
@@ -92,6 +94,22 @@ def find_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -
     return distil(spark, repeats, "repeats")
 
 
+def _with_cuts(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """Each ``row`` with its text cut, beside the result of :func:`_cut`."""
+    spans = (
+        find_repeats(docs, min_words, anchor_words)
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    )
+    cut = once_per_row(_cut, "text string, n_words long, n_removed long")
+    return (
+        keyed_rows(docs)
+        .join(spans, "key", "left")
+        .select("row", cut("row.text", "spans").alias("cut"))
+        .withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))
+    )
+
+
 def _with_earliest(occurrences: DataFrame) -> DataFrame:
     """Occurrences of anchors that several documents share, each beside the earliest of them."""
     earliest = (
