@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfscope.llm import decontamination, jaccard, mixing, substrings, toxicity
 from shelfscope.llm.documents import read_corpus_table
@@ -37,14 +36,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that loses all its words goes; one that had none stays.
     """
-    others = F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != "text"))
-    cut = substrings.remove_repeats(docs.select("doc_id", "text", others.alias("others")), 50)
-    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
-    kept = cut.where("n_removed = 0 OR n_removed < n_words")
-    return kept.select(*(column.alias(name) for name, column in columns.items()))
+    return substrings.without_repeats(docs, min_words=50)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
