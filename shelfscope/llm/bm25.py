@@ -14,10 +14,13 @@ import pandas as pd
 from shelfscope.llm.batches import ranges, run_heads
 
 K1, B = 1.2, 0.75
-BLOCKS = 64
-MAX_QUERY_TERMS = 64
-# Maxima are rounded up to so many steps, so that those of one query add up within 16 bits.
-_STEPS = 1000
+BLOCK_ENTRIES = 8
+# A term that has postings in one block of so many keeps its maxima as a full row.
+_DENSE_FROM = 16
+# Bounds are added up for so many pairs of a query and a block at a time.
+_CELLS = 2**17
+# Allows for rounding in the sums of maxima.
+_SLACK = 1e-4
 
 
 class Index:
@@ -28,12 +31,12 @@ class Index:
     """
 
     def __init__(self, entries: np.ndarray, hashes: np.ndarray):
-        self.vocabulary, terms = np.unique(hashes, return_inverse=True)
+        vocabulary, terms = np.unique(hashes, return_inverse=True)
         lengths = np.bincount(entries)
-        self._block_size = len(lengths) // BLOCKS + 1
-        self._span = self._block_size * BLOCKS
-        postings, frequency = np.unique(terms * self._span + entries, return_counts=True)
-        term, entry = np.divmod(postings, self._span)
+        self._blocks = len(lengths) // BLOCK_ENTRIES + 1
+        span = self._blocks * BLOCK_ENTRIES
+        postings, frequency = np.unique(terms * span + entries, return_counts=True)
+        term, entry = np.divmod(postings, span)
 
         holders = np.bincount(term)
         rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
@@ -43,10 +46,19 @@ class Index:
 
         self._postings = np.append(postings, np.iinfo(np.int64).max)
         self._scores = scores
-        self._maxima = np.zeros((len(self.vocabulary), BLOCKS), np.uint16)
-        steps = np.ceil(scores * _STEPS).astype(np.uint16)
-        np.maximum.at(self._maxima, (term, entry // self._block_size), steps)
-        self._terms = pd.Index(self.vocabulary)
+        self._terms = pd.Index(vocabulary)
+
+        # A cell is one term's postings in one block.
+        heads = run_heads(postings // BLOCK_ENTRIES)
+        self._cells = postings[heads] // BLOCK_ENTRIES
+        self._maxima = np.maximum.reduceat(scores, heads)
+        self._first_cell = np.searchsorted(term[heads], np.arange(len(vocabulary) + 1))
+        is_dense = np.diff(self._first_cell) * _DENSE_FROM >= self._blocks
+        self._row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._rows = np.zeros((is_dense.sum(), self._blocks), np.float32)
+        filled = is_dense[term[heads]]
+        places = self._row[term[heads]][filled], self._cells[filled] % self._blocks
+        self._rows[places] = self._maxima[filled]
 
     def terms(self, hashes: np.ndarray) -> np.ndarray:
         """The term number of each word, or -1 if no entry has it."""
@@ -55,46 +67,62 @@ class Index:
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> list[tuple[int, int, float]]:
-        """Every ``(query, entry, score)`` that reaches ``threshold``.
-
-        Query ``queries[i]`` holds ``terms[i]``, and at most ``MAX_QUERY_TERMS`` distinct ones.
-        """
+        """Every ``(query, entry, score)`` from ``threshold`` up, for pairs of query and term."""
         if not len(terms):
             return []
         pairs = np.sort(queries << 32 | terms)
         pairs = pairs[run_heads(pairs)]
         queries, terms = pairs >> 32, pairs & 2**32 - 1
-        heads = run_heads(queries)
-        # Viewed as 64-bit numbers, four blocks' maxima are added at once.
-        bounds = np.add.reduceat(self._maxima.view(np.uint64)[terms], heads).view(np.uint16)
-        needed = int(threshold * _STEPS)
-        live, blocks = np.nonzero(bounds >= needed)
-
-        counts = np.diff(np.append(heads, len(terms)))[live]
+        heads = np.append(run_heads(queries), len(terms))
+        step = max(_CELLS // self._blocks, 1)
+        reaching = [
+            first * self._blocks
+            + np.flatnonzero(self._bounds(terms, heads[first:][: step + 1]) >= threshold - _SLACK)
+            for first in range(0, len(heads) - 1, step)
+        ]
+        live, blocks = np.divmod(np.concatenate(reaching), self._blocks)
+
+        counts = np.diff(heads)[live]
         lanes = np.repeat(np.arange(len(live)), counts)
-        found = self._wand(lanes, terms[ranges(heads[live], counts)], blocks[lanes], needed)
+        asked = terms[ranges(heads[live], counts)]
+        found = self._wand(lanes, asked, blocks[lanes], threshold - _SLACK)
         lane, offset, score = (column[found[2] >= threshold] for column in found)
-        entries = blocks[lane] * self._block_size + offset
+        entries = blocks[lane] * BLOCK_ENTRIES + offset
         return list(zip(queries[heads[live[lane]]].tolist(), entries.tolist(), score.tolist()))
 
+    def _bounds(self, terms: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """For each query ``terms[heads[i]:heads[i + 1]]`` and each block, the sum of its maxima."""
+        count, terms = len(heads) - 1, terms[heads[0] : heads[-1]]
+        queries, is_dense = np.repeat(np.arange(count), np.diff(heads)), self._row[terms] >= 0
+        asks = np.zeros((count, len(self._rows)), np.float32)
+        asks[queries[is_dense], self._row[terms[is_dense]]] = 1
+
+        queries, terms = queries[~is_dense], terms[~is_dense]
+        held = self._first_cell[terms + 1] - self._first_cell[terms]
+        cells = ranges(self._first_cell[terms], held)
+        places = np.repeat(queries * self._blocks, held) + self._cells[cells] % self._blocks
+        of_rare_terms = np.bincount(places, self._maxima[cells], count * self._blocks)
+        return (asks @ self._rows).ravel() + of_rare_terms
+
     def _wand(
-        self, lanes: np.ndarray, terms: np.ndarray, blocks: np.ndarray, needed: int
+        self, lanes: np.ndarray, terms: np.ndarray, blocks: np.ndarray, needed: float
     ) -> list[np.ndarray]:
         """The ``(lane, place in its block, score)`` of every pivot; a lane is a query in a block.
 
         A lane's pivot is the first entry at which the maxima of the cursors up to it reach the
         threshold. No entry before it can, so the cursors jump there.
         """
-        maxima = self._maxima[terms, blocks].astype(np.int64)
-        bases = terms * self._span + blocks * self._block_size
+        cells = terms * self._blocks + blocks
+        maxima = self._maxima.take(np.searchsorted(self._cells, cells), mode="clip")
+        bases = cells * BLOCK_ENTRIES
         cursors = np.searchsorted(self._postings, bases)
         found = [(lanes[:0], lanes[:0], np.zeros(0))]
         while True:
             at = self._postings[cursors] - bases
-            order = np.flatnonzero(at < self._block_size)
+            order = np.flatnonzero(at < BLOCK_ENTRIES)
             if not len(order):
                 return [np.concatenate(column) for column in zip(*found)]
-            order = order[np.argsort((lanes * self._block_size + at)[order], kind="stable")]
+            order = order[np.argsort((lanes * BLOCK_ENTRIES + at)[order], kind="stable")]
             lanes, maxima, bases, cursors, at = (
                 column[order] for column in (lanes, maxima, bases, cursors, at)
             )
@@ -102,12 +130,12 @@ class Index:
             counts = np.diff(np.append(heads, len(lanes)))
             reach = np.cumsum(maxima)
             reach -= np.repeat(reach[heads] - maxima[heads], counts)
-            pivots = np.minimum.reduceat(np.where(reach >= needed, at, self._block_size), heads)
+            pivots = np.minimum.reduceat(np.where(reach >= needed, at, BLOCK_ENTRIES), heads)
 
             targets = bases + np.repeat(pivots, counts)
             cursors = np.maximum(cursors, np.searchsorted(self._postings, targets))
             on_pivot = self._postings[cursors] == targets
             scores = np.add.reduceat(self._scores.take(cursors, mode="clip") * on_pivot, heads)
-            inside = pivots < self._block_size
+            inside = pivots < BLOCK_ENTRIES
             found.append((lanes[heads][inside], pivots[inside], scores[inside]))
             cursors += on_pivot

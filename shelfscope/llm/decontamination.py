@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfscope.llm.batches import cuts, offsets_of, ranges
-from shelfscope.llm.bm25 import MAX_QUERY_TERMS, Index
-from shelfscope.llm.documents import WORD, once_per_row
+from shelfscope.llm.bm25 import Index
+from shelfscope.llm.documents import WORD, keyed_rows, keyed_texts, once_per_row
 from shelfscope.llm.words import BARE, Words, ngram_hashes
+from shelfscope.plans.compose import union_all
+from shelfscope.plans.scratch import materialize
 
-STRIDE = MAX_QUERY_TERMS // 2
+STRIDE = 32
 
 _LEAKS = pa.list_(
     pa.struct(
@@ -67,24 +69,32 @@ def completion_items(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 2**21
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 2**23
 ) -> DataFrame:
     """Each row with its ``leaks``: ``(item_id, score, question_overlap, answer_overlap)``, by id.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. They are split into indexes of about
-    ``index_bytes`` of text each, which bounds what is collected and sent at once. A null or empty
+    ``index_bytes`` of text, which are built and searched one after the other. A null or empty
     text has no leaks, and a text of any length is searched whole. A part without words has a null
     overlap, an item without words is never found, and a repeated item is reported once.
     """
     items = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").distinct()
     size = F.expr("sum(octet_length(concat_ws(' ', question, answer)) + 16)")
-    indexes = math.ceil((items.agg(size).first()[0] or 0) / index_bytes)
-    found = [F.array().cast(from_arrow_type(_LEAKS))]
-    for number in range(indexes):
+    indexes = math.ceil((items.agg(size).first()[0] or 1) / index_bytes)
+
+    def search(number: int) -> Column:
         share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number).toArrow()
-        share = share.sort_by([(name, "ascending") for name in items.columns])
-        found.append(_search(_Benchmark(share, rule)))
-    return docs.withColumn("leaks", F.sort_array(F.concat(*found)))
+        return _search(_Benchmark(share.sort_by("item_id"), rule))
+
+    if indexes == 1:
+        return docs.withColumn("leaks", F.sort_array(search(0)))
+    found = union_all(
+        materialize(keyed_texts(docs).select("key", F.explode(search(number))), "leaks")
+        for number in range(indexes)
+    )
+    leaks = found.groupBy("key").agg(F.expr("sort_array(collect_set(col)) AS leaks"))
+    joined = keyed_rows(docs.drop("leaks")).join(leaks, "key", "left")
+    return joined.selectExpr("row.*", "coalesce(leaks, array()) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

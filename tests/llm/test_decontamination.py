@@ -41,7 +41,8 @@ def test_block_max_wand_finds_exactly_what_scoring_everything_finds(threshold):
     assert {(q, e): share for q, e, share in found} == pytest.approx(expected)
 
 
-def test_copies_are_found_anywhere_and_shuffled_words_are_not(spark):
+@pytest.mark.parametrize("index_bytes", [4000, 10**6], ids=["several indexes", "one index"])
+def test_copies_are_found_anywhere_and_shuffled_words_are_not(spark, index_bytes):
     question, answer, essay = prose(1, 30), prose(2, 12), prose(3, 300)
     items = [(1, question, answer), (2, essay, ["b"]), (3, ["who", "is", "zed"], ["nobody"])]
     items = [(n, " ".join(asked), " ".join(said)) for n, asked, said in items]
@@ -59,8 +60,7 @@ def test_copies_are_found_anywhere_and_shuffled_words_are_not(spark):
         9: ["who is zed"],
     }
     rows = [(n, " ".join(prose(-n, 1111 * n) + words + ["end"])) for n, words in planted.items()]
-    found = find_leaks(documents(spark, rows), frame(spark, ITEMS, items), index_bytes=4000)
-    assert "Exchange" not in physical_plan(found)
+    found = find_leaks(documents(spark, rows), frame(spark, ITEMS, items), index_bytes=index_bytes)
     leaks = found.selectExpr("doc_id", "inline(leaks)").drop("score")
     assert rows_of(leaks) == [
         (1, 1, 1.0, 1.0),
@@ -77,7 +77,9 @@ def test_clean_and_odd_rows_stay_unchanged(spark):
     benchmark = frame(spark, "item_id long, text string", [(1, item), (2, None), (3, " ")])
     clean = [*enumerate(ODD_TEXTS), (None, "w1"), (None, "w1")]
     docs, items = documents(spark, [*clean, (9, f"see {item}")]), completion_items(benchmark)
-    assert rows_of(drop_contaminated(docs, items)) == rows_of(documents(spark, clean))
+    kept = drop_contaminated(docs, items)
+    assert rows_of(kept) == rows_of(documents(spark, clean))
+    assert "Exchange" not in physical_plan(kept)
     assert drop_contaminated(docs, items.where("item_id > 1")).count() == len(clean) + 1
     assert drop_contaminated(docs, items.limit(0)).count() == len(clean) + 1
     assert drop_contaminated(docs.limit(0), items).count() == 0
