@@ -38,19 +38,20 @@ class CentroidGraph:
         """The squared distances from each point to every centre, without using the graph."""
         return _squared_distances(points.astype(np.float32), self.centres)
 
-    def near(self, points: np.ndarray, ratio: float) -> Iterator[np.ndarray]:
-        """For each point, the centres within ``ratio`` times its nearest's distance, in order."""
+    def near(self, points: np.ndarray, ratio: float, nth: int = 1) -> Iterator[np.ndarray]:
+        """For each point, in order, the centres within ``ratio`` of its ``nth`` nearest."""
+        place = min(nth, len(self)) - 1
         for rows in _strips(len(points), len(self)):
-            for found in self._search(points[rows].astype(np.float32), ratio**2):
-                close = np.flatnonzero(found <= found.min() * ratio**2)
+            for found in self._search(points[rows].astype(np.float32), ratio**2, place):
+                close = np.flatnonzero(found <= np.partition(found, place)[place] * ratio**2)
                 yield close[np.argsort(found[close], kind="stable")]
 
-    def _search(self, points: np.ndarray, squared_ratio: float) -> np.ndarray:
+    def _search(self, points: np.ndarray, squared_ratio: float, place: int) -> np.ndarray:
         """Follow the links of every centre that is within the ratio or among the ``BEAM`` best."""
         found = np.full((len(points), len(self)), np.inf)
         followed, reached = np.zeros(found.shape, bool), np.zeros(found.shape, bool)
         reached[:, self._entries] = True
-        beam = min(BEAM, len(self._entries)) - 1
+        beam = min(BEAM, len(self)) - 1
         while True:
             rows, centres = np.nonzero(reached & np.isinf(found))
             if not len(rows):
@@ -58,8 +59,8 @@ class CentroidGraph:
             for some in _strips(len(rows), points.shape[1]):
                 gaps = points[rows[some]] - self.centres[centres[some]]
                 found[rows[some], centres[some]] = np.einsum("ij,ij->i", gaps, gaps) + _TINY
-            last_of_beam = np.partition(found, beam)[:, beam]
-            limits = np.maximum(found.min(axis=1) * squared_ratio, last_of_beam)
+            ranked = np.sort(found)
+            limits = np.maximum(ranked[:, place] * squared_ratio, ranked[:, beam])
             rows, centres = np.nonzero((found <= limits[:, None]) & ~followed)
             followed[rows, centres] = True
             reached[rows[:, None], self._links[centres]] = True

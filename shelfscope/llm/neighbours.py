@@ -3,7 +3,7 @@
 The design follows SPANN (Chen and others, 2021). Centres of equally large clusters are fitted on a
 bounded sample and kept in memory as a graph. Every vector is posted to its nearest list, and one
 near a boundary to several. A query reads the lists whose centres are at most some ratio farther
-than its nearest; that ratio is calibrated against brute force for the recall that is wanted.
+than its nearest few; that ratio is calibrated against brute force for the recall that is wanted.
 
 One more coordinate gives all vectors the same length (Bachrach and others, 2014), which turns the
 largest inner product into the smallest distance. Scores are computed on the original vectors.
@@ -30,6 +30,8 @@ from shelfscope.sources.tables import empty_table
 
 # A list that is longer, or that more queries read, is split among tasks in pieces of this size.
 PIECE_ROWS = 2048
+# Ratios are taken to a query's eighth nearest centre, whose distance varies less than the first's.
+YARDSTICK = 8
 
 _CANDIDATES = "query_id long, ids array<long>, scores array<double>"
 _NEIGHBOURS = "query_id: long, rank: int, vec_id: long, score: double"
@@ -44,8 +46,8 @@ class Layout:
 
     max_lists: int = 2**14
     sample_values: int = 2**22
-    replicas: int = 8
-    boundary_ratio: float = 1.05
+    replicas: int = 4
+    boundary_ratio: float = 1.01
 
 
 @dataclass(frozen=True)
@@ -135,13 +137,14 @@ def calibrate(
     truth = _merge(index.vectors.drop("lists").mapInArrow(scan, _CANDIDATES), k)
     found = index.vectors.join(F.broadcast(truth), "vec_id").dropDuplicates(["query_id", "vec_id"])
     distances = index.graph.distances(index.space.of_queries(sample["embedding"]))
-    ratios = dict(zip(sample["vec_id"].to_pylist(), distances / distances.min(1, keepdims=True)))
+    yardsticks = np.sort(distances)[:, :YARDSTICK][:, -1:]
+    ratios = dict(zip(sample["vec_id"].to_pylist(), distances / yardsticks))
     needed = [ratios[query][held].min() for query, held in found["query_id", "lists"].collect()]
     return math.sqrt(np.quantile(needed or [1], recall, method="higher")) * 1.0001
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> DataFrame:
-    """Search the lists whose centres are within ``ratio`` of each query's nearest centre."""
+    """Search the lists whose centres are within ``ratio`` of each query's ``YARDSTICK``."""
     spark = queries.sparkSession
     space, graph, home_sizes = index.space, index.graph, index.home_sizes
 
@@ -153,7 +156,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
 
     def route(column: pa.Array) -> pa.Array:
         points = space.of_queries(column)
-        return _list_column(map(enough, points, graph.near(points, ratio)))
+        return _list_column(map(enough, points, graph.near(points, ratio, YARDSTICK)))
 
     routed = _usable(queries).withColumn("lists", F.arrow_udf(route, "array<long>")("embedding"))
     probes, postings = (
