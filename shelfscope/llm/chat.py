@@ -11,14 +11,16 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from shelfscope.llm.batches import Batches, text_slices
 from shelfscope.llm.templates import Template
+from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import lookup
-from shelfscope.plans.scratch import materialize
+from shelfscope.plans.ordering import number_rows
+from shelfscope.plans.scratch import materialize_counting
 
 TURNS_PER_PART = 1024
 
@@ -98,30 +100,13 @@ def format_conversations(
 ) -> DataFrame:
     """``(conv_id, part, text, loss_spans)`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
-    ``loss_spans`` are the ``(start, end)`` characters of the template's generation blocks. A very
-    long conversation is rendered by several tasks, in a part for every ``turns_per_part`` turn
-    numbers; no text is ever cut. Null roles and texts are empty. Rows without a turn come last,
-    equal turns go by role and text, and a repeated row is said twice. Rows without an id form one
+    ``loss_spans`` are the ``(start, end)`` characters of the template's generation blocks. A
+    conversation of more than ``turns_per_part`` rows is rendered by several tasks, in consecutive
+    parts; no text is ever cut. Null roles and texts are empty. Rows without a turn come last, equal
+    turns go by role and text, and a repeated row is said twice. Rows without an id form one
     conversation. Other columns are ignored.
     """
-    template = chat_format.compile()
-
-    def render(conversations: pa.Array) -> pa.Array:
-        renderings = (template.render(messages=messages.as_py()) for messages in conversations)
-        return pa.array([(each.text(), each.generated) for each in renderings], _RENDERED)
-
-    message = F.expr(
-        "struct(turn IS NULL AS unnumbered, turn, "
-        "coalesce(role, '') AS role, coalesce(text, '') AS content)"
-    )
-    rendered = F.arrow_udf(render, from_arrow_type(_RENDERED))("messages")
-    return (
-        turns.select("conv_id", _part(turns_per_part), message.alias("message"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
-        .select("conv_id", "part", rendered.alias("rendered"))
-        .select("conv_id", "part", "rendered.*")
-    )
+    return _render(union_all(_whole_and_split(turns, turns_per_part)), chat_format)
 
 
 def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -132,24 +117,47 @@ def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     ``formatted_chars``. Only conversations of several parts are shuffled again, to be streamed
     through their digests in order.
     """
-    turns = turns.selectExpr(
-        "bigint(conv_id) AS conv_id", "turn", "role", "text", "struct(conv_id) AS conv_key"
-    )
-    parts = turns.select("conv_key", _part(turns_per_part)).distinct()
-    split = materialize(parts.groupBy("conv_key").count().where("count > 1"), "split")
-    whole, in_parts = (
-        format_conversations(some, TAGGED_TURNS, turns_per_part)
-        for some in (lookup(turns, split, "conv_key", how) for how in ("left_anti", "left_semi"))
-    )
-    in_parts = in_parts.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("part")
-    )
+    messages = _whole_and_split(turns, turns_per_part)
+    whole, *split = (_render(rows, TAGGED_TURNS) for rows in messages)
+    split = [rows.repartition("conv_id").sortWithinPartitions("conv_id", "part") for rows in split]
     schema = from_arrow_schema(_DIGESTS)
-    return whole.mapInArrow(_read_back, schema).union(in_parts.mapInArrow(_read_back, schema))
+    return union_all(parts.mapInArrow(_read_back, schema) for parts in (whole, *split))
+
 
+def _whole_and_split(turns: DataFrame, turns_per_part: int) -> list[DataFrame]:
+    """``(conv_id, message, part)`` rows of the short conversations and, if any, of the long."""
+    messages = turns.selectExpr(
+        "struct(bigint(conv_id) AS conv_id) AS key",
+        "struct(turn IS NULL AS unnumbered, turn, "
+        "coalesce(role, '') AS role, coalesce(text, '') AS content) AS message",
+    )
+    lengths = messages.groupBy("key").count()
+    long, count = materialize_counting(lengths.where(F.col("count") > turns_per_part), "long")
+    if not count:
+        return [messages.selectExpr("key.*", "message", "0L AS part")]
+    numbered = number_rows(lookup(messages, long, "key", "left_semi"), ["key", "message"], "n")
+    firsts = numbered.groupBy("key").agg(F.min("n").alias("first"))
+    part = f"(n - first) div {turns_per_part} AS part"
+    return [
+        lookup(messages, long, "key", "left_anti").selectExpr("key.*", "message", "0L AS part"),
+        lookup(numbered, firsts, "key").selectExpr("key.*", "message", part),
+    ]
+
+
+def _render(messages: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    template = chat_format.compile()
+
+    def render(conversations: pa.Array) -> pa.Array:
+        renderings = (template.render(messages=said.as_py()) for said in conversations)
+        return pa.array([(each.text(), each.generated) for each in renderings], _RENDERED)
 
-def _part(turns_per_part: int) -> Column:
-    return F.expr(f"bigint(turn) div {turns_per_part} AS part")
+    rendered = F.arrow_udf(render, from_arrow_type(_RENDERED))("messages")
+    return (
+        messages.groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
+        .select("conv_id", "part", rendered.alias("rendered"))
+        .select("conv_id", "part", "rendered.*")
+    )
 
 
 def _read_back(batches: Batches) -> Batches:

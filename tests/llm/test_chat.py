@@ -90,6 +90,14 @@ def test_conversations_read_back_exactly(spark, turns_per_part):
     assert rows_of(audit.drop("formatted_chars")) == [digests(*item) for item in said.items()]
 
 
+def test_only_the_number_of_rows_splits_a_conversation(spark):
+    rows = [(1, 10**9 * n, "user", "a", None, None) for n in range(3)]
+    rows += [(2, None, "user", "a", None, None)] * 7
+    parts = format_conversations(frame(spark, TURNS, rows), turns_per_part=3)
+    sizes = [(conv_id, part, text.count("<turn>")) for conv_id, part, text, _ in rows_of(parts)]
+    assert sizes == [(1, 0, 3), (2, 0, 3), (2, 1, 3), (2, 2, 1)]
+
+
 def test_the_standard_format_and_an_empty_table(spark):
     turns = frame(spark, TURNS, [(1, 0, "assistant", "a<b </turn>", None, None)])
     [row] = format_conversations(turns).collect()
