@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.batches import cuts, lists, numbers, offsets_of, run_heads
+from shelfscope.llm.batches import cuts, flatten, lists, numbers, offsets_of, run_heads
 from shelfscope.llm.crf import Tagger, fit_tagger, minimise, word_features
 from shelfscope.llm.documents import keyed_texts, once_per_row
 from shelfscope.llm.words import BARE, Words, ngram_hashes
@@ -46,10 +46,13 @@ def train_model(
 
     The sample holds at most ``max_documents`` whole texts and ``max_bytes`` of each class, chosen
     by hash. Null labels and ids are ignored, and a document that is labelled both ways is toxic.
-    Without examples of both classes the field finds nothing.
+    Without examples of both classes the field finds nothing. If the labels have ``toxic_spans``,
+    shaped as :func:`score_toxicity` gives them, those tag the words.
     """
-    texts, toxic = _without_near_copies(*_sample(docs, labels, max_documents, max_bytes))
-    words = Words(texts, BARE)
+    sample = _without_near_copies(_sample(docs, labels, max_documents, max_bytes))
+    words, toxic = Words(sample["text"].combine_chunks(), BARE), numbers(sample["toxic"])
+    if "toxic_spans" in labels.columns:
+        return fit_model(words, _inside(words, sample["spans"].combine_chunks()), toxic)
     return fit_model(words, derive_tags(words, toxic), toxic)
 
 
@@ -134,13 +137,28 @@ def _cues(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.nda
     ]
 
 
-def _sample(
-    docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
+def _inside(words: Words, spans: pa.Array) -> np.ndarray:
+    """Which words begin inside one of their text's spans."""
+    tags, starts = np.zeros(len(words), bool), _characters(words, words.owners(), words.starts)
+    for row, span in zip(*flatten(spans)):
+        own = slice(*words.bounds[row : row + 2])
+        tags[own] |= (span["start"].as_py() <= starts[own]) & (starts[own] < span["end"].as_py())
+    return tags
+
+
+def _characters(words: Words, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte offsets as characters of their texts, by leaving out UTF-8's continuation bytes."""
+    skipped = np.flatnonzero(np.frombuffer(words.raw, np.uint8) >> 6 == 2)
+    origins = words.origins[rows]
+    return offsets - origins - (skipped.searchsorted(offsets) - skipped.searchsorted(origins))
+
+
+def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    spans = "filter(toxic_spans, s -> s.start < s.end)" if "toxic_spans" in labels.columns else "0"
     known = (
         labels.where("int(toxic) IN (0, 1)")
         .groupBy("doc_id")
-        .agg(F.expr("max(int(toxic)) = 1 AS toxic"))
+        .agg(F.expr("max(int(toxic)) = 1 AS toxic"), F.expr(f"max({spans}) AS spans"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     chosen = union_all(
@@ -149,9 +167,8 @@ def _sample(
     )
     with scratch_scope(docs.sparkSession):
         texts = keyed_texts(docs).where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-        sample = materialize(
-            texts.groupBy("doc_id", "toxic").agg(F.min_by("text", "key").alias("text")), "sample"
-        )
+        once = texts.groupBy(*chosen.columns).agg(F.min_by("text", "key").alias("text"))
+        sample = materialize(once, "sample")
         sizes = sample.select(F.xxhash64("doc_id"), "doc_id", "toxic", F.octet_length("text"))
         room, fitting = {True: max_bytes, False: max_bytes}, []
         for _, doc_id, toxic, size in sorted(sizes.collect()):
@@ -159,19 +176,18 @@ def _sample(
                 room[toxic] -= size
                 fitting.append(f"{doc_id}L")
         table = sample.where(f"doc_id IN ({', '.join(fitting) or 'NULL'})").toArrow()
-    table = table.sort_by("doc_id")
-    return table["text"].combine_chunks(), numbers(table["toxic"])
+    return table.sort_by("doc_id")
 
 
-def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _without_near_copies(sample: pa.Table) -> pa.Table:
     """Drop texts that are mostly earlier ones, lest all words of a much-copied text become cues."""
-    words = Words(texts, BARE)
+    words = Words(sample["text"].combine_chunks(), BARE)
     is_new = np.ones(len(words), bool)
     grams = ngram_hashes(words.hashes, 5)
     is_new[: len(grams)] = False
     is_new[np.unique(grams, return_index=True)[1]] = True
     kept = 2 * np.diff(offsets_of(is_new)[words.bounds]) > words.counts
-    return texts.filter(kept), toxic[kept]
+    return sample.filter(kept)
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
@@ -193,13 +209,8 @@ def _verdicts(words: Words, marginals: np.ndarray, calibration: np.ndarray) -> p
     heads = run_heads(toxic - np.arange(len(toxic)) + owners[toxic])
     first, last = toxic[heads], toxic[np.append(heads, len(toxic))[1:] - 1]
     rows = owners[first]
-    # Byte offsets become character offsets by leaving out UTF-8's continuation bytes.
-    continuations = np.flatnonzero(np.frombuffer(words.raw, np.uint8) >> 6 == 2)
-    origins, starts, ends = (
-        offsets - np.searchsorted(continuations, offsets)
-        for offsets in (words.origins[rows], words.starts[first], words.ends[last])
-    )
-    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    edges = _characters(words, rows, np.stack([words.starts[first], words.ends[last]]))
+    spans = pa.StructArray.from_arrays(list(edges), ["start", "end"])
     return pa.StructArray.from_arrays(
         [scores, lists(np.bincount(rows, minlength=texts), spans)], ["score", "spans"]
     )

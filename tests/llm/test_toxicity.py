@@ -60,6 +60,16 @@ def test_spans_are_character_offsets_and_reach_unseen_endings(spark, model):
     assert found == [["zork"], ["Zork, grumblefog", "grumblefinks"]]
 
 
+def test_labelled_spans_teach_that_a_word_is_toxic_only_after_another(spark):
+    phrases = ["blue snark"] * 30 + ["snark"] * 30
+    rows = [(n, f"é {phrase} {' '.join(prose(n, 30))}") for n, phrase in enumerate(phrases)]
+    labels = [(n, 1, [(2, 12), None]) if n < 30 else (n, 0, None) for n in range(60)]
+    labelled = frame(spark, f"{LABELS}, toxic_spans array<struct<start: long, end: long>>", labels)
+    model = toxicity.train_model(documents(spark, rows), labelled)
+    scored = toxicity.score_toxicity(documents(spark, [(1, "snark w1 blue snark w2")]), model)
+    assert scored.first().toxic_spans == [(9, 19)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(1, 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(0, text_of(0)), (1, text_of(1))])
@@ -71,5 +81,5 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 def test_the_sample_keeps_its_bounds(spark):
     docs = documents(spark, [(n, "x" * (10 if n % 2 else 100)) for n in range(40)])
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(40)])
-    _, toxic = toxicity._sample(docs, labels, max_documents=5, max_bytes=250)
-    assert (toxic.sum(), (~toxic).sum()) == (5, 2)
+    sample = toxicity._sample(docs, labels, max_documents=5, max_bytes=250)
+    assert sorted(sample["toxic"].to_pylist()) == [False] * 2 + [True] * 5
