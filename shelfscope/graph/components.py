@@ -7,6 +7,10 @@ a constant factor, so the number of passes is logarithmic and their cost falls g
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +19,17 @@ from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize, materialize_counting
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, label)`` for the ends of undirected ``(source, target)`` edges, by component."""
+def connected_components(edges: DataFrame, task_edges: int = 0) -> DataFrame:
+    """``(node, label)`` for the ends of undirected ``(source, target)`` edges, by component.
+
+    Once at most ``task_edges`` edges remain, one task finishes them, which saves the last passes.
+    """
     edges, remaining = materialize_counting(edges, "edges")
     merges = []
     while remaining or not merges:
+        if 0 < remaining <= task_edges:
+            merges.append(materialize(_finish(edges), "leaders"))
+            break
         merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
         edges, remaining = materialize_counting(relabel(edges, merges[-1]), "edges")
     labels = merges.pop()
@@ -31,6 +41,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _finish(edges: DataFrame) -> DataFrame:
+    """Hook the larger root of every edge under the smaller, and flatten, until all edges agree."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        nodes, ends = np.unique([end.to_numpy() for end in table.columns], return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while np.ptp(roots[ends], axis=0).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch([nodes, nodes[roots]], schema=table.schema)
+
+    pairs = edges.select("source", "target")
+    return pairs.coalesce(1).mapInArrow(label, pairs.schema).toDF("node", "label")
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lowest(offers: DataFrame) -> DataFrame:
         label = F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")

@@ -32,7 +32,7 @@ from shelfscope.operators.accounting import load_summary, record_outcomes
 from shelfscope.operators.dump_checks import checked_records, dump_faults
 from shelfscope.operators.parsing import RECORD_KEY
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import is_small, lookup
+from shelfscope.plans.joins import gathered_if_small, is_small, lookup
 from shelfscope.plans.scratch import materialize, scratch_scope
 from shelfscope.sources.dump_files import (
     DumpLines,
@@ -165,7 +165,7 @@ class _Load:
     def _refuse(self) -> DataFrame:
         """List the files that have a fault, and return their names."""
         files = (
-            dump_faults(self.all_records)
+            dump_faults(gathered_if_small(self.all_records))
             .groupBy("file_name")
             .agg(
                 F.expr("sort_array(collect_set(fault)) AS faults"),
@@ -267,4 +267,4 @@ class _Load:
             waiting = filter(self.change.has_table, ("orphan_tags", "orphan_reviews"))
             sources += [self.change.before[name] for name in waiting]
         asins = union_all(source.select("asin") for source in sources)
-        return normalize.absent(asins, products.select("asin"))
+        return normalize.absent(gathered_if_small(asins), products.select("asin"))

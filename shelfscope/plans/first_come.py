@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.plans.compose import union_all
+from shelfscope.plans.joins import gathered_if_small, is_small
 from shelfscope.plans.scratch import materialize_counting
 
 RANGE_ROWS = 1_000_000
@@ -33,7 +34,7 @@ def first_come_winners(
     ``order`` identifies a row, and no key is null.
     """
     arrivals = rows.withColumn("_arrival", F.struct(*order))
-    claims = arrivals.groupBy(*keys).agg(F.min("_arrival").alias("_arrival"))
+    claims = gathered_if_small(arrivals).groupBy(*keys).agg(F.min("_arrival").alias("_arrival"))
     leads = " AND ".join(f"first_{key}" for key in keys)
     judged = _with_firsts(claims, keys).selectExpr("_arrival", *keys, f"{leads} AS won")
     winners = []
@@ -63,7 +64,8 @@ def _with_firsts(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _walk(pending: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
     """One pass along the chains: add ``won``, null where it needs another."""
     if ranges == 1:
-        marked = pending.withColumns({f"first_{key}": F.lit(True) for key in keys}).repartition(1)
+        marked = pending.withColumns({f"first_{key}": F.lit(True) for key in keys})
+        marked = marked.coalesce(1) if is_small(marked) else marked.repartition(1)
     else:
         marked = _with_firsts(pending, keys).repartitionByRange(ranges, "_arrival")
     marked = marked.withColumn("won", F.lit(True)).sortWithinPartitions("_arrival")

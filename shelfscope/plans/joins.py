@@ -27,6 +27,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def gathered_if_small(rows: DataFrame) -> DataFrame:
+    """The same rows; if they are small, in one partition, where no grouping or sort shuffles."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.plans.joins import gathered_if_small
 from shelfscope.plans.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -20,7 +21,7 @@ def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Adds ``slice``, rising with the order, and ``slice_row``, the row's place in its slice from
     1. Range bounds come from a sample, so the result is written once for all readers to agree.
     """
-    placed = rows.orderBy(*order).selectExpr(
+    placed = gathered_if_small(rows).orderBy(*order).selectExpr(
         "*",
         "spark_partition_id() AS slice",
         f"(monotonically_increasing_id() & {2**_ROW_BITS - 1}) + 1 AS slice_row",
@@ -48,7 +49,7 @@ def number_lines(
     Line numbers already cut a file into bounded blocks, so nothing is sampled, sorted globally or
     written: rows are numbered inside their block, and a window over one row per block adds offsets.
     """
-    placed = rows.withColumn("_block", F.expr(f"line_no div {block_lines}"))
+    placed = gathered_if_small(rows).withColumn("_block", F.expr(f"line_no div {block_lines}"))
     before = "sum(count) OVER (ORDER BY file_name, _block) - count AS _before"
     block = ["file_name", "_block"]
     offsets = placed.groupBy(*block).count().selectExpr(*block, before)

@@ -9,7 +9,7 @@ import pytest
 
 from shelfscope.graph import paths
 from shelfscope.graph.communities import product_communities
-from shelfscope.graph.components import product_components
+from shelfscope.graph.components import connected_components, product_components
 from shelfscope.graph.pagerank import pagerank
 from shelfscope.schema import SIMILAR_PRODUCTS
 from shelfscope.sources.tables import read_tables
@@ -31,6 +31,12 @@ def test_a_long_chain_is_one_component(spark):
     assert rows_of(components.drop("asin").distinct()) == [("P0000", 2000), ("alone", 1)]
 
 
+def test_one_task_can_finish_what_contraction_leaves(spark):
+    edges = [*pairwise(CHAIN[:1200]), *pairwise(CHAIN[1200:]), ("x", "y")]
+    labels = connected_components(frame(spark, "source string, target string", edges), 900)
+    assert sorted(Counter(dict(labels.collect()).values()).values()) == [2, 800, 1200]
+
+
 def test_hops_along_a_long_chain_that_is_linked_both_ways(spark):
     links = [*pairwise(CHAIN), *pairwise(CHAIN[::-1]), (CHAIN[700], CHAIN[1500])]
     hops = [min(place, 701 + abs(place - 1500)) for place in range(len(CHAIN))]

@@ -104,7 +104,7 @@ def test_numbers_follow_the_order_without_gaps(spark, as_if_large, size):
     assert rows_of(numbered, "number", "seq") == list(enumerate(sorted(values), start=2**40 + 1))
 
 
-def test_lines_are_numbered_across_blocks_without_a_range_shuffle(spark):
+def test_lines_are_numbered_across_blocks_without_a_range_shuffle(spark, as_if_large):
     rows = [(name, line) for name in ("B", "a", "é") for line in range(1, 40, 3)]
     table = frame(spark, "file_name string, line_no bigint", rows[::-1])
     numbered = number_lines(table, "id", after=7, block_lines=8)
