@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 from shelfscope.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+MAX_BROADCAST_KEYS = 2**22
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +39,16 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(_key(), F.struct("*").alias("row"))
 
 
+def having_keys(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows whose ``key`` a written table has.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys filter the rows in their scan; more need a shuffle.
+    """
+    keys = table.select("key").distinct()
+    is_bounded = table.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if is_bounded else keys, "key", "left_semi")
+
+
 def once_per_row(function: Callable, result: DataType | str) -> Callable[..., Column]:
     """An Arrow function that the optimizer will not copy into every filter that uses its result."""
     return F.arrow_udf(function, result).asNondeterministic()

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.graph.components import connected_components
 from shelfscope.llm.batches import Batches, lists, numbers, offsets_of, ranges, runs, text_slices
-from shelfscope.llm.documents import keyed_rows, keyed_texts
+from shelfscope.llm.documents import having_keys, keyed_rows, keyed_texts
 from shelfscope.llm.words import CASELESS, Words, ngram_hashes
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import distil, materialize, materialize_counting
@@ -50,10 +50,11 @@ _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa
 
 @dataclass(frozen=True)
 class Likeness:
-    """Documents link if their sets of ``shingle_words`` words have a Jaccard index of ``threshold``.
+    """Documents link if their shingle sets reach a Jaccard index of ``threshold``.
 
-    A to Z count as lower case. A shorter text is one shingle; one without words links to nothing.
-    ``tile_shingles`` sizes the tiles and has no effect on results.
+    A shingle is a run of ``shingle_words`` words, with A to Z in lower case. A shorter text is one
+    shingle, and one without words links to nothing. ``tile_shingles`` bounds the shingles, or
+    links, that one task holds, and has no effect on results.
     """
 
     shingle_words: int = 5
@@ -136,7 +137,7 @@ def _prepare(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame,
     bands = distil(
         docs.sparkSession, lambda: _bands(_prefixes(sketches, likeness), likeness), "bands"
     )
-    compared = texts.join(bands, "key", "left_semi").drop("doc_id").dropDuplicates(["key"])
+    compared = having_keys(texts, bands).drop("doc_id").dropDuplicates(["key"])
     return members, bands, materialize(compared, "texts")
 
 
@@ -156,6 +157,8 @@ def _prefixes(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     rarity = f"IF(shingle < {_COUNTED_BELOW}L, count, {2**63 - 1}L)"
     ranked = (
         lookup(shingles, shared, "shingle")
+        # A task holds about one shingle of each set, so gathering early would only add bytes.
+        .repartition("key")
         .groupBy("key")
         .agg(
             F.expr(f"sort_array(collect_list(struct({rarity}, shingle))).shingle AS shared"),
@@ -345,7 +348,7 @@ def _join_tiles(batches: Batches, likeness: Likeness, spanning: bool) -> Batches
 
 
 def _join_tile(tile: pa.RecordBatch, likeness: Likeness, spanning: bool) -> Iterator[dict]:
-    """Links from each indexed set to larger ones; if ``spanning``, only between different labels."""
+    """Links from each indexed set to larger ones; if ``spanning``, only those that connect."""
     part, whole = likeness.ratio()
     offsets, shingles = numbers(tile["shingles"].offsets), numbers(tile["shingles"].flatten())
     sizes = np.diff(offsets).astype(np.int64)
