@@ -228,8 +228,9 @@ def _components(bands: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     Tiles along the diagonal settle a small band, and connect most of a large one. Only the sets
     that remain outside its largest component then have to meet all the others.
     """
+    connect = partial(connected_components, task_edges=likeness.tile_shingles)
     links = materialize(_links(_diagonal_tiles(bands), texts, likeness, spanning=True), "links")
-    labels = materialize(connected_components(links.drop("similarity")), "labels")
+    labels = materialize(connect(links.drop("similarity")), "labels")
     large = (
         bands.where("chunks > 1")
         .join(labels.withColumnRenamed("node", "key"), "key", "left")
@@ -243,7 +244,7 @@ def _components(bands: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     unsettled = lookup(large, largest, "band").withColumn("open", F.expr("label <> largest"))
     tiles = _grid_tiles(materialize(unsettled, "unsettled"), likeness)
     more, count = materialize_counting(_links(tiles, texts, likeness, spanning=True), "links")
-    return connected_components(links.union(more).drop("similarity")) if count else labels
+    return connect(links.union(more).drop("similarity")) if count else labels
 
 
 def _diagonal_tiles(bands: DataFrame) -> DataFrame:
