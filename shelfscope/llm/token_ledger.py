@@ -37,7 +37,8 @@ class TokenLedger:
 
     def counts(self) -> DataFrame:
         """The current count of each document under each tokenizer."""
-        return _net(self._journal(self._state())).drop("sign")
+        counts = _net(self._journal(self._state()))
+        return counts.withColumn("sign", F.expr("explode(sequence(1, sign))")).drop("sign")
 
     def commit(
         self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None
@@ -47,8 +48,9 @@ class TokenLedger:
         The documents in ``deleted``, by ``doc_id``, lose all their counts. Then each row of
         ``counts``, as :func:`~shelfscope.llm.tokenizing.count_tokens` gives them, inserts or
         revises one. Of several rows for one document and tokenizer the largest counts, once. Null
-        is a source, language or tokenizer like any other, and null tokens are 0. Rows without an
-        id cannot be followed and are refused. Other columns and unknown deleted ids are ignored.
+        is a source, language or tokenizer like any other, and null tokens are 0. Each row without
+        an id is a document that can never be revised or deleted. Other columns, and deleted ids
+        that are unknown, are ignored.
         """
         state = self._state()
         if batch_id in state["batches"]:
@@ -106,11 +108,11 @@ class TokenLedger:
 
 def _entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -> DataFrame:
     """What a batch adds to the journal; a count that is sent again as it stands cancels out."""
-    checked_id = "coalesce(doc_id, raise_error('a count has no doc_id')) AS doc_id"
+    count = "struct(coalesce(tokens, 0) AS tokens, source, lang)"
     new = materialize(
-        counts.groupBy(*_KEY)
-        .agg(F.expr("max(struct(coalesce(tokens, 0) AS tokens, source, lang)) AS chosen"))
-        .selectExpr(checked_id, "tokenizer", "chosen.*", "1L AS sign"),
+        counts.groupBy(*_KEY, F.expr(f"IF(doc_id IS NULL, {count}, NULL)"))
+        .agg(F.expr(f"max({count}) AS chosen"), F.expr("IF(doc_id IS NULL, count(*), 1) AS sign"))
+        .select(*_KEY, "chosen.*", "sign"),
         "counts",
     )
     gone = materialize(deleted.select("doc_id").distinct(), "deleted")

@@ -50,15 +50,15 @@ def test_totals_follow_inserts_revisions_and_deletes_and_batches_apply_once(spar
 
 
 def test_a_batch_that_fails_before_its_commit_leaves_no_trace(spark, tmp_path, monkeypatch):
-    ledger, batch = TokenLedger(spark, str(tmp_path)), counts(spark, (1, "web", "en", "v1", 10))
-    with pytest.raises(Exception, match="no doc_id"):
-        ledger.commit("batch", counts(spark, (None, "web", "en", "v1", 10)))
+    ledger = TokenLedger(spark, str(tmp_path))
+    batch = counts(spark, *[(doc_id, "web", "en", "v1", 10) for doc_id in (1, None, None)])
     with monkeypatch.context() as crash, pytest.raises(AttributeError):
         crash.delattr(Folder, "publish_json")
         ledger.commit("batch", batch)
     assert ledger.totals().count() == 0
     assert ledger.commit("batch", batch)
-    assert rows_of(ledger.totals()) == [("web", "en", "v1", 1, 10)]
+    assert rows_of(ledger.totals()) == [("web", "en", "v1", 3, 30)]
+    assert ledger.counts().count() == 3
 
 
 def test_two_libraries_agree_on_one_vocabulary(spark):
