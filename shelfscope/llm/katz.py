@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import Batches, lists, numbers, offsets_of, runs, text_slices
 from shelfscope.llm.ngram_tables import (
+    COMPRESSION,
     MESSAGES,
     decode,
     encode,
@@ -97,8 +98,8 @@ class KatzModel:
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, its tables partitioned by the n-grams' length."""
-        self.counts.write.partitionBy("n").parquet(f"{path}/counts")
-        self.backoffs.write.partitionBy("n").parquet(f"{path}/backoffs")
+        for name, table in (("counts", self.counts), ("backoffs", self.backoffs)):
+            table.write.parquet(f"{path}/{name}", partitionBy="n", compression=COMPRESSION)
         Folder(self.counts.sparkSession, path).publish_json("model.json", asdict(self.statistics))
 
     @staticmethod
@@ -189,7 +190,8 @@ def _blocks(docs: DataFrame, learn: Column) -> DataFrame:
         "text",
     )
     blocks = texts.mapInArrow(_cut_into_blocks, _BLOCKS)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    return materialize(numbered, "blocks", compression=COMPRESSION)
 
 
 def _cut_into_blocks(batches: Batches) -> Batches:

@@ -24,6 +24,8 @@ from shelfscope.plans.scratch import materialize
 from shelfscope.session import shuffle_partitions
 
 SHARD_KEYS = 2**19
+# Coded integers hold few repeats, so only a codec with an entropy coder shrinks them.
+COMPRESSION = "zstd"
 MESSAGES = "n int, shard long, block long, size long, keys binary, values binary"
 """``size`` n-grams of ``n`` words, between a shard and a block; without a block, a stored shard."""
 
@@ -73,7 +75,7 @@ def exchange(
         .mapInArrow(partial(_answer, finish=finish, store=store), MESSAGES)
         .withColumn("kind", F.expr("IF(block IS NULL, 'table', 'answers')"))
     )
-    written = materialize(answered, "ngrams", partition_by=["kind", "n"])
+    written = materialize(answered, "ngrams", partition_by=["kind", "n"], compression=COMPRESSION)
     answers, table = (
         written.where(F.col("kind") == kind).select(*_SCHEMA.names) for kind in ("answers", "table")
     )
