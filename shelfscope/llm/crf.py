@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,6 +19,7 @@ from shelfscope.llm.words import Words, scramble
 FEATURE_BITS = 22
 _PREFIXES, _SUFFIX = (4, 5, 7), 3
 _MAX_LOG_ODDS = 30.0
+_PIECE_WORDS = 2**15
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,11 @@ class Tagger:
         table[self.features] = self.weights
 
         def marginals(words: Words) -> np.ndarray:
-            scores = table[word_features(words)].sum(axis=0, dtype=np.float64) + self.bias
-            return Posterior(scores, self.coupling, words.bounds).marginals
+            found = np.empty(len(words))
+            for piece, bounds in _pieces(words):
+                scores = table[word_features(words, piece)].sum(axis=0, dtype=np.float64)
+                found[piece] = Posterior(scores + self.bias, self.coupling, bounds).marginals
+            return found
 
         return marginals
 
@@ -85,8 +90,7 @@ def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.05, steps: int
     _, examples, kinds = np.unique(words.hashes, return_index=True, return_inverse=True)
     features, slots = np.unique(word_features(words, examples), return_inverse=True)
     pairs = np.count_nonzero(tags[1:] & tags[:-1] & (words.places()[1:] > 0))
-    pieces = np.unique(words.bounds[np.searchsorted(words.bounds, range(0, len(words), 2**15))])
-    pieces = [(a, b) for a, b in zip(pieces, [*pieces[1:], len(words)]) if a < b]
+    pieces = _pieces(words)
     # Scaling each weight by how often it meets a toxic word evens out the curvature.
     seen = np.bincount(slots[:, kinds[tags]].ravel(), minlength=len(features))
     scale = 1 / np.sqrt(1 + penalty * np.append(seen, [tags.sum(), pairs]))
@@ -96,12 +100,11 @@ def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.05, steps: int
         bias, coupling = weights[-2:]
         scores = (weights[slots].sum(axis=0) + bias)[kinds]
         value, excess_pairs, errors = -scores[tags].sum() - coupling * pairs, -pairs, -1.0 * tags
-        for start, end in pieces:
-            bounds = words.bounds[(words.bounds >= start) & (words.bounds <= end)] - start
-            posterior = Posterior(scores[start:end], coupling, bounds)
+        for piece, bounds in pieces:
+            posterior = Posterior(scores[piece], coupling, bounds)
             value += posterior.log_partition()
             excess_pairs += posterior.expected_pairs()
-            errors[start:end] += posterior.marginals
+            errors[piece] += posterior.marginals
         value += np.maximum(scores - _MAX_LOG_ODDS, 0).sum()
         by_kind = np.tile(np.bincount(kinds, errors), len(slots))
         slope = np.append(np.bincount(slots.ravel(), by_kind), [errors.sum(), excess_pairs])
@@ -111,6 +114,13 @@ def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.05, steps: int
     return Tagger(features.astype(np.int32), best[:-2].astype(np.float32), *best[-2:].tolist())
 
 
+def _pieces(words: Words) -> list[tuple[slice, np.ndarray]]:
+    """Runs of whole texts of about ``_PIECE_WORDS`` words, each with the bounds inside it."""
+    cuts = np.searchsorted(words.bounds, [*range(0, len(words), _PIECE_WORDS), len(words)])
+    runs = (words.bounds[first : last + 1] for first, last in pairwise(np.unique(cuts)))
+    return [(slice(bounds[0], bounds[-1]), bounds - bounds[0]) for bounds in runs]
+
+
 def _messages(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
     """By what factor all the words before it raise each word's odds of being toxic."""
     passed_on = _iterate(odds[:-1] * links, np.ones(len(links)), odds[:-1])
