@@ -9,9 +9,8 @@ of nodes that differ are ever shuffled.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict, deque
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscope.llm.batches import Batches
-from shelfscope.llm.warc import archive_files, describe, each_file, records
+from shelfscope.llm.warc import WINDOW_BYTES, Content, archive_files, describe, each_file, records
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.scratch import materialize, materialize_counting
+from shelfscope.plans.scratch import distil, materialize, materialize_counting
 
-RANGE_BITS = (17, 24, 31)
+RANGE_BITS = (17, 24, 63)
 """The ranges of levels 1 to 3 span 128 KB, 16 MB and a whole file."""
 FILE_LEVEL = len(RANGE_BITS)
 ROOT_LEVEL = FILE_LEVEL + 2
@@ -43,17 +42,13 @@ _NODES = pa.schema(
         "url": pa.string(),
     }
 )
-_PLACE = {"offset": pa.int64(), "length": pa.int64(), "intact": pa.bool_()}
-_FINDINGS = pa.schema(
-    {name: pa.string() for name in ("file", "finding", "record_id", "url")}
-    | {f"{side}_{name}": kind for side in ("primary", "replica") for name, kind in _PLACE.items()}
-)
+_SIDES = ("primary", "replica")
 # How records of the two sides are paired, from the surest evidence to the weakest.
 _PAIRINGS = (
-    (("offset", "digest"), None),
-    (("digest",), "moved"),
-    (("record_id",), "altered"),
-    (("offset",), "altered"),
+    ("struct(offset, digest)", None),
+    ("digest", "moved"),
+    ("record_id", "altered"),
+    ("offset", "altered"),
 )
 
 
@@ -81,19 +76,33 @@ def locate_damage(primary: DataFrame, replica: DataFrame) -> DataFrame:
 
     The ``finding`` is ``altered``, ``missing`` from the replica, ``unexpected`` there, or ``moved``
     with equal bytes. ``primary_intact`` and ``replica_intact`` tell which copy to repair from.
+    Equal records of a file are paired in their order.
     """
-    return (
-        suspect_records(primary, replica)
-        .groupBy("file")
-        .applyInArrow(_findings, from_arrow_schema(_FINDINGS))
-    )
+
+    def findings() -> DataFrame:
+        unpaired, found = suspect_records(primary, replica), []
+        is_pair = F.col("primary").isNotNull() & F.col("replica").isNotNull()
+        for evidence, finding in _PAIRINGS:
+            pairs = materialize(_paired(unpaired, evidence), "pairs")
+            if finding:
+                found.append(pairs.where(is_pair).withColumn("finding", F.lit(finding)))
+            lone = pairs.where(~is_pair)
+            unpaired = lone.select(F.coalesce(*_SIDES).alias("leaf")).select("leaf.*")
+        absence = F.expr("IF(replica IS NULL, 'missing', 'unexpected')")
+        return union_all([*found, lone.withColumn("finding", absence)]).selectExpr(
+            "file",
+            "finding",
+            *(f"coalesce(primary.{c}, replica.{c}) AS {c}" for c in ("record_id", "url")),
+            *(f"{s}.{c} AS {s}_{c}" for s in _SIDES for c in ("offset", "length", "intact")),
+        )
+
+    return distil(primary.sparkSession, findings, "findings")
 
 
 def suspect_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """The leaves of both trees, by ``side``, that a descent along differing nodes arrives at."""
     nodes = union_all(
-        tree.withColumn("side", F.lit(side))
-        for side, tree in (("primary", primary), ("replica", replica))
+        tree.withColumn("side", F.lit(side)) for side, tree in zip(_SIDES, (primary, replica))
     )
     visited = nodes.where(F.col("level") == ROOT_LEVEL)
     for level in reversed(range(ROOT_LEVEL)):
@@ -115,17 +124,40 @@ def _parents(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _paired(leaves: DataFrame, evidence: str) -> DataFrame:
+    """``(file, primary, replica)``: two leaves with equal, known evidence, or one by itself."""
+    unknown = F.when(F.expr(evidence).isNull(), F.struct("side", "offset"))
+    keyed = leaves.select(
+        "file", F.struct(F.expr(evidence), unknown).alias("key"), F.struct("*").alias("leaf")
+    )
+    turn = F.expr("row_number() OVER (PARTITION BY file, key, leaf.side ORDER BY leaf.offset)")
+    return (
+        keyed.repartition("file", "key")
+        .withColumn("turn", turn)
+        .groupBy("file", "key", "turn")
+        .agg(*(F.expr(f"max(IF(leaf.side = '{side}', leaf, NULL))").alias(side) for side in _SIDES))
+        .select("file", *_SIDES)
+    )
+
+
 def _hash_files(batches: Batches) -> Batches:
-    for name, content in each_file(batches):
-        yield pa.RecordBatch.from_pylist(list(_file_nodes(name, content)), _NODES)
+    nodes = (node for name, content in each_file(batches) for node in _file_nodes(name, content))
+    while some := list(islice(nodes, 10_000)):
+        yield pa.RecordBatch.from_pylist(some, _NODES)
 
 
-def _file_nodes(name: str, content: bytes) -> Iterator[dict]:
-    """A file's subtree. Every hash begins with its level, so no leaf can pass for a range."""
-    nodes = []
+def _leaves(name: str, content: Content) -> Iterator[dict]:
     for record in records(content):
-        digest = hashlib.sha256(b"\0" + content[record.offset : record.offset + record.length])
-        nodes.append(describe(name, record) | {"level": 0, "digest": digest.digest()})
+        digest = hashlib.sha256(b"\0")
+        end = record.offset + record.length
+        for start in range(record.offset, end, WINDOW_BYTES):
+            digest.update(content[start : min(start + WINDOW_BYTES, end)])
+        yield describe(name, record) | {"level": 0, "digest": digest.digest()}
+
+
+def _file_nodes(name: str, content: Content) -> Iterator[dict]:
+    """A file's subtree. Every hash begins with its level, so no leaf can pass for a range."""
+    nodes = _leaves(name, content)
     for level, bits in enumerate(RANGE_BITS, 1):
         parents = []
         for start, children in groupby(nodes, lambda node: node["offset"] >> bits << bits):
@@ -138,32 +170,3 @@ def _file_nodes(name: str, content: bytes) -> Iterator[dict]:
         nodes = parents
     bucket = hashlib.sha256(name.encode()).hexdigest()[:_BUCKET_DIGITS]
     yield from (node | {"parent": bucket} for node in nodes)
-
-
-def _findings(leaves: pa.Table) -> pa.Table:
-    """Pair the suspect records of one file."""
-    rows = leaves.sort_by("offset").to_pylist()
-    ours, theirs = ([row for row in rows if row["side"] == side] for side in ("primary", "replica"))
-    findings = []
-    for evidence, finding in _PAIRINGS:
-        waiting, unpaired = defaultdict(deque), []
-        for row in theirs:
-            waiting[tuple(row[name] for name in evidence)].append(row)
-        for row in ours:
-            key = tuple(row[name] for name in evidence)
-            if None in key or not waiting[key]:
-                unpaired.append(row)
-            else:
-                findings.append(_finding(finding, waiting[key].popleft(), row))
-        ours, theirs = unpaired, [row for rest in waiting.values() for row in rest]
-    findings += [_finding("missing", row) for row in ours]
-    findings += [_finding("unexpected", row) for row in theirs]
-    return pa.Table.from_pylist([row for row in findings if row["finding"]], _FINDINGS)
-
-
-def _finding(finding: str | None, *leaves: dict) -> dict:
-    row = {"finding": finding}
-    for leaf in leaves:
-        row |= {name: leaf[name] for name in ("file", "record_id", "url") if leaf[name]}
-        row |= {f"{leaf['side']}_{name}": leaf[name] for name in _PLACE}
-    return row

@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscope.llm.batches import Batches, text_slices
+from shelfscope.plans.compose import union_all
 from shelfscope.plans.scratch import materialize
 from shelfscope.sources.files import Folder
 
 FILE_BYTES = 64 * 2**20
+# Spark hands a file of up to this size to a task whole. A larger one is read window by window.
+WHOLE_FILE_BYTES = 2 * FILE_BYTES
+WINDOW_BYTES = 8 * 2**20
 
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b\x08", 31
 _BLANK_LINE = b"\r\n\r\n"
 _HEADER_BYTES = 2**16
+_RECORD_START = re.compile(_GZIP_MAGIC + rb"|WARC/1\.[01]\r\n")
 _FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r\n]*)")
 _RECORDS = pa.schema(
     {
@@ -55,6 +60,27 @@ class Record(NamedTuple):
     payload: bytes | None
 
 
+class StreamedFile:
+    """An open file that is sliced like ``bytes`` while only a window of it is in memory."""
+
+    def __init__(self, stream: pa.NativeFile, window_bytes: int = WINDOW_BYTES):
+        self._stream, self._size, self._window_bytes = stream, stream.size(), window_bytes
+        self._start, self._window = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, end, _ = span.indices(self._size)
+        if start < self._start or end > self._start + len(self._window):
+            length = min(max(end - start, self._window_bytes), self._size - start)
+            self._start, self._window = start, self._stream.read_at(length, start)
+        return self._window[start - self._start : end - self._start]
+
+
+Content = bytes | StreamedFile
+
+
 def write_archives(
     pages: DataFrame, folder: str, crawled: datetime, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
@@ -94,12 +120,22 @@ def put_file(folder_uri: str, name: str, pieces: Iterable[bytes]) -> None:
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, content)`` for each archive, of under 2 GB, by its path below a folder."""
-    prefix = len(Folder(spark, folder).path()) + 1
+    """One row for each archive, named by its path below a folder, to open with :func:`each_file`.
+
+    A file beyond ``WHOLE_FILE_BYTES`` has a null ``content``; its task reads it through PyArrow.
+    """
+    root = Folder(spark, folder)
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+    ).select(
+        F.lit(root.uri()).alias("folder"),
+        F.expr(f"substring(path, {len(root.path()) + 2}) AS file"),
+        "length",
+        "content",
     )
-    return files.select(F.expr(f"substring(path, {prefix + 1}) AS file"), "content")
+    is_large = F.col("length") > WHOLE_FILE_BYTES
+    large = files.where(is_large).drop("content")
+    return union_all([files.where(~is_large), large]) if large.count() else files
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,11 +154,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archive_files(spark, folder).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def each_file(batches: Batches) -> Iterator[tuple[str, bytes]]:
-    """The rows of :func:`archive_files`, one at a time."""
+def each_file(batches: Batches) -> Iterator[tuple[str, Content]]:
+    """The name and content of each row of :func:`archive_files`, readable until the next."""
     for batch in batches:
-        for name, content in zip(batch["file"], batch["content"]):
-            yield name.as_py(), content.as_py()
+        for row, name in enumerate(batch["file"].to_pylist()):
+            if batch["content"][row].is_valid:
+                yield name, batch["content"][row].as_py()
+            else:
+                files, folder = FileSystem.from_uri(batch["folder"][row].as_py())
+                with files.open_input_file(f"{folder}/{name}") as stream:
+                    yield name, StreamedFile(stream)
 
 
 def describe(file: str, record: Record) -> dict:
@@ -136,7 +177,7 @@ def describe(file: str, record: Record) -> dict:
     }
 
 
-def records(content: bytes) -> Iterator[Record]:
+def records(content: Content) -> Iterator[Record]:
     """Cut a file into records so that every byte is in one; after damage, find the next record."""
     offset = 0
     while offset < len(content):
@@ -146,9 +187,9 @@ def records(content: bytes) -> Iterator[Record]:
         offset = end
 
 
-def _read_record(content: bytes, offset: int) -> tuple[dict[str, str], bytes | None, int | None]:
+def _read_record(content: Content, offset: int) -> tuple[dict[str, str], bytes | None, int | None]:
     """The fields, the payload if it is sound, and the record's end if that can be trusted."""
-    if content.startswith(_GZIP_MAGIC, offset):
+    if content[offset : offset + len(_GZIP_MAGIC)] == _GZIP_MAGIC:
         inflated, end = _inflate(content, offset)
         fields, payload, _ = _read_plain(inflated, 0)
         return fields, payload if end else None, end
@@ -159,22 +200,23 @@ def _read_record(content: bytes, offset: int) -> tuple[dict[str, str], bytes | N
     return fields, payload, end
 
 
-def _read_plain(content: bytes, offset: int) -> tuple[dict[str, str], bytes | None, int | None]:
-    header_end = content.find(_BLANK_LINE, offset, offset + _HEADER_BYTES)
-    if header_end < 0 or not content.startswith(b"WARC/", offset):
+def _read_plain(content: Content, offset: int) -> tuple[dict[str, str], bytes | None, int | None]:
+    head = content[offset : offset + _HEADER_BYTES]
+    header_length = head.find(_BLANK_LINE)
+    if header_length < 0 or not head.startswith(b"WARC/"):
         return {}, None, None
-    named = _FIELD.findall(content, offset, header_end)
+    named = _FIELD.findall(head, 0, header_length)
     fields = {name.decode().lower(): value.decode(errors="replace") for name, value in named}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return fields, None, None
-    start = header_end + len(_BLANK_LINE)
+    start = offset + header_length + len(_BLANK_LINE)
     end = start + int(fields["content-length"])
-    if not content.startswith(_BLANK_LINE, end):
+    if content[end : end + len(_BLANK_LINE)] != _BLANK_LINE:
         return fields, None, None
     return fields, content[start:end], end + len(_BLANK_LINE)
 
 
-def _inflate(content: bytes, offset: int) -> tuple[bytes, int | None]:
+def _inflate(content: Content, offset: int) -> tuple[bytes, int | None]:
     """As much of a gzip member as can be read, and its end if its checksum holds."""
     inflater, pieces, step = zlib.decompressobj(_GZIP_WINDOW), [], 512
     while not inflater.eof and offset < len(content):
@@ -186,10 +228,12 @@ def _inflate(content: bytes, offset: int) -> tuple[bytes, int | None]:
     return b"".join(pieces), offset - len(inflater.unused_data) if inflater.eof else None
 
 
-def _next_record(content: bytes, offset: int) -> int:
-    for found in re.compile(_GZIP_MAGIC + rb"|WARC/1\.[01]\r\n").finditer(content, offset):
-        if _read_record(content, found.start())[0]:
-            return found.start()
+def _next_record(content: Content, offset: int) -> int:
+    """Where the next readable header begins. Stretches overlap, so that no marker is cut."""
+    for start in range(offset, len(content), _HEADER_BYTES):
+        for found in _RECORD_START.finditer(content[start : start + _HEADER_BYTES + 16]):
+            if _read_record(content, start + found.start())[0]:
+                return start + found.start()
     return len(content)
 
 

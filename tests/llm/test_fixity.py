@@ -5,10 +5,11 @@ import shutil
 from datetime import datetime, timezone
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from shelfscope.llm import fixity, warc
-from tests.support import frame
+from tests.support import frame, rows_of
 
 PAGES = "page_id long, url string, html string, file string"
 CRAWLED = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -58,6 +59,42 @@ def test_any_damaged_byte_stays_within_its_record(primary, unpack):
         assert [record.length for record in found] == [len(member) for member in members]
 
 
+@pytest.mark.parametrize("unpack", [bytes, gzip.decompress])
+def test_a_window_finds_the_same_records_as_the_whole_file(primary, unpack):
+    members = [unpack(member) for member in stored(min(primary[0].iterdir()))[:40]]
+    members[7] = bytes(2**17 - 1)
+    content = b"".join(members)[:-9]
+    found = list(warc.records(warc.StreamedFile(pa.BufferReader(content), window_bytes=1000)))
+    assert found == list(warc.records(content))
+    assert [n for n, record in enumerate(found) if record.payload is None] == [7, 39]
+
+
+def test_streamed_files_give_the_same_tree(spark, primary, monkeypatch):
+    folder, tree = primary
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 599_999)
+    whole = warc.archive_files(spark, str(folder)).selectExpr("content IS NOT NULL").collect()
+    assert set(whole) == {(True,), (False,)}
+    assert fixity.root_digest(fixity.merkle_tree(spark, str(folder))) == fixity.root_digest(tree)
+
+
+def test_equal_records_pair_in_order_and_nameless_damage_by_offset(spark, primary, tmp_path):
+    one, other = stored(min(primary[0].iterdir()))[:2]
+    contents = {"old": b"junk" + one * 3 + other + b"x", "new": b"JUNK" + one * 2 + other + b"y"}
+    for side, content in contents.items():
+        (tmp_path / side).mkdir()
+        (tmp_path / side / "a.warc.gz").write_bytes(content)
+    trees = [fixity.merkle_tree(spark, str(tmp_path / side)) for side in contents]
+    found = fixity.locate_damage(*trees).select("finding", "primary_offset", "replica_offset")
+    third, fourth = 4 + 2 * len(one), 4 + 3 * len(one)
+    assert rows_of(found) == [
+        ("altered", 0, 0),
+        ("missing", third, None),
+        ("missing", fourth + len(other), None),
+        ("moved", fourth, third),
+        ("unexpected", None, third + len(other)),
+    ]
+
+
 def test_equal_replicas_have_equal_roots_and_nothing_is_descended(spark, primary, tmp_path):
     folder, tree = primary
     replica = fixity.merkle_tree(spark, str(shutil.copytree(folder, tmp_path / "replica")))
