@@ -73,7 +73,9 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def insert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load dumps into a filled database; what is refused or set aside is kept in the store."""
     database = Database.from_settings(spark, args.url)
-    _report_rows(exchange.load_into_database(args.input, database, args.store, args.batch_size))
+    _report_rows(
+        exchange.load_into_database(args.input, database, args.store, args.batch_size, args.load_id)
+    )
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,7 +147,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int | None], Sequen
     create: ["store"],
     validate: ["input", "--output"],
     load: ["input", "store", "--load-id", "--on-fault"],
-    insert: ["input", "url", "store", "--batch-size"],
+    insert: ["input", "url", "store", "--batch-size", "--load-id"],
     repair: ["input", "output"],
     watch: ["input", "store", "--every"],
     report: ["source", "output", "--asin"],

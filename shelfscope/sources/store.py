@@ -185,6 +185,10 @@ class Change:
         """Whether an earlier attempt has finished some of this change's writes."""
         return bool(self._finished)
 
+    def has_finished(self, table: str) -> bool:
+        """Whether an earlier attempt has finished the write of this table."""
+        return table in self._finished
+
     def append(self, table: str, rows: Rows) -> DataFrame:
         """Add rows to a table, creating a side table if need be. Returns the written rows."""
         return self._add(table, rows, keep_existing=True)

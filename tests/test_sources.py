@@ -8,7 +8,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from shelfscope.jobs.exchange import publish
+from shelfscope.jobs.exchange import load_into_database, publish
 from shelfscope.jobs.maintenance import restore_tables
 from shelfscope.operators.accounting import describe_tables, key_counts
 from shelfscope.queries import storage
@@ -209,6 +209,31 @@ def test_rows_that_clash_on_any_unique_key_are_skipped(spark):
     assert rows_of(database.read(PRODUCT_CATEGORIES)) == [("C", 1)]
 
 
+def test_a_stopped_database_load_is_finished_without_doubling(spark, tmp_path, monkeypatch):
+    # A made-up dump: one product with three reviews.
+    lines = [f"2020-1-{n} customer: C{n} rating: {n} votes: 0 helpful: 0" for n in (1, 2, 3)]
+    dump, other, side = tmp_path / "dump.txt", tmp_path / "other.txt", f"{tmp_path}/side"
+    dump.write_text("\n".join(["Id: 1", "ASIN: A", *lines]))
+    other.write_text("Id: 2\nASIN: B")
+    database, insert = Database.embedded(spark), Database.insert
+    database.create(STORE_TABLES)
+
+    def stop_after_one_review(self, table, rows, batch_size):
+        insert(self, table, rows.where("rating = 2") if table is REVIEWS else rows, batch_size)
+        if table is REVIEWS:
+            raise ConnectionError
+
+    with monkeypatch.context() as crash, pytest.raises(ConnectionError):
+        crash.setattr(Database, "insert", stop_after_one_review)
+        load_into_database(str(dump), database, side, load_id="day1")
+    with pytest.raises(ValueError, match="other files"):
+        load_into_database(str(other), database, side, load_id="day1")
+    added = load_into_database(str(dump), database, side, load_id="day1")
+    assert (added["products"], added["customers"], added["reviews"]) == (1, 3, 3)
+    assert load_into_database(str(dump), database, side, load_id="day1") == {}
+    assert rows_of(database.read(REVIEWS), "review_id", "rating") == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_tables_that_were_not_asked_for_survive(spark, awkward_tables, database, tmp_path):
     with pytest.raises(ValueError, match="refers to"):
         publish(awkward_tables, database, [PRODUCTS])
