@@ -2,23 +2,29 @@
 
 Entries are cut into aligned blocks, and each term knows its highest score in each block (Ding and
 Suel, 2011; Dimopoulos, Nepomnyachiy and Suel, 2013). A query skips the blocks in which these
-maxima cannot reach the threshold, and runs WAND on them in the others. Many queries advance in
-step, so that every move is one operation on whole arrays.
+maxima cannot reach the threshold, and runs WAND on them in the others. An entry's commonest terms
+are taken as given while blocks are chosen, so a query never looks at a block with which it shares
+only those. Many queries advance in step, so that every move is one operation on whole arrays.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 
-from shelfscope.llm.batches import ranges, run_heads
+from shelfscope.llm.batches import offsets_of, ranges, run_heads
 
 K1, B = 1.2, 0.75
-BLOCK_ENTRIES = 8
-# A term that has postings in one block of so many keeps its maxima as a full row.
-_DENSE_FROM = 16
-# Bounds are added up for so many pairs of a query and a block at a time.
-_CELLS = 2**17
+BLOCK_ENTRIES = 4
+# The terms that are taken as given make up at most this share of the threshold.
+_GIVEN_SHARE = 0.4
+# Blocks are chosen with maxima that are rounded up to so many bits.
+_SCORE_BITS = 16
+_FULL_SCORE = 2**_SCORE_BITS - 1
+# One step adds up about so many maxima, or runs WAND for so many pairs of a query and a block.
+_STEP_CELLS, _STEP_LANES = 2**16, 2**12
 # Allows for rounding in the sums of maxima.
 _SLACK = 1e-4
 
@@ -26,11 +32,11 @@ _SLACK = 1e-4
 class Index:
     """An inverted index of entries, given as the ``entries[i]`` that each word ``hashes[i]`` is in.
 
-    Scores are BM25 as a share of the entry's score for its own words, so that one threshold suits
-    long and short entries alike.
+    Scores are BM25 as a share of the entry's score for its own words, so that one ``threshold``
+    suits long and short entries alike.
     """
 
-    def __init__(self, entries: np.ndarray, hashes: np.ndarray):
+    def __init__(self, entries: np.ndarray, hashes: np.ndarray, threshold: float):
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         lengths = np.bincount(entries)
         self._blocks = len(lengths) // BLOCK_ENTRIES + 1
@@ -44,65 +50,59 @@ class Index:
         scores = rarity[term] * frequency * (K1 + 1) / (frequency + damping[entry])
         scores /= np.bincount(entry, scores)[entry]
 
+        self._threshold = threshold
+        self._terms = pd.Index(vocabulary)
         self._postings = np.append(postings, np.iinfo(np.int64).max)
         self._scores = scores
-        self._terms = pd.Index(vocabulary)
+        cells, self._maxima = _block_maxima(postings, scores)
+        self._cells = pd.Index(cells)
 
-        # A cell is one term's postings in one block.
-        heads = run_heads(postings // BLOCK_ENTRIES)
-        self._cells = postings[heads] // BLOCK_ENTRIES
-        self._maxima = np.maximum.reduceat(scores, heads)
-        self._first_cell = np.searchsorted(term[heads], np.arange(len(vocabulary) + 1))
-        is_dense = np.diff(self._first_cell) * _DENSE_FROM >= self._blocks
-        self._row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._rows = np.zeros((is_dense.sum(), self._blocks), np.float32)
-        filled = is_dense[term[heads]]
-        places = self._row[term[heads]][filled], self._cells[filled] % self._blocks
-        self._rows[places] = self._maxima[filled]
+        given = _commonest(entry, holders[term], scores, _GIVEN_SHARE * threshold)
+        head_start = np.bincount(entry, scores * given, span).reshape(self._blocks, -1).max(axis=1)
+        self._missing = (threshold - _SLACK - head_start) * _FULL_SCORE
+        cells, maxima = _block_maxima(postings[~given], scores[~given])
+        rounded = np.minimum(np.ceil(maxima * _FULL_SCORE), _FULL_SCORE).astype(np.int64)
+        self._rare_cells = cells % self._blocks << _SCORE_BITS | rounded
+        self._first_rare = np.searchsorted(cells, np.arange(len(vocabulary) + 1) * self._blocks)
 
     def terms(self, hashes: np.ndarray) -> np.ndarray:
         """The term number of each word, or -1 if no entry has it."""
         return self._terms.get_indexer(hashes)
 
-    def search(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
-    ) -> list[tuple[int, int, float]]:
-        """Every ``(query, entry, score)`` from ``threshold`` up, for pairs of query and term."""
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> list[tuple[int, int, float]]:
+        """Every ``(query, entry, score)`` from the threshold up, for pairs of query and term."""
         if not len(terms):
             return []
         pairs = np.sort(queries << 32 | terms)
         pairs = pairs[run_heads(pairs)]
         queries, terms = pairs >> 32, pairs & 2**32 - 1
-        heads = np.append(run_heads(queries), len(terms))
-        step = max(_CELLS // self._blocks, 1)
-        reaching = [
-            first * self._blocks
-            + np.flatnonzero(self._bounds(terms, heads[first:][: step + 1]) >= threshold - _SLACK)
-            for first in range(0, len(heads) - 1, step)
-        ]
-        live, blocks = np.divmod(np.concatenate(reaching), self._blocks)
-
-        counts = np.diff(heads)[live]
-        lanes = np.repeat(np.arange(len(live)), counts)
-        asked = terms[ranges(heads[live], counts)]
-        found = self._wand(lanes, asked, blocks[lanes], threshold - _SLACK)
-        lane, offset, score = (column[found[2] >= threshold] for column in found)
-        entries = blocks[lane] * BLOCK_ENTRIES + offset
-        return list(zip(queries[heads[live[lane]]].tolist(), entries.tolist(), score.tolist()))
-
-    def _bounds(self, terms: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        """For each query ``terms[heads[i]:heads[i + 1]]`` and each block, the sum of its maxima."""
-        count, terms = len(heads) - 1, terms[heads[0] : heads[-1]]
-        queries, is_dense = np.repeat(np.arange(count), np.diff(heads)), self._row[terms] >= 0
-        asks = np.zeros((count, len(self._rows)), np.float32)
-        asks[queries[is_dense], self._row[terms[is_dense]]] = 1
-
-        queries, terms = queries[~is_dense], terms[~is_dense]
-        held = self._first_cell[terms + 1] - self._first_cell[terms]
-        cells = ranges(self._first_cell[terms], held)
-        places = np.repeat(queries * self._blocks, held) + self._cells[cells] % self._blocks
-        of_rare_terms = np.bincount(places, self._maxima[cells], count * self._blocks)
-        return (asks @ self._rows).ravel() + of_rare_terms
+        heads = run_heads(queries)
+        cells_before = offsets_of(self._first_rare[terms + 1] - self._first_rare[terms])[heads]
+        steps = pairwise([*heads[run_heads(cells_before // _STEP_CELLS)], len(terms)])
+        live = np.concatenate([self._live_blocks(queries[a:b], terms[a:b]) for a, b in steps])
+
+        hits = []
+        for first in range(0, len(live), _STEP_LANES):
+            askers, blocks = np.divmod(live[first : first + _STEP_LANES], self._blocks)
+            starts, ends = queries.searchsorted(askers), queries.searchsorted(askers, "right")
+            lanes = np.repeat(np.arange(len(askers)), ends - starts)
+            asked = terms[ranges(starts, ends - starts)]
+            found = self._wand(lanes, asked, blocks[lanes], self._threshold - _SLACK)
+            lane, offset, score = (column[found[2] >= self._threshold] for column in found)
+            entries = blocks[lane] * BLOCK_ENTRIES + offset
+            hits += zip(askers[lane].tolist(), entries.tolist(), score.tolist())
+        return hits
+
+    def _live_blocks(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """``query * blocks + block`` wherever maxima make up for what the given terms lack."""
+        held = self._first_rare[terms + 1] - self._first_rare[terms]
+        met = self._rare_cells[ranges(self._first_rare[terms], held)]
+        met += np.repeat(queries * self._blocks << _SCORE_BITS, held)
+        met.sort()
+        places = met >> _SCORE_BITS
+        heads = run_heads(places)
+        places, bounds = places[heads], np.add.reduceat(met & _FULL_SCORE, heads)
+        return places[bounds >= self._missing[places % self._blocks]]
 
     def _wand(
         self, lanes: np.ndarray, terms: np.ndarray, blocks: np.ndarray, needed: float
@@ -113,8 +113,9 @@ class Index:
         threshold. No entry before it can, so the cursors jump there.
         """
         cells = terms * self._blocks + blocks
-        maxima = self._maxima.take(np.searchsorted(self._cells, cells), mode="clip")
-        bases = cells * BLOCK_ENTRIES
+        numbers = self._cells.get_indexer(cells)
+        held = np.flatnonzero(numbers >= 0)
+        lanes, maxima, bases = lanes[held], self._maxima[numbers[held]], cells[held] * BLOCK_ENTRIES
         cursors = np.searchsorted(self._postings, bases)
         found = [(lanes[:0], lanes[:0], np.zeros(0))]
         while True:
@@ -139,3 +140,22 @@ class Index:
             inside = pivots < BLOCK_ENTRIES
             found.append((lanes[heads][inside], pivots[inside], scores[inside]))
             cursors += on_pivot
+
+
+def _block_maxima(postings: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells, each one term's postings in one block, and the highest score in each."""
+    cells = postings // BLOCK_ENTRIES
+    heads = run_heads(cells)
+    return cells[heads], np.maximum.reduceat(scores, heads)
+
+
+def _commonest(
+    entries: np.ndarray, holders: np.ndarray, scores: np.ndarray, total: float
+) -> np.ndarray:
+    """Which postings are among their entry's commonest terms, up to a ``total`` score."""
+    order = np.lexsort((-holders, entries))
+    heads, running = run_heads(entries[order]), np.cumsum(scores[order])
+    running -= np.repeat(running[heads] - scores[order[heads]], np.diff([*heads, len(order)]))
+    chosen = np.empty(len(order), bool)
+    chosen[order] = running <= total
+    return chosen

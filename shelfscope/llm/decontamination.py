@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from shelfscope.plans.scratch import materialize
 
 STRIDE = 32
 
+# The first word and the score of each passage that retrieves an item.
+_Hits = list[tuple[int, float]]
 _LEAKS = pa.list_(
     pa.struct(
         {
@@ -118,7 +122,10 @@ class _Benchmark:
         self._ids = items["item_id"].to_pylist()
         pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
         parts = Words(pa.array([part for pair in pairs for part in pair], pa.string()), BARE)
-        self._hashes, self._bounds = parts.hashes, parts.bounds
+        self._bounds = parts.bounds
+        # A part that is shorter than a run is one run of its own length.
+        run_lengths = set(np.clip(parts.counts, 1, rule.run_words).tolist())
+        self._runs = {length: ngram_hashes(parts.hashes, length) for length in run_lengths}
 
         # Telling parts are indexed each by itself, and an item without one as a whole.
         lengths = np.where(parts.counts >= rule.telling_words, parts.counts, 0).reshape(-1, 2)
@@ -131,20 +138,22 @@ class _Benchmark:
         piece = (indexed - parts.bounds[part]) * pieces[part] // lengths[part]
         self._item_of = np.repeat(np.arange(len(lengths)) // 2, pieces)
         entries = offsets_of(pieces)[part] + piece
-        self._index = Index(entries, parts.hashes[indexed]) if len(indexed) else None
+        hashes = parts.hashes[indexed]
+        self._index = Index(entries, hashes, rule.min_score) if len(hashes) else None
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         words = Words(texts, BARE)
         leaks: list[list[dict]] = [[] for _ in range(len(texts))]
-        for (row, item), hits in self._retrieve(words).items():
+        for row, retrieved in self._retrieve(words).items():
             text = words.hashes[words.bounds[row] : words.bounds[row + 1]]
-            if leak := self._verify(item, text, hits):
-                leaks[row].append(leak)
+            runs_of = cache(partial(ngram_hashes, text))
+            verified = (self._verify(item, runs_of, hits) for item, hits in retrieved.items())
+            leaks[row] = [leak for leak in verified if leak]
         return leaks
 
-    def _retrieve(self, words: Words) -> dict[tuple[int, int], list[tuple[int, float]]]:
-        """For each text and item, the start and score of the passages that retrieve the item."""
-        hits = defaultdict(list)
+    def _retrieve(self, words: Words) -> dict[int, dict[int, _Hits]]:
+        """For each text and item, the passages that retrieve the item."""
+        hits = defaultdict(lambda: defaultdict(list))
         if self._index is None:
             return hits
         terms = self._index.terms(words.hashes)
@@ -154,18 +163,18 @@ class _Benchmark:
         passages, terms = firsts[words.owners()[known]] + steps, terms[known]
         queries = np.append(passages, passages[steps > 0] - 1)
         terms = np.append(terms, terms[steps > 0])
-        for passage, entry, score in self._index.search(queries, terms, self._rule.min_score):
+        for passage, entry, score in self._index.search(queries, terms):
             row = firsts.searchsorted(passage, "right") - 1
-            hits[row, self._item_of[entry]].append(((passage - firsts[row]) * STRIDE, score))
+            hits[row][self._item_of[entry]].append(((passage - firsts[row]) * STRIDE, score))
         return hits
 
-    def _verify(self, item: int, text: np.ndarray, hits: list[tuple[int, float]]) -> dict | None:
-        start, middle, end = self._bounds[2 * item : 2 * item + 3]
-        near = np.zeros(len(text), bool)
+    def _verify(self, item: int, runs_of: Callable[[int], np.ndarray], hits: _Hits) -> dict | None:
+        start, middle, end = self._bounds[2 * item : 2 * item + 3].tolist()
+        near = np.zeros(len(runs_of(1)), bool)
         for passage, _ in hits:
             near[max(passage - (end - start), 0) : passage + 2 * STRIDE + end - start] = True
-        parts = self._hashes[start:middle], self._hashes[middle:end]
-        overlaps = [_overlap(part, text[near], self._rule.run_words) for part in parts]
+        parts = range(start, middle), range(middle, end)
+        overlaps = [self._overlap(part, runs_of, near) for part in parts]
         present = [overlap is None or overlap >= self._rule.min_overlap for overlap in overlaps]
         telling = [len(part) >= self._rule.telling_words for part in parts]
         if not all(present) and not any(map(min, present, telling)):
@@ -177,12 +186,15 @@ class _Benchmark:
             "answer_overlap": overlaps[1],
         }
 
-
-def _overlap(part: np.ndarray, text: np.ndarray, run_words: int) -> float | None:
-    """The share of the part's words that lie in a run that the text has too."""
-    if not len(part):
-        return None
-    length = min(run_words, len(part))
-    held = set(ngram_hashes(text, length).tolist())
-    shared = [run in held for run in ngram_hashes(part, length).tolist()]
-    return np.count_nonzero(np.convolve(shared, np.ones(length))) / len(part)
+    def _overlap(
+        self, part: range, runs_of: Callable[[int], np.ndarray], near: np.ndarray
+    ) -> float | None:
+        """The share of the part's words that lie in a run that also begins ``near`` the hits."""
+        if not part:
+            return None
+        length = min(self._rule.run_words, len(part))
+        runs = runs_of(length)
+        held = set(runs[near[: len(runs)]].tolist())
+        own = self._runs[length][part.start : part.stop - length + 1].tolist()
+        shared = [at for at, run in enumerate(own) if run in held]
+        return len({at + step for at in shared for step in range(length)}) / len(part)

@@ -14,8 +14,10 @@ from tests.support import frame, physical_plan, rows_of
 ITEMS = "item_id long, question string, answer string"
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.6])
-def test_block_max_wand_finds_exactly_what_scoring_everything_finds(threshold):
+@pytest.mark.parametrize("threshold", [0.2, 0.6, 0.95])
+def test_block_max_wand_finds_exactly_what_scoring_everything_finds(threshold, monkeypatch):
+    monkeypatch.setattr(bm25, "_STEP_CELLS", 3000)
+    monkeypatch.setattr(bm25, "_STEP_LANES", 500)
     random = np.random.default_rng(0)
     entries = [Counter(random.zipf(1.3, random.integers(1, 20)) % 300) for _ in range(700)]
     queries = [set(random.zipf(1.3, 64) % 400) for _ in range(60)]
@@ -32,15 +34,24 @@ def test_block_max_wand_finds_exactly_what_scoring_everything_finds(threshold):
         for q, query in enumerate(queries)
         for e, entry in enumerate(entries)
     }
-    index = bm25.Index(*np.array([(e, w) for e, ws in enumerate(entries) for w in ws.elements()]).T)
+    indexed = [(e, word) for e, entry in enumerate(entries) for word in entry.elements()]
+    index = bm25.Index(*np.array(indexed).T, threshold)
     asked, words = np.array([(q, word) for q, query in enumerate(queries) for word in query]).T
     terms = index.terms(words)
-    found = index.search(asked[terms >= 0], terms[terms >= 0], threshold)
+    found = index.search(asked[terms >= 0], terms[terms >= 0])
     expected = {pair: share for pair, share in shares.items() if share >= threshold}
     assert 0 < len(found) == len(expected) < len(shares)
     assert {(q, e): share for q, e, share in found} == pytest.approx(expected)
 
 
+def test_a_word_that_every_entry_has_opens_no_block():
+    entries = np.repeat(np.arange(100), 2)
+    index = bm25.Index(entries, (entries + 1) * np.tile([0, 1], 100), 0.6)
+    query, common = np.array([0]), index.terms(np.array([0]))
+    assert not len(index._live_blocks(query, common)) and index.search(query, common) == []
+    assert index.search(query.repeat(2), index.terms([0, 8])) == [(0, 7, pytest.approx(1))]
+
+
 @pytest.mark.parametrize("index_bytes", [4000, 10**6], ids=["several indexes", "one index"])
 def test_copies_are_found_anywhere_and_shuffled_words_are_not(spark, index_bytes):
     question, answer, essay = prose(1, 30), prose(2, 12), prose(3, 300)
