@@ -87,25 +87,27 @@ def fit_tagger(words: Words, tags: np.ndarray, penalty: float = 0.05, steps: int
     """Maximise the conditional likelihood of one tag for each word, under an L2 ``penalty``."""
     if not tags.any():
         return Tagger(np.zeros(0, np.int32), np.zeros(0, np.float32), -_MAX_LOG_ODDS, 0.0)
-    _, examples, kinds = np.unique(words.hashes, return_index=True, return_inverse=True)
+    examples, kinds = words.kinds()
     features, slots = np.unique(word_features(words, examples), return_inverse=True)
     pairs = np.count_nonzero(tags[1:] & tags[:-1] & (words.places()[1:] > 0))
     pieces = _pieces(words)
     # Scaling each weight by how often it meets a toxic word evens out the curvature.
     seen = np.bincount(slots[:, kinds[tags]].ravel(), minlength=len(features))
     scale = 1 / np.sqrt(1 + penalty * np.append(seen, [tags.sum(), pairs]))
+    errors = np.empty(len(words))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point * scale
         bias, coupling = weights[-2:]
-        scores = (weights[slots].sum(axis=0) + bias)[kinds]
-        value, excess_pairs, errors = -scores[tags].sum() - coupling * pairs, -pairs, -1.0 * tags
+        of_kind = weights[slots].sum(axis=0) + bias
+        value, excess_pairs = -coupling * pairs, -pairs
         for piece, bounds in pieces:
-            posterior = Posterior(scores[piece], coupling, bounds)
-            value += posterior.log_partition()
+            scores = of_kind.take(kinds[piece])
+            posterior = Posterior(scores, coupling, bounds)
+            value += posterior.log_partition() - scores[tags[piece]].sum()
+            value += np.maximum(scores - _MAX_LOG_ODDS, 0).sum()
             excess_pairs += posterior.expected_pairs()
-            errors[piece] += posterior.marginals
-        value += np.maximum(scores - _MAX_LOG_ODDS, 0).sum()
+            errors[piece] = posterior.marginals - tags[piece]
         by_kind = np.tile(np.bincount(kinds, errors), len(slots))
         slope = np.append(np.bincount(slots.ravel(), by_kind), [errors.sum(), excess_pairs])
         return value + penalty / 2 * weights @ weights, (slope + penalty * weights) * scale

@@ -105,9 +105,9 @@ def derive_tags(words: Words, toxic: np.ndarray) -> np.ndarray:
     The toxic texts that common cues leave unexplained are searched again by themselves, where
     rarer cues stand out.
     """
-    owners = words.owners()
-    _, examples, kinds = np.unique(words.hashes, return_index=True, return_inverse=True)
-    features = word_features(words, examples)
+    owners = words.owners().astype(np.int32)
+    examples, kinds = words.kinds()
+    features = word_features(words, examples).astype(np.int32)
     tags, unexplained = np.zeros(len(words), bool), toxic.copy()
     for _ in range(2):
         searched = (unexplained | ~toxic)[owners]
@@ -122,11 +122,8 @@ def derive_tags(words: Words, toxic: np.ndarray) -> np.ndarray:
 def _cues(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """The features whose log likelihood ratio outweighs the number of features that were tried."""
     chance = toxic[owners].mean()
-    held, repeats = np.unique(features * len(toxic) + owners, return_counts=True)
-    feature, is_toxic = held // len(toxic), toxic[held % len(toxic)]
+    feature, is_toxic, weight = _holders(features, owners, toxic)
     heads = run_heads(feature)
-    # Repeats within a text count, but far less than further texts do.
-    weight = np.minimum(1 + np.log(repeats), 2)
     pro, contra = (np.add.reduceat(weight * side, heads) for side in (is_toxic, ~is_toxic))
     purity = np.clip(pro / (pro + contra), 1e-9, 1 - 1e-9)
     evidence = pro * np.log(purity / chance) + contra * np.log((1 - purity) / (1 - chance))
@@ -137,6 +134,19 @@ def _cues(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.nda
     ]
 
 
+def _holders(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each feature, in order, and each text that has it: the feature, the label and a weight.
+
+    Repeats within a text count, but far less than further texts do.
+    """
+    held = features * np.int64(len(toxic)) + owners
+    held.sort()
+    heads = run_heads(held)
+    weight = np.minimum(1 + np.log(np.diff(heads, append=len(held))), 2)
+    held = held[heads]
+    return (held // len(toxic)).astype(np.int32), toxic[held % len(toxic)], weight
+
+
 def _inside(words: Words, spans: pa.Array) -> np.ndarray:
     """Which words begin inside one of their text's spans."""
     tags, starts = np.zeros(len(words), bool), _characters(words, words.owners(), words.starts)
@@ -182,11 +192,14 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
 def _without_near_copies(sample: pa.Table) -> pa.Table:
     """Drop texts that are mostly earlier ones, lest all words of a much-copied text become cues."""
     words = Words(sample["text"].combine_chunks(), BARE)
-    is_new = np.ones(len(words), bool)
-    grams = ngram_hashes(words.hashes, 5)
-    is_new[: len(grams)] = False
-    is_new[np.unique(grams, return_index=True)[1]] = True
-    kept = 2 * np.diff(offsets_of(is_new)[words.bounds]) > words.counts
+    hashes, bounds = words.hashes, words.bounds
+    del words
+    grams = ngram_hashes(hashes, 5)
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    is_new = np.ones(len(hashes), bool)
+    is_new[order[1:]] = grams[1:] != grams[:-1]
+    kept = 2 * np.diff(offsets_of(is_new)[bounds]) > np.diff(bounds)
     return sample.filter(kept)
 
 

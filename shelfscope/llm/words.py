@@ -13,6 +13,8 @@ _SPACE = ord(" ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
+# Words are hashed so many at a time, which keeps the working arrays small beside a long text.
+_STEP_WORDS = 2**16
 
 
 def _alphabet(separators: str, fold_case: bool) -> bytes:
@@ -45,13 +47,14 @@ class Words:
         self.origins = offsets + 1
 
         folded = self.raw.translate(alphabet)
-        inside = np.frombuffer(folded, np.uint8) != _SPACE
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
+        self.starts, self.ends = _edges(folded)
         self.bounds = np.searchsorted(self.starts, offsets)
         self.counts = np.diff(self.bounds)
         self._eight_bytes_at = np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
-        self.hashes = self._hash(folded)
+        self.hashes = np.empty(len(self), np.uint64)
+        for first in range(0, len(self), _STEP_WORDS):
+            step = slice(first, first + _STEP_WORDS)
+            self.hashes[step] = self._hash(folded, self.starts[step], self.ends[step])
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -64,23 +67,37 @@ class Words:
         """For each word, its place in its text, from 0."""
         return np.arange(len(self)) - np.repeat(self.bounds[:-1], self.counts)
 
+    def kinds(self) -> tuple[np.ndarray, np.ndarray]:
+        """One example of each distinct word, and for each word the number of its example."""
+        coded = pc.dictionary_encode(pa.array(self.hashes), memory_pool=pa.system_memory_pool())
+        kinds = coded.indices.to_numpy()
+        examples = np.empty(len(coded.dictionary), np.int64)
+        examples[kinds] = np.arange(len(self))
+        return examples, kinds
+
     def bytes_at(self, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Up to eight folded bytes from each position, as one integer."""
         return self._eight_bytes_at[positions] & _LOW_BYTES[np.minimum(lengths, 8)]
 
-    def _hash(self, folded: bytes) -> np.ndarray:
-        lengths = self.ends - self.starts
-        hashes = scramble(self.bytes_at(self.starts, lengths) + lengths.view(np.uint64) * _ODD)
+    def _hash(self, folded: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        lengths = ends - starts
+        hashes = scramble(self.bytes_at(starts, lengths) + lengths.view(np.uint64) * _ODD)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
-            more = self.bytes_at(self.starts[longer] + done, lengths[longer] - done)
+            more = self.bytes_at(starts[longer] + done, lengths[longer] - done)
             hashes[longer] = chain(hashes[longer], more)
             longer = longer[lengths[longer] > done + 8]
         for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(folded[self.starts[word] : self.ends[word]])
+            hashes[word] = xxhash.xxh3_64_intdigest(folded[starts[word] : ends[word]])
         return hashes
 
 
+def _edges(folded: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words start and end, in bytes that begin and end with a space."""
+    edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != _SPACE))
+    return edges[0::2] + 1, edges[1::2] + 1
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix 64-bit values in place, one to one, with the finaliser of SplitMix64."""
     values ^= values >> np.uint64(30)
