@@ -5,9 +5,10 @@ A row wins unless an earlier *winner* holds one of its keys. Losers block nothin
 gets this wrong, and such chains can be of any length.
 
 Ordinary conflicts are settled by aggregates: only the first row with the same keys can win, it
-does if it is first on each key, and its rivals then lose. What remains are real chains. Those are
-sorted into ranges of arrival, which are walked in parallel. A row stays open only if its fate hangs
-on an earlier range, so a chain needs one pass per ``range_rows`` rows rather than one per link.
+does if it is first on each key, and its rivals then lose. What remains are real chains. A few such
+rows are folded in one SQL expression, so an ordinary load starts no Python worker. More are sorted
+into ranges of arrival, which are walked in parallel. A row stays open only if its fate hangs on an
+earlier range, so a chain needs one pass per ``range_rows`` rows rather than one per link.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from shelfscope.plans.joins import gathered_if_small, is_small
 from shelfscope.plans.scratch import materialize_counting
 
 RANGE_ROWS = 1_000_000
+# A fold compares each row with all earlier winners, which only pays for this many.
+FOLD_ROWS = 1000
 
 
 def first_come_winners(
@@ -46,6 +49,9 @@ def first_come_winners(
         pending = verdicts.where("won IS NULL").drop("won")
         for key in keys:
             pending = pending.join(winners[-1].select(key), key, "left_anti")
+        if still_open <= min(FOLD_ROWS, range_rows):
+            winners.append(_fold(pending, keys))
+            break
         judged = _walk(pending, keys, ranges=math.ceil(still_open / range_rows))
     won = union_all(winners).select("_arrival")
     return arrivals.join(won, "_arrival", "left_semi").drop("_arrival")
@@ -61,6 +67,17 @@ def _with_firsts(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked
 
 
+def _fold(pending: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The winners among a bounded number of open rows."""
+    is_taken = " OR ".join(f"array_contains(won.{key}, claim.{key})" for key in keys)
+    step = f"(won, claim) -> IF({is_taken}, won, array_append(won, claim))"
+    return (
+        pending.coalesce(1)
+        .selectExpr(f"sort_array(collect_list(struct(_arrival, {', '.join(keys)}))) AS claims")
+        .selectExpr(f"inline(aggregate(claims, slice(claims, 1, 0), {step}))")
+    )
+
+
 def _walk(pending: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
     """One pass along the chains: add ``won``, null where it needs another."""
     if ranges == 1:

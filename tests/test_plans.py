@@ -154,12 +154,20 @@ def test_repeated_crawls_and_plain_clashes_send_no_row_to_python(spark, monkeypa
         return walk(pending, keys, ranges)
 
     monkeypatch.setattr(first_come, "_walk", counting)
+    monkeypatch.setattr(first_come, "FOLD_ROWS", 0)
     claims = [(n, n) for n in range(50)] * 3 + [(1, 99), (98, 2), (3, 4)]
     rows = frame(spark, "seq int, a int, b int", [(seq, *keys) for seq, keys in enumerate(claims)])
     assert rows_of(first_come_winners(rows, ["a", "b"], ["seq"])) == insert_one_by_one(claims)
     assert sum(walked) == 0
 
 
+def test_a_short_chain_is_settled_without_python(spark, monkeypatch):
+    monkeypatch.delattr(first_come, "_walk")
+    claims = [(step // 2, (step + 1) // 2) for step in range(first_come.FOLD_ROWS)]
+    rows = frame(spark, "seq int, a int, b int", [(seq, *keys) for seq, keys in enumerate(claims)])
+    assert rows_of(first_come_winners(rows, ["a", "b"], ["seq"])) == insert_one_by_one(claims)
+
+
 INT32 = st.integers(-(2**31), 2**31 - 1) | st.integers(-3, 3) | st.integers(4094, 4098)
 
 
