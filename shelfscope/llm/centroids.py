@@ -18,10 +18,8 @@ _TINY = 1e-6
 class CentroidGraph:
     """Centres of clusters of about equal size, each linked to its ``DEGREE`` nearest."""
 
-    def __init__(self, sample: np.ndarray, clusters: int):
-        sample = np.unique(sample.astype(np.float32), axis=0)
-        halved = _halve(sample, min(clusters, len(sample)), np.random.default_rng(0))
-        self.centres = _settle(sample, np.array(list(halved)))
+    def __init__(self, centres: np.ndarray):
+        self.centres = centres
         count = len(self.centres)
         nearest = [
             np.argsort(self.distances(self.centres[rows]))[:, : DEGREE + 1].copy()
@@ -31,6 +29,13 @@ class CentroidGraph:
         self._links = np.column_stack([np.concatenate(nearest), np.roll(np.arange(count), 1)])
         self._entries = np.arange(0, count, math.isqrt(count))
 
+    @classmethod
+    def fit(cls, sample: np.ndarray, clusters: int) -> CentroidGraph:
+        """The graph of at most ``clusters`` centres for the distinct points of a sample."""
+        sample = np.unique(sample.astype(np.float32), axis=0)
+        halved = _halve(sample, min(clusters, len(sample)), np.random.default_rng(0))
+        return cls(_settle(sample, np.array(list(halved))))
+
     def __len__(self) -> int:
         return len(self.centres)
 

@@ -13,19 +13,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import Batches, flatten, lists, numbers, ranges, run_heads, runs
 from shelfscope.llm.centroids import CentroidGraph
 from shelfscope.plans.scratch import materialize
 from shelfscope.session import shuffle_partitions
+from shelfscope.sources.files import Folder
 from shelfscope.sources.tables import empty_table
 
 # A list that is longer, or that more queries read, is split among tasks in pieces of this size.
@@ -76,6 +77,23 @@ class VectorIndex:
     list_sizes: np.ndarray
     home_sizes: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later queries need not build it again."""
+        self.vectors.write.parquet(f"{path}/vectors")
+        summary = {
+            "space": asdict(self.space),
+            "centres": self.graph.centres.tolist(),
+            "sizes": [self.list_sizes.tolist(), self.home_sizes.tolist()],
+        }
+        Folder(self.vectors.sparkSession, path).publish_json("index.json", summary)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> VectorIndex:
+        summary = Folder(spark, path).read_json("index.json")
+        graph = CentroidGraph(np.array(summary["centres"], np.float32))
+        vectors = spark.read.parquet(f"{path}/vectors")
+        return VectorIndex(vectors, _Space(**summary["space"]), graph, *np.array(summary["sizes"]))
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.96, layout: Layout = Layout()
@@ -103,7 +121,7 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> VectorIndex |
     space = _Space(*shape)
     sample = _sample(vectors, count, max(layout.sample_values // space.dimension, 1))
     clusters = max(min(2 * math.isqrt(count), len(sample) // 8, layout.max_lists), 1)
-    graph = CentroidGraph(space.of_vectors(sample["embedding"]), clusters)
+    graph = CentroidGraph.fit(space.of_vectors(sample["embedding"]), clusters)
 
     def post(column: pa.Array) -> pa.Array:
         near = graph.near(space.of_vectors(column), layout.boundary_ratio)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import cuts, flatten, lists, numbers, offsets_of, run_heads
@@ -23,6 +23,7 @@ from shelfscope.llm.documents import keyed_texts, once_per_row
 from shelfscope.llm.words import BARE, Words, ngram_hashes
 from shelfscope.plans.compose import union_all
 from shelfscope.plans.scratch import materialize, scratch_scope
+from shelfscope.sources.files import Folder
 
 THRESHOLD = 0.7
 # A cue occurs in so many toxic documents, and so many times as often there as in clean ones.
@@ -38,6 +39,20 @@ class ToxicityModel:
     tagger: Tagger
     calibration: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later crawls are judged by the same weights."""
+        parts = vars(self.tagger) | {"calibration": self.calibration}
+        plain = {name: np.asarray(part).tolist() for name, part in parts.items()}
+        Folder(spark, path).publish_json("model.json", plain)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> ToxicityModel:
+        saved = Folder(spark, path).read_json("model.json")
+        features = np.array(saved["features"], np.int32)
+        weights = np.array(saved["weights"], np.float32)
+        tagger = Tagger(features, weights, saved["bias"], saved["coupling"])
+        return ToxicityModel(tagger, np.array(saved["calibration"]))
+
 
 def train_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 3000, max_bytes: int = 8 * 2**20

@@ -48,9 +48,19 @@ def test_the_graph_finds_the_nearest_centre_of_balanced_clusters_and_prunes():
     random = np.random.default_rng(1)
     points = random.normal(size=(20, 8))[random.integers(0, 20, 6000) ** 2 // 20]
     points += random.normal(0, 0.2, points.shape)
-    graph = CentroidGraph(points, 150)
+    graph = CentroidGraph.fit(points, 150)
     near = list(graph.near(points, 1.1))
     homes = np.array([centres[0] for centres in near])
     assert np.mean(homes == graph.distances(points).argmin(axis=1)) > 0.95
     assert np.bincount(homes).max() < 3 * 6000 / 150
     assert 1 < np.mean([len(centres) for centres in near]) < 5
+
+
+def test_a_saved_index_answers_like_the_one_that_was_built(spark, tmp_path):
+    vectors = table(spark, enumerate(np.random.default_rng(2).normal(size=(400, 6)).tolist()))
+    built, queries = neighbours.build_index(vectors), vectors.where("vec_id < 30")
+    built.save(f"{tmp_path}/index")
+    loaded = neighbours.VectorIndex.load(spark, f"{tmp_path}/index")
+    expected = rows_of(neighbours.search(built, queries, k=5, ratio=1.0))
+    assert len(expected) == 150
+    assert rows_of(neighbours.search(loaded, queries, k=5, ratio=1.0)) == expected

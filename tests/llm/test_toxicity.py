@@ -83,3 +83,12 @@ def test_the_sample_keeps_its_bounds(spark):
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(40)])
     sample = toxicity._sample(docs, labels, max_documents=5, max_bytes=250)
     assert sorted(sample["toxic"].to_pylist()) == [False] * 2 + [True] * 5
+
+
+def test_a_saved_model_scores_alike_and_is_never_replaced(spark, model, tmp_path):
+    docs, path = documents(spark, [(n, text_of(n)) for n in range(6000, 6020)]), f"{tmp_path}/model"
+    model.save(spark, path)
+    scored = toxicity.score_toxicity(docs, toxicity.ToxicityModel.load(spark, path))
+    assert rows_of(scored) == rows_of(toxicity.score_toxicity(docs, model))
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
