@@ -7,14 +7,13 @@ an empty table. No stage shortens or skips a text for its length.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.llm import decontamination, jaccard, mixing, substrings, toxicity
 from shelfscope.llm.documents import read_corpus_table
 from shelfscope.llm.queries import MIX_BUDGET, standard_mix
-from shelfscope.plans.scratch import distil
+from shelfscope.plans.scratch import scratch_scope, shared_folder, write_table
+from shelfscope.sources.files import OwnFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of ``documents``. Each stage's result is written as Parquet and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """The training mix of ``documents``. Each stage's result is written as Parquet and reread.
+
+    A result is removed once the next one is written, so only the mix stays in the shared folder.
+    """
+    docs, spent = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = distil(spark, partial(stage, spark, docs, sf_dir), name)
+        folder = OwnFolder(spark, shared_folder(spark), name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder.path())
+        if spent:
+            spent.remove()
+        spent = folder
     return docs
