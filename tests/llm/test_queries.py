@@ -1,17 +1,31 @@
 """The ready-made runs and the pipeline, on the sample tables."""
 
+import math
+import re
+import string
+import zlib
+from collections import Counter
+
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfscope.llm import queries, queries_sql
 from shelfscope.llm.documents import read_corpus_table
-from shelfscope.plans.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from shelfscope.plans.scratch import materialize, shared_folder
+from shelfscope.sources.files import Folder
+from tests.llm.corpus import ODD_TEXTS, documents, folded, prose, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
 
+def column_by_id(data_dir, table, id_column, column):
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pydict()
+    return dict(zip(rows[id_column], rows[column]))
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -26,10 +40,62 @@ def test_exact_queries_match_their_sql(spark, data_dir, query, sql):
         assert_same_rows(rows_of(query(spark, data_dir)), connection.sql(sql).fetchall())
 
 
-def test_the_language_model_beats_word_counts_on_held_out_text(spark, data_dir):
-    held_out = queries.language_model_scores(spark, data_dir).where("held_out")
-    base, score = held_out.agg(F.sum("base_score"), F.sum("score")).first()
-    assert base < score < 0
+def test_the_language_model_counts_exactly_and_beats_word_counts_on_held_out_text(spark, data_dir):
+    texts = column_by_id(data_dir, "documents", "doc_id", "text")
+    tokens = {n: [*words_of(folded(text)), None] for n, text in texts.items()}
+    held_out = {n for n in tokens if zlib.crc32(str(n).encode()) % 10 == 0}
+    counts = Counter(token for n in tokens.keys() - held_out for token in tokens[n])
+    total = counts.total()
+
+    def expected(n):
+        seen = [counts[token] for token in tokens[n]]
+        base = sum(math.log10((c + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in seen)
+        return n, n in held_out, len(seen), sum(c > 0 for c in seen), total, base
+
+    scores = queries.language_model_scores(spark, data_dir).collect()
+    assert_same_rows([row[:6] for row in scores], list(map(expected, tokens)))
+    unseen = [row for row in scores if row.held_out]
+    assert sum(row.base_score for row in unseen) < sum(row.score for row in unseen) < 0
+
+
+def test_the_mix_meets_every_target_within_half_a_document(spark, data_dir):
+    mix = queries.source_mix(spark, data_dir)
+    sums = F.sum("size"), F.sum("taken"), F.max("size"), F.expr("every(taken <= 2 * size)")
+    sources = mix.groupBy("source", "source_size", "target").agg(*sums).collect()
+    for _, source_size, target, size, taken, largest, at_most_twice in sources:
+        assert size == source_size and target <= 2 * size and at_most_twice
+        assert abs(taken - target) <= largest / 2
+    budget = 1.5 * sum(row.source_size for row in sources)
+    assert sum(row.target for row in sources) == pytest.approx(budget)
+
+
+def test_the_nearest_vectors_are_mostly_those_of_brute_force(spark, data_dir):
+    vectors = column_by_id(data_dir, "embeddings", "vec_id", "embedding")
+    ids, points = np.array(list(vectors)), np.array(list(vectors.values()))
+    expected = set()
+    for query in ids[ids % 20 == 0]:
+        nearest = ids[np.lexsort((ids, -points @ vectors[query]))]
+        expected |= {(query, vec_id) for vec_id in nearest[nearest != query][:20]}
+    found = rows_of(queries.nearest_vectors(spark, data_dir), "query_id", "vec_id")
+    assert len(found) == len(expected) and len(expected & set(found)) >= 0.9 * len(expected)
+
+
+def test_every_whole_item_is_found_and_no_document_without_a_run_of_one(spark, data_dir):
+    def spaced(text):
+        bare = re.sub(f"[{re.escape(string.punctuation)}]", " ", folded(text))
+        return f" {' '.join(words_of(bare))} "
+
+    def runs(text):
+        words = words_of(text)
+        return set(zip(words, words[1:], words[2:], words[3:]))
+
+    items = list(map(spaced, column_by_id(data_dir, "benchmark", "item_id", "text").values()))
+    texts = column_by_id(data_dir, "documents", "doc_id", "text")
+    texts, known = {n: spaced(text) for n, text in texts.items()}, set().union(*map(runs, items))
+    certain = {n for n, text in texts.items() if any(item in text for item in items)}
+    possible = {n for n, text in texts.items() if len(runs(text) & known) > 1}
+    flagged = queries.benchmark_leaks(spark, data_dir).where("contaminated")
+    assert set() < certain <= {row.doc_id for row in flagged.collect()} <= possible
 
 
 def test_toxicity_is_told_on_held_out_labels(spark, data_dir):
@@ -71,8 +137,12 @@ def test_each_stage_of_the_pipeline_takes_its_own_cases(spark, tmp_path):
     assert sum(len((row.text or "").split()) for row in mix) == pytest.approx(1.5 * 8108, abs=110)
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, data_dir, tmp_path):
+def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_mix(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = read_corpus_table(spark, data_dir, name).limit(0)
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.entries()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    left = [name for name in shared.entries() if name not in before]
+    assert [name.partition("-")[0] for name in left] == ["source_mix"]
