@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from shelfscope.plans.compose import union_all
+from shelfscope.plans.scratch import materialize_counting
 from shelfscope.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,14 +41,28 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(_key(), F.struct("*").alias("row"))
 
 
-def having_keys(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows whose ``key`` a written table has.
+def having_keys(rows: DataFrame, table: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` the table has or, with ``left_anti``, lacks.
 
     Up to ``MAX_BROADCAST_KEYS`` keys filter the rows in their scan; more need a shuffle.
     """
-    keys = table.select("key").distinct()
-    is_bounded = table.count() <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(keys) if is_bounded else keys, "key", "left_semi")
+    keys, count = materialize_counting(table.select("key").distinct(), "keys")
+    if not count:
+        return rows if how == "left_anti" else rows.limit(0)
+    return rows.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, "key", how)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row with the one row of ``findings`` that has its ``key``, or with nulls.
+
+    Up to ``MAX_BROADCAST_KEYS`` findings, only the rows that have one are shuffled.
+    """
+    findings, count = materialize_counting(findings, "findings")
+    if count > MAX_BROADCAST_KEYS:
+        return rows.join(findings, "key", "left")
+    keys = F.broadcast(findings.select("key"))
+    found = rows.join(keys, "key", "left_semi").join(findings, "key")
+    return union_all([found, rows.join(keys, "key", "left_anti")])
 
 
 def once_per_row(function: Callable, result: DataType | str) -> Callable[..., Column]:

@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import Batches, cuts, flatten, numbers, ranges, run_heads, text_slices
-from shelfscope.llm.documents import keyed_rows, keyed_texts, once_per_row
+from shelfscope.llm.documents import (
+    having_keys,
+    keyed_rows,
+    keyed_texts,
+    once_per_row,
+    with_findings,
+)
 from shelfscope.llm.words import Words, ngram_hashes
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import distil, materialize
@@ -103,8 +109,7 @@ def _with_cuts(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     )
     cut = once_per_row(_cut, "text string, n_words long, n_removed long")
     return (
-        keyed_rows(docs)
-        .join(spans, "key", "left")
+        with_findings(keyed_rows(docs), spans)
         .select("row", cut("row.text", "spans").alias("cut"))
         .withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))
     )
@@ -153,9 +158,10 @@ def _excerpts(texts: DataFrame, probes: DataFrame, min_words: int) -> DataFrame:
     requests = probes.unionByName(blocks, allowMissingColumns=True)
     per_text = requests.groupBy("key").agg(F.collect_list(F.struct("*")).alias("requests"))
     return (
-        texts.join(per_text, "key")
+        having_keys(texts, probes.selectExpr("explode(array(key, source_key)) AS key"))
         .withColumn("copy", F.expr("row_number() OVER (PARTITION BY key ORDER BY key)"))
         .where("copy = 1")
+        .join(per_text, "key")
         .select("text", "requests")
         .mapInArrow(_fetch, requests.withColumn("text", F.lit("")).schema)
     )
