@@ -25,7 +25,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.graph.components import connected_components
@@ -100,15 +100,23 @@ def similarity_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep one row of each group of linked documents: that with the smallest id."""
-    firsts = similarity_groups(docs, likeness).where("is_first")
-    return (
-        keyed_rows(docs)
-        .join(firsts, "key", "left_semi")
-        .withColumn("copy", F.expr("row_number() OVER (PARTITION BY key ORDER BY key)"))
-        .where("copy = 1")
-        .select("row.*")
+    """Keep one row of each group of linked documents: that with the smallest id.
+
+    Of rows with the same id and text, the one stays whose other columns come first as JSON. Each
+    task thins them to one before they meet, so a row may be repeated any number of times.
+    """
+    contested = materialize(
+        similarity_groups(docs, likeness)
+        .groupBy("key", "is_first")
+        .count()
+        .where("count > 1 OR NOT is_first"),
+        "contested",
     )
+    rows = keyed_rows(docs)
+    alike = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+    repeated = having_keys(rows, contested.where("is_first"))
+    once = repeated.withColumn("copy", F.row_number().over(alike)).where("copy = 1").drop("copy")
+    return having_keys(rows, contested, "left_anti").union(once).select("row.*")
 
 
 def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> tuple[DataFrame, DataFrame]:

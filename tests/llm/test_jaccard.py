@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -9,7 +10,7 @@ import pytest
 from shelfscope.llm import jaccard
 from shelfscope.llm.jaccard import Likeness, drop_near_copies, similar_pairs, similarity_groups
 from tests.llm.corpus import ODD_TEXTS, documents, folded, prose, words_of
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def shingles(text, length):
@@ -74,6 +75,13 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter(rows) - gone
 
 
+def test_the_same_one_of_many_repeated_rows_stays_and_they_are_thinned_before_they_meet(spark):
+    rows = [(1, "a b", "en", f"site{n * 7 % 300:03}") for n in range(1, 301)] + [(2, "c d")]
+    kept = drop_near_copies(documents(spark, rows))
+    assert re.search(r"WindowGroupLimit .*Partial", physical_plan(kept))
+    assert rows_of(kept, "doc_id", "source") == [(1, "site000"), (2, "web")]
+
+
 def test_an_empty_table(spark):
     assert drop_near_copies(documents(spark, [])).count() == 0
 
