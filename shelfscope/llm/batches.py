@@ -74,3 +74,22 @@ def flatten(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
 def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column without nulls as a NumPy array."""
     return column.to_numpy(zero_copy_only=False)
+
+
+def list_offsets(column: pa.ListArray) -> np.ndarray:
+    """Where each row of a list column begins among its flattened elements, and the last ends."""
+    return offsets_of(numbers(pc.list_value_length(column).fill_null(0)))
+
+
+def bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """A column's texts end to end, and where each begins and the last ends. Null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, raw = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, texts.offset + len(texts) + 1)[texts.offset :]
+    return raw[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
+
+
+def texts_from(raw: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The stretches of ``raw`` between consecutive offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(raw)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
