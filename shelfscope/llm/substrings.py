@@ -21,14 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm.batches import Batches, cuts, flatten, numbers, ranges, run_heads, text_slices
-from shelfscope.llm.documents import (
-    having_keys,
-    keyed_rows,
-    keyed_texts,
-    once_per_row,
-    with_findings,
-)
+from shelfscope.llm.batches import Batches, flatten, numbers, ranges, run_heads, text_slices
+from shelfscope.llm.documents import having_keys, keyed_texts
+from shelfscope.llm.excision import cut_spans
 from shelfscope.llm.words import Words, ngram_hashes
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import distil, materialize
@@ -101,18 +96,13 @@ def find_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -
 
 
 def _with_cuts(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """Each ``row`` with its text cut, beside the result of :func:`_cut`."""
+    """Each ``row`` with its text cut, beside the ``cut`` that counts its words."""
     spans = (
         find_repeats(docs, min_words, anchor_words)
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    cut = once_per_row(_cut, "text string, n_words long, n_removed long")
-    return (
-        with_findings(keyed_rows(docs), spans)
-        .select("row", cut("row.text", "spans").alias("cut"))
-        .withColumn("row", F.col("row").withField("text", F.coalesce("cut.text", "row.text")))
-    )
+    return cut_spans(docs, spans)
 
 
 def _with_earliest(occurrences: DataFrame) -> DataFrame:
@@ -272,28 +262,3 @@ def _placed(
     diagonals = {name: probes[name].take(rows) for name in _DIAGONAL}
     places = {"position": starts - origins[rows], "end": ends - origins[rows]}
     return pa.record_batch({**diagonals, **places, "anchor": anchors})
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_cut_slice(texts[cut], spans[cut]) for cut in cuts(texts)])
-
-
-def _cut_slice(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
-    """Word counts, and the remaining text of those rows that lose any."""
-    words = Words(texts)
-    remains, n_removed = [None] * len(texts), np.zeros(len(texts), np.int64)
-    for row in np.flatnonzero(numbers(spans.is_valid())):
-        starts = words.starts[words.bounds[row] : words.bounds[row + 1]]
-        text_end = words.origins[row + 1] - 1
-        pieces, resume, reached = [], words.origins[row], 0
-        for start, end in sorted((span["start"], span["end"]) for span in spans[row].as_py()):
-            if end > reached:
-                pieces.append(words.raw[resume : starts[start]])
-                n_removed[row] += end - max(start, reached)
-                resume, reached = starts[end] if end < len(starts) else text_end, end
-        kept = b"".join([*pieces, words.raw[resume:text_end]])
-        remains[row] = kept.rstrip() if reached == len(starts) else kept
-    return pa.StructArray.from_arrays(
-        [pa.array(remains, pa.binary()).view(pa.string()), words.counts, n_removed],
-        ["text", "n_words", "n_removed"],
-    )
