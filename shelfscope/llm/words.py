@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ CASELESS = _alphabet(string.whitespace, fold_case=True)
 """Like ``EXACT``, with A to Z in lower case."""
 BARE = _alphabet(string.whitespace + string.punctuation, fold_case=True)
 """Like ``CASELESS``, and words also end at ASCII punctuation."""
+ALPHANUMERIC = _alphabet("".join(filterfalse(str.isalnum, map(chr, range(128)))), fold_case=True)
+"""Like ``BARE``, and words also end at ASCII control characters."""
 
 
 class Words:
