@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import decontamination, jaccard, katz, mixing, neighbours, substrings, toxicity
+from shelfscope.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    katz,
+    lexical,
+    mixing,
+    neighbours,
+    periodic,
+    substrings,
+    toxicity,
+)
 from shelfscope.llm.documents import read_corpus_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_PASSES = 2
+VOCABULARY = "byte_bpe_50k.json"
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 50-word repeats of earlier ones, and a digest of the rest."""
     cut = substrings.remove_repeats(_texts(spark, data_dir), min_words=50)
-    spaced = F.regexp_replace(F.regexp_replace("text", r"[\x09-\x0D]", " "), "  +", " ")
-    digest = F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256)
-    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +98,62 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_digests(
+    spark: SparkSession, data_dir: str, vocabulary_file: str | None = None
+) -> DataFrame:
+    """Per document, its number of BPE tokens and digests of their ids and of their decoding.
+
+    The vocabulary defaults to the standard one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = bpe.Vocabulary.read(vocabulary_file or _standard_vocabulary())
+    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`run_report` of all documents."""
+    return run_report(_texts(spark, data_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its longest periodic run, and digests of all runs and of the words left."""
+    by_length = "transform(runs, r -> struct(-r.length AS shortness, r.start, r.period, r.length))"
+    lines = r"transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n')"
+    return (
+        periodic.collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", F.expr(f"array_min({by_length})"))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            *("longest.start", "longest.length", "longest.period"),
+            F.expr("(1000 * longest.length) div longest.period AS exponent_milli"),
+            F.expr(f"sha2(array_join({lines}, ''), 256) AS runs_sha256"),
+            _words_digest().alias("collapsed_sha256"),
+        )
+    )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that score highest for its terms."""
+    items = read_corpus_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    ranked = lexical.ranked_search(_texts(spark, data_dir), items, k=10)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def _standard_vocabulary() -> str:
+    return f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY}"
+
+
+def _words_digest() -> Column:
+    """The SHA-256 of the words of ``text``, joined by one space."""
+    spaced = F.regexp_replace(F.regexp_replace("text", r"[\x09-\x0D]", " "), "  +", " ")
+    return F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -59,3 +59,62 @@ SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS
 FROM reached
 GROUP BY doc_id
 """
+
+PERIODIC_RUNS = f"""
+WITH texts AS (SELECT doc_id, {_WORDS.format(text="text")} AS words FROM documents),
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+),
+matches AS (
+    SELECT doc_id, a.place, b.place - a.place AS period,
+           a.place - row_number() OVER (PARTITION BY doc_id, period ORDER BY a.place) AS stretch
+    FROM words a JOIN words b USING (doc_id, word) WHERE a.place < b.place
+),
+stretches AS (
+    SELECT doc_id, period, min(place) AS start, count(*) + period AS length
+    FROM matches GROUP BY doc_id, period, stretch HAVING length >= greatest(12, 2 * period)
+),
+runs AS (SELECT doc_id, start, length, min(period) AS period FROM stretches GROUP BY ALL),
+found AS (
+    SELECT doc_id, count(*) AS n_runs, first(runs ORDER BY length DESC, start, period) AS longest,
+           string_agg(concat_ws(',', start, length, period) || chr(10), '' ORDER BY start, period)
+               AS listed
+    FROM runs GROUP BY doc_id
+),
+dropped AS (SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs),
+kept AS (
+    SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS collapsed
+    FROM words ANTI JOIN dropped USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n_runs, 0) AS n_runs, longest.start, longest.length, longest.period,
+       1000 * longest.length // longest.period AS exponent_milli,
+       sha256(coalesce(listed, '')) AS runs_sha256,
+       sha256(coalesce(collapsed, '')) AS collapsed_sha256
+FROM documents LEFT JOIN found USING (doc_id) LEFT JOIN kept USING (doc_id)
+"""
+
+_TERMS = rf"unnest(regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BEST_MATCHES = f"""
+WITH terms AS (SELECT doc_id, {_TERMS} AS term FROM documents),
+corpus AS (SELECT count(DISTINCT doc_id) AS documents, count(*) AS length FROM terms),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+norms AS (
+    SELECT doc_id, 10 + 90 * count(*) * documents // length AS norm
+    FROM terms, corpus GROUP BY doc_id, documents, length
+),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, documents
+),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -3,6 +3,8 @@
 import random
 import re
 
+import duckdb
+
 from tests.support import frame
 
 # Besides the usual columns, these have names that the operators use in their own tables.
@@ -31,3 +33,11 @@ def documents(spark, rows):
     """A table of ``(doc_id, text)`` or ``(doc_id, text, lang, source)`` rows."""
     padded = [(*row, *("en", "web")[len(row) - 2 :], *CLASHING) for row in rows]
     return frame(spark, DOCUMENTS, padded)
+
+
+def corpus_sql(data_dir, sql):
+    """The rows that DuckDB computes from a folder's documents and benchmark."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(sql).fetchall()

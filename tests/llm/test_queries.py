@@ -1,23 +1,26 @@
 """The ready-made runs and the pipeline, on the sample tables."""
 
 import math
+import os
 import re
 import string
 import zlib
 from collections import Counter
+from hashlib import sha256
+from itertools import starmap
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfscope.llm import queries, queries_sql
 from shelfscope.llm.documents import read_corpus_table
 from shelfscope.plans.scratch import materialize, shared_folder
 from shelfscope.sources.files import Folder
-from tests.llm.corpus import ODD_TEXTS, documents, folded, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, folded, prose, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -31,13 +34,25 @@ def column_by_id(data_dir, table, id_column, column):
     [
         (queries.repeated_passages, queries_sql.WORDS_LEFT_AFTER_REPEATS),
         (queries.near_copy_groups, queries_sql.NEAR_COPY_GROUPS),
+        (queries.periodic_runs, queries_sql.PERIODIC_RUNS),
+        (queries.best_matches, queries_sql.BEST_MATCHES),
     ],
-    ids=["repeated_passages", "near_copy_groups"],
+    ids=["repeated_passages", "near_copy_groups", "periodic_runs", "best_matches"],
 )
 def test_exact_queries_match_their_sql(spark, data_dir, query, sql):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        assert_same_rows(rows_of(query(spark, data_dir)), connection.sql(sql).fetchall())
+    assert_same_rows(rows_of(query(spark, data_dir)), corpus_sql(data_dir, sql))
+
+
+def test_token_digests_are_those_of_the_tokenizers_library(spark, data_dir):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.VOCABULARY}")
+
+    def digests(doc_id, text):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False).encode()
+        return doc_id, len(ids), *(sha256(x).hexdigest() for x in (np.array(ids, "<u4"), decoded))
+
+    texts = column_by_id(data_dir, "documents", "doc_id", "text")
+    assert rows_of(queries.token_digests(spark, data_dir)) == sorted(starmap(digests, texts.items()))
 
 
 def test_the_language_model_counts_exactly_and_beats_word_counts_on_held_out_text(spark, data_dir):
