@@ -4,11 +4,17 @@ A row wins unless an earlier *winner* holds one of its keys. Losers block nothin
 ``(1, A), (1, B), (2, B)`` the first and the third win. Deduplicating by one key after the other
 gets this wrong, and such chains can be of any length.
 
-Ordinary conflicts are settled by aggregates: only the first row with the same keys can win, it
-does if it is first on each key, and its rivals then lose. What remains are real chains. A few such
-rows are folded in one SQL expression, so an ordinary load starts no Python worker. More are sorted
-into ranges of arrival, which are walked in parallel. A row stays open only if its fate hangs on an
-earlier range, so a chain needs one pass per ``range_rows`` rows rather than one per link.
+Three steps each take what the one before leaves open:
+
+1. Rounds of aggregates. Only the first row with the same keys can win, it does if it is first on
+   each key, and its rivals then lose. Rounds go on while each halves the rest, and they settle
+   a hot key without ever bringing its rows together.
+2. Rows that share no key, directly or through others, cannot affect each other. The rest is
+   therefore split into the components of that graph, and every short one is folded by an SQL
+   expression, in all tasks at once. Up to here no Python worker starts, however many rows there are.
+3. Long components are sorted into bounded ranges of arrival, which are walked in parallel. A row
+   stays open only if its fate hangs on an earlier range, so a chain needs one pass per
+   ``range_rows`` rows rather than one per link.
 """
 
 from __future__ import annotations
@@ -20,9 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.graph.components import connected_components
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import gathered_if_small, is_small
-from shelfscope.plans.scratch import materialize_counting
+from shelfscope.plans.joins import gathered_if_small, is_small, lookup
+from shelfscope.plans.scratch import materialize, materialize_counting, materialize_measuring
+from shelfscope.session import shuffle_partitions
 
 RANGE_ROWS = 1_000_000
 # A fold compares each row with all earlier winners, which only pays for this many.
@@ -38,23 +46,64 @@ def first_come_winners(
     """
     arrivals = rows.withColumn("_arrival", F.struct(*order))
     claims = gathered_if_small(arrivals).groupBy(*keys).agg(F.min("_arrival").alias("_arrival"))
+    won = union_all(part.select("_arrival") for part in _by_rounds(claims, keys, range_rows))
+    return arrivals.join(won, "_arrival", "left_semi").drop("_arrival")
+
+
+def _by_rounds(pending: DataFrame, keys: Sequence[str], range_rows: int) -> Iterator[DataFrame]:
+    """The winners, in the parts in which they are found."""
+    fold_rows, open_before = min(FOLD_ROWS, range_rows), math.inf
     leads = " AND ".join(f"first_{key}" for key in keys)
-    judged = _with_firsts(claims, keys).selectExpr("_arrival", *keys, f"{leads} AS won")
-    winners = []
     while True:
-        verdicts, still_open = materialize_counting(judged, "claims", "won IS NULL")
-        winners.append(verdicts.where("won"))
+        judged = _with_firsts(pending, keys).selectExpr("_arrival", *keys, f"{leads} AS won")
+        winners, pending, still_open = _apply_verdicts(judged, keys)
+        yield winners
+        if still_open > fold_rows:
+            pending, still_open = materialize_counting(pending, "open_claims")
         if not still_open:
-            break
-        pending = verdicts.where("won IS NULL").drop("won")
-        for key in keys:
-            pending = pending.join(winners[-1].select(key), key, "left_anti")
-        if still_open <= min(FOLD_ROWS, range_rows):
-            winners.append(_fold(pending, keys))
-            break
-        judged = _walk(pending, keys, ranges=math.ceil(still_open / range_rows))
-    won = union_all(winners).select("_arrival")
-    return arrivals.join(won, "_arrival", "left_semi").drop("_arrival")
+            return
+        if still_open <= fold_rows:
+            yield _fold(pending.coalesce(1), keys)
+            return
+        if still_open > open_before / 2:
+            yield from _by_components(pending, keys, range_rows)
+            return
+        open_before = still_open
+
+
+def _by_components(pending: DataFrame, keys: Sequence[str], range_rows: int) -> Iterator[DataFrame]:
+    tasks = shuffle_partitions(pending.sparkSession)
+    claims = materialize(_with_component(pending, keys), "components")
+    sizes = claims.groupBy("_component").count().where(f"count > {min(FOLD_ROWS, range_rows)}")
+    long, (components, still_open) = materialize_measuring(
+        sizes, "long_components", "array(count(*), sum(count))"
+    )
+    short = lookup(claims, long, "_component", "left_anti") if components else claims
+    # Left to itself, Spark would merge these narrow rows into a few tasks.
+    yield _fold(short.repartition(tasks, "_component"), keys, "_component")
+    if components:
+        pending, ranges = lookup(claims, long, "_component", "left_semi"), min(components, tasks)
+        while still_open:
+            judged = _walk(pending, keys, max(ranges, math.ceil(still_open / range_rows)))
+            (winners, pending, still_open), ranges = _apply_verdicts(judged, keys), 1
+            yield winners
+
+
+def _apply_verdicts(judged: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+    """The rows that ``won``, the undecided ones that they leave open, and a bound on those."""
+    verdicts, undecided = materialize_counting(judged, "claims", "won IS NULL")
+    winners, pending = verdicts.where("won"), verdicts.where("won IS NULL").drop("won")
+    for key in keys:
+        pending = pending.join(winners.select(key), key, "left_anti")
+    return winners, pending, undecided
+
+
+def _with_component(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values are nodes, which each row links. Equal hashes would only merge two components."""
+    first, *others = (f"xxhash64({place}, {key})" for place, key in enumerate(keys))
+    edges = claims.selectExpr(f"{first} AS source", f"explode(array({', '.join(others)})) AS target")
+    labels = materialize(connected_components(edges).toDF("_node", "_component"), "labels")
+    return lookup(claims.withColumn("_node", F.expr(first)), labels, "_node").drop("_node")
 
 
 def _with_firsts(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,27 +116,28 @@ def _with_firsts(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked
 
 
-def _fold(pending: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The winners among a bounded number of open rows."""
+def _fold(pending: DataFrame, keys: Sequence[str], *groups: str) -> DataFrame:
+    """The winners of each group, which holds a bounded number of open rows."""
     is_taken = " OR ".join(f"array_contains(won.{key}, claim.{key})" for key in keys)
     step = f"(won, claim) -> IF({is_taken}, won, array_append(won, claim))"
     return (
-        pending.coalesce(1)
-        .selectExpr(f"sort_array(collect_list(struct(_arrival, {', '.join(keys)}))) AS claims")
+        pending.groupBy(*groups)
+        .agg(F.expr(f"sort_array(collect_list(struct(_arrival, {', '.join(keys)}))) AS claims"))
         .selectExpr(f"inline(aggregate(claims, slice(claims, 1, 0), {step}))")
     )
 
 
 def _walk(pending: DataFrame, keys: Sequence[str], ranges: int) -> DataFrame:
     """One pass along the chains: add ``won``, null where it needs another."""
+    order = "_component", "_arrival"
     if ranges == 1:
         marked = pending.withColumns({f"first_{key}": F.lit(True) for key in keys})
         marked = marked.coalesce(1) if is_small(marked) else marked.repartition(1)
     else:
-        marked = _with_firsts(pending, keys).repartitionByRange(ranges, "_arrival")
-    marked = marked.withColumn("won", F.lit(True)).sortWithinPartitions("_arrival")
+        marked = _with_firsts(pending, keys).repartitionByRange(ranges, *order)
+    marked = marked.withColumn("won", F.lit(True)).sortWithinPartitions(*order)
     walked = marked.mapInArrow(_range_settler(list(keys)), marked.schema.toNullable())
-    return walked.select("_arrival", *keys, "won")
+    return walked.select(*order, *keys, "won")
 
 
 def _range_settler(keys: list[str]) -> Callable[[Iterator], Iterator]:
