@@ -1,8 +1,9 @@
 """The load: parse product dumps, validate them and add them to a store.
 
 The dumps are parsed once, into the shared folder. Everything is validated before the first
-catalogue table is written, and all tables become visible in one commit. Besides the six
-catalogue tables, a load keeps these side tables in the store:
+catalogue table is written. Each write then starts as soon as the tables that it reads are there,
+and all become visible in one commit. Besides the six catalogue tables, a load keeps these side
+tables in the store:
 
 ========================  ==============================================================
 ``refused_files``         files left out whole, with their faults
@@ -22,7 +23,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +32,17 @@ from shelfscope.operators import normalize, parsing
 from shelfscope.operators.accounting import load_summary, record_outcomes
 from shelfscope.operators.dump_checks import checked_records, dump_faults
 from shelfscope.operators.parsing import RECORD_KEY
-from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import gathered_if_small, is_small, lookup
+from shelfscope.plans.compose import Step, run_when_ready, union_all
+from shelfscope.plans.joins import KeyFilter, gathered_if_small, is_small, lookup
 from shelfscope.plans.scratch import materialize, scratch_scope
+from shelfscope.schema import STORE_TABLES
 from shelfscope.sources.dump_files import (
     DumpLines,
     fingerprint_files,
     read_dump_files,
     write_dump_files,
 )
-from shelfscope.sources.store import Change, Rows, Store
+from shelfscope.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
 
@@ -122,10 +124,7 @@ def write_load(
     with scratch_scope(change.store.spark):
         load = _Load(change, lines, options)
         on_progress(VALIDATED)
-        load.write_parents()
-        on_progress(PARENTS_WRITTEN)
-        load.write_children()
-        load.write_accounts()
+        run_when_ready(change.store.spark, load.steps(on_progress))
         on_progress(ALL_WRITTEN)
     return load.parsed
 
@@ -152,8 +151,42 @@ class _Load:
         if options.on_fault is OnFault.FAIL and not dump_faults(self.all_records).isEmpty():
             raise FaultyDumpError(dump_faults(self.all_records))
         left_out = self._quarantine(parsed) if self.quarantines else self._refuse()
-        self.records = self._without(left_out, self.all_records, "sound_records")
-        self.lines = self._without(left_out, parsed, "sound_lines")
+        sound = partial(KeyFilter(left_out).lacking, on=left_out.columns, salt=False)
+        if is_small(left_out):
+            self.records, self.lines = sound(self.all_records), sound(parsed)
+        else:
+            # Finding the sound rows takes a shuffle, so it is done once for all tables.
+            self.records = change.stage("sound_records", partial(sound, self.all_records))
+            self.lines = change.stage("sound_lines", partial(sound, parsed))
+
+    def steps(self, on_progress: Callable[[str], None]) -> dict[str, Step]:
+        """All writes, each with no more than the steps that it has to wait for."""
+        append, replace = self.change.append, self.change.replace
+        set_aside = replace if self.options.retry_orphans else append
+        steps: dict[str, Step] = {}
+
+        def plan(write: Callable, table: str, rows: Callable[[], DataFrame], *needs: str) -> None:
+            steps[table] = Step(partial(write, table, rows), needs)
+
+        plan(append, "products", self._products)
+        plan(append, "categories", self._categories)
+        plan(append, "review_rejects", partial(parsing.review_rejects, self.lines))
+        steps["parents"] = Step(partial(on_progress, PARENTS_WRITTEN), ["products", "categories"])
+        steps["offers"] = Step(lambda: (self._tags, self._reviews, self._links))
+        steps["unknown"] = Step(lambda: self._unknown, ["products", "offers"])
+        plan(append, "similar_products", self._new_links, "products", "offers")
+        plan(append, "reviews", self._new_reviews, "unknown")
+        plan(append, "customers", self._new_customers, "unknown")
+        plan(append, "product_categories", self._new_tags, "unknown", "categories")
+        plan(set_aside, "orphan_tags", lambda: self._orphaned(self._tags), "unknown")
+        plan(set_aside, "orphan_reviews", lambda: self._orphaned(self._reviews), "unknown")
+        if self.options.retry_orphans:
+            plan(replace, "orphan_links", self._loose_links, "products", "offers")
+        if self.options.outcomes:
+            plan(replace, "record_outcomes", self._outcomes, "products")
+        if self.options.summary:
+            plan(replace, "load_summary", self._summary, *(table.name for table in STORE_TABLES))
+        return steps
 
     def _parse(self, lines: DumpLines) -> DataFrame:
         parsed = parsing.with_review_fields(parsing.locate_lines(lines))
@@ -184,87 +217,69 @@ class _Load:
         self.change.append("quarantined_records", lambda: lookup(lines, faulty, RECORD_KEY))
         return faulty.select(*RECORD_KEY)
 
-    def _without(self, left_out: DataFrame, rows: DataFrame, step: str) -> DataFrame:
-        """The rows to load. If finding them takes a shuffle, it is done once for all tables."""
-        kept = partial(lookup, rows, left_out, left_out.columns, "left_anti", salt=False)
-        return kept() if is_small(left_out) else self.change.stage(step, kept)
+    def _products(self) -> DataFrame:
+        inserted = normalize.new_products(self.change.before["products"], self.records, RECORD_KEY)
+        return inserted.drop(*RECORD_KEY)
 
-    def write_parents(self) -> None:
-        """Write the new products and categories, which all other rows point to."""
-        stored = self.change.before
+    def _categories(self) -> DataFrame:
+        tags = parsing.explode_paths(parsing.extract_paths(self.lines))
+        last_id = self.change.last_id("categories")
+        return normalize.new_categories(self.change.before["categories"], tags, last_id)
 
-        def products() -> DataFrame:
-            inserted = normalize.new_products(stored["products"], self.records, RECORD_KEY)
-            return inserted.drop(*RECORD_KEY)
+    def _new_links(self) -> DataFrame:
+        stored, products = self.change.before["similar_products"], self.change.after()["products"]
+        return normalize.new_links(stored, self._links, products)
 
-        def categories() -> DataFrame:
-            tags = parsing.explode_paths(parsing.extract_paths(self.lines))
-            last_id = self.change.last_id("categories")
-            return normalize.new_categories(stored["categories"], tags, last_id)
+    def _loose_links(self) -> DataFrame:
+        return normalize.loose_links(self._links, self.change.after()["products"])
 
-        rejects = parsing.review_rejects(self.lines)
-        self.change.write_together(
-            append={"products": products, "categories": categories, "review_rejects": rejects}
-        )
+    def _new_reviews(self) -> DataFrame:
+        last_id = self.change.last_id("reviews")
+        return normalize.new_dump_reviews(self._placed(self._reviews), last_id)
 
-    def write_children(self) -> None:
-        """Write the tags, links, reviews and customers, and set aside what has no product."""
-        stored, parents = self.change.before, self.change.after()
-        products = parents["products"]
-        tags = self._offered("orphan_tags", parsing.extract_sound_tags(self.lines, self.records))
-        reviews = self._offered("orphan_reviews", parsing.extract_reviews(self.lines))
-        links = self._offered("orphan_links", parsing.extract_links(self.lines).drop(*RECORD_KEY))
-
-        # Few ASINs lack a product, so testing against them saves shuffling the rows by ASIN.
-        unknown = self.change.stage("unknown_asins", lambda: self._unknown_asins(products))
-        placed, orphaned = (
-            partial(lookup, table=unknown, on="asin", how=how, keys_from=self.lines)
-            for how in ("left_anti", "left_semi")
-        )
-        stored_reviews = placed(reviews)
-        children: dict[str, Rows] = {
-            "reviews": lambda: normalize.new_dump_reviews(
-                stored_reviews, self.change.last_id("reviews")
-            ),
-            "product_categories": lambda: normalize.new_product_categories(
-                stored["product_categories"], placed(tags), parents["categories"]
-            ),
-            "customers": lambda: normalize.new_customers(stored["customers"], stored_reviews),
-            "similar_products": lambda: normalize.new_links(
-                stored["similar_products"], links, products
-            ),
-        }
-        orphans: dict[str, Rows] = {
-            "orphan_tags": lambda: orphaned(tags),
-            "orphan_reviews": lambda: orphaned(reviews),
-        }
-        if self.options.retry_orphans:
-            orphans["orphan_links"] = lambda: normalize.loose_links(links, products)
-            self.change.write_together(append=children, replace=orphans)
-        else:
-            self.change.write_together(append=children | orphans)
+    def _new_customers(self) -> DataFrame:
+        return normalize.new_customers(self.change.before["customers"], self._placed(self._reviews))
 
-    def write_accounts(self) -> None:
-        before, after = self.change.before, self.change.after()
-        accounts: dict[str, Rows] = {}
-        if self.options.summary:
-            accounts["load_summary"] = load_summary(
-                self.records, self.lines, after, self.change.row_counts
-            )
-        if self.options.outcomes:
-            accounts["record_outcomes"] = record_outcomes(
-                self.all_records, self.records, self.lines, before["products"], after["products"]
-            )
-        self.change.write_together(replace=accounts)
+    def _new_tags(self) -> DataFrame:
+        stored, names = self.change.before["product_categories"], self.change.after()["categories"]
+        return normalize.new_product_categories(stored, self._placed(self._tags), names)
+
+    def _outcomes(self) -> DataFrame:
+        before, after = self.change.before["products"], self.change.after()["products"]
+        return record_outcomes(self.all_records, self.records, self.lines, before, after)
+
+    def _summary(self) -> DataFrame:
+        return load_summary(self.records, self.lines, self.change.after(), self.change.row_counts)
+
+    @cached_property
+    def _tags(self) -> DataFrame:
+        return self._offered("orphan_tags", parsing.extract_sound_tags(self.lines, self.records))
+
+    @cached_property
+    def _reviews(self) -> DataFrame:
+        return self._offered("orphan_reviews", parsing.extract_reviews(self.lines))
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        return self._offered("orphan_links", parsing.extract_links(self.lines).drop(*RECORD_KEY))
 
     def _offered(self, orphan_table: str, rows: DataFrame) -> DataFrame:
         """This load's rows, and those of earlier loads that get another chance."""
         return self.change.with_stored(orphan_table, rows) if self.options.retry_orphans else rows
 
-    def _unknown_asins(self, products: DataFrame) -> DataFrame:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self._unknown.lacking(rows, "asin", keys_from=self.lines)
+
+    def _orphaned(self, rows: DataFrame) -> DataFrame:
+        return self._unknown.having(rows, "asin", keys_from=self.lines)
+
+    @cached_property
+    def _unknown(self) -> KeyFilter:
+        """Few ASINs lack a product, so testing against them saves shuffling the rows by ASIN."""
         sources = [self.records]
         if self.options.retry_orphans:
             waiting = filter(self.change.has_table, ("orphan_tags", "orphan_reviews"))
             sources += [self.change.before[name] for name in waiting]
-        asins = union_all(source.select("asin") for source in sources)
-        return normalize.absent(gathered_if_small(asins), products.select("asin"))
+        asins = gathered_if_small(union_all(source.select("asin") for source in sources))
+        absent = partial(normalize.absent, asins, self.change.after()["products"].select("asin"))
+        return KeyFilter(self.change.stage("unknown_asins", absent))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from functools import partial, reduce
+from threading import Event
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 
+class Step(NamedTuple):
+    """An action, and the names of the steps whose results it reads."""
+
+    action: Callable[[], object]
+    needs: Sequence[str] = ()
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -25,9 +33,34 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Returns their results in order. A failure is raised only after all of them have ended.
     """
     with ThreadPoolExecutor() as pool:
-        # Each thread gets its own copy of the caller's job group, scheduler pool and scratch scope.
-        futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+        futures = [_submit(pool, spark, action) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_when_ready(spark: SparkSession, steps: Mapping[str, Step]) -> None:
+    """Start every step as soon as those that it needs, which are listed before it, have finished.
+
+    After a failure no further step starts, and it is raised once the running ones have ended.
+    """
+    failed, futures = Event(), {}
+
+    def run(action: Callable[[], object], needed: list[Future]) -> None:
+        wait(needed)
+        try:
+            if not failed.is_set():
+                action()
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        for name, (action, needs) in steps.items():
+            needed = [futures[earlier] for earlier in needs]
+            futures[name] = _submit(pool, spark, partial(run, action, needed))
+    for future in futures.values():
+        future.result()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Result]) -> Future:
+    """Each thread gets its own copy of the caller's job group, scheduler pool and scratch scope."""
+    return pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))

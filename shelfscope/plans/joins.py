@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from shelfscope.session import shuffle_partitions
 SAMPLE_FRACTION = 0.02
 # A key counts as hot from half a shuffle partition's fair share, and in any case from this one.
 ALWAYS_HOT_SHARE = 0.05
+LISTED_KEYS = 1000
 
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
@@ -78,6 +81,33 @@ def join_selection(
     return lookup(table, selection, on, how)
 
 
+class KeyFilter:
+    """Tests rows against a written table of keys, which are usually, but not provably, few.
+
+    Up to ``LISTED_KEYS`` keys of one column are fetched once and become a plain filter. That costs
+    its users no join, and lets a scan skip the row groups that hold none. More keys are joined.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys, self._listed = keys.dropna(), None
+        if len(keys.columns) == 1 and is_small(keys):
+            first = self._keys.coalesce(1).take(LISTED_KEYS + 1)
+            self._listed = [key for (key,) in first] if len(first) <= LISTED_KEYS else None
+        self._is_listed = cache(lambda column: F.col(column).isin(self._listed))
+
+    def having(self, rows: DataFrame, on: str | Sequence[str], **joining: Any) -> DataFrame:
+        """The rows that have one of the keys in ``on``; ``joining`` goes to :func:`lookup`."""
+        if self._listed is None:
+            return lookup(rows, self._keys.toDF(*_names(on)), on, "left_semi", **joining)
+        return rows.where(self._is_listed(*_names(on)))
+
+    def lacking(self, rows: DataFrame, on: str | Sequence[str], **joining: Any) -> DataFrame:
+        """All other rows, those with a null in ``on`` included."""
+        if self._listed is None:
+            return lookup(rows, self._keys.toDF(*_names(on)), on, "left_anti", **joining)
+        return rows.where(~self._is_listed(*_names(on)) | F.isnull(*_names(on)))
+
+
 def heat(rows: DataFrame, on: str | Sequence[str]) -> Column:
     """0, or for a key of ``rows`` that would overload a task a number that rises with its share."""
     keys = _names(on)

@@ -4,7 +4,9 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from operator import length_hint
 from pathlib import Path
+from threading import Event
 from urllib.parse import urlparse
 
 import pytest
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfscope.plans import first_come, joins
-from shelfscope.plans.compose import run_together
+from shelfscope.plans.compose import Step, run_together, run_when_ready
 from shelfscope.plans.concatenation import join_lines
 from shelfscope.plans.first_come import first_come_winners
 from shelfscope.plans.ordering import number_lines, number_rows
@@ -168,6 +170,67 @@ def test_a_short_chain_is_settled_without_python(spark, monkeypatch):
     assert rows_of(first_come_winners(rows, ["a", "b"], ["seq"])) == insert_one_by_one(claims)
 
 
+def test_a_hundred_thousand_chains_are_folded_by_all_tasks_without_python(spark, monkeypatch):
+    folded, fold = [], first_come._fold
+
+    def recording(*arguments):
+        folded.append(fold(*arguments))
+        return folded[-1]
+
+    monkeypatch.setattr(first_come, "_fold", recording)
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    links = spark.range(900_000).selectExpr("id AS seq", "id % 100000 * 5 AS base", "id div 100000 n")
+    rows = links.selectExpr("seq", "n", "base + n div 2 AS a", "base + (n + 1) div 2 AS b")
+    winners = first_come_winners(rows, ["a", "b"], ["seq"])
+    assert rows_of(winners.groupBy("n").count()) == [(n, 100_000) for n in range(0, 9, 2)]
+    per_task = dict(folded[0].groupBy(F.spark_partition_id()).count().collect())
+    assert len(per_task) == 8 and max(per_task.values()) < 1.1 * min(per_task.values())
+
+
+def test_short_and_long_chains_tangles_and_a_hot_key_are_settled_together(spark):
+    chance = random.Random(3)
+    chains = [
+        [(10_000 * number + step // 2, 10_000 * number + (step + 1) // 2) for step in range(length)]
+        for number, length in enumerate([1500, 2500, 1200, 999, *range(1, 60)], 1)
+    ]
+    chains.append([(chance.randrange(900), chance.randrange(900)) for _ in range(3000)])
+    # A third of all rows want one key, and the first of them waits for the end of a long chain.
+    chains[0] += [(-1, 10_750), *((-1, -number) for number in range(1, 5000))]
+    turns = [chain for chain in map(iter, chains) for _ in range(length_hint(chain))]
+    claims = [next(chain) for chain in chance.sample(turns, len(turns))]
+    rows = frame(spark, "seq int, a int, b int", [(seq, *keys) for seq, keys in enumerate(claims)])
+    assert rows_of(first_come_winners(rows, ["a", "b"], ["seq"])) == insert_one_by_one(claims)
+
+
+@pytest.mark.parametrize("count", [0, 5, joins.LISTED_KEYS + 1])
+def test_few_keys_filter_without_a_join_and_many_give_the_same_rows(spark, count):
+    rows, keys = skewed_rows(spark), frame(spark, "k bigint", zip([None, *range(0, 2 * count, 2)]))
+    key_filter = joins.KeyFilter(keys)
+    for test, how in [(key_filter.having, "left_semi"), (key_filter.lacking, "left_anti")]:
+        assert ("Join" in physical_plan(test(rows, "key"))) == (count > joins.LISTED_KEYS)
+        expected = rows.join(keys.toDF("key"), "key", how)
+        assert rows_of(test(rows, "key"), "id") == rows_of(expected, "id")
+
+
+def test_a_step_waits_for_what_it_needs_and_for_nothing_else(spark):
+    done, released = [], Event()
+    steps = {
+        "slow": Step(lambda: done.append(released.wait(30) and "slow")),
+        "fast": Step(lambda: done.append("fast")),
+        "after fast": Step(released.set, ["fast"]),
+        "after both": Step(lambda: done.append("last"), ["slow", "fast"]),
+    }
+    run_when_ready(spark, steps)
+    assert done == ["fast", "slow", "last"]
+
+
+def test_no_step_starts_after_a_failure(spark):
+    started = Event()
+    with pytest.raises(ZeroDivisionError):
+        run_when_ready(spark, {"first": Step(lambda: 1 / 0), "next": Step(started.set, ["first"])})
+    assert not started.is_set()
+
+
 INT32 = st.integers(-(2**31), 2**31 - 1) | st.integers(-3, 3) | st.integers(4094, 4098)
 
 
