@@ -66,14 +66,16 @@ holdings AS (
 
 FIRST_LOAD = _load(False)
 
+LATER_LOAD = _load(True)
+
 LATER_LOAD_OF_SOUND_RECORDS = _load(True, "file_name, record_no")
 
 HOLDINGS_AFTER_FIRST_LOAD = f"{FIRST_LOAD} SELECT * EXCLUDE (is_new) FROM holdings"
 
-HOLDINGS_AFTER_LATER_LOAD = f"{_load(True)} SELECT * FROM holdings"
+HOLDINGS_AFTER_LATER_LOAD = f"{LATER_LOAD} SELECT * FROM holdings"
 
 DATABASE_AFTER_LATER_LOAD = f"""
-{_load(True)}
+{LATER_LOAD}
 SELECT asin, product_id, title, product_group, salesrank, is_new,
        (SELECT coalesce(list(DISTINCT category_name ORDER BY category_name), [])
         FROM final_tags t WHERE t.asin = h.asin) AS tags,
@@ -124,7 +126,7 @@ _STAGES = {
     "similar_products": ("FROM sound_links", "FROM placed_links", "FROM final_links"),
 }
 
-LOAD_ACCOUNT = _load(True) + " UNION ALL ".join(
+LOAD_ACCOUNT = LATER_LOAD + " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, (SELECT count(*) FROM ({parsed})) AS parsed,
        (SELECT count(*) FROM ({submitted})) AS submitted,

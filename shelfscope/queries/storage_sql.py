@@ -17,7 +17,7 @@ COLUMN_COUNTS = " UNION ALL ".join(
     f"""
 SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
        count({column}) AS filled_count, count(DISTINCT {column}) AS distinct_count
-FROM {table.name}
+FROM (SELECT DISTINCT * FROM {table.name})
 """
     for table in STORE_TABLES
     for column in table.columns

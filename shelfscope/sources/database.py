@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+import math
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import pairwise
+from hashlib import sha256
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.plans.compose import run_together
 from shelfscope.plans.scratch import materialize, new_path
-from shelfscope.schema import RATING_RANGE, STORE_TABLES, TABLES, TEXT_LIMITS, Table
+from shelfscope.schema import RATING_RANGE, SERIAL_IDS, STORE_TABLES, TABLES, TEXT_LIMITS, Table
 from shelfscope.session import runs_in_one_process
 from shelfscope.sources.files import unique_name
 from shelfscope.sources.tables import LazyTables, Tables
@@ -27,6 +29,11 @@ DEFAULT_BATCH_SIZE = 50_000
 
 _DERBY_LONGEST_VARCHAR = 32_672
 _TEXT_KEYS = ("asin", "similar_asin", "customer_id", "category_name")
+_RECEIPTS = Table("shelfscope_receipts", {"receipt": "string"}, key=("receipt",))
+
+
+class KeyClashError(ValueError):
+    """Rows cannot be inserted because other rows, stored or given, have the same unique key."""
 
 
 @dataclass(frozen=True)
@@ -35,6 +42,7 @@ class Database:
 
     ``properties`` go to the connection (``user``, ``password``, ...). ``connections`` bounds how
     many tasks read or write one table at a time. Tables lie in ``schema``, or in the default one.
+    With ``staging``, they are stand-ins under that prefix, which point to no other table.
     """
 
     spark: SparkSession
@@ -42,6 +50,7 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     schema: str | None = None
+    staging: str = ""
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
@@ -112,17 +121,17 @@ class Database:
             for name, data_type in table.columns.items()
         ]
         parts += self._constraints(table) if constraints else []
-        index = f"CREATE INDEX {table.name}_key ON {self._name(table)} ({table.key[0]})"
+        index = f"CREATE INDEX {table.name}_key ON {self._name(table)} ({', '.join(table.key)})"
         create = f"CREATE TABLE {self._name(table)} ({', '.join(parts)})"
         return [create] if constraints else [create, index]
 
     def insert(
         self, table: Table, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, attempts: int = 3
     ) -> None:
-        """Insert rows in parallel batches; every task is one transaction.
+        """Insert rows into a table with keys, in parallel batches; every task is one transaction.
 
         A task that is lost just after its commit runs again and collides with its own rows. The
-        insert then goes on with the rows that the database does not hold yet.
+        insert then goes on with the :meth:`missing_rows`, so only a real clash fails it.
         """
         pending = rows
         for attempt in range(1, attempts + 1):
@@ -131,8 +140,84 @@ class Database:
             except Py4JJavaError:
                 if attempt == attempts:
                     raise
-                log.warning("inserting into %s failed; trying its absent rows", table.name)
-                pending = self.absent_rows(table, rows)
+                log.warning("inserting into %s failed; trying its missing rows", table.name)
+            pending = self.missing_rows(table, rows)
+
+    def fill(
+        self, table: Table, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, attempts: int = 3
+    ) -> None:
+        """Write all rows, repeated ones too, to an empty table without keys.
+
+        Nothing there stops a repeated task from doubling its rows, so they are counted afterwards,
+        and written afresh if there are too many.
+        """
+        if self.row_count(table):
+            raise ValueError(f"{table.name} is not empty")
+        for _ in range(attempts):
+            self._write(table, rows, batch_size)
+            if self.row_count(table) == rows.count():
+                return
+            with self._statement() as statement:
+                statement.executeUpdate(f"TRUNCATE TABLE {self._name(table)}")
+        raise RuntimeError(f"{table.name} kept receiving other rows than were given")
+
+    def insert_together(
+        self,
+        rows: Mapping[Table, DataFrame],
+        batch_size: int = DEFAULT_BATCH_SIZE,
+        receipt: str | None = None,
+        before_commit: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Insert into several tables so that other connections see all the rows or none.
+
+        Parallel tasks cannot share a transaction. They fill staging tables, which one transaction
+        then copies inside the database, parents first and with all constraints in force. It also
+        stores the ``receipt``, so :meth:`has_receipt` tells for certain whether it took effect.
+        The staging tables are dropped whatever the outcome.
+        """
+        staging = replace(self, staging=f"staged_{uuid.uuid4().hex[:12]}_")
+        tables = [table for table in STORE_TABLES if table in rows]
+        moves = [
+            f"INSERT INTO {self._name(table)} ({', '.join(table.columns)}) "
+            f"SELECT * FROM {staging._name(table)}"
+            for table in tables
+        ]
+        if receipt:
+            self.create([_RECEIPTS])
+            moves.append(f"INSERT INTO {self._name(_RECEIPTS)} VALUES ({_digest(receipt)})")
+        try:
+            staging.create(tables)
+            fills = [partial(staging.insert, table, rows[table], batch_size) for table in tables]
+            run_together(self.spark, fills)
+            with self._transaction() as statement:
+                for move in moves:
+                    statement.executeLargeUpdate(move)
+                before_commit()
+        finally:
+            staging.drop(tables)
+
+    def has_receipt(self, receipt: str) -> bool:
+        """Whether :meth:`insert_together` has committed rows under this receipt."""
+        query = f"SELECT receipt FROM {self._name(_RECEIPTS)} WHERE receipt = {_digest(receipt)}"
+        with self._statement() as statement:
+            return self._has_table(statement, _RECEIPTS) and bool(_first_row(statement, query))
+
+    def missing_rows(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The distinct rows that are not stored with equal values, fixed before any is written.
+
+        Raises :class:`KeyClashError` if one of them shares a key with a stored row or with another.
+        """
+        stored = self.read(table)
+        if table.unique_keys == [(serial := SERIAL_IDS.get(table.name),)]:
+            # New rows are numbered on from the old ones, which thus need not be fetched.
+            stored = stored.where(F.col(serial) >= rows.agg(F.min(serial)).first()[0])
+        stored = materialize(stored, "stored_rows")
+        missing = materialize(rows.select(*table.columns).subtract(stored), "missing")
+        for key in table.unique_keys:
+            holders = stored.select(*key).union(missing.select(*key)).groupBy(*key).count()
+            if taken := holders.where("count > 1").drop("count").take(5):
+                raise KeyClashError(f"different rows of {table.name} share keys, such as {taken}")
+        return missing
 
     def absent_rows(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows that clash with no stored one on any key, fixed before any is written."""
@@ -161,12 +246,20 @@ class Database:
 
     def highest_key(self, table: Table) -> int:
         """The largest value of a table's numeric key, or 0 if it has no rows."""
+        return self._figure(table, f"max({table.key[0]})")
+
+    def row_count(self, table: Table) -> int:
+        """The committed rows of a table, counted by the database on a connection of its own."""
+        return self._figure(table, "count(*)")
+
+    def _figure(self, table: Table, aggregate: str) -> int:
         with self._statement() as statement:
-            query = f"SELECT max({table.key[0]}) FROM {self._name(table)}"
-            return int(_first_value(statement, query) or 0)
+            [figure] = _first_row(statement, f"SELECT {aggregate} FROM {self._name(table)}")
+        return int(figure or 0)
 
     def _name(self, table: Table) -> str:
-        return f"{self.schema}.{table.name}" if self.schema else table.name
+        name = self.staging + table.name
+        return f"{self.schema}.{name}" if self.schema else name
 
     def _respell(self, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
         """Derby ignores trailing blanks, so there a key that ends in a blank or ~ gains a ~."""
@@ -204,39 +297,36 @@ class Database:
 
     def _key_ranges(self, table: Table) -> list[str]:
         """Predicates that share out the rows, each row once under any collation."""
-        column = table.key[0]
-        is_text = table.columns[column] == "string"
-        bounds = self._text_bounds(table) if is_text else self._number_bounds(table)
-        if not bounds:
-            return ["1 = 1"]
-        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
-        return [f"{column} < {bounds[0]}", *inner, f"{column} >= {bounds[-1]}"]
-
-    def _number_bounds(self, table: Table) -> list[int]:
-        """Serial ids are spread evenly, so one look at the end of the index is enough."""
-        highest = self.highest_key(table)
-        return sorted({highest * part // self.connections for part in range(1, self.connections)})
-
-    def _text_bounds(self, table: Table) -> list[str]:
-        """Equally spaced keys as literals, from one walk along the index."""
-        column, name, bounds = table.key[0], self._name(table), []
+        bounds = self._key_quantiles(table)
+        lows = ["1 = 1", *(_compared(table.key, ">=", bound) for bound in bounds)]
+        highs = [*(_compared(table.key, "<", bound) for bound in bounds), "1 = 1"]
+        return [f"{low} AND {high}" for low, high in zip(lows, highs)]
+
+    def _key_quantiles(self, table: Table) -> list[list[str]]:
+        """The literals of keys that lie equally many rows apart, from one walk along the index.
+
+        Ranges are thus even whatever gaps the ids have, and cut through the rows of a hot product.
+        """
+        key, bounds = ", ".join(table.key), []
+        step = math.ceil(self.row_count(table) / self.connections) if self.connections > 1 else 0
         with self._statement() as statement:
-            step = int(_first_value(statement, f"SELECT count(*) FROM {name}")) // self.connections
-            while len(bounds) < self.connections - 1:
-                beyond = f"WHERE {column} > {bounds[-1]}" if bounds else ""
-                bound = _first_value(
+            while step and len(bounds) < self.connections - 1:
+                rest = f"WHERE {_compared(table.key, '>=', bounds[-1])}" if bounds else ""
+                values = _first_row(
                     statement,
-                    f"SELECT {column} FROM {name} {beyond} ORDER BY {column} "
+                    f"SELECT {key} FROM {self._name(table)} {rest} ORDER BY {key} "
                     f"OFFSET {step} ROWS FETCH FIRST ROW ONLY",
                 )
-                if bound is None:
+                if not values:
                     break
-                bounds.append("'{}'".format(bound.replace("'", "''")))
+                bounds.append(list(map(_literal, values, map(table.columns.get, table.key))))
         return bounds
 
     def _constraints(self, table: Table) -> list[str]:
         rules = [f"PRIMARY KEY ({', '.join(table.key)})"]
         rules += [f"UNIQUE ({name})" for name in table.unique]
+        if self.staging:
+            return rules
         rules += [
             f"FOREIGN KEY ({key.column}) REFERENCES {self._name(key.parent)} ON DELETE CASCADE"
             for key in table.foreign_keys
@@ -250,7 +340,7 @@ class Database:
         catalog = connection.getMetaData()
         spell = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
         schema = spell(self.schema) if self.schema else connection.getSchema()
-        found = catalog.getTables(None, schema, spell(table.name), None)
+        found = catalog.getTables(None, schema, spell(self.staging + table.name), None)
         try:
             return found.next()
         finally:
@@ -267,7 +357,37 @@ class Database:
         finally:
             connection.close()
 
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        with self._statement() as statement:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                yield statement
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
 
-def _first_value(statement, query: str) -> str | None:
+def _first_row(statement, query: str) -> list[str | None]:
+    """The values of a query's first row as text; none if it has no row."""
     result = statement.executeQuery(query)
-    return result.getString(1) if result.next() else None
+    width = result.getMetaData().getColumnCount() if result.next() else 0
+    return [result.getString(place + 1) for place in range(width)]
+
+
+def _literal(value: str, data_type: str) -> str:
+    return "'{}'".format(value.replace("'", "''")) if data_type == "string" else value
+
+
+def _digest(text: str) -> str:
+    return _literal(sha256(text.encode()).hexdigest(), "string")
+
+
+def _compared(key: Sequence[str], operator: str, bound: Sequence[str]) -> str:
+    """A comparison of whole keys, spelled so that an index can serve it in any database."""
+    if len(key) == 1:
+        return f"{key[0]} {operator} {bound[0]}"
+    side, rest = operator[0], _compared(key[1:], operator, bound[1:])
+    return f"{key[0]} {side}= {bound[0]} AND ({key[0]} {side} {bound[0]} OR {rest})"
