@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions import dump_grammar as grammar
 from shelfscope.functions.text import strip, to_integer
 from shelfscope.plans.concatenation import join_lines
-from shelfscope.plans.joins import lookup
+from shelfscope.plans.joins import lookup, spread
 from shelfscope.schema import REVIEW_TIME
 from shelfscope.sources.dump_files import DumpLines
 
@@ -34,12 +34,13 @@ def place_lines(lines: DumpLines) -> DataFrame:
 
     This is a prefix scan in two levels: a window inside each block, and one over a single summary
     row per block, which tells the block what comes before it in its file. Both read the same
-    shuffle, so the text is scanned once, and a task that inflates a file has nothing else to do.
+    shuffle, which also serves their join. So the text is scanned once and shuffled once, and a task
+    that inflates a file has nothing else to do.
     """
-    blocks = lines.rows.repartition("block")
+    blocks = spread(lines.rows.withColumn("source", F.xxhash64(*lines.source)), "block", "source")
     so_far = "OVER (PARTITION BY block, source ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
     return (
-        _marked(blocks.withColumn("source", F.xxhash64(*lines.source)), strip("line_text"))
+        _marked(blocks, strip("line_text"))
         .selectExpr(
             "block",
             "source",
@@ -85,7 +86,7 @@ def _before_blocks(blocks: DataFrame, lines: DumpLines) -> DataFrame:
     )
     return (
         _marked(blocks, F.when(may_mark, strip("line_text")))
-        .groupBy("block", *lines.source)
+        .groupBy("block", "source", *lines.source)
         .agg(
             F.expr("min(line_no) AS line_no"),
             F.expr("count(*) AS lines"),
@@ -93,7 +94,7 @@ def _before_blocks(blocks: DataFrame, lines: DumpLines) -> DataFrame:
             # A block bounds this list, and max() of a struct would sort all lines first.
             F.expr("array_max(collect_list(mark)) AS mark"),
         )
-        .withColumns({"origin": lines.origin, "source": F.xxhash64(*lines.source)})
+        .withColumn("origin", lines.origin)
         .select("block", "source", "lines", "records", "mark", "origin.*")
         .selectExpr(
             "block",

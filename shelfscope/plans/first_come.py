@@ -11,7 +11,7 @@ Three steps each take what the one before leaves open:
    a hot key without ever bringing its rows together.
 2. Rows that share no key, directly or through others, cannot affect each other. The rest is
    therefore split into the components of that graph, and every short one is folded by an SQL
-   expression, in all tasks at once. Up to here no Python worker starts, however many rows there are.
+   expression, in all tasks at once. Up to here no Python worker starts, for any number of rows.
 3. Long components are sorted into bounded ranges of arrival, which are walked in parallel. A row
    stays open only if its fate hangs on an earlier range, so a chain needs one pass per
    ``range_rows`` rows rather than one per link.
@@ -45,9 +45,33 @@ def first_come_winners(
     ``order`` identifies a row, and no key is null.
     """
     arrivals = rows.withColumn("_arrival", F.struct(*order))
+    if not is_small(arrivals):
+        return _winning_rows(arrivals, keys, range_rows).drop("_arrival")
+    judged = _round_in_one_task(arrivals, keys)
+    verdicts, still_open = materialize_counting(judged, "claims", "_won IS NULL")
+    winners, pending = (verdicts.where(state).drop("_won") for state in ("_won", "_won IS NULL"))
+    if still_open > min(FOLD_ROWS, range_rows):
+        winners = winners.unionByName(_winning_rows(pending, keys, range_rows))
+    elif still_open:
+        winners = winners.unionByName(_fold(pending.coalesce(1), keys))
+    return winners.drop("_arrival")
+
+
+def _round_in_one_task(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_won``, null where it stays open. For a small batch, windows do that without a join."""
+    firsts = (f"row_number() OVER (PARTITION BY {key} ORDER BY _arrival) = 1" for key in keys)
+    leads = " AND ".join(firsts)
+    is_copy = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _arrival) > 1"
+    loses = " OR ".join([is_copy, *(f"any(_won) OVER (PARTITION BY {key})" for key in keys)])
+    led = arrivals.coalesce(1).withColumn("_won", F.expr(leads))
+    return led.withColumn("_won", F.expr(f"IF(_won OR {loses}, _won, NULL)"))
+
+
+def _winning_rows(arrivals: DataFrame, keys: Sequence[str], range_rows: int) -> DataFrame:
+    """Only keys and arrivals go through the steps; the winners then fetch their other columns."""
     claims = gathered_if_small(arrivals).groupBy(*keys).agg(F.min("_arrival").alias("_arrival"))
     won = union_all(part.select("_arrival") for part in _by_rounds(claims, keys, range_rows))
-    return arrivals.join(won, "_arrival", "left_semi").drop("_arrival")
+    return arrivals.join(won, "_arrival", "left_semi")
 
 
 def _by_rounds(pending: DataFrame, keys: Sequence[str], range_rows: int) -> Iterator[DataFrame]:
@@ -101,7 +125,7 @@ def _apply_verdicts(judged: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 def _with_component(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values are nodes, which each row links. Equal hashes would only merge two components."""
     first, *others = (f"xxhash64({place}, {key})" for place, key in enumerate(keys))
-    edges = claims.selectExpr(f"{first} AS source", f"explode(array({', '.join(others)})) AS target")
+    edges = claims.selectExpr(f"{first} source", f"explode(array({', '.join(others)})) target")
     labels = materialize(connected_components(edges).toDF("_node", "_component"), "labels")
     return lookup(claims.withColumn("_node", F.expr(first)), labels, "_node").drop("_node")
 
@@ -120,9 +144,10 @@ def _fold(pending: DataFrame, keys: Sequence[str], *groups: str) -> DataFrame:
     """The winners of each group, which holds a bounded number of open rows."""
     is_taken = " OR ".join(f"array_contains(won.{key}, claim.{key})" for key in keys)
     step = f"(won, claim) -> IF({is_taken}, won, array_append(won, claim))"
+    claim = F.struct("_arrival", *pending.drop("_arrival").columns)
     return (
         pending.groupBy(*groups)
-        .agg(F.expr(f"sort_array(collect_list(struct(_arrival, {', '.join(keys)}))) AS claims"))
+        .agg(F.sort_array(F.collect_list(claim)).alias("claims"))
         .selectExpr(f"inline(aggregate(claims, slice(claims, 1, 0), {step}))")
     )
 

@@ -16,6 +16,7 @@ SAMPLE_FRACTION = 0.02
 # A key counts as hot from half a shuffle partition's fair share, and in any case from this one.
 ALWAYS_HOT_SHARE = 0.05
 LISTED_KEYS = 1000
+COSTLY_TASK_BYTES = 2**18
 
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
@@ -35,6 +36,14 @@ def gathered_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if is_small(rows) else rows
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys for work that is costly per byte, so that even a small input is shared."""
+    if not is_small(rows):
+        return rows.repartition(*keys)
+    tasks = estimated_bytes(rows) // COSTLY_TASK_BYTES + 1
+    return rows.repartition(min(tasks, shuffle_partitions(rows.sparkSession)), *keys)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

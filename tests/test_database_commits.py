@@ -1,4 +1,4 @@
-"""Database writes survive lost tasks, fail on real clashes and commit whole. All rows are made up."""
+"""Database writes survive lost tasks, fail on real clashes and commit whole. Rows are made up."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
@@ -58,7 +58,8 @@ def test_a_repeated_task_is_recovered(spark, database, repeated_task):
 
 def test_a_repeated_task_doubles_nothing_in_a_table_without_keys(spark, database, repeated_task):
     links = sorted([("A", "B")] * 9 + [("B", f"{n}") for n in range(9)])
-    publish(catalogue(spark, similar_products=links), database, [SIMILAR_PRODUCTS], constraints=False)
+    tables = catalogue(spark, similar_products=links)
+    publish(tables, database, [SIMILAR_PRODUCTS], constraints=False)
     assert rows_of(database.read(SIMILAR_PRODUCTS)) == links
 
 
@@ -69,7 +70,7 @@ def test_two_products_with_one_id_fail_although_different_tasks_write_them(spark
 
 
 def test_a_review_under_a_taken_id_is_not_mistaken_for_the_stored_one(spark, database):
-    stored = {"products": [product(1, "A")], "customers": [("c",)], "reviews": [review(7, "A", "c")]}
+    stored = dict(products=[product(1, "A")], customers=[("c",)], reviews=[review(7, "A", "c")])
     publish(catalogue(spark, **stored), database, [REVIEWS, CUSTOMERS, PRODUCTS])
     with pytest.raises(KeyClashError, match="review_id=7"):
         database.insert(REVIEWS, frame(spark, REVIEWS.ddl, [review(7, "A", "c", rating=1)]))

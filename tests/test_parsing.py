@@ -78,6 +78,8 @@ def test_written_dumps_read_back_in_one_scan(
     assert len(list(tmp_path.glob("*/*/part-*"))) == files * len(texts)
     from_files = parsing.locate_lines(read_dump_files(spark, str(tmp_path)))
     assert rows_of(from_files) == rows_of(parsing.locate_lines(block_table_lines(table)))
+    above_the_lines = physical_plan(from_files).split("FileScan")[0]
+    assert above_the_lines.count("Exchange") == 1
     for result in (from_files, parsing.extract_products(from_files)):
         result.collect()
         assert physical_plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1

@@ -179,7 +179,7 @@ def test_a_hundred_thousand_chains_are_folded_by_all_tasks_without_python(spark,
 
     monkeypatch.setattr(first_come, "_fold", recording)
     monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
-    links = spark.range(900_000).selectExpr("id AS seq", "id % 100000 * 5 AS base", "id div 100000 n")
+    links = spark.range(900_000).selectExpr("id AS seq", "id % 100000 * 5 base", "id div 100000 n")
     rows = links.selectExpr("seq", "n", "base + n div 2 AS a", "base + (n + 1) div 2 AS b")
     winners = first_come_winners(rows, ["a", "b"], ["seq"])
     assert rows_of(winners.groupBy("n").count()) == [(n, 100_000) for n in range(0, 9, 2)]
