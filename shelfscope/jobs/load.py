@@ -15,6 +15,9 @@ tables in the store:
 ``load_summary``          rows parsed, submitted, inserted and stored (``summary`` only)
 ``record_outcomes``       what became of every record (``outcomes`` only)
 ========================  ==============================================================
+
+A load with an id can be withdrawn later. For that, its rows carry its ``load_no``, and four
+``journal_`` tables keep its records, tags and links and those reviews that found no product.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from shelfscope.operators.parsing import RECORD_KEY
 from shelfscope.plans.compose import Step, run_when_ready, union_all
 from shelfscope.plans.joins import KeyFilter, gathered_if_small, is_small, lookup
 from shelfscope.plans.scratch import materialize, scratch_scope
-from shelfscope.schema import STORE_TABLES
+from shelfscope.schema import STORE_TABLES, TABLES
 from shelfscope.sources.dump_files import (
     DumpLines,
     fingerprint_files,
@@ -51,6 +54,11 @@ VALIDATED = "validated"
 PARENTS_WRITTEN = "products and categories written"
 ALL_WRITTEN = "all tables written"
 
+ORPHAN_TABLES = ("orphan_tags", "orphan_links", "orphan_reviews")
+JOURNAL_TABLES = ("journal_records", "journal_tags", "journal_links", "journal_reviews")
+
+_TAG = ("asin", "category_name")
+
 
 class OnFault(Enum):
     """What a load does about a faulty record."""
@@ -99,32 +107,39 @@ def load_dumps(
     committed. The same files under a new id are a new load, which appends their reviews again.
     """
     store = Store(spark, store_root)
-    name = None if load_id is None else f"load {load_id}"
+    name = None if load_id is None else change_name(load_id)
     if name and store.has_applied(name):
         log.info("%s is already finished", name)
         return {}
     inputs = f"{fingerprint_files(spark, input_path)} {options}" if name else ""
     change = store.change(name, inputs=inputs)
-    write_load(change, read_dump_files(spark, input_path), options, on_progress)
+    load_no = change.notes.setdefault(name, change.version) if name else None
+    write_load(change, read_dump_files(spark, input_path), options, on_progress, load_no)
     change.commit()
     log.info("rows written: %s", change.row_counts)
     return change.row_counts
 
 
+def change_name(load_id: str) -> str:
+    """The name under which a store remembers a load, and notes its ``load_no``."""
+    return f"load {load_id}"
+
+
 def write_load(
     change: Change,
     lines: DumpLines,
     options: LoadOptions = LoadOptions(),
     on_progress: Callable[[str], None] = log.info,
+    load_no: int | None = None,
 ) -> DataFrame:
     """Write everything that the dump ``lines`` add to a store; the caller commits.
 
-    Returns the parsed lines, which can be read until then.
+    Returns the parsed lines, which can be read until then. With a ``load_no`` it keeps a journal.
     """
     with scratch_scope(change.store.spark):
         load = _Load(change, lines, options)
         on_progress(VALIDATED)
-        run_when_ready(change.store.spark, load.steps(on_progress))
+        run_when_ready(change.store.spark, load.steps(on_progress, load_no))
         on_progress(ALL_WRITTEN)
     return load.parsed
 
@@ -159,14 +174,18 @@ class _Load:
             self.records = change.stage("sound_records", partial(sound, self.all_records))
             self.lines = change.stage("sound_lines", partial(sound, parsed))
 
-    def steps(self, on_progress: Callable[[str], None]) -> dict[str, Step]:
+    def steps(self, on_progress: Callable[[str], None], load_no: int | None) -> dict[str, Step]:
         """All writes, each with no more than the steps that it has to wait for."""
         append, replace = self.change.append, self.change.replace
         set_aside = replace if self.options.retry_orphans else append
         steps: dict[str, Step] = {}
 
         def plan(write: Callable, table: str, rows: Callable[[], DataFrame], *needs: str) -> None:
-            steps[table] = Step(partial(write, table, rows), needs)
+            def marked() -> DataFrame:
+                return rows().withColumn("load_no", F.lit(load_no).cast("bigint"))
+
+            is_marked = load_no and (table in TABLES or table in JOURNAL_TABLES)
+            steps[table] = Step(partial(write, table, marked if is_marked else rows), needs)
 
         plan(append, "products", self._products)
         plan(append, "categories", self._categories)
@@ -182,6 +201,11 @@ class _Load:
         plan(set_aside, "orphan_reviews", lambda: self._orphaned(self._reviews), "unknown")
         if self.options.retry_orphans:
             plan(replace, "orphan_links", self._loose_links, "products", "offers")
+        if load_no:
+            plan(append, "journal_records", lambda: self.records.drop("faults"))
+            plan(append, "journal_tags", lambda: self._tags.select(*_TAG).distinct(), "offers")
+            plan(append, "journal_links", lambda: self._links, "offers")
+            plan(append, "journal_reviews", lambda: self._orphaned(self._reviews), "unknown")
         if self.options.outcomes:
             plan(replace, "record_outcomes", self._outcomes, "products")
         if self.options.summary:

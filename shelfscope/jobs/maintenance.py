@@ -9,15 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.deletion import doomed_keys, surviving_rows
+from shelfscope.jobs.load import JOURNAL_TABLES, ORPHAN_TABLES
+from shelfscope.operators.deletion import Deletion, doomed_keys
 from shelfscope.operators.integrity import dangling_keys
 from shelfscope.operators.normalize import conform
 from shelfscope.operators.upserts import without_repeats
+from shelfscope.plans.buckets import hot_asins
 from shelfscope.plans.compose import run_together, union_all
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.ordering import number_rows
 from shelfscope.schema import CHILD_TABLES, PARENT_TABLES, REVIEWS, STORE_TABLES, Table
-from shelfscope.sources.store import Store
+from shelfscope.sources.layout import FILE, Buckets
+from shelfscope.sources.store import Change, Store
 from shelfscope.sources.tables import Tables
 
 FILE_ROWS = 10_000_000
@@ -39,21 +42,23 @@ def restore_tables(spark: SparkSession, root: str, backup: Tables) -> Store:
     return store
 
 
-def cascade_delete(store: Store, requests: DataFrame) -> DataFrame:
+def cascade_delete(store: Store, requests: DataFrame, verify: bool = True) -> DataFrame:
     """Delete the requested products, customers and categories and all rows that point to them.
 
-    Returns each table's ``rows_before``, ``rows_deleted`` and ``rows_after``. The files of the
-    earlier version stay until they are removed; see ``Store.unused_folders``.
+    Only the files that hold such a row are rewritten. The keys also leave the loads' journal and
+    orphans, from which a later job could bring them back. ``verify`` reads all references once more
+    and refuses to commit if one dangles, which can only happen if it did before.
+
+    Returns each table's ``rows_before``, ``rows_deleted`` and ``rows_after``. The replaced files
+    stay until they are removed; see ``Store.unused_folders``.
     """
     change = store.change()
-    before = change.before_in_full
-    doomed = change.stage("doomed_keys", doomed_keys(requests, before["categories"]))
-    change.write_together(
-        replace={
-            table.name: partial(surviving_rows, before, table, doomed) for table in STORE_TABLES
-        }
-    )
-    if examples := dangling_keys(change.after()).take(5):
+    before = change.before
+    deletion = Deletion(change.stage("doomed_keys", doomed_keys(requests, before["categories"])))
+    names = [*(table.name for table in STORE_TABLES), *JOURNAL_TABLES, *ORPHAN_TABLES]
+    purge = partial(change.rewrite, affected=deletion.doomed_rows, revised=deletion.surviving_rows)
+    run_together(store.spark, [partial(purge, name) for name in names if change.has_table(name)])
+    if verify and (examples := dangling_keys(change.after()).take(5)):
         raise DanglingKeyError(f"rows would point to missing keys, such as {examples}")
     change.commit()
     after = store.tables()
@@ -78,11 +83,15 @@ def compact(store: Store, tables: Sequence[Table] | None = None, max_rows: int =
 
     No file holds more than ``max_rows`` rows, and there are fewer than twice as many files as that
     demands. A report on one product then opens only the few that hold it. The table's key completes
-    the range, so even the most reviewed product is shared among tasks. Every column is kept.
+    the range, so even the most reviewed product is shared among tasks. Every column is kept. A
+    bucketed table is rewritten into its buckets instead, with its hot products found anew.
     """
     change = store.change()
 
     def rewrite(table: Table) -> None:
+        if buckets := change.buckets(table.name):
+            _into_buckets(change, table, buckets["count"], max_rows)
+            return
         rows = change.before_in_full[table.name]
         leading = ["asin"] if "asin" in table.columns and "asin" not in table.key else []
         ranges = max(math.ceil(rows.count() / max_rows), 1)
@@ -94,10 +103,30 @@ def compact(store: Store, tables: Sequence[Table] | None = None, max_rows: int =
     change.commit()
 
 
+def bucket_by_product(store: Store, buckets: int, max_rows: int = FILE_ROWS) -> None:
+    """Rewrite the four tables that have an ASIN into so many buckets of it; 0 undoes that.
+
+    Joining and grouping them by product then takes no shuffle, and every later write keeps the
+    buckets at the price of shuffling its own rows once. One task reads one bucket, so choose about
+    one per ``FILE_ROWS`` reviews. Products too large for that are kept apart and shared by tasks.
+    """
+    change = store.change()
+    tables = [table for table in STORE_TABLES if "asin" in table.columns]
+    rewrites = [partial(_into_buckets, change, table, buckets, max_rows) for table in tables]
+    run_together(store.spark, rewrites)
+    change.commit()
+
+
+def _into_buckets(change: Change, table: Table, count: int, max_rows: int) -> None:
+    rows = change.before[table.name]
+    buckets = Buckets(count=count, hot=hot_asins(rows, count)) if count else None
+    change.rearrange(table.name, buckets, max_rows)
+
+
 def rows_by_file(store: Store, table: Table) -> DataFrame:
     """A table's full rows with the ``file_no`` that holds each, files numbered by their ASINs."""
-    rows = store.full_tables_of(store.listing())[table.name]
-    rows = rows.withColumn("file", F.col("_metadata.file_path") if rows.inputFiles() else F.lit(""))
+    rows = store.full_tables_of(store.listing(), with_file=True)[table.name]
+    rows = rows.withColumnRenamed(FILE, "file")
     spans = rows.groupBy("file").agg(F.min("asin").alias("first"), F.max("asin").alias("last"))
     numbered = number_rows(spans, ["first", "last", "file"], "file_no")
     files = numbered.selectExpr("file", "int(file_no) AS file_no")

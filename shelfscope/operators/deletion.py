@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfscope.plans.joins import lookup
-from shelfscope.schema import Table
-from shelfscope.sources.tables import Tables
+from shelfscope.plans.compose import run_together, union_all
+from shelfscope.plans.joins import KeyFilter
 
 
 def doomed_keys(requests: DataFrame, categories: DataFrame) -> DataFrame:
-    """The distinct keys that delete requests name: ``asin``, ``customer_id`` or ``category_id``.
+    """The distinct keys that delete requests name, each under the column that holds it in a table.
 
     A request is an ``entity`` (product, customer or category) and an ``entity_key``; categories
     go by name. Anything else names nothing.
     """
-    named = categories.selectExpr(
-        "'category' AS entity", "category_name AS entity_key", "category_id"
-    )
+    named = categories.selectExpr("'category' AS entity", "category_name AS entity_key", "*")
     return (
         requests.distinct()
         .join(named, ["entity", "entity_key"], "left")
@@ -26,16 +24,29 @@ def doomed_keys(requests: DataFrame, categories: DataFrame) -> DataFrame:
             "IF(entity = 'product', entity_key, NULL) AS asin",
             "IF(entity = 'customer', entity_key, NULL) AS customer_id",
             "category_id",
+            "category_name",
         )
         .dropna("all")
     )
 
 
-def surviving_rows(tables: Tables, table: Table, doomed: DataFrame) -> DataFrame:
-    """The rows of ``table`` that neither have one of the :func:`doomed_keys` nor point to one."""
-    pointers = [(key.column, key.parent_column) for key in table.foreign_keys]
-    rows = survivors = tables[table.name]
-    for column, doomed_column in pointers or [(table.key[0], table.key[0])]:
-        keys = doomed.select(F.col(doomed_column).alias(column)).dropna()
-        survivors = lookup(survivors, keys, column, "left_anti", keys_from=rows)
-    return survivors.select(*rows.columns)
+class Deletion:
+    """Tells the rows that hold one of the written :func:`doomed_keys` from all others."""
+
+    def __init__(self, doomed: DataFrame):
+        filters = (partial(KeyFilter, doomed.select(name)) for name in doomed.columns)
+        self._filters = dict(zip(doomed.columns, run_together(doomed.sparkSession, filters)))
+        self._filters["similar_asin"] = self._filters["asin"]
+
+    def doomed_rows(self, rows: DataFrame) -> DataFrame:
+        """A row comes once for each of its doomed keys."""
+        return union_all(self._filters[name].having(rows, name) for name in self._columns(rows))
+
+    def surviving_rows(self, rows: DataFrame) -> DataFrame:
+        survivors = rows
+        for name in self._columns(rows):
+            survivors = self._filters[name].lacking(survivors, name, keys_from=rows)
+        return survivors.select(*rows.columns)
+
+    def _columns(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name in self._filters]

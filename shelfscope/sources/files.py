@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -44,6 +46,21 @@ class Folder:
         statuses = self._fs.listStatus(self._child(name)) if self.exists(name) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def without(self, names: Iterable[str], left_out: Iterable[str]) -> list[str]:
+        """The named entries less some inside them: a folder with one gives way to its rest."""
+        excluded = set(map(self.path, left_out))
+        above = {path[: slash.start()] for path in excluded for slash in re.finditer("/", path)}
+
+        def rest(name: str, path: str) -> Iterator[str]:
+            if path in above:
+                for entry in self.entries(name):
+                    if not entry.startswith(("_", ".")):
+                        yield from rest(f"{name}/{entry}", f"{path}/{entry}")
+            elif path not in excluded:
+                yield name
+
+        return [kept for name in names for kept in rest(name, self.path(name))]
+
     def count(self, glob: str) -> int:
         """How many of the folder's entries match a pattern, without fetching their names."""
         matching = self._hadoop.GlobFilter(glob)

@@ -4,7 +4,7 @@ Parquet has no transaction across tables, so a job writes each table's new rows
 and then publishes one small file that lists the folders of every table::
 
     <root>/<table>/<folder>/*.parquet       rows, never rewritten
-    <root>/_versions/<n>.json               the folders that make up version n
+    <root>/_versions/<n>.json               the folders, or single files, that make up version n
     <root>/_progress/<attempt>/*.json       the writes that an uncommitted change has finished
     <root>/_streams/<stream>/               the checkpoints of streams that write here
 
@@ -20,16 +20,19 @@ from copy import deepcopy
 from dataclasses import asdict, dataclass
 from functools import partial
 from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.plans.compose import run_together
+from shelfscope.plans.buckets import Bucketed, all_rows
+from shelfscope.plans.compose import run_together, union_all
 from shelfscope.plans.ordering import highest
 from shelfscope.plans.scratch import shared_folder
 from shelfscope.schema import SERIAL_IDS, STORE_TABLES, TABLES
+from shelfscope.sources import layout
 from shelfscope.sources.files import Folder, OwnFolder, unique_name
-from shelfscope.sources.tables import LazyTables, Tables, ddl_of, empty_table, table_path
+from shelfscope.sources.tables import LazyTables, Tables, ddl_of, table_path
 
 Rows = DataFrame | Callable[[], DataFrame]
 """Rows to write. A function is not called if an earlier attempt has written its rows."""
@@ -94,11 +97,11 @@ class Store:
         return self.root.path(f"_streams/{self.listing()['created']}-{name}")
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and abandoned attempts, to remove when nothing reads them."""
-        used = {path for table in self.listing()["tables"].values() for path in table["folders"]}
+        """Replaced folders and files, and abandoned attempts, to remove when nothing reads them."""
+        used = [path for table in self.listing()["tables"].values() for path in table["folders"]]
         tables = [name for name in self.root.entries() if not name.startswith("_")]
         found = [f"{table}/{folder}" for table in tables for folder in self.root.entries(table)]
-        return [self.root.path(folder) for folder in found if folder not in used]
+        return list(map(self.root.path, self.root.without(found, used)))
 
     def listing(self) -> dict:
         """The current version: its number, each table's schema and folders, applied changes."""
@@ -117,27 +120,23 @@ class Store:
         self.root.publish_json(_version_file(listing["version"]), listing)
 
     def tables_of(self, listing: dict) -> Tables:
-        return LazyTables(lambda name: self.read_folders(**listing["tables"][name]))
+        return LazyTables(lambda name: self.read(listing["tables"][name]))
 
-    def full_tables_of(self, listing: dict) -> Tables:
+    def full_tables_of(self, listing: dict, with_file: bool = False) -> Tables:
         """The tables with all columns that were ever written beyond their declared ones."""
+        return LazyTables(lambda name: self.read(_in_full(listing, name), with_file))
 
-        def read(name: str) -> DataFrame:
-            table, extra = listing["tables"][name], listing.get("provenance", {}).get(name, {})
-            schema = ", ".join([table["schema"], *extra.values()])
-            return self.read_folders(schema, table["folders"])
-
-        return LazyTables(read)
-
-    def read_folders(self, schema: str, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self.root.path, folders))
+    def read(self, table: dict, with_file: bool = False) -> DataFrame | Bucketed:
+        """The rows of a table's entry in a listing; ``with_file`` adds ``layout.FILE``."""
+        schema, paths = table["schema"], list(map(self.root.path, table["folders"]))
+        if table.get("buckets"):
+            return layout.read_buckets(self.spark, schema, paths, table["buckets"], with_file)
+        return layout.read_files(self.spark, schema, paths, with_file)
 
     def read_with(self, name: str, provenance: str) -> DataFrame:
         """A table plus provenance columns, given as a schema string; null where none were kept."""
         table = self.listing()["tables"][name]
-        return self.read_folders(f"{table['schema']}, {provenance}", table["folders"])
+        return all_rows(self.read(table | {"schema": f"{table['schema']}, {provenance}"}))
 
 
 @dataclass(frozen=True)
@@ -155,7 +154,8 @@ class Change:
     """Writes to several tables, each at most once, that become visible together on commit.
 
     Columns beyond a table's declared ones stay in the files as provenance. A job that rewrites a
-    table keeps them by reading it from ``before_in_full`` instead of ``before``.
+    table keeps them by reading it from ``before_in_full`` instead of ``before``. ``notes`` are a
+    few facts that jobs keep in the listing; they are committed with the tables.
     """
 
     def __init__(self, store: Store, name: str | None, batch: int, inputs: str):
@@ -164,6 +164,8 @@ class Change:
         self._base = store.listing()
         self._next = deepcopy(self._base)
         self._next["version"] += 1
+        self.version: int = self._next["version"]
+        self.notes: dict[str, int] = self._next.setdefault("notes", {})
         self.before = store.tables_of(self._base)
         self.before_in_full = store.full_tables_of(self._base)
         self.row_counts: dict[str, int] = {}
@@ -175,7 +177,7 @@ class Change:
             self._next["applied"][name] = batch
             # The version is part of the label: after another change, earlier attempts are void.
             identity = sha256(f"{name}/{batch}/{inputs}".encode()).hexdigest()[:16]
-            label = f"{self._next['version']}-{identity}"
+            label = f"{self.version}-{identity}"
             self._finished = _finished_writes(store.root, label)
             self._progress = OwnFolder(store.spark, store.root.path("_progress"), label)
             self._own_folders.append(self._progress)
@@ -191,11 +193,39 @@ class Change:
 
     def append(self, table: str, rows: Rows) -> DataFrame:
         """Add rows to a table, creating a side table if need be. Returns the written rows."""
-        return self._add(table, rows, keep_existing=True)
+        return self._add(table, rows, kept=self._folders(table))
 
     def replace(self, table: str, rows: Rows, file_rows: int = 0) -> DataFrame:
         """Give a table new contents, perhaps from its old ones; ``file_rows`` bounds each file."""
-        return self._add(table, rows, keep_existing=False, file_rows=file_rows)
+        return self._add(table, rows, kept=[], file_rows=file_rows)
+
+    def rewrite(
+        self,
+        table: str,
+        affected: Callable[[DataFrame], DataFrame],
+        revised: Callable[[DataFrame], DataFrame],
+        added: DataFrame | None = None,
+    ) -> None:
+        """Write anew only those files of a table that hold one of its ``affected`` rows.
+
+        All rows of these files give way to their ``revised`` rows and the ``added`` ones. Finding
+        the files reads no more columns than ``affected`` tests, and fetches one path for each.
+        """
+        entry = _in_full(self._base, table)
+        located = affected(all_rows(self.store.read(entry, with_file=True)))
+        files = sorted(unquote(uri) for (uri,) in located.select(layout.FILE).distinct().collect())
+        rows = [revised(all_rows(self.store.read(entry | {"folders": files})))] if files else []
+        rows += [] if added is None else [added]
+        if rows:
+            self._add(table, union_all(rows), kept=self.store.root.without(entry["folders"], files))
+
+    def rearrange(self, table: str, buckets: layout.Buckets | None, file_rows: int = 0) -> None:
+        """Rewrite a whole table into ``buckets``, or out of them. Later writes keep that layout."""
+        self._next["tables"][table]["buckets"] = buckets
+        self.replace(table, self.before_in_full[table], file_rows)
+
+    def buckets(self, table: str) -> layout.Buckets | None:
+        return self._next["tables"].get(table, {}).get("buckets")
 
     def write_together(
         self, append: Mapping[str, Rows] | None = None, replace: Mapping[str, Rows] | None = None
@@ -210,7 +240,7 @@ class Change:
         spark = self.store.spark
         folder = OwnFolder(spark, shared_folder(spark), step)
         self._own_folders.append(folder)
-        return self._read(self._write_once(step, rows, folder.path(), sort=False))
+        return self._read(self._write_once(step, rows, folder.path(), is_table=False))
 
     def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with what a side table of that shape held before, if it exists."""
@@ -230,25 +260,28 @@ class Change:
         return table in self._base["tables"]
 
     def folder_count(self, table: str) -> int:
-        """How many separate writes the table consisted of before this change."""
-        return len(self._base["tables"][table]["folders"]) if self.has_table(table) else 0
+        """How many separate folders or single files the table consisted of before this change."""
+        return len(self._folders(table))
 
-    def after(self) -> Tables:
+    def after(self, in_full: bool = False) -> Tables:
         """The tables as they would be if the change were committed now."""
-        return self.store.tables_of({"tables": dict(self._next["tables"])})
+        listing = self._next | {"tables": dict(self._next["tables"])}
+        return self.store.full_tables_of(listing) if in_full else self.store.tables_of(listing)
 
     def commit(self) -> None:
         self.store.publish(self._next)
         for folder in self._own_folders:
             folder.remove()
 
-    def _add(self, table: str, rows: Rows, keep_existing: bool, file_rows: int = 0) -> DataFrame:
-        folder = f"{table}/{unique_name(str(self._next['version']))}"
-        written = self._write_once(table, rows, folder, sort=True, file_rows=file_rows)
-        old = self._base["tables"].get(table, {"schema": written.schema, "folders": []})
-        kept = old["folders"] if keep_existing else []
+    def _folders(self, table: str) -> list[str]:
+        return self._base["tables"][table]["folders"] if self.has_table(table) else []
+
+    def _add(self, table: str, rows: Rows, kept: list[str], file_rows: int = 0) -> DataFrame:
+        folder = f"{table}/{unique_name(str(self.version))}"
+        written = self._write_once(table, rows, folder, is_table=True, file_rows=file_rows)
+        entry = self._next["tables"].get(table, {"schema": written.schema})
         added = [written.folder] if written.row_count else []
-        self._next["tables"][table] = {"schema": old["schema"], "folders": kept + added}
+        self._next["tables"][table] = entry | {"folders": kept + added}
         self.row_counts[table] = written.row_count
         self._note_last_id(written, has_old_rows=bool(kept))
         self.written[table] = self._read(written)
@@ -273,28 +306,34 @@ class Change:
             self._next["last_ids"][written.table] = max(parts)
 
     def _write_once(
-        self, table: str, rows: Rows, folder: str, sort: bool, file_rows: int = 0
+        self, table: str, rows: Rows, folder: str, is_table: bool, file_rows: int = 0
     ) -> Written:
         if table in self._finished:
             return self._finished[table]
         rows = rows if isinstance(rows, DataFrame) else rows()
-        if sort and "asin" in rows.columns:
-            # No shuffle, yet a report on one product can skip nearly all pages of every file.
-            rows = rows.sortWithinPartitions("asin")
-        figures, limits = Observation(), {"maxRecordsPerFile": file_rows} if file_rows else {}
-        rows.observe(
+        figures, buckets = Observation(), self.buckets(table)
+        observed = (layout.arranged(rows, buckets) if is_table else rows).observe(
             figures,
             F.expr("count(*) AS row_count"),
             F.expr(f"max({SERIAL_IDS.get(table, 'bigint(NULL)')}) AS last_id"),
-        ).write.options(**limits).parquet(self.store.root.path(folder))
+        )
+        options = {"maxRecordsPerFile": file_rows} if file_rows else {}
+        options |= layout.BLOOM_FILTER if table in TABLES else {}
+        layout.write_files(observed, self.store.root.path(folder), buckets, **options)
         written = Written(table, folder, ddl_of(rows), **figures.get)
         if self._progress:
             self._progress.publish_json(f"{table}.json", asdict(written))
         return written
 
     def _read(self, written: Written) -> DataFrame:
-        folders = [written.folder] if written.row_count else []
-        return self.store.read_folders(written.schema, folders)
+        entry = {"schema": written.schema, "folders": [written.folder] if written.row_count else []}
+        return all_rows(self.store.read(entry | {"buckets": self.buckets(written.table)}))
+
+
+def _in_full(listing: dict, name: str) -> dict:
+    """A table's entry, with its provenance columns in the schema."""
+    table, extra = listing["tables"][name], listing.get("provenance", {}).get(name, {})
+    return table | {"schema": ", ".join([table["schema"], *extra.values()])}
 
 
 def _finished_writes(root: Folder, label: str) -> dict[str, Written]:

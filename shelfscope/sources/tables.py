@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from shelfscope.plans.buckets import Bucketed, all_rows
 from shelfscope.schema import TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -15,12 +18,17 @@ Tables = Mapping[str, DataFrame]
 class LazyTables(dict[str, DataFrame]):
     """Opens a table on first use, so that a job never lists the files of tables it ignores."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame | Bucketed]):
         super().__init__()
-        self._open_table = open_table
+        self.as_laid_out = cache(open_table)
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, self._open_table(name))
+        return self.setdefault(name, all_rows(self.as_laid_out(name)))
+
+
+def laid_out(tables: Tables, name: str) -> DataFrame | Bucketed:
+    """A table in its buckets if it has any, for the jobs that can use them; else as it is."""
+    return tables.as_laid_out(name) if isinstance(tables, LazyTables) else tables[name]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,6 +50,15 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{ddl}>) AS row) LIMIT 0")
 
 
+def literal_table(like: DataFrame, rows: Sequence[Row]) -> DataFrame:
+    """A few fetched rows, in their order and in one partition, with the columns of ``like``."""
+    if not rows:
+        return empty_table(like.sparkSession, ddl_of(like))
+    cells = ([F.lit(row[name]).cast(kind) for name, kind in like.dtypes] for row in rows)
+    table = F.inline(F.array(*map(F.struct, cells)))
+    return like.sparkSession.range(1, numPartitions=1).select(table).toDF(*like.columns)
+
+
 def ddl_of(rows: DataFrame) -> str:
     """The columns of ``rows`` as a schema string, all nullable."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

@@ -96,6 +96,14 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(collected, column):
+    """The rows that scans of a column could not skip, in a query that ran without re-planning."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    scans = [scan for scan in scans if column in scan.schema().fieldNames()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def changed_settings(spark, values):
     previous = {name: spark.conf.get(name, None) for name in values}
