@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.plans.buckets import Bucketed, all_rows
 from shelfscope.plans.joins import is_small, join_selection, lookup
 from shelfscope.plans.ranking import top_per_group
 
@@ -23,9 +24,10 @@ def helpfulness_orders() -> list[list[Column | str]]:
     ]
 
 
-def with_product_group(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_product_group(rows: DataFrame | Bucketed, products: DataFrame) -> DataFrame:
     """Add the ``product_group`` of each row's ASIN; rows of unknown products drop out."""
-    return lookup(rows, products.select("asin", "product_group"), "asin")
+    groups = products.select("asin", "product_group")
+    return rows.lookup(groups) if isinstance(rows, Bucketed) else lookup(rows, groups, "asin")
 
 
 def helpful_reviews(
@@ -75,7 +77,9 @@ def top_sellers(products: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def helpful_products(reviews: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
+def helpful_products(
+    reviews: DataFrame | Bucketed, products: DataFrame, limit: int = 10
+) -> DataFrame:
     """The products whose reviews get the most helpful votes on average."""
     return most_helpful_products(reviews, products, limit).drop("review_count")
 
@@ -93,7 +97,7 @@ def helpful_categories(
     )
 
 
-def top_reviewers(reviews: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
+def top_reviewers(reviews: DataFrame | Bucketed, products: DataFrame, limit: int = 10) -> DataFrame:
     """The most active customers, listed by product group and cut to ``limit`` rows in total."""
     return (
         review_counts_by_group(reviews, products)
@@ -108,15 +112,31 @@ def best_ranked(products: DataFrame, group: str, limit: int) -> DataFrame:
     return top_per_group(ranked, [group], ["salesrank", "asin"], limit)
 
 
-def most_helpful_products(reviews: DataFrame, products: DataFrame, limit: int) -> DataFrame:
-    """The products with the highest mean helpful votes over ``reviews``, and their review count."""
-    order = F.desc("avg_helpful"), "asin"
-    means = reviews.groupBy("asin").agg(
-        F.count("*").alias("review_count"), F.avg("helpful").alias("avg_helpful")
+def helpful_totals(reviews: DataFrame) -> DataFrame:
+    """``helpful_sum``, ``review_count`` and their quotient ``avg_helpful`` per ASIN.
+
+    Both reports on helpfulness start from this very plan, so one query for both computes it once.
+    """
+    return reviews.groupBy("asin").agg(
+        F.expr("sum(helpful) AS helpful_sum"),
+        F.expr("count(*) AS review_count"),
+        F.expr("sum(helpful) / count(*) AS avg_helpful"),
     )
+
+
+def most_helpful_products(
+    reviews: DataFrame | Bucketed, products: DataFrame, limit: int
+) -> DataFrame:
+    """The products with the highest mean helpful votes over ``reviews``, and their review count."""
+    order, totals = (F.desc("avg_helpful"), "asin"), reviews.transform(helpful_totals)
+    means = all_rows(totals)
     if not is_small(products):
+        if isinstance(totals, Bucketed):
+            known = totals.lookup(products, "left_semi")
+        else:
+            known = totals.join(products, "asin", "left_semi")
         # Only the winners, at most ``limit``, fetch their titles, so no title is shuffled.
-        means = F.broadcast(means.join(products, "asin", "left_semi").orderBy(*order).limit(limit))
+        means = F.broadcast(known.orderBy(*order).limit(limit))
     titled = means.join(products, "asin").select("asin", "title", "review_count", "avg_helpful")
     return titled.orderBy(*order).limit(limit)
 
@@ -126,20 +146,17 @@ def category_helpful_totals(reviews: DataFrame, product_categories: DataFrame) -
 
     Reviews are summed per product first, so the fan-out to categories multiplies products only.
     """
-    per_product = reviews.groupBy("asin").agg(
-        F.count("*").alias("review_count"), F.sum("helpful").alias("helpful_sum")
-    )
     return (
-        lookup(product_categories, per_product, "asin")
+        lookup(product_categories, helpful_totals(reviews), "asin")
         .groupBy("category_id")
         .agg(F.sum("review_count").alias("review_count"), F.sum("helpful_sum").alias("helpful_sum"))
     )
 
 
-def review_counts_by_group(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def review_counts_by_group(reviews: DataFrame | Bucketed, products: DataFrame) -> DataFrame:
     """How many reviews each customer wrote in each product group."""
     return (
-        with_product_group(reviews.select("asin", "customer_id"), products)
+        with_product_group(reviews.transform(lambda r: r.select("asin", "customer_id")), products)
         .groupBy("product_group", "customer_id")
         .agg(F.count("*").alias("review_count"))
     )

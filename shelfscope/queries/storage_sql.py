@@ -1,9 +1,13 @@
 """What must come back from an export or a database, in plain DuckDB SQL."""
 
+from shelfscope.queries.merges_sql import APPENDED_REVIEWS
+from shelfscope.queries.workspace import DEFAULT_ASIN
 from shelfscope.schema import STORE_TABLES
 
 PRODUCT_RANKS = "SELECT asin, product_group, salesrank FROM products"
 
+REVIEWS_OF_ONE_PRODUCT = f"SELECT * FROM ({APPENDED_REVIEWS}) WHERE asin = '{DEFAULT_ASIN}'"
+
 ALL_PRODUCTS = "SELECT * FROM products"
 
 ALL_LINKS = "SELECT DISTINCT * FROM similar_products"
