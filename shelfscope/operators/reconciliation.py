@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscope.plans.compose import union_all
 from shelfscope.schema import STORE_TABLES, Table
@@ -20,6 +21,33 @@ def store_differences(left: Tables, right: Tables) -> DataFrame:
     )
 
 
+def product_changes(before: Tables, after: Tables) -> DataFrame:
+    """Every product of either state as ``removed``, ``added``, ``replaced`` or ``kept``.
+
+    With it come its ``reviews_before`` and, as they are afterwards, its columns and its numbers of
+    distinct tags, distinct outgoing links and reviews.
+    """
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("asin").agg(F.count("*").alias(name))
+
+    fields = "struct(product_id, title, product_group, salesrank)"
+    old = before["products"].selectExpr("asin", f"{fields} AS old")
+    products = old.join(after["products"].selectExpr("asin", f"{fields} AS new"), "asin", "full")
+    for counts in (
+        counted(before["reviews"], "reviews_before"),
+        counted(after["product_categories"].distinct(), "tag_count"),
+        counted(after["similar_products"].distinct(), "link_count"),
+        counted(after["reviews"], "review_count"),
+    ):
+        products = products.join(counts, "asin", "left").fillna(0, counts.columns[1:])
+    change = """CASE WHEN new IS NULL THEN 'removed' WHEN old IS NULL THEN 'added'
+                     WHEN old = new THEN 'kept' ELSE 'replaced' END AS change"""
+    return products.selectExpr(
+        "asin", change, "reviews_before", "new.*", "tag_count", "link_count", "review_count"
+    )
+
+
 def _table_differences(table: Table, left: DataFrame, right: DataFrame) -> DataFrame:
     values = [name for name in table.columns if name not in table.key]
 
