@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs import exchange, maintenance, quality, reporting
 from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps, repair_dumps
+from shelfscope.jobs.moderation import moderate_queue
+from shelfscope.jobs.withdrawal import withdraw_load
 from shelfscope.operators import dump_checks, parsing
 from shelfscope.operators.reconciliation import store_differences
 from shelfscope.plans.scratch import materialize_counting, scratch_scope, write_table
-from shelfscope.schema import DELETE_REQUESTS
+from shelfscope.schema import DELETE_REQUESTS, QUEUED_REVIEWS
 from shelfscope.session import build_session
 from shelfscope.sources.csv_files import read_csv, write_csv
 from shelfscope.sources.database import DEFAULT_BATCH_SIZE, Database
@@ -33,6 +35,9 @@ _OPTIONS = {
     "url": {"help": "a JDBC URL; credentials come from spark.shelfscope.jdbc.* settings"},
     "statement": {"help": "SQL over the store tables, with :name markers"},
     "requests": {"help": "a CSV file with the columns entity and entity_key"},
+    "load_id": {"help": "the --load-id of a finished load"},
+    "queue": {"help": "a Parquet table of the reviews that wait for moderation"},
+    "buckets": {"type": int, "help": "about one per ten million reviews; 0 for none"},
     "--output": {"help": "also export the result as CSV to this folder"},
     "--asin": {"help": "also run the three reports on this product"},
     "--load-id": {"help": "a name under which a stopped load can be restarted"},
@@ -124,6 +129,24 @@ def delete(spark: SparkSession, args: argparse.Namespace) -> None:
     _preview("deleted", maintenance.cascade_delete(Store.open(spark, args.store), requests))
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a load back out of a store, as if it had never run."""
+    changes = withdraw_load(Store.open(spark, args.store), args.load_id)
+    _preview("products", changes.groupBy("change").count())
+
+
+def moderate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish queued reviews, but reject invalid and repeated ones and hold those of rings."""
+    queue = spark.read.schema(QUEUED_REVIEWS.ddl).parquet(args.queue)
+    outcomes = moderate_queue(Store.open(spark, args.store), queue)
+    _preview("reviews", outcomes.groupBy("outcome").count())
+
+
+def bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bucket the tables by product, so that reports join and group them without a shuffle."""
+    maintenance.bucket_by_product(Store.open(spark, args.store), args.buckets, args.max_rows)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite scattered tables, and list the folders that are no longer in use."""
     store = Store.open(spark, args.store)
@@ -155,6 +178,9 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int | None], Sequen
     audit: ["source", "output"],
     reconcile: ["source", "other", "output"],
     delete: ["store", "requests"],
+    withdraw: ["store", "load_id"],
+    moderate: ["store", "queue"],
+    bucket: ["store", "buckets", "--max-rows"],
     compact: ["store", "--max-rows"],
     export: ["source", "output"],
     publish: ["store", "url", "--batch-size", "--keep"],

@@ -124,6 +124,17 @@ STAGED_REVIEWS = Table(
     },
     key=("seq",),
 )
+QUEUED_REVIEWS = Table(
+    "queued_reviews",
+    {
+        "queue_id": "bigint",
+        "asin": "string",
+        "customer_id": "string",
+        "review_date": "date",
+        "rating": "int",
+    },
+    key=("queue_id",),
+)
 DELETE_REQUESTS = Table(
     "delete_requests",
     {"entity": "string", "entity_key": "string"},
@@ -134,7 +145,7 @@ DELETE_REQUESTS = Table(
 STORE_TABLES = (PRODUCTS, CATEGORIES, PRODUCT_CATEGORIES, CUSTOMERS, REVIEWS, SIMILAR_PRODUCTS)
 PARENT_TABLES = tuple(table for table in STORE_TABLES if not table.foreign_keys)
 CHILD_TABLES = tuple(table for table in STORE_TABLES if table.foreign_keys)
-INPUT_TABLES = (DUMP_LINES, STAGED_PRODUCTS, STAGED_REVIEWS, DELETE_REQUESTS)
+INPUT_TABLES = (DUMP_LINES, STAGED_PRODUCTS, STAGED_REVIEWS, QUEUED_REVIEWS, DELETE_REQUESTS)
 TABLES = {table.name: table for table in STORE_TABLES + INPUT_TABLES}
 
 # The ids that the store hands out itself.

@@ -63,6 +63,9 @@ def odd_rows(seed):
             datetime(2025, 2, 26) + timedelta(minutes=30 * chance.randint(0, 700)),
         )
 
+    def queued_review(queue_id):
+        return queue_id, *staged_review(queue_id)[1:5]
+
     return {
         "products": [
             (number, asin, pick(TITLES), skewed(GROUPS), pick(RANKS) if number else 8)
@@ -94,6 +97,7 @@ def odd_rows(seed):
             ("product", None),
             (None, "7"),
         ],
+        "queued_reviews": list(map(queued_review, chance.sample(range(-50, 2**40), 400))),
     }
 
 
