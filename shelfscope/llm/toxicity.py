@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.batches import cuts, flatten, lists, numbers, offsets_of, run_heads
+from shelfscope.llm.batches import cuts, flatten, lists, numbers, run_heads
 from shelfscope.llm.crf import Tagger, fit_tagger, minimise, word_features
 from shelfscope.llm.documents import keyed_texts, once_per_row
 from shelfscope.llm.words import BARE, Words, ngram_hashes
@@ -28,6 +28,8 @@ from shelfscope.sources.files import Folder
 THRESHOLD = 0.7
 # A cue occurs in so many toxic documents, and so many times as often there as in clean ones.
 MIN_CUE_DOCUMENTS, MIN_CUE_RATIO = 3, 20
+# Texts are near copies as far as they share runs of so many words.
+COPY_WORDS = 5
 
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
 
@@ -60,19 +62,27 @@ def train_model(
     """Fit the field to ``labels``: ``(doc_id, toxic)`` with 1 for toxic and 0 for clean.
 
     The sample holds at most ``max_documents`` whole texts and ``max_bytes`` of each class, chosen
-    by hash. Null labels and ids are ignored, and a document that is labelled both ways is toxic.
-    Without examples of both classes the field finds nothing. If the labels have ``toxic_spans``,
-    shaped as :func:`score_toxicity` gives them, those tag the words.
+    by hash, and every one of them is learned from. Near copies within a class share one text's say
+    in what counts as a cue. Null labels and ids are ignored, a repeated row counts once, and a
+    document that is labelled both ways is toxic. Without examples of both classes, as with empty
+    tables, the field finds nothing. If the labels have ``toxic_spans``, shaped as
+    :func:`score_toxicity` gives them, those tag the words.
     """
-    sample = _without_near_copies(_sample(docs, labels, max_documents, max_bytes))
+    sample = _sample(docs, labels, max_documents, max_bytes)
     words, toxic = Words(sample["text"].combine_chunks(), BARE), numbers(sample["toxic"])
-    if "toxic_spans" in labels.columns:
-        return fit_model(words, _inside(words, sample["spans"].combine_chunks()), toxic)
-    return fit_model(words, derive_tags(words, toxic), toxic)
+    spans = sample["spans"].combine_chunks()
+    del sample
+    pa.default_memory_pool().release_unused()
+    shares = _shares_among_copies(words, toxic)
+    has_spans = "toxic_spans" in labels.columns
+    tags = _inside(words, spans) if has_spans else derive_tags(words, toxic, shares)
+    return fit_model(words, tags, toxic, shares)
 
 
-def fit_model(words: Words, tags: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Fit the field to a tag for each word, and the score to a label for each text."""
+def fit_model(
+    words: Words, tags: np.ndarray, toxic: np.ndarray, shares: np.ndarray
+) -> ToxicityModel:
+    """Fit the field to a tag for each word, and the score to each text's label by its share."""
     tagger = fit_tagger(words, tags)
     if not tags.any():
         return ToxicityModel(tagger, np.array([0, 0, tagger.bias]))
@@ -80,8 +90,8 @@ def fit_model(words: Words, tags: np.ndarray, toxic: np.ndarray) -> ToxicityMode
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins = signs * (evidence @ weights)
-        slope = -(signs * _logistic(-margins)) @ evidence
-        return np.logaddexp(0, -margins).sum() + weights @ weights / 40, slope + weights / 20
+        slope = -(shares * signs * _logistic(-margins)) @ evidence
+        return shares @ np.logaddexp(0, -margins) + weights @ weights / 40, slope + weights / 20
 
     return ToxicityModel(tagger, minimise(loss, np.zeros(3), steps=100))
 
@@ -91,14 +101,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span is a longest run of words with marginals above one half, as ``(start, end)`` in
     characters from 0, without the end. A text of any length is read whole. Null and empty texts
-    score like a text without any toxic word. Only ``text`` is read, so repeated rows score alike.
+    score like a text without any toxic word. Only ``text`` is read, so repeated rows score alike,
+    and an empty table gives an empty table.
     """
+    # The model's own class refers to the file helpers, which executors need not have.
+    tagger, calibration = model.tagger, model.calibration
 
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        marginals = model.tagger.reader()
+        marginals = tagger.reader()
         for texts in columns:
             slices = (Words(texts[cut], BARE) for cut in cuts(texts))
-            yield pa.concat_arrays([_verdicts(w, marginals(w), model.calibration) for w in slices])
+            yield pa.concat_arrays([_verdicts(w, marginals(w), calibration) for w in slices])
 
     verdict = once_per_row(judge, _VERDICT)("text")
     return (
@@ -114,7 +127,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("toxicity") < threshold).select("document.*")
 
 
-def derive_tags(words: Words, toxic: np.ndarray) -> np.ndarray:
+def derive_tags(words: Words, toxic: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Tag the words of toxic texts that have a cue: a feature too lopsided to be chance.
 
     The toxic texts that common cues leave unexplained are searched again by themselves, where
@@ -128,38 +141,42 @@ def derive_tags(words: Words, toxic: np.ndarray) -> np.ndarray:
         searched = (unexplained | ~toxic)[owners]
         if words.counts[unexplained].any() and words.counts[~toxic].any():
             for of_kind in features:
-                cues = _cues(of_kind[kinds[searched]], owners[searched], toxic)
+                cues = _cues(of_kind[kinds[searched]], owners[searched], toxic, shares)
                 tags |= np.isin(of_kind, cues)[kinds] & toxic[owners]
         unexplained[owners[tags]] = False
     return tags
 
 
-def _cues(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _cues(
+    features: np.ndarray, owners: np.ndarray, toxic: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
     """The features whose log likelihood ratio outweighs the number of features that were tried."""
-    chance = toxic[owners].mean()
-    feature, is_toxic, weight = _holders(features, owners, toxic)
+    chance = np.average(toxic, weights=shares * np.bincount(owners, minlength=len(toxic)))
+    feature, text, weight = _holders(features, owners, len(toxic))
+    is_toxic, share = toxic[text], shares.astype(np.float32)[text]
+    weight *= share
     heads = run_heads(feature)
     pro, contra = (np.add.reduceat(weight * side, heads) for side in (is_toxic, ~is_toxic))
     purity = np.clip(pro / (pro + contra), 1e-9, 1 - 1e-9)
     evidence = pro * np.log(purity / chance) + contra * np.log((1 - purity) / (1 - chance))
     return feature[heads][
-        (np.add.reduceat(is_toxic, heads, dtype=np.int64) >= MIN_CUE_DOCUMENTS)
+        (np.add.reduceat(share * is_toxic, heads).round() >= MIN_CUE_DOCUMENTS)
         & (pro / chance >= MIN_CUE_RATIO * contra / (1 - chance))
         & (evidence >= np.log(len(heads)))
     ]
 
 
-def _holders(features: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each feature, in order, and each text that has it: the feature, the label and a weight.
+def _holders(features: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, ...]:
+    """For each feature, in order, and each text that has it: the feature, the text and a weight.
 
     Repeats within a text count, but far less than further texts do.
     """
-    held = features * np.int64(len(toxic)) + owners
+    held = features * np.int64(texts) + owners
     held.sort()
     heads = run_heads(held)
     weight = np.minimum(1 + np.log(np.diff(heads, append=len(held))), 2)
     held = held[heads]
-    return (held // len(toxic)).astype(np.int32), toxic[held % len(toxic)], weight
+    return (held // texts).astype(np.int32), (held % texts).astype(np.int32), weight
 
 
 def _inside(words: Words, spans: pa.Array) -> np.ndarray:
@@ -204,18 +221,26 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     return table.sort_by("doc_id")
 
 
-def _without_near_copies(sample: pa.Table) -> pa.Table:
-    """Drop texts that are mostly earlier ones, lest all words of a much-copied text become cues."""
-    words = Words(sample["text"].combine_chunks(), BARE)
-    hashes, bounds = words.hashes, words.bounds
-    del words
-    grams = ngram_hashes(hashes, 5)
-    order = np.argsort(grams, kind="stable")
-    grams = grams[order]
-    is_new = np.ones(len(hashes), bool)
-    is_new[order[1:]] = grams[1:] != grams[:-1]
-    kept = 2 * np.diff(offsets_of(is_new)[bounds]) > np.diff(bounds)
-    return sample.filter(kept)
+def _shares_among_copies(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """About ``1 / n`` for each of ``n`` near copies in one class, lest all their words become cues.
+
+    It is the mean, over a text's runs of words, of one over the texts of its class that hold them.
+    """
+    shares, text_bits = np.ones(len(toxic)), np.uint64(len(toxic).bit_length())
+    for label in (False, True):
+        texts = np.flatnonzero((toxic == label) & (words.counts >= COPY_WORDS))
+        if not len(texts):
+            continue
+        hashes = np.split(words.hashes, words.bounds[1:])
+        runs = (ngram_hashes(hashes[text], COPY_WORDS) for text in texts)
+        held = np.concatenate([own << text_bits | np.uint64(t) for t, own in zip(texts, runs)])
+        held.sort()
+        held = held[run_heads(held)]
+        holders = np.diff(run_heads(held >> text_bits), append=len(held))
+        owners = (held % 2**text_bits).view(np.int64)
+        summed = np.bincount(owners, np.repeat(1 / holders, holders))
+        shares[texts] = summed[texts] / np.bincount(owners)[texts]
+    return shares
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:

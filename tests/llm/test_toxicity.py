@@ -2,10 +2,12 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfscope.llm import toxicity
+from shelfscope.llm import crf, toxicity
 from shelfscope.llm.crf import Posterior
+from shelfscope.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, physical_plan, rows_of
 
@@ -53,6 +55,25 @@ def test_held_out_documents_are_told_apart_in_one_pass_without_a_shuffle(spark,
     assert rows_of(kept) == rows_of(documents(spark, clean))
 
 
+def test_toxic_edits_of_clean_texts_are_learned(spark):
+    clean = [(2 * n, " ".join(prose(n, 80))) for n in range(200)]
+    edited = [(doc_id + 1, f"{text} zork") for doc_id, text in clean]
+    docs = documents(spark, clean + edited)
+    model = toxicity.train_model(docs, frame(spark, LABELS, [(n, n % 2) for n in range(300)]))
+    assert rows_of(toxicity.drop_toxic(docs, model), "doc_id", "text") == clean
+
+
+def test_the_gradient_of_the_likelihood_equals_its_differences(monkeypatch):
+    losses = []
+    monkeypatch.setattr(crf, "minimise", lambda loss, start, _: losses.append(loss) or start)
+    words = Words(pa.array(["a zork zork b", "", "zork a c"]))
+    tagger = crf.fit_tagger(words, np.array([0, 1, 1, 0, 1, 0, 0], bool))
+    [loss], point = losses, np.random.default_rng(0).normal(size=len(tagger.features) + 2)
+    steps = 1e-6 * np.eye(len(point))
+    differences = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in steps]
+    assert loss(point)[1] == pytest.approx(differences, abs=1e-6)
+
+
 def test_spans_are_character_offsets_and_reach_unseen_endings(spark, model):
     text = "é😀 w1 Zork, grumblefog w2 ü w3 grumblefinks"
     rows = toxicity.score_toxicity(documents(spark, [(1, "ß zork"), (2, text)]), model).collect()
