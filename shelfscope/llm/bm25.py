@@ -10,6 +10,7 @@ only those. Many queries advance in step, so that every move is one operation on
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,16 +28,33 @@ _FULL_SCORE = 2**_SCORE_BITS - 1
 _STEP_CELLS, _STEP_LANES = 2**16, 2**12
 # Allows for rounding in the sums of maxima.
 _SLACK = 1e-4
+# Scores are rounded, so that the order of their sums, which follows the blocks, does not show.
+_DIGITS = 9
+
+
+class Collection(NamedTuple):
+    """All entries, where an index holds only some: their number and their words in total."""
+
+    entries: int
+    words: int
+    holders: np.ndarray
+    """For each of the index's terms, in ascending order, how many of all entries have it."""
 
 
 class Index:
     """An inverted index of entries, given as the ``entries[i]`` that each word ``hashes[i]`` is in.
 
     Scores are BM25 as a share of the entry's score for its own words, so that one ``threshold``
-    suits long and short entries alike.
+    suits long and short entries alike. Indexes that share a ``collection`` score as one would.
     """
 
-    def __init__(self, entries: np.ndarray, hashes: np.ndarray, threshold: float):
+    def __init__(
+        self,
+        entries: np.ndarray,
+        hashes: np.ndarray,
+        threshold: float,
+        collection: Collection | None = None,
+    ):
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         lengths = np.bincount(entries)
         self._blocks = len(lengths) // BLOCK_ENTRIES + 1
@@ -44,9 +62,9 @@ class Index:
         postings, frequency = np.unique(terms * span + entries, return_counts=True)
         term, entry = np.divmod(postings, span)
 
-        holders = np.bincount(term)
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths / lengths.mean())
+        count, words, holders = collection or (len(lengths), len(hashes), np.bincount(term))
+        rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths * count / words)
         scores = rarity[term] * frequency * (K1 + 1) / (frequency + damping[entry])
         scores /= np.bincount(entry, scores)[entry]
 
@@ -138,7 +156,7 @@ class Index:
             on_pivot = self._postings[cursors] == targets
             scores = np.add.reduceat(self._scores.take(cursors, mode="clip") * on_pivot, heads)
             inside = pivots < BLOCK_ENTRIES
-            found.append((lanes[heads][inside], pivots[inside], scores[inside]))
+            found.append((lanes[heads][inside], pivots[inside], scores[inside].round(_DIGITS)))
             cursors += on_pivot
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -21,17 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfscope.llm.batches import cuts, offsets_of, ranges
-from shelfscope.llm.bm25 import Index
-from shelfscope.llm.documents import WORD, keyed_rows, keyed_texts, once_per_row
+from shelfscope.llm.batches import Batches, cuts, numbers, offsets_of, ranges, text_slices
+from shelfscope.llm.bm25 import Collection, Index
+from shelfscope.llm.documents import WORD, keyed_rows, keyed_texts, once_per_row, with_findings
 from shelfscope.llm.words import BARE, Words, ngram_hashes
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.scratch import materialize
+from shelfscope.plans.scratch import materialize, materialize_measuring
 
 STRIDE = 32
 
 # The first word and the score of each passage that retrieves an item.
 _Hits = list[tuple[int, float]]
+_POSTINGS = "share long, term long, frequency long, opens_entry boolean"
 _LEAKS = pa.list_(
     pa.struct(
         {
@@ -78,26 +79,26 @@ def find_leaks(
     """Each row with its ``leaks``: ``(item_id, score, question_overlap, answer_overlap)``, by id.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. They are split into indexes of about
-    ``index_bytes`` of text, which are built and searched one after the other. A null or empty
-    text has no leaks, and a text of any length is searched whole. A part without words has a null
-    overlap, an item without words is never found, and a repeated item is reported once.
+    ``index_bytes`` of text, which are built and searched in turn. All of them use the statistics
+    of the whole benchmark, so the split changes no leak and no score.
+
+    A null or empty text has no leaks, a text of any length is searched whole, and each of repeated
+    rows has the same leaks. A part without words has a null overlap, an item without words is never
+    found, and a repeated item is reported once. Without items nothing leaks, and an empty table of
+    documents gives an empty table.
     """
     items = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").distinct()
     size = F.expr("sum(octet_length(concat_ws(' ', question, answer)) + 16)")
     indexes = math.ceil((items.agg(size).first()[0] or 1) / index_bytes)
-
-    def search(number: int) -> Column:
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number).toArrow()
-        return _search(_Benchmark(share.sort_by("item_id"), rule))
-
     if indexes == 1:
-        return docs.withColumn("leaks", F.sort_array(search(0)))
+        leaks = _search(_Benchmark(items.toArrow(), rule))
+        return docs.withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
     found = union_all(
-        materialize(keyed_texts(docs).select("key", F.explode(search(number))), "leaks")
-        for number in range(indexes)
+        materialize(keyed_texts(docs).select("key", F.explode(_search(share))), "leaks")
+        for share in _shares(items, indexes, rule)
     )
     leaks = found.groupBy("key").agg(F.expr("sort_array(collect_set(col)) AS leaks"))
-    joined = keyed_rows(docs.drop("leaks")).join(leaks, "key", "left")
+    joined = with_findings(keyed_rows(docs.drop("leaks")), leaks)
     return joined.selectExpr("row.*", "coalesce(leaks, array()) AS leaks")
 
 
@@ -107,6 +108,59 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return searched.where("size(leaks) = 0").select("document.*")
 
 
+def _shares(items: DataFrame, count: int, rule: LeakRule) -> Iterator[_Benchmark]:
+    """One index after the other, each fetching the statistics of its own terms only."""
+    share = F.pmod(F.xxhash64(*items.columns), F.lit(count))
+    items = materialize(items.withColumn("share", share), "items")
+    postings, totals = materialize_measuring(
+        items.mapInArrow(partial(_postings, rule=rule), _POSTINGS),
+        "postings",
+        "array(count_if(opens_entry), sum(frequency))",
+    )
+    holders = postings.groupBy("term").agg(F.expr("count(*) df"), F.expr("collect_set(share) at"))
+    holders = materialize(holders, "holders")
+    for number in range(count):
+        own = holders.where(F.array_contains("at", number)).select("term", "df").toArrow()
+        in_order = numbers(own["df"])[np.argsort(numbers(own["term"]).view(np.uint64))]
+        held = items.where(F.col("share") == number).toArrow()
+        yield _Benchmark(held, rule, Collection(*totals, in_order))
+
+
+def _postings(batches: Batches, rule: LeakRule) -> Batches:
+    """One row for each distinct term of each entry."""
+    for items in text_slices(batches, "question"):
+        item_of, entries, hashes = _entries(_parts(items), rule)
+        pairs = np.column_stack([entries, hashes.view(np.int64)])
+        pairs, frequency = np.unique(pairs, axis=0, return_counts=True)
+        share = items["share"].take(item_of[pairs[:, 0]])
+        opens_entry = np.diff(pairs[:, 0], prepend=-1) > 0
+        counted = {"term": pairs[:, 1], "frequency": frequency, "opens_entry": opens_entry}
+        yield pa.record_batch({"share": share, **counted})
+
+
+def _parts(items: pa.Table | pa.RecordBatch) -> Words:
+    """Part ``2 i`` is item ``i``'s question, ``2 i + 1`` its answer."""
+    pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
+    return Words(pa.array([part for pair in pairs for part in pair], pa.string()), BARE)
+
+
+def _entries(parts: Words, rule: LeakRule) -> tuple[np.ndarray, ...]:
+    """The item of each entry, and the entry and hash of each indexed word.
+
+    Telling parts are indexed each by itself, and an item without one as a whole.
+    """
+    lengths = np.where(parts.counts >= rule.telling_words, parts.counts, 0).reshape(-1, 2)
+    untelling = ~lengths.any(axis=1)
+    lengths[untelling, 0] = parts.counts.reshape(-1, 2).sum(axis=1)[untelling]
+    lengths = lengths.ravel()
+    pieces = -(-lengths // STRIDE)
+    part = np.repeat(np.arange(len(lengths)), lengths)
+    indexed = ranges(parts.bounds[:-1], lengths)
+    piece = (indexed - parts.bounds[part]) * pieces[part] // lengths[part]
+    item_of = np.repeat(np.arange(len(lengths)) // 2, pieces)
+    return item_of, offsets_of(pieces)[part] + piece, parts.hashes[indexed]
+
+
 def _search(benchmark: _Benchmark) -> Column:
     def search(texts: pa.Array) -> pa.Array:
         return pa.array([row for cut in cuts(texts) for row in benchmark.leaks(texts[cut])], _LEAKS)
@@ -115,31 +169,19 @@ def _search(benchmark: _Benchmark) -> Column:
 
 
 class _Benchmark:
-    """Indexed test items. Part ``2 i`` is item ``i``'s question, ``2 i + 1`` its answer."""
+    """Indexed test items: all of them, or a share of a larger ``collection``."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, collection: Collection | None = None):
+        items = items.sort_by("item_id")
         self._rule = rule
         self._ids = items["item_id"].to_pylist()
-        pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
-        parts = Words(pa.array([part for pair in pairs for part in pair], pa.string()), BARE)
+        parts = _parts(items)
         self._bounds = parts.bounds
         # A part that is shorter than a run is one run of its own length.
         run_lengths = set(np.clip(parts.counts, 1, rule.run_words).tolist())
         self._runs = {length: ngram_hashes(parts.hashes, length) for length in run_lengths}
-
-        # Telling parts are indexed each by itself, and an item without one as a whole.
-        lengths = np.where(parts.counts >= rule.telling_words, parts.counts, 0).reshape(-1, 2)
-        untelling = ~lengths.any(axis=1)
-        lengths[untelling, 0] = parts.counts.reshape(-1, 2).sum(axis=1)[untelling]
-        lengths = lengths.ravel()
-        pieces = -(-lengths // STRIDE)
-        part = np.repeat(np.arange(len(lengths)), lengths)
-        indexed = ranges(parts.bounds[:-1], lengths)
-        piece = (indexed - parts.bounds[part]) * pieces[part] // lengths[part]
-        self._item_of = np.repeat(np.arange(len(lengths)) // 2, pieces)
-        entries = offsets_of(pieces)[part] + piece
-        hashes = parts.hashes[indexed]
-        self._index = Index(entries, hashes, rule.min_score) if len(hashes) else None
+        self._item_of, entries, hashes = _entries(parts, rule)
+        self._index = Index(entries, hashes, rule.min_score, collection) if len(hashes) else None
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         words = Words(texts, BARE)

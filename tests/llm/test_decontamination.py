@@ -1,7 +1,9 @@
 """The test items here are made up."""
 
 import math
+import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from shelfscope.llm import bm25
 from shelfscope.llm.decontamination import completion_items, drop_contaminated, find_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import frame, physical_plan, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -83,6 +85,50 @@ def test_copies_are_found_anywhere_and_shuffled_words_are_not(spark, index_bytes
     ]
 
 
+def leaks_by_brute_force(texts, items):
+    """Score every passage against every part, each of which is one telling entry."""
+    entries = [Counter(part) for _, *parts in items for part in parts]
+    holders = Counter(word for entry in entries for word in entry)
+    mean = sum(entry.total() for entry in entries) / len(entries)
+
+    def share(passage, part):
+        damping = 1.2 * (0.25 + 0.75 * len(part) / mean)
+        rarity = {w: math.log((len(entries) + 1) / (holders[w] + 0.5)) for w in part}
+        scores = {w: rarity[w] * n / (n + damping) for w, n in Counter(part).items()}
+        return sum(score for w, score in scores.items() if w in passage) / sum(scores.values())
+
+    def overlap(part, runs):
+        shared = [at for at in range(len(part) - 3) if part[at : at + 4] in runs]
+        return len({at + step for at in shared for step in range(4)}) / len(part)
+
+    for (doc_id, words), (item_id, *parts) in product(texts, items):
+        passages = {at: set(words[at : at + 64]) for at in range(0, len(words), 32)}
+        scored = [(at, share(passage, part)) for at, passage in passages.items() for part in parts]
+        hits, reach = [hit for hit in scored if hit[1] >= 0.6], sum(map(len, parts))
+        near = {n for at, _ in hits for n in range(max(at - reach, 0), at + 64 + reach)}
+        overlaps = [overlap(part, [words[at : at + 4] for at in near]) for part in parts]
+        if max(overlaps) >= 0.6:
+            yield doc_id, item_id, max(score for _, score in hits), *overlaps
+
+
+def test_partial_copies_score_as_by_brute_force_however_the_items_are_split(spark):
+    chance = random.Random(0)
+    items = [(n, prose(n, chance.randint(16, 32)), prose(-n, 9)) for n in range(1, 41)]
+    copies = [asked[: round(len(asked) * chance.uniform(0.5, 0.75))] for _, asked, _ in items * 4]
+    texts = [(n, prose(f"a{n}", n) + copy + prose(f"z{n}", 9)) for n, copy in enumerate(copies)]
+    expected = list(leaks_by_brute_force(texts, items))
+    assert len(texts) / 4 < len(expected) < 3 * len(texts) / 4
+
+    docs = documents(spark, [(n, " ".join(words)) for n, words in texts])
+    benchmark = frame(spark, ITEMS, [(n, *map(" ".join, parts)) for n, *parts in items])
+    whole, split = (
+        rows_of(find_leaks(docs, benchmark, index_bytes=size).selectExpr("doc_id", "inline(leaks)"))
+        for size in (10**6, 2500)
+    )
+    assert whole == split
+    assert_same_rows(whole, expected)
+
+
 def test_clean_and_odd_rows_stay_unchanged(spark):
     item = " ".join(prose(1, 20))
     benchmark = frame(spark, "item_id long, text string", [(1, item), (2, None), (3, " ")])
