@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from shelfscope.llm.batches import Batches, text_slices
-from shelfscope.llm.templates import Template
+from shelfscope.llm.templates import Excerpt, Template
 from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.ordering import number_rows
 from shelfscope.plans.scratch import materialize_counting
 
 TURNS_PER_PART = 1024
+# A part can also look up so many turns on either side of it, and at either end of its conversation.
+CONTEXT_TURNS = 2
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
@@ -51,7 +53,7 @@ class ChatFormat:
     constants: Mapping[str, Any] = field(default_factory=dict)
 
     def compile(self) -> Template:
-        if not all(re.match(r"[^\;0-9a-f]", control) for control in self.control_strings):
+        if not all(re.match(r"[^\\;0-9a-f]", control) for control in self.control_strings):
             raise ValueError("a control string may not be empty or begin like part of an escape")
         starts = [
             re.escape(control[:length]) + (r"\Z" if length < len(control) else "")
@@ -102,9 +104,13 @@ def format_conversations(
 
     ``loss_spans`` are the ``(start, end)`` characters of the template's generation blocks. A
     conversation of more than ``turns_per_part`` rows is rendered by several tasks, in consecutive
-    parts; no text is ever cut. Null roles and texts are empty. Rows without a turn come last, equal
-    turns go by role and text, and a repeated row is said twice. Rows without an id form one
-    conversation. Other columns are ignored.
+    parts that join to exactly its whole text and mask. For that, the template may loop over
+    ``messages`` once, and look up only turns within ``CONTEXT_TURNS`` of the current one or of
+    either end; otherwise such a conversation fails the job.
+
+    Null roles and texts are empty. Rows without a turn come last, equal turns go by role and text,
+    and a repeated row is said twice. Rows without an id form one conversation. Other columns are
+    ignored, and an empty table gives an empty table.
     """
     return _render(union_all(_whole_and_split(turns, turns_per_part)), chat_format)
 
@@ -125,7 +131,11 @@ def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
 
 
 def _whole_and_split(turns: DataFrame, turns_per_part: int) -> list[DataFrame]:
-    """``(conv_id, message, part)`` rows of the short conversations and, if any, of the long."""
+    """The short conversations and, if any, the long, as one row for each part.
+
+    A part has its ``messages``. That of a long conversation also has their ``places`` and its
+    ``extent``: where its own turns start and end, and how many the conversation has.
+    """
     messages = turns.selectExpr(
         "struct(bigint(conv_id) AS conv_id) AS key",
         "struct(turn IS NULL AS unnumbered, turn, "
@@ -133,31 +143,54 @@ def _whole_and_split(turns: DataFrame, turns_per_part: int) -> list[DataFrame]:
     )
     lengths = messages.groupBy("key").count()
     long, count = materialize_counting(lengths.where(F.col("count") > turns_per_part), "long")
+    short = lookup(messages, long, "key", "left_anti") if count else messages
+    whole = short.groupBy("key.conv_id", F.expr("0L AS part")).agg(
+        F.expr("sort_array(collect_list(message)) AS messages")
+    )
     if not count:
-        return [messages.selectExpr("key.*", "message", "0L AS part")]
-    numbered = number_rows(lookup(messages, long, "key", "left_semi"), ["key", "message"], "n")
-    firsts = numbered.groupBy("key").agg(F.min("n").alias("first"))
-    part = f"(n - first) div {turns_per_part} AS part"
-    return [
-        lookup(messages, long, "key", "left_anti").selectExpr("key.*", "message", "0L AS part"),
-        lookup(numbered, firsts, "key").selectExpr("key.*", "message", part),
-    ]
+        return [whole]
+    return [whole, _in_parts(lookup(messages, long, "key", "left_semi"), turns_per_part)]
+
+
+def _in_parts(messages: DataFrame, size: int) -> DataFrame:
+    numbered = number_rows(messages, ["key", "message"], "n")
+    extents = numbered.groupBy("key").agg(F.min("n").alias("first"), F.count("*").alias("turns"))
+    is_at_an_end = f"least(place, turns - 1 - place) < {CONTEXT_TURNS}"
+    reach = f"IF({is_at_an_end}, turns, {CONTEXT_TURNS}) AS reach"
+    parts = f"greatest(place - reach, 0) div {size}, least(place + reach, turns - 1) div {size}"
+    own = f"part * {size}, least((part + 1) * {size}, max(turns))"
+    return (
+        lookup(numbered, extents, "key")
+        .selectExpr("key.*", "message", "turns", "n - first AS place", reach)
+        .withColumn("part", F.expr(f"explode(sequence({parts}))"))
+        .groupBy("conv_id", "part")
+        .agg(
+            F.expr("sort_array(collect_list(message)) AS messages"),
+            F.expr("sort_array(collect_list(place)) AS places"),
+            F.expr(f"array({own}, max(turns)) AS extent"),
+        )
+    )
 
 
-def _render(messages: DataFrame, chat_format: ChatFormat) -> DataFrame:
+def _render(parts: DataFrame, chat_format: ChatFormat) -> DataFrame:
     template = chat_format.compile()
 
-    def render(conversations: pa.Array) -> pa.Array:
-        renderings = (template.render(messages=said.as_py()) for said in conversations)
+    def render(column: pa.Array) -> pa.Array:
+        renderings = (template.render(messages=_messages(**part.as_py())) for part in column)
         return pa.array([(each.text(), each.generated) for each in renderings], _RENDERED)
 
-    rendered = F.arrow_udf(render, from_arrow_type(_RENDERED))("messages")
-    return (
-        messages.groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
-        .select("conv_id", "part", rendered.alias("rendered"))
-        .select("conv_id", "part", "rendered.*")
-    )
+    content = F.struct(*parts.drop("conv_id", "part").columns)
+    rendered = F.arrow_udf(render, from_arrow_type(_RENDERED))(content).alias("rendered")
+    return parts.select("conv_id", "part", rendered).select("conv_id", "part", "rendered.*")
+
+
+def _messages(
+    messages: list[dict], places: list[int] | None = None, extent: list[int] | None = None
+) -> list[dict] | Excerpt:
+    if extent is None:
+        return messages
+    start, end, turns = extent
+    return Excerpt(turns, range(start, end), dict(zip(places, messages)))
 
 
 def _read_back(batches: Batches) -> Batches:

@@ -11,7 +11,7 @@ Inside a loop, ``loop`` has ``index``, ``index0``, ``first``, ``last`` and ``len
 
 Templates are sandboxed: a dot only looks up a key, nothing but the listed filters can be called,
 and loops run only over given lists. What the template itself spells is trusted; everything that
-comes from data is escaped on its way out.
+comes from data is escaped on its way out, once, whatever filters it has passed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import Any
+from functools import partial
+from itertools import groupby
+from typing import Any, NoReturn
 
 _STRING = r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'"""
 _TAG = re.compile(
@@ -47,6 +49,40 @@ class Trusted(str):
     """Text that is written as it is."""
 
 
+class _Joined(str):
+    """Text made of trusted ``pieces`` and of data, which stay apart until it is written."""
+
+    pieces: tuple[str, ...]
+
+
+@dataclass(frozen=True, eq=False)
+class Excerpt:
+    """A stretch of a list that is too long for one task.
+
+    Rendering its stretches one by one gives the text of the whole list: a loop takes the ``own``
+    places, the first stretch writes what precedes that loop, and the last what follows it. Beyond
+    its own, a stretch holds some ``items`` for looking up. A template that needs more, or loops
+    over the list twice, fails rather than give another text.
+    """
+
+    length: int
+    own: range
+    items: Mapping[int, Any]
+
+    def __len__(self) -> int:
+        return self.length
+
+    def __getitem__(self, place: int) -> Any:
+        if place % self.length not in self.items:
+            raise TemplateError(f"item {place} lies outside this part of a long list")
+        return self.items[place % self.length]
+
+    def _refuse(self, *_: Any) -> NoReturn:
+        raise TemplateError("the template needs the whole of a list that is rendered in parts")
+
+    __iter__ = __repr__ = __eq__ = __add__ = _refuse
+
+
 @dataclass(frozen=True)
 class Node:
     """A node of the syntax tree: its ``kind``, a constant or name as ``value``, and its parts."""
@@ -63,6 +99,10 @@ class Rendering:
     pieces: list[str] = field(default_factory=list)
     length: int = 0
     generated: list[tuple[int, int]] = field(default_factory=list)
+    is_muted: bool = False
+    """Whether what is being rendered belongs to another stretch of an :class:`Excerpt`."""
+
+    has_looped: bool = False
 
     def text(self) -> str:
         return "".join(self.pieces)
@@ -90,7 +130,8 @@ class Template:
 
     def render(self, **values: Any) -> Rendering:
         """Names and keys that do not exist are ``none``, which is written as nothing."""
-        rendering = Rendering()
+        excerpts = [value for value in values.values() if isinstance(value, Excerpt)]
+        rendering = Rendering(is_muted=any(excerpt.own.start for excerpt in excerpts))
         self._run(values, rendering)
         return rendering
 
@@ -254,26 +295,46 @@ def _branches(tag: _Tag, items: Iterator[Node | _Tag]) -> Node:
     return Node("if", parts=(test, body, otherwise))
 
 
-def _functions(escape: Callable[[str], str]) -> dict[str, Callable[..., Any]]:
-    """All that a template can do with a value."""
+def _pieces(value: Any) -> tuple[str, ...]:
+    if isinstance(value, _Joined):
+        return value.pieces
+    return () if value is None else (value if isinstance(value, str) else str(value),)
+
+
+def _join(*values: Any) -> _Joined:
+    pieces = tuple(piece for value in values for piece in _pieces(value) if piece)
+    joined = _Joined("".join(pieces))
+    joined.pieces = pieces
+    return joined
+
 
-    def plain(value: Any) -> str:
-        return "" if value is None else str(value)
+def _recased(first: Callable[[str], str], others: Callable[[str], str], value: Any) -> _Joined:
+    pieces = enumerate(_join(value).pieces)
+    return _join(*(type(piece)((others if place else first)(piece)) for place, piece in pieces))
 
-    def written(value: Any) -> Trusted:
-        return value if isinstance(value, Trusted) else Trusted(escape(plain(value)))
 
-    def join(left: Any, right: Any) -> str:
-        if isinstance(left, Trusted) or isinstance(right, Trusted):
-            return Trusted(written(left) + written(right))
-        return plain(left) + plain(right)
+def _trimmed(value: Any) -> _Joined:
+    text, kept = _join(value), []
+    start, end = len(text) - len(text.lstrip()), len(text.rstrip())
+    for piece in text.pieces:
+        kept.append(type(piece)(piece[max(start, 0) : max(end, 0)]))
+        start, end = start - len(piece), end - len(piece)
+    return _join(*kept)
+
+
+def _functions(escape: Callable[[str], str]) -> dict[str, Callable[..., Any]]:
+    """All that a template can do with a value."""
+
+    def written(value: Any) -> str:
+        runs = groupby(_pieces(value), lambda piece: isinstance(piece, Trusted))
+        return "".join((str if is_trusted else escape)("".join(run)) for is_trusted, run in runs)
 
     def add(left: Any, right: Any) -> Any:
         is_text = isinstance(left, str) or isinstance(right, str)
-        return join(left, right) if is_text else left + right
+        return _join(left, right) if is_text else left + right
 
     def item(holder: Any, key: Any) -> Any:
-        if isinstance(holder, list | str) and isinstance(key, int):
+        if isinstance(holder, list | str | Excerpt) and isinstance(key, int):
             return holder[key] if -len(holder) <= key < len(holder) else None
         return holder.get(key) if isinstance(holder, dict) else None
 
@@ -281,7 +342,7 @@ def _functions(escape: Callable[[str], str]) -> dict[str, Callable[..., Any]]:
         "write": written,
         "[]": item,
         "list": lambda *items: list(items),
-        "~": join,
+        "~": _join,
         "+": add,
         "-": operator.sub,
         "%": lambda left, right: operator.index(left) % right,
@@ -295,10 +356,10 @@ def _functions(escape: Callable[[str], str]) -> dict[str, Callable[..., Any]]:
         "not in": lambda value, holder: value not in (holder or ()),
         "not": operator.not_,
         "|length": lambda value: len(value or ()),
-        "|trim": lambda value: plain(value).strip(),
-        "|lower": lambda value: plain(value).lower(),
-        "|upper": lambda value: plain(value).upper(),
-        "|capitalize": lambda value: plain(value).capitalize(),
+        "|trim": _trimmed,
+        "|lower": partial(_recased, str.lower, str.lower),
+        "|upper": partial(_recased, str.upper, str.upper),
+        "|capitalize": partial(_recased, str.capitalize, str.lower),
     }
 
 
@@ -343,8 +404,9 @@ def _generate(node: Node, functions: Mapping[str, Callable]) -> Closure:
     function = functions[value if node.kind == "call" else "write"]
 
     def write(scope: dict[str, Any], out: Rendering) -> None:
-        out.pieces.append(function(parts[0](scope, out)) if parts else value)
-        out.length += len(out.pieces[-1])
+        if not out.is_muted:
+            out.pieces.append(function(parts[0](scope, out)) if parts else value)
+            out.length += len(out.pieces[-1])
 
     def block(scope: dict[str, Any], out: Rendering) -> None:
         for part in parts:
@@ -352,15 +414,24 @@ def _generate(node: Node, functions: Mapping[str, Callable]) -> Closure:
 
     def loop(scope: dict[str, Any], out: Rendering) -> None:
         items = parts[0](scope, out) or ()
-        for index, item in enumerate(items, 1):
-            place = {"index": index, "index0": index - 1, "length": len(items)}
-            place |= {"first": index == 1, "last": index == len(items)}
+        is_excerpt = isinstance(items, Excerpt)
+        if is_excerpt:
+            if out.has_looped:
+                raise TemplateError("a list that is rendered in parts can be looped over only once")
+            out.has_looped, out.is_muted = True, False
+        placed = ((index, items[index]) for index in items.own) if is_excerpt else enumerate(items)
+        for index, item in placed:
+            place = {"index": index + 1, "index0": index, "length": len(items)}
+            place |= {"first": index == 0, "last": index + 1 == len(items)}
             parts[1](scope | {"loop": place, value: item}, out)
+        if is_excerpt:
+            out.is_muted = items.own.stop < len(items)
 
     def generation(scope: dict[str, Any], out: Rendering) -> None:
-        start, outside = out.length, len(out.generated)
+        start, outside, was_muted = out.length, len(out.generated), out.is_muted
         parts[0](scope, out)
-        out.generated[outside:] = [(start, out.length)]
+        if not was_muted or out.length > start:
+            out.generated[outside:] = [(start, out.length)]
 
     return {
         "constant": lambda scope, out: value,

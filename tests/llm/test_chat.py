@@ -6,8 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfscope.llm.chat import TAGGED_TURNS, audit_formatting, format_conversations, unescape
-from shelfscope.llm.templates import Node, Template, TemplateError
+from shelfscope.llm.chat import (
+    TAGGED_TURNS,
+    ChatFormat,
+    audit_formatting,
+    format_conversations,
+    unescape,
+)
+from shelfscope.llm.templates import Excerpt, Node, Template, TemplateError
 from tests.support import frame, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string, part string, message string"
@@ -98,6 +104,52 @@ def test_only_the_number_of_rows_splits_a_conversation(spark):
     assert sizes == [(1, 0, 3), (2, 0, 3), (2, 1, 3), (2, 2, 1)]
 
 
+def test_the_parts_of_a_long_conversation_join_to_its_whole_text_and_mask(spark):
+    framed = ChatFormat(
+        "<s>{{ messages[0].content }} {{ messages | length }}{% generation %}!{% endgeneration %}"
+        "{% for m in messages %}{{ '[' if loop.first }}{{ loop.index }}/{{ loop.length }} after "
+        "{{ messages[loop.index0 - 1].content }}{% generation %}{{ m.content }}{% endgeneration %}"
+        "{{ messages[loop.index + 1].role }}{{ ']' if loop.last }}{% endfor %}"
+        "{% generation %}</s>{% endgeneration %}{% if messages[-1].role == 'user' %}<a>{% endif %}",
+        control_strings=("<s>", "</s>", "<a>"),
+    )
+    rows = [(n // 23, n, ("user", "assistant")[n % 2], f"<s>{n}", None, None) for n in range(26)]
+
+    def joined(turns_per_part):
+        parts = rows_of(format_conversations(frame(spark, TURNS, rows), framed, turns_per_part))
+        return len(parts), [
+            (conv_id, letter, any(start <= at < end for start, end in spans))
+            for conv_id, _, text, spans in parts
+            for at, letter in enumerate(text)
+        ]
+
+    (several, split), (two, whole) = joined(5), joined(1024)
+    assert (several, two) == (6, 2) and split == whole
+
+
+@pytest.mark.parametrize(
+    "source", ["{{ xs[5] }}", "{{ 'a' in xs }}", "{{ xs }}", "{% for x in xs %}{% endfor %}" * 2]
+)
+def test_a_template_that_needs_more_than_a_part_fails(source):
+    with pytest.raises(TemplateError):
+        Template(source).render(xs=Excerpt(9, range(2), {0: "a", 1: "b", 8: "z"}))
+
+
+@pytest.mark.parametrize("name", ["trim", "lower", "upper", "capitalize"])
+def test_filters_keep_markup_and_escape_data_once(name):
+    template = ChatFormat(f"{{{{ (' ' ~ x ~ '<|>' ~ x ~ ' ') | {name} }}}}", ("<|>",)).compile()
+    data = " \\ Ab <|> "
+    text = template.render(x=data).text()
+    expected = getattr(f" {data}<|>{data} ", name.replace("trim", "strip"))()
+    assert text.count("<|>") == 1 and unescape(text) == expected
+
+
+@pytest.mark.parametrize("control", ["", "\\end", ";", "face"])
+def test_control_strings_that_an_escape_could_spell_are_refused(control):
+    with pytest.raises(ValueError, match="control string"):
+        ChatFormat("", (control,)).compile()
+
+
 def test_the_standard_format_and_an_empty_table(spark):
     turns = frame(spark, TURNS, [(1, 0, "assistant", "a<b </turn>", None, None)])
     [row] = format_conversations(turns).collect()
