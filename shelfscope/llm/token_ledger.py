@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.plans.joins import KeyFilter
 from shelfscope.plans.scratch import materialize, scratch_scope, write_table
 from shelfscope.sources.files import Folder, unique_name
 from shelfscope.sources.tables import empty_table
@@ -50,7 +51,7 @@ class TokenLedger:
         revises one. Of several rows for one document and tokenizer the largest counts, once. Null
         is a source, language or tokenizer like any other, and null tokens are 0. Each row without
         an id is a document that can never be revised or deleted. Other columns, and deleted ids
-        that are unknown, are ignored.
+        that are unknown, are ignored. An empty batch changes no total.
         """
         state = self._state()
         if batch_id in state["batches"]:
@@ -63,6 +64,7 @@ class TokenLedger:
                 nothing if deleted is None else deleted,
             )
             journal, totals = unique_name("journal"), unique_name("totals")
+            entries = entries.sortWithinPartitions("doc_id")
             changes = write_table(entries, self._folder.path(journal)).selectExpr(
                 *GROUP, "sign AS documents", "sign * tokens AS tokens"
             )
@@ -84,7 +86,7 @@ class TokenLedger:
     def compact(self) -> None:
         """Fold the journal into one table of current counts; the old tables stay on disk."""
         state, journal = self._state(), unique_name("journal")
-        write_table(_net(self._journal(state)), self._folder.path(journal))
+        write_table(_net(self._journal(state)).orderBy("doc_id"), self._folder.path(journal))
         self._publish(state, journal=[journal])
 
     def _state(self) -> dict:
@@ -116,6 +118,8 @@ def _entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -> DataF
         "counts",
     )
     gone = materialize(deleted.select("doc_id").distinct(), "deleted")
+    touched = materialize(new.select("doc_id").union(gone).distinct(), "touched")
+    journal = materialize(_entries_of(journal, touched), "earlier")
     outdated = journal.join(gone, "doc_id", "left_semi").unionByName(
         journal.join(gone, "doc_id", "left_anti")
         .alias("old")
@@ -128,6 +132,13 @@ def _entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -> DataF
     return _net(new.unionByName(outdated.withColumn("sign", -F.col("sign"))))
 
 
+def _entries_of(journal: DataFrame, documents: DataFrame) -> DataFrame:
+    """The journal's files are sorted by id, so a few ids, or a new range of them, skip most."""
+    lowest, highest = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
+    in_range = journal.where(F.col("doc_id").between(lowest, highest))
+    return KeyFilter(documents).having(in_range, "doc_id", salt=False)
+
+
 def _net(entries: DataFrame) -> DataFrame:
     summed = entries.groupBy("doc_id", *GROUP, "tokens").agg(F.sum("sign").alias("sign"))
     return summed.where("sign <> 0")

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 # How the byte-level vocabularies in rank files split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A longer word or stretch of white space can overflow that pattern's stack; it counts in pieces.
-MAX_RUN = 100_000
-_RUN = re.compile(r"\s+|\S+")
+# In a longer text, one run can overflow the stack on which that pattern's look-ahead backtracks.
+LONG_TEXT = 100_000
+_LOOK_AHEAD = r"|\s+(?!\S)"
+# The look-ahead ends a piece before the last of several blanks; to it, U+001C to U+001F are none.
+_BLANK = r"[^\S\x1c-\x1f]"
+_BEFORE_LAST_BLANK = re.compile(rf"(?<={_BLANK})(?={_BLANK}(?!{_BLANK}|\Z))")
 
 
 def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -26,7 +29,8 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     The file is a ``.tiktoken`` rank file, a ``tokenizers`` ``.json`` or a SentencePiece ``.model``.
     It is read here and sent with the tasks. ``tokenizer`` is its name and a digest of its content,
     so a changed vocabulary is a new version. Special tokens' strings are ordinary text. Null and
-    empty texts have no tokens, and a text of any length is counted whole.
+    empty texts have no tokens, and a text of any length is counted whole. A repeated row is
+    counted each time, other columns are ignored, and an empty table gives an empty table.
     """
     file = Path(vocabulary_file)
     if file.suffix not in _READERS:
@@ -36,8 +40,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens_in = read(content)
         for texts in columns:
-            counts = [sum(map(tokens_in, _pieces(text.as_py() or ""))) for text in texts]
-            yield pa.array(counts, pa.int64())
+            yield pa.array([tokens_in(text.as_py() or "") for text in texts], pa.int64())
 
     return docs.select(
         "doc_id",
@@ -48,24 +51,23 @@ def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     )
 
 
-def _pieces(text: str) -> Iterator[str]:
-    start = 0
-    for run in _RUN.finditer(text) if len(text) > MAX_RUN else ():
-        for cut in range(run.start() + MAX_RUN, run.end(), MAX_RUN):
-            yield text[start:cut]
-            start = cut
-    yield text[start:]
-
-
 def _read_ranks(content: bytes) -> Callable[[str], int]:
     import tiktoken
 
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    usual, plain = (
+        tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (SPLIT_PATTERN, SPLIT_PATTERN.replace(_LOOK_AHEAD, ""))
     )
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    def count(text: str) -> int:
+        if len(text) <= LONG_TEXT:
+            return len(usual.encode_ordinary(text))
+        # Cut where the look-ahead would, and the pattern gives the same pieces without it.
+        return sum(len(plain.encode_ordinary(part)) for part in _BEFORE_LAST_BLANK.split(text))
+
+    return count
 
 
 def _read_json(content: bytes) -> Callable[[str], int]:

@@ -1,12 +1,16 @@
 import os
+import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
+from shelfscope.llm import token_ledger
 from shelfscope.llm.token_ledger import TokenLedger
 from shelfscope.llm.tokenizing import count_tokens
 from shelfscope.sources.files import Folder
 from tests.llm.corpus import documents
-from tests.support import frame, rows_of
+from tests.support import changed_settings, frame, rows_of, rows_scanned
 
 COUNTS = "doc_id long, source string, lang string, tokenizer string, tokens long, sign string"
 
@@ -76,3 +80,27 @@ def test_an_endless_run_is_counted(spark):
     docs = documents(spark, [(1, " " * 1_200_000 + "x")])
     [row] = count_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").collect()
     assert row.tokens == 1_200_000 and row.tokenizer.startswith("byte_bpe_50k@")
+
+
+def test_a_long_text_without_white_space_counts_as_each_library_counts_it_whole(spark):
+    chance, folder = random.Random(0), os.environ["TOKENIZER_DIR"]
+    table = ",".join(chance.choices(["alpha", "12.5", "it's", "é", "beta"], k=110_000))
+    blanks = "".join(chance.choices([*"  \n\t\x1c\x85\u00a0a1.", "'s"], k=120_000))
+    docs = documents(spark, enumerate([table, blanks])).coalesce(1)
+    merges = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    pieces = SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    names = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
+    for name, library in zip(names, (merges, merges, pieces)):
+        expected = [(n, len(library.encode(text))) for n, text in enumerate([table, blanks])]
+        assert rows_of(count_tokens(docs, f"{folder}/{name}"), "doc_id", "tokens") == expected
+
+
+def test_a_small_batch_reads_only_part_of_the_journal(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    for crawl in range(3):
+        ids = range(1000 * crawl, 1000 * crawl + 1000)
+        ledger.commit(f"crawl {crawl}", counts(spark, *((n, "web", "en", "v1", 5) for n in ids)))
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        revised = frame(spark, "doc_id long", [(1500,), (1501,)])
+        earlier = token_ledger._entries_of(ledger._journal(ledger._state()), revised)
+        assert len(earlier.collect()) == 2 and rows_scanned(earlier, "sign") == 1000
