@@ -7,7 +7,8 @@
    documents share makes a million seeds, not a million squared.
 3. Seeds are extended word by word in both directions, on short excerpts of the two texts.
 4. A window that differs from the earliest occurrence may still equal a later one. Such windows
-   are seeded once more as anchors of full length, which makes the result exact.
+   are seeded once more as anchors of full length, which makes the result exact. A window so
+   periodic that it holds its anchor twice has no single alignment, and is seeded only that way.
 
 Words and runs of words are compared by 64-bit hashes.
 """
@@ -26,7 +27,7 @@ from shelfscope.llm.documents import having_keys, keyed_texts
 from shelfscope.llm.excision import cut_spans
 from shelfscope.llm.words import Words, ngram_hashes
 from shelfscope.plans.joins import lookup
-from shelfscope.plans.scratch import distil, materialize
+from shelfscope.plans.scratch import distil, materialize, scratch_path, scratch_scope, write_table
 
 # A source is fetched in blocks of so many words, each once, however many seeds point into it.
 BLOCK_WORDS = 256
@@ -45,7 +46,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20)
     Returns each row with its ``text`` cut, ``n_words`` before the cut and ``n_removed``. Repeats
     are judged on the input, and the words that stay keep their white space. Null and empty texts
     stay as they are, and a text of any length is searched whole. Rows with the same id do not
-    cut each other, and a row without an id neither cuts nor is cut.
+    cut each other, and a row without an id neither cuts nor is cut. An empty table stays empty.
     """
     cut = _with_cuts(docs.drop("n_words", "n_removed"), min_words, anchor_words)
     return cut.select("row.*", "cut.n_words", "cut.n_removed")
@@ -76,7 +77,7 @@ def find_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -
     spark = docs.sparkSession
 
     def repeats() -> DataFrame:
-        probes = distil(spark, lambda: _probes(texts, min_words, anchor_words), "probes")
+        probes, periodic = _seeds(texts, min_words, anchor_words)
         excerpts = materialize(_excerpts(texts, probes, min_words), "excerpts")
         sources = excerpts.where("seeds IS NULL").selectExpr(
             "source_key", "block", "start AS source_start", "text AS source_text"
@@ -85,8 +86,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -
         extended = materialize(
             paired.mapInArrow(partial(_extend, min_words=min_words), _EXTENDED), "extended"
         )
-        unmatched = extended.where("anchor IS NOT NULL")
-        reseeded = _with_earliest(unmatched.select("doc_id", "key", "anchor", "position"))
+        unmatched = extended.where("anchor IS NOT NULL").select(*periodic.columns)
+        reseeded = _with_earliest(unmatched.union(periodic))
         matches = extended.where("anchor IS NULL").unionByName(
             reseeded.withColumn("end", F.col("position") + min_words)
         )
@@ -97,11 +98,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -
 
 def _with_cuts(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Each ``row`` with its text cut, beside the ``cut`` that counts its words."""
-    spans = (
-        find_repeats(docs, min_words, anchor_words)
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
+    repeats = find_repeats(docs, min_words, anchor_words).withColumnRenamed("start", "position")
+    spans = _merged(repeats, ["key"]).groupBy("key").agg(F.expr("collect_list((start, end)) spans"))
     return cut_spans(docs, spans)
 
 
@@ -121,11 +119,21 @@ def _with_earliest(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _probes(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The seeds, bundled where they align one document with one block of a source alike."""
+def _seeds(texts: DataFrame, min_words: int, anchor_words: int) -> tuple[DataFrame, DataFrame]:
+    """The probes and the periodic windows. The table of all anchors lasts no longer than this."""
+    spark = texts.sparkSession
     winnow = partial(_winnow, min_words=min_words, anchor_words=anchor_words)
+    paths = scratch_path(spark, "probes"), scratch_path(spark, "periodic")
+    with scratch_scope(spark):
+        anchors = materialize(texts.mapInArrow(winnow, _ANCHORS), "anchors")
+        periodic = anchors.where("before IS NULL").drop("before", "after")
+        return tuple(map(write_table, (_probes(anchors.where("before >= 0")), periodic), paths))
+
+
+def _probes(anchors: DataFrame) -> DataFrame:
+    """The seeds, bundled where they align one document with one block of a source alike."""
     return (
-        _with_earliest(materialize(texts.mapInArrow(winnow, _ANCHORS), "anchors"))
+        _with_earliest(anchors)
         .where("key <> source_key OR shift <> 0")
         .groupBy(*_DIAGONAL, F.expr(f"(position + shift) div {BLOCK_WORDS} AS block"))
         .agg(
@@ -159,19 +167,28 @@ def _excerpts(texts: DataFrame, probes: DataFrame, min_words: int) -> DataFrame:
 
 def _maximal(matches: DataFrame) -> DataFrame:
     """Merge the matches that overlap on one diagonal."""
-    along = Window.partitionBy(*_DIAGONAL).orderBy("position", "end")
+    source_start = "start + shift AS source_start"
+    merged = _merged(matches, _DIAGONAL)
+    return merged.selectExpr("doc_id", "key", "start", "end", "source_id", source_start)
+
+
+def _merged(matches: DataFrame, groups: list[str]) -> DataFrame:
+    """``start`` and ``end`` of each group's ranges, once those that touch are joined."""
+    along = Window.partitionBy(*groups).orderBy("position", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
         matches.withColumn("opens", F.coalesce(F.col("position") > reached, F.lit(True)))
         .withColumn("start", F.max(F.when(F.col("opens"), F.col("position"))).over(along))
-        .groupBy(*_DIAGONAL, "start")
+        .groupBy(*groups, "start")
         .agg(F.max("end").alias("end"))
-        .selectExpr("doc_id", "key", "start", "end", "source_id", "start + shift AS source_start")
     )
 
 
 def _winnow(batches: Batches, min_words: int, anchor_words: int) -> Batches:
-    """Each anchor, and how far the windows that chose it reach before and after its position."""
+    """Each anchor, and how far the windows that chose it reach before and after its position.
+
+    A periodic window is its own anchor, without such a reach.
+    """
     low_half = np.uint64(2**32 - 1)
     for batch in text_slices(batches):
         words = Words(batch["text"])
@@ -179,22 +196,39 @@ def _winnow(batches: Batches, min_words: int, anchor_words: int) -> Batches:
         if not len(windows):
             continue
         grams = ngram_hashes(words.hashes, anchor_words)
-        ranked = grams & ~low_half | np.arange(len(grams), dtype=np.uint64)
-        lowest = _sliding_minimum(ranked, min_words - anchor_words + 1)
-        chosen = (lowest[windows] & low_half).view(np.int64)
+        places, width = np.arange(len(grams), dtype=np.uint64), min_words - anchor_words + 1
+        leftmost = _sliding_minimum(grams & ~low_half | places, width)[windows] & low_half
+        rightmost = ~_sliding_minimum((grams | low_half) - places, width)[windows] & low_half
+        is_periodic = leftmost != rightmost
+        if len(periodic := windows[is_periodic]):
+            whole = ngram_hashes(words.hashes, min_words)[periodic]
+            yield _anchors(batch, words, periodic, whole, *[pa.nulls(len(periodic))] * 2)
+        windows, chosen = windows[~is_periodic], leftmost[~is_periodic].view(np.int64)
         heads = run_heads(chosen)
-        anchors, last_windows = chosen[heads], windows[np.append(heads[1:], len(windows)) - 1]
-        rows = np.searchsorted(words.bounds, anchors, "right") - 1
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "key": batch["key"].take(rows),
-                "anchor": grams[anchors].view(np.int64),
-                "position": anchors - words.bounds[rows],
-                "before": (anchors - windows[heads]).astype(np.int32),
-                "after": (last_windows + min_words - anchors).astype(np.int32),
-            }
-        )
+        at, last_windows = chosen[heads], windows[np.append(heads, len(windows))[1:] - 1]
+        reach = at - windows[heads], last_windows + min_words - at
+        yield _anchors(batch, words, at, grams[at], *map(pa.array, reach))
+
+
+def _anchors(
+    batch: pa.RecordBatch,
+    words: Words,
+    at: np.ndarray,
+    hashes: np.ndarray,
+    before: pa.Array,
+    after: pa.Array,
+) -> pa.RecordBatch:
+    rows = np.searchsorted(words.bounds, at, "right") - 1
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "key": batch["key"].take(rows),
+            "anchor": hashes.view(np.int64),
+            "position": at - words.bounds[rows],
+            "before": before.cast(pa.int32()),
+            "after": after.cast(pa.int32()),
+        }
+    )
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -3,6 +3,8 @@ from collections import Counter
 
 import pytest
 
+from shelfscope.llm import substrings
+from shelfscope.llm.documents import keyed_texts
 from shelfscope.llm.substrings import find_repeats, remove_repeats
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of
@@ -49,6 +51,13 @@ def test_odd_rows_long_texts_and_a_passage_that_most_share(spark):
     assert {tuple(row[name] for name in CLASHING) for row in cut} == {CLASHING}
 
 
+def test_periodic_texts_need_no_probes(spark):
+    docs = documents(spark, [(1, "a " * 100_000), (2, "x y " + "a " * 100_000 + "b c " * 999)])
+    probes, _ = substrings._seeds(keyed_texts(docs), 50, 20)
+    assert probes.count() < 20
+    assert rows_of(remove_repeats(docs), "doc_id", "n_removed") == [(1, 0), (2, 100_000)]
+
+
 def test_a_repeat_is_reported_once_at_its_full_length(spark):
     passage = prose(1, 1000)
     rows = [(1, ["x", *passage]), (2, ["y", "y", *passage, "z"]), (3, passage[:49])]
