@@ -7,7 +7,8 @@
    tiles that fit one task.
 4. In a tile each set is hashed into a bitmap. The bits in which two bitmaps differ bound the
    overlap from above (Sandes, Teodoro and Melo, 2020), and only the pairs that survive have their
-   sorted arrays intersected.
+   sorted arrays intersected. Where a large band needs a grid of tiles, only the bitmaps are
+   copied to all of them; a set itself follows just to the tiles in which a pair of it survives.
 
 Groups need no pair of sets that are known to be connected, so a large group of near copies
 costs about one intersection per member. Shingles are compared by 64-bit hashes.
@@ -27,9 +28,19 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscope.graph.components import connected_components
-from shelfscope.llm.batches import Batches, lists, numbers, offsets_of, ranges, runs, text_slices
+from shelfscope.llm.batches import (
+    Batches,
+    list_offsets,
+    lists,
+    numbers,
+    offsets_of,
+    ranges,
+    runs,
+    text_slices,
+)
 from shelfscope.llm.documents import having_keys, keyed_rows, keyed_texts
 from shelfscope.llm.words import CASELESS, Words, ngram_hashes
 from shelfscope.plans.joins import lookup
@@ -45,6 +56,8 @@ _MEMBER_WEIGHT = 100
 _SHARED_PART = 32
 
 _SKETCHES = "doc_id long, key long, size long, counted long, fingerprint binary, lowest array<long>"
+_BY_SIZE = [("size", "ascending"), ("key", "ascending")]
+_SIGNATURES = "key long, size long, bitmap array<long>"
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()})
 
 
@@ -75,7 +88,8 @@ def similarity_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
     ``component_id`` is the smallest id that links lead to, and ``is_first`` marks the document
     that has it. A repeated row is repeated in the result. Rows without an id link like any other
-    and come last in their group. Texts of any length are compared whole.
+    and come last in their group. Texts of any length are compared whole, and an empty table gives
+    an empty table.
     """
 
     def groups() -> DataFrame:
@@ -126,7 +140,7 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> tuple[Dat
     """
     members, bands, texts = _prepare(docs, likeness)
     unsettled = bands.selectExpr("*", "key AS label", "true AS open")
-    links = _links(_grid_tiles(unsettled, likeness), texts, likeness, spanning=False)
+    links = _links(_promising_tiles(unsettled, texts, likeness), texts, likeness, spanning=False)
     return links.distinct(), members.select("doc_id", "set_key")
 
 
@@ -250,7 +264,10 @@ def _components(bands: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     largest = large.groupBy("band", "label").count().groupBy("band")
     largest = largest.agg(F.expr("max((count, label)).label AS largest"))
     unsettled = lookup(large, largest, "band").withColumn("open", F.expr("label <> largest"))
-    tiles = _grid_tiles(materialize(unsettled, "unsettled"), likeness)
+    unsettled, count = materialize_counting(unsettled, "unsettled", "open")
+    if not count:
+        return labels
+    tiles = _promising_tiles(unsettled, texts, likeness)
     more, count = materialize_counting(_links(tiles, texts, likeness, spanning=True), "links")
     return connect(links.union(more).drop("similarity")) if count else labels
 
@@ -289,17 +306,25 @@ def _grid_tiles(bands: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _promising_tiles(bands: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The :func:`_grid_tiles`, with only the sets whose bitmaps leave them a partner there."""
+    members = texts.join(bands, "key", "left_semi")
+    signatures = members.mapInArrow(partial(_sign, likeness=likeness), _SIGNATURES)
+    tiles = _grid_tiles(bands, likeness)
+    thin = partial(_thin_tiles, likeness=likeness, columns=tiles.columns)
+    thinned = _by_tile(tiles.join(signatures, "key")).mapInArrow(thin, tiles.schema)
+    return materialize(thinned, "tiles")
+
+
+def _by_tile(members: DataFrame) -> DataFrame:
+    tasks = shuffle_partitions(members.sparkSession)
+    return members.repartition(tasks, "tile").sortWithinPartitions("tile")
+
+
 def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness, spanning: bool) -> DataFrame:
     """The links inside the tiles. Sets travel as their texts, which are smaller."""
-    return (
-        tiles.join(texts, "key")
-        .repartition(shuffle_partitions(tiles.sparkSession), "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(
-            partial(_join_tiles, likeness=likeness, spanning=spanning),
-            "source long, target long, similarity double",
-        )
-    )
+    join = partial(_join_tiles, likeness=likeness, spanning=spanning)
+    return _by_tile(tiles.join(texts, "key")).mapInArrow(join, from_arrow_schema(_LINKS))
 
 
 def _shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -341,6 +366,28 @@ def _sketch(batches: Batches, likeness: Likeness) -> Batches:
         )
 
 
+def _sign(batches: Batches, likeness: Likeness) -> Batches:
+    """Each set's bitmap. Its width is a power of two, so it folds to that of a smaller set."""
+    for batch in text_slices(batches):
+        sizes, shingles = _shingle_sets(batch["text"], likeness.shingle_words)
+        widths = 2 ** np.frexp(sizes // 32)[1].astype(np.int64)
+        bitmaps = lists(widths, _flipped_bits(sizes, shingles, widths).view(np.int64))
+        yield pa.record_batch({"key": batch["key"], "size": sizes, "bitmap": bitmaps})
+
+
+def _thin_tiles(batches: Batches, likeness: Likeness, columns: list[str]) -> Batches:
+    for _, pieces in runs(batches, "tile"):
+        tile = pa.concat_batches(list(pieces)).sort_by(_BY_SIZE)
+        offsets = list_offsets(tile["bitmap"])
+        width = np.diff(offsets).min()
+        stacked = numbers(tile["bitmap"].flatten()).view(np.uint64).reshape(-1, width)
+        bitmaps = np.bitwise_xor.reduceat(stacked, offsets[:-1] // width)
+        kept = np.zeros(len(tile), bool)
+        for one, others in _possible_pairs(tile, bitmaps, numbers(tile["label"]), likeness):
+            kept[one] = kept[others] = True
+        yield tile.select(columns).filter(kept)
+
+
 def _join_tiles(batches: Batches, likeness: Likeness, spanning: bool) -> Batches:
     def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = lists(*_shingle_sets(batch["text"], likeness.shingle_words))
@@ -357,31 +404,20 @@ def _join_tiles(batches: Batches, likeness: Likeness, spanning: bool) -> Batches
 
 
 def _join_tile(tile: pa.RecordBatch, likeness: Likeness, spanning: bool) -> Iterator[dict]:
-    """Links from each indexed set to larger ones; if ``spanning``, only those that connect."""
+    """The links of a tile; if ``spanning``, only those that connect."""
     part, whole = likeness.ratio()
-    offsets, shingles = numbers(tile["shingles"].offsets), numbers(tile["shingles"].flatten())
-    sizes = np.diff(offsets).astype(np.int64)
-    order = np.lexsort((numbers(tile["key"]), sizes))
-    bitmaps = _bitmaps(sizes, shingles)[order]
-    sizes, starts = sizes[order], (offsets - offsets[0])[order]
-    keys, labels, indexed, sides = (
-        numbers(tile[name])[order] for name in ("key", "label", "indexed", "side")
-    )
-    beyond = np.searchsorted(sizes, sizes * whole // part, "right")
-
-    for one in np.flatnonzero(indexed):
-        others = np.arange(one + 1, beyond[one])
-        others = others[(sides[others] == -sides[one]) & (labels[others] != labels[one])]
-        if not len(others):
-            continue
-        totals = sizes[one] + sizes[others]
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
-        possible = (totals - differing) // 2 * (part + whole) >= totals * part
-        own = shingles[starts[one] : starts[one] + sizes[one]]
-        for other, total in zip(others[possible].tolist(), totals[possible].tolist()):
+    tile = tile.append_column("size", pa.array(np.diff(list_offsets(tile["shingles"]))))
+    tile = tile.sort_by(_BY_SIZE)
+    offsets, shingles = list_offsets(tile["shingles"]), numbers(tile["shingles"].flatten())
+    keys, labels = numbers(tile["key"]), numbers(tile["label"]).copy()
+    bitmaps = _bitmaps(np.diff(offsets), shingles)
+    for one, others in _possible_pairs(tile, bitmaps, labels, likeness):
+        own = shingles[offsets[one] : offsets[one + 1]]
+        for other in others.tolist():
             if labels[other] == labels[one]:
                 continue
-            theirs = shingles[starts[other] : starts[other] + sizes[other]]
+            theirs = shingles[offsets[other] : offsets[other + 1]]
+            total = len(own) + len(theirs)
             overlap = np.count_nonzero(theirs.take(theirs.searchsorted(own), mode="clip") == own)
             if overlap * (part + whole) >= total * part:
                 similarity = overlap / (total - overlap)
@@ -390,10 +426,34 @@ def _join_tile(tile: pa.RecordBatch, likeness: Likeness, spanning: bool) -> Iter
                     labels[labels == labels[other]] = labels[one]
 
 
+def _possible_pairs(
+    tile: pa.RecordBatch, bitmaps: np.ndarray, labels: np.ndarray, likeness: Likeness
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each indexed set of a sorted tile, with the larger ones that its bitmap does not rule out."""
+    part, whole = likeness.ratio()
+    sizes, sides = numbers(tile["size"]), numbers(tile["side"])
+    beyond = np.searchsorted(sizes, sizes * whole // part, "right")
+    for one in np.flatnonzero(numbers(tile["indexed"])):
+        others = np.arange(one + 1, beyond[one])
+        others = others[(sides[others] == -sides[one]) & (labels[others] != labels[one])]
+        if not len(others):
+            continue
+        totals = sizes[one] + sizes[others]
+        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
+        others = others[(totals - differing) // 2 * (part + whole) >= totals * part]
+        if len(others):
+            yield one, others
+
+
 def _bitmaps(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """The bitmaps of some sets, as rows of one width."""
+    widths = np.full(len(sizes), int(sizes.max()) // 32 + 1)
+    return _flipped_bits(sizes, shingles, widths).reshape(len(sizes), -1)
+
+
+def _flipped_bits(sizes: np.ndarray, shingles: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do."""
-    width = int(sizes.max()) // 32 + 1
-    bitmaps = np.zeros(len(sizes) * width, np.uint64)
-    cells = np.repeat(np.arange(len(sizes)) * width, sizes) + (shingles >> 6) % width
+    bitmaps = np.zeros(widths.sum(), np.uint64)
+    cells = np.repeat(offsets_of(widths)[:-1], sizes) + (shingles >> 6) % np.repeat(widths, sizes)
     np.bitwise_xor.at(bitmaps, cells, np.uint64(1) << (shingles & 63).view(np.uint64))
-    return bitmaps.reshape(len(sizes), width)
+    return bitmaps

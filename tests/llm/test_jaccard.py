@@ -65,6 +65,26 @@ def test_no_link_between_different_sets_is_lost(spark, as_if_large):
     assert {frozenset((a, b)): similarity for a, b, similarity in links.collect()} == expected
 
 
+def test_pages_of_one_template_reach_the_grid_only_as_bitmaps(spark, monkeypatch):
+    chance, template, sent, links = random.Random(0), prose(1, 400), [], jaccard._links
+
+    def page():
+        slots = {at: f"slot{at}{chance.choice('ab')}" for at in range(5, 400, 10)}
+        return " ".join(slots.get(at, word) for at, word in enumerate(template))
+
+    def counting(tiles, *arguments, **options):
+        sent.append(tiles.count())
+        return links(tiles, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    rows = [(n, page()) for n in range(300)]
+    rows.append((300, rows[0][1] + " more"))
+    found, _ = similar_pairs(documents(spark, rows), Likeness(tile_shingles=20_000))
+    pairs = combinations([shingles(text, 5) for _, text in rows], 2)
+    assert found.count() == sum(linked(*pair, 0.8) for pair in pairs) > 0
+    assert sum(sent) < 60
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     rows = [(3, "a b c d e"), (2, "a b c d"), (4, "a b c x y"), (None, "A B C D")]
     rows += [(5, "twice"), (5, "twice"), (5, "same id"), (6, None), (7, None), (None, "no id")]
