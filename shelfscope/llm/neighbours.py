@@ -6,7 +6,9 @@ near a boundary to several. A query reads the lists whose centres are at most so
 than its nearest few; that ratio is calibrated against brute force for the recall that is wanted.
 
 One more coordinate gives all vectors the same length (Bachrach and others, 2014), which turns the
-largest inner product into the smallest distance. Scores are computed on the original vectors.
+largest inner product into the smallest distance. Scores are computed on the original vectors. A
+few giants would squeeze all others into one spot that way, so vectors far longer than the rest have
+a list of their own, after those of the centres, which every query reads.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from shelfscope.sources.tables import empty_table
 PIECE_ROWS = 2048
 # Ratios are taken to a query's eighth nearest centre, whose distance varies less than the first's.
 YARDSTICK = 8
+# A giant is so many times as long as all vectors but the ``YARDSTICK`` lists' worth of longest.
+GIANT_FACTOR = 2
 
 _CANDIDATES = "query_id long, ids array<long>, scores array<double>"
 _NEIGHBOURS = "query_id: long, rank: int, vec_id: long, score: double"
@@ -59,7 +63,7 @@ class _Space:
     longest: float
 
     def of_vectors(self, column: pa.Array) -> np.ndarray:
-        scaled = _matrix(column, self.dimension) / self.longest
+        scaled = np.clip(_matrix(column, self.dimension) / self.longest, -1, 1)
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
     def of_queries(self, column: pa.Array) -> np.ndarray:
@@ -113,23 +117,31 @@ def nearest_neighbours(
 
 def build_index(vectors: DataFrame, layout: Layout = Layout()) -> VectorIndex | None:
     """Post every usable vector to its lists; None if there is no such vector."""
-    vectors = _usable(vectors)
-    length = "sqrt(aggregate(embedding, 0D, (total, part) -> total + double(part) * part))"
-    count, *shape = vectors.selectExpr("count(*)", "max(size(embedding))", f"max({length})").first()
+    length = F.expr("sqrt(aggregate(embedding, 0D, (total, part) -> total + double(part) * part))")
+    vectors = _usable(vectors).withColumn("length", length)
+    count, dimension, longest = vectors.selectExpr(
+        "count(*)", "max(size(embedding))", "max(length)"
+    ).first()
     if not count:
         return None
-    space = _Space(*shape)
-    sample = _sample(vectors, count, max(layout.sample_values // space.dimension, 1))
+    sample = _sample(vectors, count, max(layout.sample_values // dimension, 1))
     clusters = max(min(2 * math.isqrt(count), len(sample) // 8, layout.max_lists), 1)
-    graph = CentroidGraph.fit(space.of_vectors(sample["embedding"]), clusters)
+    lengths = numbers(sample["length"])
+    usual = np.quantile(lengths, max(1 - YARDSTICK / clusters, 0.5), method="lower")
+    if longest > GIANT_FACTOR * usual:
+        longest = float(lengths[lengths <= GIANT_FACTOR * usual].max())
+    space = _Space(dimension, longest)
+    points = space.of_vectors(sample["embedding"].filter(lengths <= longest))
+    graph = CentroidGraph.fit(points, clusters)
 
     def post(column: pa.Array) -> pa.Array:
         near = graph.near(space.of_vectors(column), layout.boundary_ratio)
         return _list_column(centres[: layout.replicas] for centres in near)
 
-    posted = vectors.withColumn("lists", F.arrow_udf(post, "array<long>")("embedding"))
-    posted = materialize(posted, "postings")
-    sizes = np.zeros((2, len(graph)), np.int64)
+    of_giants = F.when(F.col("length") > longest, F.array(F.lit(len(graph))))
+    homes = of_giants.otherwise(F.arrow_udf(post, "array<long>")("embedding"))
+    posted = materialize(vectors.withColumn("lists", homes).drop("length"), "postings")
+    sizes = np.zeros((2, len(graph) + 1), np.int64)
     entries = posted.select(F.posexplode("lists")).groupBy("col")
     for number, *counts in entries.agg(F.count("*"), F.expr("count_if(pos = 0)")).collect():
         sizes[:, number] = counts
@@ -156,7 +168,8 @@ def calibrate(
     found = index.vectors.join(F.broadcast(truth), "vec_id").dropDuplicates(["query_id", "vec_id"])
     distances = index.graph.distances(index.space.of_queries(sample["embedding"]))
     yardsticks = np.sort(distances)[:, :YARDSTICK][:, -1:]
-    ratios = dict(zip(sample["vec_id"].to_pylist(), distances / yardsticks))
+    with_giants = np.pad(distances / yardsticks, ((0, 0), (0, 1)))
+    ratios = dict(zip(sample["vec_id"].to_pylist(), with_giants))
     needed = [ratios[query][held].min() for query, held in found["query_id", "lists"].collect()]
     return math.sqrt(np.quantile(needed or [1], recall, method="higher")) * 1.0001
 
@@ -174,14 +187,15 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
 
     def route(column: pa.Array) -> pa.Array:
         points = space.of_queries(column)
-        return _list_column(map(enough, points, graph.near(points, ratio, YARDSTICK)))
+        near = map(enough, points, graph.near(points, ratio, YARDSTICK))
+        return _list_column(np.append(centres, len(graph)) for centres in near)
 
     routed = _usable(queries).withColumn("lists", F.arrow_udf(route, "array<long>")("embedding"))
     probes, postings = (
         rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
         for rows in (materialize(routed, "probes"), index.vectors)
     )
-    pieces = {"list": np.arange(len(graph)), "pieces": -(-index.list_sizes // PIECE_ROWS)}
+    pieces = {"list": np.arange(len(home_sizes)), "pieces": -(-index.list_sizes // PIECE_ROWS)}
     # One row per list, so no more than ``Layout.max_lists``.
     grid = F.broadcast(
         probes.groupBy("list")

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfscope.llm import neighbours
@@ -33,6 +34,27 @@ def test_recall_against_brute_force_with_uneven_lengths_and_a_hot_vector(spark,
     assert hits >= 0.9 * len(found)
 
 
+def test_a_giant_spoils_neither_the_lists_nor_the_recall_of_unseen_queries(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(60, 16))[random.integers(0, 60, 6000)]
+    points = (points + random.normal(0, 0.1, points.shape)).astype(np.float32)
+    points[1] *= 10_000
+    vectors = table(spark, enumerate(points.tolist()))
+    index = neighbours.build_index(vectors)
+    assert index.home_sizes[-1] < 10 and index.home_sizes.max() < 4 * index.home_sizes.mean()
+
+    ratio = neighbours.calibrate(index, vectors.where("vec_id % 20 = 0"), k=10, recall=0.96)
+    unseen = np.arange(7, 6000, 20)
+    asked = index.space.of_queries(pa.array(points[unseen].tolist()))
+    read = [index.list_sizes[near].sum() for near in index.graph.near(asked, ratio, nth=8)]
+    assert np.mean(read) < 6000 / 5
+    scores = points[unseen].astype(float) @ points.T
+    scores[np.arange(len(unseen)), unseen] = -np.inf
+    expected = {(n, best) for n, row in zip(unseen, scores) for best in np.argsort(-row)[:10]}
+    found = neighbours.search(index, vectors.where("vec_id % 20 = 7"), k=10, ratio=ratio)
+    assert len(expected & set(rows_of(found, "query_id", "vec_id"))) >= 0.9 * len(expected)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [3.0]), (3, [3.0]), (4, [3.0, 5.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
