@@ -114,7 +114,7 @@ def search(
     """``(query_id, rank, doc_id, score)``: each query's ``k`` best of the indexed ``docs``.
 
     ``queries`` has ``query_id`` and ``text``, and other columns are ignored. A query's terms count
-    once each, and rows with the same id, null too, are one query. Only scores above 0 are listed, so
+    once each, and rows with one id, null too, are one query. Only scores above 0 are listed, so
     null or empty texts and empty tables give no rows. Equal scores go by ``doc_id``, null last, and
     a repeated document is listed once. Queries are sent to the signatures in batches of about
     ``batch_cells`` terms and seeds, which changes no result.
@@ -143,7 +143,8 @@ def _postings(rows: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             found = Postings.of(batch["text"])
             others = batch.drop_columns("text").take(found.rows)
-            own = {"term": found.terms, "tf": found.frequencies, "length": found.lengths[found.rows]}
+            lengths = found.lengths[found.rows]
+            own = {"term": found.terms, "tf": found.frequencies, "length": lengths}
             yield pa.record_batch(dict(zip(others.column_names, others.columns)) | own)
 
     return rows.mapInArrow(explode, f"{ddl_of(rows.drop('text'))}, term long, tf long, length long")

@@ -52,7 +52,8 @@ def test_token_digests_are_those_of_the_tokenizers_library(spark, data_dir):
         return doc_id, len(ids), *(sha256(x).hexdigest() for x in (np.array(ids, "<u4"), decoded))
 
     texts = column_by_id(data_dir, "documents", "doc_id", "text")
-    assert rows_of(queries.token_digests(spark, data_dir)) == sorted(starmap(digests, texts.items()))
+    expected = sorted(starmap(digests, texts.items()))
+    assert rows_of(queries.token_digests(spark, data_dir)) == expected
 
 
 def test_the_language_model_counts_exactly_and_beats_word_counts_on_held_out_text(spark, data_dir):
