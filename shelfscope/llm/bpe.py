@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -19,7 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.batches import (
@@ -36,7 +36,7 @@ from shelfscope.llm.batches import (
 from shelfscope.llm.documents import once_per_row
 from shelfscope.llm.pieces import Splitter
 
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**23
 
 # The bytes that a vocabulary file spells as themselves; the others take the codes from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -63,7 +63,7 @@ class Vocabulary:
 
     @staticmethod
     def read(file: str) -> Vocabulary:
-        """Read a ``tokenizers`` JSON file; one that is more than plain byte-level BPE is refused."""
+        """Read a ``tokenizers`` JSON file; one that is not plain byte-level BPE is refused."""
         saved = json.loads(Path(file).read_bytes())
         if unsupported := _unsupported(saved):
             raise ValueError(f"{file} is no plain byte-level BPE: see its {', '.join(unsupported)}")
@@ -90,14 +90,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     no UTF-8 count as U+FFFD. Only ``text`` is read, so repeated rows get the same ids. Of
     overlapping pairs of one rank, the leftmost is merged. An empty table gives an empty table.
     """
-    splitter = Splitter(vocabulary.special_ids)
-
-    def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in _blocks(columns, block_bytes):
-            yield from _encode_block(block, splitter, vocabulary)
-
-    text = F.make_valid_utf8("text")
-    return docs.withColumn("token_ids", once_per_row(token_ids, "array<int>")(text))
+    token_ids = once_per_row(_encoder(vocabulary, block_bytes), "array<int>")
+    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, skip_special: bool = False) -> DataFrame:
@@ -106,32 +100,55 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, skip_special: bool = False)
     Null and unknown ids spell nothing, and so does a null list. Ids that end inside a character,
     as a cut list may, leave U+FFFD in its place.
     """
-    spellings = vocabulary.spellings
     silent = list(vocabulary.special_ids.values()) if skip_special else []
 
-    def spell(token_ids: pa.Array) -> pa.Array:
-        ids = numbers(token_ids.flatten().fill_null(-1))
-        unspoken = (ids < 0) | (ids >= len(spellings)) | np.isin(ids, silent)
-        raw, offsets = bytes_of(spellings.take(pa.array(ids, mask=unspoken)))
-        texts = pairwise(offsets[list_offsets(token_ids)].tolist())
-        return pa.array([raw[a:b].decode(errors="replace") for a, b in texts], pa.string())
+    def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for token_ids in columns:
+            heads = run_heads(list_offsets(token_ids)[1:] // _STEP_SYMBOLS)
+            for start, end in pairwise([*heads, len(token_ids)]):
+                yield _spell(token_ids[start:end], vocabulary.spellings, silent)
+
+    return rows.withColumn("decoded", once_per_row(decoded, "string")("token_ids"))
 
-    def decoded(token_ids: pa.Array) -> pa.Array:
-        heads = run_heads(list_offsets(token_ids)[1:] // _STEP_SYMBOLS)
-        steps = pairwise([*heads, len(token_ids)])
-        return pa.concat_arrays([spell(token_ids[start:end]) for start, end in steps])
 
-    return rows.withColumn("decoded", F.arrow_udf(decoded, "string")("token_ids"))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, for shards that are verified as they are made.
 
+    Adds ``packed_ids``, as the little-endian unsigned 32-bit integers that training loaders map,
+    and the text that they spell as ``decoded``.
+    """
+    token_ids = _encoder(vocabulary, BLOCK_BYTES)
 
-def packed(token_ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
+    def there_and_back(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in token_ids(columns):
+            packed = texts_from(numbers(ids.flatten()).astype("<u4"), 4 * list_offsets(ids))
+            both = [packed.cast(pa.binary()), _spell(ids, vocabulary.spellings, silent=[])]
+            yield pa.StructArray.from_arrays(both, ["packed_ids", "decoded"])
 
-    def pack(column: pa.Array) -> pa.Array:
-        raw = numbers(column.flatten()).astype("<i4", copy=False)
-        return texts_from(raw, list_offsets(column) * raw.itemsize).cast(pa.binary())
+    trip = once_per_row(there_and_back, "packed_ids binary, decoded string")
+    return (
+        docs.drop("packed_ids", "decoded")
+        .select(F.struct("*").alias("row"), trip(F.make_valid_utf8("text")).alias("trip"))
+        .select("row.*", "trip.*")
+    )
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+
+def _spell(token_ids: pa.Array, spellings: pa.Array, silent: list[int]) -> pa.Array:
+    ids = numbers(token_ids.flatten().fill_null(-1))
+    unspoken = (ids < 0) | (ids >= len(spellings)) | np.isin(ids, silent)
+    raw, offsets = bytes_of(spellings.take(pa.array(ids, mask=unspoken)))
+    texts = pairwise(offsets[list_offsets(token_ids)].tolist())
+    return pa.array([raw[start:end].decode(errors="replace") for start, end in texts], pa.string())
+
+
+def _encoder(vocabulary: Vocabulary, block_bytes: int) -> Callable[[Iterator], Iterator]:
+    splitter = Splitter(vocabulary.special_ids)
+
+    def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in _blocks(columns, block_bytes):
+            yield from _encode_block(block, splitter, vocabulary)
+
+    return token_ids
 
 
 class _PairIndex:
@@ -212,17 +229,21 @@ def _encode_block(
     block: list[pa.Array], splitter: Splitter, vocabulary: Vocabulary
 ) -> Iterator[pa.Array]:
     """The ids of each slice's texts. A piece is merged once, however often the block has it."""
-    counts, pieces = zip(*map(splitter.split, block))
-    coded = pc.dictionary_encode(pa.concat_arrays(pieces), memory_pool=pa.system_memory_pool())
-    del pieces
-    kinds = numbers(coded.indices)
-    tokens, starts, lengths = _tokens_of(coded.dictionary, vocabulary)
-    for of_texts in counts:
-        own, kinds = np.split(kinds, [of_texts.sum()])
+    sliced = [(counts, *_distinct(pieces)) for counts, pieces in map(splitter.split, block)]
+    kinds, distinct = _distinct(pa.concat_arrays([pieces for _, _, pieces in sliced]))
+    tokens, starts, lengths = _tokens_of(distinct, vocabulary)
+    for of_texts, numbers_in_slice, pieces in sliced:
+        own, kinds = kinds[numbers_in_slice], kinds[len(pieces) :]
         sizes = np.diff(offsets_of(lengths[own])[offsets_of(of_texts)])
         yield lists(sizes, tokens[ranges(starts[own], lengths[own])])
 
 
+def _distinct(pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each piece's number among the distinct ones, and those."""
+    coded = pc.dictionary_encode(pieces, memory_pool=pa.system_memory_pool())
+    return numbers(coded.indices), coded.dictionary
+
+
 def _tokens_of(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
     """The tokens of all pieces in one array, and where each piece's start and how many it has."""
     raw, offsets = bytes_of(pieces)

@@ -106,10 +106,10 @@ def token_digests(
     The vocabulary defaults to the standard one in the folder that ``TOKENIZER_DIR`` names.
     """
     vocabulary = bpe.Vocabulary.read(vocabulary_file or _standard_vocabulary())
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4 AS n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -139,7 +139,7 @@ def run_report(docs: DataFrame) -> DataFrame:
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every benchmark item, the ten documents that score highest for its terms."""
-    items = read_corpus_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    items = read_corpus_table(spark, data_dir, "benchmark").selectExpr("item_id query_id", "text")
     ranked = lexical.ranked_search(_texts(spark, data_dir), items, k=10)
     return ranked.withColumnRenamed("query_id", "item_id")
 

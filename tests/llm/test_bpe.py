@@ -78,8 +78,9 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library, skip_speci
     chance = random.Random(2)
     choices = [*range(94, 256), 50256, 60_000, 1234]
     rows = list(enumerate(chance.choices(choices, k=n % 9) for n in range(300)))
-    decoded = bpe.decode(frame(spark, "n int, token_ids array<int>", rows), vocabulary, skip_special)
-    assert rows_of(decoded, "n", "decoded") == [(n, library.decode(i, skip_special)) for n, i in rows]
+    table = frame(spark, "n int, token_ids array<int>", rows)
+    decoded = rows_of(bpe.decode(table, vocabulary, skip_special), "n", "decoded")
+    assert decoded == [(n, library.decode(ids, skip_special)) for n, ids in rows]
 
 
 def test_nulls_broken_bytes_and_empty_tables(spark, vocabulary):
@@ -90,10 +91,15 @@ def test_nulls_broken_bytes_and_empty_tables(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
-def test_ids_are_packed_little_endian(spark):
-    ids = frame(spark, "ids array<int>", [([1, 50256],), ([],), ([7],)]).coalesce(1)
-    expected = [b"", struct.pack("<2I", 1, 50256), struct.pack("<I", 7)]
-    assert rows_of(ids.select(bpe.packed("ids"))) == list(zip(expected))
+def test_a_round_trip_packs_the_ids_in_a_single_python_pass(spark, vocabulary):
+    docs = documents(spark, enumerate([f"a{SPECIAL}", None, "b"])).withColumn("decoded", F.lit(0))
+    result = bpe.round_trip(docs.coalesce(1), vocabulary)
+    assert physical_plan(result).count("ArrowEvalPython") == 1
+    assert rows_of(result, "doc_id", "row", "packed_ids", "decoded") == [
+        (0, "row", struct.pack("<2I", 64, 50256), f"a{SPECIAL}"),
+        (1, "row", b"", ""),
+        (2, "row", struct.pack("<I", 65), "b"),
+    ]
 
 
 def test_vocabularies_that_would_encode_differently_are_refused(file, tmp_path):
