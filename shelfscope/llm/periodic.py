@@ -33,6 +33,8 @@ MIN_WORDS = 12
 _TILES = "doc_id long, key long, octave long, spacing long, boundary long, words array<int>"
 _FRAGMENTS = "doc_id long, key long, period long, start long, end long"
 _STEP_FRAGMENTS = 2**16
+# The tiles of so many words travel together, where their overlaps compress to almost nothing.
+_STRETCH_WORDS = 2**12
 
 
 def find_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -43,7 +45,8 @@ def find_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated row has its runs once, and ``key`` tells apart different texts under one id.
     """
     tiles = keyed_texts(docs).mapInArrow(partial(_tiles, min_words=min_words), _TILES)
-    dealt = tiles.repartition(shuffle_partitions(docs.sparkSession), "key", "octave", "boundary")
+    stretch = F.expr(f"boundary div {_STRETCH_WORDS}")
+    dealt = tiles.repartition(shuffle_partitions(docs.sparkSession), "key", stretch)
     runs = _stitch(dealt.mapInArrow(_fragments, _FRAGMENTS))
     return runs.where(f"length >= greatest({min_words}, 2 * period)")
 
