@@ -8,7 +8,7 @@
 4. In a tile each set is hashed into a bitmap. The bits in which two bitmaps differ bound the
    overlap from above (Sandes, Teodoro and Melo, 2020), and only the pairs that survive have their
    sorted arrays intersected. Where a large band needs a grid of tiles, only the bitmaps are
-   copied to all of them; a set itself follows just to the tiles in which a pair of it survives.
+   copied to all of them, and the sets are fetched for the pairs that survive.
 
 Groups need no pair of sets that are known to be connected, so a large group of near copies
 costs about one intersection per member. Shingles are compared by 64-bit hashes.
@@ -42,7 +42,7 @@ from shelfscope.llm.batches import (
     text_slices,
 )
 from shelfscope.llm.documents import having_keys, keyed_rows, keyed_texts
-from shelfscope.llm.words import CASELESS, Words, ngram_hashes
+from shelfscope.llm.words import CASELESS, Words, chain, ngram_hashes
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import distil, materialize, materialize_counting
 from shelfscope.session import shuffle_partitions
@@ -58,6 +58,9 @@ _SHARED_PART = 32
 _SKETCHES = "doc_id long, key long, size long, counted long, fingerprint binary, lowest array<long>"
 _BY_SIZE = [("size", "ascending"), ("key", "ascending")]
 _SIGNATURES = "key long, size long, bitmap array<long>"
+_TILES = pa.schema(
+    {"tile": "int64", "key": "int64", "label": "int64", "indexed": "bool", "side": "int32"}
+)
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()})
 
 
@@ -307,13 +310,12 @@ def _grid_tiles(bands: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _promising_tiles(bands: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The :func:`_grid_tiles`, with only the sets whose bitmaps leave them a partner there."""
+    """Tiles that hold all pairs of the :func:`_grid_tiles` that their bitmaps do not rule out."""
     members = texts.join(bands, "key", "left_semi")
     signatures = members.mapInArrow(partial(_sign, likeness=likeness), _SIGNATURES)
-    tiles = _grid_tiles(bands, likeness)
-    thin = partial(_thin_tiles, likeness=likeness, columns=tiles.columns)
-    thinned = _by_tile(tiles.join(signatures, "key")).mapInArrow(thin, tiles.schema)
-    return materialize(thinned, "tiles")
+    grid = _by_tile(_grid_tiles(bands, likeness).join(signatures, "key"))
+    thinned = grid.mapInArrow(partial(_thin_tiles, likeness=likeness), from_arrow_schema(_TILES))
+    return materialize(thinned.distinct(), "tiles")
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
@@ -367,25 +369,39 @@ def _sketch(batches: Batches, likeness: Likeness) -> Batches:
 
 
 def _sign(batches: Batches, likeness: Likeness) -> Batches:
-    """Each set's bitmap. Its width is a power of two, so it folds to that of a smaller set."""
+    """Each set's bitmap, wider than in a tile because a pair that it lets pass costs two texts.
+
+    The width is a power of two, so that it folds to that of a smaller set.
+    """
     for batch in text_slices(batches):
         sizes, shingles = _shingle_sets(batch["text"], likeness.shingle_words)
-        widths = 2 ** np.frexp(sizes // 32)[1].astype(np.int64)
+        widths = 2 ** np.frexp(sizes // 16)[1].astype(np.int64)
         bitmaps = lists(widths, _flipped_bits(sizes, shingles, widths).view(np.int64))
         yield pa.record_batch({"key": batch["key"], "size": sizes, "bitmap": bitmaps})
 
 
-def _thin_tiles(batches: Batches, likeness: Likeness, columns: list[str]) -> Batches:
+def _thin_tiles(batches: Batches, likeness: Likeness) -> Batches:
+    """Each surviving pair as a tile of its own, named alike in whichever bands it meets.
+
+    Where there are as many pairs as sets in them, these sets stay together instead.
+    """
     for _, pieces in runs(batches, "tile"):
         tile = pa.concat_batches(list(pieces)).sort_by(_BY_SIZE)
         offsets = list_offsets(tile["bitmap"])
         width = np.diff(offsets).min()
         stacked = numbers(tile["bitmap"].flatten()).view(np.uint64).reshape(-1, width)
         bitmaps = np.bitwise_xor.reduceat(stacked, offsets[:-1] // width)
-        kept = np.zeros(len(tile), bool)
+        kept, pairs = np.zeros(len(tile), bool), []
         for one, others in _possible_pairs(tile, bitmaps, numbers(tile["label"]), likeness):
             kept[one] = kept[others] = True
-        yield tile.select(columns).filter(kept)
+            pairs += [(one, other) for other in others[: len(tile) - len(pairs)]]
+        if pairs and len(pairs) >= kept.sum():
+            yield tile.select(_TILES.names).filter(kept).cast(_TILES)
+        elif pairs:
+            keys, labels = (numbers(tile[name])[np.array(pairs)] for name in ("key", "label"))
+            names = chain(*keys.view(np.uint64).T).view(np.int64).repeat(2)
+            roles = np.ones(len(names), bool), np.zeros(len(names), np.int32)
+            yield pa.record_batch([names, keys.ravel(), labels.ravel(), *roles], _TILES)
 
 
 def _join_tiles(batches: Batches, likeness: Likeness, spanning: bool) -> Batches:
