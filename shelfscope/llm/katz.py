@@ -33,6 +33,7 @@ from shelfscope.llm.ngram_tables import (
     keys_of,
     requests,
     shard_bits_for,
+    tasks_for,
 )
 from shelfscope.llm.words import CASELESS, Words, chain
 from shelfscope.plans.compose import union_all
@@ -88,13 +89,12 @@ class KatzModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score any documents, with the columns that :func:`fit_and_score` describes."""
-        statistics = self.statistics
+        statistics, bits = self.statistics, self.statistics.shard_bits
         blocks = _blocks(docs, F.lit(False))
-        asked = _count_requests(blocks, statistics.order, statistics.shard_bits)
-        contexts = asked.where(F.col("n") < statistics.order)
-        counts, _ = exchange(asked.unionByName(self.counts), store=False)
-        backoffs, _ = exchange(contexts.unionByName(self.backoffs), store=False)
-        return _per_block(blocks, counts, [backoffs], partial(_scores, statistics), _SCORES)
+        asked = _count_requests(blocks, statistics.order, bits)
+        counts, _ = exchange(asked, bits, stored=self.counts)
+        backoffs, _ = exchange(asked.where(f"n < {statistics.order}"), bits, stored=self.backoffs)
+        return _per_block(blocks, counts, [backoffs], partial(_scores, statistics), _SCORES, bits)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, its tables partitioned by the n-grams' length."""
@@ -123,16 +123,17 @@ def fit_and_score(docs: DataFrame, learn: Column, order: int = 2) -> tuple[KatzM
     blocks = _blocks(docs, learn)
     tokens = blocks.agg(F.sum("size")).first()[0] or 0
     shard_bits = shard_bits_for(tokens, shuffle_partitions(docs.sparkSession))
-    counts, count_table = exchange(_count_requests(blocks, order, shard_bits))
+    counts, count_table = exchange(_count_requests(blocks, order, shard_bits), shard_bits)
     statistics = _statistics(count_table, order, shard_bits)
 
     backoffs, backoff_tables = [], []
+    per_block = partial(_per_block, blocks, counts, shard_bits=shard_bits)
     for n in range(2, order + 1):
-        masses = _per_block(blocks, counts, backoffs, partial(_masses, statistics, n), MESSAGES)
-        answers, table = exchange(masses, finish=_backoff_weights)
+        masses = per_block(backoffs, partial(_masses, statistics, n), MESSAGES)
+        answers, table = exchange(masses, shard_bits, finish=_backoff_weights)
         backoffs.append(answers)
         backoff_tables.append(table)
-    scores = _per_block(blocks, counts, backoffs, partial(_scores, statistics), _SCORES)
+    scores = per_block(backoffs, partial(_scores, statistics), _SCORES)
     return KatzModel(statistics, count_table, union_all(backoff_tables)), scores
 
 
@@ -288,6 +289,7 @@ def _per_block(
     backoffs: Sequence[DataFrame],
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
+    shard_bits: int,
 ) -> DataFrame:
     """Run ``work`` on each block's row followed by its answers, in the order of their keys."""
 
@@ -300,7 +302,7 @@ def _per_block(
     ]
     return (
         union_all([blocks, *answers])
-        .repartition(shuffle_partitions(blocks.sparkSession), "block")
+        .repartition(tasks_for(blocks, shard_bits), "block")
         .sortWithinPartitions("block", "source", "n", "shard")
         .mapInArrow(each, schema)
     )

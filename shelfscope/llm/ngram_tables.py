@@ -5,6 +5,10 @@ tokens sends each shard one message with its distinct n-grams and what it adds t
 shard answers with the totals in the same order (after Brants and others, 2007). However frequent
 an n-gram is, it travels once per block. Messages are variable-length integers, keys as gaps.
 
+Blocks and shards both grow with the corpus, so from ``2 ** FAN_OUT_BITS`` shards on a block writes
+only to that many groups of shards. Relays, each for one group and a share of the blocks, add those
+messages up, ask the shards as a block would, and pass the answers back. Messages thus stay large.
+
 A key is a hash with 48 bits besides those that name its shard, so about one lookup in a billion
 finds another n-gram's entry.
 """
@@ -24,6 +28,8 @@ from shelfscope.plans.scratch import materialize
 from shelfscope.session import shuffle_partitions
 
 SHARD_KEYS = 2**19
+FAN_OUT_BITS = 13
+TASK_SHARDS = 32
 # Coded integers hold few repeats, so only a codec with an entropy coder shrinks them.
 COMPRESSION = "zstd"
 MESSAGES = "n int, shard long, block long, size long, keys binary, values binary"
@@ -46,31 +52,69 @@ def shard_bits_for(tokens: int, partitions: int) -> int:
     return max(tokens // SHARD_KEYS, partitions).bit_length()
 
 
+def tasks_for(rows: DataFrame, shard_bits: int) -> int:
+    """Enough tasks that none handles more than about ``TASK_SHARDS`` shards' worth of tokens."""
+    return max(shuffle_partitions(rows.sparkSession), 2**shard_bits // TASK_SHARDS)
+
+
 def keys_of(hashes: np.ndarray, shard_bits: int) -> np.ndarray:
     return hashes >> np.uint64(max(16 - shard_bits, 0))
 
 
 def requests(
-    block: int, n: int, keys: np.ndarray, values: np.ndarray, shard_bits: int
+    block: int, n: int, keys: np.ndarray, values: np.ndarray, shard_bits: int, direct: bool = False
 ) -> pa.RecordBatch:
-    """A block's messages for its sorted, distinct keys, each with its ``values`` to add."""
-    shards = (keys >> np.uint64(min(48, 64 - shard_bits))).view(np.int64)
+    """A block's messages for its sorted, distinct keys, each with its ``values`` to add.
+
+    Unless they are ``direct``, as a relay's are, many shards are addressed by their groups.
+    """
+    grouped_bits = 0 if direct else max(shard_bits - FAN_OUT_BITS, 0)
+    shards = (keys >> np.uint64(min(48, 64 - shard_bits) + grouped_bits)).view(np.int64)
     heads = run_heads(shards)
     sizes = np.diff(np.append(heads, len(keys)))
     return _messages(n, shards[heads], np.full(len(heads), block), sizes, keys, values)
 
 
 def exchange(
-    messages: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = np.ravel, store: bool = True
+    messages: DataFrame,
+    shard_bits: int,
+    finish: Callable[[np.ndarray], np.ndarray] = np.ravel,
+    stored: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add up the messages by key; returns the answers and the table, partitioned by ``n``.
 
     ``finish`` turns the rows of totals into the one value per key that is answered and, unless it
-    is 0, stored. To consult a table, add its rows to requests whose values are 0.
+    is 0, kept in the table. Requests whose values are 0 consult a ``stored`` table instead.
     """
+    tasks = tasks_for(messages, shard_bits)
+    if shard_bits <= FAN_OUT_BITS:
+        return _at_shards(messages, tasks, finish, stored)
+
+    def at_relays(rows: DataFrame, work: Callable[[Batches], Batches]) -> DataFrame:
+        addressed = rows.withColumn("address", F.expr("shiftleft(relay, 8) + n"))
+        dealt = addressed.repartition(tasks, "address")
+        return dealt.sortWithinPartitions("address", "shard").mapInArrow(work, MESSAGES)
+
+    per_group = 2 ** (shard_bits - FAN_OUT_BITS)
+    relay = F.expr(f"shard * {per_group} + pmod(xxhash64(block), {per_group})")
+    asked = materialize(messages.withColumn("relay", relay), "requests", compression=COMPRESSION)
+    forwarded = at_relays(asked, partial(_forward, shard_bits=shard_bits))
+    answers, table = _at_shards(forwarded, tasks, finish, stored)
+    replies = at_relays(asked.unionByName(answers.withColumn("relay", F.col("block"))), _pass_back)
+    return materialize(replies, "answers", compression=COMPRESSION), table
+
+
+def _at_shards(
+    messages: DataFrame,
+    tasks: int,
+    finish: Callable[[np.ndarray], np.ndarray],
+    stored: DataFrame | None,
+) -> tuple[DataFrame, DataFrame]:
+    store = stored is None
     answered = (
-        messages.withColumn("address", F.expr("shiftleft(shard, 8) + n"))
-        .repartition(shuffle_partitions(messages.sparkSession), "address")
+        (messages if store else messages.unionByName(stored))
+        .withColumn("address", F.expr("shiftleft(shard, 8) + n"))
+        .repartition(tasks, "address")
         .sortWithinPartitions("address")
         .mapInArrow(partial(_answer, finish=finish, store=store), MESSAGES)
         .withColumn("kind", F.expr("IF(block IS NULL, 'table', 'answers')"))
@@ -136,24 +180,54 @@ def _messages(
     return pa.record_batch(columns, _SCHEMA)
 
 
-def _answer(batches: Batches, finish: Callable[[np.ndarray], np.ndarray], store: bool) -> Batches:
-    for _, pieces in runs(batches, "address"):
-        asked = pa.concat_batches(list(pieces))
-        n, sizes = asked["n"][0].as_py(), numbers(asked["size"])
-        keys = np.cumsum(decode(asked["keys"]))
+class _Asked:
+    """The messages that meet in one place, with their distinct ``keys`` in order."""
+
+    def __init__(self, messages: pa.RecordBatch):
+        self._messages, self.n = messages, messages["n"][0].as_py()
+        self._sizes = sizes = numbers(messages["size"])
+        keys = np.cumsum(decode(messages["keys"]))
         keys[sizes[0] :] -= np.repeat(keys[np.cumsum(sizes)[:-1] - 1], sizes[1:])
+        self._order = np.argsort(keys, kind="stable")
+        self._heads = run_heads(keys[self._order])
+        self.keys = keys[self._order[self._heads]]
+
+    def totals(self) -> np.ndarray:
+        values = decode(self._messages["values"]).reshape(len(self._order), -1)
+        return np.add.reduceat(values[self._order], self._heads)
 
-        order = np.argsort(keys, kind="stable")
-        heads = run_heads(keys[order])
-        totals = np.add.reduceat(decode(asked["values"]).reshape(len(keys), -1)[order], heads)
-        values = finish(totals)
-        answers = np.empty(len(keys), np.uint64)
-        answers[order] = np.repeat(values, np.diff(np.append(heads, len(keys))))
-        replies = _messages(n, asked["shard"], asked["block"], sizes, None, answers)
-        yield replies.filter(asked["block"].is_valid())
+    def replies(self, values: np.ndarray) -> pa.RecordBatch:
+        """For each message of a block, the values of its keys."""
+        answers = np.empty(len(self._order), np.uint64)
+        answers[self._order] = np.repeat(values, np.diff(self._heads, append=len(answers)))
+        shards, blocks = self._messages["shard"], self._messages["block"]
+        replies = _messages(self.n, shards, blocks, self._sizes, None, answers)
+        return replies.filter(blocks.is_valid())
+
+
+def _answer(batches: Batches, finish: Callable[[np.ndarray], np.ndarray], store: bool) -> Batches:
+    for _, pieces in runs(batches, "address"):
+        messages = pa.concat_batches(list(pieces))
+        asked = _Asked(messages)
+        values = finish(asked.totals())
+        yield asked.replies(values)
 
         held = np.flatnonzero(values)
         if store and len(held):
             size, no_block = np.array([len(held)]), pa.nulls(1, pa.int64())
-            held_keys = keys[order[heads[held]]]
-            yield _messages(n, asked["shard"][:1], no_block, size, held_keys, values[held])
+            shard = messages["shard"][:1]
+            yield _messages(asked.n, shard, no_block, size, asked.keys[held], values[held])
+
+
+def _forward(batches: Batches, shard_bits: int) -> Batches:
+    for address, pieces in runs(batches, "address"):
+        asked = _Asked(pa.concat_batches(list(pieces)))
+        yield requests(address >> 8, asked.n, asked.keys, asked.totals(), shard_bits, direct=True)
+
+
+def _pass_back(batches: Batches) -> Batches:
+    """Only requests have keys. The shards' answers, in order, are those to a relay's own keys."""
+    for _, pieces in runs(batches, "address"):
+        rows = pa.concat_batches(list(pieces))
+        answers = decode(rows["values"].filter(rows["keys"].is_null()))
+        yield _Asked(rows.filter(rows["keys"].is_valid())).replies(answers)

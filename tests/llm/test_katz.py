@@ -5,7 +5,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.llm import katz
+from shelfscope.llm import katz, ngram_tables
 from tests.llm.corpus import ODD_TEXTS, documents, folded, prose, words_of
 from tests.support import rows_of
 
@@ -78,6 +78,21 @@ def test_scores_follow_the_definition_and_a_saved_model_agrees(spark, tmp_path,
     assert rows_of(reloaded.score(docs.coalesce(1)).drop("learned")) == wanted
 
 
+def test_relays_bound_the_messages_of_a_block_and_change_no_score(spark, monkeypatch):
+    docs = documents(spark, [(n, " ".join(prose(n, 5 * n, vocabulary=900))) for n in range(60)])
+    monkeypatch.setattr(ngram_tables, "SHARD_KEYS", 200)
+    direct, expected = katz.fit_and_score(docs, F.col("doc_id") % 3 != 0)
+    expected = rows_of(expected.drop("learned"))
+
+    monkeypatch.setattr(ngram_tables, "FAN_OUT_BITS", 3)
+    model, scores = katz.fit_and_score(docs, F.col("doc_id") % 3 != 0)
+    assert model.statistics == direct.statistics and model.statistics.shard_bits == 6
+    for relayed in (scores, direct.score(docs)):
+        assert rows_of(relayed.drop("learned")) == expected
+    messages = katz._count_requests(katz._blocks(docs, F.lit(True)), order=2, shard_bits=6)
+    assert set(rows_of(messages.groupBy("block", "n").count(), "count")) == {(8,)}
+
+
 def test_discounts_free_the_share_of_the_singletons():
     seen = [0, 1000, 300, 140, 80, 50, 35]
     discounts = katz.good_turing_discounts(seen)
