@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +76,6 @@ def _cuts(chars: np.ndarray, classes: np.ndarray, opens: np.ndarray) -> np.ndarr
     return cuts
 
 
-@cache
 def _class_runs() -> tuple[np.ndarray, np.ndarray]:
     """The classes of all code points, as runs and their lengths.
 

@@ -1,10 +1,36 @@
+import io
+import pickle
+
 import pytest
+from pyspark import Broadcast
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.support import changed_settings
 
 
+class WorkerWithoutTheLibrary(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("shelfscope"), f"a task needs {module}.{name} installed"
+        return super().find_class(module, name)
+
+
 @pytest.fixture(scope="package", autouse=True)
 def few_tasks(spark):
     """Every task starts Python, which on these small tables costs more than their rows."""
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_code(monkeypatch):
+    """Whatever any test sends to a task must load on an executor that lacks the library."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        pickled = dumps(serializer, task)
+        # A large task is pickled first, and then once more as a handle to those bytes.
+        if not isinstance(task, Broadcast):
+            WorkerWithoutTheLibrary(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)

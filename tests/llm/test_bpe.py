@@ -19,6 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, physical_plan, rows_of
 
 SPECIAL = "<|endoftext|>"
+SPLITTER = Splitter()
 BITS = [*"  \n\t'stdmvelrS1٣.é海 \x1c\x85́😀", "'ll", "'re", SPECIAL, "<|", "aa", "the"]
 
 
@@ -38,7 +39,7 @@ def library(file):
 
 
 def assert_split_alike(library, texts):
-    counts, pieces = Splitter().split(pa.array(texts, pa.string()))
+    counts, pieces = SPLITTER.split(pa.array(texts, pa.string()))
     spans = [library.pre_tokenizer.pre_tokenize_str(text or "") for text in texts]
     assert counts.tolist() == list(map(len, spans))
     expected = [text[a:b].encode() for text, own in zip(texts, spans) for _, (a, b) in own]
