@@ -86,7 +86,10 @@ def with_copies(docs: DataFrame, plan: DataFrame, budget: float, seed: int = 0)
 
 
 def take_mix(docs: DataFrame, plan: DataFrame, budget: float, seed: int = 0) -> DataFrame:
-    """The mix itself: each row as often as it is taken, with the ``epoch`` of each copy from 1."""
+    """The mix itself: each row as often as it is taken, with the ``epoch`` of each copy from 1.
+
+    A column of that name is replaced. An empty table has an empty plan and an empty mix.
+    """
     rows = docs.drop("epoch").select("doc_id", "source", F.struct("*").alias("document"))
     return (
         with_copies(rows, plan, budget, seed)

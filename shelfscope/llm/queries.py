@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
     bpe,
+    chat,
     decontamination,
+    fixity,
     jaccard,
     katz,
     lexical,
@@ -20,6 +23,10 @@ from shelfscope.llm import (
     toxicity,
 )
 from shelfscope.llm.documents import read_corpus_table
+from shelfscope.llm.token_ledger import TokenLedger
+from shelfscope.llm.tokenizing import count_tokens
+from shelfscope.llm.warc import write_archives
+from shelfscope.plans.scratch import new_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -98,6 +105,28 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as training text in the standard format, with their loss masks."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def archive_tree(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages in a new folder; returns the Merkle tree that replicas are held against."""
+    folder = folder or new_path(spark, "archive")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
+    return fixity.merkle_tree(spark, folder)
+
+
+def token_totals(
+    spark: SparkSession, data_dir: str, vocabulary_file: str | None = None
+) -> DataFrame:
+    """Count all documents into a new ledger; returns its totals by source and language."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    ledger = TokenLedger(spark, new_path(spark, "ledger"))
+    ledger.commit("documents", count_tokens(docs, vocabulary_file or _standard_vocabulary()))
+    return ledger.totals()
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, vocabulary_file: str | None = None
 ) -> DataFrame:

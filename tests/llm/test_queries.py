@@ -1,23 +1,28 @@
 """The ready-made runs and the pipeline, on the sample tables."""
 
+import base64
 import math
 import os
+import random
 import re
 import string
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import starmap
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfscope.llm import queries, queries_sql
+from shelfscope.llm import chat, fixity, queries, queries_sql, warc
 from shelfscope.llm.documents import read_corpus_table
+from shelfscope.llm.tokenizing import SPLIT_PATTERN
 from shelfscope.plans.scratch import materialize, shared_folder
 from shelfscope.sources.files import Folder
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, folded, prose, words_of
@@ -121,6 +126,55 @@ def test_toxicity_is_told_on_held_out_labels(spark, data_dir):
     assert flagged[1] > 0.8 and flagged[0] < 0.02
 
 
+def test_held_out_labels_change_no_toxicity_score(spark, data_dir, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    flipped = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
+    labels = read_corpus_table(spark, data_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    given, altered = (queries.toxicity_scores(spark, folder) for folder in (data_dir, tmp_path))
+    assert rows_of(altered) == rows_of(given)
+
+
+def test_the_loss_masks_cover_exactly_what_the_assistant_says(spark, data_dir):
+    said = defaultdict(list)
+    for turn in pq.read_table(f"{data_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        said[turn["conv_id"]] += [turn["text"]] * (turn["role"] == "assistant")
+    assert said == {
+        row.conv_id: [chat.unescape(row.text[start:end]) for start, end in row.loss_spans]
+        for row in queries.formatted_conversations(spark, data_dir).collect()
+    }
+
+
+def test_the_audit_of_an_archive_equals_comparing_every_record(spark, data_dir, tmp_path):
+    # The replica's damage is deliberate: single bits inside records, at random places.
+    tree = queries.archive_tree(spark, data_dir, f"{tmp_path}/primary")
+    chance, differing = random.Random(0), []
+    (tmp_path / "replica").mkdir()
+    for file in (tmp_path / "primary").glob("*.warc.gz"):
+        sound = file.read_bytes()
+        spans = [slice(r.offset, r.offset + r.length) for r in warc.records(sound)]
+        copy = bytearray(sound)
+        for span in chance.sample(spans[::2], len(spans) // 10):
+            copy[chance.randrange(span.start, span.stop)] ^= 1 << chance.randrange(8)
+        (tmp_path / "replica" / file.name).write_bytes(copy)
+        differing += [(file.name, s.start, "altered") for s in spans if sound[s] != copy[s]]
+    found = fixity.locate_damage(tree, fixity.merkle_tree(spark, f"{tmp_path}/replica"))
+    assert differing and rows_of(found, "file", "primary_offset", "finding") == sorted(differing)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_token_totals_equal_a_recount(spark, data_dir, name):
+    file = Path(os.environ["TOKENIZER_DIR"], name)
+    lines = map(bytes.split, file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    counts = defaultdict(list)
+    for doc in pq.read_table(f"{data_dir}/documents.parquet").to_pylist():
+        counts[doc["source"], doc["lang"]].append(len(encoding.encode_ordinary(doc["text"])))
+    totals = queries.token_totals(spark, data_dir, str(file)).drop("tokenizer")
+    assert rows_of(totals) == sorted((*group, len(own), sum(own)) for group, own in counts.items())
+
+
 def test_each_stage_of_the_pipeline_takes_its_own_cases(spark, tmp_path):
     # Made-up texts, in which "zork" stands for an insult.
     text = {n: " ".join(prose(n, 200)) for n in range(60)}
@@ -135,6 +189,8 @@ def test_each_stage_of_the_pipeline_takes_its_own_cases(spark, tmp_path):
     }
     docs = documents(spark, [*text.items(), (30, text[30]), (None, "no id", None, None)])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    outputs = "n_words", "n_removed", "toxicity", "toxic_spans", "leaks", "copies", "epoch"
+    docs = docs.withColumns({name: F.lit(name) for name in outputs})
     labels = [(n, int(n < 20)) for n in range(2, 60)]
     frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
     benchmark = frame(spark, "item_id long, text string", [(1, item)])
@@ -151,6 +207,7 @@ def test_each_stage_of_the_pipeline_takes_its_own_cases(spark, tmp_path):
 
     mix = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert sum(len((row.text or "").split()) for row in mix) == pytest.approx(1.5 * 8108, abs=110)
+    assert {row[-len(outputs) :] for row in mix} == {(*outputs[:-1], epoch) for epoch in (1, 2)}
 
 
 def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_mix(spark, data_dir, tmp_path):
