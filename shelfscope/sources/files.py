@@ -15,6 +15,7 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it, or absolute paths."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path_class = self._hadoop.Path
         given = self._path_class(path)
@@ -49,11 +50,11 @@ class Folder:
     def without(self, names: Iterable[str], left_out: Iterable[str]) -> list[str]:
         """The named entries less some inside them: a folder with one gives way to its rest."""
         excluded = set(map(self.path, left_out))
-        above = {path[: slash.start()] for path in excluded for slash in re.finditer("/", path)}
+        above = set().union(*map(folders_above, excluded))
 
         def rest(name: str, path: str) -> Iterator[str]:
             if path in above:
-                for entry in self.entries(name):
+                for entry in Folder(self._spark, path).entries():
                     if not entry.startswith(("_", ".")):
                         yield from rest(f"{name}/{entry}", f"{path}/{entry}")
             elif path not in excluded:
@@ -100,6 +101,10 @@ class OwnFolder(Folder):
         self._fs.delete(self._path, True)
 
 
+def folders_above(path: str) -> set[str]:
+    return {path[: slash.start()] for slash in re.finditer("/", path)}
+
+
 def unique_name(label: str) -> str:
     """A file name that starts with ``label`` and that no other run will choose."""
     return f"{label}-{uuid.uuid4().hex}"

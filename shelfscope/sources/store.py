@@ -31,7 +31,7 @@ from shelfscope.plans.ordering import highest
 from shelfscope.plans.scratch import shared_folder
 from shelfscope.schema import SERIAL_IDS, STORE_TABLES, TABLES
 from shelfscope.sources import layout
-from shelfscope.sources.files import Folder, OwnFolder, unique_name
+from shelfscope.sources.files import Folder, OwnFolder, folders_above, unique_name
 from shelfscope.sources.tables import LazyTables, Tables, ddl_of, table_path
 
 Rows = DataFrame | Callable[[], DataFrame]
@@ -214,6 +214,10 @@ class Change:
         entry = _in_full(self._base, table)
         located = affected(all_rows(self.store.read(entry, with_file=True)))
         files = sorted(unquote(uri) for (uri,) in located.select(layout.FILE).distinct().collect())
+        listed = set(map(self.store.root.path, entry["folders"]))
+        for path in map(self.store.root.path, files):
+            if listed.isdisjoint({path, *folders_above(path)}):
+                raise ValueError(f"{table} holds {path} under another name, and cannot replace it")
         rows = [revised(all_rows(self.store.read(entry | {"folders": files})))] if files else []
         rows += [] if added is None else [added]
         if rows:

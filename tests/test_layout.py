@@ -1,6 +1,7 @@
 """Reports skip and shuffle little thanks to the files' layout, and deletes rewrite few files."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -128,8 +129,11 @@ def test_buckets_spare_reports_their_shuffles_through_appends_and_deletes(spark,
         for report in (reports.helpful_products, reports.top_reviewers):
             expected = report(plain["reviews"], plain["products"])
             assert shuffles_by_product(expected)
-            assert not shuffles_by_product(report(reviews, products))
+            assert not shuffles_by_product(report(replace(reviews, hot_asins=[]), products))
             assert report(reviews, products).collect() == expected.collect()
+        # Only the partial sums of the hot products are ever shuffled by ASIN.
+        assert not shuffles_by_product(reports.top_reviewers(reviews, products))
+        assert len(shuffles_by_product(reports.helpful_products(reviews, products))) == 1
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
     for rewrite in (maintenance.compact, lambda store: maintenance.bucket_by_product(store, 0)):
