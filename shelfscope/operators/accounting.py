@@ -88,6 +88,27 @@ def record_outcomes(
     )
 
 
+def product_conflicts(staged: DataFrame, merged: DataFrame) -> DataFrame:
+    """Why a merge skipped each of the ``staged`` rows that it did skip.
+
+    ``merged`` are the products afterwards, with the ``source_seq`` of the inserted ones. Only a
+    product that was there before the row counts: ``id_held_by`` is the ASIN that had its id, and
+    ``asin_held_by`` the id that had its ASIN. The ``conflict`` is ``known_product`` if those are
+    the row's own, else ``id_taken``, ``asin_taken`` or ``both_taken``.
+    """
+    rows = staged.select("seq", *PRODUCT_KEYS)
+    for key, other, name in zip(PRODUCT_KEYS, PRODUCT_KEYS[::-1], ("id_held_by", "asin_held_by")):
+        holders = merged.selectExpr(key, f"{other} AS holder", "source_seq")
+        rows = lookup(rows, holders, key, "left", keys_from=staged).selectExpr(
+            *rows.columns, f"IF(source_seq >= seq, NULL, holder) AS {name}"
+        )
+    conflict = """CASE WHEN id_held_by = asin THEN 'known_product'
+                       WHEN asin_held_by IS NULL THEN 'id_taken'
+                       WHEN id_held_by IS NULL THEN 'asin_taken' ELSE 'both_taken' END"""
+    skipped = rows.where("id_held_by IS NOT NULL OR asin_held_by IS NOT NULL")
+    return skipped.withColumn("conflict", F.expr(conflict))
+
+
 def product_holdings(tables: Tables) -> DataFrame:
     """Every product with the counts and sums of what the store holds about it."""
     tags = tables["product_categories"].groupBy("asin").agg(F.expr("count(*) AS tag_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.jobs import maintenance, staging
 from shelfscope.operators import history, normalize
-from shelfscope.operators.accounting import mark_new
+from shelfscope.operators.accounting import mark_new, product_conflicts
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.ordering import highest, number_rows
 from shelfscope.queries.workspace import saved, store_copy
@@ -29,6 +29,13 @@ def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select(*_PRODUCT_COLUMNS, "source_seq")
 
 
+def skipped_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged products; returns each skipped row with the products that kept it out."""
+    merged = _merged(spark, data_dir, "products").read_with("products", staging.SOURCE_SEQ)
+    screened = normalize.screen_products(read_table(spark, data_dir, "staged_products"))
+    return product_conflicts(normalize.accepted(screened), merged)
+
+
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the categories with the staged tags; ``stored_id`` is null for the new ones."""
     categories = _merged(spark, data_dir, "categories").tables()["categories"]

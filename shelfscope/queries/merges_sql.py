@@ -186,3 +186,14 @@ SELECT *, count(*) OVER same AS copies FROM reviews
 WINDOW same AS (PARTITION BY asin, customer_id, review_date, rating, votes, helpful)
 QUALIFY review_id = min(review_id) OVER same
 """
+
+SKIPPED_PRODUCTS = f"""
+WITH RECURSIVE {_MERGED}
+SELECT s.seq, s.product_id, s.asin, i.asin AS id_held_by, a.product_id AS asin_held_by,
+       CASE WHEN i.asin = a.asin THEN 'known_product' WHEN i.asin <> a.asin THEN 'both_taken'
+            WHEN a.asin IS NULL THEN 'id_taken' ELSE 'asin_taken' END AS conflict
+FROM usable s
+LEFT JOIN merged i ON i.product_id = s.product_id AND coalesce(i.source_seq < s.seq, true)
+LEFT JOIN merged a ON a.asin = s.asin AND coalesce(a.source_seq < s.seq, true)
+ANTI JOIN merged own ON own.source_seq = s.seq
+"""
