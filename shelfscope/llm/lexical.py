@@ -27,7 +27,13 @@ from shelfscope.llm.signatures import INDEX_ROWS, TIERS, Postings, QueryBatch, i
 from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.ranking import top_per_group
-from shelfscope.plans.scratch import distil, materialize, materialize_measuring, write_table
+from shelfscope.plans.scratch import (
+    distil,
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    write_table,
+)
 from shelfscope.sources.files import Folder
 from shelfscope.sources.tables import ddl_of, empty_table
 
@@ -130,8 +136,9 @@ def search(
     seeds = materialize(top_per_group(highest, ["query"], [F.desc("bound"), "key"], count), "seeds")
     scored = [materialize(rescore(seeds), "scores")]
     unsettled = lookup(weights, _open_floors(seeds, scored[0], k, count), "query")
-    rivals = scan(materialize(unsettled, "unsettled"), _bounds_from_floor)
-    if rivals.inputFiles():
+    unsettled, terms = materialize_counting(unsettled, "unsettled")
+    if terms:
+        rivals = scan(unsettled, _bounds_from_floor)
         scored.append(rescore(rivals).join(seeds, ["query", "key"], "left_anti"))
     return _best(union_all(scored), k).selectExpr("query_id", "place AS rank", "doc_id", "score")
 
