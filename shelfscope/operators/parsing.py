@@ -37,10 +37,13 @@ def place_lines(lines: DumpLines) -> DataFrame:
     shuffle, which also serves their join. So the text is scanned once and shuffled once, and a task
     that inflates a file has nothing else to do.
     """
-    blocks = spread(lines.rows.withColumn("source", F.xxhash64(*lines.source)), "block", "source")
+    blocks = spread(lines.rows, "block")
+    before = _before_blocks(blocks, lines).withColumnsRenamed({"block": "at", "source": "within"})
+    # As an equality the source would be a second join key, and all lines be shuffled anew by both.
+    is_own_block = F.expr("block = at AND (source ^ within) = 0")
     so_far = "OVER (PARTITION BY block, source ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
     return (
-        _marked(blocks, strip("line_text"))
+        _marked(blocks.withColumn("source", F.xxhash64(*lines.source)), strip("line_text"))
         .selectExpr(
             "block",
             "source",
@@ -51,7 +54,7 @@ def place_lines(lines: DumpLines) -> DataFrame:
             f"count_if(opens) {so_far} AS records_so_far",
             f"last(mark, true) {so_far} AS last_mark",
         )
-        .join(_before_blocks(blocks, lines), ["block", "source"])
+        .join(before, is_own_block)
         .selectExpr(
             "file_name",
             "lines_before + lines_so_far AS line_no",
@@ -86,7 +89,7 @@ def _before_blocks(blocks: DataFrame, lines: DumpLines) -> DataFrame:
     )
     return (
         _marked(blocks, F.when(may_mark, strip("line_text")))
-        .groupBy("block", "source", *lines.source)
+        .groupBy("block", *lines.source)
         .agg(
             F.expr("min(line_no) AS line_no"),
             F.expr("count(*) AS lines"),
@@ -94,7 +97,7 @@ def _before_blocks(blocks: DataFrame, lines: DumpLines) -> DataFrame:
             # A block bounds this list, and max() of a struct would sort all lines first.
             F.expr("array_max(collect_list(mark)) AS mark"),
         )
-        .withColumn("origin", lines.origin)
+        .withColumns({"origin": lines.origin, "source": F.xxhash64(*lines.source)})
         .select("block", "source", "lines", "records", "mark", "origin.*")
         .selectExpr(
             "block",
