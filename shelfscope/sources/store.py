@@ -222,6 +222,8 @@ class Change:
         rows += [] if added is None else [added]
         if rows:
             self._add(table, union_all(rows), kept=self.store.root.without(entry["folders"], files))
+        if files:
+            self._next["last_ids"].pop(table, None)
 
     def rearrange(self, table: str, buckets: layout.Buckets | None, file_rows: int = 0) -> None:
         """Rewrite a whole table into ``buckets``, or out of them. Later writes keep that layout."""
@@ -253,7 +255,7 @@ class Change:
     def last_id(self, table: str) -> int:
         """The highest stored id of ``reviews`` or ``categories``, or 0 if there is none.
 
-        Each write notes its highest id, so only folders copied from elsewhere are ever scanned.
+        Each write notes its highest id, so only a copied or partly rewritten table is scanned.
         """
         known = self._base["last_ids"]
         if table not in known and self.folder_count(table):

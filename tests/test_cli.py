@@ -1,8 +1,12 @@
 """The command line, from dump files to reports."""
 
+from datetime import date
+
 from shelfscope.cli import main
+from shelfscope.schema import STORE_TABLES
 from shelfscope.sources.database import Database
 from tests.sample_dump import SAMPLE_DUMP, write_dumps
+from tests.support import write_catalogue
 
 
 def test_validate_fails_on_a_faulty_dump(spark, tmp_path, capsys):
@@ -29,3 +33,21 @@ def test_load_query_delete_publish_and_report(spark, tmp_path, capsys):
     assert "Canção" in shown
     assert "Maps sub" not in shown
     assert len(list((tmp_path / "reports").iterdir())) == 7
+
+
+def test_bucket_load_moderate_and_withdraw(spark, tmp_path, capsys):
+    def run(*arguments):
+        assert main(list(map(str, arguments)), spark) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    store, queued = tmp_path / "store", [(1, "X1", "new", date(2025, 1, 1), 4)]
+    queue = f"{write_catalogue(tmp_path / 'data', queued_reviews=queued)}/queued_reviews.parquet"
+    run("create", store)
+    run("bucket", store, 2)
+    run("load", write_dumps(tmp_path / "in", sample=SAMPLE_DUMP), store, "--load-id", "monday")
+    assert "|published|1|" in run("moderate", store, queue)
+    assert "|11|" in run("sql", store, "SELECT count(*) FROM reviews JOIN products USING (asin)")
+    assert "|removed|5|" in run("withdraw", store, "monday")
+    for table in STORE_TABLES:
+        left = int(table.name == "customers")
+        assert f"|{left}|" in run("sql", store, f"SELECT count(*) FROM {table.name}")

@@ -105,6 +105,13 @@ def test_deleting_one_product_leaves_all_other_files_as_they_are(spark, store):
         assert rows_of(store.tables()[name]) == sorted(left)
 
 
+def test_ids_go_on_from_the_highest_review_that_a_delete_leaves(spark, store):
+    maintenance.compact(store, [REVIEWS], max_rows=1000)
+    assert store.change().last_id("reviews") == 2999
+    delete(store, ("product", "P199"))
+    assert store.change().last_id("reviews") == 2998
+
+
 def test_a_delete_by_many_keys_finds_the_same_rows(spark, store, as_if_large):
     delete(store, ("product", "hot"), ("customer", "c1"), ("category", "Tag[2]"))
     tables = store.tables()

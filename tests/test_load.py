@@ -1,6 +1,7 @@
 """The load from dump files to a store, and the reports on it. All dumps are made up."""
 
 from datetime import date
+from threading import Event
 
 import pytest
 
@@ -10,7 +11,7 @@ from shelfscope.jobs.load import LoadOptions, OnFault, load_dumps
 from shelfscope.jobs.reporting import build_reports, export_reports, run_sql
 from shelfscope.plans import joins
 from shelfscope.schema import STORE_TABLES
-from shelfscope.sources.store import Store
+from shelfscope.sources.store import Change, Store
 from tests.sample_dump import SAMPLE_DUMP, review_line, write_dumps
 from tests.support import catalogue, review, rows_of
 
@@ -159,6 +160,30 @@ def test_a_load_samples_no_key_twice(spark, dumps, loaded, tmp_path, as_if_large
     assert contents(Store(spark, str(tmp_path)).tables()) == contents(loaded)
 
 
+def test_reviews_do_not_wait_for_categories(spark, dumps, loaded, tmp_path, monkeypatch):
+    has_reviews, append = Event(), Change.append
+
+    def categories_last(change, table, rows):
+        assert table != "categories" or has_reviews.wait(120)
+        written = append(change, table, rows)
+        if table == "reviews":
+            has_reviews.set()
+        return written
+
+    monkeypatch.setattr(Change, "append", categories_last)
+    load_dumps(spark, dumps, str(tmp_path))
+    assert contents(Store(spark, str(tmp_path)).tables()) == contents(loaded)
+
+
+def test_a_load_of_many_chained_conflicts_starts_no_python(spark, tmp_path, monkeypatch):
+    claims = [(4 * n + at // 2, 4 * n + (at + 1) // 2) for at in range(7) for n in range(1500)]
+    text = "\n".join(f"Id: {product_id}\nASIN: A{number}" for product_id, number in claims)
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    load_dumps(spark, write_dumps(tmp_path / "in", chains=text), f"{tmp_path}/store")
+    products = Store(spark, f"{tmp_path}/store").tables()["products"]
+    assert rows_of(products, "product_id", "asin") == [(n, f"A{n}") for n in range(6000)]
+
+
 def test_a_restart_finishes_the_load_and_a_new_load_repeats_only_reviews(
     spark, dumps, loaded, tmp_path
 ):
