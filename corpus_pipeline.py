@@ -15,9 +15,13 @@ from shelfscope.llm.queries import MIX_BUDGET, standard_mix
 from shelfscope.plans.scratch import scratch_scope, shared_folder, write_table
 from shelfscope.sources.files import OwnFolder
 
+# Workers keep the memory of the largest batch that they have seen, which by default has 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a tagger fitted to ``labels`` finds toxic. Null and empty texts stay."""
+    _prefer_small_batches(spark)
     model = toxicity.train_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
@@ -75,3 +79,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             spent.remove()
         spent = folder
     return docs
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
