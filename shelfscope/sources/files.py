@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,17 @@ class Folder:
         matching = self._hadoop.GlobFilter(glob)
         return len(self._fs.listStatus(self._path, matching)) if self.exists() else 0
 
+    def last_numbered(self, name_of: Callable[[int], str]) -> int:
+        """The last of the files numbered from 1 without gaps, or 0; found without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self.exists(name_of(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_missing)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
         try:

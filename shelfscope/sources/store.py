@@ -14,7 +14,6 @@ A store has one writer at a time; a second writer fails when it publishes.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass
@@ -105,14 +104,7 @@ class Store:
 
     def listing(self) -> dict:
         """The current version: its number, each table's schema and folders, applied changes."""
-
-        def is_missing(version: int) -> bool:
-            return not self.root.exists(_version_file(version))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        latest = bisect_left(range(1, bound), True, key=is_missing)
+        latest = self.root.last_numbered(_version_file)
         return self.root.read_json(_version_file(latest)) if latest else _empty_listing(0)
 
     def publish(self, listing: dict) -> None:
