@@ -85,16 +85,13 @@ def helpful_products(
 
 
 def helpful_categories(
-    reviews: DataFrame, product_categories: DataFrame, categories: DataFrame, limit: int = 5
+    reviews: DataFrame | Bucketed,
+    product_categories: DataFrame | Bucketed,
+    categories: DataFrame,
+    limit: int = 5,
 ) -> DataFrame:
     """The categories whose reviews get the most helpful votes, every review weighing the same."""
-    return (
-        category_helpful_totals(reviews, product_categories)
-        .join(categories, "category_id")
-        .selectExpr("category_name", "helpful_sum / review_count AS avg_helpful")
-        .orderBy(F.desc("avg_helpful"), "category_name")
-        .limit(limit)
-    )
+    return best_categories(reviews.transform(helpful_totals), product_categories, categories, limit)
 
 
 def top_reviewers(reviews: DataFrame | Bucketed, products: DataFrame, limit: int = 10) -> DataFrame:
@@ -128,8 +125,12 @@ def most_helpful_products(
     reviews: DataFrame | Bucketed, products: DataFrame, limit: int
 ) -> DataFrame:
     """The products with the highest mean helpful votes over ``reviews``, and their review count."""
-    order, totals = (F.desc("avg_helpful"), "asin"), reviews.transform(helpful_totals)
-    means = all_rows(totals)
+    return best_products(reviews.transform(helpful_totals), products, limit)
+
+
+def best_products(totals: DataFrame | Bucketed, products: DataFrame, limit: int = 10) -> DataFrame:
+    """The products with the highest means among :func:`helpful_totals`, with their titles."""
+    order, means = (F.desc("avg_helpful"), "asin"), all_rows(totals)
     if not is_small(products):
         if isinstance(totals, Bucketed):
             known = totals.lookup(products, "left_semi")
@@ -141,16 +142,28 @@ def most_helpful_products(
     return titled.orderBy(*order).limit(limit)
 
 
+def best_categories(
+    totals: DataFrame | Bucketed,
+    product_categories: DataFrame | Bucketed,
+    categories: DataFrame,
+    limit: int = 5,
+) -> DataFrame:
+    """The categories with the highest means over their products' :func:`helpful_totals`."""
+    return (
+        _summed_by_category(totals, product_categories)
+        .join(categories, "category_id")
+        .selectExpr("category_name", "helpful_sum / review_count AS avg_helpful")
+        .orderBy(F.desc("avg_helpful"), "category_name")
+        .limit(limit)
+    )
+
+
 def category_helpful_totals(reviews: DataFrame, product_categories: DataFrame) -> DataFrame:
     """``review_count`` and ``helpful_sum`` per ``category_id``.
 
     Reviews are summed per product first, so the fan-out to categories multiplies products only.
     """
-    return (
-        lookup(product_categories, helpful_totals(reviews), "asin")
-        .groupBy("category_id")
-        .agg(F.sum("review_count").alias("review_count"), F.sum("helpful_sum").alias("helpful_sum"))
-    )
+    return _summed_by_category(helpful_totals(reviews), product_categories)
 
 
 def review_counts_by_group(reviews: DataFrame | Bucketed, products: DataFrame) -> DataFrame:
@@ -162,6 +175,16 @@ def review_counts_by_group(reviews: DataFrame | Bucketed, products: DataFrame) -
     )
 
 
+def _summed_by_category(totals: DataFrame | Bucketed, tags: DataFrame | Bucketed) -> DataFrame:
+    if isinstance(totals, Bucketed) and isinstance(tags, Bucketed):
+        tagged = tags.join(totals)
+    else:
+        tagged = lookup(all_rows(tags), all_rows(totals), "asin")
+    return tagged.groupBy("category_id").agg(
+        F.sum("review_count").alias("review_count"), F.sum("helpful_sum").alias("helpful_sum")
+    )
+
+
 def _product(products: DataFrame, asin: str) -> DataFrame:
     """At most one row, as the ASIN is the key. Its filter is pushed into both sides of a join."""
     return F.broadcast(products.where(F.col("asin") == asin))

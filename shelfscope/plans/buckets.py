@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +23,26 @@ class Bucketed:
     """The rows of ``hot_asins``, in files that any number of tasks can share."""
 
     hot_asins: Sequence[str]
+    bucket_count: int
 
     def rows(self) -> DataFrame:
         return self.even.unionByName(self.hot) if self.hot_asins else self.even
 
     def transform(self, per_product: Callable[[DataFrame], DataFrame]) -> Bucketed:
         """Apply a step that keeps ``asin`` and never combines the rows of different products."""
-        return Bucketed(per_product(self.even), per_product(self.hot), self.hot_asins)
+        return replace(self, even=per_product(self.even), hot=per_product(self.hot))
 
     def lookup(self, products: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per ASIN: bucket to bucket, and its hot rows by broadcast."""
         of_hot = F.broadcast(products.where(F.col("asin").isin(*self.hot_asins)))
-        joined = self.even.join(products, "asin", how), self.hot.join(of_hot, "asin", how)
-        return Bucketed(*joined, self.hot_asins).rows()
+        even, hot = self.even.join(products, "asin", how), self.hot.join(of_hot, "asin", how)
+        return replace(self, even=even, hot=hot).rows()
+
+    def join(self, summary: Bucketed) -> DataFrame:
+        """Inner-join a bucketed table with one row per ASIN, which has hot products of its own."""
+        of_hot = self.rows().where(F.col("asin").isin(*summary.hot_asins))
+        hot = of_hot.join(F.broadcast(summary.hot), "asin")
+        return replace(summary, even=self.lookup(summary.even), hot=hot).rows()
 
 
 def all_rows(table: DataFrame | Bucketed) -> DataFrame:

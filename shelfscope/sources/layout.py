@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfscope.plans.buckets import Bucketed
 from shelfscope.plans.compose import union_all
+from shelfscope.plans.scratch import scratch_path
 from shelfscope.sources.files import Folder, unique_name
-from shelfscope.sources.tables import empty_table
+from shelfscope.sources.tables import ddl_of, empty_table
 
 FILE = "_file"
 """The column that holds the URI of a row's file, where that is asked for."""
@@ -50,8 +51,7 @@ def arranged(rows: DataFrame, buckets: Buckets | None) -> DataFrame:
     """The rows as :func:`write_files` needs them. Only buckets take a shuffle."""
     if buckets:
         # Spark merges the small partitions of this shuffle and splits those of hot products.
-        is_hot = F.col("asin").isin(*buckets["hot"]).eqNullSafe(True)
-        return rows.hint("rebalance", buckets["count"], "asin").withColumn("hot", is_hot)
+        return _with_side(rows.hint("rebalance", buckets["count"], "asin"), buckets)
     return rows.sortWithinPartitions("asin") if "asin" in rows.columns else rows
 
 
@@ -95,7 +95,20 @@ def read_buckets(
     # A union keeps its parts' buckets only if each names the key anew, as new metadata makes it do.
     scans = [scan.withMetadata("asin", {"buckets": buckets["count"]}) for scan in scans]
     scans = scans or [read_files(spark, schema, [], with_file)]
-    return Bucketed(union_all(scans), read_files(spark, schema, hot, with_file), buckets["hot"])
+    of_hot = read_files(spark, schema, hot, with_file)
+    return Bucketed(union_all(scans), of_hot, buckets["hot"], buckets["count"])
+
+
+def materialize_buckets(table: Bucketed, label: str) -> Bucketed:
+    """Compute a bucketed result once, into the shared folder. Each task writes its own bucket."""
+    rows, buckets = table.rows(), Buckets(count=table.bucket_count, hot=list(table.hot_asins))
+    path = scratch_path(rows.sparkSession, label)
+    write_files(_with_side(rows, buckets), path, buckets)
+    return read_buckets(rows.sparkSession, ddl_of(rows), [path], buckets, with_file=False)
+
+
+def _with_side(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    return rows.withColumn("hot", F.col("asin").isin(*buckets["hot"]).eqNullSafe(True))
 
 
 def _sides(spark: SparkSession, path: str) -> list[str]:
