@@ -1,19 +1,24 @@
 """Jobs that bring staged (parsed but unchecked) products and reviews into a store.
 
 Each is one commit. Rows that cannot be stored go, with their ``problem``, to the side tables
-``quarantined_products`` and ``quarantined_reviews``.
+``quarantined_products`` and ``quarantined_reviews``. An upsert rewrites only the files in which a
+value really changes, and lists the keys that it changed in ``upserted_products`` or
+``upserted_reviews``, in place of the previous upsert's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfscope.operators import normalize, upserts
 from shelfscope.operators.normalize import accepted, rejected, staged_links, staged_tags
-from shelfscope.plans.joins import lookup
-from shelfscope.plans.scratch import scratch_scope
+from shelfscope.plans.compose import run_together
+from shelfscope.plans.joins import KeyFilter, lookup
+from shelfscope.plans.scratch import materialize, scratch_scope
+from shelfscope.schema import PRODUCTS, REVIEWS, Table
 from shelfscope.sources.store import Change, Rows, Store
 
 PRODUCT_TABLES = ("products", "categories", "product_categories", "similar_products")
@@ -68,16 +73,13 @@ def merge_products(
 def upsert_products(store: Store, staged: DataFrame) -> DataFrame:
     """Give every product its latest title, group and rank; returns all with their ``action``."""
     change = store.change()
-    stored = change.before_in_full["products"]
+    stored = change.before["products"]
     screened = normalize.screen_products(staged)
     with scratch_scope(store.spark):
         latest = upserts.latest_products(stored, accepted(screened))
-        change.write_together(
-            append=_quarantine(change, "products", screened.unionByName(latest)),
-            replace={"products": upserts.upsert_products(stored, accepted(latest))},
-        )
-    change.commit()
-    return store.read_with("products", "action string")
+        changes = upserts.product_changes(stored, accepted(latest))
+        set_aside = _quarantine(change, "products", screened.unionByName(latest))
+        return _commit_upsert(change, PRODUCTS, upserts.PRODUCT_VALUES, changes, set_aside)
 
 
 def add_customers(store: Store, staged: DataFrame) -> None:
@@ -118,18 +120,39 @@ def upsert_reviews(store: Store, staged: DataFrame) -> DataFrame:
     change = store.change()
     stored = change.before
     screened = normalize.screen_reviews(staged, stored["products"])
-
-    def merged() -> DataFrame:
-        reviews, last_id = change.before_in_full["reviews"], change.last_id("reviews")
-        return upserts.upsert_reviews(reviews, accepted(screened), last_id)
-
     with scratch_scope(store.spark):
-        change.write_together(
-            append=_authors(change, screened) | _quarantine(change, "reviews", screened),
-            replace={"reviews": merged},
-        )
+        last_id = change.last_id("reviews")
+        changes = upserts.review_changes(stored["reviews"], accepted(screened), last_id)
+        appended = _authors(change, screened) | _quarantine(change, "reviews", screened)
+        return _commit_upsert(change, REVIEWS, upserts.REVIEW_VALUES, changes, appended)
+
+
+def _commit_upsert(
+    change: Change,
+    table: Table,
+    values: Sequence[str],
+    changes: DataFrame,
+    appended: Mapping[str, Rows],
+) -> DataFrame:
+    """Store a table's inserted and updated rows; returns all its rows with their ``action``."""
+    changes, log = materialize(changes, "changes"), f"upserted_{table.name}"
+    updated = changes.where("action = 'updated'")
+
+    def outdated(rows: DataFrame) -> DataFrame:
+        keys = KeyFilter(updated.select(*table.key))
+        return keys.having(upserts.of_same_products(rows, updated), table.key, salt=False)
+
+    refresh = partial(upserts.with_updates, updates=updated, key=table.key, values=values)
+    inserted = changes.where("action = 'inserted'").drop("action")
+    writes = [
+        partial(change.rewrite, table.name, outdated, refresh, inserted),
+        partial(change.write_together, appended, {log: changes.select(*table.key, "action")}),
+    ]
+    run_together(change.store.spark, writes)
     change.commit()
-    return store.read_with("reviews", "action string")
+    after = change.after()
+    marked = lookup(after[table.name], after[log], table.key, "left", salt=False)
+    return marked.selectExpr(*table.columns, "coalesce(action, 'kept') AS action")
 
 
 def _authors(change: Change, screened: DataFrame) -> dict[str, Rows]:

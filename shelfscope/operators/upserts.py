@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.normalize import conform, fill_defaults, new_reviews
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import join_selection, lookup
+from shelfscope.plans.joins import KeyFilter, join_selection, lookup
 from shelfscope.plans.ranking import latest_per_key
 from shelfscope.plans.scratch import materialize
 from shelfscope.schema import PRODUCTS, REVIEW_FIELDS, REVIEWS
 
 # Two sightings are the same review if these agree; its votes grow from crawl to crawl.
 REVIEW_IDENTITY = ("asin", "customer_id", "review_date", "rating")
+# The columns that a later crawl overrides.
+PRODUCT_VALUES = ("title", "product_group", "salesrank")
+REVIEW_VALUES = ("votes", "helpful")
 
 
 def latest_products(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -41,18 +44,29 @@ def latest_products(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def upsert_products(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """All products with their ``action``, once the accepted :func:`latest_products` are applied."""
-    incoming = conform(latest, PRODUCTS)
-    return _refreshed(
-        stored.alias("old").join(incoming.alias("new"), "asin", "full"),
-        ["coalesce(old.product_id, new.product_id) AS product_id", "asin", *_provenance(stored)],
-        ["title", "product_group", "salesrank"],
+def product_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The accepted :func:`latest_products` that are new or differ, each with its ``action``.
+
+    An updated product keeps its stored id.
+    """
+    incoming = materialize(conform(latest, PRODUCTS), "incoming_products")
+    known = of_same_products(stored, incoming).select(
+        "asin", F.struct("product_id", *PRODUCT_VALUES).alias("old")
+    )
+    return (
+        lookup(incoming, known, "asin", "left", salt=False)
+        .where(f"old IS NULL OR {_differs(PRODUCT_VALUES)}")
+        .selectExpr(
+            "coalesce(old.product_id, product_id) AS product_id",
+            "asin",
+            *PRODUCT_VALUES,
+            "IF(old IS NULL, 'inserted', 'updated') AS action",
+        )
     )
 
 
-def upsert_reviews(stored: DataFrame, staged: DataFrame, last_id: int) -> DataFrame:
-    """All reviews with their ``action``, once the last sighting of each valid one is applied.
+def review_changes(stored: DataFrame, staged: DataFrame, last_id: int) -> DataFrame:
+    """The reviews that their last valid sightings add or change, each with its ``action``.
 
     A known review, and every stored repeat of it, takes the new votes. Others are inserted once.
     """
@@ -60,34 +74,37 @@ def upsert_reviews(stored: DataFrame, staged: DataFrame, last_id: int) -> DataFr
     latest = materialize(
         latest_per_key(staged.select("seq", *REVIEW_FIELDS), identity, ["seq"]), "latest_reviews"
     )
-    counts = latest.selectExpr(*identity, "struct(int(votes) votes, int(helpful) helpful) AS new")
-    refreshed = _refreshed(
-        lookup(stored, counts, identity, "left").withColumn("old", F.struct("votes", "helpful")),
-        ["review_id", "review_time", *identity, *_provenance(stored)],
-        ["votes", "helpful"],
+    known = of_same_products(stored, latest).select(
+        "review_id", "review_time", *identity, F.struct(*REVIEW_VALUES).alias("old")
     )
-    matched = join_selection(stored.select(*identity), latest.select("seq", *identity), identity)
+    matched = materialize(join_selection(known, latest, identity), "matched_reviews")
+    updated = matched.where(_differs(REVIEW_VALUES)).withColumn("action", F.lit("updated"))
     unseen = latest.join(matched.select("seq").distinct(), "seq", "left_anti")
     inserted = new_reviews(unseen, ["seq"], last_id).withColumn("action", F.lit("inserted"))
-    return union_all([conform(refreshed, REVIEWS, "action", *_provenance(stored)), inserted])
+    return union_all([conform(updated, REVIEWS, "action"), inserted])
+
+
+def with_updates(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The stored rows with all their columns, and the ``values`` of the update with their key."""
+    new = updates.select(*key, F.struct(*values).alias("_new"))
+    refreshed = {name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in values}
+    return lookup(stored, new, key, "left", salt=False).withColumns(refreshed).drop("_new")
+
+
+def of_same_products(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that a batch can concern. If it has few products, the scan skips the rest."""
+    return KeyFilter(batch.select("asin").distinct()).narrowed(stored, "asin")
+
+
+def _differs(values: Sequence[str]) -> str:
+    return " OR ".join(f"{name} IS DISTINCT FROM old.{name}" for name in values)
 
 
 def _provenance(stored: DataFrame) -> list[str]:
-    """The columns beyond the declared ones, except those that each rewrite states anew."""
-    known = {*PRODUCTS.columns, *REVIEWS.columns, "action", "copies"}
-    return [name for name in stored.columns if name not in known]
-
-
-def _refreshed(pairs: DataFrame, kept: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Take ``values`` from ``new`` where it exists, else from ``old``; the first is never null."""
-    is_old_only, is_new_only = f"new.{values[0]} IS NULL", f"old.{values[0]} IS NULL"
-    unchanged = " AND ".join(f"old.{name} <=> new.{name}" for name in values)
-    return pairs.selectExpr(
-        *kept,
-        *(f"IF({is_old_only}, old.{name}, new.{name}) AS {name}" for name in values),
-        f"""CASE WHEN {is_new_only} THEN 'inserted' WHEN {is_old_only} OR {unchanged} THEN 'kept'
-                 ELSE 'updated' END AS action""",
-    )
+    """The columns beyond the declared ones, except the one that each repair states anew."""
+    return [name for name in stored.columns if name not in {*REVIEWS.columns, "copies"}]
 
 
 def without_repeats(reviews: DataFrame) -> DataFrame:

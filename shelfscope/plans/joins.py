@@ -110,6 +110,10 @@ class KeyFilter:
             return lookup(rows, self._keys.toDF(*_names(on)), on, "left_semi", **joining)
         return rows.where(self._is_listed(*_names(on)))
 
+    def narrowed(self, rows: DataFrame, on: str) -> DataFrame:
+        """At least the rows that have one of the keys: only those, if that takes no join."""
+        return rows if self._listed is None else self.having(rows, on)
+
     def lacking(self, rows: DataFrame, on: str | Sequence[str], **joining: Any) -> DataFrame:
         """All other rows, those with a null in ``on`` included."""
         if self._listed is None:
