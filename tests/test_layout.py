@@ -1,16 +1,25 @@
-"""Reports skip and shuffle little thanks to the files' layout, and deletes rewrite few files."""
+"""Reports skip and shuffle little thanks to the files' layout, and changes rewrite few files."""
 
 import re
 from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.jobs import maintenance, reporting
-from shelfscope.operators import reports
-from shelfscope.schema import DELETE_REQUESTS, REVIEWS, STORE_TABLES
+from shelfscope.jobs import maintenance, reporting, staging
+from shelfscope.operators import reports, upserts
+from shelfscope.plans.scratch import shared_folder
+from shelfscope.schema import (
+    DELETE_REQUESTS,
+    REVIEWS,
+    STAGED_PRODUCTS,
+    STAGED_REVIEWS,
+    STORE_TABLES,
+)
+from shelfscope.sources.files import Folder
 from shelfscope.sources.store import Store
 from shelfscope.sources.tables import laid_out, read_tables
 from tests.support import (
@@ -47,6 +56,26 @@ def store(spark, shop, tmp_path):
     return Store.copy_of(spark, shop, f"{tmp_path}/a 100% störe's root")
 
 
+@pytest.fixture
+def stacked(monkeypatch):
+    """The queries in which the report job runs several reports as one."""
+    queries, stack = [], reporting.stack_reports
+
+    def recording(plans):
+        queries.append(stack(plans))
+        return queries[-1]
+
+    monkeypatch.setattr(reporting, "stack_reports", recording)
+    return queries
+
+
+def sightings(spark, *seen):
+    """Staged reviews, each given by its ASIN, customer and votes."""
+    day, arrival = date(2020, 1, 1), datetime(2025, 1, 1)
+    rows = [(seq, *author, day, 5, votes, 1, arrival) for seq, (*author, votes) in enumerate(seen)]
+    return frame(spark, STAGED_REVIEWS.ddl, rows)
+
+
 def append(store, table, rows):
     change = store.change()
     change.append(table, rows)
@@ -119,6 +148,62 @@ def test_a_delete_by_many_keys_finds_the_same_rows(spark, store, as_if_large):
     assert {number for _, number in rows_of(tables["product_categories"])} == {0, 1, 3, 4}
 
 
+def test_upserts_rewrite_only_the_files_in_which_a_value_changes(spark, store):
+    maintenance.compact(store, STORE_TABLES, max_rows=150)
+    seen = sightings(spark, ("P70", "c1", 9), ("P3", "new", 2))
+    crawled = [product(999, "P70", None, "G9"), product(500, "N"), SHOP["products"][100]]
+    crawled = frame(spark, STAGED_PRODUCTS.ddl, [(row[0], *row, None, None) for row in crawled])
+
+    def upsert():
+        before = files_of(store)
+        results = staging.upsert_products(store, crawled), staging.upsert_reviews(store, seen)
+        changed = [rows_of(rows.where("action <> 'kept'"), "asin", "action") for rows in results]
+        return changed, sorted(path.parts[-3] for path in before - files_of(store))
+
+    changed, replaced = upsert()
+    assert changed == [[(new, "inserted"), ("P70", "updated")] for new in ("N", "P3")]
+    assert replaced == ["products", "reviews"]
+    products = [*SHOP["products"], product(500, "N")]
+    products[70] = product(70, "P70", None, "G9")
+    assert rows_of(store.tables()["products"]) == products
+
+    settled = files_of(store)
+    assert upsert() == ([[], []], []) and files_of(store) == settled
+
+
+def test_a_batch_about_one_product_reads_one_file_of_the_store(spark, store):
+    maintenance.compact(store, [REVIEWS], max_rows=150)
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        batch = sightings(spark, ("P70", "c1", 9))
+        concerned = upserts.of_same_products(store.tables()["reviews"], batch)
+        assert len(concerned.collect()) == 10 and rows_scanned(concerned, "votes") <= 150
+
+
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_a_large_upsert_equals_one_done_row_by_row(spark, store, as_if_large, buckets):
+    maintenance.bucket_by_product(store, buckets)
+    seen = [(ASINS[n % 2 and n % 50], f"c{n % 29}", n % 3) for n in range(400)]
+    last = {(asin, customer): (seq, votes) for seq, (asin, customer, votes) in enumerate(seen)}
+    expected = []
+    for old in SHOP["reviews"]:
+        new = (*old[:6], last[old[1:3]][1], 1) if old[1:3] in last else old
+        expected.append((*new, "kept" if new == old else "updated"))
+    unseen = sorted(set(last) - {row[1:3] for row in SHOP["reviews"]}, key=last.get)
+    for number, key in enumerate(unseen, start=3000):
+        expected.append((*review(number, *key, votes=last[key][1], helpful=1), "inserted"))
+    assert rows_of(staging.upsert_reviews(store, sightings(spark, *seen))) == expected
+
+
+def test_an_upsert_that_stops_before_its_commit_changes_nothing(spark, store, monkeypatch):
+    seen = sightings(spark, ("P70", "c1", 9), ("P3", "new", 2))
+    with monkeypatch.context() as crash, pytest.raises(AttributeError):
+        crash.delattr(Store, "publish")
+        staging.upsert_reviews(store, seen)
+    assert rows_of(store.tables()["reviews"]) == SHOP["reviews"]
+    changed = staging.upsert_reviews(store, seen).where("action <> 'kept'")
+    assert rows_of(changed, "review_id", "votes") == [(70, 9), (3000, 2)]
+
+
 def test_buckets_spare_reports_their_shuffles_through_appends_and_deletes(spark, store, tmp_path):
     later = [review(5000 + n, ASINS[n % 7], "c3", helpful=40) for n in range(50)]
     maintenance.bucket_by_product(store, 4)
@@ -149,16 +234,45 @@ def test_buckets_spare_reports_their_shuffles_through_appends_and_deletes(spark,
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
-def test_the_reports_on_helpfulness_scan_the_reviews_once(spark, shop, monkeypatch, threshold):
-    queries, stack = [], reporting.stack_reports
-
-    def recording(plans):
-        queries.append(stack(plans))
-        return queries[-1]
-
-    monkeypatch.setattr(reporting, "stack_reports", recording)
+def test_the_reports_on_helpfulness_scan_the_reviews_once(spark, shop, stacked, threshold):
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         built = reporting.build_reports(read_tables(spark, shop))
-    queries += [built[name] for name in built if "helpful" in name]
+    queries = stacked + [built[name] for name in built if "helpful" in name]
     plans = [physical_plan(query).split("== Initial Plan ==")[0] for query in queries]
     assert [len(re.findall(r"FileScan parquet \S*\bhelpful#", plan)) for plan in plans] == [1, 0, 0]
+
+
+def test_on_buckets_they_share_written_sums_and_shuffle_no_product(spark, store, stacked):
+    # One product is hot among the tags, and another one among the reviews.
+    more = {
+        "categories": [(n, f"Tag[{n}]") for n in range(5, 90)],
+        "product_categories": [("P9", n) for n in range(6, 90)] + [("hot", 5), ("hot", 6)],
+    }
+    for table in STORE_TABLES:
+        if table.name in more:
+            append(store, table.name, frame(spark, table.ddl, more[table.name]))
+    plain = store.tables()
+    maintenance.bucket_by_product(store, 4)
+    tables, scratch = store.tables(), Folder(spark, shared_folder(spark))
+    reviews, tags = laid_out(tables, "reviews"), laid_out(tables, "product_categories")
+    assert (reviews.hot_asins, tags.hot_asins) == (["hot"], ["P9"])
+
+    left_by_others = scratch.entries()
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        built, expected = reporting.build_reports(tables), reporting.build_reports(plain)
+    for name in ("q5_helpful_products", "q6_helpful_categories"):
+        assert built[name].collect() == expected[name].collect()
+    assert not shuffles_by_product(stacked[0]) and scratch.entries() == left_by_others
+    assert not re.findall(r"FileScan parquet \S*\bhelpful#", physical_plan(stacked[0]))
+
+    every_mean = [
+        reports.helpful_categories(*inputs, plain["categories"], limit=90).collect()
+        for inputs in ((reviews, tags), (plain["reviews"], plain["product_categories"]))
+    ]
+    assert every_mean[0] == every_mean[1] and len(every_mean[0]) == 90
+
+
+def test_an_empty_bucketed_store_has_empty_reports(spark, tmp_path):
+    store = Store.create(spark, str(tmp_path))
+    maintenance.bucket_by_product(store, 4)
+    assert all(rows.isEmpty() for rows in reporting.build_reports(store.tables()).values())
