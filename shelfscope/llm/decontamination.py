@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -74,13 +75,18 @@ def completion_items(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 2**23
+    docs: DataFrame,
+    items: DataFrame,
+    rule: LeakRule = LeakRule(),
+    index_bytes: int = 2**23,
+    indexes_per_scan: int = 4,
 ) -> DataFrame:
     """Each row with its ``leaks``: ``(item_id, score, question_overlap, answer_overlap)``, by id.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. They are split into indexes of about
-    ``index_bytes`` of text, which are built and searched in turn. All of them use the statistics
-    of the whole benchmark, so the split changes no leak and no score.
+    ``index_bytes`` of text, which are built in turn. One scan of the corpus splits each text into
+    words once and searches ``indexes_per_scan`` indexes, which every task holds in memory. All of
+    them use the statistics of the whole benchmark, so neither bound changes a leak or a score.
 
     A null or empty text has no leaks, a text of any length is searched whole, and each of repeated
     rows has the same leaks. A part without words has a null overlap, an item without words is never
@@ -89,13 +95,13 @@ def find_leaks(
     """
     items = items.selectExpr("bigint(item_id) AS item_id", "question", "answer").distinct()
     size = F.expr("sum(octet_length(concat_ws(' ', question, answer)) + 16)")
-    indexes = math.ceil((items.agg(size).first()[0] or 1) / index_bytes)
-    if indexes == 1:
-        leaks = _search(_Benchmark(items.toArrow(), rule))
-        return docs.withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
+    count = math.ceil((items.agg(size).first()[0] or 1) / index_bytes)
+    indexes = _shares(items, count, rule) if count > 1 else [_Benchmark(items.toArrow(), rule)]
+    if count <= indexes_per_scan:
+        return docs.withColumn("leaks", F.sort_array(F.array_distinct(_search(indexes))))
+    scans = (_search(islice(indexes, indexes_per_scan)) for _ in range(0, count, indexes_per_scan))
     found = union_all(
-        materialize(keyed_texts(docs).select("key", F.explode(_search(share))), "leaks")
-        for share in _shares(items, indexes, rule)
+        materialize(keyed_texts(docs).select("key", F.explode(leaks)), "leaks") for leaks in scans
     )
     leaks = found.groupBy("key").agg(F.expr("sort_array(collect_set(col)) AS leaks"))
     joined = with_findings(keyed_rows(docs.drop("leaks")), leaks)
@@ -161,9 +167,18 @@ def _entries(parts: Words, rule: LeakRule) -> tuple[np.ndarray, ...]:
     return item_of, offsets_of(pieces)[part] + piece, parts.hashes[indexed]
 
 
-def _search(benchmark: _Benchmark) -> Column:
+def _search(indexes: Iterable[_Benchmark]) -> Column:
+    held = list(indexes)
+
+    def leaks_by_row(texts: pa.Array) -> list[list[dict]]:
+        words, found = Words(texts, BARE), [[] for _ in range(len(texts))]
+        for index in held:
+            for row, leak in index.leaks(words):
+                found[row].append(leak)
+        return found
+
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([row for cut in cuts(texts) for row in benchmark.leaks(texts[cut])], _LEAKS)
+        return pa.array([row for cut in cuts(texts) for row in leaks_by_row(texts[cut])], _LEAKS)
 
     return once_per_row(search, from_arrow_type(_LEAKS))("text")
 
@@ -183,15 +198,13 @@ class _Benchmark:
         self._item_of, entries, hashes = _entries(parts, rule)
         self._index = Index(entries, hashes, rule.min_score, collection) if len(hashes) else None
 
-    def leaks(self, texts: pa.Array) -> list[list[dict]]:
-        words = Words(texts, BARE)
-        leaks: list[list[dict]] = [[] for _ in range(len(texts))]
+    def leaks(self, words: Words) -> Iterator[tuple[int, dict]]:
+        """Every leak of an item, with the number of the text that holds it."""
         for row, retrieved in self._retrieve(words).items():
             text = words.hashes[words.bounds[row] : words.bounds[row + 1]]
             runs_of = cache(partial(ngram_hashes, text))
             verified = (self._verify(item, runs_of, hits) for item, hits in retrieved.items())
-            leaks[row] = [leak for leak in verified if leak]
-        return leaks
+            yield from ((row, leak) for leak in verified if leak)
 
     def _retrieve(self, words: Words) -> dict[int, dict[int, _Hits]]:
         """For each text and item, the passages that retrieve the item."""

@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from shelfscope.llm import bm25
+from shelfscope.llm import bm25, decontamination
 from shelfscope.llm.decontamination import completion_items, drop_contaminated, find_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -121,14 +121,33 @@ def test_partial_copies_score_as_by_brute_force_however_the_items_are_split(spar
 
     docs = documents(spark, [(n, " ".join(words)) for n, words in texts])
     benchmark = frame(spark, ITEMS, [(n, *map(" ".join, parts)) for n, *parts in items])
-    whole, split = (
-        rows_of(find_leaks(docs, benchmark, index_bytes=size).selectExpr("doc_id", "inline(leaks)"))
-        for size in (10**6, 2500)
+    whole, in_one_scan, in_several = (
+        rows_of(find_leaks(docs, benchmark, **bounds).selectExpr("doc_id", "inline(leaks)"))
+        for bounds in ({}, *({"index_bytes": 2000, "indexes_per_scan": n} for n in (9, 3)))
     )
-    assert whole == split
+    assert whole == in_one_scan == in_several
     assert_same_rows(whole, expected)
 
 
+def test_indexes_share_their_scans_of_the_corpus(spark, monkeypatch):
+    scans, search = [], decontamination._search
+
+    def recording(indexes):
+        scans.append(list(indexes))
+        return search(scans[-1])
+
+    monkeypatch.setattr(decontamination, "_search", recording)
+    # Each item counts as 100 bytes.
+    texts = [(n, " ".join(f"{n}x{at}" for at in range(10, 22)).ljust(84)) for n in range(10, 30)]
+    docs, items = documents(spark, texts), frame(spark, ITEMS, [(*row, None) for row in texts])
+    for per_scan, sizes in ((2, [2, 2, 1]), (5, [5])):
+        scans.clear()
+        found = find_leaks(docs, items, index_bytes=400, indexes_per_scan=per_scan)
+        assert list(map(len, scans)) == sizes
+        assert rows_of(found, "doc_id", "leaks.item_id") == [(n, [n]) for n, _ in texts]
+    assert "Exchange" not in physical_plan(found)
+
+
 def test_clean_and_odd_rows_stay_unchanged(spark):
     item = " ".join(prose(1, 20))
     benchmark = frame(spark, "item_id long, text string", [(1, item), (2, None), (3, " ")])
