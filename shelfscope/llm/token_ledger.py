@@ -4,11 +4,14 @@ A batch becomes signed entries: +1 for each new count and -1 for each that it re
 The entries join a journal, and their sums are added to the previous totals, so no text is counted
 and no total is summed twice. A batch takes effect in one step, when a small numbered file names its
 tables and its id. A batch that is sent again, also after a crash, therefore changes nothing.
+
+The next commit moves that id to a receipt file of its own. No commit therefore reads or writes the
+ids of all earlier batches, or lists their files.
 """
 
 from __future__ import annotations
 
-import re
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +57,7 @@ class TokenLedger:
         that are unknown, are ignored. An empty batch changes no total.
         """
         state = self._state()
-        if batch_id in state["batches"]:
+        if batch_id in state["batches"] or self._folder.exists(_receipt_file(batch_id)):
             return False
         nothing = empty_table(self._spark, _COUNTS)
         with scratch_scope(self._spark):
@@ -75,12 +78,11 @@ class TokenLedger:
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         )
         write_table(summed.where("documents > 0"), self._folder.path(totals))
-        self._publish(
-            state,
-            batches=[*state["batches"], batch_id],
-            journal=[*state["journal"], journal],
-            totals=[totals],
-        )
+        for earlier in state["batches"]:
+            if not self._folder.exists(_receipt_file(earlier)):
+                self._folder.publish_json(_receipt_file(earlier), earlier)
+        journals = [*state["journal"], journal]
+        self._publish(state, batches=[batch_id], journal=journals, totals=[totals])
         return True
 
     def compact(self) -> None:
@@ -90,14 +92,13 @@ class TokenLedger:
         self._publish(state, journal=[journal])
 
     def _state(self) -> dict:
-        commits = [name for name in self._folder.entries("log") if re.fullmatch(r"\d+\.json", name)]
-        if not commits:
-            return {"version": 0, "batches": [], "journal": [], "totals": []}
-        return self._folder.read_json(f"log/{commits[-1]}")
+        if version := self._folder.last_numbered(_commit_file):
+            return self._folder.read_json(_commit_file(version))
+        return {"version": 0, "batches": [], "journal": [], "totals": []}
 
     def _publish(self, state: dict, **changed: list[str]) -> None:
         state = state | changed | {"version": state["version"] + 1}
-        self._folder.publish_json(f"log/{state['version']:012d}.json", state)
+        self._folder.publish_json(_commit_file(state["version"]), state)
 
     def _journal(self, state: dict) -> DataFrame:
         return self._read(state["journal"], f"{_COUNTS}, sign bigint")
@@ -108,6 +109,14 @@ class TokenLedger:
         return self._spark.read.schema(ddl).parquet(*map(self._folder.path, tables))
 
 
+def _commit_file(version: int) -> str:
+    return f"log/{version:012d}.json"
+
+
+def _receipt_file(batch_id: str) -> str:
+    return f"receipts/{sha256(batch_id.encode()).hexdigest()}.json"
+
+
 def _entries(journal: DataFrame, counts: DataFrame, deleted: DataFrame) -> DataFrame:
     """What a batch adds to the journal; a count that is sent again as it stands cancels out."""
     count = "struct(coalesce(tokens, 0) AS tokens, source, lang)"

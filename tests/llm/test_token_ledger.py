@@ -65,6 +65,22 @@ def test_a_batch_that_fails_before_its_commit_leaves_no_trace(spark, tmp_path, m
     assert ledger.counts().count() == 3
 
 
+def test_a_commit_names_only_its_batch_and_earlier_ones_stay_known(spark, tmp_path, monkeypatch):
+    ledger, batch = TokenLedger(spark, str(tmp_path)), counts(spark, (None, "web", "en", "v1", 1))
+    first, second, third = names = ["crawl/1", "../é 2", ""]
+    assert ledger.commit(first, batch)
+    # This stops between the receipt for the first batch and the commit of the second.
+    with monkeypatch.context() as crash, pytest.raises(AttributeError):
+        crash.delattr(TokenLedger, "_publish")
+        ledger.commit(second, batch)
+    assert ledger.commit(second, batch)
+    ledger.compact()
+    assert ledger.commit(third, batch)
+    assert ledger._state()["batches"] == [third]
+    assert not any(ledger.commit(name, batch) for name in names)
+    assert rows_of(ledger.totals()) == [("web", "en", "v1", 3, 3)]
+
+
 def test_two_libraries_agree_on_one_vocabulary(spark):
     texts = [None, "", "Hello world", "<|endoftext|> é😀\n\n  x", "word " * 30_000]
     docs = documents(spark, list(enumerate(texts))).coalesce(1)
