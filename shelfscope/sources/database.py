@@ -11,12 +11,13 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from hashlib import sha256
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans.compose import run_together
-from shelfscope.plans.scratch import materialize, new_path
+from shelfscope.plans.scratch import materialize, new_path, scratch_scope
 from shelfscope.schema import RATING_RANGE, SERIAL_IDS, STORE_TABLES, TABLES, TEXT_LIMITS, Table
 from shelfscope.session import runs_in_one_process
 from shelfscope.sources.files import unique_name
@@ -26,10 +27,14 @@ log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.shelfscope.jdbc."
 DEFAULT_BATCH_SIZE = 50_000
+TRANSACTION_ROWS = 2_000_000
 
 _DERBY_LONGEST_VARCHAR = 32_672
 _TEXT_KEYS = ("asin", "similar_asin", "customer_id", "category_name")
 _RECEIPTS = Table("shelfscope_receipts", {"receipt": "string"}, key=("receipt",))
+# The SQLSTATE classes of bad values, broken constraints, refused logins and refused statements.
+_LASTING_ERRORS = ("22", "23", "28", "42")
+_UNIQUE_VIOLATION = "23505"
 
 
 class KeyClashError(ValueError):
@@ -41,8 +46,9 @@ class Database:
     """A JDBC database: PostgreSQL, or Derby as it comes with Spark.
 
     ``properties`` go to the connection (``user``, ``password``, ...). ``connections`` bounds how
-    many tasks read or write one table at a time. Tables lie in ``schema``, or in the default one.
-    With ``staging``, they are stand-ins under that prefix, which point to no other table.
+    many tasks read or write one table at a time, and each commits about ``transaction_rows`` rows
+    of an :meth:`insert` at most. Tables lie in ``schema``, or in the default one. With ``staging``,
+    they are stand-ins under that prefix, which point to no other table.
     """
 
     spark: SparkSession
@@ -51,13 +57,14 @@ class Database:
     connections: int = 8
     schema: str | None = None
     staging: str = ""
+    transaction_rows: int = TRANSACTION_ROWS
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
         """The database at ``url`` or ``spark.shelfscope.jdbc.url``, else an :meth:`embedded` one.
 
-        ``connections`` and ``schema`` can be set under the same prefix. Further settings with it,
-        such as ``user``, become connection properties.
+        ``connections``, ``transaction_rows`` and ``schema`` can be set under the same prefix.
+        Further settings with it, such as ``user``, become connection properties.
         """
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -66,10 +73,11 @@ class Database:
         }
         configured_url = settings.pop("url", None)
         url = url or configured_url
-        connections, schema = settings.pop("connections", None), settings.pop("schema", None)
+        schema = settings.pop("schema", None)
+        limits = {name: settings.pop(name, None) for name in ("connections", "transaction_rows")}
         database = cls(spark, url, settings) if url else cls.embedded(spark)
-        connections = int(connections or database.connections)
-        return replace(database, connections=connections, schema=schema)
+        given = {name: int(limit) for name, limit in limits.items() if limit}
+        return replace(database, schema=schema, **given)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -130,18 +138,16 @@ class Database:
     ) -> None:
         """Insert rows into a table with keys, in parallel batches; every task is one transaction.
 
-        A task that is lost just after its commit runs again and collides with its own rows. The
-        insert then goes on with the :meth:`missing_rows`, so only a real clash fails it.
+        Many rows go in several waves of one task per connection, so that neither a transaction nor
+        the work lost with it grows with the table. Each wave has its own ``attempts``.
+
+        A task that is lost just after its commit runs again and collides with its own rows. Its
+        wave then goes on with the :meth:`missing_rows`, so only a real clash fails it. An error
+        that would only recur, such as a broken foreign key, is raised at once.
         """
-        pending = rows
-        for attempt in range(1, attempts + 1):
-            try:
-                return self._write(table, pending, batch_size)
-            except Py4JJavaError:
-                if attempt == attempts:
-                    raise
-                log.warning("inserting into %s failed; trying its missing rows", table.name)
-            pending = self.missing_rows(table, rows)
+        with scratch_scope(self.spark):
+            for wave in self._waves(table, rows):
+                self._insert_wave(table, wave, batch_size, attempts)
 
     def fill(
         self, table: Table, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, attempts: int = 3
@@ -209,8 +215,9 @@ class Database:
         """
         stored = self.read(table)
         if table.unique_keys == [(serial := SERIAL_IDS.get(table.name),)]:
-            # New rows are numbered on from the old ones, which thus need not be fetched.
-            stored = stored.where(F.col(serial) >= rows.agg(F.min(serial)).first()[0])
+            # Numbers, unlike texts, are ordered alike in every database, so their range will do.
+            lowest, highest = rows.agg(F.min(serial), F.max(serial)).first()
+            stored = stored.where(F.col(serial).between(lowest, highest))
         stored = materialize(stored, "stored_rows")
         missing = materialize(rows.select(*table.columns).subtract(stored), "missing")
         for key in table.unique_keys:
@@ -283,6 +290,38 @@ class Database:
             return f"VARCHAR({2 * TEXT_LIMITS[name]})"
         return "CLOB" if name == "title" else f"VARCHAR({_DERBY_LONGEST_VARCHAR})"
 
+    def _waves(self, table: Table, rows: DataFrame) -> list[DataFrame]:
+        """The rows in ascending ranges of their key, each enough to occupy all connections once."""
+        count = math.ceil(rows.count() / (self.connections * self.transaction_rows))
+        if count <= 1:
+            return [rows] * count
+        tasks = count * self.connections
+        ranges = rows.select(*table.columns).repartitionByRange(tasks, *table.key)
+        numbered = ranges.withColumn("wave", F.expr(f"spark_partition_id() div {self.connections}"))
+        written = materialize(numbered, "waves", partition_by=["wave"])
+        return [written.where(f"wave = {wave}") for wave in range(count)]
+
+    def _insert_wave(self, table: Table, rows: DataFrame, batch_size: int, attempts: int) -> None:
+        pending = rows
+        for attempt in range(1, attempts + 1):
+            try:
+                return self._write(table, pending, batch_size)
+            except Py4JJavaError as error:
+                if attempt == attempts or self._would_recur(error):
+                    raise
+                log.warning("inserting into %s failed; trying its missing rows", table.name)
+            pending = self.missing_rows(table, rows)
+
+    def _would_recur(self, error: Py4JJavaError) -> bool:
+        """Whether the database gave a reason that no lost task or connection can have caused."""
+        cause = error.java_exception
+        while cause is not None:
+            if is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+                if (state := cause.getSQLState() or "").startswith(_LASTING_ERRORS):
+                    return state != _UNIQUE_VIOLATION
+            cause = cause.getCause()
+        return False
+
     def _write(self, table: Table, rows: DataFrame, batch_size: int) -> None:
         parts = [self._respell(rows.select(*table.columns), r"[ ~]\z", "$0~")]
         if self._is_derby and "review_time" in table.columns:

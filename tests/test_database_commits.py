@@ -1,5 +1,7 @@
 """Database writes survive lost tasks, fail on real clashes and commit whole. Rows are made up."""
 
+import re
+import time
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 
@@ -9,11 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.jobs import load
 from shelfscope.jobs.exchange import load_into_database, publish
+from shelfscope.plans.scratch import shared_folder
 from shelfscope.schema import CUSTOMERS, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS, STORE_TABLES
-from shelfscope.sources.database import Database, KeyClashError
+from shelfscope.sources import database as connector
+from shelfscope.sources.database import SETTINGS_PREFIX, Database, KeyClashError
+from shelfscope.sources.files import Folder
 from shelfscope.sources.store import Change, Store
 from tests.sample_dump import SAMPLE_DUMP, review_line, write_dumps
-from tests.support import catalogue, frame, product, review, rows_of
+from tests.support import catalogue, changed_settings, frame, product, review, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +44,30 @@ def repeated_task(monkeypatch):
     monkeypatch.setattr(Database, "_write", write_some_twice)
 
 
+@pytest.fixture
+def write_sizes(monkeypatch):
+    """The number of rows in each attempt at a write."""
+    write, sizes = Database._write, []
+
+    def counting(self, table, rows, batch_size):
+        sizes.append(rows.count())
+        write(self, table, rows, batch_size)
+
+    monkeypatch.setattr(Database, "_write", counting)
+    return sizes
+
+
+def task_waiting_for_a_lock(spark):
+    """The id of a running task that the embedded database has made wait."""
+    deadline = time.monotonic() + 45
+    while time.monotonic() < deadline:
+        for thread, stack in spark._jvm.java.lang.Thread.getAllStackTraces().items():
+            task = re.search(r"TID (\d+)", thread.getName())
+            if task and any(call.getMethodName() == "waitForGrant" for call in stack):
+                return int(task[1])
+    raise TimeoutError("no task came to wait")
+
+
 def row_counts(database):
     return [database.row_count(table) for table in STORE_TABLES]
 
@@ -56,6 +85,74 @@ def test_a_repeated_task_is_recovered(spark, database, repeated_task):
     assert rows_of(database.read(PRODUCTS)) == products
 
 
+def test_a_task_that_is_killed_as_it_commits_is_recovered(spark, database, write_sizes):
+    customers = [(f"c{n:03}",) for n in range(200)]
+    database.create([CUSTOMERS])
+    with ThreadPoolExecutor() as pool, database._transaction() as rival:
+        # An uncommitted row holds one task up in its last batch, after which it looks for no kill.
+        rival.executeUpdate(f"INSERT INTO {database.schema}.customers VALUES ('c199')")
+        insert = pool.submit(database.insert, CUSTOMERS, frame(spark, CUSTOMERS.ddl, customers))
+        assert spark._jsc.sc().killTaskAttempt(task_waiting_for_a_lock(spark), False, "lost")
+        rival.getConnection().rollback()
+    insert.result()
+    assert len(write_sizes) > 1 and rows_of(database.read(CUSTOMERS)) == customers
+
+
+def test_many_rows_go_in_bounded_waves_that_leave_no_scratch(spark, database, write_sizes):
+    products = [product(n, f"A{n * 7 % 120:03}") for n in range(120)]
+    scratch = Folder(spark, shared_folder(spark))
+    left_by_others = scratch.entries()
+    publish(catalogue(spark, products=products), replace(database, transaction_rows=10), [PRODUCTS])
+    assert write_sizes == [40, 40, 40] and scratch.entries() == left_by_others
+    assert rows_of(database.read(PRODUCTS)) == products
+
+
+def test_every_wave_may_lose_a_task_and_fetches_only_its_own_reviews(spark, database, monkeypatch):
+    parents = catalogue(spark, products=[product(1, "A")], customers=[("c",)])
+    publish(parents, database, [REVIEWS, CUSTOMERS, PRODUCTS])
+    write, materialize, fetched = Database._write, connector.materialize, []
+
+    def write_some_twice(self, table, rows, batch_size):
+        if rows.count() == 20:
+            write(self, table, rows.orderBy("review_id").limit(3), batch_size)
+        write(self, table, rows, batch_size)
+
+    def measuring(rows, label, **options):
+        fetched.extend([rows.count()] if label == "stored_rows" else [])
+        return materialize(rows, label, **options)
+
+    monkeypatch.setattr(Database, "_write", write_some_twice)
+    monkeypatch.setattr(connector, "materialize", measuring)
+    reviews = [review(n, "A", "c") for n in range(60)]
+    narrow = replace(database, connections=1, transaction_rows=20)
+    narrow.insert(REVIEWS, frame(spark, REVIEWS.ddl, reviews), attempts=2)
+    assert fetched == [3, 3, 3] and rows_of(database.read(REVIEWS)) == reviews
+
+
+def test_two_products_with_one_id_fail_although_different_waves_write_them(spark, database):
+    products = [product(1, "A"), *(product(n, f"M{n}") for n in range(2, 40)), product(1, "Z")]
+    narrow = replace(database, transaction_rows=5)
+    with pytest.raises(KeyClashError, match="product_id=1"):
+        publish(catalogue(spark, products=products), narrow, [PRODUCTS])
+
+
+@pytest.mark.parametrize(
+    "row, reason",
+    [(review(1, "unknown", "c"), "foreign key"), (review(1, "A", "c", rating=6), "check")],
+)
+def test_a_broken_rule_is_not_tried_again(spark, database, write_sizes, row, reason):
+    given = catalogue(spark, products=[product(1, "A")], customers=[("c",)], reviews=[row])
+    with pytest.raises(Py4JJavaError, match=f"{reason} constraint"):
+        publish(given, database, [REVIEWS, CUSTOMERS, PRODUCTS])
+    assert write_sizes == [1, 1, 1]
+
+
+def test_the_size_of_transactions_is_a_setting_and_no_connection_property(spark):
+    with changed_settings(spark, {f"{SETTINGS_PREFIX}transaction_rows": "500"}):
+        configured = Database.from_settings(spark, "jdbc:derby:unopened")
+    assert (configured.transaction_rows, configured.properties) == (500, {})
+
+
 def test_a_repeated_task_doubles_nothing_in_a_table_without_keys(spark, database, repeated_task):
     links = sorted([("A", "B")] * 9 + [("B", f"{n}") for n in range(9)])
     tables = catalogue(spark, similar_products=links)
