@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from shelfscope.operators import normalize, upserts
 from shelfscope.operators.normalize import accepted, rejected, staged_links, staged_tags
-from shelfscope.plans.compose import run_together
+from shelfscope.plans.compose import Step, run_together, run_when_ready
 from shelfscope.plans.joins import KeyFilter, lookup
 from shelfscope.plans.scratch import materialize, scratch_scope
 from shelfscope.schema import PRODUCTS, REVIEWS, Table
@@ -33,7 +33,8 @@ def merge_products(
     """Insert staged products in arrival order, with their tags and links, into ``tables``.
 
     A row whose id or ASIN is taken is skipped, but still gives its tags and links to the product
-    that has its ASIN. Returns the number of rows written to each table.
+    that has its ASIN. Each write starts as soon as the tables that it reads are there, so links
+    do not wait for categories. Returns the number of rows written to each table.
     """
     change = store.change()
     stored = change.before
@@ -59,13 +60,20 @@ def merge_products(
         known = change.after()["products"]
         return normalize.new_links(stored["similar_products"], staged_links(usable), known)
 
-    def chosen(**writes: Rows) -> dict[str, Rows]:
-        return {name: rows for name, rows in writes.items() if name in tables}
-
     set_aside = _quarantine(change, "products", screened) if "products" in tables else {}
+    steps = {name: Step(partial(change.append, name, rows)) for name, rows in set_aside.items()}
+
+    def plan(table: str, rows: Rows, *reads: str) -> None:
+        if table in tables:
+            needs = [name for name in reads if name in tables]
+            steps[table] = Step(partial(change.append, table, rows), needs)
+
+    plan("products", products)
+    plan("categories", categories)
+    plan("similar_products", links, "products")
+    plan("product_categories", product_categories, "products", "categories")
     with scratch_scope(store.spark):
-        change.write_together(chosen(products=products, categories=categories) | set_aside)
-        change.write_together(chosen(product_categories=product_categories, similar_products=links))
+        run_when_ready(store.spark, steps)
     change.commit()
     return change.row_counts
 

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 from itertools import groupby
+from threading import Event
 
 import pytest
 
@@ -10,7 +11,7 @@ from shelfscope.jobs import maintenance, staging, totals
 from shelfscope.operators.history import salesrank_history
 from shelfscope.operators.integrity import dangling_keys
 from shelfscope.schema import DELETE_REQUESTS, STAGED_PRODUCTS, STAGED_REVIEWS
-from shelfscope.sources.store import Store
+from shelfscope.sources.store import Change, Store
 from tests.support import frame, product, review, rows_of, write_catalogue
 
 DAY = date(2020, 1, 1)
@@ -37,6 +38,21 @@ def staged_review(seq, asin="A", customer="c", rating=5, votes=0, month=1):
     return (seq, asin, customer, DAY, rating, votes, 0, datetime(2025, month, 1))
 
 
+def test_a_merge_writes_its_links_without_waiting_for_categories(spark, store, monkeypatch):
+    append, has_links = Change.append, Event()
+
+    def categories_after_links(change, table, rows):
+        assert table != "categories" or has_links.wait(timeout=120)
+        append(change, table, rows)
+        if table == "similar_products":
+            has_links.set()
+
+    monkeypatch.setattr(Change, "append", categories_after_links)
+    staged = frame(spark, STAGED_PRODUCTS.ddl, [staged_product(1, 3, "C", ["New[2]"], ["A"])])
+    written = staging.merge_products(store, staged)
+    assert [written[name] for name in staging.PRODUCT_TABLES] == [1, 1, 1, 1]
+
+
 def test_merging_products_twice_adds_them_once(spark, store):
     rows = [
         staged_product(1, 3, "C", tags=["New[2]", "", None, "Old[1]"], links=["D", "missing"]),
