@@ -13,11 +13,12 @@ from shelfscope.jobs.load import JOURNAL_TABLES, ORPHAN_TABLES
 from shelfscope.operators.deletion import Deletion, doomed_keys
 from shelfscope.operators.integrity import dangling_keys
 from shelfscope.operators.normalize import conform
-from shelfscope.operators.upserts import without_repeats
+from shelfscope.operators.upserts import possible_repeats, without_repeats
 from shelfscope.plans.buckets import hot_asins
 from shelfscope.plans.compose import run_together, union_all
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.ordering import number_rows
+from shelfscope.plans.scratch import scratch_scope
 from shelfscope.schema import CHILD_TABLES, PARENT_TABLES, REVIEWS, STORE_TABLES, Table
 from shelfscope.sources.layout import FILE, Buckets
 from shelfscope.sources.store import Change, Store
@@ -71,11 +72,17 @@ def cascade_delete(store: Store, requests: DataFrame, verify: bool = True) -> Da
 
 
 def remove_repeated_reviews(store: Store) -> DataFrame:
-    """Keep each review once; returns the repaired table with the former number of ``copies``."""
+    """Keep each review once; returns the repaired table with the former number of ``copies``.
+
+    Only the files that hold a copy of a repeated review are grouped and rewritten, such as those of
+    a load that ran twice. Of all other rows, no more than a hash is shuffled.
+    """
     change = store.change()
-    repaired = change.replace("reviews", without_repeats(change.before_in_full["reviews"]))
+    with scratch_scope(store.spark):
+        untouched = change.rewrite("reviews", possible_repeats, without_repeats)
     change.commit()
-    return repaired.select(*REVIEWS.columns, "copies")
+    singles = untouched().selectExpr(*REVIEWS.columns, "1L AS copies")
+    return union_all([singles, *change.written.values()]).select(*singles.columns)
 
 
 def compact(store: Store, tables: Sequence[Table] | None = None, max_rows: int = FILE_ROWS) -> None:

@@ -107,6 +107,16 @@ def _provenance(stored: DataFrame) -> list[str]:
     return [name for name in stored.columns if name not in {*REVIEWS.columns, "copies"}]
 
 
+def possible_repeats(reviews: DataFrame) -> DataFrame:
+    """Every copy of every repeated review, found by counting hashes instead of whole rows.
+
+    Two different reviews with one hash are returned too; :func:`without_repeats` keeps both.
+    """
+    marked = reviews.withColumn("_mark", F.xxhash64(*REVIEW_FIELDS))
+    shared = marked.groupBy("_mark").count().where("count > 1").drop("count")
+    return KeyFilter(materialize(shared, "shared_marks")).having(marked, "_mark").drop("_mark")
+
+
 def without_repeats(reviews: DataFrame) -> DataFrame:
     """Each review once, under its lowest id, with the number of its ``copies``."""
     carried = ["review_time", *_provenance(reviews)]

@@ -197,11 +197,12 @@ class Change:
         affected: Callable[[DataFrame], DataFrame],
         revised: Callable[[DataFrame], DataFrame],
         added: DataFrame | None = None,
-    ) -> None:
+    ) -> Callable[[], DataFrame]:
         """Write anew only those files of a table that hold one of its ``affected`` rows.
 
         All rows of these files give way to their ``revised`` rows and the ``added`` ones. Finding
         the files reads no more columns than ``affected`` tests, and fetches one path for each.
+        Returns a reader of the rows in all other files.
         """
         entry = _in_full(self._base, table)
         located = affected(all_rows(self.store.read(entry, with_file=True)))
@@ -212,10 +213,12 @@ class Change:
                 raise ValueError(f"{table} holds {path} under another name, and cannot replace it")
         rows = [revised(all_rows(self.store.read(entry | {"folders": files})))] if files else []
         rows += [] if added is None else [added]
+        kept = self.store.root.without(entry["folders"], files)
         if rows:
-            self._add(table, union_all(rows), kept=self.store.root.without(entry["folders"], files))
+            self._add(table, union_all(rows), kept)
         if files:
             self._next["last_ids"].pop(table, None)
+        return lambda: all_rows(self.store.read(entry | {"folders": kept}))
 
     def rearrange(self, table: str, buckets: layout.Buckets | None, file_rows: int = 0) -> None:
         """Rewrite a whole table into ``buckets``, or out of them. Later writes keep that layout."""

@@ -1,6 +1,7 @@
 """Reports skip and shuffle little thanks to the files' layout, and changes rewrite few files."""
 
 import re
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -148,6 +149,46 @@ def test_a_delete_by_many_keys_finds_the_same_rows(spark, store, as_if_large):
     assert {number for _, number in rows_of(tables["product_categories"])} == {0, 1, 3, 4}
 
 
+def test_removing_repeats_rewrites_only_the_files_that_hold_a_copy(spark, tmp_path):
+    store = Store.create(spark, str(tmp_path))
+
+    def load(first_id, asin):
+        rows = [review(first_id + n, asin, f"c{n}") for n in range(30)]
+        append(store, "reviews", frame(spark, REVIEWS.ddl, rows))
+        return rows
+
+    once = load(0, "A")
+    sound_files = files_of(store)
+    twice, _ = load(100, "B"), load(200, "B")
+    repaired = rows_of(maintenance.remove_repeated_reviews(store))
+    assert repaired == [(*row, 1) for row in once] + [(*row, 2) for row in twice]
+    assert sound_files < files_of(store) and rows_of(store.tables()["reviews"]) == once + twice
+    assert store.change().last_id("reviews") == 129
+
+    settled = files_of(store)
+    again = rows_of(maintenance.remove_repeated_reviews(store))
+    assert again == [(*row, 1) for row in once + twice] and files_of(store) == settled
+
+
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_a_review_that_fills_a_third_of_the_table_is_kept_once(spark, store, as_if_large, buckets):
+    flood = [review(5000 + n, "P3", "c3", votes=7) for n in range(1500)]
+    # A damaged store may even hold one row twice, or rows that lack a value.
+    flood += [SHOP["reviews"][1], review(7000, "P4", None), review(7001, "P4", None)]
+    maintenance.bucket_by_product(store, buckets)
+    append(store, "reviews", frame(spark, REVIEWS.ddl, flood))
+    copies = defaultdict(list)
+    for row in SHOP["reviews"] + flood:
+        copies[row[1:]].append(row)
+    expected = [(*rows[0], len(rows)) for rows in copies.values()]
+    assert rows_of(maintenance.remove_repeated_reviews(store)) == expected
+    assert rows_of(store.tables()["reviews"]) == [row[:-1] for row in expected]
+
+
+def test_an_empty_store_has_no_repeats(spark, tmp_path):
+    assert maintenance.remove_repeated_reviews(Store.create(spark, str(tmp_path))).isEmpty()
+
+
 def test_upserts_rewrite_only_the_files_in_which_a_value_changes(spark, store):
     maintenance.compact(store, STORE_TABLES, max_rows=150)
     seen = sightings(spark, ("P70", "c1", 9), ("P3", "new", 2))
