@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Callable, Iterable, Iterator
+from base64 import b64decode
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -82,6 +83,27 @@ class Vocabulary:
             special_ids,
         )
 
+    @staticmethod
+    def read_ranks(file: str, specials: Mapping[str, int] | None = None) -> Vocabulary:
+        """Read a ``tiktoken`` rank file whose texts are split as :mod:`pieces` splits them.
+
+        Such a file lists no merges, so each token's is recovered by encoding it with the lower
+        ranks. Nor has it special tokens; ``specials`` adds some, under ids that it leaves free.
+        """
+        lines = filter(None, map(bytes.split, Path(file).read_bytes().splitlines()))
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
+        special_ids = {text.encode(): number for text, number in (specials or {}).items()}
+        spelled = {number: text for text, number in [*ranks.items(), *special_ids.items()]}
+        if len(spelled) < len(ranks) + len(special_ids):
+            raise ValueError(f"with its special tokens, {file} has two tokens under one id")
+        merged = sorted((token for token in ranks if len(token) > 1), key=ranks.get)
+        return Vocabulary(
+            pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.large_binary()),
+            np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
+            np.array([_merge_of(token, ranks) for token in merged], np.int32).reshape(-1, 3),
+            special_ids,
+        )
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row with the ``token_ids`` of its whole ``text``; none is added, cut or padded.
@@ -275,6 +297,17 @@ def _unsupported(saved: dict) -> list[str]:
     return [name for name, is_problem in problems.items() if is_problem]
 
 
+def _merge_of(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int, int]:
+    """The ranks of the two parts that lower ranks leave of a token, and its own."""
+    parts, own = [bytes([byte]) for byte in token], ranks[token]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(a + b, own), at) for at, (a, b) in enumerate(pairwise(parts)))
+        if rank >= own:
+            raise ValueError(f"the token {token!r} is no merge of two with lower ranks")
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return ranks[parts[0]], ranks[parts[1]], own
+
+
 def _merge_table(merges: list[str | list[str]], ids: dict[str, int]) -> np.ndarray:
     """Ranks can only be applied one after the other if none makes a part of an earlier one."""
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)

@@ -5,9 +5,12 @@ import os
 import random
 import struct
 import sys
+from base64 import b64decode, b64encode
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,6 +23,8 @@ from tests.support import frame, physical_plan, rows_of
 
 SPECIAL = "<|endoftext|>"
 SPLITTER = Splitter()
+# How the texts of the public rank files are split into pieces.
+PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BITS = [*"  \n\t'stdmvelrS1٣.é海 \x1c\x85́😀", "'ll", "'re", SPECIAL, "<|", "aa", "the"]
 
 
@@ -112,3 +117,34 @@ def test_vocabularies_that_would_encode_differently_are_refused(file, tmp_path):
     (tmp_path / "reversed.json").write_text(json.dumps(saved))
     with pytest.raises(ValueError, match="comes before"):
         bpe.Vocabulary.read(f"{tmp_path}/reversed.json")
+
+
+def test_the_merges_recovered_from_ranks_are_the_listed_ones(file, vocabulary):
+    ranked = bpe.Vocabulary.read_ranks(file.replace(".json", ".tiktoken"), {SPECIAL: 50256})
+    assert ranked.merges.tolist() == vocabulary.merges.tolist()
+    assert ranked.byte_ids.tolist() == vocabulary.byte_ids.tolist()
+    assert (ranked.spellings, ranked.special_ids) == (vocabulary.spellings, vocabulary.special_ids)
+
+
+def test_a_rank_file_for_many_languages_encodes_as_its_library_does(spark):
+    file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    lines = map(bytes.split, Path(file).read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding("many", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
+    chance, tokens = random.Random(3), [token.decode(errors="ignore") for token in ranks]
+    texts = [*ODD_TEXTS, SPECIAL, "\n".join(tokens), "".join(tokens), "я" * 1001]
+    texts += ["".join(chance.choices(bits, k=40)) for bits in (tokens, BITS) for _ in range(200)]
+    vocabulary, docs = bpe.Vocabulary.read_ranks(file), documents(spark, enumerate(texts))
+    result = bpe.decode(bpe.encode(docs.coalesce(1), vocabulary), vocabulary)
+    assert rows_of(result, "doc_id", "token_ids", "decoded") == [
+        (n, library.encode_ordinary(text or ""), text or "") for n, text in enumerate(texts)
+    ]
+
+
+def test_ranks_that_no_merge_reaches_and_taken_special_ids_are_refused(tmp_path):
+    tokens, file = [*(bytes([byte]) for byte in range(256)), b"abc", b"ab"], tmp_path / "ranks"
+    file.write_bytes(b"".join(b"%s %d\n" % (b64encode(t), n) for n, t in enumerate(tokens)))
+    with pytest.raises(ValueError, match="no merge"):
+        bpe.Vocabulary.read_ranks(str(file))
+    with pytest.raises(ValueError, match="one id"):
+        bpe.Vocabulary.read_ranks(str(file), {SPECIAL: 7})
