@@ -4,7 +4,7 @@
 2. Similar sets must share one of their rarest shingles (prefix filtering; Bayardo, Ma and
    Srikant, 2007). Sets that do form neighbourhoods, and most sets are in none.
 3. A neighbourhood is cut into size bands, as similar sets have similar sizes, and a band into
-   tiles that fit one task.
+   tiles that fit one task and hold no more than a task's share of all work.
 4. In a tile each set is hashed into a bitmap. The bits in which two bitmaps differ bound the
    overlap from above (Sandes, Teodoro and Melo, 2020), and only the pairs that survive have their
    sorted arrays intersected. Where a large band needs a grid of tiles, only the bitmaps are
@@ -44,7 +44,12 @@ from shelfscope.llm.batches import (
 from shelfscope.llm.documents import having_keys, keyed_rows, keyed_texts
 from shelfscope.llm.words import CASELESS, Words, chain, ngram_hashes
 from shelfscope.plans.joins import lookup
-from shelfscope.plans.scratch import distil, materialize, materialize_counting
+from shelfscope.plans.scratch import (
+    distil,
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+)
 from shelfscope.session import shuffle_partitions
 
 # Any common order of the shingles keeps prefix filtering exact. Ours puts the quarter with hashes
@@ -54,6 +59,8 @@ _COUNTED_BELOW = -(2**62)
 _MEMBER_WEIGHT = 100
 # One part in so many of a tile is shared with the other tiles of its band, and ties them together.
 _SHARED_PART = 32
+# Tiles that are cut only to occupy more tasks keep so many members, and thus a few shared ones.
+_FEWEST_MEMBERS = 4 * _SHARED_PART
 
 _SKETCHES = "doc_id long, key long, size long, counted long, fingerprint binary, lowest array<long>"
 _BY_SIZE = [("size", "ascending"), ("key", "ascending")]
@@ -222,7 +229,7 @@ def _bands(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     )
     # Bands are a little wider than they must be, so that rounding never splits a pair.
     step = F.floor(F.log("size") / math.log(1.0001 * whole / part))
-    placed = materialize(
+    placed, placed_twice = materialize_measuring(
         lookup(prefixes, holders, "shingle")
         .where(f"size >= least AND size * {part} <= most * {whole}")
         .groupBy("home", "key", "size")
@@ -235,18 +242,27 @@ def _bands(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
             (F.col("size") + _MEMBER_WEIGHT).alias("weight"),
         ),
         "placed",
+        "coalesce(sum(weight), 0)",
     )
+    share = placed_twice / 2 / shuffle_partitions(prefixes.sparkSession)
     useful = (
         placed.groupBy("band")
         .agg(
             F.expr("max(indexed) AND count(*) > 1 AS useful"),
-            F.ceil(F.sum("weight") / likeness.tile_shingles).alias("chunks"),
+            _chunks("true", share, likeness).alias("chunks"),
         )
         .where("useful")
     )
     return lookup(placed, useful.drop("useful"), "band")
 
 
+def _chunks(where: str, share: float, likeness: Likeness) -> Column:
+    """How many parts some sets of a band need, to fit a task and its ``share`` of weight."""
+    weight = f"sum(IF({where}, weight, 0))"
+    even = f"least(ceil({weight} / {int(share) + 1}), count_if({where}) div {_FEWEST_MEMBERS})"
+    return F.expr(f"greatest(ceil({weight} / {likeness.tile_shingles}), {even})")
+
+
 def _components(bands: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``(node, label)`` for the linked sets.
 
@@ -285,11 +301,13 @@ def _diagonal_tiles(bands: DataFrame) -> DataFrame:
 
 
 def _grid_tiles(bands: DataFrame, likeness: Likeness) -> DataFrame:
-    """One tile for each two chunks of a band of which at least one holds ``open`` sets."""
-
-    def chunks(where: str) -> Column:
-        return F.expr(f"ceil(sum(IF({where}, weight, 0)) / {likeness.tile_shingles})")
+    """One tile for each two chunks of a band of which at least one holds ``open`` sets.
 
+    Finer chunks mean more copies, so they shrink only until there is about one tile for each task.
+    """
+    areas = bands.groupBy("band").agg(F.expr("sum(IF(open, weight, 0D)) * sum(weight) AS area"))
+    area = (areas.agg(F.sum("area")).first()[0] or 0) / shuffle_partitions(bands.sparkSession)
+    chunks = partial(_chunks, share=math.sqrt(area), likeness=likeness)
     grids = bands.groupBy("band").agg(chunks("open").alias("n"), chunks("NOT open").alias("m"))
     spread = "xxhash64(band, key)"
     return (

@@ -10,7 +10,7 @@ import pytest
 from shelfscope.llm import jaccard
 from shelfscope.llm.jaccard import Likeness, drop_near_copies, similar_pairs, similarity_groups
 from tests.llm.corpus import ODD_TEXTS, documents, folded, prose, words_of
-from tests.support import physical_plan, rows_of
+from tests.support import changed_settings, physical_plan, rows_of
 
 
 def shingles(text, length):
@@ -85,6 +85,23 @@ def test_pages_of_one_template_reach_the_grid_only_as_bitmaps(spark, monkeypatch
     assert sum(sent) < 60
 
 
+def test_a_large_group_that_would_fit_one_tile_is_shared_among_the_tasks(spark, monkeypatch):
+    original, tile_sizes, links = prose(1, 100), [], jaccard._links
+
+    def measuring(tiles, *arguments, **options):
+        tile_sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return links(tiles, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_links", measuring)
+    texts = [[*original, f"end{n}"] for n in range(1500)]
+    # These are too long for the group, but for one that ends as one of its members does.
+    texts += [[*original, f"end{n}", *prose(n, 23)] for n in range(1499, 1503)]
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        groups = similarity_groups(documents(spark, enumerate(map(" ".join, texts))))
+    assert rows_of(groups, "doc_id", "component_id") == [(n, n * (n > 1500)) for n in range(1504)]
+    assert max(tile_sizes) < 400
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     rows = [(3, "a b c d e"), (2, "a b c d"), (4, "a b c x y"), (None, "A B C D")]
     rows += [(5, "twice"), (5, "twice"), (5, "same id"), (6, None), (7, None), (None, "no id")]
