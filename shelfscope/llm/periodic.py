@@ -7,7 +7,9 @@ a tile of words around each boundary. Tiles overlap and need nothing else, so th
 over all tasks, and two Z-functions tell how far each period reaches to either side of the boundary
 (Main and Lorentz, 1984). The fragments are then shuffled by document and period, and stitched.
 
-Tiles in which a few probes prove that no period reaches far enough are left out in the scan.
+Two kinds of tile provably hold no fragment, and are left out in the scan: those in which a few
+probes show that no period reaches far enough, and those that lie wholly inside a run of a lower
+octave. A long loop is thus shuffled for about one octave, not for all above it too.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.batches import Batches, lists, ranges, text_slices
+from shelfscope.llm.batches import Batches, lists, offsets_of, ranges, text_slices
 from shelfscope.llm.documents import keyed_texts
 from shelfscope.llm.excision import cut_spans
 from shelfscope.llm.words import Words
@@ -80,11 +82,14 @@ def _tiles(batches: Batches, min_words: int) -> Batches:
             counts = -(-counts // spacing)
             rows = np.repeat(np.arange(len(counts)), counts)
             places = ranges(np.zeros_like(counts), counts) * spacing
-            kept = _may_hold_run(codes, words.bounds[rows] + places, octave, spacing)
+            kept, roots = _probe(codes, words.bounds[rows] + places, octave, spacing)
             rows, places = rows[kept], places[kept]
 
             starts = places - np.minimum(places, spacing - 1)
             sizes = np.minimum(places + 2 * octave - 1 + spacing, words.counts[rows]) - starts
+            starts += words.bounds[rows]
+            kept = ~_inside_lower_run(codes, starts, sizes, roots, octave)
+            rows, places, starts, sizes = rows[kept], places[kept], starts[kept], sizes[kept]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
@@ -92,7 +97,7 @@ def _tiles(batches: Batches, min_words: int) -> Batches:
                     "octave": np.full(len(rows), octave),
                     "spacing": np.full(len(rows), spacing),
                     "boundary": places,
-                    "words": lists(sizes, codes[ranges(words.bounds[rows] + starts, sizes)]),
+                    "words": lists(sizes, codes[ranges(starts, sizes)]),
                 }
             )
 
@@ -103,21 +108,38 @@ def _fewest_matches(octave: int, min_words: int) -> int:
     return max(period, min_words - period)
 
 
-def _may_hold_run(
+def _probe(
     codes: np.ndarray, boundaries: np.ndarray, octave: int, spacing: int
-) -> np.ndarray:
-    """A run's matches include a boundary and half the spacing on one side of it; probe for that."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tiles that may hold a run, and the greatest common divisor of each one's likely periods.
+
+    A run's matches include a boundary and half the spacing on one side of it, which is probed.
+    """
     recurs = sliding_window_view(codes, octave)[boundaries + octave] == codes[boundaries, None]
     candidates, half = np.nonzero(recurs), spacing // 2
-    possible = np.zeros(len(boundaries), bool)
+    roots = np.zeros(len(boundaries), np.int64)
     for direction in (1, -1):
         tiles, periods = candidates[0], candidates[1] + octave
         for distance in sorted({min(step, half) for step in (1, 2, 3, half // 2, half)}):
             at = boundaries[tiles] + direction * distance
             matches = codes.take(at, mode="clip") == codes.take(at + periods, mode="clip")
             tiles, periods = tiles[matches], periods[matches]
-        possible[tiles] = True
-    return possible
+        np.gcd.at(roots, tiles, periods)
+    return np.flatnonzero(roots), roots[roots > 0]
+
+
+def _inside_lower_run(
+    codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, roots: np.ndarray, octave: int
+) -> np.ndarray:
+    """Which tiles repeat throughout at a root below the octave.
+
+    A fragment there would have both periods, and so their common divisor (Fine and Wilf, 1965).
+    """
+    inside = (roots < octave) & (roots < sizes)
+    compared = np.where(inside, sizes - roots, 0)
+    at = ranges(starts, compared)
+    breaks = np.flatnonzero(codes[at] != codes[at + np.repeat(roots, compared)])
+    return inside & (np.diff(breaks.searchsorted(offsets_of(compared))) == 0)
 
 
 def _fragments(batches: Batches) -> Batches:

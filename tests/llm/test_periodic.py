@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,9 @@ def repetitive_texts():
     letters += [nested(depth) + nested(2) for depth in range(5) for _ in range(25)]
     letters += [chance.choices("ab", k=chance.randint(0, 150)) for _ in range(40)]
     letters += [prose(n, n % 5) + prose(-n, n) * 2 for n in range(1, 70)]
+    for size in (1, 2, 3, 5, 7, 12):
+        loop = prose(size, size) * (300 // size)
+        letters += [(loop[:at] + ["break"]) * 2 + loop for at in (31, 64, 97, 130)]
     return [" ".join(text) for text in letters]
 
 
@@ -65,6 +69,17 @@ def test_very_long_texts_are_searched_whole_and_shuffled_twice(spark):
     assert rows_of(runs.drop("key")) == [(0, 1, 140_003, 70_001), (1, 0, 50_000, 1)]
 
 
+@pytest.mark.parametrize("period", [1, 7, 300])
+def test_the_tiles_of_a_loop_grow_only_in_proportion_to_it(period):
+    def copies_of_each_word(length):
+        text = " ".join(f"w{at % period}" for at in range(length))
+        batch = pa.record_batch({"doc_id": [1], "key": [1], "text": [text]})
+        tiles = periodic._tiles([batch], periodic.MIN_WORDS)
+        return sum(len(some["words"].flatten()) for some in tiles) / length
+
+    assert copies_of_each_word(2**19) == pytest.approx(copies_of_each_word(2**14), rel=0.1)
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     loop, other = "Go\ton " * 7 + "home.", "so " * 12
     rows = [(1, loop), (1, loop), (1, other), (None, loop)]
