@@ -6,51 +6,84 @@ sweep passes one label along every edge, so all evidence counts and none is ever
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.graph.voting import Ballots
 from shelfscope.plans.joins import lookup
-from shelfscope.plans.scratch import materialize_measuring
+from shelfscope.plans.scratch import materialize, materialize_measuring
 
 MIN_RISE = 0.005
 # Gains that are this close count as equal, and the label of the more popular product wins.
 _GAIN_STEP = 0.25
 
 
-def co_clusters(holdings: DataFrame, popularity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(holder, label)`` and ``(asin, label)`` for distinct ``(holder, asin, weight)`` rows.
+class CoClusters(NamedTuple):
+    """The cluster of every holder and product, and what each cluster's holders hold."""
+
+    holders: DataFrame
+    """``(holder, label)``."""
+
+    products: DataFrame
+    """``(asin, label)``."""
+
+    held: DataFrame
+    """Per ``label`` and ``asin``: the ``votes`` that the cluster's ``volume`` and the product's
+    ``weight`` have in common."""
+
+
+def co_clusters(holdings: DataFrame, popularity: DataFrame) -> CoClusters:
+    """The clusters of distinct ``(holder, asin, weight)`` rows.
 
     ``popularity`` has each product's summed ``weight`` and its ``rank`` by that, which is its first
     label. Sweeps go on until modularity rises by less than ``MIN_RISE``.
     """
-    held = holdings.groupBy("holder").agg(F.sum("weight").alias("holder_weight"))
-    of_products = popularity.selectExpr("asin", "weight AS asin_weight")
+    weights = holdings.groupBy("holder").agg(F.sum("weight").alias("holder_weight"))
+    numbered = weights.withColumn("holder_no", F.monotonically_increasing_id())
+    of_holders = materialize(numbered, "holders")
+    of_products = popularity.selectExpr("asin", "weight AS asin_weight", "rank AS asin_no")
+    edges = lookup(lookup(holdings, of_holders, "holder"), of_products, "asin", keys_from=holdings)
     edges, total = materialize_measuring(
-        lookup(lookup(holdings, held, "holder"), of_products, "asin", keys_from=holdings),
-        "edges",
-        "coalesce(sum(weight), 1)",
+        edges.drop("holder", "asin"), "edges", "coalesce(sum(weight), 1)"
     )
-    products, modularity = popularity.selectExpr("asin", "weight", "rank AS label"), 0.0
+    to_holders, to_products = _ballots(edges, "asin", "holder"), _ballots(edges, "holder", "asin")
+
+    def gain_in_steps(votes: np.ndarray, weight: np.ndarray, volume: np.ndarray) -> np.ndarray:
+        """Halves are rounded away from zero."""
+        fraction, whole = np.modf((votes - volume / total * weight) / _GAIN_STEP)
+        return whole + np.trunc(2 * fraction)
+
+    all_gains = f"round(coalesce(sum(votes - volume / {total} * weight), 0) / {total}, 9)"
+    offers = popularity.selectExpr("rank AS node", "weight", "rank AS label", "weight AS volume")
+    modularity = 0.0
     while True:
-        holders, _ = _follow(edges, products, "asin", "holder", total)
-        products, risen = _follow(edges, holders, "holder", "asin", total)
+        holders = to_holders.winners(offers, gain_in_steps)
+        products = to_products.winners(_with_volumes(holders), gain_in_steps)
+        risen = products.selectExpr(all_gains).first()[0]
         if risen - modularity < MIN_RISE:
-            return holders.select("holder", "label"), products.select("asin", "label")
-        modularity = risen
-
-
-def _follow(
-    edges: DataFrame, leaders: DataFrame, side: str, other: str, total: int
-) -> tuple[DataFrame, float]:
-    """The best label for each node of the ``other`` side, and the modularity that results."""
-    volumes = leaders.groupBy("label").agg(F.sum("weight").alias("volume"))
-    offers = lookup(leaders, volumes, "label").select(side, "label", "volume")
-    chosen = (
-        lookup(edges, offers, side)
-        .groupBy(other, "label", "volume", f"{other}_weight")
-        .agg(F.expr(f"sum(weight) - volume / {total} * {other}_weight AS gain"))
-        .groupBy(other, F.col(f"{other}_weight").alias("weight"))
-        .agg(F.expr(f"max(struct(round(gain / {_GAIN_STEP}), -label, label, gain)) AS best"))
-        .select(other, "weight", "best.label", "best.gain")
+            break
+        offers, modularity = _with_volumes(products), risen
+
+    names = of_holders.selectExpr("holder_no AS node", "holder")
+    asins = popularity.selectExpr("rank AS node", "asin")
+    held = to_products.tallies(_with_volumes(holders))
+    return CoClusters(
+        holders.join(names, "node").select("holder", "label"),
+        products.join(asins, "node").select("asin", "label"),
+        lookup(held, asins, "node", keys_from=edges.selectExpr("asin_no AS node")).drop("node"),
     )
-    return materialize_measuring(chosen, "labels", f"round(coalesce(sum(gain), 0) / {total}, 9)")
+
+
+def _ballots(edges: DataFrame, side: str, other: str) -> Ballots:
+    ends = f"{side}_no AS source", f"{other}_no AS target"
+    weights = f"{side}_weight AS source_weight", f"{other}_weight AS target_weight"
+    return Ballots(edges.selectExpr(*ends, "weight AS votes", *weights))
+
+
+def _with_volumes(states: DataFrame) -> DataFrame:
+    """Give each node of one side the summed weight of all those that share its label."""
+    volumes = states.groupBy("label").agg(F.sum("weight").alias("volume"))
+    return lookup(states.select("node", "weight", "label"), volumes, "label", keys_from=states)

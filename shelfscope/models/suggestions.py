@@ -64,15 +64,11 @@ class _Clusters:
         holdings, total = materialize_measuring(holdings, "holdings", "coalesce(sum(weight), 1)")
         weights = holdings.groupBy("asin").agg(F.sum("weight").alias("weight"))
         popularity = _ranked(weights, "weight")
-        self.holders, self.products = co_clusters(holdings, popularity)
+        self.holders, self.products, held = co_clusters(holdings, popularity)
 
         overall = popularity.selectExpr("asin", f"weight / {total} AS score")
-        held = lookup(holdings, self.holders, "holder").groupBy("label", "asin")
-        held = materialize(held.agg(F.sum("weight").alias("weight")), "held")
-        volumes = held.groupBy("label").agg(F.sum("weight").alias("volume"))
-        inside = lookup(lookup(held, volumes, "label"), overall, "asin", keys_from=held).selectExpr(
-            "label", "asin", f"score + weight / (volume + {_DOUBT}) AS score"
-        )
+        score = f"weight / {total} + votes / (volume + {_DOUBT}) AS score"
+        inside = materialize(held.selectExpr("label", "asin", score), "scores")
         catalogue = overall.withColumn("label", F.lit(_CATALOGUE))
         self._lists = _ranked(union_all([inside, catalogue]), "score", "label")
 
