@@ -17,7 +17,7 @@ from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import heat, lookup, partition_by_key
 from shelfscope.plans.ordering import number_rows
 from shelfscope.plans.ranking import top_per_group
-from shelfscope.plans.scratch import materialize, materialize_measuring
+from shelfscope.plans.scratch import materialize, materialize_counting, materialize_measuring
 from shelfscope.session import shuffle_partitions
 
 # Standing on the same page says as much about two products as so many common reviewers.
@@ -28,13 +28,15 @@ _DOUBT = 10
 # The label of the list of all products, from which every owner may draw.
 _CATALOGUE = 0
 _RANKS_PER_TASK = 65_536
+# So many of a list's best products travel as one array, which serves all but the largest owners.
+_HEAD_LENGTH = 64
+_HEAD_TYPE = "array<struct<demerit: double, asin: string>>"
 
 
 def recommend_products(reviews: DataFrame, limit: int = 10) -> DataFrame:
     """For each named customer, the favourites of customers like them that are new to them."""
-    reviewed = materialize(_reviewed(reviews), "history")
-    clusters = _Clusters(reviewed)
-    owned = reviewed.selectExpr("holder AS owner", "asin")
+    clusters = _Clusters(_reviewed(reviews))
+    owned = clusters.holdings.selectExpr("holder AS owner", "asin")
     suggested = clusters.best_new(clusters.holders.toDF("owner", "label"), owned, limit)
     return suggested.selectExpr("owner AS customer_id", "place", "asin", "score")
 
@@ -64,13 +66,12 @@ class _Clusters:
         holdings, total = materialize_measuring(holdings, "holdings", "coalesce(sum(weight), 1)")
         weights = holdings.groupBy("asin").agg(F.sum("weight").alias("weight"))
         popularity = _ranked(weights, "weight")
+        self.holdings = holdings
         self.holders, self.products, held = co_clusters(holdings, popularity)
 
-        overall = popularity.selectExpr("asin", f"weight / {total} AS score")
+        self._overall = popularity.selectExpr("rank", "asin", f"weight / {total} AS score")
         score = f"weight / {total} + votes / (volume + {_DOUBT}) AS score"
-        inside = materialize(held.selectExpr("label", "asin", score), "scores")
-        catalogue = overall.withColumn("label", F.lit(_CATALOGUE))
-        self._lists = _ranked(union_all([inside, catalogue]), "score", "label")
+        self._inside = materialize(held.selectExpr("label", "asin", score), "scores")
 
     def best_new(self, owners: DataFrame, taken: DataFrame, limit: int) -> DataFrame:
         """Per ``(owner, label)``, the ``limit`` best products that the owner has not ``taken``.
@@ -78,21 +79,71 @@ class _Clusters:
         For an owner of ``n`` products they are among the first ``n + limit`` of its cluster's list
         and of the catalogue's.
         """
-        spans = self._lists.groupBy("label").agg(
+        is_large = f"count + {limit} > {_HEAD_LENGTH}"
+        sized = owners.join(taken.groupBy("owner").count(), "owner")
+        sized, large_count = materialize_counting(sized, "owners", is_large)
+        best = self._from_heads(sized.where(f"NOT {is_large}"), taken, limit)
+        if not large_count:
+            return best
+        large = materialize(sized.where(is_large), "owners")
+        return best.union(self._from_whole_lists(large, taken, limit).select(*best.columns))
+
+    def _from_heads(self, owners: DataFrame, taken: DataFrame, limit: int) -> DataFrame:
+        """Each owner is one row, which chooses from the heads of its two lists in place."""
+        offer = F.expr("struct(-score AS demerit, asin)")
+        heads = (
+            top_per_group(self._inside, ["label"], [F.desc("score"), "asin"], _HEAD_LENGTH)
+            .groupBy("label")
+            .agg(F.sort_array(F.collect_list(offer)).alias("own"))
+        )
+        favourites = sorted(self._overall.where(f"rank <= {_HEAD_LENGTH}").collect())
+        general = [
+            F.struct(F.lit(-row.score), F.lit(row.asin).cast("string")) for row in favourites
+        ]
+        histories = (
+            lookup(taken, owners, "owner")
+            .groupBy("owner", "label", "count")
+            .agg(F.collect_list("asin").alias("taken"))
+        )
+
+        def first_new(head: str) -> str:
+            is_new = "IF(it.asin IS NULL, size(taken) = count, NOT array_contains(taken, it.asin))"
+            needed = f"slice({head}, 1, int(count) + {limit})"
+            return f"slice(filter({needed}, it -> {is_new}), 1, {limit}) AS {head}"
+
+        # A product scores higher in its cluster's list than in the catalogue's.
+        others = "filter(general, it -> array_contains(own.asin, it.asin) IS NOT TRUE)"
+        best = f"slice(sort_array(concat(own, {others})), 1, {limit})"
+        return (
+            lookup(histories, heads, "label", keys_from=owners)
+            .withColumn("general", F.array(*general).cast(_HEAD_TYPE))
+            .selectExpr("owner", first_new("own"), first_new("general"))
+            .selectExpr("owner", f"posexplode({best}) AS (place, offer)")
+            .selectExpr("owner", "place + 1 AS place", "offer.asin", "-offer.demerit AS score")
+        )
+
+    def _from_whole_lists(self, owners: DataFrame, taken: DataFrame, limit: int) -> DataFrame:
+        """Every offer is a row, so that tasks share even an owner of the whole catalogue."""
+        taken = materialize(lookup(taken, owners.select("owner"), "owner", "left_semi"), "taken")
+        labels = owners.select("label").distinct()
+        inside = lookup(self._inside, labels, "label", "left_semi")
+        catalogue = self._overall.drop("rank").withColumn("label", F.lit(_CATALOGUE))
+        lists = _ranked(union_all([inside, catalogue]), "score", "label")
+        spans = lists.groupBy("label").agg(
             F.min("rank").alias("first"), F.max("rank").alias("last")
         )
-        wanted = owners.join(taken.groupBy("owner").count(), "owner").selectExpr(
+        wanted = owners.selectExpr(
             "owner", "count", f"explode(array(label, {_CATALOGUE})) AS label"
         )
         ranks = (
-            lookup(materialize(wanted, "wanted"), spans, "label")
+            lookup(wanted, spans, "label")
             .withColumn("last", F.expr(f"least(last, first + count + {limit - 1})"))
             .withColumn("first", F.expr(f"explode(sequence(first, last, {_RANKS_PER_TASK}))"))
             .repartition(shuffle_partitions(owners.sparkSession), "owner", "first")
             .withColumn("last", F.least("last", F.col("first") + _RANKS_PER_TASK - 1))
             .selectExpr("owner", "explode(sequence(first, last)) AS rank")
         )
-        scores = lookup(ranks, self._lists, "rank").select("owner", "asin", "score")
+        scores = lookup(ranks, lists, "rank").select("owner", "asin", "score")
         offers = union_all([scores, taken.withColumn("is_taken", F.lit(True))])
         # With an owner's offers in one task, only the winners are shuffled a second time.
         candidates = (
