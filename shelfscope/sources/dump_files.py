@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans.joins import estimated_bytes
+from shelfscope.plans.sizing import task_count
 from shelfscope.sources.files import Folder, OwnFolder
 
 BLOCK_LINES_RANGE = (2**10, 2**18)
 PART_LINES = 2**22
 
+_RUN_LINES = 128
 _PART_PATH = r"^dump=([^/]*)\.d/part=(\d+)/"
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -87,14 +89,22 @@ def write_dump_files(
     """Add the dumps kept in a ``dump_lines`` table to a folder, each as one text file.
 
     Only a dump of more than ``part_lines`` lines is cut into parts, for several tasks to write.
+    All tasks first join the lines into short runs, so a file's writer sorts little but its text.
     """
-    opens_file = "row_number() OVER (PARTITION BY dump, part ORDER BY line_no) = 1"
+    tasks, run = task_count(dump_lines), ("dump", "part", "run")
+    opens_file = "row_number() OVER (PARTITION BY dump, part ORDER BY run) = 1"
     # A reader takes a first U+FEFF for a byte order mark, so such a text gets a real one before it.
-    mark = f"IF({opens_file} AND startswith(line_text, '\ufeff'), '\ufeff', '')"
+    mark = f"IF({opens_file} AND startswith(text, '\ufeff'), '\ufeff', '')"
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     (
         dump_lines.selectExpr("*", "file_name || '.d' AS dump")
         .selectExpr("*", f"greatest(line_no, 0) div {part_lines} AS part")
-        .selectExpr("dump", "part", f"{mark} || line_text")
+        .selectExpr("*", f"greatest(line_no, 0) div {_RUN_LINES} AS run")
+        .repartition(tasks, *run)
+        .groupBy(*run)
+        .agg(F.array_join(in_order, "\n", "").alias("text"))
+        .repartition(tasks, "dump", "part")
+        .selectExpr("dump", "part", f"{mark} || text")
         .write.mode("append")
         .partitionBy("dump", "part")
         .text(folder, compression=compression, lineSep="\n")
