@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.graph.edges import Edges, both_directions, name_groups, product_edges
+from shelfscope.graph.edges import both_directions, name_groups, product_edges
+from shelfscope.graph.voting import Ballots
 from shelfscope.plans.joins import lookup
+from shelfscope.plans.ordering import number_rows
 from shelfscope.plans.scratch import materialize, materialize_counting
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_MEASUREMENT = 4
 _FULL_VOTE = 4
 
 
@@ -19,40 +21,34 @@ def product_communities(links: DataFrame, products: DataFrame) -> DataFrame:
     In every step each product takes the label with the most votes among itself and its neighbours.
     Votes are whole numbers and ties go by a hash, so the same input gives the same split. Labels
     only travel along edges, so no community spans two components. Steps go on for as long as
-    the modularity, measured whenever the labels are written, still rises.
+    the modularity, measured every few of them, still rises.
     """
-    edges = Edges(_voting_edges(product_edges(links, products)))
-    labels = edges.rows.where("source = target").selectExpr(
-        "source AS node", "xxhash64(source) AS label"
-    )
+    edges = materialize(_voting_edges(product_edges(links, products)), "edges")
+    nodes = edges.groupBy("source", "source_weight").agg(F.max("votes").alias("votes"))
+    nodes = number_rows(nodes.withColumn("lot", F.expr("~xxhash64(source)")), ["lot"], "label")
+    own = nodes.selectExpr("*", "source AS target", "source_weight AS target_weight")
+    voters = Ballots(edges.union(own.select(*edges.columns)))
+    neighbours = Ballots(edges.withColumn("votes", F.lit(1)))
+    labels = nodes.selectExpr("source AS node", "source_weight AS weight", "label", "0L AS volume")
     modularity = -1.0
     while True:
         moved = labels
-        for _ in range(_STEPS_PER_WRITE):
-            moved = (
-                edges.deliver(moved)
-                .groupBy("node", "label")
-                .agg(F.expr("sum(votes) AS votes"))
-                .groupBy("node")
-                .agg(F.expr("max((votes, label)).label AS label"))
-            )
-        moved = materialize(moved, "labels")
-        risen = _modularity(edges, moved)
+        for _ in range(_STEPS_PER_MEASUREMENT):
+            moved = voters.winners(moved, lambda votes, weight, volume: votes)
+        risen = _modularity(neighbours, moved)
         if risen <= modularity:
-            return name_groups(products, labels, "community")
+            return name_groups(products, labels.select("node", "label"), "community")
         labels, modularity = moved, risen
 
 
-def _modularity(edges: Edges, labels: DataFrame) -> float:
+def _modularity(neighbours: Ballots, labels: DataFrame) -> float:
     """From whole-number sums, so that the order of adding cannot decide when to stop."""
+    offered = neighbours.tallies(labels).select("node", "label", "votes")
     inside, ends, squares = (
-        edges.deliver(labels)
-        .where("source <> node")
-        .groupBy("node", "label")
-        .count()
-        .join(labels.toDF("node", "own"), "node")
-        .groupBy("own")
-        .agg(F.expr("sum(IF(label = own, count, 0)) AS inside"), F.expr("sum(count) AS ends"))
+        labels.select("node", "label", "weight")
+        .join(offered, ["node", "label"], "left")
+        .groupBy("label")
+        .agg(F.expr("sum(coalesce(votes, 0)) AS inside"), F.expr("sum(weight) AS ends"))
         .selectExpr("sum(inside)", "sum(ends)", "sum(CAST(ends AS decimal(18)) * ends)")
         .first()
     )
@@ -60,7 +56,7 @@ def _modularity(edges: Edges, labels: DataFrame) -> float:
 
 
 def _voting_edges(undirected: DataFrame) -> DataFrame:
-    """Edges in both directions, and from each node to itself, with their ``votes``.
+    """Edges in both directions, with their ``votes`` and the degrees of their ends as weights.
 
     As in modularity, an edge counts the less the likelier it is by chance, given the degrees of
     its ends. A best seller that everything links to thus cannot flood the graph with its label.
@@ -72,8 +68,10 @@ def _voting_edges(undirected: DataFrame) -> DataFrame:
         of_end = degrees.toDF(end, f"{end}_degree")
         with_degrees = lookup(with_degrees, of_end, end, keys_from=edges)
     by_chance = f"least(source_degree / {max(2 * edge_count, 1)} * target_degree, 1)"
-    weighted = with_degrees.selectExpr(
-        "source", "target", f"int(round({_FULL_VOTE} * (1 - {by_chance}))) AS votes"
+    return with_degrees.selectExpr(
+        "source",
+        "target",
+        f"int(round({_FULL_VOTE} * (1 - {by_chance}))) AS votes",
+        "source_degree AS source_weight",
+        "target_degree AS target_weight",
     )
-    own = weighted.groupBy("source").agg(F.col("source").alias("target"), F.max("votes"))
-    return weighted.union(own)
