@@ -4,7 +4,8 @@ The input is a table of ``(set_id, item)``. Sets are paired through their items,
 an item in at most ``rare_limit`` sets and quadratic for a popular one. Popular items are avoided
 by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): if two sets must share ``k`` items,
 each can hold back its ``k - 1`` most popular ones and they will still meet on another. The items
-held back are then looked up for the pairs that met, so every count is exact.
+held back are then looked up for the pairs that met, so every count is exact. A 64-bit signature of
+each set's popular items spares that for the many pairs that provably share none of them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ LISTING_GAIN = 4
 MAX_LISTED_ITEMS = 16
 
 _ABOVE_ANY_COUNT = 2**60
-_PAIR = ("set_id", "other_id", "size", "other_size", "held_back")
-_PAIR_REVERSED = ("other_id", "set_id", "other_size", "size", "other_held_back")
+_ROLE = ("set_id", "size", "cutoff", "held_back", "held_bits", "popular_bits", "listed")
+_OTHER_ROLE = ("other_id", *(f"other_{name}" for name in _ROLE[1:]))
 
 
 def overlapping_sets(
@@ -75,6 +76,7 @@ def closest_sets(
         .join(listed, "set_id", "left")
         .withColumn("cutoff", F.expr("IF(leader IS NULL, cutoff, 1)"))
         .withColumn("held_back", F.expr("IF(leader IS NULL, held_back, popular_items)"))
+        .withColumn("held_bits", F.expr("IF(leader IS NULL, held_bits, popular_bits)"))
     )
     paired = _both_ways(_pairs(weighed, materialize(roles, "sets"), min_shared, 0.0))
     found = materialize(paired.union(_by_subsets(listed, min_shared, limit + 1)), "pairs")
@@ -114,6 +116,7 @@ def _profiles(weighed: DataFrame, min_shared: int, min_jaccard: float) -> DataFr
             F.expr("count_if(sets > 1) AS sharable"),
             F.expr("bit_xor(xxhash64(1, item)) AS high"),
             F.expr("bit_xor(xxhash64(2, item)) AS low"),
+            F.expr("bit_or(shiftleft(1L, int(xxhash64(item) & 63))) AS bits"),
         )
         .selectExpr("*", f"popularity > 0 AND {as_popular} < {needed} AS is_held_back")
         .groupBy("set_id")
@@ -123,6 +126,8 @@ def _profiles(weighed: DataFrame, min_shared: int, min_jaccard: float) -> DataFr
             F.expr(f"min(IF(is_held_back, popularity, {2**63 - 1})) AS cutoff"),
             F.expr("sum(IF(is_held_back, items, 0)) AS held_back"),
             F.expr("sum(IF(popularity > 0, items, 0)) AS popular_items"),
+            F.expr("bit_or(IF(is_held_back, bits, 0)) AS held_bits"),
+            F.expr("bit_or(IF(popularity > 0, bits, 0)) AS popular_bits"),
             F.expr("sum(double(popularity) * items) AS meetings"),
             F.expr("CAST(NULL AS array<bigint>) AS listed"),
             # A 128-bit fingerprint of the set's popular items.
@@ -140,22 +145,24 @@ def _pairs(
 
     def suffices(shared: str) -> str:
         union = f"size + other_size - ({shared})"
-        return f"{shared} >= {min_shared} AND {shared} >= {min_jaccard} * ({union})"
+        is_alike = f"{shared} >= {min_jaccard} * ({union})" if min_jaccard else "true"
+        return f"{shared} >= {min_shared} AND {is_alike}"
 
     sharable = weighed.where("sets > 1")
-    roles = profiles.select("set_id", "size", "cutoff", "held_back", "listed")
-    tagged = lookup(sharable, roles, "set_id")
+    tagged = lookup(sharable, profiles.select(*_ROLE), "set_id")
     met = _meet(tagged.where("popularity < cutoff"), suffices("least(size, other_size)"))
     # The first set of a pair has the lower cutoff, so it holds back all uncounted common items.
-    held_back = tagged.where("popularity >= cutoff").select("set_id", "item")
+    held_back = tagged.where("popularity > 0 AND popularity >= cutoff").select("set_id", "item")
     in_other = sharable.where("popularity > 0").selectExpr("set_id AS other_id", "item", "1 AS hit")
     promising = met.where(suffices("met + coalesce(both_list, held_back)"))
     # Both sides of the second join are plain shuffles, so adaptive execution splits a hot set.
     return (
         lookup(promising, held_back, "set_id", "left", sharable)
         .join(in_other, ["other_id", "item"], "left")
-        .groupBy(*_PAIR)
+        .groupBy("set_id", "other_id")
         .agg(
+            F.expr("max(size) AS size"),
+            F.expr("max(other_size) AS other_size"),
             F.expr("max(met) + coalesce(max(both_list), count(hit)) AS shared"),
             F.expr("max(met_popular) + coalesce(max(both_list), count(hit)) AS shared_popular"),
         )
@@ -164,34 +171,31 @@ def _pairs(
 
 
 def _meet(offered: DataFrame, sizes_fit: str) -> DataFrame:
-    """Pair the sets on the items they offer. The pairs of a popular item are shared among tasks.
+    """Pair the sets on the items they offer; ``held_back`` is how many more they may share.
 
-    Two listed sets meet only on rare items; ``both_list`` counts their common popular ones.
+    Two listed sets meet only on rare items; ``both_list`` counts their common popular ones. Sizes
+    are aggregated rather than grouped by, so that they are not shuffled unless somebody reads them.
     """
-    is_silent = "listed IS NOT NULL AND popularity > 0"
-    partitions = shuffle_partitions(offered.sparkSession)
-    salts = f"least(popularity div {RARE_LIMIT} + 1, {partitions})"
-    left = offered.where(f"NOT ({is_silent})")
-    left = left.selectExpr("*", f"pmod(xxhash64(set_id), {salts}) AS salt")
-    right = offered.selectExpr(
-        "item",
-        "set_id AS other_id",
-        "size AS other_size",
-        "cutoff AS other_cutoff",
-        "held_back AS other_held_back",
-        "listed AS other_listed",
-        f"{is_silent} AS is_silent",
-        f"explode(sequence(0, {salts} - 1)) AS salt",
-    )
+    meetings = [
+        _on_rare_items(offered.where("popularity = 0 AND item IS NOT NULL")),
+        _on_popular_items(offered.where("popularity > 0")),
+    ]
     leads = "cutoff < other_cutoff OR cutoff = other_cutoff AND set_id < other_id"
+    held_by_own = "IF((held_bits & other_popular_bits) = 0, 0, held_back)"
+    held_by_other = "IF((other_held_bits & popular_bits) = 0, 0, other_held_back)"
     return (
-        left.repartition(partitions, "item", "salt")
-        .join(right, ["item", "salt"])
+        union_all(meetings)
         .withColumn("leads", F.expr(leads))
         .where("leads OR is_silent")
         .where(sizes_fit)
-        .groupBy(*(F.expr(f"IF(leads, {a}, {b}) AS {a}") for a, b in zip(_PAIR, _PAIR_REVERSED)))
+        .groupBy(
+            F.expr("IF(leads, set_id, other_id) AS set_id"),
+            F.expr("IF(leads, other_id, set_id) AS other_id"),
+        )
         .agg(
+            F.expr("max(IF(leads, size, other_size)) AS size"),
+            F.expr("max(IF(leads, other_size, size)) AS other_size"),
+            F.expr(f"max(IF(leads, {held_by_own}, {held_by_other})) AS held_back"),
             F.expr("count(*) AS met"),
             F.expr("count_if(popularity > 0) AS met_popular"),
             F.expr("max(array_size(array_intersect(listed, other_listed))) AS both_list"),
@@ -199,6 +203,33 @@ def _meet(offered: DataFrame, sizes_fit: str) -> DataFrame:
     )
 
 
+def _on_rare_items(offered: DataFrame) -> DataFrame:
+    """The few sets of a rare item fit in one row, so one shuffle pairs them all."""
+    return (
+        offered.repartition(shuffle_partitions(offered.sparkSession), "item")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct(*_ROLE)).alias("roles"))
+        .selectExpr("roles", "inline(roles)")
+        .selectExpr(*_ROLE, f"inline(roles) AS ({', '.join(_OTHER_ROLE)})")
+        .selectExpr("*", "0L AS popularity", "false AS is_silent")
+    )
+
+
+def _on_popular_items(offered: DataFrame) -> DataFrame:
+    """The pairs of a popular item are shared among tasks."""
+    partitions = shuffle_partitions(offered.sparkSession)
+    salts = f"least(popularity div {RARE_LIMIT} + 1, {partitions})"
+    left = offered.where("listed IS NULL")
+    left = left.selectExpr("*", f"pmod(xxhash64(set_id), {salts}) AS salt")
+    right = offered.selectExpr(
+        "item",
+        *(f"{name} AS {other}" for name, other in zip(_ROLE, _OTHER_ROLE)),
+        "listed IS NOT NULL AS is_silent",
+        f"explode(sequence(0, {salts} - 1)) AS salt",
+    )
+    return left.repartition(partitions, "item", "salt").join(right, ["item", "salt"])
+
+
 def _listed_sets(weighed: DataFrame, profiles: DataFrame, rare_limit: int) -> DataFrame:
     """The sets for which listing is worth it, with the hashes of their popular items."""
     cost = f"{LISTING_GAIN} * (pow(2, popular_items) + {rare_limit} * popular_items)"
