@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfscope.operators.integrity import STAGED_CHECKS, audit, offending_rows, violation_counts
 from shelfscope.plans.compose import run_together
-from shelfscope.plans.scratch import write_table
+from shelfscope.plans.scratch import scratch_scope, write_table
 from shelfscope.schema import STORE_TABLES, Table
 from shelfscope.sources.tables import Tables
 
@@ -39,4 +39,6 @@ def audit_store(tables: Tables, output: str) -> DataFrame:
         return table.name, write_table(offending_rows(tables, table), f"{output}/{table.name}")
 
     writes = [partial(write_offenders, table) for table in STORE_TABLES]
-    return audit(dict(run_together(tables["products"].sparkSession, writes)))
+    spark = tables["products"].sparkSession
+    with scratch_scope(spark):
+        return audit(dict(run_together(spark, writes)))

@@ -7,7 +7,7 @@ violation, led by ``table_name`` and ``rule``, which :func:`violation_counts` su
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from shelfscope.functions import validity
 from shelfscope.operators.normalize import staged_links
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import lookup
+from shelfscope.plans.joins import is_small, lookup
+from shelfscope.plans.scratch import materialize
+from shelfscope.plans.sieve import sift
 from shelfscope.schema import CHILD_TABLES, STAGED_PRODUCTS, STAGED_REVIEWS, STORE_TABLES, Table
 from shelfscope.sources.tables import Tables
 
@@ -121,16 +123,28 @@ def violation_counts(violations: DataFrame) -> DataFrame:
 
 
 def offending_rows(tables: Tables, table: Table) -> DataFrame:
-    """The rows of one store table that break a rule, with the list of their ``broken_rules``."""
-    rows = tables[table.name]
-    flagged = _flag_repeated_keys(_flag_dangling(rows, table, tables), rows, table)
+    """The rows of one store table that break a rule, with the list of their ``broken_rules``.
+
+    Repeated and dangling keys are found first, so that of a sound row only keys are shuffled.
+    """
+    flagged = rows = tables[table.name]
     broken = {
         "not_null": validity.any_missing(table.required),
-        "unique": F.col("is_repeated"),
-        "foreign_key": F.col("is_dangling"),
+        "unique": F.lit(False),
+        "foreign_key": F.lit(False),
         "rating_range": validity.bad_rating() if "rating" in table.columns else F.lit(False),
         "width": validity.any_too_wide(table.columns),
     }
+    bad_keys = [(rule, materialize(keys, "keys")) for rule, keys in _bad_keys(tables, table)]
+    if not all(is_small(keys) for _, keys in bad_keys):
+        hints = {f"_may_have_{number}": keys for number, (_, keys) in enumerate(bad_keys)}
+        for hint, keys in hints.items():
+            flagged = sift(flagged, keys, hint)
+        flagged = flagged.where(validity.any_of([*broken.values(), *map(F.col, hints)]))
+    for number, (rule, keys) in enumerate(bad_keys):
+        marked = keys.withColumn(f"_has_{number}", F.lit(True))
+        flagged = lookup(flagged, marked, keys.columns, "left", keys_from=rows)
+        broken[rule] |= F.isnotnull(f"_has_{number}")
     return flagged.where(validity.any_of(broken.values())).select(
         *table.columns, validity.all_that_apply(broken).alias("broken_rules")
     )
@@ -172,26 +186,16 @@ def dangling_keys(tables: Tables) -> DataFrame:
     )
 
 
-def _flag_dangling(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
-    flagged = rows.withColumn("is_dangling", F.lit(False))
+def _bad_keys(tables: Tables, table: Table) -> Iterator[tuple[str, DataFrame]]:
+    """For each key and reference of a table: its rule, and the distinct values that break it."""
+    rows = tables[table.name]
+    for columns in table.unique_keys:
+        yield "unique", rows.groupBy(*columns).count().where("count > 1").drop("count")
     for key in table.foreign_keys:
-        parents = tables[key.parent.name].selectExpr(
-            f"{key.parent_column} AS {key.column}", "true AS found"
-        )
-        dangles = F.expr(f"is_dangling OR {key.column} IS NOT NULL AND found IS NULL")
-        joined = lookup(flagged, parents.distinct(), key.column, "left", keys_from=rows)
-        flagged = joined.withColumn("is_dangling", dangles).drop("found")
-    return flagged
-
-
-def _flag_repeated_keys(flagged: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    flagged = flagged.withColumn("is_repeated", F.lit(False))
-    for key in table.unique_keys:
-        repeated = rows.groupBy(*key).count().where("count > 1")
-        joined = lookup(flagged, repeated, key, "left", keys_from=rows)
-        flagged = joined.withColumn("is_repeated", F.expr("is_repeated OR count IS NOT NULL"))
-        flagged = flagged.drop("count")
-    return flagged
+        parents = tables[key.parent.name].selectExpr(key.parent_column, "true")
+        mentions = rows.selectExpr(key.column, "false AS is_parent").union(parents)
+        values = mentions.groupBy(key.column).agg(F.expr("any(is_parent) AS is_known"))
+        yield "foreign_key", values.where("NOT is_known").drop("is_known")
 
 
 def _failing_cells(
