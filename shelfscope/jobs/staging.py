@@ -18,6 +18,7 @@ from shelfscope.operators.normalize import accepted, rejected, staged_links, sta
 from shelfscope.plans.compose import Step, run_together, run_when_ready
 from shelfscope.plans.joins import KeyFilter, lookup
 from shelfscope.plans.scratch import materialize, scratch_scope
+from shelfscope.plans.sieve import sparse_lookup
 from shelfscope.schema import PRODUCTS, REVIEWS, Table
 from shelfscope.sources.store import Change, Rows, Store
 
@@ -159,7 +160,7 @@ def _commit_upsert(
     run_together(change.store.spark, writes)
     change.commit()
     after = change.after()
-    marked = lookup(after[table.name], after[log], table.key, "left", salt=False)
+    marked = sparse_lookup(after[table.name], after[log], table.key, "left", salt=False)
     return marked.selectExpr(*table.columns, "coalesce(action, 'kept') AS action")
 
 

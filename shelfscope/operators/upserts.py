@@ -12,6 +12,7 @@ from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import KeyFilter, join_selection, lookup
 from shelfscope.plans.ranking import latest_per_key
 from shelfscope.plans.scratch import materialize
+from shelfscope.plans.sieve import narrowed, sparse_lookup
 from shelfscope.schema import PRODUCTS, REVIEW_FIELDS, REVIEWS
 
 # Two sightings are the same review if these agree; its votes grow from crawl to crawl.
@@ -74,7 +75,7 @@ def review_changes(stored: DataFrame, staged: DataFrame, last_id: int) -> DataFr
     latest = materialize(
         latest_per_key(staged.select("seq", *REVIEW_FIELDS), identity, ["seq"]), "latest_reviews"
     )
-    known = of_same_products(stored, latest).select(
+    known = narrowed(of_same_products(stored, latest), latest.select(*identity)).select(
         "review_id", "review_time", *identity, F.struct(*REVIEW_VALUES).alias("old")
     )
     matched = materialize(join_selection(known, latest, identity), "matched_reviews")
@@ -90,7 +91,7 @@ def with_updates(
     """The stored rows with all their columns, and the ``values`` of the update with their key."""
     new = updates.select(*key, F.struct(*values).alias("_new"))
     refreshed = {name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in values}
-    return lookup(stored, new, key, "left", salt=False).withColumns(refreshed).drop("_new")
+    return sparse_lookup(stored, new, key, "left", salt=False).withColumns(refreshed).drop("_new")
 
 
 def of_same_products(stored: DataFrame, batch: DataFrame) -> DataFrame:
