@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from shelfscope.graph.components import connected_components
 from shelfscope.operators.affinity import by_named_customers
 from shelfscope.plans.compose import union_all
-from shelfscope.plans.joins import lookup
+from shelfscope.plans.joins import heat, lookup
 from shelfscope.plans.ranking import top_per_group
 from shelfscope.plans.scratch import materialize, materialize_counting
+from shelfscope.plans.sieve import narrowed, sparse_lookup
 
 BLOCK_SIZE = 32
 
@@ -61,7 +62,7 @@ def ring_members(
     guests = materialize(_attend(firsts, rule), "guests")
     sizes = guests.groupBy("venue").agg(F.count("*").alias("size")).where("size > 1")
     sizes, crowded = materialize_counting(sizes, "venues", f"size > {block_size}")
-    guests = lookup(guests, sizes, "venue")
+    guests = sparse_lookup(guests, sizes, ["venue"])
 
     labels = _components(_links(_pairs_in_blocks(guests, block_size, rule), acts, rule))
     if crowded:
@@ -87,6 +88,25 @@ def _ranked_acts(reviews: DataFrame, rule: RingRule) -> DataFrame:
     acts = materialize(acts.dropna().distinct(), "acts")
     spans = acts.groupBy("asin", "rating", F.floor(F.col("day") / (rule.max_days + 1))).count()
     busiest = materialize(spans.groupBy("asin").agg(F.max("count").alias("crowd")), "busiest")
+    is_hot, of_account = heat(acts, "customer_id") > 0, "PARTITION BY customer_id"
+    return (
+        lookup(acts.where(~is_hot), busiest, "asin", keys_from=acts)
+        .selectExpr("*", f"dense_rank() OVER ({of_account} ORDER BY crowd DESC, asin DESC) place")
+        .selectExpr(
+            *acts.columns,
+            f"count(*) OVER ({of_account}) AS activity",
+            "struct(crowd, asin) AS rank",
+            f"place >= {rule.min_products} AS is_offered",
+            f"max(place) OVER ({of_account}) AS products",
+        )
+        .where(f"products >= {rule.min_products}")
+        .drop("products")
+        .union(_ranked_across_tasks(acts.where(is_hot), busiest, rule))
+    )
+
+
+def _ranked_across_tasks(acts: DataFrame, busiest: DataFrame, rule: RingRule) -> DataFrame:
+    """:func:`_ranked_acts` in several shuffles, for accounts that are too active for one task."""
     ranked = lookup(acts, busiest, "asin")
     rated = ranked.select("customer_id", "crowd", "asin").distinct()
     cutoffs = (
@@ -194,10 +214,11 @@ def _oriented(pairs: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, acts: DataFrame, rule: RingRule) -> DataFrame:
     """Those of the pairs that meet on enough products, as edges."""
+    pairs = materialize(pairs.distinct(), "pairs")
     own = acts.select("customer_id", "asin", "rating", "day")
-    others = own.toDF("other_id", "asin", "rating", "other_day")
+    others = narrowed(own.toDF("other_id", "asin", "rating", "other_day"), pairs.select("other_id"))
     return (
-        lookup(materialize(pairs.distinct(), "pairs"), own, "customer_id")
+        lookup(pairs, narrowed(own, pairs.select("customer_id")), "customer_id")
         .join(others, ["other_id", "asin", "rating"])
         .where(f"abs(day - other_day) <= {rule.max_days}")
         .groupBy("customer_id", "other_id")

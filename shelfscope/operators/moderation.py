@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.normalize import accepted, screen_reviews
 from shelfscope.operators.upserts import REVIEW_IDENTITY
-from shelfscope.plans.joins import lookup
 from shelfscope.plans.scratch import materialize
+from shelfscope.plans.sieve import passing, sparse_lookup
 from shelfscope.schema import QUEUED_REVIEWS
 from shelfscope.sources.tables import Tables
 
@@ -26,21 +26,31 @@ def screen_queue(queue: DataFrame, stored: Tables) -> DataFrame:
     """
     identity = list(REVIEW_IDENTITY)
     screened = materialize(screen_reviews(without_votes(queue), stored["products"]), "screened")
-    firsts = accepted(screened).groupBy(*identity).agg(F.min("queue_id").alias("queue_id"))
-    published = stored["reviews"].select(*identity)
-    fresh = lookup(materialize(firsts, "firsts"), published.distinct(), identity, "left_anti")
-    flagged = screened.join(fresh.selectExpr("queue_id", "true AS is_fresh"), "queue_id", "left")
+    queued = accepted(screened).selectExpr(*identity, "queue_id", "false AS is_stored")
+    published = stored["reviews"].selectExpr(*identity, "NULL AS queue_id", "true AS is_stored")
+    repeated = (
+        queued.union(passing(published, queued.select(*identity)))
+        .groupBy(*identity)
+        .agg(
+            F.expr("min(queue_id) AS first_id"),
+            F.expr("any(is_stored) AS is_stored"),
+            F.expr("count(*) AS sightings"),
+        )
+        .where("sightings > 1 AND first_id IS NOT NULL")
+    )
+    flagged = sparse_lookup(screened, materialize(repeated, "repeated"), identity, "left")
+    is_repeat = "is_stored OR queue_id > first_id OR queue_id IS NULL"
     return flagged.selectExpr(
         *QUEUED_REVIEWS.columns,
-        """CASE WHEN problem IS NOT NULL THEN 'invalid'
-                WHEN is_fresh IS NULL THEN 'repeat' END AS outcome""",
+        f"""CASE WHEN problem IS NOT NULL THEN 'invalid'
+                 WHEN {is_repeat} THEN 'repeat' END AS outcome""",
         "problem",
     )
 
 
 def hold_rings(screened: DataFrame, members: DataFrame) -> DataFrame:
     """Settle the open outcomes: ``held``, with its ``ring_id``, if the author is in a ring."""
-    return lookup(screened, members, "customer_id", "left").selectExpr(
+    return sparse_lookup(screened, members, ["customer_id"], "left").selectExpr(
         *QUEUED_REVIEWS.columns,
         "coalesce(outcome, IF(ring_id IS NULL, 'published', 'held')) AS outcome",
         "IF(outcome IS NULL, ring_id, NULL) AS ring_id",
