@@ -12,6 +12,7 @@ from shelfscope.operators.reports import with_product_group
 from shelfscope.operators.totals import review_totals
 from shelfscope.plans.joins import heat, lookup, partition_by_key
 from shelfscope.plans.quantiles import exact_median
+from shelfscope.plans.sizing import task_count
 from shelfscope.schema import RATING_RANGE
 from shelfscope.sources.tables import Tables
 
@@ -110,13 +111,16 @@ def _category_audiences(reviews: DataFrame, product_categories: DataFrame) -> Da
 
     A review fans out to all categories of its product. That happens only after the shuffle by
     customer, so the multiplied rows are deduplicated and counted in place. Only the few customers
-    who are too active for one task are spread out and have to be told apart once more.
+    who are too active for one task are spread out and have to be told apart once more. There
+    are as many tasks as the multiplied rows need.
     """
     tags = product_categories.groupBy("asin").agg(F.collect_list("category_id").alias("tags"))
     tagged = lookup(reviews.select("review_id", "asin", "customer_id"), tags, "asin").drop("asin")
     is_hot = heat(reviews, "customer_id") > 0
+    tags_per_product = "count(*) / greatest(approx_count_distinct(asin), 1)"
+    tasks = task_count(reviews, fan_out=product_categories.selectExpr(tags_per_product).first()[0])
     return (
-        partition_by_key(tagged, "customer_id", is_hot, spread_by="review_id")
+        partition_by_key(tagged, "customer_id", is_hot, spread_by="review_id", tasks=tasks)
         .selectExpr("_part", "customer_id", "explode(tags) AS category_id")
         .distinct()
         .groupBy("category_id", F.when(is_hot, F.col("customer_id")).alias("hot_customer"))
