@@ -29,6 +29,7 @@ from shelfscope.operators.reconciliation import product_changes
 from shelfscope.plans.compose import Step, run_when_ready, union_all
 from shelfscope.plans.joins import KeyFilter, lookup
 from shelfscope.plans.scratch import materialize, scratch_scope
+from shelfscope.plans.sieve import narrowed, sparse_lookup
 from shelfscope.schema import CUSTOMERS, PRODUCT_CATEGORIES, SIMILAR_PRODUCTS, Table
 from shelfscope.sources.store import Change, Store
 from shelfscope.sources.tables import Tables
@@ -124,7 +125,7 @@ class _Withdrawal:
     def _reviews(self) -> None:
         """Reviews move between their table and the journal, which holds those without a product."""
         stored, journal = self.stored("reviews"), self.change.before["journal_reviews"]
-        at_risk = lookup(stored.where(~self.is_own), self.delayed, "asin", keys_from=stored)
+        at_risk = sparse_lookup(stored.where(~self.is_own), self.delayed, ["asin"])
         lost = materialize(at_risk.where(_TOO_EARLY), "lost_reviews")
         is_lost = KeyFilter(lost.select("review_id"))
         waiting = lookup(journal.where(~self.is_own), self.since, "asin", "left")
@@ -164,9 +165,10 @@ class _Withdrawal:
 
     def _first_offers(self, offers: DataFrame, table: Table) -> DataFrame:
         """Each offered row under the first load that offers it, unless it is stored anyway."""
-        firsts = offers.groupBy(*table.key).agg(F.expr(_FIRST_LOAD))
+        firsts = materialize(offers.groupBy(*table.key).agg(F.expr(_FIRST_LOAD)), "offers")
         fixed = self.stored(table.name).where(self.is_fixed).select(*table.key)
-        return lookup(materialize(firsts, "offers"), fixed, table.key, "left_anti", salt=False)
+        fixed = narrowed(fixed, firsts.select(*table.key))
+        return lookup(firsts, fixed, table.key, "left_anti", salt=False)
 
     def _redo(self, table: str, replayed: DataFrame, *ends: str) -> None:
         """Exchange the replayed loads' rows, and drop others whose ``ends`` lose their product."""

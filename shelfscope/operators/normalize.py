@@ -17,6 +17,7 @@ from shelfscope.plans.first_come import first_come_winners
 from shelfscope.plans.joins import is_small, lookup
 from shelfscope.plans.ordering import number_lines, number_rows
 from shelfscope.plans.scratch import materialize
+from shelfscope.plans.sieve import narrowed
 from shelfscope.schema import (
     CATEGORIES,
     MISSING_GROUP,
@@ -151,4 +152,4 @@ def absent(rows: DataFrame, stored: DataFrame) -> DataFrame:
     # Once written, the rows have a known size, and Spark cannot move the join below their
     # deduplication, where all copies of a frequent row would meet in one task.
     offered = materialize(rows.distinct(), "offered")
-    return lookup(offered, stored, rows.columns, "left_anti", salt=False)
+    return lookup(offered, narrowed(stored, offered), rows.columns, "left_anti", salt=False)
