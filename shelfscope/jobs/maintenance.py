@@ -134,7 +134,11 @@ def rows_by_file(store: Store, table: Table) -> DataFrame:
     """A table's full rows with the ``file_no`` that holds each, files numbered by their ASINs."""
     rows = store.full_tables_of(store.listing(), with_file=True)[table.name]
     rows = rows.withColumnRenamed(FILE, "file")
-    spans = rows.groupBy("file").agg(F.min("asin").alias("first"), F.max("asin").alias("last"))
+    # Spark sorts its input to find the extremes of a text, so it gets one row per product only.
+    products = rows.groupBy("file", "asin").count()
+    spans = products.groupBy("file").agg(
+        F.min("asin").alias("first"), F.max("asin").alias("last"), F.sum("count").alias("size")
+    )
     numbered = number_rows(spans, ["first", "last", "file"], "file_no")
     files = numbered.selectExpr("file", "int(file_no) AS file_no")
     return lookup(rows, files, "file", salt=False).drop("file")
