@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.validity import any_missing
 from shelfscope.plans.compose import union_all
 from shelfscope.schema import STORE_TABLES, Table
 from shelfscope.sources.tables import Tables
@@ -49,25 +50,49 @@ def product_changes(before: Tables, after: Tables) -> DataFrame:
 
 
 def _table_differences(table: Table, left: DataFrame, right: DataFrame) -> DataFrame:
-    values = [name for name in table.columns if name not in table.key]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.selectExpr(*table.columns, "true AS is_present")
-        return (rows if values else rows.distinct()).alias(name)
-
-    names = [f"IF(l.{name} <=> r.{name}, NULL, '{name}')" for name in values] or ["string(NULL)"]
-    changed = f"array_compact(array({', '.join(names)}))"
+    compare = _compared_keys if len(table.key) == len(table.columns) else _compared_rows
     first_key, second_key, *_ = *table.key, "''"
     return (
-        side(left, "l")
-        .join(side(right, "r"), list(table.key), "full")
+        compare(table, left, right)
         .selectExpr(
             f"'{table.name}' AS table_name",
             f"string({first_key}) AS first_key",
             f"string({second_key}) AS second_key",
-            """CASE WHEN r.is_present IS NULL THEN 'left_only'
-                    WHEN l.is_present IS NULL THEN 'right_only' ELSE 'changed' END AS difference""",
-            f"IF(l.is_present AND r.is_present, {changed}, array()) AS changed_columns",
+            """CASE WHEN NOT in_right THEN 'left_only'
+                    WHEN NOT in_left THEN 'right_only' ELSE 'changed' END AS difference""",
+            "IF(in_left AND in_right, array_compact(changed), array()) AS changed_columns",
         )
         .where("difference <> 'changed' OR size(changed_columns) > 0")
     )
+
+
+def _compared_rows(table: Table, left: DataFrame, right: DataFrame) -> DataFrame:
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*table.columns, "true AS is_present").alias(name)
+
+    values = [name for name in table.columns if name not in table.key]
+    names = [f"IF(l.{name} <=> r.{name}, NULL, '{name}')" for name in values]
+    return (
+        side(left, "l")
+        .join(side(right, "r"), list(table.key), "full")
+        .selectExpr(
+            *table.key,
+            "l.is_present IS NOT NULL AS in_left",
+            "r.is_present IS NOT NULL AS in_right",
+            f"array({', '.join(names)}) AS changed",
+        )
+    )
+
+
+def _compared_keys(table: Table, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that are all key lose their repeats and find their match in the same shuffle."""
+    both = left.selectExpr(*table.key, "true AS is_left").union(
+        right.selectExpr(*table.key, "false AS is_left")
+    )
+    # As in a join, a key with a null matches nothing on the other side.
+    apart = F.when(any_missing(table.key), F.col("is_left"))
+    return both.groupBy(*table.key, apart).agg(
+        F.expr("any(is_left) AS in_left"),
+        F.expr("any(NOT is_left) AS in_right"),
+        F.expr("array(string(NULL)) AS changed"),
+    )
