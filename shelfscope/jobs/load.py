@@ -304,6 +304,7 @@ class _Load:
         if self.options.retry_orphans:
             waiting = filter(self.change.has_table, ("orphan_tags", "orphan_reviews"))
             sources += [self.change.before[name] for name in waiting]
-        asins = gathered_if_small(union_all(source.select("asin") for source in sources))
+        # One compressed column looks small even for a million records, so it is never gathered.
+        asins = union_all(source.select("asin") for source in sources)
         absent = partial(normalize.absent, asins, self.change.after()["products"].select("asin"))
         return KeyFilter(self.change.stage("unknown_asins", absent))
