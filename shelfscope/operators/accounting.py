@@ -13,6 +13,7 @@ from shelfscope.operators.parsing import RECORD_KEY
 from shelfscope.plans.compose import union_all
 from shelfscope.plans.joins import lookup
 from shelfscope.plans.ranking import top_per_group
+from shelfscope.plans.sizing import task_count
 from shelfscope.schema import STORE_TABLES, Table
 from shelfscope.sources.tables import Tables
 
@@ -203,9 +204,12 @@ def key_counts(tables: Tables) -> DataFrame:
     )
     names = ", ".join(f"('{table.name}', 0)" for table in STORE_TABLES)
     every_table = keys.sparkSession.sql(f"VALUES {names} AS tables(table_name, copies)")
+    # Keys hardly repeat, so they are grouped only after the shuffle, where a task holds each twice.
+    tasks, key = task_count(keys, fan_out=2), keys.drop("copies").columns
     return (
         union_all([keys, every_table])
-        .groupBy(*keys.drop("copies").columns)
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(F.expr("sum(copies) AS copies"))
         .groupBy("table_name")
         .agg(F.expr("sum(copies) AS row_count"), F.expr("count_if(copies > 0) AS key_count"))
